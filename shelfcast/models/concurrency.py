@@ -1,0 +1,48 @@
+"""Run independent Spark actions side by side, such as the fits of a cross-validation."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+MAX_THREADS = 24
+CANCEL_INTERVAL_SECONDS = 0.05
+
+
+def map_together(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], seconds: float | None = None
+) -> list[Result]:
+    """Apply ``action`` to all items at once and return the results in order.
+
+    If one fails, or ``seconds`` pass first, the Spark jobs of the others are cancelled, and the failure or a
+    ``TimeoutError`` is raised once they have stopped.
+    """
+    context, tag = spark.sparkContext, f"shelfcast-{uuid.uuid4().hex}"
+
+    def tagged(item: Item) -> Result:
+        context.addJobTag(tag)
+        return action(item)
+
+    with ThreadPoolExecutor(MAX_THREADS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(tagged), item) for item in items]
+        try:
+            done, unfinished = wait(futures, seconds, FIRST_EXCEPTION)
+        finally:
+            running = [future for future in futures if not future.done() and not future.cancel()]
+            # A fit is a chain of short jobs, and a single cancellation can fall between two of them.
+            while running:
+                context.cancelJobsWithTag(tag)
+                running = wait(running, CANCEL_INTERVAL_SECONDS).not_done
+    for future in done:
+        future.result()
+    if unfinished:
+        raise TimeoutError(f"not done within {seconds:.1f} seconds")
+    return [future.result() for future in futures]
