@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.features.stage import Stage
-from shelfcast.functions.dates import MONTHS, WEEKDAYS
+from shelfcast.functions.dates import WEEKDAYS
 from shelfcast.operators.columns import named
 from shelfcast.operators.joins import salted_join
 from shelfcast.operators.ranking import level_codes
 from shelfcast.series import Series
 from shelfcast.sources.folders import materialize
 
+BASELINE = "series_baseline"
+OVERALL = 0
+# The typical scale and sign of a training set without rows.
+NOTHING = (0.0, 0.0)
+
 # The scale of a series that is always zero; anything positive keeps ratios defined.
 SMALLEST_SCALE = 1e-9
 
@@ -59,58 +64,86 @@ class DummyModel(Stage, Model):
 class SeriesEncoder(Stage, Estimator):
     """Describe each series by its own training values, so that one model can serve series of very different sizes.
 
-    A series has a scale, its mean absolute value, and a profile of its mean on each weekday and in each month
-    relative to that scale. Each of those means is pulled towards the series' overall mean as if by that many further
-    rows, which keeps thin series from memorizing noise.
+    It learns how large a series' values are overall, on each weekday and in each month. The means of a weekday and of
+    a month are pulled towards the overall one as if by that many prior rows, which keeps thin series from memorizing
+    noise. ``sample`` may name a column that numbers training sets from 0, such as folds; each is learned on its own.
     """
 
     series: Series
+    sample: str | None = None
     weekday_prior_rows: float = 10.0
     month_prior_rows: float = 30.0
 
+    @property
+    def profiled(self) -> Series:
+        """The series that get one profile each."""
+        return self.series.by(self.sample) if self.sample else self.series
+
+    @property
+    def sample_no(self) -> Column:
+        """A row's training set."""
+        return F.col(self.sample) if self.sample else F.lit(0)
+
     def _fit(self, training: DataFrame) -> SeriesEncoderModel:
-        value = F.col(self.series.value)
-        mean, scale = F.avg(value), F.greatest(F.avg(F.abs(value)), F.lit(SMALLEST_SCALE))
-
-        def profile(season: str, levels: range, prior_rows: float) -> Column:
-            groups = (F.when(F.col(season) == level, value) for level in levels)
-            prior = prior_rows * mean
-            return F.array(*((F.zeroifnull(F.sum(v)) + prior) / (F.count(v) + prior_rows) / scale for v in groups))
-
-        summary = {
-            "scale": scale,
-            "level": mean / scale,
-            "weekdays": profile("_weekday", WEEKDAYS, self.weekday_prior_rows),
-            "months": profile("_month", MONTHS, self.month_prior_rows),
-        }
-        seasons = {"_weekday": F.dayofweek(self.series.time), "_month": F.month(self.series.time)}
-        rows = training.where(value.isNotNull()).select(*self.series.keys, value, *named(seasons))
-        profiles = rows.groupBy(*self.series.keys).agg(F.struct(*named(summary)).alias("_profile"))
-        profiles = materialize(profiles, "series-profiles")
-        typical = profiles.agg(F.expm1(F.avg(F.log1p("_profile.scale"))), F.avg("_profile.level")).first()
-        return SeriesEncoderModel(self.series, profiles, *(number or 0.0 for number in typical))
+        keys, value = self.profiled.keys, F.col(self.series.value)
+        seasons = F.explode(F.array(F.lit(OVERALL), *_seasons(self.series))).alias("_season")
+        totals = F.struct(*named({"n": F.count(value), "signed": F.sum(value), "absolute": F.sum(F.abs(value))}))
+        per_season = training.where(value.isNotNull()).select(*keys, value, seasons).groupBy(*keys, "_season")
+        profile = F.map_from_entries(F.collect_list(F.struct("_season", "_totals"))).alias("_profile")
+        profiles = materialize(per_season.agg(totals.alias("_totals")).groupBy(*keys).agg(profile), "series-profiles")
+
+        scale, mean = _overall_mean("absolute"), _overall_mean("signed")
+        typical = F.array(F.expm1(F.avg(F.log1p(scale))), F.zeroifnull(F.avg(F.try_divide(mean, scale))))
+        found = dict(profiles.groupBy(self.sample_no.alias("_sample_no")).agg(typical).collect())
+        return SeriesEncoderModel(self, profiles, [found.get(no, NOTHING) for no in range(max(found, default=0) + 1)])
 
 
 @dataclass(eq=False)
 class SeriesEncoderModel(Stage, Model):
-    """Adds ``series_scale``, and relative to it ``series_weekday``, ``series_month`` and their joint ``series_season``.
+    """Adds three columns. A series that training lacked gets its sample's ``typical`` scale and sign, and no seasons.
 
-    A series that training lacked gets the typical scale and a flat profile.
+    ``series_baseline`` is the size of value to expect on the row's weekday and in its month. ``series_size`` is the
+    series' order of magnitude. ``series_sign``, in tenths from -1 to 1, is the direction that its values take on that
+    weekday, which is always 1 for demand but not for residuals.
     """
 
-    series: Series
+    spec: SeriesEncoder
     profiles: DataFrame
-    typical_scale: float
-    typical_level: float
+    typical: Sequence[Sequence[float]]
+
+    def only(self, sample: int) -> SeriesEncoderModel:
+        """What was learned from one training set, for rows that have no sample column."""
+        profiles = self.profiles.where(self.spec.sample_no == sample).select(*self.spec.series.keys, "_profile")
+        return SeriesEncoderModel(replace(self.spec, sample=None), profiles, self.typical[sample:][:1] or [NOTHING])
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        flat = F.lit(self.typical_level)
-        weekday = F.coalesce(F.element_at("_profile.weekdays", F.dayofweek(self.series.time)), flat)
-        month = F.coalesce(F.element_at("_profile.months", F.month(self.series.time)), flat)
+        spec, scale, mean = self.spec, F.col("_scale"), F.col("_mean")
+        typical = F.get(F.lit([list(numbers) for numbers in self.typical]), spec.sample_no)
+        weekday, month = (F.try_element_at("_profile", season) for season in _seasons(spec.series))
+        known = {
+            "_scale": F.greatest(F.coalesce(_overall_mean("absolute"), typical[0]), F.lit(SMALLEST_SCALE)),
+            "_mean": F.coalesce(_overall_mean("signed"), typical[0] * typical[1], F.lit(0.0)),
+            "_weekday": weekday,
+            "_month": month,
+        }
+
+        def pulled(season: str, total: str, prior: Column, rows: float) -> Column:
+            return (F.zeroifnull(f"{season}.{total}") + rows * prior) / (F.zeroifnull(f"{season}.n") + rows)
+
+        on_weekday = pulled("_weekday", "absolute", scale, spec.weekday_prior_rows)
         columns = {
-            "series_scale": F.coalesce("_profile.scale", F.lit(self.typical_scale)),
-            "series_weekday": weekday,
-            "series_month": month,
-            "series_season": weekday + F.abs(weekday) * (month - F.coalesce("_profile.level", flat)),
+            BASELINE: on_weekday * pulled("_month", "absolute", scale, spec.month_prior_rows) / scale,
+            "series_size": F.rint(F.log10(1 + scale)),
+            "series_sign": F.rint(10 * pulled("_weekday", "signed", mean, spec.weekday_prior_rows) / on_weekday) / 10,
         }
-        return self.series.join(frame, self.profiles).withColumns(columns).drop("_profile")
+        return spec.profiled.join(frame, self.profiles).withColumns(known).select(*frame.columns, *named(columns))
+
+
+def _seasons(series: Series) -> tuple[Column, Column]:
+    """A row's weekday and month as keys of a profile, distinct from each other and from ``OVERALL``."""
+    return F.dayofweek(series.time), F.month(series.time) + len(WEEKDAYS)
+
+
+def _overall_mean(total: str) -> Column:
+    overall = F.col("_profile")[OVERALL]
+    return overall[total] / overall["n"]

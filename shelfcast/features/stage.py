@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import asdict, dataclass, fields
 
 from pyspark.ml.param import Params
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 
 from shelfcast.series import Series
+from shelfcast.sources.folders import Folder
 
 
 @dataclass(eq=False)
@@ -38,7 +40,9 @@ class _StageWriter(MLWriter):
 
     def saveImpl(self, path: str) -> None:
         saved = {f.name: self._store(getattr(self.stage, f.name), f"{path}/{f.name}") for f in fields(self.stage)}
-        DefaultParamsWriter.saveMetadata(self.stage, path, self.sparkSession, extraMetadata={"fields": saved})
+        kind = type(self.stage)
+        metadata = {"class": f"{kind.__module__}.{kind.__name__}", "uid": self.stage.uid, "fields": saved}
+        (Folder(self.sparkSession, path) / "metadata").write_text("part-00000", json.dumps(metadata))
 
     def _store(self, value: object, path: str) -> tuple[str, object]:
         if isinstance(value, DataFrame):

@@ -1,4 +1,4 @@
-"""Steps that derive predictors from the time column, and the step that names the model's inputs."""
+"""Steps that derive predictors from the time column, and the roles that columns play in a model."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model, Transformer
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
@@ -84,30 +83,19 @@ class CalendarIndicatorsModel(Stage, Model):
         return frame.drop("month_lbl", "wday_lbl").withColumns(columns)
 
 
-@dataclass(eq=False)
-class FeatureRoles(Stage, Estimator):
-    """Name the target, which is the series' value, and the predictors, and pack those into a ``features`` vector.
+def column_roles(frame: DataFrame, series: Series, predictors: Sequence[str] | None = None) -> dict[str, str]:
+    """The role of every column: ``key``, ``time``, ``target``, ``predictor`` or ``unused``.
 
-    Unless ``predictors`` lists them, they are all numeric and boolean columns but the series' own.
+    The target is the series' value. Unless ``predictors`` lists them, they are all other numeric and boolean columns.
     """
-
-    series: Series
-    predictors: Sequence[str] | None = None
-
-    def roles(self, frame: DataFrame) -> dict[str, str]:
-        """The role of every column: ``key``, ``time``, ``target``, ``predictor`` or ``unused``."""
-        numeric = [field.name for field in frame.schema if isinstance(field.dataType, (NumericType, BooleanType))]
-        return {
-            **dict.fromkeys(frame.columns, "unused"),
-            **dict.fromkeys(numeric if self.predictors is None else self.predictors, "predictor"),
-            **dict.fromkeys(self.series.keys, "key"),
-            self.series.time: "time",
-            self.series.value: "target",
-        }
-
-    def _fit(self, training: DataFrame) -> VectorAssembler:
-        predictors = [name for name, role in self.roles(training).items() if role == "predictor"]
-        return VectorAssembler(inputCols=predictors, outputCol="features")
+    numeric = [field.name for field in frame.schema if isinstance(field.dataType, (NumericType, BooleanType))]
+    return {
+        **dict.fromkeys(frame.columns, "unused"),
+        **dict.fromkeys(numeric if predictors is None else predictors, "predictor"),
+        **dict.fromkeys(series.keys, "key"),
+        series.time: "time",
+        series.value: "target",
+    }
 
 
 def calendar_steps(series: Series) -> list[Stage]:

@@ -12,7 +12,7 @@ def linear(penalty: float = 0.01) -> LinearRegression:
     return LinearRegression(regParam=penalty, solver="normal")
 
 
-def boosted_trees(trees: int = 10, depth: int = 4, step: float = 0.2, seed: int = SEED) -> GBTRegressor:
+def boosted_trees(trees: int = 10, depth: int = 3, step: float = 0.2, seed: int = SEED) -> GBTRegressor:
     """Gradient-boosted trees with squared loss. Each level of each tree is one pass over the training rows."""
     return GBTRegressor(
         lossType="squared", maxIter=trees, maxDepth=depth, stepSize=step, minInstancesPerNode=20, seed=seed

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from itertools import product
+from statistics import fmean
 
 from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.errors import error_metrics
 from shelfcast.models.baselines import Baseline
 from shelfcast.models.concurrency import map_together
-from shelfcast.models.workflow import Design, predict_all
+from shelfcast.models.workflow import Design
 from shelfcast.operators.columns import small_table, stack
 from shelfcast.operators.splits import TESTING, TRAINING, Split, slice_rows
 from shelfcast.series import Series
@@ -45,8 +47,7 @@ def backtest(estimator: Estimator, panel: DataFrame, splits: Sequence[Split]) ->
 
 def backtest_baselines(panel: DataFrame, series: Series, splits: Sequence[Split]) -> DataFrame:
     """Like ``backtest`` for all baselines, with their ``model_id``; the slice is a further key, so it takes one fit."""
-    rows = slice_rows(panel, splits).drop("scheme")
-    training, testing = (rows.where(F.col("side") == side).drop("side") for side in (TRAINING, TESTING))
+    training, testing = _sides(panel, splits)
     return Baseline(series.by("slice_id")).fit(training).compare(testing)
 
 
@@ -56,25 +57,33 @@ def tune(panel: DataFrame, series: Series, regressors: Sequence[Estimator], spli
     The result has one row per ``setting``, the regressor's place from 0, and ``slice_id``. The lowest ``mean_rmse``
     wins, the earlier setting on a tie. ``baseline_rmse`` is the error of predicting the overall training mean.
     """
-    spark, actual = panel.sparkSession, F.col(series.value)
-
-    def score(split: Split) -> list[tuple]:
-        training = split.training(panel)
-        with Design(training, series) as design:
-            models = map_together(spark, design.load().fit, regressors)
-        columns = {f"_setting_{place}": model for place, model in enumerate(models)}
-        predictions = [training.agg(F.avg(actual)).scalar(), *map(F.col, columns)]
-        scored = predict_all(split.testing(panel), columns).select(actual, F.array(*predictions).alias("_all"))
-        errors = (error_metrics(actual, F.col("_all")[place], "rmse")[0] for place in range(len(predictions)))
-        n_valid, baseline, *rmses = scored.agg(F.count(actual), *errors).first()
-        return [(split.slice_id, design.rows, n_valid, baseline, rmse) for rmse in rmses]
-
-    by_setting = list(zip(*map_together(spark, score, splits)))
-    means = [_mean([rmse for *_, rmse in slices if rmse is not None]) for slices in by_setting]
+    spark, actual, slice_id = panel.sparkSession, F.col(series.value), F.col("slice_id")
+    design = Design(panel, series, samples=[split.side == TRAINING for split in splits])
+    fitted = iter(map_together(spark, lambda pair: design.fit(*pair), product(regressors, range(len(splits)))))
+    models = {f"_setting_{place}": [next(fitted) for _ in splits] for place in range(len(regressors))}
+
+    training, testing = _sides(panel, splits)
+    means = training.groupBy(slice_id).agg(F.avg(actual).alias("_mean"))
+    sample = (F.array_position(F.lit([split.slice_id for split in splits]), slice_id) - 1).cast("int")
+    predicted = design.predict(testing, sample, models).join(means, "slice_id", "left")
+    errors = (error_metrics(actual, F.col(name), "rmse")[0] for name in ("_mean", *models))
+    found = {row[0]: row[1:] for row in predicted.groupBy(slice_id).agg(F.count(actual), *errors).collect()}
+
+    scores = []
+    for sample_no, split in enumerate(splits):
+        n_valid, baseline, *rmses = found.get(split.slice_id, (0, None, *(None for _ in models)))
+        scores.append([(split.slice_id, design.training_rows[sample_no], n_valid, baseline, rmse) for rmse in rmses])
+    return small_table(spark, _with_choice(list(zip(*scores))), TUNING_SCHEMA)
+
+
+def _sides(panel: DataFrame, splits: Sequence[Split]) -> list[DataFrame]:
+    rows = slice_rows(panel, splits)
+    return [rows.where(F.col("side") == side).drop("scheme", "side") for side in (TRAINING, TESTING)]
+
+
+def _with_choice(by_setting: list[Sequence[tuple]]) -> list[tuple]:
+    """Flatten each setting's rows, which end in their RMSE, adding the setting, its mean RMSE and whether it won."""
+    errors = ([row[-1] for row in rows if row[-1] is not None] for rows in by_setting)
+    means = [fmean(known) if known else None for known in errors]
     best = min(range(len(means)), key=lambda setting: means[setting] or 0.0)
-    rows = [(setting, *row, means[setting], setting == best) for setting, slices in enumerate(by_setting) for row in slices]
-    return small_table(spark, rows, TUNING_SCHEMA)
-
-
-def _mean(values: list[float]) -> float | None:
-    return sum(values) / len(values) if values else None
+    return [(setting, *row, means[setting], setting == best) for setting, rows in enumerate(by_setting) for row in rows]

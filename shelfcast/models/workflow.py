@@ -4,41 +4,49 @@ from __future__ import annotations
 
 import logging
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.features.encoders import SeriesEncoder
+from shelfcast.features.encoders import BASELINE, SeriesEncoder
 from shelfcast.features.stage import Stage
-from shelfcast.features.steps import FeatureRoles, calendar_steps
+from shelfcast.features.steps import calendar_steps, column_roles
+from shelfcast.operators.columns import named
 from shelfcast.series import Series
+from shelfcast.sources.folders import materialize
 
 log = logging.getLogger(__name__)
 
-# A training task gets at least enough rows to outweigh its launch, and at most what fits in its memory.
-MIN_ROWS_PER_TASK = 10_000
-MAX_ROWS_PER_TASK = 250_000
+Steps = Sequence[Estimator | Transformer]
+
+SAMPLE = "_sample"
+COLUMNS = {"featuresCol": "features", "labelCol": "_label", "weightCol": "_weight", "predictionCol": "_multiple"}
+
+# The work of one training task, in matrix rows times the trees that grow side by side.
+WORK_PER_TASK = 400_000
 
 
 @dataclass(eq=False)
 class Workflow(Stage, Estimator):
     """Fit any MLlib regressor on a panel, after feature ``steps`` that default to the calendar features.
 
-    The series enters through ``SeriesEncoder``, and the regressor learns the value relative to the series' scale.
-    Trees therefore need no split per series, and a series a hundred times larger than the rest is no harder to fit.
-    Further numeric columns of the panel are predictors too.
+    The series enters through ``SeriesEncoder``, and the regressor learns the value as a multiple of the series'
+    baseline. Trees therefore need no split per series, and a series a hundred times larger than the rest is no harder
+    to fit. Unless ``predictors`` names them, all numeric columns are predictors, the panel's own included.
     """
 
     series: Series
     regressor: Estimator
-    steps: Sequence[Estimator | Transformer] | None = None
+    steps: Steps | None = None
+    predictors: Sequence[str] | None = None
 
     def _fit(self, training: DataFrame) -> WorkflowModel:
-        with Design(training, self.series, self.steps) as design:
-            return design.fit(self.regressor)
+        return Design(training, self.series, self.steps, self.predictors).fit(self.regressor)
 
 
 @dataclass(eq=False)
@@ -46,66 +54,99 @@ class WorkflowModel(Stage, Model):
     """Fitted feature steps and regressor. Rows to score need no value, and their series may be new."""
 
     series: Series
-    features: PipelineModel
+    steps: Sequence[Transformer]
+    predictors: Sequence[str]
     regressor: Model | None
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         return predict_all(rows, {"prediction": self})
 
 
-def predict_all(rows: DataFrame, models: Mapping[str, WorkflowModel]) -> DataFrame:
-    """Add one column of predictions per named model. They come from one ``Design``, so features are computed once."""
-    features = next(iter(models.values())).features
-    # The rows' own columns are put aside, because feature steps may replace or drop columns of the same name.
-    featured = features.transform(rows.withColumn("_row", F.struct(*rows.columns)))
-    featured = featured.select("_row", "features", "series_scale")
-    for name, model in models.items():
-        if model.regressor is None:
-            featured = featured.withColumn(name, F.lit(0.0))
-        else:
-            relative = model.regressor.transform(featured)
-            featured = relative.withColumn(name, F.col("_relative") * F.col("series_scale")).drop("_relative")
-    return featured.select("_row.*", *models)
-
-
 class Design:
-    """Feature steps learned on some training rows, and those rows as a cached matrix for any number of regressors.
+    """A panel as a training matrix, for any number of regressors and for each of several ``samples`` of its rows.
+
+    Rows with equal predictors are merged into their weighted mean, which leaves a squared loss unchanged but for a
+    constant. With calendar features, a matrix thus has a few rows per day however many series there are. The panel is
+    read twice for all samples together, and the many passes that trees need run over the small matrices.
 
-    The matrix is laid out by its content alone, so a seeded fit doesn't depend on how the input was partitioned.
+    A sample is a condition on the rows, such as a fold. The series' encoding, which looks at the target, is learned
+    per sample; the ``steps`` are learned once, from all rows.
     """
 
     def __init__(
-        self, training: DataFrame, series: Series, steps: Sequence[Estimator | Transformer] | None = None
+        self,
+        panel: DataFrame,
+        series: Series,
+        steps: Steps | None = None,
+        predictors: Sequence[str] | None = None,
+        samples: Sequence[Column] | None = None,
     ) -> None:
         self.series = series
-        training = training.where(F.col(series.value).isNotNull())
-        stages = [SeriesEncoder(series), *(calendar_steps(series) if steps is None else steps), FeatureRoles(series)]
-        self.features = Pipeline(stages=stages).fit(training)
-        self.rows = training.count()
-
-        cores = training.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(self.rows // MIN_ROWS_PER_TASK, cores), math.ceil(self.rows / MAX_ROWS_PER_TASK), 1)
-        scale = F.col("series_scale")
-        label, weight = (F.col(series.value) / scale).alias("label"), scale.alias("weight")
-        matrix = self.features.transform(training).select(F.struct(*series.point).alias("point"), "features", label, weight)
-        self._matrix = matrix.repartition(tasks, "point").sortWithinPartitions("point").drop("point").persist()
-
-    def fit(self, regressor: Estimator) -> WorkflowModel:
-        """Train on the matrix, in which a row weighs as much as its series' scale."""
-        if not self.rows:
+        panel = panel.where(F.col(series.value).isNotNull())
+        memberships = [F.when(sample, number) for number, sample in enumerate(samples or [F.lit(True)])]
+        rows = panel.withColumn(SAMPLE, F.explode(F.array(*memberships))).where(F.col(SAMPLE).isNotNull())
+        self._encoder = SeriesEncoder(series, SAMPLE).fit(rows)
+        self._steps = Pipeline(stages=list(calendar_steps(series) if steps is None else steps)).fit(panel).stages
+
+        featured = PipelineModel([self._encoder, *self._steps]).transform(rows)
+        roles = column_roles(featured.drop(SAMPLE, BASELINE), series, predictors)
+        self.predictors = [name for name, role in roles.items() if role == "predictor"]
+        merged = {"_label": F.sum(series.value) / F.sum(BASELINE), "_weight": F.sum(BASELINE), "_rows": F.count("*")}
+        self._matrices = materialize(featured.groupBy(SAMPLE, *self.predictors).agg(*named(merged)), "matrices")
+        sizes = self._matrices.groupBy(SAMPLE).agg(F.count("*"), F.sum("_rows")).collect()
+        self._lengths = {sample: length for sample, length, _ in sizes}
+        self.training_rows = Counter({sample: count for sample, _, count in sizes})
+
+    def fit(self, regressor: Estimator, sample: int = 0) -> WorkflowModel:
+        """Train on one sample's matrix, in which a training row weighs as much as its baseline."""
+        fitted = None
+        if sample in self._lengths:
+            params = {regressor.getParam(name): column for name, column in COLUMNS.items() if regressor.hasParam(name)}
+            fitted = regressor.fit(_assemble(self._laid_out(sample, regressor), self.predictors), params)
+        else:
             log.warning("no training rows; the model will predict zero")
-            return WorkflowModel(self.series, self.features, None)
-        settings = {"featuresCol": "features", "labelCol": "label", "weightCol": "weight", "predictionCol": "_relative"}
-        params = {regressor.getParam(name): value for name, value in settings.items() if regressor.hasParam(name)}
-        return WorkflowModel(self.series, self.features, regressor.fit(self._matrix, params))
+        return WorkflowModel(self.series, [self._encoder.only(sample), *self._steps], self.predictors, fitted)
+
+    def predict(self, rows: DataFrame, sample: Column, models: Mapping[str, Sequence[WorkflowModel]]) -> DataFrame:
+        """Add one column of predictions per name, in one pass.
 
-    def load(self) -> Design:
-        """Fill the cache now, so that fits that run side by side don't each compute the matrix."""
-        self._matrix.count()
-        return self
+        ``models`` lists under each name the fits on sample 0, 1 and so on, and ``sample`` picks the one for a row.
+        """
+        steps = [self._encoder, *self._steps]
+        return _predict(rows.withColumn(SAMPLE, sample), steps, self.predictors, models).drop(SAMPLE)
 
-    def __enter__(self) -> Design:
-        return self
+    def _laid_out(self, sample: int, regressor: Estimator) -> DataFrame:
+        """A matrix in a layout that follows from its content alone, which makes seeded fits repeatable."""
+        trees = regressor.getOrDefault("numTrees") if regressor.hasParam("numTrees") else 1
+        tasks = math.ceil(self._lengths[sample] * trees / WORK_PER_TASK)
+        matrix = self._matrices.where(F.col(SAMPLE) == sample)
+        spread = matrix.repartition(tasks, *self.predictors) if tasks > 1 else matrix.coalesce(1)
+        return spread.sortWithinPartitions(*self.predictors)
 
-    def __exit__(self, *error: object) -> None:
-        self._matrix.unpersist()
+
+def predict_all(rows: DataFrame, models: Mapping[str, WorkflowModel]) -> DataFrame:
+    """Add one column of predictions per named model. All come from one sample of a ``Design`` and share features."""
+    shared, single = next(iter(models.values())), {name: [model] for name, model in models.items()}
+    return _predict(rows.withColumn(SAMPLE, F.lit(0)), shared.steps, shared.predictors, single).drop(SAMPLE)
+
+
+def _predict(
+    rows: DataFrame, steps: Steps, predictors: Sequence[str], models: Mapping[str, Sequence[WorkflowModel]]
+) -> DataFrame:
+    # The rows' own columns are put aside, because feature steps may replace or drop columns of the same name.
+    scored = PipelineModel(list(steps)).transform(rows.withColumn("_row", F.struct(*rows.columns)))
+    scored = _assemble(scored, predictors).select("_row", "features", BASELINE)
+    predictions = {}
+    for name, fits in models.items():
+        multiples = []
+        for sample, model in enumerate(fits):
+            if model.regressor:
+                column = f"_multiple_{len(predictions)}_{sample}"
+                scored = model.regressor.transform(scored).withColumnRenamed("_multiple", column)
+                multiples.append(F.when(F.col("_row")[SAMPLE] == sample, F.col(column)))
+        predictions[name] = F.coalesce(*multiples, F.lit(0.0)) * F.col(BASELINE)
+    return scored.select("_row.*", *named(predictions))
+
+
+def _assemble(rows: DataFrame, predictors: Sequence[str]) -> DataFrame:
+    return VectorAssembler(inputCols=list(predictors), outputCol="features").transform(rows)

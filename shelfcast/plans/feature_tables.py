@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.features.encoders import DummyEncoder
 from shelfcast.features.selection import SelectFeatures
-from shelfcast.features.steps import FeatureRoles, TimeSignature, seasonal_steps
+from shelfcast.features.steps import TimeSignature, column_roles, seasonal_steps
 from shelfcast.functions.dates import fourier_terms, is_weekend, signature
 from shelfcast.operators.columns import small_table, stack
 from shelfcast.operators.grids import future_frame
@@ -52,7 +52,7 @@ def calendar_feature_tables(
     for side, rows in ((TRAINING, split.training(panel)), (TESTING, split.testing(panel)), ("future", future)):
         rows = rows.select("warehouse", "date", F.lit(side).alias("side"), "daily_demand")
         tables.append(outputs.table(side, TimeSignature("date").transform(rows)))
-    roles = FeatureRoles(WAREHOUSE_DEMAND, list(signature(F.col("date")))).roles(tables[0])
+    roles = column_roles(tables[0], WAREHOUSE_DEMAND, list(signature(F.col("date"))))
     outputs.table("roles", small_table(spark, list(roles.items()), "column_name string, role string"))
     return stack(tables)
 

@@ -66,7 +66,7 @@ def stacked_ensemble(spark: SparkSession, data_dir: str, output: str | None = No
     """Predict the held-out year with four models and two stacks of them; writes their ``stack_weights``."""
     candidates = [
         Candidate("gbm_1", "GBM", boosted_trees()),
-        Candidate("gbm_2", "GBM", boosted_trees(trees=6, depth=6)),
+        Candidate("gbm_2", "GBM", boosted_trees(trees=5, depth=5)),
         Candidate("glm", "GLM", linear()),
         Candidate("forest", "RF", random_forest(trees=20)),
     ]
