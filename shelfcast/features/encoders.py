@@ -6,11 +6,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.features.stage import Stage
-from shelfcast.functions.dates import WEEKDAYS
 from shelfcast.operators.columns import named
 from shelfcast.operators.joins import salted_join
 from shelfcast.operators.ranking import level_codes
@@ -18,7 +17,6 @@ from shelfcast.series import Series
 from shelfcast.sources.folders import materialize
 
 BASELINE = "series_baseline"
-OVERALL = 0
 # The typical scale and sign of a training set without rows.
 NOTHING = (0.0, 0.0)
 
@@ -85,18 +83,44 @@ class SeriesEncoder(Stage, Estimator):
         return F.col(self.sample) if self.sample else F.lit(0)
 
     def _fit(self, training: DataFrame) -> SeriesEncoderModel:
-        keys, value = self.profiled.keys, F.col(self.series.value)
-        seasons = F.explode(F.array(F.lit(OVERALL), *_seasons(self.series))).alias("_season")
-        totals = F.struct(*named({"n": F.count(value), "signed": F.sum(value), "absolute": F.sum(F.abs(value))}))
-        per_season = training.where(value.isNotNull()).select(*keys, value, seasons).groupBy(*keys, "_season")
-        profile = F.map_from_entries(F.collect_list(F.struct("_season", "_totals"))).alias("_profile")
-        profiles = materialize(per_season.agg(totals.alias("_totals")).groupBy(*keys).agg(profile), "series-profiles")
-
-        scale, mean = _overall_mean("absolute"), _overall_mean("signed")
-        typical = F.array(F.expm1(F.avg(F.log1p(scale))), F.zeroifnull(F.avg(F.try_divide(mean, scale))))
+        profiles = materialize(self._profiles(training), "series-profiles")
+        typical = F.array(F.expm1(F.avg(F.log1p("_profile.scale"))), F.avg("_profile.sign"))
         found = dict(profiles.groupBy(self.sample_no.alias("_sample_no")).agg(typical).collect())
         return SeriesEncoderModel(self, profiles, [found.get(no, NOTHING) for no in range(max(found, default=0) + 1)])
 
+    def _profiles(self, training: DataFrame) -> DataFrame:
+        keys, time, value = self.profiled.keys, self.series.time, F.col(self.series.value)
+        seasons = F.dayofweek(time).alias("_weekday"), F.month(time).alias("_month")
+        totals = {"_n": F.count(value), "_signed": F.sum(value), "_absolute": F.sum(F.abs(value))}
+        cells = training.where(value.isNotNull()).groupBy(*keys, *seasons).agg(*named(totals))
+
+        whole, weekday = Window.partitionBy(*keys), Window.partitionBy(*keys, "_weekday")
+        month = Window.partitionBy(*keys, "_month").orderBy("_weekday")
+        month = month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        n, signed, absolute = map(F.sum, totals)
+        scale, mean = F.col("_scale"), F.col("_mean")
+        overall = {
+            "_scale": F.greatest(absolute.over(whole) / n.over(whole), F.lit(SMALLEST_SCALE)),
+            "_mean": signed.over(whole) / n.over(whole),
+        }
+        weekday_total = absolute.over(weekday) + self.weekday_prior_rows * scale
+        on_weekday = {
+            "size": weekday_total / (n.over(weekday) + self.weekday_prior_rows),
+            "sign": (signed.over(weekday) + self.weekday_prior_rows * mean) / weekday_total,
+        }
+        # A month is measured against what its weekdays lead one to expect, so that its mix of them doesn't matter.
+        prior, expected = self.month_prior_rows * scale, F.sum(F.col("_n") * F.col("_on_weekday.size")).over(month)
+        cells = cells.withColumns(overall).withColumn("_on_weekday", F.struct(*named(on_weekday)))
+        cells = cells.withColumn("_in_month", (absolute.over(month) + prior) / (expected + prior))
+
+        profile = {
+            "scale": F.first(scale),
+            "sign": F.first(mean / scale),
+            "weekdays": F.map_from_entries(F.collect_set(F.struct("_weekday", "_on_weekday"))),
+            "months": F.map_from_entries(F.collect_set(F.struct("_month", "_in_month"))),
+        }
+        return cells.groupBy(*keys).agg(F.struct(*named(profile)).alias("_profile"))
+
 
 @dataclass(eq=False)
 class SeriesEncoderModel(Stage, Model):
@@ -117,33 +141,13 @@ class SeriesEncoderModel(Stage, Model):
         return SeriesEncoderModel(replace(self.spec, sample=None), profiles, self.typical[sample:][:1] or [NOTHING])
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        spec, scale, mean = self.spec, F.col("_scale"), F.col("_mean")
-        typical = F.get(F.lit([list(numbers) for numbers in self.typical]), spec.sample_no)
-        weekday, month = (F.try_element_at("_profile", season) for season in _seasons(spec.series))
-        known = {
-            "_scale": F.greatest(F.coalesce(_overall_mean("absolute"), typical[0]), F.lit(SMALLEST_SCALE)),
-            "_mean": F.coalesce(_overall_mean("signed"), typical[0] * typical[1], F.lit(0.0)),
-            "_weekday": weekday,
-            "_month": month,
-        }
-
-        def pulled(season: str, total: str, prior: Column, rows: float) -> Column:
-            return (F.zeroifnull(f"{season}.{total}") + rows * prior) / (F.zeroifnull(f"{season}.n") + rows)
-
-        on_weekday = pulled("_weekday", "absolute", scale, spec.weekday_prior_rows)
+        time, profile = self.spec.series.time, F.col("_profile")
+        typical = F.get(F.lit([list(numbers) for numbers in self.typical]), self.spec.sample_no)
+        scale = F.greatest(F.coalesce(profile["scale"], typical[0]), F.lit(SMALLEST_SCALE))
+        on_weekday, in_month = profile["weekdays"][F.dayofweek(time)], profile["months"][F.month(time)]
         columns = {
-            BASELINE: on_weekday * pulled("_month", "absolute", scale, spec.month_prior_rows) / scale,
+            BASELINE: F.coalesce(on_weekday["size"], scale) * F.coalesce(in_month, F.lit(1.0)),
             "series_size": F.rint(F.log10(1 + scale)),
-            "series_sign": F.rint(10 * pulled("_weekday", "signed", mean, spec.weekday_prior_rows) / on_weekday) / 10,
+            "series_sign": F.rint(10 * F.coalesce(on_weekday["sign"], profile["sign"], typical[1], F.lit(0.0))) / 10,
         }
-        return spec.profiled.join(frame, self.profiles).withColumns(known).select(*frame.columns, *named(columns))
-
-
-def _seasons(series: Series) -> tuple[Column, Column]:
-    """A row's weekday and month as keys of a profile, distinct from each other and from ``OVERALL``."""
-    return F.dayofweek(series.time), F.month(series.time) + len(WEEKDAYS)
-
-
-def _overall_mean(total: str) -> Column:
-    overall = F.col("_profile")[OVERALL]
-    return overall[total] / overall["n"]
+        return self.spec.profiled.join(frame, self.profiles).select(*frame.columns, *named(columns))

@@ -91,7 +91,9 @@ class Design:
         featured = PipelineModel([self._encoder, *self._steps]).transform(rows)
         roles = column_roles(featured.drop(SAMPLE, BASELINE), series, predictors)
         self.predictors = [name for name, role in roles.items() if role == "predictor"]
-        merged = {"_label": F.sum(series.value) / F.sum(BASELINE), "_weight": F.sum(BASELINE), "_rows": F.count("*")}
+        # Single-precision terms add up exactly in a double, so the sums don't depend on the order of the rows.
+        total, weight = (F.sum(F.col(name).cast("float")) for name in (series.value, BASELINE))
+        merged = {"_label": total / weight, "_weight": weight, "_rows": F.count("*")}
         self._matrices = materialize(featured.groupBy(SAMPLE, *self.predictors).agg(*named(merged)), "matrices")
         sizes = self._matrices.groupBy(SAMPLE).agg(F.count("*"), F.sum("_rows")).collect()
         self._lengths = {sample: length for sample, length, _ in sizes}

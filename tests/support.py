@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -51,6 +53,12 @@ def to_pandas(frame: DataFrame, *order: str) -> pd.DataFrame:
     return result.sort_values(list(order), ignore_index=True) if order else result
 
 
+def plan_of(frame: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def rmse(actual, prediction) -> float:
     return float(np.sqrt(np.mean((np.asarray(actual) - np.asarray(prediction)) ** 2)))
 
