@@ -46,3 +46,8 @@ def map_together(
     if unfinished:
         raise TimeoutError(f"not done within {seconds:.1f} seconds")
     return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Call all ``actions`` at once and return their results in order."""
+    return map_together(spark, lambda action: action(), actions)

@@ -47,7 +47,7 @@ class AutoArima(Stage, Estimator):
     def _fit(self, training: DataFrame) -> RecursiveModel:
         kernel = partial(fit_arimas, max_order=self.max_order, max_differences=self.max_differences)
         fits = fit_recursions(training, self.series, kernel, STATE_SCHEMA, worth_searching(self.series))
-        return RecursiveModel(self.series, fits, self.max_order + self.max_differences)
+        return RecursiveModel(self.series, fits)
 
 
 def fit_arimas(batch: list[np.ndarray], max_order: int, max_differences: int) -> list[dict]:
@@ -82,7 +82,7 @@ def _fit_arima(values: np.ndarray, max_order: int, max_differences: int) -> dict
         "constant": centre * (1 - ar.sum()),
         "weights": np.pad(-polynomial[1:], (0, width + 1 - len(polynomial))),
         "recent": adjusted[len(adjusted) - width :],
-        "shocks": [ma[ahead:] @ errors[::-1][: len(ma) - ahead] for ahead in range(len(ma))],
+        "shocks": [ma[ahead:] @ errors[::-1][: len(ma[ahead:])] for ahead in range(width)],
         "season": np.roll(season, -len(values)),
     }
 

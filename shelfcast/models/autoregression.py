@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from shelfcast.models.per_series import SeriesModel, history, summarize
 from shelfcast.operators.columns import named
 from shelfcast.operators.windows import DayWindows
 from shelfcast.series import Series
+from shelfcast.session import ship_code_with_tasks
 from shelfcast.sources.folders import materialize
 
 MIN_PAIRS = 3
@@ -29,13 +31,11 @@ SINGULAR = 1e-13
 class RecursiveModel(SeriesModel):
     """Rolls each series forward by ``value = constant + weights · (latest values, newest first) + shock``.
 
-    ``fit.state`` holds the ``constant``, ``order`` ``weights``, as many ``recent`` values, oldest first, the
-    ``shocks`` still due on the first days ahead, and a weekly ``season`` that is added on top, starting with the next
-    day. The last two may be empty. A series without a state predicts its mean.
+    ``fit.state`` holds the ``constant``, the ``weights``, as many ``recent`` values, oldest first, and as many
+    ``shocks``, which are due on the first days ahead; all series have the same number of them. A weekly ``season``,
+    starting with the next day, is added on top. A series without a state predicts its mean.
     """
 
-    order: int
-
     def _fits_for(self, rows: DataFrame) -> DataFrame:
         wanted = rows.groupBy(*self.series.keys).agg(F.max(self.series.time).alias("_until"))
         return self._with_paths(self.series.join(self.fits, wanted, "inner"), F.col("_until"))
@@ -45,19 +45,14 @@ class RecursiveModel(SeriesModel):
 
     def _prediction(self) -> Column:
         place = self._days_ahead - 1
-        rolled = F.get("_path", place) + F.zeroifnull(F.get("fit.state.season", place % 7))
+        rolled = F.get("_path", place) + F.get("fit.state.season", place % 7)
         return F.when(F.col("fit.state").isNull(), F.col("fit.mean")).otherwise(rolled)
 
     def _with_paths(self, fits: DataFrame, until: Column) -> DataFrame:
-        state = F.col("fit.state")
-
-        def advance(path: Column, step: Column) -> Column:
-            echo = sum(state["weights"][lag] * F.element_at(path, -1 - lag) for lag in range(self.order))
-            return F.array_append(path, state["constant"] + echo + F.zeroifnull(F.get(state["shocks"], step - 1)))
-
-        days = F.greatest(F.datediff(until, "fit.last"), F.lit(1))
-        path = F.aggregate(F.sequence(F.lit(1), days), state["recent"].cast("array<double>"), advance)
-        return fits.select(*self.series.keys, "fit", F.slice(path, self.order + 1, days).alias("_path"))
+        ship_code_with_tasks()
+        state, days = F.col("fit.state"), F.greatest(F.datediff(until, "fit.last"), F.lit(1))
+        path = F.arrow_udf(_roll_forward, "array<double>")(state, F.when(state.isNotNull(), days).otherwise(0))
+        return fits.select(*self.series.keys, "fit", path.alias("_path"))
 
 
 @dataclass(eq=False)
@@ -70,7 +65,7 @@ class AR1(Stage, Estimator):
 
     series: Series
 
-    def _fit(self, training: DataFrame) -> RecursiveModel:
+    def _fit(self, training: DataFrame) -> AR1Model:
         series, windows = self.series, DayWindows(self.series)
         value, before = F.col(series.value), F.col("lag_1")
         slope, intercept = F.regr_slope(value, before), F.regr_intercept(value, before)
@@ -79,14 +74,23 @@ class AR1(Stage, Estimator):
         def choose(mean: object, naive: object, fitted: object) -> Column:
             return F.when(thin, mean).when(unstable, naive).otherwise(fitted)
 
-        state = _plain_state(
-            constant=choose(F.avg(value), 0.0, intercept),
-            weights=F.array(choose(0.0, 1.0, slope)),
-            recent=F.array(F.max_by(value, series.time)),
-        )
+        parameters = {
+            "status": choose("mean", "naive", "ar1"),
+            "intercept": choose(F.avg(value), 0.0, intercept),
+            "phi": choose(0.0, 1.0, slope),
+            "latest": F.max_by(value, series.time),
+        }
         pairs = windows.add(training.where(value.isNotNull()), windows.lags([1]))
-        fits = summarize(pairs, series, {"status": choose("mean", "naive", "ar1"), "state": state})
-        return RecursiveModel(series, fits, 1)
+        return AR1Model(series, summarize(pairs, series, parameters))
+
+
+@dataclass(eq=False)
+class AR1Model(SeriesModel):
+    """Moves from each series' latest value towards the level at which it settles, by the factor ``phi`` a day."""
+
+    def _prediction(self) -> Column:
+        settled = F.zeroifnull(F.try_divide("fit.intercept", 1 - F.col("fit.phi")))
+        return settled + (F.col("fit.latest") - settled) * F.col("fit.phi") ** self._days_ahead
 
 
 @dataclass(eq=False)
@@ -121,9 +125,10 @@ class PooledAutoregression(Stage, Estimator):
         def carried(day: Column) -> Column:
             return F.coalesce(F.get(F.filter(tail, lambda point: point["day"] <= day), 0), F.element_at(tail, -1))["value"]
 
-        state = _plain_state(F.lit(0.0), F.lit(weights), F.transform(F.sequence(last - order + 1, last), carried))
-        fit = F.col("fit").withField("state", state).dropFields("products", "tail")
-        return RecursiveModel(series, fits.withColumn("fit", fit), order)
+        recent = F.transform(F.sequence(last - order + 1, last), carried)
+        state = {"constant": 0.0, "weights": weights, "recent": recent, "shocks": [0.0] * order, "season": [0.0] * 7}
+        fit = F.col("fit").withField("state", F.struct(*named(state))).dropFields("products", "tail")
+        return RecursiveModel(series, fits.withColumn("fit", fit))
 
     def _solve(self, equations: np.ndarray) -> list[float]:
         gram, target = equations[:, :-1], equations[:, -1]
@@ -135,6 +140,19 @@ class PooledAutoregression(Stage, Estimator):
         return weights.tolist()
 
 
-def _plain_state(constant: Column, weights: Column, recent: Column) -> Column:
-    none = F.array().cast("array<double>")
-    return F.struct(*named({"constant": constant, "weights": weights, "recent": recent, "shocks": none, "season": none}))
+def _roll_forward(states: pa.Array, lengths: pa.Array) -> pa.Array:
+    """The next ``lengths`` values of a batch of series, advanced together; a series without a state asks for none."""
+    days = lengths.to_numpy()
+    offsets = np.r_[0, days.cumsum()]
+    paths = np.empty(offsets[-1])
+    if len(paths):
+        states, starts, days = states.filter(days > 0), offsets[:-1][days > 0], days[days > 0]
+        constant = states.field("constant").to_numpy()
+        weights, recent, shocks = (
+            states.field(name).flatten().to_numpy().reshape(len(days), -1) for name in ("weights", "recent", "shocks")
+        )
+        for step in range(days.max()):
+            value = constant + (weights * recent[:, ::-1]).sum(axis=1) + shocks[:, step : step + 1].sum(axis=1)
+            recent = np.column_stack([recent, value])[:, 1:]
+            paths[starts[days > step] + step] = value[days > step]
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), paths)

@@ -66,8 +66,6 @@ class LaggedRegression(Stage, Estimator):
     def _fit(self, training: DataFrame) -> LaggedModel:
         value = F.col(self.series.value)
         known = training.select(*self.series.point, value).where(value.isNotNull())
-        if training.isEmpty():
-            return LaggedModel(self, known, None)
         rows, predictors = self.with_predictors(known)
         # Errors grow with the level, and this weight keeps the largest series from deciding the fit alone. Rows
         # without any past say nothing about the lags and get next to none.

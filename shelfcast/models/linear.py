@@ -83,12 +83,14 @@ def elastic_net(rows: DataFrame, target: str, predictors: Sequence[str], l1: flo
     return small_table(rows.sparkSession, terms, "term string, coefficient double, n bigint")
 
 
-def fit_regressor(regressor: Estimator, rows: DataFrame, predictors: Sequence[str]) -> Model:
-    """Fit an MLlib regressor on the ``label`` and, if there is one, the ``weight`` of ``rows``, computing them once."""
+def fit_regressor(regressor: Estimator, rows: DataFrame, predictors: Sequence[str]) -> Model | None:
+    """Fit an MLlib regressor on the ``label`` and any ``weight`` of ``rows``, computed once; None without rows."""
     weighted = "weight" in rows.columns and regressor.hasParam("weightCol")
     assembled = VectorAssembler(inputCols=list(predictors), outputCol="features").transform(rows)
     matrix = assembled.select("features", "label", *(["weight"] if weighted else [])).persist()
     try:
+        if not matrix.count():
+            return None
         return regressor.fit(matrix, {regressor.getParam("weightCol"): "weight"} if weighted else None)
     finally:
         matrix.unpersist()

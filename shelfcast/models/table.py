@@ -9,9 +9,9 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import map_together
 from shelfcast.functions.errors import error_metrics
 from shelfcast.functions.labels import legend, recode
-from shelfcast.models.concurrency import map_together
 from shelfcast.operators.columns import small_table, stack
 from shelfcast.operators.intervals import LEVEL, bounds, normal_half_widths
 from shelfcast.operators.joins import join_on

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from itertools import product
 from statistics import fmean
 
 from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import map_together
 from shelfcast.functions.errors import error_metrics
 from shelfcast.models.baselines import Baseline
-from shelfcast.models.concurrency import map_together
 from shelfcast.models.workflow import Design
 from shelfcast.operators.columns import small_table, stack
 from shelfcast.operators.splits import TESTING, TRAINING, Split, slice_rows
@@ -59,8 +58,7 @@ def tune(panel: DataFrame, series: Series, regressors: Sequence[Estimator], spli
     """
     spark, actual, slice_id = panel.sparkSession, F.col(series.value), F.col("slice_id")
     design = Design(panel, series, samples=[split.side == TRAINING for split in splits])
-    fitted = iter(map_together(spark, lambda pair: design.fit(*pair), product(regressors, range(len(splits)))))
-    models = {f"_setting_{place}": [next(fitted) for _ in splits] for place in range(len(regressors))}
+    models = {f"_setting_{place}": fits for place, fits in enumerate(design.fit(regressors))}
 
     training, testing = _sides(panel, splits)
     means = training.groupBy(slice_id).agg(F.avg(actual).alias("_mean"))

@@ -7,12 +7,14 @@ import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import map_together
 from shelfcast.features.encoders import BASELINE, SeriesEncoder
 from shelfcast.features.stage import Stage
 from shelfcast.features.steps import calendar_steps, column_roles
@@ -46,7 +48,8 @@ class Workflow(Stage, Estimator):
     predictors: Sequence[str] | None = None
 
     def _fit(self, training: DataFrame) -> WorkflowModel:
-        return Design(training, self.series, self.steps, self.predictors).fit(self.regressor)
+        ((model,),) = Design(training, self.series, self.steps, self.predictors).fit([self.regressor])
+        return model
 
 
 @dataclass(eq=False)
@@ -84,6 +87,7 @@ class Design:
         self.series = series
         panel = panel.where(F.col(series.value).isNotNull())
         memberships = [F.when(sample, number) for number, sample in enumerate(samples or [F.lit(True)])]
+        self._samples = range(len(memberships))
         rows = panel.withColumn(SAMPLE, F.explode(F.array(*memberships))).where(F.col(SAMPLE).isNotNull())
         self._encoder = SeriesEncoder(series, SAMPLE).fit(rows)
         self._steps = Pipeline(stages=list(calendar_steps(series) if steps is None else steps)).fit(panel).stages
@@ -99,15 +103,29 @@ class Design:
         self._lengths = {sample: length for sample, length, _ in sizes}
         self.training_rows = Counter({sample: count for sample, _, count in sizes})
 
-    def fit(self, regressor: Estimator, sample: int = 0) -> WorkflowModel:
-        """Train on one sample's matrix, in which a training row weighs as much as its baseline."""
-        fitted = None
-        if sample in self._lengths:
+    def fit(self, regressors: Sequence[Estimator], seconds: float | None = None) -> list[list[WorkflowModel]]:
+        """Train every regressor on every sample side by side, or raise ``TimeoutError`` after ``seconds``.
+
+        A training row weighs as much as its baseline.
+        """
+        trees = max(regressor.getOrDefault("numTrees") if regressor.hasParam("numTrees") else 1 for regressor in regressors)
+        matrices = {sample: self._laid_out(sample, trees).persist() for sample in self._lengths}
+        steps = [[self._encoder.only(sample), *self._steps] for sample in self._samples]
+
+        def train(regressor: Estimator, sample: int) -> WorkflowModel:
+            if sample not in matrices:
+                log.warning("no training rows; the model will predict zero")
+                return WorkflowModel(self.series, steps[sample], self.predictors, None)
             params = {regressor.getParam(name): column for name, column in COLUMNS.items() if regressor.hasParam(name)}
-            fitted = regressor.fit(_assemble(self._laid_out(sample, regressor), self.predictors), params)
-        else:
-            log.warning("no training rows; the model will predict zero")
-        return WorkflowModel(self.series, [self._encoder.only(sample), *self._steps], self.predictors, fitted)
+            return WorkflowModel(self.series, steps[sample], self.predictors, regressor.fit(matrices[sample], params))
+
+        try:
+            pairs = product(regressors, self._samples)
+            models = iter(map_together(self._matrices.sparkSession, lambda pair: train(*pair), pairs, seconds))
+            return [[next(models) for _ in self._samples] for _ in regressors]
+        finally:
+            for matrix in matrices.values():
+                matrix.unpersist()
 
     def predict(self, rows: DataFrame, sample: Column, models: Mapping[str, Sequence[WorkflowModel]]) -> DataFrame:
         """Add one column of predictions per name, in one pass.
@@ -117,13 +135,12 @@ class Design:
         steps = [self._encoder, *self._steps]
         return _predict(rows.withColumn(SAMPLE, sample), steps, self.predictors, models).drop(SAMPLE)
 
-    def _laid_out(self, sample: int, regressor: Estimator) -> DataFrame:
+    def _laid_out(self, sample: int, trees: int) -> DataFrame:
         """A matrix in a layout that follows from its content alone, which makes seeded fits repeatable."""
-        trees = regressor.getOrDefault("numTrees") if regressor.hasParam("numTrees") else 1
         tasks = math.ceil(self._lengths[sample] * trees / WORK_PER_TASK)
         matrix = self._matrices.where(F.col(SAMPLE) == sample)
         spread = matrix.repartition(tasks, *self.predictors) if tasks > 1 else matrix.coalesce(1)
-        return spread.sortWithinPartitions(*self.predictors)
+        return _assemble(spread.sortWithinPartitions(*self.predictors), self.predictors).select("features", "_label", "_weight")
 
 
 def predict_all(rows: DataFrame, models: Mapping[str, WorkflowModel]) -> DataFrame:

@@ -45,16 +45,21 @@ def calendar_feature_tables(
 
     A further table, ``roles``, names the target and the predictors. Returns the three tables stacked.
     """
-    outputs = Outputs(spark, output)
     panel, split = load_split_panel(spark, data_dir, holdout)
-    future = future_frame(panel, WAREHOUSE_DEMAND, horizon, "1 day").withColumn("daily_demand", F.lit(None).cast("double"))
-    tables = []
-    for side, rows in ((TRAINING, split.training(panel)), (TESTING, split.testing(panel)), ("future", future)):
-        rows = rows.select("warehouse", "date", F.lit(side).alias("side"), "daily_demand")
-        tables.append(outputs.table(side, TimeSignature("date").transform(rows)))
-    roles = column_roles(tables[0], WAREHOUSE_DEMAND, list(signature(F.col("date"))))
-    outputs.table("roles", small_table(spark, list(roles.items()), "column_name string, role string"))
-    return stack(tables)
+    future = future_frame(panel, WAREHOUSE_DEMAND, horizon, "1 day")
+    sides = {
+        TRAINING: split.training(panel),
+        TESTING: split.testing(panel),
+        "future": future.withColumn("daily_demand", F.lit(None).cast("double")),
+    }
+    features = signature(F.col("date"))
+    tables = {
+        side: rows.select("warehouse", "date", F.lit(side).alias("side"), "daily_demand").withColumns(features)
+        for side, rows in sides.items()
+    }
+    roles = column_roles(tables[TRAINING], WAREHOUSE_DEMAND, list(features))
+    tables["roles"] = small_table(spark, list(roles.items()), "column_name string, role string")
+    return stack(Outputs(spark, output).tables(tables)[: len(sides)])
 
 
 def seasonal_design_table(spark: SparkSession, data_dir: str) -> DataFrame:

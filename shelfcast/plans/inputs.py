@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.accuracy import attach_observed
 from shelfcast.operators.orders import daily_panel, kept_orders
-from shelfcast.operators.records import finite_reports, latest_revisions, observations, observations_by_point, order_events
+from shelfcast.operators.records import (
+    finite_reports,
+    latest_revisions,
+    observations,
+    observations_by_point,
+    order_events,
+)
 from shelfcast.operators.splits import Split, time_span, time_split
 from shelfcast.series import Series
 from shelfcast.sources.folders import materialize

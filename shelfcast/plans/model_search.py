@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import run_together
 from shelfcast.functions.labels import recode
 from shelfcast.models.automl import AutoML
 from shelfcast.models.regressors import SEED
@@ -55,10 +57,13 @@ class ForecastStudy:
 
     def holdout_forecast(self) -> DataFrame:
         """``holdout_forecast``: all actuals and the held-out predictions; also ``models`` and a short ``preview``."""
-        self.outputs.table("models", self.models.listing(self.outputs.spark))
         first = self._calibrated.calibration.orderBy(self.series.time, *self.series.keys).limit(PREVIEW_ROWS)
-        self.outputs.table("preview", first.select(self.series.time, *self.series.keys, "prediction"))
-        return self.outputs.table("holdout_forecast", self._calibrated.forecast(self.testing, self.panel))
+        tables = {
+            "holdout_forecast": self._calibrated.forecast(self.testing, self.panel),
+            "models": self.models.listing(self.outputs.spark),
+            "preview": first.select(self.series.time, *self.series.keys, "prediction"),
+        }
+        return self.outputs.tables(tables)[0]
 
     def accuracy_report(self) -> DataFrame:
         """``accuracy_report``: how many of each series' held-out days were forecast within the tolerance."""
@@ -71,12 +76,27 @@ class ForecastStudy:
         columns = (*self.series.point, label, "observed", "predicted", "pct_error", "inlier", "trend", "trend_se")
         return self.outputs.table("error_trend", rows.select(*columns))
 
-    def future_forecast(self, horizon: str) -> DataFrame:
-        """``forecast``: all actuals and the ``horizon`` after them, by the winner refitted and saved as ``model``."""
-        refitted = self._calibrated.refit(self.panel)
-        self.outputs.model("model", refitted.entries[0].model)
+    def publish_all(self, horizon: str, labels: Mapping[str, str]) -> DataFrame:
+        """All of the reports, and ``forecast``: the actuals and the ``horizon`` after them.
+
+        The forecast is by the winner refitted on the whole panel, which is saved as ``model``.
+        """
+
+        def report() -> None:
+            self.leaderboard()
+            self.holdout_forecast()
+            self.accuracy_report()
+            self.error_trend(labels)
+
+        def refit() -> ModelTable:
+            refitted = self.models.refit(self.panel)
+            self.outputs.model("model", refitted.entries[0].model)
+            return refitted
+
+        _, refitted = run_together(self.outputs.spark, report, refit)
         future = future_frame(self.panel, self.series, horizon, "1 day").drop("step_no")
-        return self.outputs.table("forecast", refitted.forecast(future, self.panel))
+        bounded = replace(refitted, calibration=self._calibrated.calibration)
+        return self.outputs.table("forecast", bounded.forecast(future, self.panel))
 
     @cached_property
     def _calibrated(self) -> ModelTable:
@@ -110,15 +130,13 @@ def run_forecast(
     else:
         raw = spark.read.load(orders, file_format, SCHEMAS["demand_orders"])
     kept = kept_orders(raw, years).select(*ORDER_COLUMNS)
-    outputs.csv("clean_orders", with_date_parts(kept))
-    panel = outputs.table("daily_demand", daily_panel(kept))
-
-    study = ForecastStudy(panel, automl or AutoML(WAREHOUSE_DEMAND), outputs, holdout)
-    study.leaderboard()
-    study.holdout_forecast()
-    study.accuracy_report()
-    study.error_trend(WAREHOUSE_LABELS)
-    return study.future_forecast(horizon)
+
+    def forecast() -> DataFrame:
+        panel = outputs.table("daily_demand", daily_panel(kept))
+        study = ForecastStudy(panel, automl or AutoML(WAREHOUSE_DEMAND), outputs, holdout)
+        return study.publish_all(horizon, WAREHOUSE_LABELS)
+
+    return run_together(spark, forecast, lambda: outputs.csv("clean_orders", with_date_parts(kept)))[0]
 
 
 def demand_forecast_run(

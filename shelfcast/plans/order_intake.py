@@ -21,15 +21,13 @@ from shelfcast.sources.tables import read_table
 def ingest_order_csv(spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None) -> DataFrame:
     """Load delivered CSV files into a typed order table, and set malformed lines aside.
 
-    The files are those in ``landing``, or else the ones archived in ``order_csv_lines``. Writes ``orders`` and
-    ``quarantine``, which names each malformed line's file, and returns the rows of both.
+    The files are those in ``landing``, or else the ones archived in ``order_csv_lines``. One pass over them writes
+    both ``ingested/kind=orders`` and ``ingested/kind=quarantine``, in which every line names its ``source_file``.
     """
-    outputs = Outputs(spark, output)
     files = landing or restore_order_files(read_table(spark, data_dir, "order_csv_lines"), fresh_folder(spark, "files"))
-    lines, malformed = read_order_files(spark, files), F.col("bad_line").isNotNull()
-    orders = outputs.table("orders", typed_orders(lines.where(~malformed)).select(*ORDER_COLUMNS))
-    quarantine = outputs.table("quarantine", lines.where(malformed).select("source_file", "bad_line"))
-    return stack([orders, quarantine.select("bad_line")])
+    kind = F.when(F.col("bad_line").isNull(), "orders").otherwise("quarantine")
+    lines = typed_orders(read_order_files(spark, files)).withColumn("kind", kind)
+    return Outputs(spark, output).table("ingested", lines, "kind").select(*ORDER_COLUMNS, "bad_line")
 
 
 def clean_orders_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

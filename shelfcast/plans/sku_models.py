@@ -23,9 +23,9 @@ FOUR_WEEKS = "28 days"
 
 def ar1_forecast(spark: SparkSession, data_dir: str, horizon: str = FOUR_WEEKS) -> DataFrame:
     """Forecast every SKU by its own first-order autoregression, with fallbacks for short or unstable series."""
-    state = F.col("fit.state")
+    fit = F.col("fit")
     model = AR1(SKU_UNITS).fit(load_observations(spark, data_dir))
-    return _steps(model, horizon, status=F.col("fit.status"), intercept=state["constant"], phi=state["weights"][0])
+    return _steps(model, horizon, status=fit["status"], intercept=fit["intercept"], phi=fit["phi"])
 
 
 def recursive_lag_forecast(spark: SparkSession, data_dir: str, horizon: str = FOUR_WEEKS) -> DataFrame:

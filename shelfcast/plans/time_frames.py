@@ -24,10 +24,9 @@ from shelfcast.sources.outputs import Outputs
 
 def split_plan(spark: SparkSession, data_dir: str, output: str | None = None, holdout: str = HOLDOUT) -> DataFrame:
     """Hold out the panel's latest period and tag every row; writes the sides as ``training`` and ``testing``."""
-    outputs = Outputs(spark, output)
     panel, split = load_split_panel(spark, data_dir, holdout)
     plan = panel.withColumns({"slice_id": F.lit(split.slice_id), "key": split.side, "cutoff": split.cutoff})
-    return stack([outputs.table(TRAINING, split.training(plan)), outputs.table(TESTING, split.testing(plan))])
+    return stack(Outputs(spark, output).tables({TRAINING: split.training(plan), TESTING: split.testing(plan)}))
 
 
 def split_by_count(spark: SparkSession, data_dir: str, test_share: Fraction = Fraction(3, 10)) -> DataFrame:

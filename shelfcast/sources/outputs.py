@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.concurrency import map_together
 from shelfcast.sources.csv_files import read_csv, write_csv
 from shelfcast.sources.folders import Folder, fresh_folder
 
@@ -26,6 +29,10 @@ class Outputs:
         path = self.folder.publish(name, frame.write.partitionBy(*partition_by).parquet)
         return self.spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
+    def tables(self, frames: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """Publish several named tables side by side and read them back, in the same order."""
+        return map_together(self.spark, lambda name: self.table(name, frames[name]), frames)
+
     def csv(self, name: str, frame: DataFrame) -> DataFrame:
         """Publish ``frame`` as CSV with headers and read it back with its schema."""
         path = self.folder.publish(name, lambda staged: write_csv(frame, staged))

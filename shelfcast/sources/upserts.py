@@ -47,11 +47,12 @@ class StoredTable:
         ``merge`` holds one named aggregate per other column, which combines a stored row with its change. Without
         it the change replaces the row.
         """
+        if self.has_batch(batch_id):
+            return
         changes = changes.persist()
         try:
-            # Run before the check below: a stream must compute a repeated micro-batch to restore its own state.
             touched = [row[0] for row in changes.select(self._label).distinct().collect()]
-            if touched and not self.has_batch(batch_id):
+            if touched:
                 self._commit(changes, touched, batch_id, merge)
         finally:
             changes.unpersist()

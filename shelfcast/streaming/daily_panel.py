@@ -26,8 +26,6 @@ class StoredPanel:
 
     def add(self, raw_lines: DataFrame, batch_id: int) -> None:
         """Add a numbered batch of raw order lines. Adding the same number again changes nothing."""
-        if self.table.has_batch(batch_id):
-            return
         days = kept_orders(raw_lines, self.years).groupBy(*self.table.keys)
         changes = days.agg(F.sum("order_demand").alias("total"), F.count("*").alias("n_lines"))
         changes = changes.withColumns({"first_batch": F.lit(batch_id), "last_batch": F.lit(batch_id)})
@@ -51,4 +49,4 @@ def daily_demand_job(lines: DataFrame, folder: Folder, years: tuple[int, int] =
         set_aside(malformed, folder / "quarantine", batch_id)
         panel.add(batch, batch_id)
 
-    return StreamJob(lines, apply, panel.read, folder)
+    return StreamJob(lines.drop("product_code", "product_category"), apply, panel.read, folder)

@@ -39,9 +39,17 @@ class StreamJob:
         return self.read()
 
     def _writer(self) -> DataStreamWriter:
-        writer = self.stream.writeStream.outputMode("update").foreachBatch(self.apply)
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(self._process)
         return writer.option("checkpointLocation", (self.folder / "checkpoint").path)
 
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        # The stream's state is updated by computing the batch, so that must happen in full whatever ``apply`` reads.
+        try:
+            if batch.persist().count():
+                self.apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+
 
 def set_aside(rows: DataFrame, folder: Folder, batch_id: int) -> None:
     """Add a micro-batch's rejected rows to a Parquet table partitioned by ``batch``, unless they are there already."""

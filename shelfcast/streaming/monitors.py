@@ -57,12 +57,7 @@ def spike_alerts_job(raw_lines: DataFrame, fences: DataFrame, year: int, folder:
 
     def apply(changed_days: DataFrame, batch_id: int) -> None:
         excess = F.col("daily_demand") - F.col("fence")
-        # Computed in full first: a join with no fences would skip the stream, and with it the update of its state.
-        changed_days.persist().count()
-        try:
-            spikes = join_on(changed_days, fences, ["warehouse"]).where(excess > 0).withColumn("excess", excess)
-            alerts.upsert(spikes, batch_id)
-        finally:
-            changed_days.unpersist()
+        spikes = join_on(changed_days, fences, ["warehouse"]).where(excess > 0)
+        alerts.upsert(spikes.withColumn("excess", excess), batch_id)
 
     return StreamJob(daily_panel(kept_orders(raw_lines, (year, year))), apply, alerts.read, folder)

@@ -8,11 +8,11 @@ import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import map_together
 from shelfcast.models.additive import BoostedAdditive, BoostedAdditiveModel
 from shelfcast.models.automl import AutoML, Candidate
 from shelfcast.models.baselines import LINEAR_TREND, MEAN, Baseline
 from shelfcast.models.blending import BlendMoments, non_negative_solution
-from shelfcast.models.concurrency import map_together
 from shelfcast.models.linear import FixedEffects
 from shelfcast.models.regressors import boosted_trees, linear, random_forest
 from shelfcast.models.table import ModelTable, predictions_of, with_legend

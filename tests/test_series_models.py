@@ -5,7 +5,6 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from shelfcast.models.arima import AutoArima, fit_arimas
 from shelfcast.models.autoregression import AR1, PooledAutoregression

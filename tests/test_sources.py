@@ -8,6 +8,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shelfcast.operators.orders import ORDER_COLUMNS
 from shelfcast.plans.order_intake import clean_orders_export, daily_demand, ingest_order_csv, order_quality_report
 from shelfcast.sources.csv_files import ORDER_HEADER
 from shelfcast.sources.folders import Folder, materialize, shared_folder
@@ -67,11 +68,11 @@ def test_delivered_files_are_typed_and_malformed_lines_quarantined(spark, tmp_pa
     lines = [ORDER_HEADER, 'Whse_A,NA,"Seals, 1/2""",2012/7/4,(5)', "", "too,short", '"",P1, x ,never,many']
     (landing / "monday.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
     ingest_order_csv(spark, "", tmp_path / "out", str(landing))
-    assert rows(spark.read.parquet(str(tmp_path / "out" / "orders"))) == [
+    assert rows(spark.read.parquet(f"{tmp_path}/out/ingested/kind=orders"), *ORDER_COLUMNS) == [
         (None, "P1", " x ", None, None),
         ("Whse_A", None, 'Seals, 1/2"', date(2012, 7, 4), -5.0),
     ]
-    ((source, line),) = rows(spark.read.parquet(str(tmp_path / "out" / "quarantine")))
+    ((source, line),) = rows(spark.read.parquet(f"{tmp_path}/out/ingested/kind=quarantine"), "source_file", "bad_line")
     assert (Path(source).name, line) == ("monday.csv", "too,short")
 
 
