@@ -121,7 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", help="keep running and look this often, like '5 minutes'; else stop when caught up")
 
     for sub in (forecast, watch):
-        sub.add_argument("--years", nargs=2, type=int, default=YEARS, metavar=("FIRST", "LAST"), help="the years to keep")
+        sub.add_argument("--years", nargs=2, type=int, default=YEARS, help="the first and the last year to keep")
 
     run = command(_run)
     run.add_argument("job", choices=jobs(), metavar="JOB")

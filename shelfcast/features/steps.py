@@ -60,7 +60,8 @@ class CalendarIndicators(Stage, Estimator):
     time: str
 
     def _fit(self, training: DataFrame) -> CalendarIndicatorsModel:
-        months, weekdays = training.agg(F.collect_set(F.month(self.time)), F.collect_set(F.dayofweek(self.time))).first()
+        seen = F.collect_set(F.month(self.time)), F.collect_set(F.dayofweek(self.time))
+        months, weekdays = training.agg(*seen).first()
         return CalendarIndicatorsModel(self.time, sorted(months), sorted(weekdays))
 
 

@@ -117,7 +117,7 @@ def signature(time: Column) -> dict[str, Column]:
 
 
 def fourier_terms(date: Column, period: float = DAYS_PER_YEAR, pairs: int = 5) -> dict[str, Column]:
-    """``sin_k`` and ``cos_k`` of a cycle of ``period`` days. The phase is tied to 1970-01-01, so all tables share it."""
+    """``sin_k`` and ``cos_k`` of a cycle of ``period`` days. It starts on 1970-01-01, so all tables share its phase."""
     turn = F.pmod(F.unix_date(date.cast("date")), F.lit(period)) * (2 * math.pi / period)
     waves = {"sin": F.sin, "cos": F.cos}
     return {f"{name}_{k}": wave(turn * k) for k in range(1, pairs + 1) for name, wave in waves.items()}

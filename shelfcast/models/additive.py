@@ -60,7 +60,8 @@ def fit_ridges(grouped: DataFrame, series: Series, terms: Sequence[Term]) -> Dat
         return rows.select(keys).slice(0, 1).append_column("fit", pa.array([fit], arrow_type))
 
     predictors = F.array(*(term.column.cast("double") for term in terms)).alias("_x")
-    rows = grouped.select(*keys, F.col(series.time).alias("_time"), F.col(series.value).cast("double").alias("_y"), predictors)
+    target = F.col(series.value).cast("double").alias("_y")
+    rows = grouped.select(*keys, F.col(series.time).alias("_time"), target, predictors)
     schema = StructType([*(rows.schema[key] for key in keys), StructField("fit", fit_type)])
     return materialize(rows.groupBy(*keys).applyInArrow(solve, schema), "ridge-fits")
 

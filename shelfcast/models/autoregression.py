@@ -123,7 +123,8 @@ class PooledAutoregression(Stage, Estimator):
         tail, last = F.col("fit.tail"), F.unix_date("fit.last")
 
         def carried(day: Column) -> Column:
-            return F.coalesce(F.get(F.filter(tail, lambda point: point["day"] <= day), 0), F.element_at(tail, -1))["value"]
+            latest = F.get(F.filter(tail, lambda point: point["day"] <= day), 0)
+            return F.coalesce(latest, F.element_at(tail, -1))["value"]
 
         recent = F.transform(F.sequence(last - order + 1, last), carried)
         state = {"constant": 0.0, "weights": weights, "recent": recent, "shocks": [0.0] * order, "season": [0.0] * 7}

@@ -162,4 +162,5 @@ def same_slot_forecast(records: DataFrame, series: Series, slot: str, horizon: s
     means = slots.groupBy(*series.keys, "_last").agg(F.array(*map(mean_before, steps)).alias("_means"))
     rows = means.select(*series.keys, "_last", F.posexplode("_means").alias("_place", "prediction"))
     step = F.col("_place") + 1
-    return rows.select(*series.keys, shift(F.col("_last"), slot, step).alias(series.time), step.alias("step_no"), "prediction")
+    start = shift(F.col("_last"), slot, step).alias(series.time)
+    return rows.select(*series.keys, start, step.alias("step_no"), "prediction")

@@ -41,7 +41,8 @@ class FixedEffects(Stage, Estimator):
         if seen.months:
             whole = Window.partitionBy(*series.keys)
             rows = training.repartition(*series.keys).select(*series.keys, value.alias("label"), *named(predictors))
-            centred = rows.select(*((F.col(name) - F.avg(name).over(whole)).alias(name) for name in ("label", *predictors)))
+            deviations = {name: F.col(name) - F.avg(name).over(whole) for name in ("label", *predictors)}
+            centred = rows.select(*named(deviations))
             regression = LinearRegression(fitIntercept=False, **EXACT_SOLVER)
             coefficients = fit_regressor(regression, centred, list(predictors)).coefficients.tolist()
 
@@ -62,7 +63,8 @@ class FixedEffectsModel(Stage, Model):
         time = self.series.time
         known = F.month(time).isin(list(self.seen.months)) & F.dayofweek(time).isin(list(self.seen.weekdays))
         prediction = F.col("_intercept") + _weighted_sum(_predictors(self.series, self.seen), self.coefficients)
-        return self.series.join(rows, self.intercepts).select(*rows.columns, F.when(known, prediction).alias("prediction"))
+        joined = self.series.join(rows, self.intercepts)
+        return joined.select(*rows.columns, F.when(known, prediction).alias("prediction"))
 
 
 def elastic_net(rows: DataFrame, target: str, predictors: Sequence[str], l1: float, l2: float) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from shelfcast.concurrency import map_together
 from shelfcast.functions.errors import error_metrics
 from shelfcast.functions.labels import legend, recode
-from shelfcast.operators.columns import small_table, stack
-from shelfcast.operators.intervals import LEVEL, bounds, normal_half_widths
-from shelfcast.operators.joins import join_on
+from shelfcast.operators.accuracy import flag_best
+from shelfcast.operators.columns import named, small_table, stack
+from shelfcast.operators.intervals import LEVEL, bounds, normal_half_widths, with_half_widths
 from shelfcast.series import Series
 from shelfcast.sources.folders import materialize
 
@@ -37,12 +37,13 @@ class ModelTable:
     """Fitted models of one panel, numbered by ``model_id`` from 1.
 
     After ``calibrate``, ``calibration`` has the ``actual``, ``prediction`` and ``residual`` of every model and
-    held-out row.
+    held-out row. After ``choose_per_series``, ``choices`` names the one model that serves each series.
     """
 
     series: Series
     entries: Sequence[Entry]
     calibration: DataFrame | None = None
+    choices: DataFrame | None = None
 
     @classmethod
     def fit(cls, training: DataFrame, series: Series, estimators: Mapping[str, Estimator]) -> ModelTable:
@@ -56,13 +57,13 @@ class ModelTable:
         return small_table(spark, rows, "model_id int, model_desc string")
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Each row once per model, with its ``model_id``, ``model_desc`` and ``prediction``."""
-        return stack(
-            entry.model.transform(rows).select(
-                F.lit(model_id).alias("model_id"), F.lit(entry.description).alias("model_desc"), *rows.columns, "prediction"
-            )
-            for model_id, entry in enumerate(self.entries, start=1)
-        )
+        """Each row once per model that serves it, with the ``model_id``, ``model_desc`` and ``prediction``."""
+        predictions = []
+        for model_id, entry in enumerate(self.entries, start=1):
+            label = named({"model_id": model_id, "model_desc": entry.description})
+            predicted = entry.model.transform(self._served_by(model_id, rows))
+            predictions.append(predicted.select(*label, *rows.columns, "prediction"))
+        return stack(predictions)
 
     def calibrate(self, testing: DataFrame, store: Callable[[DataFrame], DataFrame] | None = None) -> ModelTable:
         """Score held-out rows once. ``store`` writes the result and reads it back; by default, in the shared folder."""
@@ -83,13 +84,23 @@ class ModelTable:
         ranked = [(*row, rank) for rank, row in enumerate(scores, start=1)]
         return small_table(accuracy.sparkSession, ranked, f"{accuracy.schema.toDDL()}, model_rank int")
 
+    def choose_per_series(self) -> ModelTable:
+        """Give each series to the model with its lowest calibration error, and series without any to the first model.
+
+        From then on a model is refitted on, and predicts, only its own series.
+        """
+        scores = flag_best(self.accuracy(["mse"], per_series=True), self.series.keys, "mse", "model_id")
+        choices = scores.where("chosen").select(*self.series.keys, F.col("model_id").alias("choice"))
+        return replace(self, choices=materialize(choices, "choices"))
+
     def refit(self, history: DataFrame) -> ModelTable:
         """Fit the same estimators on ``history``. The calibration stays, so later forecasts still have bounds."""
 
-        def refitted(entry: Entry) -> Entry:
-            return replace(entry, model=entry.estimator.fit(history))
+        def refitted(place: int) -> Entry:
+            entry = self.entries[place]
+            return replace(entry, model=entry.estimator.fit(self._served_by(place + 1, history)))
 
-        return replace(self, entries=map_together(history.sparkSession, refitted, self.entries))
+        return replace(self, entries=map_together(history.sparkSession, refitted, range(len(self.entries))))
 
     def forecast(
         self,
@@ -110,9 +121,7 @@ class ModelTable:
             predictions = predictions.withColumn("half_width", F.lit(None).cast("double"))
         else:
             keys = ["model_id", *(self.series.keys if per_series else ())]
-            widths = half_widths(self.calibration, keys, level)
-            # Pooled widths are one row per model.
-            predictions = join_on(predictions, widths if per_series else F.broadcast(widths), keys, "left")
+            predictions = with_half_widths(predictions, half_widths(self.calibration, keys, level))
         marked = {"key": F.lit(PREDICTION), **bounds(F.col("value"), F.col("half_width"))}
         table = predictions.withColumns(marked).drop("half_width")
 
@@ -122,6 +131,11 @@ class ModelTable:
         leading = ["key", *self.series.point, "model_id", "model_desc", "value", "conf_lo", "conf_hi"]
         return table.select(*leading, *(name for name in table.columns if name not in leading))
 
+    def _served_by(self, model_id: int, rows: DataFrame) -> DataFrame:
+        if self.choices is None:
+            return rows
+        return self.series.join(rows, self.choices).where(F.coalesce("choice", F.lit(1)) == model_id).drop("choice")
+
 
 def with_residuals(predicted: DataFrame, series: Series) -> DataFrame:
     """Rename the series' value to ``actual`` and add the ``residual`` that the ``prediction`` leaves."""

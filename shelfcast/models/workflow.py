@@ -95,7 +95,7 @@ class Design:
         featured = PipelineModel([self._encoder, *self._steps]).transform(rows)
         roles = column_roles(featured.drop(SAMPLE, BASELINE), series, predictors)
         self.predictors = [name for name, role in roles.items() if role == "predictor"]
-        # Single-precision terms add up exactly in a double, so the sums don't depend on the order of the rows.
+        # Single-precision terms of similar size add up exactly in a double, whatever the order of the rows.
         total, weight = (F.sum(F.col(name).cast("float")) for name in (series.value, BASELINE))
         merged = {"_label": total / weight, "_weight": weight, "_rows": F.count("*")}
         self._matrices = materialize(featured.groupBy(SAMPLE, *self.predictors).agg(*named(merged)), "matrices")
@@ -108,7 +108,7 @@ class Design:
 
         A training row weighs as much as its baseline.
         """
-        trees = max(regressor.getOrDefault("numTrees") if regressor.hasParam("numTrees") else 1 for regressor in regressors)
+        trees = max((each.getOrDefault("numTrees") for each in regressors if each.hasParam("numTrees")), default=1)
         matrices = {sample: self._laid_out(sample, trees).persist() for sample in self._lengths}
         steps = [[self._encoder.only(sample), *self._steps] for sample in self._samples]
 
@@ -140,7 +140,8 @@ class Design:
         tasks = math.ceil(self._lengths[sample] * trees / WORK_PER_TASK)
         matrix = self._matrices.where(F.col(SAMPLE) == sample)
         spread = matrix.repartition(tasks, *self.predictors) if tasks > 1 else matrix.coalesce(1)
-        return _assemble(spread.sortWithinPartitions(*self.predictors), self.predictors).select("features", "_label", "_weight")
+        ordered = spread.sortWithinPartitions(*self.predictors)
+        return _assemble(ordered, self.predictors).select("features", "_label", "_weight")
 
 
 def predict_all(rows: DataFrame, models: Mapping[str, WorkflowModel]) -> DataFrame:

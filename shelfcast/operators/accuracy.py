@@ -61,7 +61,7 @@ def with_error_trend(errors: DataFrame, series: Series) -> DataFrame:
 
 
 def summarize_error_trend(errors: DataFrame, series: Series) -> DataFrame:
-    """One row per series: its errors ``n``, their inliers' count and mean, and the daily slope through three or more."""
+    """One row per series: its ``n`` errors, their inliers' count and mean, and the slope through three or more."""
     error = F.when(F.col("inlier"), F.col(series.value))
     line = Line.fit(error, series.day)
     summary = {
@@ -93,6 +93,21 @@ def series_accuracy(calibration: DataFrame, training: DataFrame, series: Series)
     return scores.withColumn("mase", F.try_divide("mae", "naive_mae")).drop("naive_mae")
 
 
+def rank_by_slice(predicted: DataFrame, series: Series, model: str) -> DataFrame:
+    """Pool a backtest's errors per ``slice_id`` and ``model``, and ``rank`` each slice's models by RMSE."""
+    # The rows are partitioned by series already, so scoring each series first spares a distinct count its shuffle.
+    n, errors = F.col("n"), error_metrics(F.col(series.value), F.col("prediction"), "n", "mse", "mae")
+    per_series = predicted.groupBy("slice_id", model, *series.keys).agg(*errors).where(n > 0)
+    pooled = {
+        "n_series": F.count("*"),
+        "n": F.sum(n),
+        "rmse": F.sqrt(F.sum(n * F.col("mse")) / F.sum(n)),
+        "mae": F.sum(n * F.col("mae")) / F.sum(n),
+    }
+    scores = per_series.groupBy("slice_id", model).agg(*named(pooled))
+    return scores.withColumn("rank", F.row_number().over(Window.partitionBy("slice_id").orderBy("rmse", model)))
+
+
 def rank_sources(scored: DataFrame, series: Series, source: str) -> DataFrame:
     """Rank the forecast sources of each series by squared error, from 1.
 

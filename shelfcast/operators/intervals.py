@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.accuracy import SLACK
+from shelfcast.operators.columns import named
+from shelfcast.operators.joins import join_on
 from shelfcast.operators.ranking import exact_quantiles
 from shelfcast.series import Series
 
@@ -32,6 +34,21 @@ def quantile_half_widths(calibration: DataFrame, keys: Sequence[str], level: flo
     return exact_quantiles(sizes, keys, "residual", {"half_width": _checked(level)}).drop("n")
 
 
+def with_half_widths(rows: DataFrame, widths: DataFrame) -> DataFrame:
+    """Give each row the ``half_width`` of its ``model_id``, and of its series if ``widths`` tells those apart."""
+    keys = widths.drop("half_width").columns
+    one_row_per_model = keys == ["model_id"]
+    return join_on(rows, F.broadcast(widths) if one_row_per_model else widths, keys, "left")
+
+
+def coverage(residuals: DataFrame, widths: DataFrame) -> DataFrame:
+    """Per ``model_id``, the ``n`` residuals that have bounds, the share within them, and their mean half-width."""
+    half_width = F.col("half_width")
+    inside = F.abs("residual") <= half_width + SLACK
+    summary = {"n": F.count("*"), "coverage": F.avg(inside.cast("int")), "mean_half_width": F.avg(half_width)}
+    return with_half_widths(residuals, widths).where(inside.isNotNull()).groupBy("model_id").agg(*named(summary))
+
+
 def with_empirical_bounds(scored: DataFrame, series: Series, cutoff: Column, level: float = LEVEL) -> DataFrame:
     """The forecasts after ``cutoff``, with bounds from the absolute errors of their own series through it.
 

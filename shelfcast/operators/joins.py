@@ -24,15 +24,15 @@ def salted_join(
     """Left-join a table with one row per key to rows among which a few keys may hold most.
 
     The column ``size`` of ``per_key`` says about how many rows a key has. Its row is repeated once per
-    ``rows_per_task`` of them, and a hash of each row, which a retried task gets again, deals the rows out over the
-    copies. Only the ``HEAVIEST_KEYS`` largest keys are broadcast for this. Any other key holds too small a share to
-    matter and meets its first copy, so the result is that of a plain join. Rows that are equal in every column share
-    a hash; adaptive execution splits such a partition further.
+    ``rows_per_task`` of them, and the rows are dealt out over the copies by a hash of their content and partition,
+    which parts equal rows too and which a retried task gets again. Only the ``HEAVIEST_KEYS`` largest keys are
+    broadcast for this. Any other key holds too small a share to matter and meets its first copy, so the result is
+    that of a plain join.
     """
     ways = F.greatest(F.ceil(F.col(size) / rows_per_task), F.lit(1))
     heavy = per_key.select(*keys, ways.alias("_ways")).where(F.col("_ways") > 1)
     heavy = heavy.orderBy(F.desc("_ways")).limit(HEAVIEST_KEYS)
-    salt = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_ways", F.lit(1)))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.coalesce("_ways", F.lit(1)))
     salted = join_on(rows, F.broadcast(heavy), keys, "left").withColumn("_salt", salt).drop("_ways")
     copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1))).drop(size)
     return join_on(salted, copies, [*keys, "_salt"], "left").drop("_salt")

@@ -54,7 +54,7 @@ def with_date_parts(orders: DataFrame) -> DataFrame:
 
 
 def daily_panel(kept: DataFrame, keys: Sequence[str] = ("warehouse",)) -> DataFrame:
-    """Total kept lines into ``daily_demand`` per series and day, rounded half to even. Days without lines are absent."""
+    """Total kept lines into ``daily_demand`` per series and day, rounded half to even. Empty days are absent."""
     return kept.groupBy(*keys, "date").agg(F.rint(F.sum("order_demand")).alias("daily_demand"))
 
 

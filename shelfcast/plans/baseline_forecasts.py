@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.errors import error_metrics
+from shelfcast.functions.labels import recode
 from shelfcast.models.baselines import (
     LINEAR_TREND,
     SEASONAL_MEAN,
@@ -16,28 +17,33 @@ from shelfcast.models.baselines import (
 )
 from shelfcast.models.table import ModelTable, with_legend, with_residuals
 from shelfcast.models.validation import backtest_baselines, out_of_fold
-from shelfcast.operators.accuracy import series_accuracy, verdict_report, with_verdicts
-from shelfcast.operators.columns import named, stack
+from shelfcast.operators.accuracy import rank_by_slice, series_accuracy, verdict_report, with_verdicts
+from shelfcast.operators.columns import named, rows_of, stack
+from shelfcast.operators.ensembles import average_forecasts
 from shelfcast.operators.grids import future_frame
-from shelfcast.operators.records import finite_reports, observations
-from shelfcast.operators.splits import rolling_origins, time_split
+from shelfcast.operators.intervals import LEVEL, coverage, normal_half_widths, quantile_half_widths
 from shelfcast.plans.inputs import (
     HOLDOUT,
     HORIZON,
     SKU_UNITS,
     WAREHOUSE_DEMAND,
     WAREHOUSE_EVENTS,
+    WAREHOUSE_LABELS,
     load_events,
     load_kept_orders,
     load_observations,
     load_panel_sides,
-    load_sku_reports,
     load_sku_sides,
+    load_sku_splits,
     load_split_panel,
 )
 from shelfcast.series import Series
+from shelfcast.sources.folders import materialize
 from shelfcast.sources.outputs import Outputs
 
+# The legend of a chart with one model.
+LEGEND_LABELS = {"ACTUAL": "Actual Value", f"1_{SEASONAL_MEAN}": "Model Value"}
+
 
 def baseline_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the held-out days on which each warehouse's weekday mean comes within 5% of its demand."""
@@ -52,7 +58,8 @@ def kfold_cv(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     training, _ = load_panel_sides(spark, data_dir)
     fold = F.pmod(WAREHOUSE_DEMAND.day, F.lit(folds))
     predicted = out_of_fold(Baseline(WAREHOUSE_DEMAND, SEASONAL_MEAN), training, fold, folds)
-    return with_residuals(predicted, WAREHOUSE_DEMAND).select("warehouse", "date", "fold", "actual", "prediction", "residual")
+    scored = with_residuals(predicted, WAREHOUSE_DEMAND)
+    return scored.select("warehouse", "date", "fold", "actual", "prediction", "residual")
 
 
 def calibrate_models(spark: SparkSession, data_dir: str, holdout: str = HOLDOUT) -> DataFrame:
@@ -70,21 +77,49 @@ def accuracy_metrics(spark: SparkSession, data_dir: str, holdout: str = HOLDOUT)
 
 def backtest(spark: SparkSession, data_dir: str, slices: int = 4, assess: str = "6 months") -> DataFrame:
     """Refit and rank the baselines on rolling origins, to see whether their order holds over time."""
-    reports = finite_reports(load_sku_reports(spark, data_dir), SKU_UNITS)
-    splits = rolling_origins(reports, "date", assess, slices)
-    predicted = backtest_baselines(observations(reports, SKU_UNITS), SKU_UNITS, splits)
-
-    # The rows are partitioned by SKU already, so scoring each SKU first spares a distinct count its shuffle.
-    n, errors = F.col("n"), error_metrics(F.col("units"), F.col("prediction"), "n", "mse", "mae")
-    per_sku = predicted.groupBy("slice_id", "model_id", "sku_id").agg(*errors).where(n > 0)
-    pooled = {
-        "n_series": F.count("*"),
-        "n": F.sum(n),
-        "rmse": F.sqrt(F.sum(n * F.col("mse")) / F.sum(n)),
-        "mae": F.sum(n * F.col("mae")) / F.sum(n),
+    splits = load_sku_splits(spark, data_dir, assess, slices)
+    predicted = backtest_baselines(load_observations(spark, data_dir), SKU_UNITS, splits)
+    return rank_by_slice(predicted, SKU_UNITS, "model_id")
+
+
+def ensemble_accuracy(spark: SparkSession, data_dir: str, holdout: str = HOLDOUT) -> DataFrame:
+    """Show per SKU whether the mean or the median of the three baselines beats the baselines themselves."""
+    calibration = _calibration(*load_sku_sides(spark, data_dir, holdout))
+    averages = average_forecasts(calibration, SKU_UNITS.by("actual").of("prediction"), "model_id")
+    names = {"mean": "ENSEMBLE_MEAN", "median": "ENSEMBLE_MEDIAN"}
+    ensembles = rows_of({"model_desc": name, "prediction": F.col(average)} for average, name in names.items())
+    predictions = stack([calibration, averages.select("sku_id", "actual", ensembles)])
+    metrics = error_metrics(F.col("actual"), F.col("prediction"), "n", "rmse", "mae")
+    return predictions.groupBy("sku_id", "model_desc").agg(*metrics).where(F.col("n") > 0)
+
+
+def interval_coverage(spark: SparkSession, data_dir: str, level: float = LEVEL, assess: str = "6 months") -> DataFrame:
+    """Check whether the baselines' bounds hold: calibrate them on one period, and count the next period's misses.
+
+    It compares three kinds of ``bounds``: normal ones pooled over all SKUs, normal ones per SKU, and pooled quantiles.
+    """
+    later, earlier = load_sku_splits(spark, data_dir, assess, slices=2)
+    history = load_observations(spark, data_dir)
+    residuals = _calibration(earlier.training(history), history.where(F.col("date") > earlier.cutoff))
+    residuals = materialize(residuals.select("model_id", "sku_id", "date", "residual"), "residuals")
+    calibration = earlier.testing(residuals)
+    kinds = {
+        "normal": normal_half_widths(calibration, ["model_id"], level),
+        "normal_per_series": normal_half_widths(calibration, ["model_id", "sku_id"], level),
+        "quantile": quantile_half_widths(calibration, ["model_id"], level),
     }
-    scores = per_sku.groupBy("slice_id", "model_id").agg(*named(pooled))
-    return scores.withColumn("rank", F.row_number().over(Window.partitionBy("slice_id").orderBy("rmse", "model_id")))
+    checks = ((kind, coverage(later.testing(residuals), widths)) for kind, widths in kinds.items())
+    return stack(check.select(F.lit(kind).alias("bounds"), "*") for kind, check in checks)
+
+
+def forecast_chart_data(spark: SparkSession, data_dir: str, holdout: str = HOLDOUT) -> DataFrame:
+    """Give the lines of one chart per warehouse: its history, and its held-out weekday means with their own bounds."""
+    panel, split = load_split_panel(spark, data_dir, holdout)
+    estimators = {SEASONAL_MEAN: Baseline(WAREHOUSE_DEMAND, SEASONAL_MEAN)}
+    models = ModelTable.fit(split.training(panel), WAREHOUSE_DEMAND, estimators).calibrate(split.testing(panel))
+    lines = with_legend(models.forecast(split.testing(panel), panel, per_series=True), LEGEND_LABELS)
+    facet = recode(F.col("warehouse"), WAREHOUSE_LABELS).alias("facet")
+    return lines.select("warehouse", facet, "legend", "date", "value", "conf_lo", "conf_hi")
 
 
 def refit_future_forecast(
@@ -113,10 +148,11 @@ def per_series_trend_forecast(spark: SparkSession, data_dir: str, horizon: str =
     return rows.select("sku_id", "date", *named(details), "prediction")
 
 
-def best_model_forecast(spark: SparkSession, data_dir: str, holdout: str = HOLDOUT, horizon: str = HORIZON) -> DataFrame:
+def best_model_forecast(
+    spark: SparkSession, data_dir: str, holdout: str = HOLDOUT, horizon: str = HORIZON
+) -> DataFrame:
     """Pick each SKU's best baseline on held-out days, refit it on all its history and forecast with it."""
-    reports = finite_reports(load_sku_reports(spark, data_dir), SKU_UNITS)
-    split, history = time_split(reports, "date", holdout), observations(reports, SKU_UNITS)
+    history, (split,) = load_observations(spark, data_dir), load_sku_splits(spark, data_dir, holdout)
     model = best_baselines(split.training(history), split.testing(history), history, SKU_UNITS)
     return model.forecast(horizon).select("sku_id", "date", "fit.model_id", "fit.test_rmse", "prediction")
 
@@ -124,7 +160,8 @@ def best_model_forecast(spark: SparkSession, data_dir: str, holdout: str = HOLDO
 def product_monthly_forecast(spark: SparkSession, data_dir: str, months: int = 6) -> DataFrame:
     """Forecast the monthly demand for every product in every warehouse by the same month of earlier years."""
     series = Series(("warehouse", "product_code"), "date", "order_demand")
-    return same_month_forecast(load_kept_orders(spark, data_dir), series, months).withColumnRenamed("date", "month_start")
+    forecast = same_month_forecast(load_kept_orders(spark, data_dir), series, months)
+    return forecast.withColumnRenamed("date", "month_start")
 
 
 def intraday_forecast(
@@ -132,7 +169,8 @@ def intraday_forecast(
 ) -> DataFrame:
     """Forecast each warehouse's next slots by its mean orders at that time of day over the ``days`` before."""
     forecast = same_slot_forecast(load_events(spark, data_dir), WAREHOUSE_EVENTS, slot, horizon, days)
-    return forecast.select("warehouse", F.col("step_no").alias("step"), F.col("ordered_at").alias("slot_start"), "prediction")
+    forecast = forecast.withColumnsRenamed({"step_no": "step", "ordered_at": "slot_start"})
+    return forecast.select("warehouse", "step", "slot_start", "prediction")
 
 
 def _calibration(training: DataFrame, testing: DataFrame) -> DataFrame:

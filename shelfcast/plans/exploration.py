@@ -25,7 +25,12 @@ from shelfcast.plans.inputs import (
 def resample_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggregate each warehouse's daily demand to weeks, months, quarters and years."""
     demand = F.col("daily_demand")
-    summary = {"n_days": F.count("*"), "total_demand": F.sum(demand), "mean_demand": F.avg(demand), "max_demand": F.max(demand)}
+    summary = {
+        "n_days": F.count("*"),
+        "total_demand": F.sum(demand),
+        "mean_demand": F.avg(demand),
+        "max_demand": F.max(demand),
+    }
     return resample_to_units(load_panel(spark, data_dir), WAREHOUSE_DEMAND, CALENDAR_UNITS, *named(summary))
 
 
@@ -61,7 +66,8 @@ def series_chart_data(spark: SparkSession, data_dir: str, reach: int = 14) -> Da
 
 def trimmed_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each day's demand without the lines whose quantity is an outlier for their warehouse."""
-    lines = with_group_fences(load_kept_orders(spark, data_dir).select("warehouse", "date", "order_demand"), ["warehouse"], "order_demand")
+    lines = load_kept_orders(spark, data_dir).select("warehouse", "date", "order_demand")
+    lines = with_group_fences(lines, ["warehouse"], "order_demand")
     quantity = F.col("order_demand")
     inlier = quantity.between(F.col("fence_lo"), F.col("fence_hi"))
     summary = {
@@ -88,4 +94,5 @@ def approx_series_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_series": approx_distinct_rows("warehouse", "product_code"),
         "n_points": approx_distinct_rows("warehouse", "product_code", "date"),
     }
-    return load_kept_orders(spark, data_dir).groupBy("product_category", F.year("date").alias("year")).agg(*named(counts))
+    lines = load_kept_orders(spark, data_dir)
+    return lines.groupBy("product_category", F.year("date").alias("year")).agg(*named(counts))

@@ -42,7 +42,7 @@ def plan_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def empirical_intervals(
     spark: SparkSession, data_dir: str, calibrate_through: str = "2016-11-30", level: float = LEVEL
 ) -> DataFrame:
-    """Put bounds on later plans from the earlier errors of their SKU and source, and check whether demand fell inside."""
+    """Put bounds on later plans from their SKU's and source's earlier errors, and check whether demand fell inside."""
     cutoff = F.lit(calibrate_through).cast("date")
     bounded = with_empirical_bounds(load_scored_plans(spark, data_dir), SKU_PLANS, cutoff, level)
     return bounded.select(*SKU_PLANS.point, "n_calibration", "predicted", "conf_lo", "conf_hi", "covered")
@@ -50,7 +50,8 @@ def empirical_intervals(
 
 def average_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the sources' figures for each SKU and day into their mean, median and weighted mean."""
-    averages = average_forecasts(load_current_plans(spark, data_dir), SKU_UNITS.of("predicted"), "plan_source", SOURCE_WEIGHTS)
+    plans = load_current_plans(spark, data_dir)
+    averages = average_forecasts(plans, SKU_UNITS.of("predicted"), "plan_source", SOURCE_WEIGHTS)
     return averages.withColumnsRenamed({name: f"{name}_units" for name in ("mean", "median", "weighted")})
 
 
@@ -59,12 +60,13 @@ def stacking_weights(spark: SparkSession, data_dir: str, sources: Sequence[str]
     plans = side_by_side(load_current_plans(spark, data_dir), SKU_UNITS.of("predicted"), "plan_source", sources)
     moments = BlendMoments(attach_sku_demand(plans, data_dir, "inner"), sources, "observed")
     blend = moments.best_blend(sources, intercept=False)
-    rows = [(source, weight, moments.n, moments.rmse(source), blend.rmse) for source, weight in zip(sources, blend.weights)]
+    rows = [(name, weight, moments.n, moments.rmse(name), blend.rmse) for name, weight in zip(sources, blend.weights)]
     schema = "plan_source string, weight double, n bigint, source_rmse double, blend_rmse double"
     return small_table(spark, rows if moments.n else [], schema)
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the half-widths that cover 50%, 80% and 95% of each source's errors, pooled over all SKUs."""
-    errors = load_scored_plans(spark, data_dir, "inner").withColumn("error", F.abs(F.col("observed") - F.col("predicted")))
+    error = F.abs(F.col("observed") - F.col("predicted"))
+    errors = load_scored_plans(spark, data_dir, "inner").withColumn("error", error)
     return sketched_quantiles(errors, ["plan_source"], "error", {"p50": 0.5, "p80": 0.8, "p95": 0.95})

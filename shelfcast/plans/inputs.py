@@ -14,7 +14,7 @@ from shelfcast.operators.records import (
     observations_by_point,
     order_events,
 )
-from shelfcast.operators.splits import Split, time_span, time_split
+from shelfcast.operators.splits import Split, rolling_origins, time_span, time_split
 from shelfcast.series import Series
 from shelfcast.sources.folders import materialize
 from shelfcast.sources.tables import read_table
@@ -27,6 +27,9 @@ SKU_PLANS = Series(("sku_id", "plan_source"), "date", "predicted", null_keys=Fal
 HOLDOUT = "12 months"
 HORIZON = "6 months"
 
+# The names under which the four main warehouses appear in charts.
+WAREHOUSE_LABELS = {"Whse_A": "Warehouse A", "Whse_C": "Warehouse C", "Whse_J": "Warehouse J", "Whse_S": "Warehouse S"}
+
 
 def load_kept_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that count as demand."""
@@ -76,10 +79,14 @@ def load_observations(spark: SparkSession, data_dir: str, keep_empty: bool = Fal
     return observations(load_sku_reports(spark, data_dir), SKU_UNITS, keep_empty)
 
 
+def load_sku_splits(spark: SparkSession, data_dir: str, assess: str = HOLDOUT, slices: int = 1) -> list[Split]:
+    """Rolling origins over the observations, the latest first. Finding the last day takes no shuffle."""
+    return rolling_origins(finite_reports(load_sku_reports(spark, data_dir), SKU_UNITS), "date", assess, slices)
+
+
 def load_sku_sides(spark: SparkSession, data_dir: str, holdout: str = HOLDOUT) -> tuple[DataFrame, DataFrame]:
     """The training and the held-out observations. They are split in the scan, so each row is shuffled once."""
-    reports = load_sku_reports(spark, data_dir)
-    split = time_split(finite_reports(reports, SKU_UNITS), "date", holdout)
+    reports, (split,) = load_sku_reports(spark, data_dir), load_sku_splits(spark, data_dir, holdout)
     return observations(split.training(reports), SKU_UNITS), observations(split.testing(reports), SKU_UNITS)
 
 

@@ -42,14 +42,18 @@ def daily_demand_upsert(
     return panel.read()
 
 
-def stream_daily_demand(spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None) -> DataFrame:
+def stream_daily_demand(
+    spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None
+) -> DataFrame:
     """Keep daily demand per warehouse current from the CSV files in ``landing``, or else from the archived ones."""
     folder = Outputs(spark, output).folder
     landing = landing or restore_order_files(read_table(spark, data_dir, "order_csv_lines"), folder)
     return daily_demand_job(stream_order_files(spark, landing), folder).catch_up().drop("first_batch", "last_batch")
 
 
-def stream_sliding_demand(spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None) -> DataFrame:
+def stream_sliding_demand(
+    spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None
+) -> DataFrame:
     """Total each warehouse's orders in 45-minute windows, from the feed files in ``landing`` or the archived feed."""
     folder = Outputs(spark, output).folder
     job = sliding_demand_job(stream_deliveries(spark, landing or deliveries_path(folder), "order_feed"), folder)
@@ -67,7 +71,9 @@ def stream_accuracy_monitor(spark: SparkSession, data_dir: str, output: str | No
     return accuracy_monitor_job(reports, SKU_UNITS, plans, "plan_source", Outputs(spark, output).folder).catch_up()
 
 
-def stream_spike_alerts(spark: SparkSession, data_dir: str, output: str | None = None, year: int = YEARS[1]) -> DataFrame:
+def stream_spike_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, year: int = YEARS[1]
+) -> DataFrame:
     """Alert when a warehouse's running demand on a day of ``year`` passes the outlier fence of its earlier years.
 
     The ``fences`` are learned on the first run and kept, so that a resumed stream judges all days alike.
@@ -79,7 +85,9 @@ def stream_spike_alerts(spark: SparkSession, data_dir: str, output: str | None =
     return spike_alerts_job(stream_table(spark, data_dir, "demand_orders"), fences, year, folder).catch_up()
 
 
-def stream_smoothed_level(spark: SparkSession, data_dir: str, output: str | None = None, decay: float = 0.9) -> DataFrame:
+def stream_smoothed_level(
+    spark: SparkSession, data_dir: str, output: str | None = None, decay: float = 0.9
+) -> DataFrame:
     """Keep an exponentially weighted next-day forecast for every SKU as its demand streams in, late days included."""
     reports = sku_reports(stream_table(spark, data_dir, "sku_demand"))
     return smoothed_level_job(reports, SKU_UNITS, Outputs(spark, output).folder, decay).catch_up()

@@ -20,15 +20,13 @@ from shelfcast.operators.columns import small_table
 from shelfcast.operators.grids import future_frame
 from shelfcast.operators.orders import ORDER_COLUMNS, YEARS, daily_panel, kept_orders, with_date_parts
 from shelfcast.operators.splits import time_split
-from shelfcast.plans.inputs import HOLDOUT, HORIZON, WAREHOUSE_DEMAND, load_stored_panel
+from shelfcast.plans.inputs import HOLDOUT, HORIZON, WAREHOUSE_DEMAND, WAREHOUSE_LABELS, load_stored_panel
 from shelfcast.sources.csv_files import read_order_files
 from shelfcast.sources.outputs import Outputs
 from shelfcast.sources.tables import SCHEMAS, table_path
 
 log = logging.getLogger(__name__)
 
-# The names under which the four main warehouses appear in charts.
-WAREHOUSE_LABELS = {"Whse_A": "Warehouse A", "Whse_C": "Warehouse C", "Whse_J": "Warehouse J", "Whse_S": "Warehouse S"}
 PREVIEW_ROWS = 6
 
 
@@ -105,7 +103,8 @@ class ForecastStudy:
     @cached_property
     def _errors(self) -> DataFrame:
         pairs = F.col("prediction").alias("predicted"), F.col("actual").alias("observed")
-        return self.outputs.table("errors", with_verdicts(self._calibrated.calibration.select(*self.series.point, *pairs)))
+        scored = self._calibrated.calibration.select(*self.series.point, *pairs)
+        return self.outputs.table("errors", with_verdicts(scored))
 
 
 def run_forecast(
@@ -143,7 +142,8 @@ def demand_forecast_run(
     spark: SparkSession, data_dir: str, output: str | None = None, holdout: str = HOLDOUT, horizon: str = HORIZON
 ) -> DataFrame:
     """Run the whole job on the order table: clean, search, report, refit, and forecast every warehouse."""
-    return run_forecast(spark, table_path(data_dir, "demand_orders"), output, holdout, horizon).drop("conf_lo", "conf_hi")
+    forecast = run_forecast(spark, table_path(data_dir, "demand_orders"), output, holdout, horizon)
+    return forecast.drop("conf_lo", "conf_hi")
 
 
 def automl_leaderboard(
@@ -191,4 +191,5 @@ def automl_time_budget(
 
 
 def _study(spark: SparkSession, data_dir: str, output: str | None, **settings: object) -> ForecastStudy:
-    return ForecastStudy(load_stored_panel(spark, data_dir), AutoML(WAREHOUSE_DEMAND, **settings), Outputs(spark, output))
+    automl = AutoML(WAREHOUSE_DEMAND, **settings)
+    return ForecastStudy(load_stored_panel(spark, data_dir), automl, Outputs(spark, output))

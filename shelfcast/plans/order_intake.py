@@ -18,7 +18,9 @@ from shelfcast.sources.replay import restore_order_files
 from shelfcast.sources.tables import read_table
 
 
-def ingest_order_csv(spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None) -> DataFrame:
+def ingest_order_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None
+) -> DataFrame:
     """Load delivered CSV files into a typed order table, and set malformed lines aside.
 
     The files are those in ``landing``, or else the ones archived in ``order_csv_lines``. One pass over them writes
@@ -68,7 +70,8 @@ def union_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the kept lines of the delivered CSV files to those of the order history, duplicates and all."""
     history = load_kept_orders(spark, data_dir).withColumn("origin", F.lit("history"))
     delivered = kept_orders(split_order_lines(read_table(spark, data_dir, "order_csv_lines"), "line_text"))
-    return stack([history, delivered.withColumn("origin", F.lit("csv"))]).select("origin", *ORDER_COLUMNS, "received_on")
+    both = stack([history, delivered.withColumn("origin", F.lit("csv"))])
+    return both.select("origin", *ORDER_COLUMNS, "received_on")
 
 
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:

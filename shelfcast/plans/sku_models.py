@@ -4,18 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import map_together
 from shelfcast.models.additive import HarmonicRegression
 from shelfcast.models.arima import AutoArima
 from shelfcast.models.autoregression import AR1, PooledAutoregression
+from shelfcast.models.baselines import SEASONAL_MEAN, Baseline
 from shelfcast.models.custom import Forecaster, forecast_each_series, weekday_median
 from shelfcast.models.lagged import LAGS, LaggedRegression
 from shelfcast.models.per_series import SeriesModel, fit_status
 from shelfcast.models.smoothing import AutoEts, HoltWinters, score_level_weights
-from shelfcast.operators.columns import named
-from shelfcast.plans.inputs import HOLDOUT, SKU_UNITS, load_observations, load_sku_sides
+from shelfcast.models.table import ModelTable
+from shelfcast.models.validation import backtest
+from shelfcast.operators.accuracy import rank_by_slice
+from shelfcast.operators.columns import named, stack
+from shelfcast.operators.grids import future_frame
+from shelfcast.plans.inputs import HOLDOUT, HORIZON, SKU_UNITS, load_observations, load_sku_sides, load_sku_splits
+from shelfcast.sources.folders import materialize
+from shelfcast.sources.outputs import Outputs
 from shelfcast.sources.tables import read_table
 
 FOUR_WEEKS = "28 days"
@@ -55,7 +64,8 @@ def auto_ets_forecast(spark: SparkSession, data_dir: str, holdout: str = HOLDOUT
 
 def tune_smoothing_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try smoothing weights from 10% to 90% on every SKU, and choose by the one-step-ahead error."""
-    scores = score_level_weights(load_observations(spark, data_dir), SKU_UNITS, [pct / 100 for pct in range(10, 100, 10)])
+    alphas = [pct / 100 for pct in range(10, 100, 10)]
+    scores = score_level_weights(load_observations(spark, data_dir), SKU_UNITS, alphas)
     alpha_pct = F.rint(F.col("alpha") * 100).cast("int").alias("alpha_pct")
     return scores.select("sku_id", alpha_pct, "mse", "next_forecast", "chosen")
 
@@ -82,8 +92,45 @@ def custom_series_model(
     return forecast_each_series(load_observations(spark, data_dir, keep_empty=True), SKU_UNITS, forecaster, horizon)
 
 
+def sku_model_backtest(spark: SparkSession, data_dir: str, slices: int = 2, assess: str = "3 months") -> DataFrame:
+    """Refit and rank the weekday mean, smoothing, ARIMA and harmonic regression on rolling origins."""
+    history = materialize(load_observations(spark, data_dir), "observations")
+    splits, families = load_sku_splits(spark, data_dir, assess, slices), _families(spark, data_dir)
+
+    def predict(name: str) -> DataFrame:
+        return backtest(families[name], history, splits).withColumn("model_desc", F.lit(name))
+
+    return rank_by_slice(stack(map_together(spark, predict, families)), SKU_UNITS, "model_desc")
+
+
+def sku_forecast_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, holdout: str = HORIZON, horizon: str = HORIZON
+) -> DataFrame:
+    """Forecast every SKU with the model family that did best on its held-out days, refitted on all its history.
+
+    Writes every family's ``accuracy`` per SKU, and the ``forecast`` with bounds from the SKU's own held-out errors.
+    """
+    outputs, (split,) = Outputs(spark, output), load_sku_splits(spark, data_dir, holdout)
+    history = materialize(load_observations(spark, data_dir), "observations")
+    models = ModelTable.fit(split.training(history), SKU_UNITS, _families(spark, data_dir))
+    models = models.calibrate(split.testing(history)).choose_per_series()
+    outputs.table("accuracy", models.accuracy(per_series=True))
+    future = future_frame(history, SKU_UNITS, horizon, "1 day").drop("step_no")
+    return outputs.table("forecast", models.refit(history).forecast(future, per_series=True).drop("key"))
+
+
+def _families(spark: SparkSession, data_dir: str) -> dict[str, Estimator]:
+    return {
+        SEASONAL_MEAN: Baseline(SKU_UNITS, SEASONAL_MEAN),
+        "ETS": AutoEts(SKU_UNITS),
+        "ARIMA": AutoArima(SKU_UNITS),
+        "HARMONIC": HarmonicRegression(SKU_UNITS, read_table(spark, data_dir, "holidays")),
+    }
+
+
 def _steps(model: SeriesModel, horizon: str, **details: object) -> DataFrame:
-    return model.forecast(horizon).select("sku_id", F.col("step_no").alias("step"), "date", *named(details), "prediction")
+    forecast = model.forecast(horizon).withColumnRenamed("step_no", "step")
+    return forecast.select("sku_id", "step", "date", *named(details), "prediction")
 
 
 def _held_out(model: SeriesModel, testing: DataFrame, *choices: str) -> DataFrame:

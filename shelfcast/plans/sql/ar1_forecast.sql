@@ -9,7 +9,8 @@ fits AS (
             WHEN abs(regr_slope(today.units, eve.units)) > 0.999 THEN 'naive'
             ELSE 'ar1'
         END AS status,
-        CASE status WHEN 'mean' THEN avg(today.units) WHEN 'naive' THEN 0 ELSE regr_intercept(today.units, eve.units) END AS intercept,
+        CASE status WHEN 'mean' THEN avg(today.units) WHEN 'naive' THEN 0
+            ELSE regr_intercept(today.units, eve.units) END AS intercept,
         CASE status WHEN 'mean' THEN 0 WHEN 'naive' THEN 1 ELSE regr_slope(today.units, eve.units) END AS phi
     FROM observations AS today LEFT JOIN observations AS eve ON eve.sku_id = today.sku_id AND eve.date = today.date - 1
     GROUP BY today.sku_id

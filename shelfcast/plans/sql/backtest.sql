@@ -1,5 +1,8 @@
 WITH
-slices AS (SELECT *, (SELECT max(date) FROM observations) AS last_day, unnest([1, 2, 3, 4]) AS slice_id FROM observations),
+slices AS (
+    SELECT *, (SELECT max(date) FROM observations) AS last_day, unnest([1, 2, 3, 4]) AS slice_id
+    FROM observations
+),
 fitted AS (
     SELECT
         *,

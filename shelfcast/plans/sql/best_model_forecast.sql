@@ -20,4 +20,5 @@ weekdays AS (SELECT sku_id, dayofweek(date) AS wday, avg(units) AS weekday_mean
 SELECT
     sku_id, date, coalesce(choice, 1) AS model_id, test_rmse,
     [mean, coalesce(weekday_mean, mean), mean + slope * (date - DATE '1970-01-01' - mean_t)][model_id] AS prediction
-FROM (SELECT *, dayofweek(date) AS wday FROM days) LEFT JOIN choices USING (sku_id) LEFT JOIN weekdays USING (sku_id, wday)
+FROM (SELECT *, dayofweek(date) AS wday FROM days) LEFT JOIN choices USING (sku_id)
+    LEFT JOIN weekdays USING (sku_id, wday)

@@ -2,7 +2,8 @@ WITH
 grid AS (SELECT sku_id, unnest(generate_series(min(t), max(t))) AS t FROM observations GROUP BY sku_id),
 histories AS (
     SELECT
-        grid.sku_id, max(date) AS last_day, avg(units) FILTER (seen.t = grid.t) AS mean, list(units ORDER BY grid.t) AS days,
+        grid.sku_id, max(date) AS last_day, avg(units) FILTER (seen.t = grid.t) AS mean,
+        list(units ORDER BY grid.t) AS days,
         list_avg(days[:7]) AS first_level
     FROM grid ASOF JOIN observations AS seen ON grid.sku_id = seen.sku_id AND grid.t >= seen.t
     GROUP BY grid.sku_id

@@ -1,7 +1,8 @@
 WITH
 lines AS (SELECT *, date_trunc('month', date)::DATE AS month, max(month) OVER () AS last_month FROM kept_lines),
 empty_months AS (
-    SELECT warehouse, product_code, last_month, unnest(generate_series(min(month), last_month, INTERVAL 1 MONTH))::DATE, 0
+    SELECT warehouse, product_code, last_month,
+        unnest(generate_series(min(month), last_month, INTERVAL 1 MONTH))::DATE, 0
     FROM lines
     GROUP BY warehouse, product_code, last_month
 ),

@@ -21,7 +21,8 @@ paths AS (
     FROM last_weeks ASOF LEFT JOIN observations ON last_weeks.sku_id = observations.sku_id AND day >= observations.date
     GROUP BY last_weeks.sku_id
     UNION ALL
-    SELECT sku_id, step + 1, date + 1, list_append(recent[2:], weight_1 * recent[7] + weight_7 * recent[1]), weight_1, weight_7
+    SELECT sku_id, step + 1, date + 1, list_append(recent[2:], weight_1 * recent[7] + weight_7 * recent[1]),
+        weight_1, weight_7
     FROM paths
     WHERE step < 28
 )

@@ -5,7 +5,8 @@ uses AS (
     UNION ALL
     SELECT 'forecast', warehouse, date, daily_demand, daily_demand FROM panel
     UNION ALL
-    SELECT 'forecast', warehouse, unnest(generate_series(max(date) + 1, max(date) + INTERVAL 6 MONTH, INTERVAL 1 DAY))::DATE, NULL, NULL
+    SELECT 'forecast', warehouse,
+        unnest(generate_series(max(date) + 1, max(date) + INTERVAL 6 MONTH, INTERVAL 1 DAY))::DATE, NULL, NULL
     FROM panel
     GROUP BY warehouse
 ),
@@ -16,7 +17,8 @@ fitted AS (
         avg(known) OVER series AS mean,
         coalesce(avg(known) OVER (PARTITION BY purpose, warehouse, dayofweek(date)), mean) AS weekday_mean,
         CASE
-            WHEN count(known) OVER series > 1 THEN regr_intercept(known, t) OVER series + t * regr_slope(known, t) OVER series
+            WHEN count(known) OVER series > 1
+                THEN regr_intercept(known, t) OVER series + t * regr_slope(known, t) OVER series
             ELSE mean
         END AS line
     FROM uses
@@ -31,7 +33,10 @@ predicted AS (
     FROM fitted
     WHERE known IS NULL
 ),
-bounded AS (SELECT *, 1.959964 * sqrt(avg((daily_demand - value) ** 2) OVER (PARTITION BY model_id)) AS reach FROM predicted)
+bounded AS (
+    SELECT *, 1.959964 * sqrt(avg((daily_demand - value) ** 2) OVER (PARTITION BY model_id)) AS reach
+    FROM predicted
+)
 SELECT
     model_id || '_' || model_desc AS legend, warehouse, date, 'prediction' AS key, model_id, model_desc,
     value, value - reach AS conf_lo, value + reach AS conf_hi

@@ -9,7 +9,8 @@ predictors AS (
     WHERE side = 'training'
 ),
 scores AS (
-    SELECT feature, if(min(x) < max(x) AND min(daily_demand) < max(daily_demand), corr(daily_demand, x) ** 2, NULL) AS score
+    SELECT feature,
+        if(min(x) < max(x) AND min(daily_demand) < max(daily_demand), corr(daily_demand, x) ** 2, NULL) AS score
     FROM (UNPIVOT predictors ON COLUMNS(* EXCLUDE (daily_demand)) INTO NAME feature VALUE x)
     GROUP BY feature
 )

@@ -21,9 +21,11 @@ typed_lines AS NOT MATERIALIZED (
     SELECT
         * EXCLUDE (order_demand, signed),
         order_demand AS quantity_text,
-        if(regexp_full_match(order_date, '\d{4}/\d\d?/\d\d?'), try_strptime(order_date, '%Y/%m/%d')::DATE, NULL) AS date,
+        if(regexp_full_match(order_date, '\d{4}/\d\d?/\d\d?'), try_strptime(order_date, '%Y/%m/%d')::DATE, NULL)
+            AS date,
         CASE
-            WHEN regexp_full_match(signed, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(try_cast(signed AS DOUBLE))
+            WHEN regexp_full_match(signed, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                AND isfinite(try_cast(signed AS DOUBLE))
             THEN try_cast(signed AS DOUBLE)
         END AS order_demand
     FROM (SELECT *, trim(replace(replace(order_demand, '(', '-'), ')', ''), ' ') AS signed FROM raw_lines)
@@ -70,7 +72,8 @@ current_plans AS (
     SELECT sku_id, plan_source, plan_date AS date, planned_units AS predicted
     FROM demand_plans
     WHERE isfinite(planned_units)
-    QUALIFY row_number() OVER (PARTITION BY sku_id, plan_source, plan_date ORDER BY issued_at DESC, planned_units DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY sku_id, plan_source, plan_date ORDER BY issued_at DESC, planned_units DESC) = 1
 ),
 scored_plans AS (
     SELECT current_plans.*, t, units AS observed, (units - predicted) / nullif(units, 0) * 100 AS raw_pct_error

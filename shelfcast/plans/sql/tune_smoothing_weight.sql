@@ -13,7 +13,8 @@ smoothed AS (
     FROM histories
 ),
 scores AS (
-    SELECT sku_id, alpha_pct, state[2] / n AS mse, state[1] AS next_forecast, min(mse) OVER (PARTITION BY sku_id) AS lowest
+    SELECT sku_id, alpha_pct, state[2] / n AS mse, state[1] AS next_forecast,
+        min(mse) OVER (PARTITION BY sku_id) AS lowest
     FROM smoothed
 )
 SELECT

@@ -38,7 +38,8 @@ def elastic_net_coefficients(spark: SparkSession, data_dir: str, l1: float = 0.0
     """Fit a penalized model of demand relative to each warehouse's mean, to see which calendar effects survive."""
     training, _ = load_panel_sides(spark, data_dir)
     date, mean = F.col("date"), F.col("prediction")
-    predictors = {"day_number": F.unix_date(date), **indicators("wday", F.dayofweek(date), WEEKDAYS[1:]), **fourier_terms(date)}
+    weekdays = indicators("wday", F.dayofweek(date), WEEKDAYS[1:])
+    predictors = {"day_number": F.unix_date(date), **weekdays, **fourier_terms(date)}
     rows = Baseline(WAREHOUSE_DEMAND).fit(training).transform(training).where(mean > 0)
     rows = flag_holidays(rows, "date", read_table(spark, data_dir, "holidays"))
     rows = rows.withColumns({"relative_demand": F.try_divide("daily_demand", mean), **predictors})
@@ -83,7 +84,8 @@ def tune_gbm(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = load_stored_panel(spark, data_dir)
     splits = rolling_origins(panel, "date", "6 months", slices=2, reserve=HOLDOUT)
     scores = tune(panel, WAREHOUSE_DEMAND, [boosted_trees(trees, depth) for depth, trees in grid], splits)
-    settings = small_table(spark, [(place, *pair) for place, pair in enumerate(grid)], "setting int, max_depth int, n_trees int")
+    numbered = [(place, *pair) for place, pair in enumerate(grid)]
+    settings = small_table(spark, numbered, "setting int, max_depth int, n_trees int")
     return settings.join(scores, "setting").drop("setting")
 
 

@@ -1,6 +1,6 @@
 """Lay archived records out as they were delivered, to backfill through the same jobs that handle live deliveries.
 
-The rows are copied as they are. The archive is taken to be closed: what has landed once stays, so a backfill can resume.
+The rows are copied as they are. The archive is taken to be closed: what has landed stays, so a backfill can resume.
 """
 
 from __future__ import annotations

@@ -20,7 +20,9 @@ from shelfcast.streaming.job import StreamJob, thin_copies
 ALERT_SCHEMA = "warehouse string, date date, daily_demand double, fence double, excess double"
 
 
-def accuracy_monitor_job(reports: DataFrame, series: Series, forecasts: DataFrame, source: str, folder: Folder) -> StreamJob:
+def accuracy_monitor_job(
+    reports: DataFrame, series: Series, forecasts: DataFrame, source: str, folder: Folder
+) -> StreamJob:
     """Keep ``report`` current: per source and week, how the ``predicted`` values of ``forecasts`` fared.
 
     A report counts once, however late it or its copies come. The stream remembers only the series and days that have

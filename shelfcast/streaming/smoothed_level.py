@@ -58,7 +58,9 @@ class Level(NamedTuple):
         )
 
 
-def smoothed_level_job(reports: DataFrame, series: Series, folder: Folder, decay: float = 0.9, buckets: int = 8) -> StreamJob:
+def smoothed_level_job(
+    reports: DataFrame, series: Series, folder: Folder, decay: float = 0.9, buckets: int = 8
+) -> StreamJob:
     """Keep ``forecasts`` current: each series' mean, with a day's weight falling by ``decay`` per day of its age.
 
     The table is spread over ``buckets`` partitions by series; a micro-batch rewrites those that it touches.

@@ -17,7 +17,9 @@ LAST_DAY = date(2016, 8, 31)
 WAREHOUSES = ("Whse_A", "Whse_J", "whse_j", "Whse_J ", "", "NA", None)
 CATEGORIES = ("Valves", "Seals, gaskets", 'Pipe 1/2"', "Câbles", "Câbles", "Ｐumps", "\U0001f4e6", "", None)
 ODD_DATES = (None, "", "NA", "2015/2/29", "2012-07-04", "2014/6", " 2014/6/1", "2011/12/31", "2017/1/1", "2099/12/31")
-ODD_QUANTITIES = (None, "", "NA", "NaN", "(40)", "0", "-0", "1,000", "12f", "1e999", "()", "(-5)", " 8 ", ".5", "0.25", "1e3")
+ODD_QUANTITIES = (
+    None, "", "NA", "NaN", "(40)", "0", "-0", "1,000", "12f", "1e999", "()", "(-5)", " 8 ", ".5", "0.25", "1e3"
+)
 REMARKS = (None, None, "", "NA", ' say "when",\nthen \\ stop ', "a\r\nb\rc", "\\", '"', "x" * 6000)
 
 
@@ -44,7 +46,8 @@ def write_odd_tables(folder: Path) -> str:
 
 def _orders(chance: random.Random) -> list[tuple]:
     def line(warehouse, day, quantity, date_text=...):
-        text = chance.choice((f"{day.year}/{day.month}/{day.day}", f"{day:%Y/%m/%d}")) if date_text is ... else date_text
+        spellings = f"{day.year}/{day.month}/{day.day}", f"{day:%Y/%m/%d}"
+        text = chance.choice(spellings) if date_text is ... else date_text
         received = day + timedelta(days=chance.choice((0, 0, 1, 45, 400)))
         product = chance.choice(("P1", "P2", None))
         return warehouse, product, chance.choice(CATEGORIES), text, quantity, received, chance.choice(REMARKS)
@@ -55,8 +58,10 @@ def _orders(chance: random.Random) -> list[tuple]:
     lines = [line(chance.choice(WAREHOUSES), any_day(), str(chance.randrange(1, 400) / 4)) for _ in range(900)]
     lines += [line(chance.choice(WAREHOUSES), any_day(), quantity) for quantity in ODD_QUANTITIES * 3]
     lines += [line(chance.choice(WAREHOUSES), any_day(), "5", text) for text in ODD_DATES * 2]
-    lines += [line("Whse_J", LAST_DAY, "9000"), line("Whse_J", date(2012, 1, 1), "2.5"), line("Whse_J", date(2016, 2, 29), "3.5")]
-    lines += [line("only early", date(2013, 3, 4), "7"), line("only late", date(2016, 8, 1), "7"), line("never kept", LAST_DAY, "0")]
+    lines += [line("Whse_J", LAST_DAY, "9000")]
+    lines += [line("Whse_J", date(2012, 1, 1), "2.5"), line("Whse_J", date(2016, 2, 29), "3.5")]
+    lines += [line("only early", date(2013, 3, 4), "7"), line("only late", date(2016, 8, 1), "7")]
+    lines += [line("never kept", LAST_DAY, "0")]
     lines += [line("rounds to zero", day, "0.25") for day in (date(2014, 6, 2), date(2016, 6, 6), date(2016, 6, 7))]
     lines += lines[:40] + [lines[0]] * 400
     chance.shuffle(lines)
@@ -73,7 +78,9 @@ def _csv_lines(orders: list[tuple]) -> list[tuple]:
     texts += ["", "  ", ORDER_HEADER, "a,b,c", "a,b,c,2014/1/1,5,", "a,b,c,2014/1/1,1,000", "=" * 5000, ",,,,"]
     texts += ["#a,b\\,c,2014/1/1,5", '"a\\",b,"""",2014/1/1,5', " lone "]
     files = (texts[0::3], texts[1::3], texts[2::3])
-    return [(file, no, text) for file, lines in enumerate(files) for no, text in enumerate([ORDER_HEADER, *lines], start=1)]
+    return [
+        (file, no, text) for file, lines in enumerate(files) for no, text in enumerate([ORDER_HEADER, *lines], start=1)
+    ]
 
 
 def _sku_demand(chance: random.Random) -> list[tuple]:
@@ -97,7 +104,9 @@ def _sku_demand(chance: random.Random) -> list[tuple]:
         -14: (range(350, 396), lambda age: float(age % 2)),
         2**62: (range(360, 420), lambda age: -float(age % 7)),
     }
-    reports = [(sku, LAST_DAY - timedelta(days=age), units(age)) for sku, (ages, units) in shapes.items() for age in ages]
+    reports = [
+        (sku, LAST_DAY - timedelta(days=age), units(age)) for sku, (ages, units) in shapes.items() for age in ages
+    ]
     reports += reports[::9] + [reports[1]] * 500 + [(1, LAST_DAY + timedelta(days=30), None)]
     chance.shuffle(reports)
     return reports
@@ -112,7 +121,9 @@ def _plans(chance: random.Random) -> list[tuple]:
         for sku, names in sources.items()
         for source in names
         for day in days
-        for issued in chance.choices((datetime(2016, 7, 1, 8), datetime(2016, 7, 2, 8)), k=chance.choice((0, 1, 2, 2, 3, 3)))
+        for issued in chance.choices(
+            (datetime(2016, 7, 1, 8), datetime(2016, 7, 2, 8)), k=chance.choice((0, 1, 2, 2, 3, 3))
+        )
     ]
     filings += [(4, "planner", day, 2000 - 3.0 * (LAST_DAY - day).days, datetime(2016, 7, 1)) for day in days]
     return filings + filings[::10]
@@ -121,15 +132,20 @@ def _plans(chance: random.Random) -> list[tuple]:
 def _feed(chance: random.Random) -> list[tuple]:
     due_texts = (
         *("2016-10-16 00:30:00", "2016-12-05T08:30:00Z", "2017-01-01T01:30:00+07:00", "2016-12-31T23:00:00-03:30"),
-        *("05.12.2016 08:30", "2016/10/16", "2017/1/1", "2017-02-30 10:00:00", "2016-12-05 24:00:00", "31.11.2016 08:30"),
+        *("05.12.2016 08:30", "2016/10/16", "2017/1/1"),
+        *("2017-02-30 10:00:00", "2016-12-05 24:00:00", "31.11.2016 08:30"),
         *("2016-12-05T08:30:00", "2016-12-05T08:30:00+25:00", "5.12.2016 08:30", " 2016/12/5", "2016/12/5\n", "", None),
     )
     # The span takes in a night on which the tests' time zone skips an hour.
     start, events = datetime(2016, 9, 10), []
     for event in range(600):
-        ordered = start + timedelta(minutes=15 * chance.randrange(3500), microseconds=chance.choice((0, 0, -1, 1, 400_000_000)))
+        ordered = start + timedelta(
+            minutes=15 * chance.randrange(3500), microseconds=chance.choice((0, 0, -1, 1, 400_000_000))
+        )
         if event % 4 == 0:
-            ordered = datetime(2016, 10, 17, 0, 10) - timedelta(days=chance.randrange(31), minutes=15 * chance.randrange(-4, 2))
+            ordered = datetime(2016, 10, 17, 0, 10) - timedelta(
+                days=chance.randrange(31), minutes=15 * chance.randrange(-4, 2)
+            )
         delay = timedelta(seconds=chance.choice((0, 5, 5, 5, 5, 86_400, 86_400.000001, 500_000, -300_000)))
         when = None if event % 50 == 1 else ordered
         quantity = chance.choice((None, 0, -2, 2**31 - 1, *range(1, 20)))

@@ -68,7 +68,9 @@ def write_tables(folder: Path, **tables) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in SCHEMAS.items():
         content = tables.get(name, [])
-        pq.write_table(content if isinstance(content, pa.Table) else arrow_table(content, schema), folder / f"{name}.parquet")
+        pq.write_table(
+            content if isinstance(content, pa.Table) else arrow_table(content, schema), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 
@@ -91,6 +93,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerances: dict[str,
         if name in floats:
             assert actual[name].is_null().equals(expected[name].is_null()), f"nulls of {name} differ"
             tolerance = (tolerances or {}).get(name, 1e-6)
-            np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), 1e-10, tolerance, err_msg=name)
+            np.testing.assert_allclose(
+                actual[name].to_numpy(), expected[name].to_numpy(), 1e-10, tolerance, err_msg=name
+            )
         else:
             assert actual[name].equals(expected[name]), f"{name} differs"

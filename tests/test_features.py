@@ -15,7 +15,8 @@ def test_daily_steps_keep_twenty_features_and_the_panels_own_columns(spark):
     featured = PipelineModel(calendar_steps(series)).transform(frame)
     assert featured.columns[:3] == frame.columns and len(featured.columns) == 3 + 20
     roles = column_roles(featured, series)
-    assert [roles[name] for name in ("series", "hours_worked", "wday", "wday_lbl")] == ["key", "target", "predictor", "unused"]
+    expected = {"series": "key", "hours_worked": "target", "wday": "predictor", "wday_lbl": "unused"}
+    assert {name: roles[name] for name in expected} == expected
 
 
 def test_learned_steps_apply_unchanged_after_saving(spark, tmp_path):
@@ -74,7 +75,8 @@ def test_selection_drops_weak_and_constant_predictors(spark):
 
 def test_feature_tables_share_one_schema(spark, odd_dir, tmp_path):
     calendar_feature_tables(spark, odd_dir, tmp_path)
-    assert len({tuple(spark.read.parquet(str(tmp_path / side)).dtypes) for side in ("training", "testing", "future")}) == 1
+    tables = (spark.read.parquet(str(tmp_path / side)) for side in ("training", "testing", "future"))
+    assert len({tuple(written.dtypes) for written in tables}) == 1
     roles = to_pandas(spark.read.parquet(str(tmp_path / "roles"))).set_index("column_name").role
     assert roles["daily_demand"] == "target" and (roles == "predictor").sum() == 27
 

@@ -1,3 +1,5 @@
+"""Column functions on single values. The corrupted texts are made up for the tests."""
+
 import math
 from datetime import date, datetime, timedelta
 
@@ -26,14 +28,20 @@ def any_ansi_mode(request, settings):
 @pytest.mark.usefixtures("any_ansi_mode")
 def test_dates_must_be_whole_slashed_and_real(spark):
     readable = {"2012/7/4": date(2012, 7, 4), "2012/07/04": date(2012, 7, 4), "2016/2/29": date(2016, 2, 29)}
-    unreadable = ["2015/2/29", "2012-07-04", "2014/6", "2016/0/12", "12/7/4", "2012/7/4 ", "2012/7/4\n", "２０１２/7/4", "", None]
+    unreadable = [
+        "2015/2/29", "2012-07-04", "2014/6", "2016/0/12", "12/7/4", "2012/7/4 ", "2012/7/4\n", "２０１２/7/4", "", None
+    ]
     assert apply(spark, parse_date, [*readable, *unreadable]) == readable | dict.fromkeys(unreadable)
 
 
 @pytest.mark.usefixtures("any_ansi_mode")
 def test_quantities_use_brackets_for_minus(spark):
-    readable = {"100": 100, " 100 ": 100, "(100)": -100, "(7": -7, "1)2": 12, "+7": 7, ".5": 0.5, "30.": 30, "2.5E2": 250}
-    unreadable = ["1,000", "12f", "3d", "NaN", "Infinity", "1e999", "0x1p3", "()", "(-5)", "( 5)", ".", "5\n", "\t5", "", None]
+    readable = {
+        "100": 100, " 100 ": 100, "(100)": -100, "(7": -7, "1)2": 12, "+7": 7, ".5": 0.5, "30.": 30, "2.5E2": 250
+    }
+    unreadable = [
+        "1,000", "12f", "3d", "NaN", "Infinity", "1e999", "0x1p3", "()", "(-5)", "( 5)", ".", "5\n", "\t5", "", None
+    ]
     assert apply(spark, parse_quantity, [*readable, *unreadable]) == readable | dict.fromkeys(unreadable)
 
 
@@ -47,7 +55,9 @@ def test_times_are_read_as_utc_from_four_forms(spark):
         "05.12.2016 08:30": datetime(2016, 12, 5, 8, 30),
         "2016/12/5": datetime(2016, 12, 5),
     }
-    unreadable = ["2016-12-05T08:30:00", "2016-12-05", "2016-12-05 23:59:60", "30.02.2017 08:30", "5.12.2016 08:30", None]
+    unreadable = [
+        "2016-12-05T08:30:00", "2016-12-05", "2016-12-05 23:59:60", "30.02.2017 08:30", "5.12.2016 08:30", None
+    ]
     assert apply(spark, parse_time, [*readable, *unreadable]) == readable | dict.fromkeys(unreadable)
 
 
@@ -68,7 +78,8 @@ def test_signature_agrees_with_the_standard_library(spark):
         assert row.index_num == math.floor((time - datetime(1970, 1, 1)).total_seconds())
         assert (row.year_iso, row.week_iso) == time.isocalendar()[:2]
         assert (row.wday, row.yday) == (time.isoweekday() % 7 + 1, time.timetuple().tm_yday)
-        assert (row.hour, row.minute, row.second, row.am_pm) == (time.hour, time.minute, time.second, 1 + (time.hour >= 12))
+        assert (row.hour, row.minute, row.second) == (time.hour, time.minute, time.second)
+        assert row.am_pm == 1 + (time.hour >= 12)
         assert row.qday == (time.date() - date(time.year, 3 * row.quarter - 2, 1)).days + 1
         assert row.mweek == 1 + sundays_passed
 
@@ -115,9 +126,11 @@ def test_shifting_by_months_clamps_to_the_month_end(spark):
 
 
 def test_verdicts_judge_the_rounded_error(spark):
-    cases = {(100, 95): "Passed", (100, 105): "Passed", (100, 94.996): "Passed", (100, 94.99): "Failed", (-100, -96): "Passed"}
-    cases |= {(0, 1): None, (None, 1): None, (1, None): None}
-    judged = table(spark, list(cases), "o double, p double").withColumn("v", verdict(rounded_percent_error(F.col("o"), F.col("p"))))
+    cases = dict.fromkeys([(100, 95), (100, 105), (100, 94.996), (-100, -96)], "Passed")
+    cases |= {(100, 94.99): "Failed", (0, 1): None, (None, 1): None, (1, None): None}
+    judged = table(spark, list(cases), "o double, p double").withColumn(
+        "v", verdict(rounded_percent_error(F.col("o"), F.col("p")))
+    )
     assert {(row.o, row.p): row.v for row in judged.collect()} == cases
 
 

@@ -125,7 +125,8 @@ class TestWholeRun:
 def test_held_out_demand_changes_bounds_but_no_prediction(spark, odd_dir, tmp_path):
     changed = f"""
         COPY (
-            SELECT * REPLACE (if(order_date LIKE '2016/%' AND order_demand LIKE '_%._%', '7' || order_demand, order_demand)
+            SELECT * REPLACE (
+                if(order_date LIKE '2016/%' AND order_demand LIKE '_%._%', '7' || order_demand, order_demand)
                 AS order_demand)
             FROM demand_orders ORDER BY order_date
         ) TO '{tmp_path}/demand_orders.parquet'; SELECT 1
@@ -179,7 +180,8 @@ def test_boosted_additive(spark, medium_dir):
 def test_stacks_are_their_reported_weights(spark, small_dir, tmp_path):
     result = to_pandas(warehouse_models.stacked_ensemble(spark, small_dir, tmp_path)).assign(intercept=1.0)
     stacks = dict(list(pd.read_parquet(tmp_path / "stack_weights").groupby("stack")))
-    assert {name: weights.term.str.startswith("gbm").sum() for name, weights in stacks.items()} == {"stack_all": 2, "stack_best": 1}
+    boosted = {name: weights.term.str.startswith("gbm").sum() for name, weights in stacks.items()}
+    assert boosted == {"stack_all": 2, "stack_best": 1}
     for name, weights in stacks.items():
         assert_learned(small_dir, result, name)
         assert (weights.weight[weights.term != "intercept"] >= 0).all()
@@ -193,12 +195,14 @@ def test_tuning_never_sees_the_held_out_year(spark, small_dir):
     assert len(result) == 8
     for row in result.itertuples():
         cutoff, end = (dates.max() - pd.DateOffset(months=6 * row.slice_id + months) for months in (12, 6))
-        training, validation = demand.daily_demand[dates <= cutoff], demand.daily_demand[(dates > cutoff) & (dates <= end)]
+        training = demand.daily_demand[dates <= cutoff]
+        validation = demand.daily_demand[(dates > cutoff) & (dates <= end)]
         assert (row.n_train, row.n_valid) == (len(training), len(validation))
         assert row.baseline_rmse == pytest.approx(rmse(validation, training.mean()))
     np.testing.assert_allclose(result.mean_rmse, result.groupby(["max_depth", "n_trees"]).rmse.transform("mean"))
     chosen = result[result.chosen]
-    assert len(chosen) == 2 and (chosen.mean_rmse == result.mean_rmse.min()).all() and (chosen.rmse < chosen.baseline_rmse).all()
+    assert len(chosen) == 2 and (chosen.mean_rmse == result.mean_rmse.min()).all()
+    assert (chosen.rmse < chosen.baseline_rmse).all()
 
 
 def test_every_model_family_beats_the_overall_mean(spark, small_dir, tmp_path):
@@ -219,7 +223,9 @@ def test_linear_model_equals_the_full_regression(spark, data_dir):
     design = np.column_stack([(day_numbers(both.date) - 16_000) / 1000, *levels]).astype(float)
     expected = design[len(training) :] @ np.linalg.lstsq(design[: len(training)], training.daily_demand)[0]
     expected[~testing.warehouse.isin(training.warehouse)] = np.nan
-    np.testing.assert_allclose(to_pandas(warehouse_models.glm_forecast(spark, data_dir), *POINT).prediction, expected, atol=1e-5)
+    np.testing.assert_allclose(
+        to_pandas(warehouse_models.glm_forecast(spark, data_dir), *POINT).prediction, expected, atol=1e-5
+    )
 
 
 @any_data
@@ -248,7 +254,8 @@ def test_elastic_net_equals_coordinate_descent(spark, data_dir):
 def test_stacking_weights_equal_the_best_subset(spark, data_dir):
     sources = list(filed_forecasts.SOURCES)
     plans = defined(data_dir, "plan_errors").dropna(subset="observed")
-    wide = plans.pivot(index=["sku_id", "date", "observed"], columns="plan_source", values="predicted")[sources].dropna()
+    wide = plans.pivot(index=["sku_id", "date", "observed"], columns="plan_source", values="predicted")
+    wide = wide[sources].dropna()
     y = wide.index.get_level_values("observed")
     subsets = map(list, chain.from_iterable(combinations(sources, size) for size in range(1, 5)))
     fits = (pd.Series(np.linalg.lstsq(wide[subset], y)[0], subset).reindex(sources, fill_value=0) for subset in subsets)
@@ -280,7 +287,9 @@ def test_estimated_error_quantiles(spark, data_dir):
     assert result.n.sum() == len(plans)
     for row in result.itertuples():
         for estimate, p in ((row.p50, 0.5), (row.p80, 0.8), (row.p95, 0.95)):
-            assert_near_quantile((plans.observed - plans.predicted).abs()[plans.plan_source == row.plan_source], estimate, p)
+            assert_near_quantile(
+                (plans.observed - plans.predicted).abs()[plans.plan_source == row.plan_source], estimate, p
+            )
 
 
 @any_data
@@ -289,5 +298,6 @@ def test_estimated_series_counts(spark, data_dir):
     result = to_pandas(exploration.approx_series_counts(spark, data_dir)).fillna("null").set_index(groups).sort_index()
     assert result.n_lines.tolist() == lines.groupby(groups).size().tolist()
     for estimate, columns in ((result.n_series, []), (result.n_points, ["date"])):
-        exact = lines.drop_duplicates([*groups, "warehouse", "product_code", *columns]).groupby(groups).size().to_numpy()
+        distinct = lines.drop_duplicates([*groups, "warehouse", "product_code", *columns])
+        exact = distinct.groupby(groups).size().to_numpy()
         assert (np.abs(estimate - exact) <= np.maximum(0.05 * exact, 3)).all()

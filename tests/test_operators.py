@@ -68,13 +68,17 @@ def test_exact_quantiles_of_groups_that_span_many_tasks(spark):
 def test_level_codes_follow_code_points_across_tasks(spark):
     levels = [f"P{number}" for number in range(500)] + ["", "Ｐ", "\U0001f4e6", "a", "Z"]
     codes = level_codes(table(spark, [(level,) for level in [*levels, "a", None]], "label string"), ["label"])
-    assert rows(codes, "code", "level", "n") == [(code, level, 1 + (level == "a")) for code, level in enumerate(sorted(levels))]
+    assert rows(codes, "code", "level", "n") == [
+        (code, level, 1 + (level == "a")) for code, level in enumerate(sorted(levels))
+    ]
 
 
 @pytest.mark.usefixtures("like_a_cluster")
 def test_salted_join_spreads_a_heavy_key_and_keeps_every_row(spark):
     lines = table(spark, [(None if i < 900 else f"k{i % 3}", i) for i in range(1000)], "key string, id int")
-    per_key = table(spark, [(None, 900, "heavy"), ("k0", 34, "light"), ("k9", 500, "unused")], "key string, n long, tag string")
+    per_key = table(
+        spark, [(None, 900, "heavy"), ("k0", 34, "light"), ("k9", 500, "unused")], "key string, n long, tag string"
+    )
     joined = salted_join(lines, per_key, ["key"], "n", rows_per_task=30)
     assert rows(joined) == rows(join_on(lines, per_key.drop("n"), ["key"], "left"))
     assert joined.groupBy(F.spark_partition_id()).agg(F.count("tag").alias("n")).agg(F.max("n")).first()[0] < 300
@@ -95,7 +99,9 @@ def test_error_trend_ignores_outliers_and_needs_enough_points(spark):
 def test_verdict_shares_are_of_all_rows_unless_asked(spark):
     counts = {"A": (296, 7), "C": (283, 9), "J": (243, 35), "S": (288, 12)}
     judged = [
-        (name, day(t), "Failed" if t < failed else "Passed") for name, (failed, passed) in counts.items() for t in range(failed + passed)
+        (name, day(t), "Failed" if t < failed else "Passed")
+        for name, (failed, passed) in counts.items()
+        for t in range(failed + passed)
     ]
     frame = table(spark, judged, "series string, date date, verdict string")
     report = to_pandas(verdict_report(frame, SERIES), "series", "verdict")
@@ -111,14 +117,17 @@ def test_observations_are_matched_by_key_not_by_position(spark):
 
 
 def test_empirical_bounds_use_only_earlier_errors(spark):
-    scored = panel(spark, {"a": [11, 7, 12.9, 500]}).withColumnRenamed("y", "observed").withColumn("predicted", F.lit(10.0))
+    observed = panel(spark, {"a": [11, 7, 12.9, 500]}).withColumnRenamed("y", "observed")
+    scored = observed.withColumn("predicted", F.lit(10.0))
     bounded = to_pandas(with_empirical_bounds(scored, SERIES, F.lit(day(1))), "date")
     assert bounded.conf_hi.tolist() == pytest.approx([12.9, 12.9])
     assert bounded.covered.tolist() == [True, False]
 
 
 def test_a_missing_forecast_carries_no_weight(spark):
-    forecasts = table(spark, [("a", day(0), y, model) for model, y in enumerate([10, 20, 60, None])], f"{DATED}, model int")
+    forecasts = table(
+        spark, [("a", day(0), y, model) for model, y in enumerate([10, 20, 60, None])], f"{DATED}, model int"
+    )
     averages = average_forecasts(forecasts, SERIES, "model", {0: 2, 3: 100})
     assert rows(averages, "n_sources", "mean", "median", "weighted") == [(3, 30, 20, 25)]
 
@@ -130,7 +139,9 @@ def test_predictors_cannot_see_their_own_day(spark):
 
 def test_no_holidays_give_no_distances(spark):
     nothing = table(spark, [], "holiday_date date, holiday_name string")
-    assert rows(with_holiday_features(panel(spark, {"a": [1]}), "date", nothing)) == [("a", day(0), 1, False, None, None, None)]
+    assert rows(with_holiday_features(panel(spark, {"a": [1]}), "date", nothing)) == [
+        ("a", day(0), 1, False, None, None, None)
+    ]
 
 
 class TestSplits:
@@ -154,7 +165,9 @@ class TestSplits:
     @pytest.mark.parametrize(("assess", "held_out"), [(0, 0), (7, 7), (1000, 99), (Fraction(3, 10), 30), (0.29, 29)])
     def test_by_count_of_distinct_times(self, spark, assess, held_out):
         frame = panel(spark, {"a": range(100), "b": range(100)})
-        assert rows(count_split(frame, "date", assess).testing(frame).select("y").distinct()) == [(y,) for y in range(100 - held_out, 100)]
+        assert rows(count_split(frame, "date", assess).testing(frame).select("y").distinct()) == [
+            (y,) for y in range(100 - held_out, 100)
+        ]
 
 
 class TestGrids:
@@ -172,7 +185,9 @@ class TestGrids:
     def test_minutes_at_the_usual_spacing(self, spark):
         times = [("a", datetime(2016, 10, 15, 23, minute), 1) for minute in (0, 15, 45)]
         future = future_frame(table(spark, times, "series string, date timestamp_ntz, y double"), SERIES, "45 minutes")
-        assert rows(future, "date", "step_seconds") == [(datetime(2016, 10, 16, 0, minute), 900) for minute in (0, 15, 30)]
+        assert rows(future, "date", "step_seconds") == [
+            (datetime(2016, 10, 16, 0, minute), 900) for minute in (0, 15, 30)
+        ]
 
     def test_days_on_a_finer_grid(self, spark):
         filled = fill_gaps(panel(spark, {None: [1, 2]}), SERIES, "12 hours").withColumn("zeroed", unless_gap("y", 0.0))

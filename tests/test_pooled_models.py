@@ -50,7 +50,8 @@ def test_trees_recover_weeks_and_month_ends_at_every_size(planted, regressor):
 def test_a_seeded_fit_does_not_depend_on_partitioning(planted):
     training, testing = (side.withColumn("y", F.rint("y")) for side in planted)
     workflow = Workflow(SERIES, random_forest(trees=5))
-    assert rows(workflow.fit(training.repartition(7)).transform(testing)) == rows(workflow.fit(training.coalesce(1)).transform(testing))
+    scattered, gathered = workflow.fit(training.repartition(7)), workflow.fit(training.coalesce(1))
+    assert rows(scattered.transform(testing)) == rows(gathered.transform(testing))
 
 
 def test_columns_of_the_panel_are_predictors_too(spark):
@@ -72,7 +73,8 @@ def test_no_prediction_depends_on_its_own_fold(planted):
     automl = AutoML(SERIES, exclude=GLM_ONLY)
     in_fold = hashed_fold(SERIES, automl.folds, automl.seed) == 2
     changed = training.withColumn("y", F.when(in_fold, F.col("y") * 50).otherwise(F.col("y")))
-    before, after = (to_pandas(automl.search(rows).out_of_fold.withColumn("own", in_fold), "series", "date") for rows in (training, changed))
+    searches = automl.search(training), automl.search(changed)
+    before, after = (to_pandas(search.out_of_fold.withColumn("own", in_fold), "series", "date") for search in searches)
     assert len(before) == training.count()
     np.testing.assert_allclose(before.GLM[before.own], after.GLM[after.own], rtol=1e-9)
     assert not np.allclose(before.GLM[~before.own], after.GLM[~after.own])
@@ -80,7 +82,9 @@ def test_no_prediction_depends_on_its_own_fold(planted):
 
 def test_time_limits_stop_candidates_but_leave_a_winner(spark, planted):
     endless = boosted_trees(trees=5000)
-    candidates = [Candidate("quick", "GLM", linear()), Candidate("slow", "GBM", endless), Candidate("next", "GBM", endless)]
+    candidates = [
+        Candidate("quick", "GLM", linear()), Candidate("slow", "GBM", endless), Candidate("next", "GBM", endless)
+    ]
     started = time.monotonic()
     search = AutoML(SERIES, folds=2, candidates=candidates, max_seconds_per_model=1).search(planted[0])
     assert time.monotonic() - started < 60
@@ -121,7 +125,9 @@ def test_additive_model_follows_a_bend_and_boosting_finds_the_month_end(spark, t
 
 def test_fixed_effects_are_exact_and_null_where_training_is_silent(spark):
     t = np.arange(70)
-    frame = panel(spark, {"a": 10 + 2.0 * t + 5 * (t % 7 == 3), None: -400 + 2.0 * t + 5 * (t % 7 == 3), "new": 1.0 * t})
+    frame = panel(
+        spark, {"a": 10 + 2.0 * t + 5 * (t % 7 == 3), None: -400 + 2.0 * t + 5 * (t % 7 == 3), "new": 1.0 * t}
+    )
     training = frame.where((F.col("date") < day(45)) & ~F.col("series").eqNullSafe("new"))
     result = to_pandas(FixedEffects(SERIES).fit(training).transform(frame))
     unknown = (result.series == "new") | (result.date >= day(59))

@@ -12,7 +12,7 @@ from shelfcast.models.baselines import LINEAR_TREND, Baseline, ColdStart, same_m
 from shelfcast.models.custom import forecast_each_series
 from shelfcast.models.lagged import LaggedRegression
 from shelfcast.models.smoothing import AutoEts, HoltWinters
-from shelfcast.plans import sku_models
+from shelfcast.plans import baseline_forecasts, sku_models
 from shelfcast.plans.inputs import load_sku_sides
 from shelfcast.sources.tables import read_table
 from tests.support import SERIES, day, panel, rmse, rows, table, to_pandas
@@ -63,7 +63,8 @@ class TestArima:
 
 def test_smoothing_chooses_the_parts_that_a_series_has(spark):
     chance, t = np.random.default_rng(2), np.arange(428)
-    signals = {"flat": 0 * t, "weekly": WEEK[t % 7], "both": 0.3 * t + WEEK[t % 7], "walk": 9 * chance.normal(size=428).cumsum()}
+    walk = 9 * chance.normal(size=428).cumsum()
+    signals = {"flat": 0 * t, "weekly": WEEK[t % 7], "both": 0.3 * t + WEEK[t % 7], "walk": walk}
     values = {name: 50 + signal + chance.normal(size=428) for name, signal in signals.items()}
     model = AutoEts(SERIES).fit(panel(spark, {name: series[:400] for name, series in values.items()}))
     chosen, predicted = states(model), forecasts(model, "28 days")
@@ -74,7 +75,8 @@ def test_smoothing_chooses_the_parts_that_a_series_has(spark):
     ]
     assert chosen["flat"].alpha < 0.1 and chosen["walk"].alpha > 0.7
     assert np.ptp(predicted["flat"]) == 0
-    assert rmse(values["both"][400:], predicted["both"]) < 0.5 * rmse(values["both"][400:], np.tile(values["both"][393:400], 4))
+    actual, last_week_repeated = values["both"][400:], np.tile(values["both"][393:400], 4)
+    assert rmse(actual, predicted["both"]) < 0.5 * rmse(actual, last_week_repeated)
 
 
 @pytest.mark.parametrize("estimator", [AutoArima, AutoEts, HoltWinters])
@@ -97,7 +99,8 @@ def test_a_saved_model_predicts_the_same(spark, tmp_path, estimator):
 
 def test_unseen_series_can_get_a_typical_level(spark):
     model = ColdStart(SERIES, Baseline(SERIES, LINEAR_TREND)).fit(panel(spark, {"a": [10, 12, 14]}))
-    predictions = dict(rows(model.transform(table(spark, [("a", day(10)), ("new", day(10))], "series string, date date")), "series", "prediction"))
+    later = table(spark, [("a", day(10)), ("new", day(10))], "series string, date date")
+    predictions = dict(rows(model.transform(later), "series", "prediction"))
     assert predictions == pytest.approx({"a": 30, "new": 12})
 
 
@@ -107,7 +110,9 @@ def test_pooled_lags_repeat_the_last_value_when_their_fit_is_not_unique(spark):
 
 
 def test_monthly_forecasts_reach_beyond_a_year(spark):
-    records = table(spark, [("a", date(2014, 1, 5), 30), ("a", date(2015, 3, 31), 15)], "series string, date date, y double")
+    records = table(
+        spark, [("a", date(2014, 1, 5), 30), ("a", date(2015, 3, 31), 15)], "series string, date date, y double"
+    )
     predictions = to_pandas(same_month_forecast(records, SERIES, 24), "date").prediction.tolist()
     assert predictions == [*[0] * 9, 15, 0, 7.5] * 2
 
@@ -126,7 +131,8 @@ def test_a_failing_custom_model_spoils_only_its_series(spark):
 
     frame = panel(spark, {None: [5, np.nan, 7], "raises": [0], "nan": [1], "short": [2]})
     frame = frame.union(table(spark, [("empty", day(0), None)], "series string, date date, y double"))
-    assert rows(forecast_each_series(frame, SERIES, repeat_last, "2 days"), "series", "status", "error", "date", "prediction") == [
+    forecast = forecast_each_series(frame, SERIES, repeat_last, "2 days")
+    assert rows(forecast, "series", "status", "error", "date", "prediction") == [
         (None, "fitted", None, day(3), 11),
         (None, "fitted", None, day(4), 12),
         ("empty", "no_data", None, None, None),
@@ -143,6 +149,29 @@ def test_the_default_custom_model_accounts_for_every_sku(spark, odd_dir):
     assert result[result.sku_id == 3].prediction.tolist() == [12.25] * 28
 
 
+def test_every_sku_is_forecast_by_its_best_family(spark, odd_dir, tmp_path):
+    forecast = to_pandas(sku_models.sku_forecast_run(spark, odd_dir, tmp_path, horizon="10 days"), "date")
+    assert forecast.groupby("sku_id").size().tolist() == [10] * 14 and np.isfinite(forecast.value).all()
+    served = forecast[["sku_id", "model_id"]].drop_duplicates()
+    accuracy = pd.read_parquet(tmp_path / "accuracy").dropna()
+    chosen = accuracy.merge(served).set_index("sku_id").sort_index()
+    np.testing.assert_allclose(chosen.mse, accuracy.groupby("sku_id").mse.min(), rtol=1e-8, atol=1e-8)
+    np.testing.assert_allclose(
+        forecast.conf_hi - forecast.value, 1.959964 * forecast.sku_id.map(chosen.rmse), atol=1e-8
+    )
+    np.testing.assert_allclose(forecast.value[forecast.sku_id == 4], 1994 + 3 * np.arange(1, 11))
+
+
+def test_all_families_are_backtested_on_the_same_rows(spark, small_dir):
+    scores = to_pandas(sku_models.sku_model_backtest(spark, small_dir), "slice_id", "rank")
+    baselines = to_pandas(
+        baseline_forecasts.backtest(spark, small_dir, 2, "3 months").where("model_id = 2"), "slice_id"
+    )
+    assert scores["rank"].tolist() == [1, 2, 3, 4] * 2 and scores.n.tolist() == baselines.n.repeat(4).tolist()
+    assert scores.groupby("slice_id").rmse.is_monotonic_increasing.all()
+    np.testing.assert_allclose(scores.rmse[scores.model_desc == "SEASONAL_MEAN"], baselines.rmse)
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
 class TestHeldOutJobs:
     @pytest.fixture
@@ -152,7 +181,9 @@ class TestHeldOutJobs:
     def sides(self, spark, data_dir, holdout="12 months"):
         return [to_pandas(side, "sku_id", "date") for side in load_sku_sides(spark, data_dir, holdout)]
 
-    @pytest.mark.parametrize(("job", "limit"), [(sku_models.auto_arima_forecast, 0.95), (sku_models.auto_ets_forecast, 0.85)])
+    @pytest.mark.parametrize(
+        ("job", "limit"), [(sku_models.auto_arima_forecast, 0.95), (sku_models.auto_ets_forecast, 0.85)]
+    )
     def test_automatic_models(self, spark, data_dir, job, limit):
         training, testing = self.sides(spark, data_dir)
         past = training.groupby("sku_id").units.agg(["size", "nunique", "mean", "last"])
@@ -166,7 +197,8 @@ class TestHeldOutJobs:
 
         fitted = result[result.status == "fitted"]
         if fitted.sku_id.nunique() >= 50:
-            assert (fitted.actual - fitted.prediction).abs().mean() < limit * (fitted.actual - fitted["last"]).abs().mean()
+            naive_mae = (fitted.actual - fitted["last"]).abs().mean()
+            assert (fitted.actual - fitted.prediction).abs().mean() < limit * naive_mae
 
     def test_global_lag_model(self, spark, data_dir):
         training, testing = self.sides(spark, data_dir, "28 days")
@@ -190,5 +222,6 @@ class TestHeldOutJobs:
             if past.empty:
                 assert result.prediction.isna().all()
             else:
-                solution = np.linalg.lstsq(np.vstack([design(past.date), np.eye(20)[1:]]), np.r_[past.units, np.zeros(19)])[0]
+                penalized = np.vstack([design(past.date), np.eye(20)[1:]])
+                solution = np.linalg.lstsq(penalized, np.r_[past.units, np.zeros(19)])[0]
                 np.testing.assert_allclose(result.prediction, design(result.date) @ solution, atol=1e-6)

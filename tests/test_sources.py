@@ -17,6 +17,7 @@ from shelfcast.sources.tables import read_table
 from shelfcast.sources.upserts import StoredTable
 from tests.support import rows, table
 
+# Made-up text of the characters that CSV readers and writers get wrong.
 AWKWARD_TEXT = st.none() | st.text(' ,"\\\r\n\t#NAé\U0001f4e6', max_size=6)
 
 

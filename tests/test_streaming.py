@@ -54,7 +54,9 @@ def test_order_files(spark, odd_dir, tmp_path, resume):
         result = resume(lambda: live_tables.stream_daily_demand(spark, odd_dir, tmp_path / "out", str(landing)), number)
     assert_final(result, odd_dir, "stream_daily_demand")
     malformed = run_sql(odd_dir, DEFINITIONS["ingest_order_csv"])["bad_line"].drop_null().to_pylist()
-    assert rows(spark.read.parquet(str(tmp_path / "out" / "quarantine")), "bad_line") == sorted((line,) for line in malformed)
+    assert rows(spark.read.parquet(str(tmp_path / "out" / "quarantine")), "bad_line") == sorted(
+        (line,) for line in malformed
+    )
 
 
 def test_sliding_windows(spark, odd_dir, tmp_path, resume):
@@ -64,10 +66,14 @@ def test_sliding_windows(spark, odd_dir, tmp_path, resume):
     # The second delivery repeats all of the first.
     for number, part in enumerate([halves(feed)[0], feed]):
         pq.write_table(part, landing / f"{number}.parquet")
-        result = resume(lambda: live_tables.stream_sliding_demand(spark, odd_dir, tmp_path / "out", str(landing)), number)
+        result = resume(
+            lambda: live_tables.stream_sliding_demand(spark, odd_dir, tmp_path / "out", str(landing)), number
+        )
     assert_final(result, odd_dir, "stream_sliding_demand")
     late = "SELECT DISTINCT event_id FROM order_feed WHERE quantity > 0 AND received_at > ordered_at + INTERVAL 24 HOUR"
-    assert_same_rows(spark.read.parquet(str(tmp_path / "out" / "too_late")).select("event_id").toArrow(), run_sql(odd_dir, late))
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "out" / "too_late")).select("event_id").toArrow(), run_sql(odd_dir, late)
+    )
 
 
 @pytest.mark.parametrize("name", ["stream_accuracy_monitor", "stream_smoothed_level"])
@@ -85,7 +91,8 @@ def test_reports_in_any_order(spark, odd_dir, tmp_path, resume, name):
 def test_later_lines_update_alerts(spark, odd_dir, tmp_path, resume):
     data = tmp_path / "data"
     (data / "demand_orders.parquet").mkdir(parents=True)
-    lines = "SELECT * FROM demand_orders QUALIFY coalesce(order_date LIKE '2016%' AND row_number() OVER () % 2 = 0, false)"
+    held_back = "coalesce(order_date LIKE '2016%' AND row_number() OVER () % 2 = 0, false)"
+    lines = f"SELECT * FROM demand_orders QUALIFY {held_back}"
     for number, condition in enumerate(["= false", "= true"]):
         pq.write_table(run_sql(odd_dir, f"{lines} {condition}"), data / "demand_orders.parquet" / f"{number}.parquet")
         result = resume(lambda: live_tables.stream_spike_alerts(spark, data, tmp_path / "out"), not number)
