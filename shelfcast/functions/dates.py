@@ -72,7 +72,7 @@ def iso_text(time: Column) -> Column:
 
 def long_date_text(time: Column) -> Column:
     """A day written like ``Monday, 5 December 2016``."""
-    text = F.format_string("%s, %s %s %s", weekday_name(time), F.dayofmonth(time), month_name(time), F.year(time))
+    text = F.format_string("%s, %s %s %04d", weekday_name(time), F.dayofmonth(time), month_name(time), F.year(time))
     return F.when(time.isNotNull(), text)
 
 

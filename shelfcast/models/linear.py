@@ -44,7 +44,7 @@ class FixedEffects(Stage, Estimator):
             deviations = {name: F.col(name) - F.avg(name).over(whole) for name in ("label", *predictors)}
             centred = rows.select(*named(deviations))
             regression = LinearRegression(fitIntercept=False, **EXACT_SOLVER)
-            coefficients = fit_regressor(regression, centred, list(predictors)).coefficients.tolist()
+            coefficients = fit_regressor(regression, centred, list(predictors)).coefficients.toArray().tolist()
 
         intercept = F.avg(value - _weighted_sum(predictors, coefficients)).alias("_intercept")
         return FixedEffectsModel(series, seen, coefficients, training.groupBy(*series.keys).agg(intercept))

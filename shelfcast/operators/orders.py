@@ -28,7 +28,9 @@ def kept_orders(raw: DataFrame, years: tuple[int, int] = YEARS) -> DataFrame:
 
     Returns are dropped rather than set off against orders, and equal lines are separate orders.
     """
-    return typed_orders(raw).where(_in_years(F.col("date"), years) & (F.col("order_demand") > 0))
+    # A readable date starts with its year. Unlike the parsed date, this test of the text reaches the scan.
+    candidates = raw.where(F.col("order_date").between(f"{years[0]:04d}/", f"{years[1]:04d}/~"))
+    return typed_orders(candidates).where(_in_years(F.col("date"), years) & (F.col("order_demand") > 0))
 
 
 def with_outcome(raw: DataFrame, years: tuple[int, int] = YEARS) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.sources.folders import Folder
+
 SCHEMAS = {
     "demand_orders": (
         "warehouse string, product_code string, product_category string, order_date string, order_demand string, "
@@ -35,6 +37,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream: first the files that are there, then those that are added to it."""
+    if not Folder(spark, table_path(data_dir, name)).exists():
+        raise FileNotFoundError(table_path(data_dir, name))
     # The file source takes a plain path for a folder; a pattern matches a single file too.
     pattern = table_path(data_dir, "{" + name + "}")
     return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BATCH_BYTES).parquet(pattern)

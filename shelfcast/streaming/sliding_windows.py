@@ -32,7 +32,9 @@ def sliding_demand_job(
     keys = ("warehouse", "window_start", "window_end")
     windows = StoredTable(folder / "windows", SCHEMA, keys, F.trunc(F.col("window_start").cast("date"), "week"))
     events = thin_copies(placed_orders(feed).select("event_id", "warehouse", "ordered_at", "quantity", "received_at"))
-    events = events.withColumn("_arrival", F.timestamp_seconds(epoch_seconds(F.col("received_at"))))
+    # A watermark starts at 1970, so a placeholder time that is no later must be moved past it to count.
+    arrival = F.greatest(epoch_seconds(F.col("received_at")), F.lit(1))
+    events = events.withColumn("_arrival", F.timestamp_seconds(arrival))
     events = events.withWatermark("_arrival", disorder).dropDuplicates(["event_id", "_arrival"]).drop("_arrival")
 
     def apply(batch: DataFrame, batch_id: int) -> None:

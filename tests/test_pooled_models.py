@@ -135,8 +135,9 @@ def test_fixed_effects_are_exact_and_null_where_training_is_silent(spark):
     np.testing.assert_allclose(result.prediction[~unknown], result.y[~unknown], atol=1e-6)
 
 
-def test_fixed_effects_with_more_effects_than_rows_still_fit_them(spark):
-    frame = panel(spark, {"a": [1, 5, 2], "b": [np.nan] * 40 + [9]})
+@pytest.mark.parametrize("values", [[1, 5, 2], [4] * 70])
+def test_fixed_effects_fit_panels_that_leave_effects_open_or_at_zero(spark, values):
+    frame = panel(spark, {"a": values, "b": [np.nan] * 40 + [9]})
     result = to_pandas(FixedEffects(SERIES).fit(frame).transform(frame))
     np.testing.assert_allclose(result.prediction, result.y, atol=1e-4)
 

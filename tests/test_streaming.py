@@ -1,6 +1,7 @@
 """The streaming jobs over several deliveries, each interrupted once, against their batch definitions."""
 
 from dataclasses import replace
+from datetime import datetime
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -112,6 +113,19 @@ def test_nothing_has_arrived_yet(spark, tmp_path, name):
     assert getattr(live_tables, name)(spark, write_tables(tmp_path)).isEmpty()
 
 
+def test_a_missing_table_is_an_error_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        live_tables.stream_smoothed_level(spark, tmp_path)
+
+
+def test_wrong_clocks_cost_no_events(spark, tmp_path):
+    placeholder, spring, autumn = datetime(1970, 1, 1), datetime(2016, 3, 1), datetime(2016, 9, 1)
+    times = [(placeholder, placeholder), (datetime(2099, 12, 31), spring), (autumn, autumn)]
+    feed = [(event, "A", ordered, 1, None, received) for event, (ordered, received) in enumerate(times)]
+    data_dir = write_tables(tmp_path, order_feed=feed)
+    assert_final(live_tables.stream_sliding_demand(spark, data_dir), data_dir, "stream_sliding_demand")
+
+
 def test_a_level_counts_each_day_once_whatever_the_batches():
     chance = np.random.default_rng(8)
     days = chance.integers(-50, 300, 900)
