@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.features.stage import Stage
@@ -64,35 +64,34 @@ class SeriesEncoder(Stage, Estimator):
 
     It learns how large a series' values are overall, on each weekday and in each month. The means of a weekday and of
     a month are pulled towards the overall one as if by that many prior rows, which keeps thin series from memorizing
-    noise. ``sample`` may name a column that numbers training sets from 0, such as folds; each is learned on its own.
+    noise.
+
+    ``samples`` may name an array column that lists the training sets, numbered from 0, that each row belongs to, such
+    as folds. Each set is then learned on its own, and the model repeats a row for each, with the number in that column.
     """
 
     series: Series
-    sample: str | None = None
+    samples: str | None = None
     weekday_prior_rows: float = 10.0
     month_prior_rows: float = 30.0
 
-    @property
-    def profiled(self) -> Series:
-        """The series that get one profile each."""
-        return self.series.by(self.sample) if self.sample else self.series
-
-    @property
-    def sample_no(self) -> Column:
-        """A row's training set."""
-        return F.col(self.sample) if self.sample else F.lit(0)
+    def per_sample(self, rows: DataFrame) -> DataFrame:
+        """Each row once per training set that it belongs to, numbered in ``_sample_no``."""
+        return rows.withColumn("_sample_no", F.explode(self.samples) if self.samples else F.lit(0))
 
     def _fit(self, training: DataFrame) -> SeriesEncoderModel:
-        profiles = materialize(self._profiles(training), "series-profiles")
-        typical = F.array(F.expm1(F.avg(F.log1p("_profile.scale"))), F.avg("_profile.sign"))
-        found = dict(profiles.groupBy(self.sample_no.alias("_sample_no")).agg(typical).collect())
+        by_sample = F.map_from_entries(F.collect_list(F.struct("_sample_no", "_profile"))).alias("_profiles")
+        profiles = materialize(self._profiles(training).groupBy(*self.series.keys).agg(by_sample), "series-profiles")
+        typical = F.array(F.expm1(F.avg(F.log1p("value.scale"))), F.avg("value.sign"))
+        found = dict(profiles.select(F.explode("_profiles")).groupBy("key").agg(typical).collect())
         return SeriesEncoderModel(self, profiles, [found.get(no, NOTHING) for no in range(max(found, default=0) + 1)])
 
     def _profiles(self, training: DataFrame) -> DataFrame:
-        keys, time, value = self.profiled.keys, self.series.time, F.col(self.series.value)
+        keys, time, value = (*self.series.keys, "_sample_no"), self.series.time, F.col(self.series.value)
+        rows = self.per_sample(self.series.gather(training.where(value.isNotNull())))
         seasons = F.dayofweek(time).alias("_weekday"), F.month(time).alias("_month")
         totals = {"_n": F.count(value), "_signed": F.sum(value), "_absolute": F.sum(F.abs(value))}
-        cells = training.where(value.isNotNull()).groupBy(*keys, *seasons).agg(*named(totals))
+        cells = rows.groupBy(*keys, *seasons).agg(*named(totals))
 
         whole, weekday = Window.partitionBy(*keys), Window.partitionBy(*keys, "_weekday")
         month = Window.partitionBy(*keys, "_month").orderBy("_weekday")
@@ -136,13 +135,14 @@ class SeriesEncoderModel(Stage, Model):
     typical: Sequence[Sequence[float]]
 
     def only(self, sample: int) -> SeriesEncoderModel:
-        """What was learned from one training set, for rows that have no sample column."""
-        profiles = self.profiles.where(self.spec.sample_no == sample).select(*self.spec.series.keys, "_profile")
-        return SeriesEncoderModel(replace(self.spec, sample=None), profiles, self.typical[sample:][:1] or [NOTHING])
+        """What was learned from one training set, for rows that list none."""
+        profiles = self.profiles.withColumn("_profiles", F.create_map(F.lit(0), F.col("_profiles")[sample]))
+        return SeriesEncoderModel(replace(self.spec, samples=None), profiles, self.typical[sample:][:1] or [NOTHING])
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        time, profile = self.spec.series.time, F.col("_profile")
-        typical = F.get(F.lit([list(numbers) for numbers in self.typical]), self.spec.sample_no)
+        spec, time, sample = self.spec, self.spec.series.time, F.col("_sample_no")
+        profile = F.col("_profiles")[sample]
+        typical = F.get(F.lit([list(numbers) for numbers in self.typical]), sample)
         scale = F.greatest(F.coalesce(profile["scale"], typical[0]), F.lit(SMALLEST_SCALE))
         on_weekday, in_month = profile["weekdays"][F.dayofweek(time)], profile["months"][F.month(time)]
         columns = {
@@ -150,4 +150,5 @@ class SeriesEncoderModel(Stage, Model):
             "series_size": F.rint(F.log10(1 + scale)),
             "series_sign": F.rint(10 * F.coalesce(on_weekday["sign"], profile["sign"], typical[1], F.lit(0.0))) / 10,
         }
-        return self.spec.profiled.join(frame, self.profiles).select(*frame.columns, *named(columns))
+        own = (sample.alias(name) if name == spec.samples else name for name in frame.columns)
+        return spec.per_sample(spec.series.join(frame, self.profiles)).select(*own, *named(columns))

@@ -180,9 +180,9 @@ class BoostedAdditiveModel(Stage, Model):
 
 
 def _grouped(training: DataFrame, series: Series) -> DataFrame:
-    """Gather the series while their rows are still narrow, before the predictors are added."""
+    """Gather and sort the series while their rows are still narrow, before the predictors are added."""
     rows = training.select(*series.point, series.value).where(F.col(series.value).isNotNull())
-    return rows.repartition(*series.keys).sortWithinPartitions(*series.point)
+    return series.gather(rows).sortWithinPartitions(*series.point)
 
 
 def _flagged(rows: DataFrame, series: Series, holidays: DataFrame | None) -> DataFrame:

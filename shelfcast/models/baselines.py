@@ -57,11 +57,18 @@ class BaselineModel(SeriesModel):
         """For rows with a ``fit``, the series' mean on the row's weekday; null if it never had that weekday."""
         return F.element_at("fit.weekday_means", F.dayofweek(self.series.time))
 
+    @property
+    def each_method(self) -> Column:
+        """For rows with a ``fit``, one row per method with its ``model_id``, ``model_desc`` and ``prediction``."""
+        predictions = self._by_method()
+        return rows_of(
+            {"model_id": model_id, "model_desc": method, "prediction": predictions[method]}
+            for model_id, method in METHODS.items()
+        )
+
     def compare(self, rows: DataFrame) -> DataFrame:
-        """Each row once per method, with its ``model_id``, ``model_desc`` and ``prediction``, from a single join."""
-        by_method = self._by_method()
-        variants = ({"model_id": i, "model_desc": name, "prediction": by_method[name]} for i, name in METHODS.items())
-        return self.series.join(rows, self.fits).select(*rows.columns, rows_of(variants))
+        """Each row once per method, from a single join."""
+        return self.series.join(rows, self.fits).select(*rows.columns, self.each_method)
 
     def _prediction(self) -> Column:
         by_method = self._by_method()

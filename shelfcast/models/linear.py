@@ -40,7 +40,7 @@ class FixedEffects(Stage, Estimator):
         coefficients = [0.0] * len(predictors)
         if seen.months:
             whole = Window.partitionBy(*series.keys)
-            rows = training.repartition(*series.keys).select(*series.keys, value.alias("label"), *named(predictors))
+            rows = series.gather(training).select(*series.keys, value.alias("label"), *named(predictors))
             deviations = {name: F.col(name) - F.avg(name).over(whole) for name in ("label", *predictors)}
             centred = rows.select(*named(deviations))
             regression = LinearRegression(fitIntercept=False, **EXACT_SOLVER)

@@ -30,8 +30,9 @@ def out_of_fold(estimator: Estimator, training: DataFrame, fold: Column, folds:
     The fold becomes a further key of the series, so all folds of all series are fitted in one pass.
     """
     rows = training.withColumn("fold", fold)
-    others = rows.withColumn("fold", F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold"))))
-    return replace(estimator, series=estimator.series.by("fold")).fit(others).transform(rows)
+    other_folds = F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold")))
+    others = estimator.series.gather(rows).withColumn("fold", other_folds)
+    return _keyed_by(estimator, "fold").fit(others).transform(rows)
 
 
 def backtest(estimator: Estimator, panel: DataFrame, splits: Sequence[Split]) -> DataFrame:
@@ -44,10 +45,20 @@ def backtest(estimator: Estimator, panel: DataFrame, splits: Sequence[Split]) ->
     return stack(map_together(panel.sparkSession, predict, splits))
 
 
+def backtest_per_series(estimator: Estimator, panel: DataFrame, splits: Sequence[Split]) -> DataFrame:
+    """Like ``backtest`` for a per-series estimator; the slice becomes a further key, so one fit covers all slices."""
+    training, testing = _sides(estimator.series.gather(panel), splits)
+    return _keyed_by(estimator, "slice_id").fit(training).transform(testing)
+
+
 def backtest_baselines(panel: DataFrame, series: Series, splits: Sequence[Split]) -> DataFrame:
-    """Like ``backtest`` for all baselines, with their ``model_id``; the slice is a further key, so it takes one fit."""
+    """Like ``backtest_per_series`` for all three baselines at once, with their ``model_id`` and ``model_desc``."""
     training, testing = _sides(panel, splits)
-    return Baseline(series.by("slice_id")).fit(training).compare(testing)
+    model = Baseline(series.by("slice_id")).fit(training)
+    # With all its slices in one row, a series' fits join its test rows where both already lie.
+    by_slice = F.map_from_entries(F.collect_list(F.struct("slice_id", "fit"))).alias("_fits")
+    joined = series.join(testing, model.fits.groupBy(*series.keys).agg(by_slice))
+    return joined.withColumn("fit", F.col("_fits")[F.col("slice_id")]).select(*testing.columns, model.each_method)
 
 
 def tune(panel: DataFrame, series: Series, regressors: Sequence[Estimator], splits: Sequence[Split]) -> DataFrame:
@@ -74,6 +85,10 @@ def tune(panel: DataFrame, series: Series, regressors: Sequence[Estimator], spli
     return small_table(spark, _with_choice(list(zip(*scores))), TUNING_SCHEMA)
 
 
+def _keyed_by(estimator: Estimator, key: str) -> Estimator:
+    return replace(estimator, series=estimator.series.by(key))
+
+
 def _sides(panel: DataFrame, splits: Sequence[Split]) -> list[DataFrame]:
     rows = slice_rows(panel, splits)
     return [rows.where(F.col("side") == side).drop("scheme", "side") for side in (TRAINING, TESTING)]

@@ -65,6 +65,9 @@ class WorkflowModel(Stage, Model):
         return predict_all(rows, {"prediction": self})
 
 
+Fits = Mapping[str, Sequence[WorkflowModel]]
+
+
 class Design:
     """A panel as a training matrix, for any number of regressors and for each of several ``samples`` of its rows.
 
@@ -86,9 +89,9 @@ class Design:
     ) -> None:
         self.series = series
         panel = panel.where(F.col(series.value).isNotNull())
-        memberships = [F.when(sample, number) for number, sample in enumerate(samples or [F.lit(True)])]
+        memberships = [F.when(sample, no).otherwise(-1) for no, sample in enumerate(samples or [F.lit(True)])]
         self._samples = range(len(memberships))
-        rows = panel.withColumn(SAMPLE, F.explode(F.array(*memberships))).where(F.col(SAMPLE).isNotNull())
+        rows = panel.withColumn(SAMPLE, F.array_remove(F.array(*memberships), -1))
         self._encoder = SeriesEncoder(series, SAMPLE).fit(rows)
         self._steps = Pipeline(stages=list(calendar_steps(series) if steps is None else steps)).fit(panel).stages
 
@@ -127,13 +130,12 @@ class Design:
             for matrix in matrices.values():
                 matrix.unpersist()
 
-    def predict(self, rows: DataFrame, sample: Column, models: Mapping[str, Sequence[WorkflowModel]]) -> DataFrame:
+    def predict(self, rows: DataFrame, sample: Column, models: Fits) -> DataFrame:
         """Add one column of predictions per name, in one pass.
 
         ``models`` lists under each name the fits on sample 0, 1 and so on, and ``sample`` picks the one for a row.
         """
-        steps = [self._encoder, *self._steps]
-        return _predict(rows.withColumn(SAMPLE, sample), steps, self.predictors, models).drop(SAMPLE)
+        return _predict(rows, F.array(sample), [self._encoder, *self._steps], self.predictors, models)
 
     def _laid_out(self, sample: int, trees: int) -> DataFrame:
         """A matrix in a layout that follows from its content alone, which makes seeded fits repeatable."""
@@ -147,23 +149,21 @@ class Design:
 def predict_all(rows: DataFrame, models: Mapping[str, WorkflowModel]) -> DataFrame:
     """Add one column of predictions per named model. All come from one sample of a ``Design`` and share features."""
     shared, single = next(iter(models.values())), {name: [model] for name, model in models.items()}
-    return _predict(rows.withColumn(SAMPLE, F.lit(0)), shared.steps, shared.predictors, single).drop(SAMPLE)
+    return _predict(rows, F.lit(0), shared.steps, shared.predictors, single)
 
 
-def _predict(
-    rows: DataFrame, steps: Steps, predictors: Sequence[str], models: Mapping[str, Sequence[WorkflowModel]]
-) -> DataFrame:
+def _predict(rows: DataFrame, sample: Column, steps: Steps, predictors: Sequence[str], models: Fits) -> DataFrame:
     # The rows' own columns are put aside, because feature steps may replace or drop columns of the same name.
-    scored = PipelineModel(list(steps)).transform(rows.withColumn("_row", F.struct(*rows.columns)))
-    scored = _assemble(scored, predictors).select("_row", "features", BASELINE)
+    scored = PipelineModel(list(steps)).transform(rows.withColumns({"_row": F.struct(*rows.columns), SAMPLE: sample}))
+    scored = _assemble(scored, predictors).select("_row", SAMPLE, "features", BASELINE)
     predictions = {}
     for name, fits in models.items():
         multiples = []
-        for sample, model in enumerate(fits):
+        for number, model in enumerate(fits):
             if model.regressor:
-                column = f"_multiple_{len(predictions)}_{sample}"
+                column = f"_multiple_{len(predictions)}_{number}"
                 scored = model.regressor.transform(scored).withColumnRenamed("_multiple", column)
-                multiples.append(F.when(F.col("_row")[SAMPLE] == sample, F.col(column)))
+                multiples.append(F.when(F.col(SAMPLE) == number, F.col(column)))
         predictions[name] = F.coalesce(*multiples, F.lit(0.0)) * F.col(BASELINE)
     return scored.select("_row.*", *named(predictions))
 

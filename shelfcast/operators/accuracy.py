@@ -16,6 +16,7 @@ from shelfcast.functions.lines import Line
 from shelfcast.operators.columns import named
 from shelfcast.operators.outliers import flag_inliers
 from shelfcast.series import Series
+from shelfcast.sources.folders import materialize
 
 # Differences below this are floating-point noise.
 SLACK = 1e-9
@@ -38,10 +39,10 @@ def verdict_report(judged: DataFrame, series: Series, share_within_series: bool
 
     The share is of the rows of all series unless ``share_within_series``, and is rounded to three places.
     """
-    time = F.col(series.time)
-    counts = judged.groupBy(*series.keys, "verdict").agg(F.count("*").alias("n"))
-    summary = F.struct(F.count("*").alias("n"), period_caption(F.min(time), F.max(time)).alias("caption"))
-    counts = counts.withColumn("_overall", judged.agg(summary).scalar())
+    tally = {"n": F.count("*"), "first": F.min(series.time), "last": F.max(series.time)}
+    counts = materialize(judged.groupBy(*series.keys, "verdict").agg(*named(tally)), "verdict-counts")
+    overall = F.struct(F.sum("n").alias("n"), period_caption(F.min("first"), F.max("last")).alias("caption"))
+    counts = counts.withColumn("_overall", counts.agg(overall).scalar())
     total = F.sum("n").over(Window.partitionBy(*series.keys)) if share_within_series else F.col("_overall.n")
     share = F.bround(F.col("n") / total, 3).alias("share")
     return counts.select(*series.keys, "verdict", "n", share, F.col("_overall.caption").alias("caption"))

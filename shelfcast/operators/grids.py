@@ -20,10 +20,10 @@ def resample(frame: DataFrame, series: Series, unit: str, *aggregates: Column) -
     return frame.groupBy(*series.keys, start).agg(*(aggregates or [F.sum(series.value).alias(series.value)]))
 
 
-def resample_to_units(frame: DataFrame, series: Series, units: Sequence[str], *aggregates: Column) -> DataFrame:
+def resample_to_units(panel: DataFrame, series: Series, units: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate each series per ``unit`` and ``period_start``, for several units in one shuffle."""
     periods = rows_of({"unit": unit, "period_start": period_start(F.col(series.time), unit)} for unit in units)
-    return frame.select("*", periods).groupBy(*series.keys, "unit", "period_start").agg(*aggregates)
+    return series.gather(panel).select("*", periods).groupBy(*series.keys, "unit", "period_start").agg(*aggregates)
 
 
 def fill_gaps(panel: DataFrame, series: Series, step: str = "1 day") -> DataFrame:

@@ -43,8 +43,7 @@ def profile_seasons(panel: DataFrame, series: Series) -> DataFrame:
         "median": quartiles[1],
         "q3": quartiles[2],
     }
-    # Exact quartiles don't shrink before a shuffle, so the rows are moved once, before they are tripled.
-    rows = panel.repartition(*series.keys).select(*series.keys, series.value, levels)
+    rows = series.gather(panel).select(*series.keys, series.value, levels)
     return rows.groupBy(*series.keys, "season", "level").agg(*named(summary))
 
 

@@ -64,7 +64,10 @@ class ForecastStudy:
         return self.outputs.tables(tables)[0]
 
     def accuracy_report(self) -> DataFrame:
-        """``accuracy_report``: how many of each series' held-out days were forecast within the tolerance."""
+        """``accuracy_report``: how many of each series' held-out days were forecast within the tolerance.
+
+        It counts the rows of ``errors``, where each prediction stands next to the demand of its own series and day.
+        """
         return self.outputs.table("accuracy_report", verdict_report(self._errors, self.series))
 
     def error_trend(self, labels: Mapping[str, str]) -> DataFrame:

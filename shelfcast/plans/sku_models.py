@@ -18,7 +18,7 @@ from shelfcast.models.lagged import LAGS, LaggedRegression
 from shelfcast.models.per_series import SeriesModel, fit_status
 from shelfcast.models.smoothing import AutoEts, HoltWinters, score_level_weights
 from shelfcast.models.table import ModelTable
-from shelfcast.models.validation import backtest
+from shelfcast.models.validation import backtest_per_series
 from shelfcast.operators.accuracy import rank_by_slice
 from shelfcast.operators.columns import named, stack
 from shelfcast.operators.grids import future_frame
@@ -94,11 +94,11 @@ def custom_series_model(
 
 def sku_model_backtest(spark: SparkSession, data_dir: str, slices: int = 2, assess: str = "3 months") -> DataFrame:
     """Refit and rank the weekday mean, smoothing, ARIMA and harmonic regression on rolling origins."""
-    history = materialize(load_observations(spark, data_dir), "observations")
+    history = load_observations(spark, data_dir)
     splits, families = load_sku_splits(spark, data_dir, assess, slices), _families(spark, data_dir)
 
     def predict(name: str) -> DataFrame:
-        return backtest(families[name], history, splits).withColumn("model_desc", F.lit(name))
+        return backtest_per_series(families[name], history, splits).withColumn("model_desc", F.lit(name))
 
     return rank_by_slice(stack(map_together(spark, predict, families)), SKU_UNITS, "model_desc")
 

@@ -47,6 +47,13 @@ class Series:
         """A window over each series, oldest row first."""
         return Window.partitionBy(*self.keys).orderBy(self.time)
 
+    def gather(self, panel: DataFrame) -> DataFrame:
+        """Bring each series into one task, unless it is there already.
+
+        Do this before rows are repeated or widened, so that what is shuffled is the panel as it is.
+        """
+        return panel.repartition(*self.keys)
+
     def by(self, *keys: str) -> Series:
         """The same roles with further keys, such as a fold or a backtest slice."""
         return replace(self, keys=(*self.keys, *keys))

@@ -8,15 +8,16 @@ from collections.abc import Mapping
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-# No result depends on these settings; they only affect speed and memory.
-SETTINGS = {
+# No result depends on any of these settings. The first are fixed when a session starts.
+STARTUP = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# These apply unless the cluster or the caller has chosen otherwise.
+DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -26,7 +27,12 @@ SETTINGS = {
 
 def build_session(name: str = "shelfcast", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master and the resources come from ``spark-submit`` or from ``settings``."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    settings = {**STARTUP, **(settings or {})}
+    spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    for setting, value in DEFAULTS.items():
+        if setting not in settings and not spark.sparkContext.getConf().contains(setting):
+            spark.conf.set(setting, value)
+    return spark
 
 
 def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -59,8 +59,8 @@ def test_series_baselines_follow_each_series_own_week(spark):
 
 def test_each_sample_is_encoded_from_its_own_rows(spark):
     small, large = panel(spark, {"a": np.arange(50.0)}), panel(spark, {"a": np.full(50, 1e6), "b": [5.0]})
-    both = small.withColumn("fold", F.lit(0)).union(large.withColumn("fold", F.lit(1)))
-    first = SeriesEncoder(SERIES, "fold").fit(both).only(0)
+    both = small.withColumn("folds", F.lit([0, 1])).union(large.withColumn("folds", F.lit([1])))
+    first = SeriesEncoder(SERIES, "folds").fit(both).only(0)
     assert rows(first.transform(large)) == rows(SeriesEncoder(SERIES).fit(small).transform(large))
 
 

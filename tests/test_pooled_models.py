@@ -16,7 +16,7 @@ from shelfcast.models.blending import BlendMoments, non_negative_solution
 from shelfcast.models.linear import FixedEffects
 from shelfcast.models.regressors import boosted_trees, linear, random_forest
 from shelfcast.models.table import ModelTable, predictions_of, with_legend
-from shelfcast.models.validation import backtest, backtest_baselines
+from shelfcast.models.validation import backtest, backtest_baselines, backtest_per_series
 from shelfcast.models.workflow import Workflow
 from shelfcast.operators.intervals import quantile_half_widths
 from shelfcast.operators.splits import hashed_fold, rolling_origins
@@ -165,10 +165,13 @@ def test_a_blend_ignores_a_forecast_that_would_need_a_negative_weight(spark):
 def test_the_one_pass_backtest_equals_a_fit_per_slice(planted):
     frame = planted[0]
     splits = rolling_origins(frame, "date", "2 months", slices=3, initial="1 year")
-    separate = to_pandas(backtest(Baseline(SERIES, LINEAR_TREND), frame, splits), "series", "date")
-    together = to_pandas(backtest_baselines(frame, SERIES, splits).where("model_id = 3"), "series", "date")
-    assert separate.slice_id.equals(together.slice_id)
-    np.testing.assert_allclose(separate.prediction, together.prediction)
+    line = Baseline(SERIES, LINEAR_TREND)
+    separate = to_pandas(backtest(line, frame, splits), "series", "date")
+    among_baselines = backtest_baselines(frame, SERIES, splits).where("model_id = 3")
+    for predicted in (backtest_per_series(line, frame, splits), among_baselines):
+        together = to_pandas(predicted, "series", "date")
+        assert separate.slice_id.equals(together.slice_id)
+        np.testing.assert_allclose(separate.prediction, together.prediction)
 
 
 class TestModelTable:
