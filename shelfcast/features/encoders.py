@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.features.stage import Stage
@@ -62,9 +62,8 @@ class DummyModel(Stage, Model):
 class SeriesEncoder(Stage, Estimator):
     """Describe each series by its own training values, so that one model can serve series of very different sizes.
 
-    It learns how large a series' values are overall, on each weekday and in each month. The means of a weekday and of
-    a month are pulled towards the overall one as if by that many prior rows, which keeps thin series from memorizing
-    noise.
+    It learns how large a series' values are on each weekday, then a factor for each month, then one for each year.
+    Each is pulled towards "no difference" as if by that many prior rows, which keeps thin series from memorizing noise.
 
     ``samples`` may name an array column that lists the training sets, numbered from 0, that each row belongs to, such
     as folds. Each set is then learned on its own, and the model repeats a row for each, with the number in that column.
@@ -73,7 +72,7 @@ class SeriesEncoder(Stage, Estimator):
     series: Series
     samples: str | None = None
     weekday_prior_rows: float = 10.0
-    month_prior_rows: float = 30.0
+    factor_prior_rows: float = 30.0
 
     def per_sample(self, rows: DataFrame) -> DataFrame:
         """Each row once per training set that it belongs to, numbered in ``_sample_no``."""
@@ -87,47 +86,59 @@ class SeriesEncoder(Stage, Estimator):
         return SeriesEncoderModel(self, profiles, [found.get(no, NOTHING) for no in range(max(found, default=0) + 1)])
 
     def _profiles(self, training: DataFrame) -> DataFrame:
-        keys, time, value = (*self.series.keys, "_sample_no"), self.series.time, F.col(self.series.value)
+        time, value = self.series.time, F.col(self.series.value)
         rows = self.per_sample(self.series.gather(training.where(value.isNotNull())))
-        seasons = F.dayofweek(time).alias("_weekday"), F.month(time).alias("_month")
+        calendar = {"_weekday": F.dayofweek(time), "_month": F.month(time), "_year": F.year(time)}
         totals = {"_n": F.count(value), "_signed": F.sum(value), "_absolute": F.sum(F.abs(value))}
-        cells = rows.groupBy(*keys, *seasons).agg(*named(totals))
+        cells = self._with_weekday_sizes(rows.groupBy(*self._keys, *named(calendar)).agg(*named(totals)))
 
-        whole, weekday = Window.partitionBy(*keys), Window.partitionBy(*keys, "_weekday")
-        month = Window.partitionBy(*keys, "_month").orderBy("_weekday")
-        month = month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        n, signed, absolute = map(F.sum, totals)
-        scale, mean = F.col("_scale"), F.col("_mean")
+        expected = F.col("_n") * F.col("_on_weekday.size")
+        cells = cells.withColumn("_in_month", self._factor(expected, "_month", "_year"))
+        cells = cells.withColumn("_in_year", self._factor(expected * F.col("_in_month"), "_year", "_month"))
+        profile = {
+            "scale": F.first("_scale"),
+            "sign": F.first(F.col("_mean") / F.col("_scale")),
+            "weekdays": F.map_from_entries(F.collect_set(F.struct("_weekday", "_on_weekday"))),
+            "months": F.map_from_entries(F.collect_set(F.struct("_month", "_in_month"))),
+            "years": F.map_from_entries(F.collect_set(F.struct("_year", "_in_year"))),
+            "last_year": F.max("_year"),
+        }
+        return cells.groupBy(*self._keys).agg(F.struct(*named(profile)).alias("_profile"))
+
+    def _with_weekday_sizes(self, cells: DataFrame) -> DataFrame:
+        whole, weekday = Window.partitionBy(*self._keys), Window.partitionBy(*self._keys, "_weekday")
+        n, signed, absolute = F.sum("_n"), F.sum("_signed"), F.sum("_absolute")
         overall = {
             "_scale": F.greatest(absolute.over(whole) / n.over(whole), F.lit(SMALLEST_SCALE)),
             "_mean": signed.over(whole) / n.over(whole),
         }
-        weekday_total = absolute.over(weekday) + self.weekday_prior_rows * scale
+        total = absolute.over(weekday) + self.weekday_prior_rows * F.col("_scale")
         on_weekday = {
-            "size": weekday_total / (n.over(weekday) + self.weekday_prior_rows),
-            "sign": (signed.over(weekday) + self.weekday_prior_rows * mean) / weekday_total,
+            "size": total / (n.over(weekday) + self.weekday_prior_rows),
+            "sign": (signed.over(weekday) + self.weekday_prior_rows * F.col("_mean")) / total,
         }
-        # A month is measured against what its weekdays lead one to expect, so that its mix of them doesn't matter.
-        prior, expected = self.month_prior_rows * scale, F.sum(F.col("_n") * F.col("_on_weekday.size")).over(month)
-        cells = cells.withColumns(overall).withColumn("_on_weekday", F.struct(*named(on_weekday)))
-        cells = cells.withColumn("_in_month", (absolute.over(month) + prior) / (expected + prior))
+        return cells.withColumns(overall).withColumn("_on_weekday", F.struct(*named(on_weekday)))
 
-        profile = {
-            "scale": F.first(scale),
-            "sign": F.first(mean / scale),
-            "weekdays": F.map_from_entries(F.collect_set(F.struct("_weekday", "_on_weekday"))),
-            "months": F.map_from_entries(F.collect_set(F.struct("_month", "_in_month"))),
-        }
-        return cells.groupBy(*keys).agg(F.struct(*named(profile)).alias("_profile"))
+    def _factor(self, expected: Column, period: str, other: str) -> Column:
+        """A period's total over what its days lead one to expect, so that its mix of days doesn't matter."""
+        # A fixed order of summing makes the factor repeatable to the last digit.
+        ordered = Window.partitionBy(*self._keys, period).orderBy(other, "_weekday")
+        cells = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        prior = self.factor_prior_rows * F.col("_scale")
+        return (F.sum("_absolute").over(cells) + prior) / (F.sum(expected).over(cells) + prior)
+
+    @property
+    def _keys(self) -> tuple[str, ...]:
+        return (*self.series.keys, "_sample_no")
 
 
 @dataclass(eq=False)
 class SeriesEncoderModel(Stage, Model):
     """Adds three columns. A series that training lacked gets its sample's ``typical`` scale and sign, and no seasons.
 
-    ``series_baseline`` is the size of value to expect on the row's weekday and in its month. ``series_size`` is the
-    series' order of magnitude. ``series_sign``, in tenths from -1 to 1, is the direction that its values take on that
-    weekday, which is always 1 for demand but not for residuals.
+    ``series_baseline`` is the size of value to expect on the row's weekday, in its month and in its year, where the
+    future counts as the series' last year. ``series_size`` is the series' order of magnitude. ``series_sign``, in
+    tenths from -1 to 1, is the direction that its values take on that weekday: always 1 for demand, not for residuals.
     """
 
     spec: SeriesEncoder
@@ -144,9 +155,11 @@ class SeriesEncoderModel(Stage, Model):
         profile = F.col("_profiles")[sample]
         typical = F.get(F.lit([list(numbers) for numbers in self.typical]), sample)
         scale = F.greatest(F.coalesce(profile["scale"], typical[0]), F.lit(SMALLEST_SCALE))
-        on_weekday, in_month = profile["weekdays"][F.dayofweek(time)], profile["months"][F.month(time)]
+        on_weekday, year = profile["weekdays"][F.dayofweek(time)], F.least(F.year(time), profile["last_year"])
+        in_month = F.coalesce(profile["months"][F.month(time)], F.lit(1.0))
+        in_year = F.coalesce(profile["years"][year], F.lit(1.0))
         columns = {
-            BASELINE: F.coalesce(on_weekday["size"], scale) * F.coalesce(in_month, F.lit(1.0)),
+            BASELINE: F.coalesce(on_weekday["size"], scale) * in_month * in_year,
             "series_size": F.rint(F.log10(1 + scale)),
             "series_sign": F.rint(10 * F.coalesce(on_weekday["sign"], profile["sign"], typical[1], F.lit(0.0))) / 10,
         }

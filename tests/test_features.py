@@ -57,6 +57,12 @@ def test_series_baselines_follow_each_series_own_week(spark):
     assert np.ptp(baselines["new"]) == 0 and 2 < baselines["new"][0] < 900
 
 
+def test_future_baselines_keep_the_level_of_the_last_year(spark):
+    model = SeriesEncoder(SERIES).fit(panel(spark, {"a": np.repeat([100.0, 200.0], 365)}))
+    days = table(spark, [("a", day(100)), ("a", day(500)), ("a", day(1500))], "series string, date date")
+    np.testing.assert_allclose(to_pandas(model.transform(days), "date").series_baseline, [100, 200, 200], rtol=0.05)
+
+
 def test_each_sample_is_encoded_from_its_own_rows(spark):
     small, large = panel(spark, {"a": np.arange(50.0)}), panel(spark, {"a": np.full(50, 1e6), "b": [5.0]})
     both = small.withColumn("folds", F.lit([0, 1])).union(large.withColumn("folds", F.lit([1])))
