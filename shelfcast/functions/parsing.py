@@ -16,6 +16,7 @@ MISSING_TEXTS = ("", "NA")
 
 # The accepted forms of dates, numbers and times.
 SLASHED_DATE = r"\d{4}/\d\d?/\d\d?"
+SMALL_COUNT = r" *+\d{1,9}+ *+"
 DECIMAL_NUMBER = r" *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+"
 PLAIN_TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 ZONED_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)"
@@ -41,7 +42,9 @@ def parse_quantity(text: Column) -> Column:
     """Read a finite decimal number in accounting style, where ``(100)`` is -100."""
     signed = F.replace(F.replace(text, F.lit("("), F.lit("-")), F.lit(")"))
     number = F.when(_is_all(signed, DECIMAL_NUMBER), signed.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    # Nearly all quantities are plain counts, and reading those directly is much cheaper.
+    count = text.try_cast("int").cast("double")
+    return F.when(_is_all(text, SMALL_COUNT), count).when(F.abs(number) < float("inf"), number)
 
 
 def parse_time(text: Column) -> Column:

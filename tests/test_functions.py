@@ -39,6 +39,7 @@ def test_quantities_use_brackets_for_minus(spark):
     readable = {
         "100": 100, " 100 ": 100, "(100)": -100, "(7": -7, "1)2": 12, "+7": 7, ".5": 0.5, "30.": 30, "2.5E2": 250
     }
+    readable |= {"007": 7, "999999999": 999_999_999, "9999999999": 9_999_999_999}
     unreadable = [
         "1,000", "12f", "3d", "NaN", "Infinity", "1e999", "0x1p3", "()", "(-5)", "( 5)", ".", "5\n", "\t5", "", None
     ]
