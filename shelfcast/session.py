@@ -17,6 +17,7 @@ STARTUP = {
 # These apply unless the cluster or the caller has chosen otherwise.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
