@@ -102,16 +102,14 @@ class Smoother:
     def run(self) -> None:
         """Take in every value. The batch is ordered longest first, so the series still running are always a prefix."""
         lengths = np.array([len(values) for values in self.batch])
-        days = np.zeros((lengths.max(), len(lengths), 1))
-        for column, values in enumerate(self.batch):
-            days[: len(values), column, 0] = values
+        values, starts = np.concatenate(self.batch), (lengths.cumsum() - lengths)[:, None]
         alpha, beta, gamma, damping = self.settings.T.copy()
-        for day, values in enumerate(days):
+        for day in range(lengths.max()):
             running = slice(np.count_nonzero(lengths > day))
             level, trend, season = self.level[running], self.trend[running], self.season[day % WEEK, running]
             trend *= damping
             level += trend
-            error = values[running] - level - season
+            error = values[starts[running] + day] - level - season
             level += alpha * error
             trend += beta * error
             season += gamma * error

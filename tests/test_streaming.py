@@ -10,9 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from shelfcast.plans import live_tables
 from shelfcast.plans.definitions import sql_definitions
-from shelfcast.streaming.job import StreamJob
+from shelfcast.sources.csv_files import stream_order_files
+from shelfcast.sources.folders import Folder
+from shelfcast.streaming.daily_panel import daily_demand_job
+from shelfcast.streaming.job import StreamJob, thin_copies
 from shelfcast.streaming.smoothed_level import Level
-from tests.support import assert_same_rows, rows, run_sql, write_tables
+from tests.support import assert_same_rows, plan_of, rows, run_sql, write_tables
 
 DEFINITIONS = sql_definitions()
 
@@ -126,6 +129,30 @@ def test_wrong_clocks_cost_no_events(spark, tmp_path):
     assert_final(live_tables.stream_sliding_demand(spark, data_dir), data_dir, "stream_sliding_demand")
 
 
+def test_a_flood_of_copies_is_thinned_without_a_shuffle(spark):
+    flood = spark.range(100_000).selectExpr("if(id < 50, id, null) AS event_id", "'A' AS warehouse")
+    thinned = thin_copies(flood)
+    assert thinned.count() < 100 and rows(thinned.distinct()) == rows(flood.distinct())
+    assert "Exchange" not in plan_of(thinned)
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    job = daily_demand_job(stream_order_files(spark, str(landing)), Folder(spark, str(tmp_path / "out")))
+    query = job.start("100 milliseconds")
+    try:
+        for number, total in enumerate([2, 5]):
+            (tmp_path / "upload").write_text("Whse_A,P1,Valves,2016/1/4,2.5")
+            (tmp_path / "upload").rename(landing / f"{number}.csv")
+            # The first call may return on a look at the folder that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert rows(job.read(), "daily_demand") == [(total,)]
+    finally:
+        query.stop()
+
+
 def test_a_level_counts_each_day_once_whatever_the_batches():
     chance = np.random.default_rng(8)
     days = chance.integers(-50, 300, 900)
