@@ -16,7 +16,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 @dataclass(frozen=True)
 class Folder:
-    """A folder whose children appear whole or not at all. Nothing in it is ever deleted."""
+    """A folder whose children appear whole or not at all."""
 
     spark: SparkSession
     path: str
@@ -54,6 +54,14 @@ class Folder:
         target = self / name
         return target.path if target.exists() else self.publish(name, write)
 
+    def write_temporary(self, write: Callable[[str], None]) -> str:
+        """Let ``write`` create this folder, which must be new, and have it removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        write(self.path)
+        self._files.deleteOnExit(self._location)
+        return self.path
+
     def write_text(self, name: str, text: str) -> None:
         """Create a small file; it is an error if it exists."""
         stream = self._files.create((self / name)._location, False)
@@ -109,11 +117,11 @@ def fresh_folder(spark: SparkSession, label: str) -> Folder:
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` once into a Parquet table in the shared folder and read it back.
 
-    The table outlives lost executors, cuts the lineage, and tells the planner its true size.
+    The table outlives lost executors, cuts the lineage, and tells the planner its true size. It lasts as long as the
+    application.
     """
     spark = frame.sparkSession
-    path = fresh_folder(spark, label).path
-    frame.write.parquet(path)
+    path = fresh_folder(spark, label).write_temporary(frame.write.parquet)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -55,6 +55,11 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_an_existing_folder_never_becomes_temporary(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        Folder(spark, str(tmp_path)).write_temporary(spark.range(1).write.mode("append").parquet)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
