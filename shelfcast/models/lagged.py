@@ -28,9 +28,9 @@ MONTH_END_DAYS = 3
 class LaggedRegression(Stage, Estimator):
     """Predict up to ``horizon`` days ahead in one step, from values that are all at least that old.
 
-    The predictors are the ``lags``, the means of the ``windows`` that end ``horizon`` days back, the mean of
-    everything before that, and calendar features in proportion to the series' level. A missing one takes that level,
-    the mean of the widest window.
+    The predictors are the ``lags``, the means of the ``windows`` that end ``horizon`` days back, the mean of all
+    values that old, and calendar features in proportion to the series' level. A missing one takes that level, the
+    mean of the widest window.
     """
 
     series: Series

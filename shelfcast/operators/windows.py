@@ -15,8 +15,10 @@ STATISTICS = {"n": F.count, "sum": F.sum, "mean": F.avg, "sd": F.stddev_samp, "m
 class DayWindows:
     """Builds window columns for a daily panel that all share one partitioning and one sort.
 
-    >>> windows = DayWindows(series)
-    >>> windows.add(panel, {**windows.lags([7]), **windows.trailing([28], ["mean"])})
+    For example::
+
+        windows = DayWindows(series)
+        windows.add(panel, {**windows.lags([7]), **windows.trailing([28], ["mean"])})
     """
 
     def __init__(self, series: Series) -> None:
