@@ -57,10 +57,17 @@ class BaselineModel(SeriesModel):
         """For rows with a ``fit``, the series' mean on the row's weekday; null if it never had that weekday."""
         return F.element_at("fit.weekday_means", F.dayofweek(self.series.time))
 
+    @property
+    def by_method(self) -> dict[str, Column]:
+        """For rows with a ``fit``, the prediction of every method."""
+        mean = F.col("fit.mean")
+        line = mean + F.col("fit.slope") * (self.series.day - F.col("fit.mean_day"))
+        return {MEAN: mean, SEASONAL_MEAN: F.coalesce(self.weekday_mean, mean), LINEAR_TREND: F.coalesce(line, mean)}
+
     @property
     def each_method(self) -> Column:
         """For rows with a ``fit``, one row per method with its ``model_id``, ``model_desc`` and ``prediction``."""
-        predictions = self._by_method()
+        predictions = self.by_method
         return rows_of(
             {"model_id": model_id, "model_desc": method, "prediction": predictions[method]}
             for model_id, method in METHODS.items()
@@ -71,16 +78,11 @@ class BaselineModel(SeriesModel):
         return self.series.join(rows, self.fits).select(*rows.columns, self.each_method)
 
     def _prediction(self) -> Column:
-        by_method = self._by_method()
+        by_method = self.by_method
         if self.method is None:
             return F.element_at(F.array(*(by_method[name] for name in METHODS.values())), F.col("fit.model_id"))
         return by_method[self.method]
 
-    def _by_method(self) -> dict[str, Column]:
-        mean = F.col("fit.mean")
-        line = mean + F.col("fit.slope") * (self.series.day - F.col("fit.mean_day"))
-        return {MEAN: mean, SEASONAL_MEAN: F.coalesce(self.weekday_mean, mean), LINEAR_TREND: F.coalesce(line, mean)}
-
 
 def best_baselines(training: DataFrame, testing: DataFrame, history: DataFrame, series: Series) -> BaselineModel:
     """Choose each series' baseline by its squared error on ``testing``, and refit it on ``history``.

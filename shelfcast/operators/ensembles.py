@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.columns import named
@@ -30,6 +30,13 @@ def average_forecasts(
     return forecasts.groupBy(*series.point).agg(*named(averages))
 
 
+def average_columns(forecasts: Sequence[Column]) -> dict[str, Column]:
+    """The ``mean`` and ``median`` of forecasts that stand in one row, with no shuffle; null if any of them is."""
+    count, ordered = len(forecasts), F.sort_array(F.array(*forecasts))
+    mean = sum(forecasts) / count
+    return {"mean": mean, "median": F.when(mean.isNotNull(), (ordered[(count - 1) // 2] + ordered[count // 2]) / 2)}
+
+
 def side_by_side(forecasts: DataFrame, series: Series, source: str, sources: Sequence[str]) -> DataFrame:
     """One column per listed source, for the series and times that all of them forecast."""
     listed = forecasts.where(F.col(source).isin(*sources))

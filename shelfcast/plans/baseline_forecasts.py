@@ -19,7 +19,7 @@ from shelfcast.models.table import ModelTable, with_legend, with_residuals
 from shelfcast.models.validation import backtest_baselines, out_of_fold
 from shelfcast.operators.accuracy import rank_by_slice, series_accuracy, verdict_report, with_verdicts
 from shelfcast.operators.columns import named, rows_of, stack
-from shelfcast.operators.ensembles import average_forecasts
+from shelfcast.operators.ensembles import average_columns
 from shelfcast.operators.grids import future_frame
 from shelfcast.operators.intervals import LEVEL, coverage, normal_half_widths, quantile_half_widths
 from shelfcast.plans.inputs import (
@@ -84,12 +84,13 @@ def backtest(spark: SparkSession, data_dir: str, slices: int = 4, assess: str =
 
 def ensemble_accuracy(spark: SparkSession, data_dir: str, holdout: str = HOLDOUT) -> DataFrame:
     """Show per SKU whether the mean or the median of the three baselines beats the baselines themselves."""
-    calibration = _calibration(*load_sku_sides(spark, data_dir, holdout))
-    averages = average_forecasts(calibration, SKU_UNITS.by("actual").of("prediction"), "model_id")
-    names = {"mean": "ENSEMBLE_MEAN", "median": "ENSEMBLE_MEDIAN"}
-    ensembles = rows_of({"model_desc": name, "prediction": F.col(average)} for average, name in names.items())
-    predictions = stack([calibration, averages.select("sku_id", "actual", ensembles)])
-    metrics = error_metrics(F.col("actual"), F.col("prediction"), "n", "rmse", "mae")
+    training, testing = load_sku_sides(spark, data_dir, holdout)
+    model = Baseline(SKU_UNITS).fit(training)
+    averages = average_columns(list(model.by_method.values()))
+    contenders = {**model.by_method, "ENSEMBLE_MEAN": averages["mean"], "ENSEMBLE_MEDIAN": averages["median"]}
+    each = rows_of({"model_desc": name, "prediction": prediction} for name, prediction in contenders.items())
+    predictions = model.explain(testing).select("sku_id", "units", each)
+    metrics = error_metrics(F.col("units"), F.col("prediction"), "n", "rmse", "mae")
     return predictions.groupBy("sku_id", "model_desc").agg(*metrics).where(F.col("n") > 0)
 
 
