@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import json
 from dataclasses import asdict, dataclass, fields
 
+import numpy as np
 from pyspark.ml.param import Params
 from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
@@ -53,6 +55,12 @@ class _StageWriter(MLWriter):
             return "stage", None
         if isinstance(value, Series):
             return "series", asdict(value)
+        if isinstance(value, np.ndarray):
+            np.save(content := io.BytesIO(), value, allow_pickle=False)
+            Folder(self.sparkSession, path).write_bytes("values.npy", content.getvalue())
+            return "array", None
+        if isinstance(value, dict):
+            return "mapping", {name: self._store(item, f"{path}/{name}") for name, item in value.items()}
         if isinstance(value, (list, tuple)):
             return "sequence", [self._store(item, f"{path}/{place}") for place, item in enumerate(value)]
         return "plain", value
@@ -75,6 +83,10 @@ class _StageReader(MLReader):
             return DefaultParamsReader.loadParamsInstance(path, self.sparkSession)
         if kind == "series":
             return Series(**content)
+        if kind == "array":
+            return np.load(io.BytesIO(Folder(self.sparkSession, path).read_bytes("values.npy")))
+        if kind == "mapping":
+            return {name: self._restore(*item, f"{path}/{name}") for name, item in content.items()}
         if kind == "sequence":
             return tuple(self._restore(*item, f"{path}/{place}") for place, item in enumerate(content))
         return content

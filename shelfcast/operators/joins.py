@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -32,7 +33,8 @@ def salted_join(
     ways = F.greatest(F.ceil(F.col(size) / rows_per_task), F.lit(1))
     heavy = per_key.select(*keys, ways.alias("_ways")).where(F.col("_ways") > 1)
     heavy = heavy.orderBy(F.desc("_ways")).limit(HEAVIEST_KEYS)
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.coalesce("_ways", F.lit(1)))
+    hashable = (name for name, kind in rows.dtypes if not re.search(r"\b(map<|variant\b)", kind))
+    salt = F.coalesce(F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.col("_ways")), F.lit(0))
     salted = join_on(rows, F.broadcast(heavy), keys, "left").withColumn("_salt", salt).drop("_ways")
     copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1))).drop(size)
     return join_on(salted, copies, [*keys, "_salt"], "left").drop("_salt")

@@ -62,22 +62,30 @@ class Folder:
         self._files.deleteOnExit(self._location)
         return self.path
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file; it is an error if it exists."""
         stream = self._files.create((self / name)._location, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         """The content of a small file."""
         stream = self._files.open((self / name)._location)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small text file; it is an error if it exists."""
+        self.write_bytes(name, text.encode())
+
+    def read_text(self, name: str) -> str:
+        """The content of a small text file."""
+        return self.read_bytes(name).decode()
+
     def _move_to(self, target: Folder) -> None:
         parent = target._location.getParent()
         if not self._files.exists(parent):
