@@ -1,0 +1,191 @@
+"""Find and redact secrets by known patterns and by the entropy of sliding windows, with Spark's own functions."""
+
+from __future__ import annotations
+
+import math
+import re
+import string
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.llm.expressions import let, positions, record, running
+
+
+@dataclass(frozen=True)
+class Pattern:
+    """A known form of secret. A match counts, as a whole, if its ``group`` has at least ``min_length`` characters."""
+
+    kind: str
+    regex: str
+    group: int = 0
+    min_length: int = 0
+
+
+@dataclass(frozen=True)
+class CharacterClass:
+    """An alphabet of secrets. A run of it looks random wherever ``window`` characters hold ``bits`` of entropy each."""
+
+    kind: str
+    alphabet: str
+    window: int
+    bits: float
+
+
+PATTERNS = (
+    Pattern("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Pattern("access", r"AKIA[A-Z0-9]{14,}"),
+    Pattern("hex", r"[0-9a-f]{16,}"),
+)
+CLASSES = (
+    CharacterClass("hex_entropy", string.hexdigits, 24, 3.0),
+    CharacterClass("base32_entropy", string.ascii_uppercase + string.digits, 20, 3.7),
+    CharacterClass("base64_entropy", string.ascii_letters + string.digits + "+/_-", 24, 4.1),
+)
+# Varied strings that are no secrets: UUIDs, words and paths of words, placeholders, and spelled-out alphabets.
+ALLOWED = (
+    r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}",
+    r"(?:(?:(?:[A-Z]?[a-z]++)++|[A-Z]++)?+[0-9]*+(?:[/_+-]|$))++",
+    r"(?i).*(?:example|placeholder|changeme|redacted|x{6}).*",
+    r"(?i).*(?:0123456789|abcdefghij).*",
+)
+
+
+@dataclass(frozen=True)
+class SecretScanner:
+    """Finds the leftmost non-overlapping matches of each of the ``patterns``, and the random parts of other strings.
+
+    Every run of a class's characters is a candidate, unless all of it matches one of the ``allowed`` expressions.
+    A window slides over it, and those that reach the class's Shannon entropy merge into spans. Such a span is left out
+    if an earlier one covers it; the patterns' spans always stay.
+
+    Each text is scanned in its own row, at any length and without a shuffle, so repeated rows and empty tables need
+    no care. A null or empty text has no spans.
+    """
+
+    patterns: Sequence[Pattern] = PATTERNS
+    classes: Sequence[CharacterClass] = CLASSES
+    allowed: Sequence[str] = ALLOWED
+    text: str = "text"
+
+    def scan(self, documents: DataFrame) -> DataFrame:
+        """Add or replace ``secrets``: each span's ``kind``, ``start`` and exclusive ``end``, in code points from 0.
+
+        They are ordered by start, and ties in the order of the patterns and classes. Other columns stay.
+        """
+        return documents.withColumn("secrets", self.spans(F.col(self.text)))
+
+    def redact(self, documents: DataFrame, placeholder: str = "[SECRET]") -> DataFrame:
+        """Replace each stretch of touching or overlapping spans by ``placeholder``. Everything else stays."""
+        text = F.col(self.text)
+
+        def without(spans: Column) -> Column:
+            return F.when(F.size(spans) > 0, F.array_join(_between(text, spans), placeholder)).otherwise(text)
+
+        return documents.withColumn(self.text, let(self.spans(text), without))
+
+    def spans(self, text: Column) -> Column:
+        """The array that ``scan`` adds, as an expression."""
+        text, kinds = F.coalesce(text, F.lit("")), [each.kind for each in (*self.patterns, *self.classes)]
+        found = [_known(text, pattern, rank) for rank, pattern in enumerate(self.patterns)]
+        found += [self._random(text, each, rank) for rank, each in enumerate(self.classes, len(self.patterns))]
+
+        def uncovered(spans: Column) -> Column:
+            def stays(span: Column, reach: Column) -> Column:
+                labelled = record(kind=F.lit(kinds)[span["rank"]], start=span["start"], end=span["end"])
+                return F.when((span["rank"] < len(self.patterns)) | (span["end"] > reach), labelled)
+
+            return F.array_compact(F.zip_with(spans, _reach_before(spans), stays))
+
+        return let(F.sort_array(F.concat(*found)), uncovered)
+
+    def _random(self, text: Column, characters: CharacterClass, rank: int) -> Column:
+        harmless = "|".join(rf"\A(?:{each})\z" for each in self.allowed) or "(?!)"
+        candidates = _matches(text, f"[{re.escape(characters.alphabet)}]{{{characters.window},}}")
+
+        def of_candidate(match: Column) -> Column:
+            stretches = random_stretches(match["text"], characters)
+            return F.transform(stretches, lambda part: _span(match["start"] + part[0], rank, match["start"] + part[1]))
+
+        return F.flatten(F.transform(F.filter(candidates, lambda match: ~match["text"].rlike(harmless)), of_candidate))
+
+
+def random_stretches(candidate: Column, characters: CharacterClass) -> Column:
+    """The start and end of each stretch of touching windows that reach the class's entropy.
+
+    A window of w characters with counts c has the entropy log2(w) - sum(c log2 c) / w. As it slides, one count falls
+    and one rises, so the sum changes by two terms. It is kept in whole billionths, so that it cannot drift.
+    """
+    size = characters.window
+    terms = [round(1e9 * count * math.log2(max(count, 1))) for count in range(size + 1)]
+    rises = F.lit([after - before for before, after in zip(terms, terms[1:])]).cast("array<long>")
+    limit = round(1e9 * size * (math.log2(size) - characters.bits)) + size
+
+    def slide(symbols: Column) -> Column:
+        def step(state: Column, move: Column) -> Column:
+            counts, found = state["counts"], state["found"]
+            place, enters, leaves = move["place"], move["enters"], move["leaves"]
+            change = rises[counts[enters]] - F.when(leaves >= 0, rises[counts[leaves] - 1]).otherwise(0)
+            total = state["total"] + F.when(enters != leaves, change).otherwise(0)
+
+            start, end, last = place + 1 - size, place + 1, F.try_element_at(found, F.lit(-1))
+            longer = F.array_append(F.slice(found, 1, F.size(found) - 1), F.array(last[0], end))
+            found = F.when((start < 0) | (total > limit), found).when(last[1] >= start, longer)
+            found = found.otherwise(F.array_append(state["found"], F.array(start, end)))
+            counts = F.transform(counts, lambda n, at: n + (at == enters).cast("int") - (at == leaves).cast("int"))
+            return record(counts=counts, total=total, found=found)
+
+        def move_to(symbol: Column, place: Column) -> Column:
+            return record(place=place, enters=symbol, leaves=F.coalesce(F.get(symbols, place - size), F.lit(-1)))
+
+        zeros = F.array_repeat(F.lit(0), len(characters.alphabet))
+        empty = record(counts=zeros, total=F.lit(0).cast("long"), found=F.array().cast("array<array<int>>"))
+        return F.aggregate(F.transform(symbols, move_to), empty, step)["found"]
+
+    return let(F.transform(F.split(candidate, ""), lambda each: F.instr(F.lit(characters.alphabet), each) - 1), slide)
+
+
+def _known(text: Column, pattern: Pattern, rank: int) -> Column:
+    def counts(match: Column) -> Column:
+        return F.length(F.regexp_extract(match["text"], pattern.regex, pattern.group)) >= pattern.min_length
+
+    matches = F.filter(_matches(text, pattern.regex), counts)
+    return F.transform(matches, lambda match: _span(match["start"], rank, match["start"] + F.length(match["text"])))
+
+
+def _matches(text: Column, regex: str) -> Column:
+    """Each match's ``text`` and ``start``, which is the length of all matches and gaps before it."""
+
+    def located(found: Column) -> Column:
+        gaps = F.slice(F.split(text, regex), 1, F.size(found))
+        ends = running(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)))
+        return F.zip_with(found, ends, lambda match, end: record(text=match, start=end - F.length(match)))
+
+    found = F.regexp_extract_all(text, F.lit(regex), 0)
+    return let(found, lambda each: F.when(F.size(each) > 0, located(each)).otherwise(F.array()))
+
+
+def _span(start: Column, rank: int, end: Column) -> Column:
+    return record(start=start, rank=rank, end=end)
+
+
+def _reach_before(spans: Column) -> Column:
+    """For each span, the furthest end of those before it."""
+    return F.slice(F.array_prepend(running(spans["end"], F.greatest), 0), 1, F.size(spans))
+
+
+def _between(text: Column, spans: Column) -> Column:
+    """The pieces of a text around its spans. They are cut from an array, because each substring would start over."""
+    gaps = F.zip_with(_reach_before(spans), spans["start"], lambda start, end: F.array(start, end))
+    gaps = F.filter(gaps, lambda gap, place: (place == 0) | (gap[0] < gap[1]))
+    gaps = F.array_append(gaps, F.array(F.array_max(spans["end"]), F.length(text)))
+
+    def cut(characters: Column) -> Column:
+        def piece(gap: Column) -> Column:
+            return F.array_join(F.transform(positions(gap[0], gap[1]), lambda place: characters[place]), "")
+
+        return F.transform(gaps, piece)
+
+    return let(F.split(text, ""), cut)
