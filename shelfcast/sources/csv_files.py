@@ -17,6 +17,10 @@ ORDER_HEADER = "Warehouse,Product_Code,Product_Category,Date,Order_Demand"
 ORDER_FIELDS = ("warehouse", "product_code", "product_category", "order_date", "order_demand")
 ORDER_LINE_SCHEMA = ", ".join(f"{name} string" for name in (*ORDER_FIELDS, "malformed"))
 
+# The CSV parser fails outright on a line with very many fields, so it only gets the lines that have this shape.
+FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+WHOLE_LINE = rf"\A{FIELD}(?:,{FIELD}){{{len(ORDER_FIELDS) - 1}}}\z"
+
 # RFC 4180 quoting, with blanks left as they are.
 DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 EXPORT_DIALECT = {**DIALECT, "header": "true", "encoding": "UTF-8", "lineSep": "\n"}
@@ -45,9 +49,9 @@ def split_order_lines(lines: DataFrame, text: str) -> DataFrame:
     line = F.col(text)
     options = {**DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
     records = lines.where((F.trim(line) != "") & (line != ORDER_HEADER))
-    records = with_columns_once(records, {"_record": F.from_csv(line, ORDER_LINE_SCHEMA, options)})
-    record = F.col("_record")
-    whole = record["malformed"].isNull()
+    parsed = F.when(line.rlike(WHOLE_LINE), F.from_csv(line, ORDER_LINE_SCHEMA, options))
+    records, record = with_columns_once(records, {"_record": parsed}), F.col("_record")
+    whole = record.isNotNull() & record["malformed"].isNull()
     fields = {name: F.when(whole & ~is_missing(record[name]), record[name]) for name in ORDER_FIELDS}
     return records.withColumns({**fields, "bad_line": F.when(~whole, line)}).drop("_record", text)
 
