@@ -17,8 +17,8 @@ from shelfcast.plans.inputs import SKU_UNITS, WAREHOUSE_DEMAND, load_current_pla
 from shelfcast.sources.csv_files import stream_order_files
 from shelfcast.sources.folders import materialize
 from shelfcast.sources.outputs import Outputs
-from shelfcast.sources.replay import deliver_in_order, deliveries_path, restore_order_files
-from shelfcast.sources.tables import read_table, stream_deliveries, stream_table
+from shelfcast.sources.replay import restore_order_files
+from shelfcast.sources.tables import read_table, stream_files, stream_table
 from shelfcast.streaming.daily_panel import StoredPanel, daily_demand_job
 from shelfcast.streaming.monitors import accuracy_monitor_job, spike_alerts_job
 from shelfcast.streaming.sliding_windows import sliding_demand_job
@@ -26,8 +26,6 @@ from shelfcast.streaming.smoothed_level import smoothed_level_job
 
 # The days of receipt on which the second, third and fourth batch of order lines begin.
 BATCH_STARTS = ("2016-07-01", "2016-10-01", "2017-01-01")
-# How much of the archived feed one micro-batch takes, which bounds the events that the stream must remember.
-BACKFILL_SPAN = "6 weeks"
 
 
 def daily_demand_upsert(
@@ -55,19 +53,14 @@ def stream_sliding_demand(
     spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None
 ) -> DataFrame:
     """Total each warehouse's orders in 45-minute windows, from the feed files in ``landing`` or the archived feed."""
-    folder = Outputs(spark, output).folder
-    job = sliding_demand_job(stream_deliveries(spark, landing or deliveries_path(folder), "order_feed"), folder)
-    if landing:
-        return job.catch_up()
-    for _ in deliver_in_order(read_table(spark, data_dir, "order_feed"), "received_at", BACKFILL_SPAN, folder):
-        job.catch_up()
-    return job.read()
+    feed = stream_files(spark, landing, "order_feed") if landing else stream_table(spark, data_dir, "order_feed")
+    return sliding_demand_job(feed, Outputs(spark, output).folder).catch_up()
 
 
 def stream_accuracy_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score the filed forecasts as demand streams in, keeping weekly pass counts and errors per source."""
     reports = sku_reports(stream_table(spark, data_dir, "sku_demand"))
-    plans = materialize(load_current_plans(spark, data_dir), "current-plans")
+    plans = materialize(load_current_plans(spark, data_dir).sortWithinPartitions("date"), "current-plans")
     return accuracy_monitor_job(reports, SKU_UNITS, plans, "plan_source", Outputs(spark, output).folder).catch_up()
 
 

@@ -41,7 +41,7 @@ class Folder:
         A job that stops while writing leaves the earlier ``name`` untouched. Once the new one is whole, the earlier
         one moves to ``_previous``, where it stays until its owner clears it.
         """
-        stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         staged, target = self / "_staging" / f"{name}-{stamp}", self / name
         write(staged.path)
         if target.exists():
@@ -49,6 +49,18 @@ class Folder:
         staged._move_to(target)
         return target.path
 
+    def current(self, name: str) -> str:
+        """The path of the latest whole version of ``name``, also after a stop in the middle of ``publish``."""
+        versions = [(self / name).path] if (self / name).exists() else self.replaced_versions(name)
+        if not versions:
+            raise FileNotFoundError((self / name).path)
+        return versions[-1]
+
+    def replaced_versions(self, name: str) -> list[str]:
+        """The paths of the earlier versions of ``name``, oldest first, for a retention job to clear."""
+        previous = self / "_previous"
+        return [(previous / child).path for child in previous.children() if child.rsplit("-", 2)[0] == name]
+
     def publish_once(self, name: str, write: Callable[[str], None]) -> str:
         """Like ``publish``, but keep what an earlier run has published under ``name``."""
         target = self / name

@@ -29,6 +29,10 @@ class Outputs:
         path = self.folder.publish(name, frame.write.partitionBy(*partition_by).parquet)
         return self.spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
+    def read(self, name: str) -> DataFrame:
+        """The latest whole version of a published table, wherever a later run stopped."""
+        return self.spark.read.parquet(self.folder.current(name))
+
     def tables(self, frames: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Publish several named tables side by side and read them back, in the same order."""
         return map_together(self.spark, lambda name: self.table(name, frames[name]), frames)

@@ -5,13 +5,8 @@ The rows are copied as they are. The archive is taken to be closed: what has lan
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import epoch_seconds, from_epoch_seconds, period_start
-from shelfcast.functions.periods import shift
 from shelfcast.sources.folders import Folder
 
 LANDING = "landing"
@@ -24,18 +19,3 @@ def restore_order_files(lines: DataFrame, folder: Folder) -> str:
     """
     ordered = lines.sortWithinPartitions("file_id", "line_no").select("file_id", "line_text")
     return folder.publish_once(LANDING, ordered.write.partitionBy("file_id").text)
-
-
-def deliveries_path(folder: Folder) -> str:
-    """The pattern under which ``deliver_in_order`` puts its files."""
-    return (folder / LANDING / "delivery-*").path
-
-
-def deliver_in_order(records: DataFrame, arrived: str, span: str, folder: Folder) -> Iterator[str]:
-    """Land the records as Parquet, one ``span`` of the timestamp ``arrived`` at a time, pausing after each delivery."""
-    time = F.col(arrived)
-    starts = records.select(epoch_seconds(period_start(time, span))).distinct().collect()
-    for (seconds,) in sorted(starts):
-        start = from_epoch_seconds(F.lit(seconds))
-        delivery = records.where((time >= start) & (time < shift(start, span)))
-        yield (folder / LANDING).publish_once(f"delivery-{seconds}", delivery.write.parquet)

@@ -40,13 +40,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if not Folder(spark, table_path(data_dir, name)).exists():
         raise FileNotFoundError(table_path(data_dir, name))
     # The file source takes a plain path for a folder; a pattern matches a single file too.
-    pattern = table_path(data_dir, "{" + name + "}")
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BATCH_BYTES).parquet(pattern)
+    return stream_files(spark, table_path(data_dir, "{" + name + "}"), name)
 
 
-def stream_deliveries(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read Parquet files with the schema of the table ``name`` as they land.
-
-    A micro-batch takes all new files at once, because the files of one delivery are in no particular order.
-    """
-    return spark.readStream.schema(SCHEMAS[name]).parquet(path)
+def stream_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet files with the schema of the table ``name`` as they land, in micro-batches of bounded size."""
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)

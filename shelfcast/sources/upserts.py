@@ -2,94 +2,128 @@
 
 from __future__ import annotations
 
+import bisect
 import json
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.operators.joins import join_on
 from shelfcast.sources.folders import Folder
 
-INDEX_FILE = "_partitions.json"
-PARTITION = "part"
+INDEX_FILE = "_index.json"
+# Up to this many runs, nothing is merged.
+FREE_RUNS = 8
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """Upserts on plain Parquet, for one writer.
 
-    A batch rewrites only the partitions that it touches. They go to a new folder ``<sequence>-batch-<id>``, along
-    with an index of where every partition now lies, and that folder appears in one rename. So a stop at any point
-    leaves the table as it was before or after the batch, and a batch that comes again is recognized and skipped.
+    A batch writes only its changes, as a new run of rows, and reading combines the runs. Once there are many, a batch
+    takes in the latest for as long as the next is at most twice its size. So the number of runs, and of times that a
+    row is written, grows only with the logarithm of the table's size.
 
-    ``partition`` is an expression of the keys that gives a date or a small number, never null.
+    A run goes to a new numbered folder with an index of the live runs and the batches applied, and that folder appears
+    in one rename. So a stop at any point leaves the table as it was before or after the batch, and a batch that comes
+    again is recognized and skipped.
+
+    ``merge`` gives for a column the aggregate that combines a key's values, such as ``F.sum``; it must give the same
+    result when applied in stages. In any other column the latest change wins.
     """
 
     folder: Folder
     schema: StructType | str
     keys: Sequence[str]
-    partition: Column
+    merge: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._read(self._index().values())
-
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether this batch has been applied."""
-        return any(name.endswith(f"-batch-{batch_id}") for name in self.folder.children())
-
-    def upsert(self, changes: DataFrame, batch_id: int, merge: Sequence[Column] = ()) -> None:
-        """Insert the new keys of ``changes``, which has one row per key, and update the stored ones.
-
-        ``merge`` holds one named aggregate per other column, which combines a stored row with its change. Without
-        it the change replaces the row.
-        """
-        if self.has_batch(batch_id):
+        """The current rows. A filter on the keys reaches the files, which are sorted by them."""
+        runs = self._index(self._latest())["runs"]
+        rows = self._read(runs)
+        return self._combined(rows) if len(runs) > 1 else rows.drop("_commit")
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        """Insert the new keys of ``changes``, which has one row per key, and update the stored ones."""
+        latest = self._latest()
+        index = self._index(latest)
+        if any(first <= batch_id <= last for first, last in index["batches"]):
             return
-        changes = changes.persist()
+        changes = changes.to(self._fields).persist()
         try:
-            touched = [row[0] for row in changes.select(self._label).distinct().collect()]
-            if touched:
-                self._commit(changes, touched, batch_id, merge)
+            if size := changes.count():
+                self._commit(latest + 1, changes, size, index["runs"], _with_number(index["batches"], batch_id))
         finally:
             changes.unpersist()
 
     def superseded(self) -> list[str]:
-        """Partition folders that later batches have rewritten, for a retention job to clear."""
-        commits = self.folder.children()
-        written = [f"{commit}/{name}" for commit in commits for name in (self.folder / commit).children()]
-        live = set(self._index().values())
-        return [(self.folder / place).path for place in written if place not in live]
-
-    def _commit(self, changes: DataFrame, touched: list[str], batch_id: int, merge: Sequence[Column]) -> None:
-        index = self._index()
-        stored = self._read(index[label] for label in touched if label in index)
-        if merge:
-            rows = stored.unionByName(changes).groupBy(*self.keys).agg(*merge)
-        else:
-            rows = join_on(stored, changes, self.keys, "left_anti").unionByName(changes)
-        rows = rows.withColumn(PARTITION, self._label).hint("rebalance", F.col(PARTITION))
-
-        sequence = max((int(name.partition("-")[0]) for name in self.folder.children()), default=0) + 1
-        commit = f"{sequence:010d}-batch-{batch_id}"
-        index.update({label: f"{commit}/{PARTITION}={label}" for label in touched})
+        """The folders of runs that have been merged into later ones, for a retention job to clear."""
+        latest = self._latest()
+        live = {commit for commit, _ in self._index(latest)["runs"]}
+        return [self._rows(commit) for commit in range(1, latest) if commit not in live]
+
+    def _commit(self, commit: int, changes: DataFrame, size: int, runs: list[list[int]], batches: list) -> None:
+        merged = []
+        while runs and len(runs) + len(merged) >= FREE_RUNS and runs[-1][1] <= 2 * size:
+            merged.append(runs.pop())
+            size += merged[-1][1]
+        rows = changes.withColumn("_commit", F.lit(commit))
+        if merged:
+            rows = self._combined(self._read(merged).unionByName(rows)).withColumn("_commit", F.lit(commit))
 
         def write(staged: str) -> None:
-            rows.write.partitionBy(PARTITION).parquet(staged)
+            rows.sortWithinPartitions(*self.keys).write.parquet(f"{staged}/rows")
+            index = {"runs": [*runs, [commit, size]], "batches": batches}
             Folder(self.folder.spark, staged).write_text(INDEX_FILE, json.dumps(index))
 
-        self.folder.publish(commit, write)
+        self.folder.publish(_name(commit), write)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        others = [name for name in self._fields.names if name not in self.keys]
+        values = (self.merge[name](name) if name in self.merge else F.max_by(name, "_commit") for name in others)
+        combined = rows.groupBy(*self.keys).agg(*(value.alias(name) for name, value in zip(others, values)))
+        return combined.select(*self._fields.names)
+
+    def _latest(self) -> int:
+        """The number of the last commit, or 0. Numbers have no gaps, so a few look-ups find it without a listing."""
+
+        def missing(commit: int) -> bool:
+            return not (self.folder / _name(commit)).exists()
+
+        beyond = 1
+        while not missing(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(beyond), True, beyond // 2 + 1, key=missing) - 1
+
+    def _index(self, commit: int) -> dict:
+        if not commit:
+            return {"runs": [], "batches": []}
+        return json.loads((self.folder / _name(commit)).read_text(INDEX_FILE))
+
+    def _read(self, runs: Sequence[Sequence[int]]) -> DataFrame:
+        stored = StructType(list(self._fields)).add("_commit", "integer")
+        return self.folder.spark.read.schema(stored).parquet(*(self._rows(commit) for commit, _ in runs))
+
+    def _rows(self, commit: int) -> str:
+        return (self.folder / _name(commit) / "rows").path
 
     @property
-    def _label(self) -> Column:
-        return self.partition.cast("string")
+    def _fields(self) -> StructType:
+        return (StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema).toNullable()
+
 
-    def _index(self) -> dict[str, str]:
-        commits = self.folder.children()
-        return json.loads((self.folder / commits[-1]).read_text(INDEX_FILE)) if commits else {}
+def _name(commit: int) -> str:
+    return f"commit-{commit:010d}"
 
-    def _read(self, places: Iterable[str]) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).parquet(*((self.folder / place).path for place in places))
+
+def _with_number(ranges: Sequence[Sequence[int]], number: int) -> list[list[int]]:
+    """Add a new number to a set that is kept as its runs of consecutive numbers."""
+    joined = []
+    for first, last in sorted([*map(list, ranges), [number, number]]):
+        if joined and joined[-1][1] == first - 1:
+            joined[-1][1] = last
+        else:
+            joined.append([first, last])
+    return joined

@@ -17,20 +17,20 @@ class StoredPanel:
     """Daily demand per warehouse, to which new and late lines are added without a rebuild.
 
     Totals are stored unrounded and rounded on reading, so the panel always equals one built from all lines at once.
-    A batch rewrites the periods of ``partition_unit`` (``week``, ``month``, ``quarter`` or ``year``) that it touches.
+    A batch writes only the days that it changes.
     """
 
-    def __init__(self, folder: Folder, years: tuple[int, int] = YEARS, partition_unit: str = "quarter") -> None:
+    def __init__(self, folder: Folder, years: tuple[int, int] = YEARS) -> None:
         self.years = years
-        self.table = StoredTable(folder, SCHEMA, ("warehouse", "date"), F.trunc("date", partition_unit))
+        merge = {"total": F.sum, "n_lines": F.sum, "first_batch": F.min, "last_batch": F.max}
+        self.table = StoredTable(folder, SCHEMA, ("date", "warehouse"), merge)
 
     def add(self, raw_lines: DataFrame, batch_id: int) -> None:
         """Add a numbered batch of raw order lines. Adding the same number again changes nothing."""
         days = kept_orders(raw_lines, self.years).groupBy(*self.table.keys)
         changes = days.agg(F.sum("order_demand").alias("total"), F.count("*").alias("n_lines"))
         changes = changes.withColumns({"first_batch": F.lit(batch_id), "last_batch": F.lit(batch_id)})
-        combine = {"total": F.sum, "n_lines": F.sum, "first_batch": F.min, "last_batch": F.max}
-        self.table.upsert(changes, batch_id, [how(name).alias(name) for name, how in combine.items()])
+        self.table.upsert(changes, batch_id)
 
     def read(self) -> DataFrame:
         """The panel, with each day's ``n_lines`` and the first and last batch that added to it."""

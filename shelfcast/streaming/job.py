@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelfcast.operators.joins import join_on
 from shelfcast.sources.folders import Folder
+from shelfcast.sources.upserts import StoredTable
 
 
 @dataclass(frozen=True)
@@ -51,6 +54,33 @@ class StreamJob:
             batch.unpersist()
 
 
+def once_each(
+    apply: Callable[[DataFrame, Column, int], None], day: str, keys: Sequence[str], folder: Folder
+) -> Callable[[DataFrame, int], None]:
+    """Hand ``apply`` only the records of a micro-batch that no earlier one had, and a condition for the batch's days.
+
+    Records with the same ``day`` and ``keys`` are copies. Those already taken lie in a table in ``folder`` rather than
+    in the stream's state, and a batch reads only its own days of it. So nothing is ever too late to be told from a
+    copy, and a flood of copies is merged in the tasks that read it.
+    """
+
+    def apply_to_new(batch: DataFrame, batch_id: int) -> None:
+        identity = [day, *keys]
+        schema = batch.select(*identity, F.lit(0).cast("long").alias("batch")).schema
+        taken = StoredTable(folder, schema, identity)
+        days = batch.select(F.unix_date(day)).distinct().collect()
+        on_these_days = F.col(day).isin([F.date_from_unix_date(F.lit(number)) for (number,) in days])
+        earlier = taken.read().where(on_these_days & (F.col("batch") < batch_id))
+        new = join_on(batch.dropDuplicates(identity), earlier, identity, "anti").persist()
+        try:
+            apply(new, on_these_days, batch_id)
+            taken.upsert(new.withColumn("batch", F.lit(batch_id)), batch_id)
+        finally:
+            new.unpersist()
+
+    return apply_to_new
+
+
 def set_aside(rows: DataFrame, folder: Folder, batch_id: int) -> None:
     """Add a micro-batch's rejected rows to a Parquet table partitioned by ``batch``, unless they are there already."""
     if not rows.isEmpty():

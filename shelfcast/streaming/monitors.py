@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import period_start
-from shelfcast.functions.errors import FAILED, PASSED, error_metrics
+from shelfcast.functions.errors import FAILED, PASSED
 from shelfcast.operators.accuracy import with_verdicts
+from shelfcast.operators.columns import named
 from shelfcast.operators.joins import join_on
 from shelfcast.operators.orders import daily_panel, kept_orders
 from shelfcast.operators.records import finite_reports
@@ -15,7 +16,7 @@ from shelfcast.operators.splits import time_span
 from shelfcast.series import Series
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.upserts import StoredTable
-from shelfcast.streaming.job import StreamJob, thin_copies
+from shelfcast.streaming.job import StreamJob, once_each
 
 ALERT_SCHEMA = "warehouse string, date date, daily_demand double, fence double, excess double"
 
@@ -25,28 +26,35 @@ def accuracy_monitor_job(
 ) -> StreamJob:
     """Keep ``report`` current: per source and week, how the ``predicted`` values of ``forecasts`` fared.
 
-    A report counts once, however late it or its copies come. The stream remembers only the series and days that have
-    a forecast, so its state never outgrows that table, which should be a stored one as every micro-batch reads it.
+    A report counts once, however late it or its copies come, and the stream keeps no state. A micro-batch reads only
+    the forecasts for its own days, so they should be a stored table that is sorted or partitioned by time.
     """
-    time, point = F.col(series.time), series.by(series.time)
+    time, verdict, error = F.col(series.time), F.col("verdict"), F.col("observed") - F.col("predicted")
     reports = finite_reports(reports, series).where(time.between(*time_span(forecasts, series.time)))
-    observed = thin_copies(reports.select(*series.point, F.col(series.value).alias("observed")))
-    scored = point.join(observed, forecasts, "inner").dropDuplicates([*series.point, source])
-
-    verdict = F.col("verdict")
-    weekly = (
-        with_verdicts(scored)
-        .groupBy(source, period_start(time, "week").alias("week_start"))
-        .agg(
-            F.count("*").alias("n"),
-            F.count_if(verdict == PASSED).alias("n_passed"),
-            F.count_if(verdict == FAILED).alias("n_failed"),
-            F.count_if(F.col("observed") == 0).alias("n_zero"),
-            *error_metrics(F.col("observed"), F.col("predicted"), "mae", "rmse"),
-        )
-    )
-    report = StoredTable(folder / "report", weekly.schema, (source, "week_start"), F.year("week_start"))
-    return StreamJob(weekly, report.upsert, report.read, folder)
+    observed = reports.select(*series.point, F.col(series.value).alias("observed"))
+    counts = {
+        "n": F.count("*"),
+        "n_passed": F.count_if(verdict == PASSED),
+        "n_failed": F.count_if(verdict == FAILED),
+        "n_zero": F.count_if(F.col("observed") == 0),
+    }
+    sums = {**counts, "absolute": F.sum(F.abs(error)), "squared": F.sum(error * error)}
+
+    def weekly(new: DataFrame, due: DataFrame) -> DataFrame:
+        scored = with_verdicts(series.by(series.time).join(new, due, "inner"))
+        return scored.groupBy(source, period_start(time, "week").alias("week_start")).agg(*named(sums))
+
+    schema = weekly(observed, forecasts).schema
+    report = StoredTable(folder / "report", schema, ("week_start", source), dict.fromkeys(sums, F.sum))
+
+    def apply(new: DataFrame, on_these_days: Column, batch_id: int) -> None:
+        report.upsert(weekly(new, forecasts.where(on_these_days)), batch_id)
+
+    def read() -> DataFrame:
+        errors = {"mae": F.col("absolute") / F.col("n"), "rmse": F.sqrt(F.col("squared") / F.col("n"))}
+        return report.read().select(source, "week_start", *counts, *named(errors))
+
+    return StreamJob(observed, once_each(apply, series.time, series.keys, folder / "taken"), read, folder)
 
 
 def spike_alerts_job(raw_lines: DataFrame, fences: DataFrame, year: int, folder: Folder) -> StreamJob:
@@ -55,7 +63,7 @@ def spike_alerts_job(raw_lines: DataFrame, fences: DataFrame, year: int, folder:
     The stream holds one running total per warehouse and day of that year. Totals only grow, so a later line can
     raise or update an alert but never withdraw one.
     """
-    alerts = StoredTable(folder / "alerts", ALERT_SCHEMA, ("warehouse", "date"), F.trunc("date", "quarter"))
+    alerts = StoredTable(folder / "alerts", ALERT_SCHEMA, ("date", "warehouse"))
 
     def apply(changed_days: DataFrame, batch_id: int) -> None:
         excess = F.col("daily_demand") - F.col("fence")

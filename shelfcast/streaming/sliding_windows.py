@@ -2,47 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import epoch_seconds
 from shelfcast.functions.periods import shift
 from shelfcast.operators.records import placed_orders
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.upserts import StoredTable
-from shelfcast.streaming.job import StreamJob, set_aside, thin_copies
+from shelfcast.streaming.job import StreamJob, once_each, set_aside
 
 SCHEMA = "warehouse string, window_start timestamp_ntz, window_end timestamp_ntz, n_orders bigint, demand bigint"
 
 
 def sliding_demand_job(
-    feed: DataFrame,
-    folder: Folder,
-    length: str = "45 minutes",
-    slide: str = "15 minutes",
-    lateness: str = "24 hours",
-    disorder: str = "1 hour",
+    feed: DataFrame, folder: Folder, length: str = "45 minutes", slide: str = "15 minutes", lateness: str = "24 hours"
 ) -> StreamJob:
     """Keep ``windows`` current, and put events that arrived more than ``lateness`` after their order in ``too_late``.
 
-    The feed comes in order of ``received_at``, give or take ``disorder``. The watermark is on that column, not on
-    ``ordered_at``, so a sender with a wrong clock cannot make the stream drop other senders' events. A redelivery
-    carries its first ``received_at``: it is either still remembered or behind the watermark, and is dropped both ways.
+    Every event ends up in one of the two exactly once, whatever the order of the files and however wrong a clock is.
+    A redelivery carries its first ``received_at``, so it is looked for among the events of that day only.
     """
-    keys = ("warehouse", "window_start", "window_end")
-    windows = StoredTable(folder / "windows", SCHEMA, keys, F.trunc(F.col("window_start").cast("date"), "week"))
-    events = thin_copies(placed_orders(feed).select("event_id", "warehouse", "ordered_at", "quantity", "received_at"))
-    # A watermark starts at 1970, so a placeholder time that is no later must be moved past it to count.
-    arrival = F.greatest(epoch_seconds(F.col("received_at")), F.lit(1))
-    events = events.withColumn("_arrival", F.timestamp_seconds(arrival))
-    events = events.withWatermark("_arrival", disorder).dropDuplicates(["event_id", "_arrival"]).drop("_arrival")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    keys = ("window_start", "window_end", "warehouse")
+    windows = StoredTable(folder / "windows", SCHEMA, keys, {"n_orders": F.sum, "demand": F.sum})
+    events = placed_orders(feed).select("event_id", "warehouse", "ordered_at", "quantity", "received_at")
+
+    def apply(new: DataFrame, _: Column, batch_id: int) -> None:
         too_late = F.col("received_at") > shift(F.col("ordered_at"), lateness)
-        totals = batch.where(~too_late).groupBy("warehouse", F.window("ordered_at", length, slide))
+        totals = new.where(~too_late).groupBy("warehouse", F.window("ordered_at", length, slide))
         totals = totals.agg(F.count("*").alias("n_orders"), F.sum("quantity").alias("demand"))
         totals = totals.withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        windows.upsert(totals.drop("window"), batch_id, [F.sum(name).alias(name) for name in ("n_orders", "demand")])
-        set_aside(batch.where(too_late), folder / "too_late", batch_id)
+        windows.upsert(totals, batch_id)
+        set_aside(new.where(too_late).select(*events.columns), folder / "too_late", batch_id)
 
-    return StreamJob(events, apply, windows.read, folder)
+    dated = events.withColumn("received_on", F.col("received_at").cast("date"))
+    return StreamJob(dated, once_each(apply, "received_on", ["event_id"], folder / "taken"), windows.read, folder)

@@ -58,12 +58,10 @@ class Level(NamedTuple):
         )
 
 
-def smoothed_level_job(
-    reports: DataFrame, series: Series, folder: Folder, decay: float = 0.9, buckets: int = 8
-) -> StreamJob:
+def smoothed_level_job(reports: DataFrame, series: Series, folder: Folder, decay: float = 0.9) -> StreamJob:
     """Keep ``forecasts`` current: each series' mean, with a day's weight falling by ``decay`` per day of its age.
 
-    The table is spread over ``buckets`` partitions by series; a micro-batch rewrites those that it touches.
+    A micro-batch writes one row for each series that it has a report of.
     """
     ship_code_with_tasks()
     keys = list(series.keys)
@@ -82,5 +80,5 @@ def smoothed_level_job(
     groups = thin_copies(rows).groupBy(*keys)
     levels = groups.applyInPandasWithState(update, schema, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
     levels = levels.select(*keys, "n_obs", F.date_from_unix_date("last_day").alias("last_date"), "next_forecast")
-    forecasts = StoredTable(folder / "forecasts", levels.schema, keys, F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+    forecasts = StoredTable(folder / "forecasts", levels.schema, keys)
     return StreamJob(levels, forecasts.upsert, forecasts.read, folder)

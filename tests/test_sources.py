@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,13 +10,20 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfcast.operators.orders import ORDER_COLUMNS
-from shelfcast.plans.order_intake import clean_orders_export, daily_demand, ingest_order_csv, order_quality_report
+from shelfcast.plans.live_tables import stream_daily_demand
+from shelfcast.plans.order_intake import (
+    clean_orders_export,
+    daily_demand,
+    ingest_order_csv,
+    order_quality_report,
+    union_order_history,
+)
 from shelfcast.sources.csv_files import ORDER_HEADER
 from shelfcast.sources.folders import Folder, materialize, shared_folder
 from shelfcast.sources.outputs import Outputs
 from shelfcast.sources.tables import read_table
 from shelfcast.sources.upserts import StoredTable
-from tests.support import rows, table
+from tests.support import rows, table, write_tables
 
 # Made-up text of the characters that CSV readers and writers get wrong.
 AWKWARD_TEXT = st.none() | st.text(' ,"\\\r\n\t#NAé\U0001f4e6', max_size=6)
@@ -37,6 +45,22 @@ def test_a_failed_write_leaves_the_earlier_output_whole(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "numbers")).count() == 3
 
 
+def test_a_stop_between_the_renames_leaves_the_earlier_output_readable(spark, tmp_path, monkeypatch):
+    outputs, move = Outputs(spark, tmp_path), Folder._move_to
+
+    def stop_before_the_last(source, target):
+        if "_staging" in source.path:
+            raise OSError("stopped")
+        move(source, target)
+
+    outputs.table("numbers", spark.range(2))
+    outputs.table("numbers", spark.range(3))
+    monkeypatch.setattr(Folder, "_move_to", stop_before_the_last)
+    with pytest.raises(OSError, match="stopped"):
+        outputs.table("numbers", spark.range(9))
+    assert outputs.read("numbers").count() == 3
+
+
 def test_publishing_deletes_nothing(spark, tmp_path):
     (tmp_path / "numbers").mkdir()
     (tmp_path / "numbers" / "notes.txt").write_text("keep")
@@ -82,6 +106,18 @@ def test_delivered_files_are_typed_and_malformed_lines_quarantined(spark, tmp_pa
     assert (Path(source).name, line) == ("monday.csv", "too,short")
 
 
+def test_a_line_of_any_width_is_only_a_bad_line(spark, tmp_path):
+    # Made-up junk, and a good line with a very long quoted field.
+    junk = ["x," * 100_000, '"x",' * 100_000, '"' * 100_001]
+    good = 'Whse_A,P1,"' + '"",' * 50_000 + '",2016/1/4,3'
+    data_dir = write_tables(tmp_path / "data", order_csv_lines=[(1, *line) for line in enumerate([good, *junk])])
+    bad_lines = [(line,) for line in sorted(junk)]
+    assert rows(ingest_order_csv(spark, data_dir), "bad_line") == [(None,), *bad_lines]
+    assert rows(union_order_history(spark, data_dir), "order_demand") == [(3,)]
+    assert rows(stream_daily_demand(spark, data_dir, tmp_path / "out"), "daily_demand") == [(3,)]
+    assert rows(spark.read.parquet(str(tmp_path / "out" / "quarantine")), "bad_line") == bad_lines
+
+
 def test_dropped_lines_are_quarantined_unchanged(spark, odd_dir, tmp_path):
     report = order_quality_report(spark, odd_dir, tmp_path)
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
@@ -94,16 +130,17 @@ class TestStoredTable:
 
     @pytest.fixture
     def stock(self, spark, tmp_path):
-        return StoredTable(Folder(spark, str(tmp_path)), self.SCHEMA, ("name", "shelf"), F.col("shelf"))
+        return StoredTable(Folder(spark, str(tmp_path)), self.SCHEMA, ("name", "shelf"), {"units": F.sum})
 
     def add(self, spark, stock, changes, batch_id):
-        stock.upsert(table(spark, changes, self.SCHEMA), batch_id, [F.sum("units").alias("units")])
+        stock.upsert(table(spark, changes, self.SCHEMA), batch_id)
 
     def test_starts_empty_and_ignores_empty_batches(self, spark, stock):
         self.add(spark, stock, [], 0)
         assert stock.read().columns == ["name", "shelf", "units"] and stock.read().isEmpty()
 
     def test_replaces_rows_by_key_null_included(self, spark, stock):
+        stock = replace(stock, merge={})
         stock.upsert(table(spark, [(None, 1, 5), ("a", 1, 6)], self.SCHEMA), 0)
         stock.upsert(table(spark, [(None, 1, 7), ("b", 2, 8)], self.SCHEMA), 1)
         assert rows(stock.read()) == [(None, 1, 7), ("a", 1, 6), ("b", 2, 8)]
@@ -113,12 +150,14 @@ class TestStoredTable:
             self.add(spark, stock, [("a", 1, batch_id)], batch_id)
         assert rows(stock.read()) == [("a", 1, 12)]
 
-    def test_rewrites_only_touched_partitions(self, spark, stock):
-        self.add(spark, stock, [("a", 1, 1), ("a", 2, 1)], 0)
-        before = set(stock.read().inputFiles())
-        self.add(spark, stock, [("b", 2, 1)], 1)
-        assert [Path(file).parent.name for file in before & set(stock.read().inputFiles())] == ["part=1"]
-        assert [Path(folder).name for folder in stock.superseded()] == ["part=2"]
+    def test_writes_follow_the_changes_and_not_the_table(self, spark, stock, tmp_path):
+        self.add(spark, stock, [("a", shelf, 1) for shelf in range(2000)], 0)
+        for batch_id in range(1, 15):
+            self.add(spark, stock, [("a", batch_id % 5, 1)], batch_id)
+        assert spark.read.parquet(f"{tmp_path}/commit-*/rows").count() < 2000 + 3 * 14
+        assert rows(stock.read().where("shelf < 6"), "units") == [(1,), (3,), (4,), (4,), (4,), (4,)]
+        live = {str(Path(file.removeprefix("file://")).parent) for file in stock.read().inputFiles()}
+        assert len(live) <= 8 and len(live | set(stock.superseded())) == len(live) + len(stock.superseded()) == 15
 
     def test_a_stop_before_the_commit_loses_and_doubles_nothing(self, spark, stock, monkeypatch):
         def stop(*arguments):

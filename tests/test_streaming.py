@@ -12,10 +12,11 @@ from shelfcast.plans import live_tables
 from shelfcast.plans.definitions import sql_definitions
 from shelfcast.sources.csv_files import stream_order_files
 from shelfcast.sources.folders import Folder
+from shelfcast.sources.tables import SCHEMAS
 from shelfcast.streaming.daily_panel import daily_demand_job
 from shelfcast.streaming.job import StreamJob, thin_copies
 from shelfcast.streaming.smoothed_level import Level
-from tests.support import assert_same_rows, plan_of, rows, run_sql, write_tables
+from tests.support import arrow_table, assert_same_rows, day, plan_of, rows, run_sql, write_tables
 
 DEFINITIONS = sql_definitions()
 
@@ -129,6 +130,32 @@ def test_wrong_clocks_cost_no_events(spark, tmp_path):
     assert_final(live_tables.stream_sliding_demand(spark, data_dir), data_dir, "stream_sliding_demand")
 
 
+def test_a_delayed_file_counts_once_even_after_a_far_future_arrival(spark, tmp_path):
+    landing, noon, future = tmp_path / "landing", datetime(2016, 12, 5, 12), datetime(2099, 1, 1)
+    landing.mkdir()
+    first = [(1, "A", noon, 1, None, noon), (2, "A", noon, 10, None, future)]
+    for number, events in enumerate([first, [(3, "A", noon, 100, None, noon), *first]]):
+        pq.write_table(arrow_table(events, SCHEMAS["order_feed"]), landing / f"{number}.parquet")
+        windows = live_tables.stream_sliding_demand(spark, "", tmp_path / "out", str(landing))
+    assert rows(windows, "n_orders", "demand") == [(2, 101)] * 3
+    assert rows(spark.read.parquet(str(tmp_path / "out" / "too_late")), "event_id") == [(2,)]
+
+
+def test_a_batch_writes_only_the_rows_that_it_changes(spark, small_dir, tmp_path):
+    panel = live_tables.daily_demand_upsert(spark, small_dir, tmp_path)
+    written = spark.read.parquet(str(max(tmp_path.glob("panel/commit-*/rows"))))
+    assert written.count() == panel.where("last_batch = 4").count() > 0
+
+    reports = tmp_path / "sku_demand.parquet"
+    reports.mkdir()
+    for number, skus in enumerate([range(300), [7]]):
+        new = [(sku, day(number), 1.0) for sku in skus]
+        pq.write_table(arrow_table(new, SCHEMAS["sku_demand"]), reports / f"{number}.parquet")
+        forecasts = live_tables.stream_smoothed_level(spark, tmp_path, tmp_path / "out")
+    assert forecasts.count() == 300
+    assert rows(spark.read.parquet(str(max(tmp_path.glob("out/forecasts/commit-*/rows")))), "sku_id") == [(7,)]
+
+
 def test_a_flood_of_copies_is_thinned_without_a_shuffle(spark):
     flood = spark.range(100_000).selectExpr("if(id < 50, id, null) AS event_id", "'A' AS warehouse")
     thinned = thin_copies(flood)
