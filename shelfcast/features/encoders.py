@@ -6,10 +6,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from shelfcast.features.stage import Stage
+from shelfcast.features.steps import NO_PREDICTOR
 from shelfcast.operators.columns import named
 from shelfcast.operators.joins import salted_join
 from shelfcast.operators.ranking import level_codes
@@ -22,6 +25,8 @@ NOTHING = (0.0, 0.0)
 
 # The scale of a series that is always zero; anything positive keeps ratios defined.
 SMALLEST_SCALE = 1e-9
+# Days of the month are pooled in runs of this many; a single one has too few rows to tell a peak from noise.
+DAYS_PER_PART = 4
 
 
 @dataclass(eq=False)
@@ -33,37 +38,86 @@ class DummyEncoder(Stage, Estimator):
     def _fit(self, training: DataFrame) -> DummyModel:
         levels = materialize(level_codes(training, self.columns), "levels")
         widths = dict(levels.groupBy("column_name").agg(F.max("code")).collect())
-        return DummyModel(self.columns, [widths.get(column, 0) for column in self.columns], levels)
+        widths = [widths.get(column, 0) for column in self.columns]
+        # MLlib learns only each vector's length, from the place after its last indicator, which stands for none.
+        nones = {f"_{column}_place": max(width, 1) for column, width in zip(self.columns, widths)}
+        vectors = OneHotEncoder(inputCols=list(nones), outputCols=[f"{column}_indicators" for column in self.columns])
+        lengths = training.sparkSession.range(1, numPartitions=1).select(*named(nones))
+        return DummyModel(self.columns, widths, levels, vectors.fit(lengths))
 
 
 @dataclass(eq=False)
 class DummyModel(Stage, Model):
     """Adds the indicators in sparse form, so a row's size doesn't grow with the number of levels.
 
-    Indicators are numbered from 0 across all columns, and ``width`` is their number. ``<column>_slot`` names the one
-    that is 1; it is null for the first level, for null and for a value that training lacked.
+    ``<column>_indicators`` is the 0/1 vector that a model learns from. For export, indicators are also numbered from 0
+    across all columns, and ``width`` is their number. ``<column>_slot`` names the one that is 1; it is null for the
+    first level, for null and for a value that training lacked.
     """
 
     columns: Sequence[str]
     widths: Sequence[int]
     levels: DataFrame
+    vectors: OneHotEncoderModel
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        encoded, first_slot = frame, 0
-        for column, width in zip(self.columns, self.widths):
-            slot = F.when(F.col("code") > 0, F.col("code") - 1 + first_slot).cast("int").alias(f"{column}_slot")
-            slots = self.levels.where(F.col("column_name") == column).select(F.col("level").alias(column), slot, "n")
-            encoded = salted_join(encoded, slots, [column], "n")
+        encoded, slots, first_slot = frame, [], 0
+        for column, width, place in zip(self.columns, self.widths, self.vectors.getInputCols()):
+            learned = {column: F.col("level"), place: F.when(F.col("code") > 0, F.col("code") - 1)}
+            places = self.levels.where(F.col("column_name") == column).select(*named(learned), "n")
+            encoded = salted_join(encoded, places, [column], "n").fillna({place: max(width, 1)})
+            slot = F.when(F.col(place) < width, F.col(place) + first_slot).cast("int")
+            slots.append(slot.alias(f"{column}_slot", metadata=NO_PREDICTOR))
             first_slot += width
-        return encoded.withColumn("width", F.lit(first_slot))
+        total = F.lit(first_slot).alias("width", metadata=NO_PREDICTOR)
+        return self.vectors.transform(encoded).select(*frame.columns, *slots, total, *self.vectors.getOutputCols())
+
+
+@dataclass(eq=False)
+class LevelEncoder(Stage, Estimator):
+    """Describe each level of some text columns by the ``target`` in its rows, which suits any number of levels.
+
+    Null is a level too. A mean, on a logarithmic scale, is pulled towards that of all rows as if by ``prior_rows``.
+    """
+
+    columns: Sequence[str]
+    target: str
+    prior_rows: float = 20.0
+
+    def _fit(self, training: DataFrame) -> LevelModel:
+        values = training.where(F.col(self.target).isNotNull()).select(*self.columns, F.asinh(self.target).alias("_y"))
+        levels = values.unpivot("_y", list(self.columns), "column_name", "level").groupBy("column_name", "level")
+        levels = materialize(levels.agg(F.count("*").alias("n"), F.sum("_y").alias("total")), "levels")
+        (overall,) = levels.agg(F.zeroifnull(F.sum("total") / F.sum("n"))).first()
+        return LevelModel(self, levels, overall)
+
+
+@dataclass(eq=False)
+class LevelModel(Stage, Model):
+    """Adds ``<column>_rows``, a level's training rows, and its ``<column>_effect``, the overall one if it has none."""
+
+    spec: LevelEncoder
+    levels: DataFrame
+    overall: float
+
+    def _transform(self, frame: DataFrame) -> DataFrame:
+        prior = self.spec.prior_rows
+        effect = ((F.col("total") + prior * self.overall) / (F.col("n") + prior)).cast("float")
+        for column in self.spec.columns:
+            learned = {column: F.col("level"), f"{column}_rows": F.col("n"), f"{column}_effect": effect}
+            levels = self.levels.where(F.col("column_name") == column).select(*named(learned), "n")
+            frame = salted_join(frame, levels, [column], "n")
+            frame = frame.fillna({f"{column}_rows": 0, f"{column}_effect": self.overall})
+        return frame
 
 
 @dataclass(eq=False)
 class SeriesEncoder(Stage, Estimator):
     """Describe each series by its own training values, so that one model can serve series of very different sizes.
 
-    It learns how large a series' values are on each weekday, then a factor for each month, then one for each year.
-    Each is pulled towards "no difference" as if by that many prior rows, which keeps thin series from memorizing noise.
+    It learns how large a series' values are on each weekday, then factors for the hour, the month, the year and the
+    part of the month. Each is pulled towards "no difference" as if by that many prior rows, which keeps thin series
+    from memorizing noise.
 
     ``samples`` may name an array column that lists the training sets, numbered from 0, that each row belongs to, such
     as folds. Each set is then learned on its own, and the model repeats a row for each, with the number in that column.
@@ -74,6 +128,18 @@ class SeriesEncoder(Stage, Estimator):
     weekday_prior_rows: float = 10.0
     factor_prior_rows: float = 30.0
 
+    @property
+    def calendar(self) -> dict[str, Column]:
+        """The periods that a row lies in."""
+        time = F.col(self.series.time)
+        return {
+            "_weekday": F.dayofweek(time),
+            "_hour": F.hour(time.cast("timestamp_ntz")),
+            "_month": F.month(time),
+            "_year": F.year(time),
+            "_part": (F.dayofmonth(time) / DAYS_PER_PART).cast("int"),
+        }
+
     def per_sample(self, rows: DataFrame) -> DataFrame:
         """Each row once per training set that it belongs to, numbered in ``_sample_no``."""
         return rows.withColumn("_sample_no", F.explode(self.samples) if self.samples else F.lit(0))
@@ -88,19 +154,27 @@ class SeriesEncoder(Stage, Estimator):
     def _profiles(self, training: DataFrame) -> DataFrame:
         time, value = self.series.time, F.col(self.series.value)
         rows = self.per_sample(self.series.gather(training.where(value.isNotNull())))
-        calendar = {"_weekday": F.dayofweek(time), "_month": F.month(time), "_year": F.year(time)}
         totals = {"_n": F.count(value), "_signed": F.sum(value), "_absolute": F.sum(F.abs(value))}
-        cells = self._with_weekday_sizes(rows.groupBy(*self._keys, *named(calendar)).agg(*named(totals)))
-
-        expected = F.col("_n") * F.col("_on_weekday.size")
-        cells = cells.withColumn("_in_month", self._factor(expected, "_month", "_year"))
-        cells = cells.withColumn("_in_year", self._factor(expected * F.col("_in_month"), "_year", "_month"))
+        cells = self._with_weekday_sizes(rows.groupBy(*self._keys, *named(self.calendar)).agg(*named(totals)))
+
+        expected, daily = F.col("_n") * F.col("_on_weekday.size"), training.schema[time].dataType == DateType()
+        for period in ("_hour", "_month", "_year"):
+            factor = 1 + self._excess(F.col("_absolute") - expected, expected, period)
+            cells = cells.withColumn(f"_in{period}", F.lit(1.0) if daily and period == "_hour" else factor)
+            expected *= F.col(f"_in{period}")
+        in_part = {
+            "factor": 1 + self._excess(F.col("_absolute") - expected, expected, "_part"),
+            "shift": self._excess(F.col("_signed") - expected * F.col("_on_weekday.sign"), expected, "_part"),
+        }
+        cells = cells.withColumn("_in_part", F.struct(*named(in_part)))
         profile = {
             "scale": F.first("_scale"),
             "sign": F.first(F.col("_mean") / F.col("_scale")),
             "weekdays": F.map_from_entries(F.collect_set(F.struct("_weekday", "_on_weekday"))),
+            "hours": F.map_from_entries(F.collect_set(F.struct("_hour", "_in_hour"))),
             "months": F.map_from_entries(F.collect_set(F.struct("_month", "_in_month"))),
             "years": F.map_from_entries(F.collect_set(F.struct("_year", "_in_year"))),
+            "parts": F.map_from_entries(F.collect_set(F.struct("_part", "_in_part"))),
             "last_year": F.max("_year"),
         }
         return cells.groupBy(*self._keys).agg(F.struct(*named(profile)).alias("_profile"))
@@ -119,13 +193,12 @@ class SeriesEncoder(Stage, Estimator):
         }
         return cells.withColumns(overall).withColumn("_on_weekday", F.struct(*named(on_weekday)))
 
-    def _factor(self, expected: Column, period: str, other: str) -> Column:
-        """A period's total over what its days lead one to expect, so that its mix of days doesn't matter."""
-        # A fixed order of summing makes the factor repeatable to the last digit.
-        ordered = Window.partitionBy(*self._keys, period).orderBy(other, "_weekday")
+    def _excess(self, left: Column, expected: Column, period: str) -> Column:
+        """What is ``left`` in a period as a share of what its days lead one to expect, whatever its mix of days."""
+        # A fixed order of summing makes the result repeatable to the last digit.
+        ordered = Window.partitionBy(*self._keys, period).orderBy(*(name for name in self.calendar if name != period))
         cells = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        prior = self.factor_prior_rows * F.col("_scale")
-        return (F.sum("_absolute").over(cells) + prior) / (F.sum(expected).over(cells) + prior)
+        return F.sum(left).over(cells) / (F.sum(expected).over(cells) + self.factor_prior_rows * F.col("_scale"))
 
     @property
     def _keys(self) -> tuple[str, ...]:
@@ -134,11 +207,12 @@ class SeriesEncoder(Stage, Estimator):
 
 @dataclass(eq=False)
 class SeriesEncoderModel(Stage, Model):
-    """Adds three columns. A series that training lacked gets its sample's ``typical`` scale and sign, and no seasons.
+    """Adds what is known of each row's series. One that training lacked gets the ``typical`` scale and no seasons.
 
-    ``series_baseline`` is the size of value to expect on the row's weekday, in its month and in its year, where the
-    future counts as the series' last year. ``series_size`` is the series' order of magnitude. ``series_sign``, in
-    tenths from -1 to 1, is the direction that its values take on that weekday: always 1 for demand, not for residuals.
+    ``series_baseline`` is the size of value that all factors lead one to expect, where the future counts as the
+    series' last year. The other columns let a model tell series apart: the logarithm of the level, the single
+    factors, the growth since the year before and what the row's part of the month adds. ``series_sign``, from -1 to
+    1, is the direction of the values on that weekday: always 1 for demand, but not for residuals.
     """
 
     spec: SeriesEncoder
@@ -151,17 +225,27 @@ class SeriesEncoderModel(Stage, Model):
         return SeriesEncoderModel(replace(self.spec, samples=None), profiles, self.typical[sample:][:1] or [NOTHING])
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        spec, time, sample = self.spec, self.spec.series.time, F.col("_sample_no")
+        spec, sample, calendar = self.spec, F.col("_sample_no"), self.spec.calendar
         profile = F.col("_profiles")[sample]
         typical = F.get(F.lit([list(numbers) for numbers in self.typical]), sample)
         scale = F.greatest(F.coalesce(profile["scale"], typical[0]), F.lit(SMALLEST_SCALE))
-        on_weekday, year = profile["weekdays"][F.dayofweek(time)], F.least(F.year(time), profile["last_year"])
-        in_month = F.coalesce(profile["months"][F.month(time)], F.lit(1.0))
+        on_weekday, year = profile["weekdays"][calendar["_weekday"]], F.least(calendar["_year"], profile["last_year"])
+        size = F.coalesce(on_weekday["size"], scale)
+        in_hour = F.coalesce(profile["hours"][calendar["_hour"]], F.lit(1.0))
+        in_month = F.coalesce(profile["months"][calendar["_month"]], F.lit(1.0))
         in_year = F.coalesce(profile["years"][year], F.lit(1.0))
-        columns = {
-            BASELINE: F.coalesce(on_weekday["size"], scale) * in_month * in_year,
-            "series_size": F.rint(F.log10(1 + scale)),
-            "series_sign": F.rint(10 * F.coalesce(on_weekday["sign"], profile["sign"], typical[1], F.lit(0.0))) / 10,
+        in_part = profile["parts"][calendar["_part"]]
+        features = {
+            "series_size": F.log10(1 + scale),
+            "series_sign": F.coalesce(on_weekday["sign"], profile["sign"], typical[1], F.lit(0.0)),
+            "series_on_weekday": size / scale,
+            "series_at_time": in_hour,
+            "series_in_month": in_month,
+            "series_growth": F.coalesce(F.try_divide(in_year, profile["years"][year - 1]), F.lit(1.0)),
+            "series_in_part": F.zeroifnull(in_part["shift"]),
         }
+        # Single precision keeps rounding noise from passing for a difference between rows.
+        columns = {BASELINE: size * in_hour * in_month * in_year * F.coalesce(in_part["factor"], F.lit(1.0))}
+        columns |= {name: feature.cast("float") for name, feature in features.items()}
         own = (sample.alias(name) if name == spec.samples else name for name in frame.columns)
         return spec.per_sample(spec.series.join(frame, self.profiles)).select(*own, *named(columns))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
@@ -16,6 +17,8 @@ from shelfcast.series import Series
 
 # Parts of the names of signature features that are constant or redundant in daily data.
 NEEDLESS_FOR_DAYS = ("am_pm", "hour", "minute", "second", "xts")
+# The metadata of a numeric column that is a name, not a quantity.
+NO_PREDICTOR = {"role": "unused"}
 
 
 @dataclass(eq=False)
@@ -87,9 +90,11 @@ class CalendarIndicatorsModel(Stage, Model):
 def column_roles(frame: DataFrame, series: Series, predictors: Sequence[str] | None = None) -> dict[str, str]:
     """The role of every column: ``key``, ``time``, ``target``, ``predictor`` or ``unused``.
 
-    The target is the series' value. Unless ``predictors`` lists them, they are all other numeric and boolean columns.
+    The target is the series' value. Unless ``predictors`` lists them, they are all other numeric, boolean and vector
+    columns. Text becomes a predictor through an encoder.
     """
-    numeric = [field.name for field in frame.schema if isinstance(field.dataType, (NumericType, BooleanType))]
+    fields = (field for field in frame.schema if field.metadata != NO_PREDICTOR)
+    numeric = [field.name for field in fields if isinstance(field.dataType, (NumericType, BooleanType, VectorUDT))]
     return {
         **dict.fromkeys(frame.columns, "unused"),
         **dict.fromkeys(numeric if predictors is None else predictors, "predictor"),

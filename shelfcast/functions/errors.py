@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ def verdict(pct_error: Column, tolerance: float = TOLERANCE_PCT) -> Column:
     return F.when(F.abs(pct_error) <= tolerance, PASSED).when(pct_error.isNotNull(), FAILED)
 
 
+def missing_last(number: float | None) -> float:
+    """A score or limit for comparing, with one that is missing or not a number beyond all others."""
+    return math.inf if number is None or math.isnan(number) else number
+
+
 def error_metrics(actual: Column, prediction: Column, *names: str) -> list[Column]:
     """Named aggregates over the rows that have both values.
 

@@ -20,7 +20,8 @@ def boosted_trees(trees: int = 10, depth: int = 3, step: float = 0.2, seed: int
 
 
 def random_forest(trees: int = 500, depth: int = 6, min_rows: int = 50, seed: int = SEED) -> RandomForestRegressor:
-    """A random forest in which every node keeps at least ``min_rows`` rows. All trees grow in the same passes."""
+    """A random forest that splits no node with fewer than ``min_rows`` rows. All trees grow in the same passes."""
+    per_child = (min_rows + 1) // 2
     return RandomForestRegressor(
-        numTrees=trees, maxDepth=depth, minInstancesPerNode=min_rows, featureSubsetStrategy="sqrt", seed=seed
+        numTrees=trees, maxDepth=depth, minInstancesPerNode=per_child, featureSubsetStrategy="onethird", seed=seed
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import map_together
-from shelfcast.functions.errors import error_metrics
+from shelfcast.functions.errors import error_metrics, missing_last
 from shelfcast.models.baselines import Baseline
 from shelfcast.models.workflow import Design
 from shelfcast.operators.columns import small_table, stack
@@ -98,5 +98,5 @@ def _with_choice(by_setting: list[Sequence[tuple]]) -> list[tuple]:
     """Flatten each setting's rows, which end in their RMSE, adding the setting, its mean RMSE and whether it won."""
     errors = ([row[-1] for row in rows if row[-1] is not None] for rows in by_setting)
     means = [fmean(known) if known else None for known in errors]
-    best = min(range(len(means)), key=lambda setting: means[setting] or 0.0)
+    best = min(range(len(means)), key=lambda setting: missing_last(means[setting]))
     return [(setting, *row, means[setting], setting == best) for setting, rows in enumerate(by_setting) for row in rows]

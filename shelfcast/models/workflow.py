@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import map_together
-from shelfcast.features.encoders import BASELINE, SeriesEncoder
+from shelfcast.features.encoders import BASELINE, LevelEncoder, SeriesEncoder
 from shelfcast.features.stage import Stage
-from shelfcast.features.steps import calendar_steps, column_roles
-from shelfcast.operators.columns import named
+from shelfcast.features.steps import TimeSignature, calendar_steps, column_roles
+from shelfcast.operators.columns import named, stack
 from shelfcast.series import Series
 from shelfcast.sources.folders import materialize
 
@@ -29,17 +29,18 @@ Steps = Sequence[Estimator | Transformer]
 SAMPLE = "_sample"
 COLUMNS = {"featuresCol": "features", "labelCol": "_label", "weightCol": "_weight", "predictionCol": "_multiple"}
 
-# The work of one training task, in matrix rows times the trees that grow side by side.
-WORK_PER_TASK = 400_000
+# A matrix is spread over the cluster's cores, and further if a task would hold more rows than this.
+ROWS_PER_TASK = 500_000
 
 
 @dataclass(eq=False)
 class Workflow(Stage, Estimator):
-    """Fit any MLlib regressor on a panel, after feature ``steps`` that default to the calendar features.
+    """Fit any MLlib regressor on a panel, after feature ``steps``, by default those of ``default_steps``.
 
     The series enters through ``SeriesEncoder``, and the regressor learns the value as a multiple of the series'
     baseline. Trees therefore need no split per series, and a series a hundred times larger than the rest is no harder
-    to fit. Unless ``predictors`` names them, all numeric columns are predictors, the panel's own included.
+    to fit. Unless ``predictors`` names them, all numeric columns are predictors, the panel's own included, and a null
+    counts as 0.
     """
 
     series: Series
@@ -71,12 +72,8 @@ Fits = Mapping[str, Sequence[WorkflowModel]]
 class Design:
     """A panel as a training matrix, for any number of regressors and for each of several ``samples`` of its rows.
 
-    Rows with equal predictors are merged into their weighted mean, which leaves a squared loss unchanged but for a
-    constant. With calendar features, a matrix thus has a few rows per day however many series there are. The panel is
-    read twice for all samples together, and the many passes that trees need run over the small matrices.
-
-    A sample is a condition on the rows, such as a fold. The series' encoding, which looks at the target, is learned
-    per sample; the ``steps`` are learned once, from all rows.
+    A sample is a condition on the rows, such as a fold, and its matrix has one row for each of them. The series'
+    encoding and any step that learns see only their own sample. All matrices are written in one pass.
     """
 
     def __init__(
@@ -87,44 +84,55 @@ class Design:
         predictors: Sequence[str] | None = None,
         samples: Sequence[Column] | None = None,
     ) -> None:
-        self.series = series
+        self.series, samples = series, samples or [F.lit(True)]
+        self._samples = range(len(samples))
         panel = panel.where(F.col(series.value).isNotNull())
-        memberships = [F.when(sample, no).otherwise(-1) for no, sample in enumerate(samples or [F.lit(True)])]
-        self._samples = range(len(memberships))
+        steps = list(default_steps(panel, series) if steps is None else steps)
+        self._learned = any(isinstance(step, Estimator) for step in steps)
+        if self._learned:
+            pipelines = map_together(panel.sparkSession, Pipeline(stages=steps).fit, map(panel.where, samples))
+            self._steps = [pipeline.stages for pipeline in pipelines]
+        else:
+            self._steps = [steps] * len(samples)
+
+        memberships = (F.when(sample, number).otherwise(-1) for number, sample in enumerate(samples))
         rows = panel.withColumn(SAMPLE, F.array_remove(F.array(*memberships), -1))
         self._encoder = SeriesEncoder(series, SAMPLE).fit(rows)
-        self._steps = Pipeline(stages=list(calendar_steps(series) if steps is None else steps)).fit(panel).stages
-
-        featured = PipelineModel([self._encoder, *self._steps]).transform(rows)
-        roles = column_roles(featured.drop(SAMPLE, BASELINE), series, predictors)
-        self.predictors = [name for name, role in roles.items() if role == "predictor"]
-        # Single-precision terms of similar size add up exactly in a double, whatever the order of the rows.
-        total, weight = (F.sum(F.col(name).cast("float")) for name in (series.value, BASELINE))
-        merged = {"_label": total / weight, "_weight": weight, "_rows": F.count("*")}
-        self._matrices = materialize(featured.groupBy(SAMPLE, *self.predictors).agg(*named(merged)), "matrices")
-        sizes = self._matrices.groupBy(SAMPLE).agg(F.count("*"), F.sum("_rows")).collect()
-        self._lengths = {sample: length for sample, length, _ in sizes}
-        self.training_rows = Counter({sample: count for sample, _, count in sizes})
-
-    def fit(self, regressors: Sequence[Estimator], seconds: float | None = None) -> list[list[WorkflowModel]]:
-        """Train every regressor on every sample side by side, or raise ``TimeoutError`` after ``seconds``.
-
-        A training row weighs as much as its baseline.
-        """
-        trees = max((each.getOrDefault("numTrees") for each in regressors if each.hasParam("numTrees")), default=1)
-        matrices = {sample: self._laid_out(sample, trees).persist() for sample in self._lengths}
-        steps = [[self._encoder.only(sample), *self._steps] for sample in self._samples]
+        self._predictors, matrices = {}, []
+        for numbers, featured in self._featured(rows):
+            roles = column_roles(featured.drop(SAMPLE, BASELINE), series, predictors)
+            names = [name for name, role in roles.items() if role == "predictor"]
+            self._predictors |= dict.fromkeys(numbers, names)
+            columns = {"_order": F.xxhash64(*series.point), "_label": F.col(series.value) / F.col(BASELINE)}
+            weight = F.col(BASELINE).alias("_weight")
+            matrices.append(_assemble(featured, names).select(SAMPLE, "features", *named(columns), weight))
+        self._matrices = materialize(stack(matrices).sortWithinPartitions(SAMPLE), "matrices")
+        self.training_rows = Counter(dict(self._matrices.groupBy(SAMPLE).count().collect()))
+
+    def matrix(self, sample: int) -> DataFrame:
+        """A sample's rows in a layout that follows from them and the number of cores, so seeded fits repeat."""
+        # The samples train side by side and share the cores.
+        cores = self._matrices.sparkSession.sparkContext.defaultParallelism / len(self._samples)
+        tasks = math.ceil(max(cores, self.training_rows[sample] / ROWS_PER_TASK, 2))
+        spread = self._matrices.where(F.col(SAMPLE) == sample).repartition(tasks, "_order")
+        return spread.sortWithinPartitions("_order").select("features", "_label", "_weight")
+
+    def fit(self, regressors: Sequence[Estimator]) -> list[list[WorkflowModel]]:
+        """Train every regressor on every sample side by side. A training row weighs as much as its baseline."""
+        matrices = {sample: self.matrix(sample).persist() for sample in self.training_rows}
+        steps = [[self._encoder.only(sample), *self._steps[sample]] for sample in self._samples]
 
         def train(regressor: Estimator, sample: int) -> WorkflowModel:
             if sample not in matrices:
                 log.warning("no training rows; the model will predict zero")
-                return WorkflowModel(self.series, steps[sample], self.predictors, None)
+                return WorkflowModel(self.series, steps[sample], self._predictors[sample], None)
             params = {regressor.getParam(name): column for name, column in COLUMNS.items() if regressor.hasParam(name)}
-            return WorkflowModel(self.series, steps[sample], self.predictors, regressor.fit(matrices[sample], params))
+            fitted = regressor.fit(matrices[sample], params)
+            return WorkflowModel(self.series, steps[sample], self._predictors[sample], fitted)
 
         try:
             pairs = product(regressors, self._samples)
-            models = iter(map_together(self._matrices.sparkSession, lambda pair: train(*pair), pairs, seconds))
+            models = iter(map_together(self._matrices.sparkSession, lambda pair: train(*pair), pairs))
             return [[next(models) for _ in self._samples] for _ in regressors]
         finally:
             for matrix in matrices.values():
@@ -135,31 +143,48 @@ class Design:
 
         ``models`` lists under each name the fits on sample 0, 1 and so on, and ``sample`` picks the one for a row.
         """
-        return _predict(rows, F.array(sample), [self._encoder, *self._steps], self.predictors, models)
+        scored = []
+        for numbers, featured in self._featured(_put_aside(rows, F.array(sample))):
+            chosen = {name: {no: fits[no] for no in numbers if no < len(fits)} for name, fits in models.items()}
+            scored.append(_predict(featured, self._predictors[numbers[0]], chosen))
+        return stack(scored)
+
+    def _featured(self, rows: DataFrame) -> list[tuple[Sequence[int], DataFrame]]:
+        """Groups of samples that share their steps, each with its rows after those steps."""
+        encoded = self._encoder.transform(rows)
+        if not self._learned:
+            return [(self._samples, PipelineModel(self._steps[0]).transform(encoded))]
+        own_rows = (encoded.where(F.col(SAMPLE) == number) for number in self._samples)
+        return [([number], PipelineModel(self._steps[number]).transform(own)) for number, own in enumerate(own_rows)]
 
-    def _laid_out(self, sample: int, trees: int) -> DataFrame:
-        """A matrix in a layout that follows from its content alone, which makes seeded fits repeatable."""
-        tasks = math.ceil(self._lengths[sample] * trees / WORK_PER_TASK)
-        matrix = self._matrices.where(F.col(SAMPLE) == sample)
-        spread = matrix.repartition(tasks, *self.predictors) if tasks > 1 else matrix.coalesce(1)
-        ordered = spread.sortWithinPartitions(*self.predictors)
-        return _assemble(ordered, self.predictors).select("features", "_label", "_weight")
+
+def default_steps(panel: DataFrame, series: Series) -> Steps:
+    """The calendar features, with the time of day for timestamps, and an encoding of any text beside the keys."""
+    types = dict(panel.dtypes)
+    texts = [name for name, kind in types.items() if kind == "string" and name not in series.keys]
+    calendar = calendar_steps(series) if types[series.time] == "date" else [TimeSignature(series.time)]
+    return [LevelEncoder(texts, series.value), *calendar] if texts else calendar
 
 
 def predict_all(rows: DataFrame, models: Mapping[str, WorkflowModel]) -> DataFrame:
     """Add one column of predictions per named model. All come from one sample of a ``Design`` and share features."""
-    shared, single = next(iter(models.values())), {name: [model] for name, model in models.items()}
-    return _predict(rows, F.lit(0), shared.steps, shared.predictors, single)
+    shared = next(iter(models.values()))
+    featured = PipelineModel(list(shared.steps)).transform(_put_aside(rows, F.lit(0)))
+    return _predict(featured, shared.predictors, {name: {0: model} for name, model in models.items()})
+
+
+def _put_aside(rows: DataFrame, sample: Column) -> DataFrame:
+    """Keep the rows' own columns in a struct, because feature steps may replace or drop columns of the same name."""
+    return rows.withColumns({"_row": F.struct(*rows.columns), SAMPLE: sample})
 
 
-def _predict(rows: DataFrame, sample: Column, steps: Steps, predictors: Sequence[str], models: Fits) -> DataFrame:
-    # The rows' own columns are put aside, because feature steps may replace or drop columns of the same name.
-    scored = PipelineModel(list(steps)).transform(rows.withColumns({"_row": F.struct(*rows.columns), SAMPLE: sample}))
-    scored = _assemble(scored, predictors).select("_row", SAMPLE, "features", BASELINE)
-    predictions = {}
+def _predict(
+    featured: DataFrame, predictors: Sequence[str], models: Mapping[str, Mapping[int, WorkflowModel]]
+) -> DataFrame:
+    scored, predictions = _assemble(featured, predictors).select("_row", SAMPLE, "features", BASELINE), {}
     for name, fits in models.items():
         multiples = []
-        for number, model in enumerate(fits):
+        for number, model in fits.items():
             if model.regressor:
                 column = f"_multiple_{len(predictions)}_{number}"
                 scored = model.regressor.transform(scored).withColumnRenamed("_multiple", column)
@@ -169,4 +194,5 @@ def _predict(rows: DataFrame, sample: Column, steps: Steps, predictors: Sequence
 
 
 def _assemble(rows: DataFrame, predictors: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(predictors), outputCol="features").transform(rows)
+    filled = rows.fillna(0, list(predictors)).fillna(False, list(predictors))
+    return VectorAssembler(inputCols=list(predictors), outputCol="features").transform(filled)

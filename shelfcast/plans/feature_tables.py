@@ -80,7 +80,8 @@ def dummy_features(spark: SparkSession, data_dir: str, output: str | None = None
     dummies = DummyEncoder(columns).fit(split.training(panel))
     Outputs(spark, output).model("dummies", dummies)
     rows = panel.select(*columns, "date", split.side.alias("side"), F.col("daily_demand").alias("demand"))
-    return dummies.transform(rows).withColumnRenamed("product_category_slot", "category_slot")
+    slots = dummies.transform(rows).drop(*dummies.vectors.getOutputCols())
+    return slots.withColumnRenamed("product_category_slot", "category_slot")
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,12 +38,15 @@ def test_dummies_drop_the_first_level_and_ignore_unseen_ones(spark):
         ("J", 1, None, 3),
         ("S", None, None, 3),
     ]
+    vectors = {row.site: [*row.site_indicators, *row.kind_indicators] for row in model.transform(later).collect()}
+    assert vectors == {"A": [0, 0, 0], "C": [1, 0, 1], "J": [0, 1, 0], "S": [0, 0, 0]}
 
 
 def test_saved_levels_encode_later_data(spark, odd_dir, tmp_path):
     encoded = dummy_features(spark, odd_dir, tmp_path)
     again = DummyModel.load(str(tmp_path / "dummies")).transform(encoded.select("warehouse", "product_category"))
-    assert rows(again) == rows(encoded, "warehouse", "product_category", "warehouse_slot", "category_slot", "width")
+    slots = again.drop("warehouse_indicators", "product_category_indicators")
+    assert rows(slots) == rows(encoded, "warehouse", "product_category", "warehouse_slot", "category_slot", "width")
 
 
 def test_series_baselines_follow_each_series_own_week(spark):
