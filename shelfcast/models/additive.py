@@ -32,6 +32,8 @@ PARTS = ("trend", "yearly", "holiday")
 CHANGEPOINT_RANGE = 0.8
 # Ridge penalties of the additive model, in rows of evidence. Faster yearly waves need more evidence.
 SLOPE_PENALTY, BEND_PENALTY, WAVE_PENALTY, HOLIDAY_PENALTY = 20.0, 100.0, 10.0, 2.0
+# They suit a series whose noise has this share of its mean square, and shrink with a smaller share down to a floor.
+USUAL_NOISE, LEAST_PENALTY = 0.2, 1e-7
 
 
 class Term(NamedTuple):
@@ -42,10 +44,11 @@ class Term(NamedTuple):
     penalty: float
 
 
-def fit_ridges(grouped: DataFrame, series: Series, terms: Sequence[Term]) -> DataFrame:
+def fit_ridges(grouped: DataFrame, series: Series, terms: Sequence[Term], by_noise: bool = False) -> DataFrame:
     """One ridge regression with a free intercept per series, as a ``fit`` struct next to its keys.
 
-    Spark computes the predictors; a task only solves each series' small normal equations.
+    Spark computes the predictors; a task only solves each series' small normal equations. With ``by_noise``, the
+    penalties act as priors: the clearer a series' signal, the less they shrink it.
     """
     ship_code_with_tasks()
     fit_type = StructType.fromDDL(FIT_SCHEMA)
@@ -55,7 +58,13 @@ def fit_ridges(grouped: DataFrame, series: Series, terms: Sequence[Term]) -> Dat
         x, y = pc.list_flatten(rows["_x"]).to_numpy().reshape(len(rows), -1), rows["_y"].to_numpy()
         means, span = x.mean(axis=0), pc.min_max(rows["_time"]).as_py()
         centred = x - means
-        coefficients = np.linalg.solve(centred.T @ centred + penalties, centred.T @ (y - y.mean()))
+        gram, moments, strength = centred.T @ centred, centred.T @ (y - y.mean()), 1.0
+        # A series with few rows per term would fit its own noise, so it keeps the full penalties.
+        if by_noise and len(y) > 3 * len(gram) and y.any():
+            errors = y - y.mean() - centred @ np.linalg.solve(gram + LEAST_PENALTY * penalties, moments)
+            noise = errors @ errors / (len(y) - len(gram))
+            strength = max(noise / np.mean(y * y) / USUAL_NOISE, LEAST_PENALTY)
+        coefficients = np.linalg.solve(gram + strength * penalties, moments)
         fit = (len(y), span["min"], span["max"], y.mean() - means @ coefficients, coefficients)
         return rows.select(keys).slice(0, 1).append_column("fit", pa.array([fit], arrow_type))
 
@@ -148,7 +157,7 @@ class BoostedAdditive(Stage, Estimator):
         series, whole = self.series, Window.partitionBy(*self.series.keys)
         span = {"_first": F.min(series.time).over(whole), "_last": F.max(series.time).over(whole)}
         rows = _flagged(_grouped(training, series).withColumns(span), series, self.holidays)
-        fits = fit_ridges(rows, series, self.terms(F.col("_first"), F.col("_last")))
+        fits = fit_ridges(rows, series, self.terms(F.col("_first"), F.col("_last")), by_noise=True)
         level = typical_level(training, series)
 
         residual = F.col(series.value) - sum(F.col("_parts")[name] for name in PARTS)

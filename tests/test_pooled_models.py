@@ -9,6 +9,8 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import map_together
+from shelfcast.features.encoders import DummyEncoder, SeriesEncoder
+from shelfcast.features.selection import SelectFeatures
 from shelfcast.models.additive import BoostedAdditive, BoostedAdditiveModel
 from shelfcast.models.automl import AutoML, Candidate
 from shelfcast.models.baselines import LINEAR_TREND, MEAN, Baseline
@@ -17,7 +19,7 @@ from shelfcast.models.linear import FixedEffects
 from shelfcast.models.regressors import boosted_trees, linear, random_forest
 from shelfcast.models.table import ModelTable, predictions_of, with_legend
 from shelfcast.models.validation import backtest, backtest_baselines, backtest_per_series
-from shelfcast.models.workflow import Workflow
+from shelfcast.models.workflow import Design, Workflow
 from shelfcast.operators.intervals import quantile_half_widths
 from shelfcast.operators.splits import hashed_fold, rolling_origins
 from tests.support import SERIES, day, panel, rmse, rows, table, to_pandas
@@ -47,6 +49,45 @@ def test_trees_recover_weeks_and_month_ends_at_every_size(planted, regressor):
         assert rmse(series.y, series.prediction) < 0.35 * series.y.std()
 
 
+@pytest.mark.parametrize("regressor", [lambda: boosted_trees(20, 6), lambda: random_forest(50)])
+def test_trees_tell_a_peaked_series_from_a_flat_one_and_beat_the_encoder_alone(spark, regressor):
+    frame = panel(spark, {"flat": np.full(len(DAYS), 120.0), "peaked": 100 + 200 * MONTH_END})
+    training, testing = frame.where(F.col("date") < day(730)), frame.where(F.col("date") >= day(730))
+    predicted = Workflow(SERIES, regressor()).fit(training).transform(testing)
+    result = to_pandas(SeriesEncoder(SERIES).fit(training).transform(predicted))
+    np.testing.assert_allclose(result.prediction, result.y, rtol=0.1)
+    assert rmse(result.y, result.prediction) < 0.25 * rmse(result.y, result.series_baseline)
+
+
+def test_every_training_row_is_a_row_of_the_matrix_and_all_cores_share_them(spark, planted):
+    matrix = Design(planted[0], SERIES).matrix(0)
+    sizes = [n for _, n in matrix.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4 * 730 and len(sizes) == spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("steps, regressor", [([DummyEncoder(["offer"])], lambda: linear(0.0)), (None, boosted_trees)])
+def test_text_predictors_reach_the_model(spark, steps, regressor):
+    effects = {"none": 10.0, "coupon": 30.0, "sale": 20.0}
+    offers = np.random.default_rng(9).choice(list(effects), 1400).tolist()
+    schema = "series string, date date, offer string, price double, y double"
+    training = table(spark, [("a", day(t), offer, None, effects[offer]) for t, offer in enumerate(offers)], schema)
+    later = table(spark, [("a", day(1400), offer, None, None) for offer in (*effects, "new", None)], schema)
+    predicted = dict(rows(Workflow(SERIES, regressor(), steps).fit(training).transform(later), "offer", "prediction"))
+    assert {offer: predicted[offer] for offer in effects} == pytest.approx(effects, rel=0.15)
+    assert all(8 < predicted[offer] < 35 for offer in ("new", None))
+
+
+def test_steps_learn_from_their_own_sample_only(spark):
+    early = F.col("date") < day(50)
+    frame = panel(spark, {"a": np.arange(100) % 9})
+    frame = frame.withColumns({"first": frame.y * early.cast("int"), "second": frame.y * (~early).cast("int")})
+    design = Design(frame, SERIES, [SelectFeatures("y", ["first", "second"], keep=1)], samples=[early, ~early])
+    (models,) = design.fit([linear()])
+    assert [{"first", "second"} & set(model.predictors) for model in models] == [{"first"}, {"second"}]
+    scored = to_pandas(design.predict(frame, (~early).cast("int"), {"prediction": models}))
+    assert len(scored) == 100 and rmse(scored.y, scored.prediction) < 0.5
+
+
 def test_a_seeded_fit_does_not_depend_on_partitioning(planted):
     training, testing = (side.withColumn("y", F.rint("y")) for side in planted)
     workflow = Workflow(SERIES, random_forest(trees=5))
@@ -89,6 +130,7 @@ def test_time_limits_stop_candidates_but_leave_a_winner(spark, planted):
     search = AutoML(SERIES, folds=2, candidates=candidates, max_seconds_per_model=1).search(planted[0])
     assert time.monotonic() - started < 60
     assert search.outcomes == {"quick": "finished", "slow": "stopped", "next": "stopped"}
+    assert search.seconds.keys() == search.outcomes.keys() and search.seconds["slow"] >= 1
 
     search = AutoML(SERIES, folds=2, candidates=candidates, max_seconds=0).search(planted[0])
     assert search.outcomes == {"quick": "finished", "slow": "not_started", "next": "not_started"}
@@ -123,6 +165,15 @@ def test_additive_model_follows_a_bend_and_boosting_finds_the_month_end(spark, t
     assert rmse(held_out.y, held_out.prediction) < 0.9 * rmse(held_out.y, held_out.prediction - held_out.boost)
 
 
+def test_a_clear_trend_is_not_shrunk(spark):
+    t = np.arange(1461.0)
+    frame = panel(spark, {"line": 100 + t[:365], "turned": 1100 + np.minimum(t, 2010 - t)})
+    later = [(name, day(n)) for name in ("line", "turned") for n in (1500, 1501)]
+    days = table(spark, later, "series string, date date")
+    trend = to_pandas(BoostedAdditive(SERIES, booster=linear()).fit(frame).explain(days), "series", "date").trend
+    assert list(np.diff(trend)[::2]) == pytest.approx([1, -1], rel=0.1)
+
+
 def test_fixed_effects_are_exact_and_null_where_training_is_silent(spark):
     t = np.arange(70)
     frame = panel(
