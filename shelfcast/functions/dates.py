@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfcast.functions.periods import SECONDS_PER_DAY, Period
+from shelfcast.functions.periods import SECONDS_PER_DAY, Period, shift
 
 # English names, in the order of Spark's month and weekday numbers.
 MONTH_NAMES = "January February March April May June July August September October November December".split()
@@ -50,6 +50,21 @@ def period_start(time: Column, unit: str) -> Column:
     return from_epoch_seconds(F.floor(epoch_seconds(time) / length) * length)
 
 
+def step_number(time: Column, step: str) -> Column:
+    """How many whole steps of any length lie between the start of 1970 and ``time``."""
+    period = Period.of(step)
+    if period.months:
+        return F.floor((12 * (F.year(time) - 1970) + F.month(time) - 1) / period.months)
+    return F.floor(epoch_seconds(time) / period.fixed_seconds)
+
+
+def step_start(number: Column, step: str) -> Column:
+    """The time at which the step of that ``number`` begins: a date, unless steps are measured by the clock."""
+    period = Period.of(step)
+    start = shift(from_epoch_seconds(F.lit(0)), period, number)
+    return start if period.seconds else start.cast("date")
+
+
 def is_weekend(time: Column) -> Column:
     """True on Saturday and Sunday."""
     return F.dayofweek(time).isin(1, 7)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.features.stage import Stage
 from shelfcast.models.autoregression import RecursiveModel
-from shelfcast.models.per_series import fit_recursions, weekly_pattern, worth_searching
+from shelfcast.models.per_series import MIN_SEARCH_OBSERVATIONS, WEEK, fit_recursions, seasonal_pattern, worth_searching
 from shelfcast.series import Series
 
 STATE_SCHEMA = (
@@ -26,7 +26,7 @@ STATE_SCHEMA = (
 
 # The 5% critical value of the KPSS test for a stationary level.
 KPSS_CRITICAL = 0.463
-# A weekly pattern is kept if it explains this share of the day-to-day changes, beyond what chance would.
+# A seasonal pattern is kept if it explains this share of the day-to-day changes, beyond what chance would.
 SEASON_STRENGTH = 0.02
 # A drift is kept if it lies this many standard errors from zero.
 DRIFT_ERRORS = 2.0
@@ -34,32 +34,35 @@ DRIFT_ERRORS = 2.0
 
 @dataclass(eq=False)
 class AutoArima(Stage, Estimator):
-    """Choose and fit an ARIMA model with optional drift and weekday effects for every daily series.
+    """Choose and fit an ARIMA model with optional drift and a ``season`` of that many steps for every daily series.
 
-    Gaps are filled with the last value. Short and constant series predict their mean. The chosen orders are in
-    ``fit.state.p``, ``.d`` and ``.q``.
+    Gaps are filled with the last value. A series that is constant, or has fewer than ``min_observations`` or two
+    seasons, predicts its mean. The chosen orders are in ``fit.state.p``, ``.d`` and ``.q``.
     """
 
     series: Series
     max_order: int = 5
     max_differences: int = 2
+    season: int = WEEK
+    min_observations: int = MIN_SEARCH_OBSERVATIONS
 
     def _fit(self, training: DataFrame) -> RecursiveModel:
-        kernel = partial(fit_arimas, max_order=self.max_order, max_differences=self.max_differences)
-        fits = fit_recursions(training, self.series, kernel, STATE_SCHEMA, worth_searching(self.series))
+        kernel = partial(fit_arimas, max_order=self.max_order, max_differences=self.max_differences, season=self.season)
+        fittable = worth_searching(self.series, max(self.min_observations, 2 * self.season))
+        fits = fit_recursions(training, self.series, kernel, STATE_SCHEMA, fittable)
         return RecursiveModel(self.series, fits)
 
 
-def fit_arimas(batch: list[np.ndarray], max_order: int, max_differences: int) -> list[dict]:
+def fit_arimas(batch: list[np.ndarray], max_order: int, max_differences: int, season: int = WEEK) -> list[dict]:
     """The state of a ``RecursiveModel`` for each gap-free series of the batch."""
-    return [_fit_arima(values, max_order, max_differences) for values in batch]
+    return [_fit_arima(values, max_order, max_differences, season) for values in batch]
 
 
-def _fit_arima(values: np.ndarray, max_order: int, max_differences: int) -> dict:
-    season = weekly_pattern(values)
+def _fit_arima(values: np.ndarray, max_order: int, max_differences: int, length: int) -> dict:
+    season = seasonal_pattern(values, length)
     adjusted = values - np.resize(season, len(values))
-    if np.diff(adjusted).var() >= (1 - SEASON_STRENGTH - 12 / len(values)) * np.diff(values).var():
-        season, adjusted = np.zeros(7), values
+    if np.diff(adjusted).var() >= (1 - SEASON_STRENGTH - 2 * (length - 1) / len(values)) * np.diff(values).var():
+        season, adjusted = np.zeros(length), values
 
     changes, d, noise = adjusted, 0, 1e-9 * np.abs(values).max()
     while d < max_differences and changes.std() > noise and _kpss(changes) > KPSS_CRITICAL:

@@ -32,7 +32,7 @@ class RecursiveModel(SeriesModel):
     """Rolls each series forward by ``value = constant + weights · (latest values, newest first) + shock``.
 
     ``fit.state`` holds the ``constant``, the ``weights``, as many ``recent`` values, oldest first, and as many
-    ``shocks``, which are due on the first days ahead; all series have the same number of them. A weekly ``season``,
+    ``shocks``, which are due on the first days ahead; all series have the same number of them. A ``season``,
     starting with the next day, is added on top. A series without a state predicts its mean.
     """
 
@@ -45,7 +45,7 @@ class RecursiveModel(SeriesModel):
 
     def _prediction(self) -> Column:
         place = self._days_ahead - 1
-        rolled = F.get("_path", place) + F.get("fit.state.season", place % 7)
+        rolled = F.get("_path", place) + F.get("fit.state.season", place % F.size("fit.state.season"))
         return F.when(F.col("fit.state").isNull(), F.col("fit.mean")).otherwise(rolled)
 
     def _with_paths(self, fits: DataFrame, until: Column) -> DataFrame:

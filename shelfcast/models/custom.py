@@ -51,13 +51,14 @@ def forecast_each_series(panel: DataFrame, series: Series, forecaster: Forecaste
 
 
 def weekday_median(values: pd.Series, days: pd.DatetimeIndex, weeks: int = 8) -> np.ndarray:
-    """A forecaster that shrugs off spikes: the median of each weekday over the series' last ``weeks``."""
+    """A forecaster that shrugs off spikes: the median of each weekday over the series' last ``weeks``.
+
+    A weekday without an observation in that time gets the median of all of them.
+    """
     recent = values[values.index > values.index[-1] - pd.Timedelta(weeks=weeks)]
     weekdays, numbers = recent.index.dayofweek.to_numpy(), recent.to_numpy()
-    missing = 7 - len(np.unique(weekdays))
-    if missing:
-        raise ValueError(f"{missing} weekdays have no observation in the last {weeks} weeks")
-    return np.array([np.median(numbers[weekdays == weekday]) for weekday in range(7)])[days.dayofweek]
+    medians = [np.median(numbers[weekdays == weekday] if weekday in weekdays else numbers) for weekday in range(7)]
+    return np.array(medians)[days.dayofweek]
 
 
 def _attempt(forecaster: Forecaster, points: pa.StructArray, length: int | None) -> dict:

@@ -12,20 +12,22 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Model
+from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from shelfcast.features.stage import Stage
+from shelfcast.functions.dates import step_number
 from shelfcast.operators.columns import named
 from shelfcast.operators.grids import extend
 from shelfcast.series import Series
 from shelfcast.session import ship_code_with_tasks
 from shelfcast.sources.folders import materialize
 
-# An automatic model search needs at least this many observations.
+WEEK = 7
+# By default, an automatic model search needs at least this many observations.
 MIN_SEARCH_OBSERVATIONS = 30
 # Enough series to vectorize over, and few enough for their states to stay in the processor's cache.
 SERIES_PER_CALL = 256
@@ -80,6 +82,39 @@ class SeriesModel(Stage, Model):
         """The prediction, from the row's time and ``fit``."""
 
 
+@dataclass(eq=False)
+class AtStep(Stage, Estimator):
+    """Run a per-series ``estimator`` of daily series on a panel with any other ``step``, such as an hour or a month."""
+
+    estimator: Estimator
+    step: str
+
+    def as_days(self, rows: DataFrame) -> DataFrame:
+        """The rows with one day standing for each step, and their real time in ``_time``."""
+        time = self.estimator.series.time
+        day = F.date_from_unix_date(step_number(F.col(time), self.step).cast("int"))
+        return rows.withColumns({"_time": F.col(time), time: day})
+
+    def _fit(self, training: DataFrame) -> AtStepModel:
+        return AtStepModel(self, self.estimator.fit(self.as_days(training)))
+
+
+@dataclass(eq=False)
+class AtStepModel(Stage, Model):
+    """A per-series model that counts in steps."""
+
+    spec: AtStep
+    model: SeriesModel
+
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``prediction`` and the ``fit`` behind it."""
+        predicted = self.model.explain(self.spec.as_days(rows))
+        return predicted.withColumn(self.model.series.time, F.col("_time")).drop("_time")
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        return self.explain(rows).drop("fit")
+
+
 def summarize(training: DataFrame, series: Series, aggregates: Mapping[str, Column]) -> DataFrame:
     """One ``fit`` per series: its count ``n``, ``mean`` and ``last`` day, and the given aggregates."""
     basics = {"n": F.count(series.value), "mean": F.avg(series.value), "last": F.max(series.time)}
@@ -93,9 +128,9 @@ def history(series: Series) -> Column:
     return F.sort_array(F.collect_list(F.when(value.isNotNull(), point)))
 
 
-def worth_searching(series: Series) -> Column:
+def worth_searching(series: Series, observations: int) -> Column:
     """An aggregate: whether the series is long and varied enough to choose a model from its data."""
-    return (F.count(series.value) >= MIN_SEARCH_OBSERVATIONS) & (F.min(series.value) < F.max(series.value))
+    return (F.count(series.value) >= observations) & (F.min(series.value) < F.max(series.value))
 
 
 def fit_recursions(
@@ -130,11 +165,13 @@ def fit_status() -> Column:
     return F.when(F.col("fit.state").isNotNull(), "fitted").when(F.col("fit.n") > 0, "mean").otherwise("no_history")
 
 
-def weekly_pattern(values: np.ndarray) -> np.ndarray:
-    """How far each of a gap-free series' first seven weekdays usually lies from the mean of the week around it."""
-    deviations = values[3:-3] - np.convolve(values, np.full(7, 1 / 7), "valid")
-    weekday = np.arange(3, len(values) - 3) % 7
-    pattern = np.bincount(weekday, deviations, 7) / np.bincount(weekday, minlength=7)
+def seasonal_pattern(values: np.ndarray, season: int) -> np.ndarray:
+    """How far each of a gap-free series' first ``season`` steps usually lies from the mean of the season around it."""
+    # An even season has no middle step, so its two ends count half each.
+    weights = np.ones(season) if season % 2 else np.convolve(np.ones(season), [0.5, 0.5])
+    inner = np.arange(season // 2, len(values) - season // 2)
+    deviations = values[inner] - np.convolve(values, weights / season, "valid")
+    pattern = np.bincount(inner % season, deviations, season) / np.bincount(inner % season, minlength=season)
     return pattern - pattern.mean()
 
 

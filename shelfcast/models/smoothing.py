@@ -1,4 +1,4 @@
-"""Additive exponential smoothing of level, trend and weekly season, in error-correction form (Hyndman et al., 2008)."""
+"""Additive exponential smoothing of level, trend and season, in error-correction form (Hyndman et al., 2008)."""
 
 from __future__ import annotations
 
@@ -13,11 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.features.stage import Stage
-from shelfcast.models.per_series import SeriesModel, fit_recursions, weekly_pattern, worth_searching
+from shelfcast.models.per_series import (
+    MIN_SEARCH_OBSERVATIONS,
+    WEEK,
+    SeriesModel,
+    fit_recursions,
+    seasonal_pattern,
+    worth_searching,
+)
 from shelfcast.operators.accuracy import flag_best
 from shelfcast.series import Series
 
-WEEK = 7
 STATE_SCHEMA = (
     "has_trend boolean, has_season boolean, alpha double, beta double, gamma double, damping double, "
     "level double, trend double, season array<double>"
@@ -32,13 +38,14 @@ SEASONS = (None, 0.0, 0.05)
 
 @dataclass(eq=False)
 class SmoothingModel(SeriesModel):
-    """Projects each series' final level, damped trend and weekly season. A series without a state predicts its mean."""
+    """Projects each series' final level, damped trend and season. A series without a state predicts its mean."""
 
     def _prediction(self) -> Column:
         state, days = F.col("fit.state"), self._days_ahead
         damping = state["damping"]
         trend_days = F.when(damping < 1, F.try_divide(damping * (1 - damping**days), 1 - damping)).otherwise(days)
-        projected = state["level"] + trend_days * state["trend"] + F.get(state["season"], (days - 1) % WEEK)
+        season = F.get(state["season"], (days - 1) % F.size(state["season"]))
+        projected = state["level"] + trend_days * state["trend"] + season
         return F.when(state.isNull(), F.col("fit.mean")).otherwise(projected)
 
 
@@ -63,15 +70,19 @@ class HoltWinters(Stage, Estimator):
 
 @dataclass(eq=False)
 class AutoEts(Stage, Estimator):
-    """Choose by AICc, for every daily series, whether it has a trend and a weekly season, and the weights.
+    """Choose by AICc, for every daily series, the weights, any trend and any ``season`` of that many steps.
 
-    Gaps are filled with the last value. Short and constant series predict their mean. The choice is in ``fit.state``.
+    Gaps are filled with the last value. A series that is constant, or has fewer than ``min_observations`` or two
+    seasons, predicts its mean. The choice is in ``fit.state``.
     """
 
     series: Series
+    season: int = WEEK
+    min_observations: int = MIN_SEARCH_OBSERVATIONS
 
     def _fit(self, training: DataFrame) -> SmoothingModel:
-        fits = fit_recursions(training, self.series, _fit_best, STATE_SCHEMA, worth_searching(self.series))
+        fittable = worth_searching(self.series, max(self.min_observations, 2 * self.season))
+        fits = fit_recursions(training, self.series, partial(_fit_best, length=self.season), STATE_SCHEMA, fittable)
         return SmoothingModel(self.series, fits)
 
 
@@ -90,14 +101,14 @@ class Smoother:
     """The states of many series under many settings, advanced one day at a time for all of them at once.
 
     A setting is ``(alpha, beta, gamma, damping)``. The states are indexed by series and setting, and ``season`` first
-    by the place in the week, counted from each series' own start. Set the starting values, then call ``run``.
+    by the place in it, counted from each series' own start. Set the starting values, then call ``run``.
     """
 
-    def __init__(self, batch: list[np.ndarray], settings: Sequence[Sequence[float]]) -> None:
+    def __init__(self, batch: list[np.ndarray], settings: Sequence[Sequence[float]], season: int = WEEK) -> None:
         self.batch, self.settings = batch, np.array(settings, dtype=float)
         shape = (len(batch), len(settings))
         self.level, self.trend, self.squared_error = np.zeros(shape), np.zeros(shape), np.zeros(shape)
-        self.season = np.zeros((WEEK, *shape))
+        self.season = np.zeros((season, *shape))
 
     def run(self) -> None:
         """Take in every value. The batch is ordered longest first, so the series still running are always a prefix."""
@@ -106,7 +117,8 @@ class Smoother:
         alpha, beta, gamma, damping = self.settings.T.copy()
         for day in range(lengths.max()):
             running = slice(np.count_nonzero(lengths > day))
-            level, trend, season = self.level[running], self.trend[running], self.season[day % WEEK, running]
+            level, trend = self.level[running], self.trend[running]
+            season = self.season[day % len(self.season), running]
             trend *= damping
             level += trend
             error = values[starts[running] + day] - level - season
@@ -134,20 +146,20 @@ def _fit_fixed(batch: list[np.ndarray], weights: tuple[float, ...]) -> list[dict
     return [{"has_trend": True, "has_season": True, **smoother.state(row, 0)} for row in range(len(batch))]
 
 
-def _fit_best(batch: list[np.ndarray]) -> list[dict]:
+def _fit_best(batch: list[np.ndarray], length: int) -> list[dict]:
     grid = list(product(ALPHAS, TRENDS, SEASONS))
     settings = [(a, a * t[0] if t else 0.0, (1 - a) * (s or 0.0), t[1] if t else 1.0) for a, t, s in grid]
     has_trend, has_season = np.array([(trend is not None, season is not None) for _, trend, season in grid]).T
 
-    smoother = Smoother(batch, settings)
+    smoother = Smoother(batch, settings, length)
     for row, values in enumerate(batch):
         slope = has_trend * np.polyfit(np.arange(len(values)), values, 1)[0]
         smoother.trend[row] = slope
-        smoother.level[row] = values[: 2 * WEEK].mean() - slope * (WEEK + 0.5)
-        smoother.season[:, row] = np.outer(weekly_pattern(values), has_season)
+        smoother.level[row] = values[: 2 * length].mean() - slope * (length + 0.5)
+        smoother.season[:, row] = np.outer(seasonal_pattern(values, length), has_season)
     smoother.run()
 
-    states, size = [], 3 + 2 * has_trend + (smoother.settings[:, 3] < 1) + WEEK * has_season
+    states, size = [], 3 + 2 * has_trend + (smoother.settings[:, 3] < 1) + length * has_season
     for row, values in enumerate(batch):
         n, squared_error = len(values), smoother.squared_error[row] + 1e-12 * values.var()
         best = np.argmin(n * np.log(squared_error) + 2 * size * n / (n - size - 1))

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from shelfcast.functions.dates import epoch_seconds, period_start
+from shelfcast.functions.dates import epoch_seconds, period_start, step_number, step_start
 from shelfcast.functions.periods import SECONDS_PER_DAY, Period, shift
 from shelfcast.operators.columns import rows_of
 from shelfcast.series import Series
+from shelfcast.sources.folders import materialize
 
 
 def resample(frame: DataFrame, series: Series, unit: str, *aggregates: Column) -> DataFrame:
@@ -45,6 +46,18 @@ def fill_gaps(panel: DataFrame, series: Series, step: str = "1 day") -> DataFram
     return rows.drop("_following", "_offset")
 
 
+def complete_totals(records: DataFrame, series: Series, step: str) -> DataFrame:
+    """Each series' total per ``step``, from its own first through the last of the whole table; empty steps are 0."""
+    number, total = F.col("_step"), F.sum(series.value).cast("double").alias("_total")
+    steps = records.groupBy(*series.keys, step_number(F.col(series.time), step).alias("_step"))
+    totals = materialize(steps.agg(total), "totals")
+    (last,) = totals.agg(F.max(number)).first()
+    following = F.lead(number, default=(last or 0) + 1).over(Window.partitionBy(*series.keys).orderBy(number))
+    rows = totals.withColumn("_next", following).withColumn("_at", F.explode(F.sequence(number, F.col("_next") - 1)))
+    value = F.when(F.col("_at") == number, F.col("_total")).otherwise(0.0).alias(series.value)
+    return rows.select(*series.keys, step_start(F.col("_at"), step).alias(series.time), value)
+
+
 def unless_gap(column: str, fill: object = None) -> Column:
     """After ``fill_gaps``, the observed value, or ``fill`` in an added row."""
     return F.when(~F.col("is_gap"), F.col(column)).otherwise(F.lit(fill))

@@ -41,6 +41,22 @@ def with_half_widths(rows: DataFrame, widths: DataFrame) -> DataFrame:
     return join_on(rows, F.broadcast(widths) if one_row_per_model else widths, keys, "left")
 
 
+def with_pooled_fallback(
+    forecast: DataFrame, calibration: DataFrame, history: DataFrame, series: Series, level: float = LEVEL
+) -> DataFrame:
+    """Fill missing bounds from the model's errors on all series, taken relative to each series' size in ``history``.
+
+    Adds a ``status``: ``own_errors``, ``pooled_errors``, or ``no_errors`` if the model has none on any series.
+    """
+    sizes = history.groupBy(*series.keys).agg(F.sqrt(F.avg(F.col(series.value) ** 2)).alias("_size"))
+    relative = series.join(calibration, sizes).withColumn("residual", F.try_divide("residual", "_size"))
+    rows = with_half_widths(series.join(forecast, sizes), normal_half_widths(relative, ["model_id"], level))
+    pooled = bounds(F.col("value"), F.col("half_width") * F.col("_size"))
+    status = F.when(F.isnotnull("conf_lo"), "own_errors").when(F.isnotnull("half_width"), "pooled_errors")
+    filled = {name: F.coalesce(name, bound) for name, bound in pooled.items()}
+    return rows.withColumns({"status": status.otherwise("no_errors"), **filled}).drop("half_width", "_size")
+
+
 def coverage(residuals: DataFrame, widths: DataFrame) -> DataFrame:
     """Per ``model_id``, the ``n`` residuals that have bounds, the share within them, and their mean half-width."""
     half_width = F.col("half_width")

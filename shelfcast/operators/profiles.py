@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.columns import named, rows_of
@@ -11,6 +11,8 @@ from shelfcast.operators.windows import DayWindows
 from shelfcast.series import Series
 
 SEASONS = {"weekday": F.dayofweek, "month": F.month, "quarter": F.quarter}
+# A remainder must pass a fence by more than this, which rounding noise cannot.
+ANOMALY_MARGIN = 1e-6
 
 
 def profile_series(panel: DataFrame, series: Series) -> DataFrame:
@@ -51,3 +53,22 @@ def chart_points(panel: DataFrame, series: Series, reach: int = 14) -> DataFrame
     """Add ``point_no`` and a ``trend``, the mean over ``reach`` days on either side, for drawing each series."""
     windows = DayWindows(series)
     return windows.add(panel, {"point_no": windows.point_number(), "trend": windows.centred_mean(reach)})
+
+
+def decompose(panel: DataFrame, series: Series, reach: int = 17) -> DataFrame:
+    """Split each daily series into ``trend``, weekly ``season`` and ``remainder``, and name each row's ``anomaly``.
+
+    The trend is the mean over ``reach`` days on either side, and the season what a weekday adds to it on average. A
+    remainder beyond its series' IQR fences is a ``spike`` or a ``dip``, any other ``none``.
+    """
+    windows, remainder = DayWindows(series), F.col("remainder")
+    above_trend, weekday = F.col(series.value) - F.col("trend"), F.dayofweek(series.time)
+    rows = windows.add(panel, {"trend": windows.centred_mean(reach)})
+    rows = rows.withColumn("season", F.avg(above_trend).over(Window.partitionBy(*series.keys, weekday)))
+    rows = rows.withColumn("remainder", above_trend - F.col("season"))
+    anomaly = (
+        F.when(remainder > F.col("fence_hi") + ANOMALY_MARGIN, "spike")
+        .when(remainder < F.col("fence_lo") - ANOMALY_MARGIN, "dip")
+        .otherwise("none")
+    )
+    return with_fences(rows, series.of("remainder")).select(*rows.columns, anomaly.alias("anomaly"))

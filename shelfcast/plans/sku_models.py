@@ -22,6 +22,7 @@ from shelfcast.models.validation import backtest_per_series
 from shelfcast.operators.accuracy import rank_by_slice
 from shelfcast.operators.columns import named, stack
 from shelfcast.operators.grids import future_frame
+from shelfcast.operators.intervals import with_pooled_fallback
 from shelfcast.plans.inputs import HOLDOUT, HORIZON, SKU_UNITS, load_observations, load_sku_sides, load_sku_splits
 from shelfcast.sources.folders import materialize
 from shelfcast.sources.outputs import Outputs
@@ -109,6 +110,8 @@ def sku_forecast_run(
     """Forecast every SKU with the model family that did best on its held-out days, refitted on all its history.
 
     Writes every family's ``accuracy`` per SKU, and the ``forecast`` with bounds from the SKU's own held-out errors.
+    A SKU that starts after the cutoff or ends before it has none; it gets the weekday mean and bounds from the errors
+    of all SKUs, scaled to its size. ``status`` tells the cases apart.
     """
     outputs, (split,) = Outputs(spark, output), load_sku_splits(spark, data_dir, holdout)
     history = materialize(load_observations(spark, data_dir), "observations")
@@ -116,7 +119,8 @@ def sku_forecast_run(
     models = models.calibrate(split.testing(history)).choose_per_series()
     outputs.table("accuracy", models.accuracy(per_series=True))
     future = future_frame(history, SKU_UNITS, horizon, "1 day").drop("step_no")
-    return outputs.table("forecast", models.refit(history).forecast(future, per_series=True).drop("key"))
+    forecast = models.refit(history).forecast(future, per_series=True).drop("key")
+    return outputs.table("forecast", with_pooled_fallback(forecast, models.calibration, history, SKU_UNITS))
 
 
 def _families(spark: SparkSession, data_dir: str) -> dict[str, Estimator]:

@@ -11,6 +11,7 @@ from shelfcast.models.autoregression import AR1, PooledAutoregression
 from shelfcast.models.baselines import LINEAR_TREND, Baseline, ColdStart, same_month_forecast
 from shelfcast.models.custom import forecast_each_series
 from shelfcast.models.lagged import LaggedRegression
+from shelfcast.models.per_series import AtStep
 from shelfcast.models.smoothing import AutoEts, HoltWinters
 from shelfcast.plans import baseline_forecasts, sku_models
 from shelfcast.plans.inputs import load_sku_sides
@@ -97,6 +98,18 @@ def test_a_saved_model_predicts_the_same(spark, tmp_path, estimator):
     assert rows(type(model).load(str(tmp_path / "model")).transform(later)) == rows(model.transform(later))
 
 
+# Smoothing starts from the slope of the raw values, which the season tilts a little.
+@pytest.mark.parametrize("estimator, tolerance", [(AutoArima, 1e-6), (AutoEts, 1.5)])
+def test_monthly_series_continue_their_trend_and_yearly_season(spark, estimator, tolerance):
+    truth = 100 + np.arange(60) + np.tile([9.0, -4, 0, 7, -12, 3, 20, -8, -15, 5, 1, -6], 5)
+    months = [("a", date(2012 + t // 12, t % 12 + 1, 1), y) for t, y in enumerate(truth)]
+    frame = table(spark, months, "series string, date date, y double")
+    model = AtStep(estimator(SERIES, season=12), "1 month").fit(frame.where("year(date) < 2016"))
+    result = to_pandas(model.transform(frame.where("year(date) = 2016")), "date")
+    assert list(result.date) == [month for _, month, _ in months[48:]]
+    np.testing.assert_allclose(result.prediction, truth[48:], atol=tolerance)
+
+
 def test_unseen_series_can_get_a_typical_level(spark):
     model = ColdStart(SERIES, Baseline(SERIES, LINEAR_TREND)).fit(panel(spark, {"a": [10, 12, 14]}))
     later = table(spark, [("a", day(10)), ("new", day(10))], "series string, date date")
@@ -145,7 +158,7 @@ def test_a_failing_custom_model_spoils_only_its_series(spark):
 def test_the_default_custom_model_accounts_for_every_sku(spark, odd_dir):
     result = to_pandas(sku_models.custom_series_model(spark, odd_dir))
     assert set(result.sku_id) == set(to_pandas(read_table(spark, odd_dir, "sku_demand")).sku_id)
-    assert result.groupby("sku_id").status.first()[[2, 3, 7]].tolist() == ["failed", "fitted", "no_data"]
+    assert result.groupby("sku_id").status.first()[[2, 3, 7]].tolist() == ["fitted", "fitted", "no_data"]
     assert result[result.sku_id == 3].prediction.tolist() == [12.25] * 28
 
 
@@ -156,9 +169,10 @@ def test_every_sku_is_forecast_by_its_best_family(spark, odd_dir, tmp_path):
     accuracy = pd.read_parquet(tmp_path / "accuracy").dropna()
     chosen = accuracy.merge(served).set_index("sku_id").sort_index()
     np.testing.assert_allclose(chosen.mse, accuracy.groupby("sku_id").mse.min(), rtol=1e-8, atol=1e-8)
-    np.testing.assert_allclose(
-        forecast.conf_hi - forecast.value, 1.959964 * forecast.sku_id.map(chosen.rmse), atol=1e-8
-    )
+    reach, own = forecast.conf_hi - forecast.value, forecast.sku_id.isin(chosen.index)
+    np.testing.assert_allclose(reach[own], 1.959964 * forecast.sku_id[own].map(chosen.rmse), atol=1e-8)
+    assert set(forecast.status[own]) == {"own_errors"} and set(forecast.status[~own]) == {"pooled_errors"}
+    assert np.isfinite(reach).all()
     np.testing.assert_allclose(forecast.value[forecast.sku_id == 4], 1994 + 3 * np.arange(1, 11))
 
 
