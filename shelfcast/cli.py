@@ -109,7 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--folds", type=int, default=5)
     forecast.add_argument("--exclude", nargs="*", default=(), metavar="FAMILY", help="any of GLM, RF and GBM")
     forecast.add_argument("--seed", type=int, default=SEED)
-    forecast.add_argument("--max-seconds", type=float, help="a limit on the training time of the whole search")
+    forecast.add_argument("--max-seconds", type=float, help="a limit on the time of the whole search")
     forecast.add_argument("--max-seconds-per-model", type=float)
 
     score = command(_score)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.errors import error_metrics
 from shelfcast.functions.labels import recode
+from shelfcast.models.automl import AutoML
 from shelfcast.models.baselines import (
     LINEAR_TREND,
     SEASONAL_MEAN,
@@ -42,7 +43,7 @@ from shelfcast.sources.folders import materialize
 from shelfcast.sources.outputs import Outputs
 
 # The legend of a chart with one model.
-LEGEND_LABELS = {"ACTUAL": "Actual Value", f"1_{SEASONAL_MEAN}": "Model Value"}
+LEGEND_LABELS = {"ACTUAL": "Actual Value", "1_MODEL": "Model Value"}
 
 
 def baseline_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,10 +114,13 @@ def interval_coverage(spark: SparkSession, data_dir: str, level: float = LEVEL,
     return stack(check.select(F.lit(kind).alias("bounds"), "*") for kind, check in checks)
 
 
-def forecast_chart_data(spark: SparkSession, data_dir: str, holdout: str = HOLDOUT) -> DataFrame:
-    """Give the lines of one chart per warehouse: its history, and its held-out weekday means with their own bounds."""
+def forecast_chart_data(spark: SparkSession, data_dir: str, holdout: str = HOLDOUT, search: bool = False) -> DataFrame:
+    """Give the lines of one chart per warehouse: its history, and its held-out forecast with its own bounds.
+
+    The forecast is the weekday mean, or with ``search`` that of the winner of the model search.
+    """
     panel, split = load_split_panel(spark, data_dir, holdout)
-    estimators = {SEASONAL_MEAN: Baseline(WAREHOUSE_DEMAND, SEASONAL_MEAN)}
+    estimators = {"MODEL": AutoML(WAREHOUSE_DEMAND) if search else Baseline(WAREHOUSE_DEMAND, SEASONAL_MEAN)}
     models = ModelTable.fit(split.training(panel), WAREHOUSE_DEMAND, estimators).calibrate(split.testing(panel))
     lines = with_legend(models.forecast(split.testing(panel), panel, per_series=True), LEGEND_LABELS)
     facet = recode(F.col("warehouse"), WAREHOUSE_LABELS).alias("facet")

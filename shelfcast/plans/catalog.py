@@ -15,6 +15,7 @@ from shelfcast.plans import (
     live_tables,
     model_search,
     order_intake,
+    other_steps,
     sku_models,
     time_frames,
     warehouse_models,
@@ -30,6 +31,7 @@ MODULES = (
     baseline_forecasts,
     model_search,
     warehouse_models,
+    other_steps,
     sku_models,
     filed_forecasts,
     live_tables,

@@ -10,7 +10,7 @@ from shelfcast.functions.sketches import approx_distinct_rows
 from shelfcast.operators.columns import named
 from shelfcast.operators.grids import fill_gaps, resample, resample_to_units, unless_gap
 from shelfcast.operators.outliers import fences, sketched_quantiles, with_group_fences
-from shelfcast.operators.profiles import chart_points, profile_seasons, profile_series
+from shelfcast.operators.profiles import chart_points, decompose, profile_seasons, profile_series
 from shelfcast.plans.inputs import (
     SKU_UNITS,
     WAREHOUSE_DEMAND,
@@ -64,6 +64,11 @@ def series_chart_data(spark: SparkSession, data_dir: str, reach: int = 14) -> Da
     return points.select("warehouse", "date", "point_no", "daily_demand", "trend")
 
 
+def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split every SKU into a five-week trend, a weekly season and a remainder, and flag its spikes and dips."""
+    return decompose(load_observations(spark, data_dir), SKU_UNITS)
+
+
 def trimmed_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each day's demand without the lines whose quantity is an outlier for their warehouse."""
     lines = load_kept_orders(spark, data_dir).select("warehouse", "date", "order_demand")

@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 
 from shelfcast.concurrency import run_together
 from shelfcast.functions.labels import recode
-from shelfcast.models.automl import AutoML
+from shelfcast.models.automl import AutoML, stack_candidates
+from shelfcast.models.blending import StackedEnsemble
 from shelfcast.models.regressors import SEED
-from shelfcast.models.table import Entry, ModelTable
+from shelfcast.models.table import ACTUAL, Entry, ModelTable, with_legend
 from shelfcast.operators.accuracy import verdict_report, with_error_trend, with_verdicts
-from shelfcast.operators.columns import small_table
+from shelfcast.operators.columns import named, small_table, stack
 from shelfcast.operators.grids import future_frame
 from shelfcast.operators.orders import ORDER_COLUMNS, YEARS, daily_panel, kept_orders, with_date_parts
 from shelfcast.operators.splits import time_split
 from shelfcast.plans.inputs import HOLDOUT, HORIZON, WAREHOUSE_DEMAND, WAREHOUSE_LABELS, load_stored_panel
 from shelfcast.sources.csv_files import read_order_files
+from shelfcast.sources.folders import materialize
 from shelfcast.sources.outputs import Outputs
 from shelfcast.sources.tables import SCHEMAS, table_path
 
@@ -127,11 +129,11 @@ def run_forecast(
     """
     outputs = Outputs(spark, output)
     if file_format == "csv":
-        raw = read_order_files(spark, orders)
+        raw = materialize(read_order_files(spark, orders), "order-lines")
         outputs.table("quarantine", raw.where(F.col("bad_line").isNotNull()).select("source_file", "bad_line"))
     else:
         raw = spark.read.load(orders, file_format, SCHEMAS["demand_orders"])
-    kept = kept_orders(raw, years).select(*ORDER_COLUMNS)
+    kept = materialize(kept_orders(raw, years).select(*ORDER_COLUMNS), "kept-orders")
 
     def forecast() -> DataFrame:
         panel = outputs.table("daily_demand", daily_panel(kept))
@@ -186,13 +188,39 @@ def automl_time_budget(
     max_seconds: float = 5.0,
     max_seconds_per_model: float = 3.0,
 ) -> DataFrame:
-    """Search under time limits and save the winner; one row per candidate says whether it finished, and how well."""
+    """Search under time limits and save the winner; one row per candidate says how it ended, after how long."""
     study = _study(spark, data_dir, output, max_seconds=max_seconds, max_seconds_per_model=max_seconds_per_model)
     study.save_winner()
-    outcomes = small_table(spark, list(study.search.outcomes.items()), "model_desc string, status string")
+    rows = [(name, status, study.search.seconds.get(name)) for name, status in study.search.outcomes.items()]
+    outcomes = small_table(spark, rows, "model_desc string, status string, seconds double")
     return outcomes.join(study.leaderboard(), "model_desc", "left").withColumn("chosen", F.col("rank").eqNullSafe(1))
 
 
+def stacked_search_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, holdout: str = HOLDOUT, horizon: str = HORIZON
+) -> DataFrame:
+    """Let two stacks compete with their four base models, and chart the winner: history, held-out year and future.
+
+    Writes the ``leaderboard`` and the ``chart_lines``, whose rows also carry the best error of each kind of model.
+    """
+    outputs, series, candidates = Outputs(spark, output), WAREHOUSE_DEMAND, stack_candidates()
+    panel = load_stored_panel(spark, data_dir)
+    split = time_split(panel, series.time, holdout)
+    contest = StackedEnsemble(AutoML(series, len(candidates), candidates=candidates)).compete(split.training(panel))
+    board, name = outputs.table("leaderboard", contest.leaderboard(spark)), contest.winner.description
+    lowest = dict(board.groupBy("is_stack").agg(F.min("mse")).collect())
+
+    models = ModelTable(series, [contest.winner]).calibrate(split.testing(panel))
+    future = future_frame(panel, series, horizon, "1 day").drop("step_no")
+    segments = {"holdout": models.forecast(split.testing(panel), panel), "future": models.refit(panel).forecast(future)}
+    lines = stack(rows.withColumn("segment", F.lit(segment)) for segment, rows in segments.items())
+    lines = with_legend(lines, {"ACTUAL": "Actual Value", f"1_{name}": "Model Value"})
+    segment = F.when(F.col("key") == ACTUAL, ACTUAL).otherwise(F.col("segment")).alias("segment")
+    errors = {"base_mse": F.lit(lowest[False]).cast("double"), "stack_mse": F.lit(lowest[True]).cast("double")}
+    columns = (segment, *series.point, "legend", "value", "conf_lo", "conf_hi", *named({"model_desc": name, **errors}))
+    return outputs.table("chart_lines", lines.select(*columns))
+
+
 def _study(spark: SparkSession, data_dir: str, output: str | None, **settings: object) -> ForecastStudy:
     automl = AutoML(WAREHOUSE_DEMAND, **settings)
     return ForecastStudy(load_stored_panel(spark, data_dir), automl, Outputs(spark, output))

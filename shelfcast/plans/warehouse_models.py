@@ -2,31 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.features.steps import seasonal_steps
+from shelfcast.concurrency import map_together
+from shelfcast.features.encoders import LevelEncoder
+from shelfcast.features.steps import calendar_steps, seasonal_steps
 from shelfcast.functions.dates import WEEKDAYS, fourier_terms, indicators
 from shelfcast.models.additive import BoostedAdditive
 from shelfcast.models.arima import AutoArima
-from shelfcast.models.automl import AutoML, Candidate
+from shelfcast.models.automl import AutoML, stack_candidates
 from shelfcast.models.baselines import Baseline, ColdStart
 from shelfcast.models.blending import StackedEnsemble
 from shelfcast.models.linear import FixedEffects, elastic_net
 from shelfcast.models.regressors import boosted_trees, linear, random_forest
 from shelfcast.models.table import ModelTable
 from shelfcast.models.validation import tune
-from shelfcast.models.workflow import Workflow
-from shelfcast.operators.columns import small_table
+from shelfcast.models.workflow import Workflow, WorkflowModel
+from shelfcast.operators.accuracy import attach_observed
+from shelfcast.operators.columns import named, small_table
+from shelfcast.operators.grids import extend
 from shelfcast.operators.holidays import flag_holidays
-from shelfcast.operators.splits import rolling_origins
-from shelfcast.plans.inputs import HOLDOUT, WAREHOUSE_DEMAND, load_panel_sides, load_stored_panel
+from shelfcast.operators.orders import daily_panel
+from shelfcast.operators.splits import rolling_origins, time_split
+from shelfcast.plans.inputs import (
+    HOLDOUT,
+    HORIZON,
+    WAREHOUSE_DEMAND,
+    load_kept_orders,
+    load_panel_sides,
+    load_stored_panel,
+)
+from shelfcast.series import Series
+from shelfcast.sources.folders import materialize
 from shelfcast.sources.outputs import Outputs
 from shelfcast.sources.tables import read_table
 
+# The days on which a forecast is issued to the archive.
+ISSUE_DAYS = ("2016-03-31", "2016-06-30", "2016-09-30", "2016-12-31")
+
 
 def glm_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one linear model with warehouse, trend, weekday and month effects, and predict the held-out year."""
@@ -65,12 +83,7 @@ def boosted_additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stacked_ensemble(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict the held-out year with four models and two stacks of them; writes their ``stack_weights``."""
-    candidates = [
-        Candidate("gbm_1", "GBM", boosted_trees()),
-        Candidate("gbm_2", "GBM", boosted_trees(trees=5, depth=5)),
-        Candidate("glm", "GLM", linear()),
-        Candidate("forest", "RF", random_forest(trees=20)),
-    ]
+    candidates = stack_candidates()
     training, testing = load_panel_sides(spark, data_dir)
     model = StackedEnsemble(AutoML(WAREHOUSE_DEMAND, len(candidates), candidates=candidates)).fit(training)
     Outputs(spark, output).table("stack_weights", model.weights(spark))
@@ -106,6 +119,63 @@ def model_family_comparison(spark: SparkSession, data_dir: str, output: str | No
     return models.calibration.join(ranks, "model_id")
 
 
+def category_demand_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    columns: Sequence[str] = ("warehouse", "product_category"),
+) -> DataFrame:
+    """Predict the held-out daily demand of every combination of some text ``columns`` with one model; saves ``model``.
+
+    ``unseen`` marks the rows with a value that training lacked in one of the columns.
+    """
+    series = Series(columns, "date", "daily_demand")
+    panel = materialize(daily_panel(load_kept_orders(spark, data_dir), columns), "category-panel")
+    split, steps = time_split(panel, "date", HOLDOUT), [*calendar_steps(series), LevelEncoder(columns, series.value)]
+    model = Workflow(series, boosted_trees(), steps).fit(split.training(panel))
+    Outputs(spark, output).model("model", model)
+    rows = model.steps[-1].transform(model.transform(split.testing(panel)))
+    unseen = F.array_contains(F.array(*(f"{column}_rows" for column in columns)), 0)
+    return rows.select(*series.point, unseen.alias("unseen"), F.col(series.value).alias("actual"), "prediction")
+
+
+def forecast_archive_run(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    issues: Sequence[str] = ISSUE_DAYS,
+    horizon: str = HORIZON,
+) -> DataFrame:
+    """Refit on the orders known on each issue day, archive the forecast, and compare the archive with what came.
+
+    An issue adds one child to ``models`` and one partition to ``archive``; those that are there already stay.
+    """
+    folder, series = Outputs(spark, output).folder, WAREHOUSE_DEMAND
+    known_on = F.greatest("date", "received_on").alias("known_on")
+    totals = load_kept_orders(spark, data_dir).groupBy(*series.point, known_on)
+    totals = materialize(totals.agg(F.sum("order_demand").alias("order_demand")), "totals")
+
+    def archive(issue: str) -> str:
+        day = F.lit(issue).cast("date")
+        known = daily_panel(totals.where(F.col("known_on") <= day))
+
+        def write(path: str) -> None:
+            workflow = Workflow(series, boosted_trees())
+            stored = (folder / "models").publish_once(issue, lambda staged: workflow.fit(known).save(staged))
+            n_train, mean = known.agg(F.count("*"), F.avg(series.value)).first()
+            facts = {"date": day, "n_train": F.lit(n_train).cast("long"), "train_mean": F.lit(mean).cast("double")}
+            days = extend(known.select("warehouse").distinct().select("*", *named(facts)), series, horizon)
+            WorkflowModel.load(stored).transform(days.drop("step_no")).write.parquet(path)
+
+        return (folder / "archive").publish_once(f"issued_on={issue}", write)
+
+    map_together(spark, archive, dict.fromkeys(issues))
+    archived = spark.read.parquet((folder / "archive").path)
+    archived = archived.select(F.col("issued_on").cast("date"), *archived.drop("issued_on").columns)
+    compared = attach_observed(archived, daily_panel(totals), series)
+    return compared.withColumn("residual", F.col("observed") - F.col("prediction"))
+
+
 def _seasonal_forest() -> Workflow:
     return Workflow(WAREHOUSE_DEMAND, random_forest(), seasonal_steps(WAREHOUSE_DEMAND))
 

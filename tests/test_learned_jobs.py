@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from shelfcast.models.workflow import WorkflowModel
-from shelfcast.plans import exploration, filed_forecasts, model_search, warehouse_models
+from shelfcast.plans import exploration, filed_forecasts, model_search, other_steps, warehouse_models
 from shelfcast.plans.definitions import sql_definitions
 from tests.support import rmse, run_sql, to_pandas
 
@@ -188,6 +188,65 @@ def test_stacks_are_their_reported_weights(spark, small_dir, tmp_path):
         np.testing.assert_allclose(result[name], result[weights.term] @ weights.weight.to_numpy())
 
 
+def test_stacks_compete_and_the_winner_is_charted(spark, small_dir, tmp_path):
+    lines = to_pandas(model_search.stacked_search_run(spark, small_dir, tmp_path))
+    board = pd.read_parquet(tmp_path / "leaderboard").sort_values("rank")
+    assert len(board) == 6 and board.mse.is_monotonic_increasing and set(lines.model_desc) == {board.model_desc.iloc[0]}
+    assert [*set(lines.base_mse), *set(lines.stack_mse)] == board.groupby("is_stack").mse.min().tolist()
+    actual, future, holdout = (rows for _, rows in lines.sort_values(POINT).groupby("segment"))
+    assert_learned(small_dir, holdout, "value")
+    reach = 1.959964 * rmse(sides(small_dir)[1].daily_demand, holdout.value)
+    for rows in (holdout, future):
+        assert set(rows.legend) == {"Model Value"}
+        np.testing.assert_allclose(rows.conf_hi - rows.value, reach)
+    assert len(actual) == sum(map(len, sides(small_dir))) and set(actual.legend) == {"Actual Value"}
+
+
+def test_text_columns_predict_category_demand(spark, medium_dir):
+    panel = defined(medium_dir, "dummy_features").fillna({"warehouse": "null", "product_category": "null"})
+    training, testing = panel[panel.side == "training"], panel[panel.side == "testing"]
+    result = to_pandas(warehouse_models.category_demand_forecast(spark, medium_dir)).fillna("null")
+    known = result.warehouse.isin(training.warehouse) & result.product_category.isin(training.product_category)
+    assert len(result) == len(testing) and result.unseen.any() and (result.unseen != known).all()
+    assert rmse(result.actual, result.prediction) < 0.9 * rmse(result.actual, training.demand.mean())
+
+
+def test_archived_issues_know_only_their_past_and_stay_as_they_are(spark, small_dir, tmp_path):
+    first = to_pandas(warehouse_models.forecast_archive_run(spark, small_dir, tmp_path, ["2016-03-31"]), *POINT)
+    both = to_pandas(warehouse_models.forecast_archive_run(spark, small_dir, tmp_path, ["2016-03-31", "2016-06-30"]))
+    assert both[both.issued_on == both.issued_on.min()].sort_values(POINT, ignore_index=True).equals(first)
+    assert both.issued_on.nunique() == 2 and not both.duplicated(["issued_on", *POINT]).any()
+
+    lines, issue = defined(small_dir, "union_order_history").query("origin == 'history'"), first.issued_on[0]
+    known = lines[(lines.date <= issue) & (lines.received_on <= issue)].groupby(POINT, dropna=False).order_demand.sum()
+    assert (first.n_train[0], first.train_mean[0]) == pytest.approx((len(known), known.round().mean()))
+    assert (str(first.date.min()), str(first.date.max())) == ("2016-04-01", "2016-09-30")
+    seen = both.dropna(subset="observed")
+    assert rmse(seen.residual, 0) < 0.9 * rmse(seen.observed, seen.train_mean)
+
+
+def test_hourly_model_learns_the_time_of_day(spark, medium_dir):
+    result = to_pandas(other_steps.hourly_model_forecast(spark, medium_dir))
+    testing, future = result[result.side == "testing"], result[result.side == "future"]
+    assert set(future.groupby("warehouse", dropna=False).size()) == {168} and testing.hour_start.nunique() == 168
+    flat = testing.groupby("warehouse", dropna=False).actual.transform("mean")
+    assert rmse(testing.actual, testing.prediction) < 0.8 * rmse(testing.actual, flat)
+    assert future.actual.isna().all() and 0.5 < future.prediction.sum() / testing.actual.sum() < 2
+
+
+def test_monthly_models_cover_every_month_and_say_what_they_learned_from(spark, small_dir):
+    keys, lines = ["warehouse", "product_category"], defined(small_dir, "clean_orders_export").fillna("null")
+    lines["age"] = 12 * (2016 - lines.year) + 12 - lines.month
+    months = (lines.groupby(keys).age.max() + 1).rename("months")
+    result = to_pandas(other_steps.monthly_model_forecast(spark, small_dir)).fillna(dict.fromkeys(keys, "null"))
+    result = result.join(months, keys)
+    learned_from = result.months - 12 * (result.side == "testing")
+    assert len(result) == 2 * (months.clip(upper=12) + 6).sum()
+    assert result.actual.sum() == pytest.approx(2 * lines.order_demand[lines.age < 12].sum())
+    assert (result.status == np.select([learned_from <= 0, learned_from < 24], ["no_history", "mean"], "fitted")).all()
+    assert (np.isfinite(result.prediction) == (learned_from > 0)).all()
+
+
 def test_tuning_never_sees_the_held_out_year(spark, small_dir):
     result = to_pandas(warehouse_models.tune_gbm(spark, small_dir), "max_depth", "n_trees", "slice_id")
     demand = defined(small_dir, "daily_demand")
