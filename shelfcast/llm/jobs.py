@@ -11,7 +11,7 @@ from shelfcast.llm.embeddings import EmbeddingDeduplicator
 from shelfcast.llm.expressions import word_count
 from shelfcast.llm.language import LanguageIdentifier
 from shelfcast.llm.mixing import SourceMixer, repeating_weights
-from shelfcast.llm.secrets import PATTERNS, SecretScanner
+from shelfcast.llm.secret_scan import PATTERNS, SecretScanner
 from shelfcast.llm.simhash import SimHash
 from shelfcast.llm.tables import read_corpus_table
 from shelfcast.llm.toxicity import ToxicityTrainer
