@@ -14,7 +14,7 @@ from shelfcast.llm.expressions import word_count
 from shelfcast.llm.jobs import MIXER, NEAR_COPIES, SOURCE_WEIGHTS
 from shelfcast.llm.language import LanguageIdentifier, has_letter
 from shelfcast.llm.mixing import repeating_weights
-from shelfcast.llm.secrets import SecretScanner
+from shelfcast.llm.secret_scan import SecretScanner
 from shelfcast.llm.tables import read_corpus_table
 from shelfcast.sources.folders import materialize
 
