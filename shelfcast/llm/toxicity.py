@@ -28,6 +28,8 @@ TELLING, SIGNIFICANT = 4.0, 9.0
 # Texts whose smallest hash of this many words in a row agrees are taken as copies, and only one is trained on.
 COPY_WORDS = 5
 
+# Noise on the inputs in training keeps the network from reacting to the faint leanings of ordinary words.
+INPUT_NOISE = 0.07
 UPDATES_PER_BATCH = 2
 WINDOWS_PER_PASS = 512
 # Large groups pay, because each distinct word of a group is embedded once.
@@ -100,7 +102,8 @@ class ToxicityTrainer(Stage):
             d_vectors = np.zeros_like(vectors)
             for _ in range(UPDATES_PER_BATCH):
                 shown = _rotated(worst, random)
-                logits, backward = forward(weights, vectors[shown], shown >= 0, training=True)
+                noise = INPUT_NOISE * random.standard_normal((*shown.shape, vectors.shape[1]), np.float32)
+                logits, backward = forward(weights, vectors[shown] + noise, shown >= 0, training=True)
                 gradients, d_inputs = backward((sigmoid(logits) - targets) / len(targets))
                 optimizer.step(gradients, self.rate * slowing)
                 np.add.at(d_vectors, shown, d_inputs)
