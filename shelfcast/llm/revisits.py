@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.expressions import record
 from shelfcast.llm.urls import canonical_url
-from shelfcast.operators.columns import named, with_columns_once
-from shelfcast.operators.joins import salted_join
+from shelfcast.operators.columns import named, stack, with_columns_once
+from shelfcast.operators.joins import HEAVIEST_KEYS
 from shelfcast.sources.folders import materialize
 
 RECORD_SCHEMA = (
@@ -21,6 +21,8 @@ RECORD_SCHEMA = (
 NOT_MODIFIED_PROFILE = "/revisit/server-not-modified"
 # What a 304 response may update (RFC 9110, section 15.4.5). Headers that describe the stored body never change.
 UPDATABLE_HEADERS = ("cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
+# Each revisit becomes a whole page, so a task takes no more than about this many of one response.
+REVISITS_PER_TASK = 50_000
 
 
 def resolve_revisits(records: DataFrame, updatable: Sequence[str] = UPDATABLE_HEADERS) -> DataFrame:
@@ -92,9 +94,18 @@ def _with_original(events: DataFrame) -> DataFrame:
 
 
 def _with_payload(revisits: DataFrame, payloads: DataFrame) -> DataFrame:
-    wanted = revisits.groupBy("wanted").agg(F.count("*").alias("uses"))
-    payloads = wanted.join(payloads.groupBy("wanted").agg(F.max("payload").alias("payload")), "wanted", "left")
-    return salted_join(revisits, payloads, ["wanted"], "uses").drop("wanted")
+    """Payloads are most of an archive, so one shuffle both merges their repeats and brings them to their revisits.
+
+    A payload with very many revisits is copied to several tasks. Only the ``HEAVIEST_KEYS`` are broadcast for this.
+    """
+    wanting, ways = revisits.where(F.isnotnull("wanted")), F.coalesce("ways", F.lit(1))
+    heavy = wanting.groupBy("wanted").agg(F.ceil(F.count("*") / REVISITS_PER_TASK).alias("ways"))
+    heavy = F.broadcast(heavy.where(F.col("ways") > 1).orderBy(F.desc("ways"), "wanted").limit(HEAVIEST_KEYS))
+    copies = payloads.join(heavy, "wanted", "left").withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    copies = copies.groupBy("wanted", "salt").agg(F.max("payload").alias("payload"))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), "record_id", "warc_date"), ways)
+    served = wanting.join(heavy, "wanted", "left").withColumn("salt", salt).join(copies, ["wanted", "salt"], "left")
+    return stack([served.drop("ways", "salt"), revisits.where(F.isnull("wanted"))]).drop("wanted")
 
 
 def _resolution(revisit: Column, original: Column) -> Column:

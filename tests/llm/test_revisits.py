@@ -25,7 +25,8 @@ def revisit(name, url, hour, headers=None, **more):
     return capture(name, "revisit", url, hour, None, headers, **{"profile": PROFILE, **more})
 
 
-def test_as_of_join_over_a_history_that_spans_many_slices(spark, settings):
+def test_as_of_join_over_a_history_that_spans_many_slices(spark, settings, monkeypatch):
+    monkeypatch.setattr("shelfcast.llm.revisits.REVISITS_PER_TASK", 20)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "9"})
     draw = random.Random(0)
     urls = ["hot"] * 12 + ["a", "b", "c"]
