@@ -1,12 +1,13 @@
 """Revisit resolution against a plain search. All captures are made up for the tests."""
 
 import random
+import re
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from shelfcast.llm.revisits import RECORD_SCHEMA, resolve_revisits
-from tests.support import rows, table
+from tests.support import plan_of, rows, table
 
 PROFILE = "warc/1.1/revisit/server-not-modified"
 
@@ -84,5 +85,12 @@ def test_validators_headers_and_odd_records(spark):
     assert found[2].headers == [stored[0], stored[4], *sent[1:4]] and found[7].headers is None
 
 
+def test_payloads_are_shuffled_once(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(resolve_revisits(table(spark, [response("r", "p", 1), revisit("v", "p", 2)], RECORD_SCHEMA)))
+    # One shuffle for each side of the last join.
+    assert len(re.findall("Exchange hashpartitioning.*salt", plan)) == 2, plan
+
+
 def test_empty_table(spark):
     assert resolve_revisits(table(spark, [], RECORD_SCHEMA)).collect() == []
