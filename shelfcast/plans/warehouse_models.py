@@ -19,7 +19,7 @@ from shelfcast.models.automl import AutoML, stack_candidates
 from shelfcast.models.baselines import Baseline, ColdStart
 from shelfcast.models.blending import StackedEnsemble
 from shelfcast.models.linear import FixedEffects, elastic_net
-from shelfcast.models.regressors import boosted_trees, linear, random_forest
+from shelfcast.models.regressors import boosted_trees, random_forest
 from shelfcast.models.table import ModelTable
 from shelfcast.models.validation import tune
 from shelfcast.models.workflow import Workflow, WorkflowModel
