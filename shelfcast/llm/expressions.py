@@ -30,6 +30,14 @@ def bring_back(frame: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     return frame.select(*(F.col(ROW)[name].alias(name) for name in own), *named(results))
 
 
+def keyed_like(frame: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Give a struct ``key`` the very type that it has in ``other``, so that a join and a grouping share one shuffle.
+
+    Keys that differ even in nullability are cast for the join, and Spark takes the cast for another partitioning.
+    """
+    return frame.withColumn(key, F.col(key).cast(other.schema[key].dataType))
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, however often and in whichever loop it is used."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

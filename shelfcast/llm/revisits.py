@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.expressions import record
+from shelfcast.llm.expressions import keyed_like, record
 from shelfcast.llm.urls import canonical_url
 from shelfcast.operators.columns import named, stack, with_columns_once
 from shelfcast.operators.joins import HEAVIEST_KEYS
@@ -101,8 +101,7 @@ def _with_payload(revisits: DataFrame, payloads: DataFrame) -> DataFrame:
     wanting, ways = revisits.where(F.isnotnull("wanted")), F.coalesce("ways", F.lit(1))
     heavy = wanting.groupBy("wanted").agg(F.ceil(F.count("*") / REVISITS_PER_TASK).alias("ways"))
     heavy = F.broadcast(heavy.where(F.col("ways") > 1).orderBy(F.desc("ways"), "wanted").limit(HEAVIEST_KEYS))
-    # Keys that differ even in nullability would be cast for the join, and so shuffled again.
-    payloads = payloads.withColumn("wanted", F.col("wanted").cast(revisits.schema["wanted"].dataType))
+    payloads = keyed_like(payloads, revisits, "wanted")
     copies = payloads.join(heavy, "wanted", "left").withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     copies = copies.groupBy("wanted", "salt").agg(F.max("payload").alias("payload"))
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), "record_id", "warc_date"), ways)

@@ -8,6 +8,7 @@ import re
 from tests.support import plan_of, table
 
 DOCUMENTS = "doc_id long, text string"
+AS_FOR_LARGE_TABLES = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 SYLLABLES = {
     "en": "th er on an ing the st ou ea wh".split(),
     "de": "sch ein ung ü ä ch keit ver ge ß".split(),
@@ -35,5 +36,16 @@ def smallest_reachable(nodes, links) -> dict:
     return {node: min(group) for node, group in groups.items()}
 
 
+def shuffles_of(frame, column: str) -> int:
+    """How many exchanges of a plan without adaptive execution carry a column, also inside a struct."""
+
+    def count(node) -> int:
+        children = node.children()
+        carries = node.nodeName() == "Exchange" and f"{column}:" in node.schema().catalogString()
+        return carries + sum(count(children.apply(place)) for place in range(children.size()))
+
+    return count(frame._jdf.queryExecution().executedPlan())
+
+
 def runs_no_python(frame) -> bool:
     return not re.search("Python|Pandas|InArrow", plan_of(frame))
