@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.expressions import bring_back, positions, record, set_aside
+from shelfcast.llm.expressions import bring_back, keyed_like, positions, record, set_aside
 from shelfcast.operators.joins import join_on
 from shelfcast.operators.ranking import SortedValues
 from shelfcast.session import ship_code_with_tasks
@@ -70,7 +70,8 @@ class SourceMixer:
         cells = join_on(cells.withColumn("before", before), quotas, ["source", "size"])
         cells = cells.withColumn("cell", F.struct("source", "size", "slot"))
         rank = F.col("before") + F.row_number().over(Window.partitionBy("cell").orderBy("draw"))
-        return rows.join(cells, "cell").withColumn("copies", F.col("passes") + (rank <= F.col("quota")).cast("int"))
+        rows = keyed_like(rows, cells, "cell").join(cells, "cell")
+        return rows.withColumn("copies", F.col("passes") + (rank <= F.col("quota")).cast("int"))
 
     def _targets(self, cells: DataFrame, weights: DataFrame) -> DataFrame:
         """Raise the tokens per unit of weight until the sources that aren't used up take what the others cannot."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import jobs
 from shelfcast.llm.mixing import SourceMixer, closest_subset, fit_budget
+from tests.llm.support import AS_FOR_LARGE_TABLES, shuffles_of
 from tests.support import rows, table, to_pandas
 
 SIZED, WEIGHTS = "doc_id long, source string, size long", "source string, weight double"
@@ -75,5 +76,11 @@ def test_odd_rows_and_weights(spark):
     assert rows(mixed, "source", "size", "copy_no") == [("a", None, 0), *[("a", 10, 0)] * 4, *[("a", 10, 1)] * 2]
 
 
+def test_documents_are_shuffled_once(spark, settings):
+    settings(AS_FOR_LARGE_TABLES)
+    documents = table(spark, [(1, "a", 2, "two words"), (2, "a", 1, "one")], f"{SIZED}, text string")
+    assert shuffles_of(SourceMixer().mix(documents, table(spark, [("a", 1.0)], WEIGHTS)), "text") == 1
+
+
 def test_empty_tables(spark):
     assert SourceMixer().plan(table(spark, [], SIZED), table(spark, [], WEIGHTS)).collect() == []
