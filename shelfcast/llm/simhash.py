@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.characters import map_texts
 from shelfcast.llm.components import smallest_in_component
-from shelfcast.llm.expressions import bring_back, record, set_aside
+from shelfcast.llm.expressions import bring_back, keyed_like, record, set_aside
 from shelfcast.operators.columns import stack
 from shelfcast.operators.joins import salted_join
 from shelfcast.sources.folders import materialize
@@ -55,12 +55,14 @@ class SimHash:
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """Keep exactly one row of each group, with all its columns: the one with the smallest id, null last.
 
-        A tie goes by a hash of the text. Of rows that are equal in id and text, any one stays.
+        A tie goes by a hash of the text. Of rows that are equal in id and text, any one stays. The search sees only
+        fingerprints; the rows themselves are shuffled once, which both merges repeats and meets the list of keepers.
         """
         firsts = self._firsts(self._fingerprinted(documents))
-        kept = firsts.where(F.col("identity") == F.col("smallest")).select("identity")
-        rows = set_aside(documents, {"identity": self._identity}).dropDuplicates(["identity"])
-        return bring_back(rows.join(kept, "identity", "semi"), {})
+        kept = materialize(firsts.where(F.col("identity") == F.col("smallest")).select("identity"), "kept")
+        rows = keyed_like(set_aside(documents, {"identity": self._identity}), kept, "identity")
+        # A semi join could be planned before the merge, and would then send all repeats of a row to one task.
+        return bring_back(rows.dropDuplicates(["identity"]).join(kept, "identity"), {})
 
     @property
     def _identity(self) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import jobs
 from shelfcast.llm.simhash import SimHash, fingerprint, neighbours
-from tests.llm.support import DOCUMENTS, numbered, prose, smallest_reachable
+from tests.llm.support import AS_FOR_LARGE_TABLES, DOCUMENTS, numbered, prose, shuffles_of, smallest_reachable
 from tests.support import rows, table
 
 
@@ -67,5 +67,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert [first for _, first in rows(groups, "doc_id", "component_id")] == [None, None, 5, 5, 5, 5, 5, 8, 8]
 
 
+def test_texts_are_shuffled_once(spark, settings):
+    settings(AS_FOR_LARGE_TABLES)
+    assert shuffles_of(SimHash().deduplicate(numbered(spark, [prose(20, seed) for seed in range(4)])), "text") == 1
+
+
 def test_empty_table(spark):
     assert SimHash().groups(numbered(spark, [])).count() == 0
