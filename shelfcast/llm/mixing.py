@@ -16,8 +16,9 @@ from shelfcast.operators.ranking import SortedValues
 from shelfcast.session import ship_code_with_tasks
 from shelfcast.sources.folders import materialize
 
-# The documents of one source and length are ranked in this many slots, so that no task gets all of a crowded length.
-SLOTS = 256
+# The documents of one source and length are ranked in slots, named by this many leading bits of their draw. A length
+# that holds a third of 100 TB then gives each slot half a gigabyte. The choice of documents does not depend on it.
+SLOT_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ class SourceMixer:
     def _planned(self, documents: DataFrame, weights: DataFrame) -> DataFrame:
         draw = F.xxhash64(F.lit(self.seed), self.id)
         size = F.greatest(F.col(self.size).cast("long"), F.lit(0))
-        cell = record(source=F.col(self.source), size=size, slot=F.pmod(draw, F.lit(SLOTS)))
+        cell = record(source=F.col(self.source), size=size, slot=F.shiftright(draw, 64 - SLOT_BITS))
         rows = set_aside(documents, {"cell": cell, "draw": draw})
         cells = materialize(rows.groupBy("cell").agg(F.count("*").alias("n")).select("cell.*", "n"), "cells")
         lengths = cells.groupBy("source", "size").agg(F.sum("n").alias("n"))

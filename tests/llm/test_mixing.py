@@ -67,6 +67,12 @@ def test_choice_follows_the_seed_and_not_the_layout(spark):
     assert len(first) == len(other) == 300 and first == again != other
 
 
+def test_a_crowded_length_gives_the_documents_with_the_smallest_draws(spark):
+    documents = spark.range(3000).withColumns({"doc_id": F.col("id"), "source": F.lit("a"), "size": F.lit(7)})
+    mixed = SourceMixer(budget=1 / 3, seed=5).mix(documents, table(spark, [("a", 1.0)], WEIGHTS))
+    assert rows(mixed, "doc_id") == rows(documents.orderBy(F.xxhash64(F.lit(5), "doc_id")).limit(1000), "doc_id")
+
+
 def test_odd_rows_and_weights(spark):
     given = [*[(1, "a", 10)] * 3, (None, "a", 10), (2, "a", None), (3, "unweighted", 20), (4, "nothing", -5)]
     documents = table(spark, given, SIZED).withColumns({"cell": F.lit("x"), "copy_no": F.lit(9)})
