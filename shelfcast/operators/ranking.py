@@ -58,8 +58,18 @@ class SortedValues:
         }
         return values.groupBy(*self.keys, "total").agg(*named(picks))
 
-    def _positions(self, slices: DataFrame) -> DataFrame:
-        inside = Window.partitionBy(*self.keys, "_slice").orderBy(self.value)
+    def at(self, places: DataFrame, place: str) -> DataFrame:
+        """Give each row of ``places`` the value that takes up that ``place`` in its group, and its first ``position``.
+
+        A group may be asked for several places, each once. Rows whose group has no such place are left out, and only
+        the slices that hold a wanted place are sorted.
+        """
+        slices = join_on(self._slices, places, self.keys).where(_covers(F.col("_start"), F.col("_size"), F.col(place)))
+        values = self._positions(slices, place).where(_covers(F.col("position"), self._weight, F.col(place)))
+        return values.select(*places.columns, self.value, "position")
+
+    def _positions(self, slices: DataFrame, *once_per: str) -> DataFrame:
+        inside = Window.partitionBy(*self.keys, "_slice", *once_per).orderBy(self.value)
         values = join_on(self._values, slices, [*self.keys, "_slice"])
         return values.withColumn("position", F.col("_start") + _sum_before(self._weight, inside))
 

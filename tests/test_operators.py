@@ -14,7 +14,7 @@ from shelfcast.operators.intervals import with_empirical_bounds
 from shelfcast.operators.joins import join_on, salted_join
 from shelfcast.operators.orders import daily_panel, kept_orders
 from shelfcast.operators.outliers import flag_inliers
-from shelfcast.operators.ranking import exact_quantiles, level_codes
+from shelfcast.operators.ranking import SortedValues, exact_quantiles, level_codes
 from shelfcast.operators.splits import count_split, rolling_origins, slice_rows, time_split
 from shelfcast.operators.windows import DayWindows
 from tests.support import SERIES, day, panel, rows, table, to_pandas
@@ -207,3 +207,10 @@ def test_a_panel_needs_a_key():
     assert Series("sku", "date", "units").keys == ("sku",)
     with pytest.raises(ValueError, match="key column"):
         Series((), "date", "units")
+
+
+def test_each_group_gives_the_value_at_its_own_place(spark):
+    given = [("a", value, 3) for value in range(0, 400, 2)] + [(None, 5, 1), (None, 9, 1), ("short", 1, 2)]
+    values = SortedValues(table(spark, given, "key string, value int, copies int"), ["key"], "value", "copies")
+    places = table(spark, [("a", 0), ("a", 452), (None, 1), ("short", 2), ("absent", 0)], "key string, place int")
+    assert rows(values.at(places, "place")) == [(None, 1, 9, 1), ("a", 0, 0, 0), ("a", 452, 300, 450)]
