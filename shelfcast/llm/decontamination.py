@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from shelfcast.llm.characters import Folded, Folding, as_text, map_texts
 from shelfcast.llm.edit_distance import WORD_BITS, best_match, distances
 from shelfcast.llm.expressions import ROW, bring_back, set_aside
+from shelfcast.operators.columns import stack
+from shelfcast.operators.joins import ROWS_PER_TASK, join_on, salted_join
 from shelfcast.sources.folders import materialize
 
 HITS_PER_PASS = 1 << 13
@@ -33,8 +35,8 @@ class BenchmarkSearch:
     Items that are null or shorter than ``min_characters`` in that form would match by chance and are left out. A
     repeated item counts once.
 
-    Documents are never shuffled. The items are broadcast in shards of about ``shard_characters``, with one pass over
-    the documents for each shard.
+    The items are broadcast in shards of about ``shard_characters``. With one shard, nothing is shuffled. Each further
+    shard reads the texts again and writes only what it finds, and one salted join brings all of that to the documents.
     """
 
     error_rate: float = 0.1
@@ -69,10 +71,26 @@ class BenchmarkSearch:
         shard = F.pmod(F.xxhash64("id", "text"), F.lit(shards))
 
         rows = set_aside(documents, {"matches": self._matches(F.col(self.text), items.where(shard == 0))})
-        for number in range(1, shards):
-            further = self._matches(F.col(ROW)[self.text], items.where(shard == number))
-            rows = materialize(rows, "searched").withColumn("matches", F.concat("matches", further))
-        return rows
+        if shards == 1:
+            return rows
+        finds = self._finds(documents, [items.where(shard == number) for number in range(1, shards)])
+        rows = salted_join(rows.withColumn("digest", _digest(F.col(ROW)[self.text])), finds, ["digest"], "count")
+        return rows.withColumn("matches", F.concat("matches", F.coalesce("found", F.array())))
+
+    def _finds(self, documents: DataFrame, shards: Sequence[DataFrame]) -> DataFrame:
+        """Per ``digest`` of a text, the matches ``found`` in it and the ``count`` of its copies.
+
+        A clean text is listed only if it has too many copies for one task, so that the join can split them.
+        """
+        text = F.col(self.text)
+
+        def search(shard: DataFrame) -> DataFrame:
+            searched = documents.select(_digest(text).alias("digest"), self._matches(text, shard).alias("found"))
+            return materialize(searched.where(F.size("found") > 0).distinct(), "shard-finds")
+
+        finds = stack(map(search, shards)).groupBy("digest").agg(F.flatten(F.collect_list("found")).alias("found"))
+        finds = join_on(documents.groupBy(_digest(text).alias("digest")).count(), finds, ["digest"], "left")
+        return materialize(finds.where(F.isnotnull("found") | (F.col("count") > ROWS_PER_TASK)), "finds")
 
     def _matches(self, text: Column, shard: DataFrame) -> Column:
         shared = shard.sparkSession.sparkContext.broadcast([tuple(item) for item in shard.collect()])
@@ -149,6 +167,10 @@ class PieceIndex:
                 yield np.column_stack([owners, items[close], (ends - in_item)[close]]).tolist()
 
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
 def _places(section: np.ndarray) -> np.ndarray:
     places = np.zeros(CHARACTER_CLASSES, np.uint64)
     np.bitwise_or.at(places, section % CHARACTER_CLASSES, 1 << np.arange(len(section), dtype=np.uint64))

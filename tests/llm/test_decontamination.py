@@ -8,10 +8,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfcast.llm import jobs
+from shelfcast.llm import decontamination, jobs
 from shelfcast.llm.decontamination import BenchmarkSearch, PieceIndex
 from shelfcast.llm.edit_distance import best_match
 from shelfcast.llm.tables import read_corpus_table
+from shelfcast.sources.folders import materialize
 from tests.llm.support import DOCUMENTS, numbered, prose
 from tests.support import rows, table
 
@@ -77,6 +78,23 @@ def test_spans_point_into_the_original_whatever_the_shards(spark, shard_characte
     assert rows(search.clean(documents, items)) == [(2, None, 1, 2), (3, "", 1, 2), (4, "of the", 1, 2)]
 
 
+def test_further_shards_write_their_finds_but_no_texts(spark, monkeypatch):
+    written = []
+
+    def recording(frame, label):
+        written.append(materialize(frame, label))
+        return written[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", recording)
+    items = [(number, prose(12, f"item {number}")) for number in range(6)]
+    quoting = [f"{prose(9, number)} {text}" for number, text in items]
+    documents = numbered(spark, [*quoting, *quoting, None, *(prose(30, number) for number in range(50))])
+    clean = BenchmarkSearch(shard_characters=150).clean(documents, table(spark, items, ITEMS))
+    assert rows(clean) == rows(documents.where("doc_id >= 12"))
+    assert all("string" not in each.schema.simpleString() for each in written)
+    assert 0 < max(each.count() for each in written) <= len(items)
+
+
 def test_a_repetitive_text_is_verified_once():
     assert PieceIndex([(1, "a" * 100)], 0.1, 1).search(["a" * 20_000]) == [[(0, 1, 0, 100)]]
 
