@@ -7,18 +7,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.expressions import bring_back, keyed_like, positions, record, set_aside
-from shelfcast.operators.joins import join_on
+from shelfcast.llm.expressions import bring_back, positions, record, set_aside
+from shelfcast.operators.columns import named, stack
+from shelfcast.operators.joins import join_on, salted_join
 from shelfcast.operators.ranking import SortedValues
 from shelfcast.session import ship_code_with_tasks
 from shelfcast.sources.folders import materialize
 
-# The documents of one source and length are ranked in slots, named by this many leading bits of their draw. A length
-# that holds a third of 100 TB then gives each slot half a gigabyte. The choice of documents does not depend on it.
-SLOT_BITS = 16
+LENGTH = ["source", "size"]
+# About what a length's row takes in a broadcast table, without the name of its source.
+BYTES_PER_LENGTH = 128
 
 
 @dataclass(frozen=True)
@@ -30,6 +31,9 @@ class SourceMixer:
     length gives the same share until ``reserve`` tokens remain, and a bounded knapsack over the counts then comes as
     close to the target as whole documents can. Within a length, a seeded hash of the id picks the documents.
 
+    Only those hashes are sorted. They give each source and length a cutoff, and the cutoffs are broadcast if they take
+    at most ``broadcast_bytes``, so the documents are not shuffled. Beyond that size they meet in one salted join.
+
     ``size`` names a column of token counts from any tokenizer; null and negative counts are 0. A document without
     tokens gets only the whole passes. Null is a source like any other, and a repeated row is a further document. Reruns
     agree, whatever the order and partitioning of the rows; of rows with the same id, source and size, any may be
@@ -40,6 +44,7 @@ class SourceMixer:
     max_copies: int = 1
     seed: int = 0
     reserve: int = 1 << 16
+    broadcast_bytes: int = 128 << 20
     id: str = "doc_id"
     source: str = "source"
     size: str = "size"
@@ -51,7 +56,7 @@ class SourceMixer:
         add up, and without a positive one it gets nothing.
         """
         columns = {name: F.col(name) for name in ("source_size", "target", "copies")}
-        return bring_back(self._planned(documents, weights), {**columns, "taken": F.col("copies") * F.col("cell.size")})
+        return bring_back(self._planned(documents, weights), {**columns, "taken": F.col("copies") * F.col("size")})
 
     def mix(self, documents: DataFrame, weights: DataFrame) -> DataFrame:
         """The mix itself: every row as often as planned, numbered from 0 in ``copy_no``, which replaces a namesake."""
@@ -59,27 +64,40 @@ class SourceMixer:
         return bring_back(repeated, {"copy_no": F.col("copy_no")})
 
     def _planned(self, documents: DataFrame, weights: DataFrame) -> DataFrame:
-        draw = F.xxhash64(F.lit(self.seed), self.id)
-        size = F.greatest(F.col(self.size).cast("long"), F.lit(0))
-        cell = record(source=F.col(self.source), size=size, slot=F.shiftright(draw, 64 - SLOT_BITS))
-        rows = set_aside(documents, {"cell": cell, "draw": draw})
-        cells = materialize(rows.groupBy("cell").agg(F.count("*").alias("n")).select("cell.*", "n"), "cells")
-        lengths = cells.groupBy("source", "size").agg(F.sum("n").alias("n"))
-        quotas = self._quotas(join_on(lengths, self._targets(cells, weights), ["source"]))
-
-        before = F.sum("n").over(Window.partitionBy("source", "size").orderBy("slot")) - F.col("n")
-        cells = join_on(cells.withColumn("before", before), quotas, ["source", "size"])
-        cells = cells.withColumn("cell", F.struct("source", "size", "slot"))
-        rank = F.col("before") + F.row_number().over(Window.partitionBy("cell").orderBy("draw"))
-        rows = keyed_like(rows, cells, "cell").join(cells, "cell")
-        return rows.withColumn("copies", F.col("passes") + (rank <= F.col("quota")).cast("int"))
-
-    def _targets(self, cells: DataFrame, weights: DataFrame) -> DataFrame:
+        size, draw = F.greatest(F.col(self.size).cast("long"), F.lit(0)), F.xxhash64(F.lit(self.seed), self.id)
+        rows = set_aside(documents, {"source": F.col(self.source), "size": size, "draw": draw})
+        cutoffs = self._cutoffs(materialize(rows.groupBy(*LENGTH, "draw").count(), "draws"), weights)
+
+        width = BYTES_PER_LENGTH + F.zeroifnull(F.octet_length(F.col("source").cast("string")))
+        total_bytes, most_tied = cutoffs.agg(F.zeroifnull(F.sum(width)), F.max("tied")).first()
+        if total_bytes <= self.broadcast_bytes:
+            rows = join_on(rows, F.broadcast(cutoffs), LENGTH, "left")
+        else:
+            rows = salted_join(rows, cutoffs, LENGTH, "n")
+
+        picked = F.coalesce(F.col("draw") < F.col("cutoff"), F.col("quota") > 0)
+        if most_tied:
+            rows, picked = _with_tie_positions(rows), F.coalesce(F.col("position") < F.col("tied"), picked)
+        return rows.withColumn("copies", F.col("passes") + picked.cast("int"))
+
+    def _cutoffs(self, draws: DataFrame, weights: DataFrame) -> DataFrame:
+        """The quotas, with the ``cutoff`` below which draws are picked; it is null if a quota is all or nothing.
+
+        Repeated ids share a draw, so a quota can end among them. ``tied`` says how many at the cutoff are picked too.
+        """
+        lengths = materialize(draws.groupBy(*LENGTH).agg(F.sum("count").alias("n")), "lengths")
+        quotas = materialize(self._quotas(join_on(lengths, self._targets(lengths, weights), ["source"])), "quotas")
+        partial = quotas.where(F.col("quota").between(1, F.col("n") - 1)).select(*LENGTH, "quota")
+        ends = SortedValues(draws, LENGTH, "draw", "count").at(partial, "quota")
+        ends = ends.select(*LENGTH, *named({"cutoff": F.col("draw"), "tied": F.col("quota") - F.col("position")}))
+        return materialize(join_on(quotas, ends, LENGTH, "left"), "cutoffs")
+
+    def _targets(self, lengths: DataFrame, weights: DataFrame) -> DataFrame:
         """Raise the tokens per unit of weight until the sources that aren't used up take what the others cannot."""
         weight, size = F.col("weight"), F.col("source_size")
         weights = weights.select(F.col(self.source).alias("source"), weight.cast("double"))
         weights = weights.where((weight > 0) & (weight < np.inf)).groupBy("source").agg(F.sum(weight).alias("weight"))
-        sources = cells.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
+        sources = lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
         sources = materialize(join_on(sources, weights, ["source"], "left").fillna({"weight": 0.0}), "sources")
 
         level, used_up, cap = 0.0, -1, self.max_copies * size
@@ -109,7 +127,14 @@ class SourceMixer:
         rest = F.bround(F.col("target") - passes * F.col("source_size")).cast("long")
         lengths = lengths.withColumns({"passes": passes.cast("int"), "rest": F.greatest(rest, F.lit(0))})
         schema = lengths.withColumn("quota", F.lit(None).cast("long")).schema
-        return lengths.groupBy("source").applyInArrow(fit, schema).drop("n", "rest")
+        return lengths.groupBy("source").applyInArrow(fit, schema).drop("rest")
+
+
+def _with_tie_positions(rows: DataFrame) -> DataFrame:
+    """Give the repeats among which a quota ends a ``position`` from 0, however many they are. Other rows get null."""
+    divided = (F.col("tied") > 0) & F.col("draw").eqNullSafe(F.col("cutoff"))
+    repeats = materialize(rows.where(divided).withColumn("repeat", F.monotonically_increasing_id()), "repeats")
+    return stack([rows.where(~divided), SortedValues(repeats, LENGTH, "repeat").positions()])
 
 
 def repeating_weights(documents: DataFrame, pattern: Sequence[float], source: str = "source") -> DataFrame:

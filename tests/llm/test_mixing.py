@@ -82,10 +82,24 @@ def test_odd_rows_and_weights(spark):
     assert rows(mixed, "source", "size", "copy_no") == [("a", None, 0), *[("a", 10, 0)] * 4, *[("a", 10, 1)] * 2]
 
 
-def test_documents_are_shuffled_once(spark, settings):
+def test_documents_are_shuffled_only_if_the_cutoffs_are_too_large_to_broadcast(spark, settings):
     settings(AS_FOR_LARGE_TABLES)
-    documents = table(spark, [(1, "a", 2, "two words"), (2, "a", 1, "one")], f"{SIZED}, text string")
-    assert shuffles_of(SourceMixer().mix(documents, table(spark, [("a", 1.0)], WEIGHTS)), "text") == 1
+    given = [(doc, "a" if doc % 3 else None, 1 + doc % 2, "words") for doc in range(60)]
+    documents, weights = table(spark, given, f"{SIZED}, text string"), table(spark, [("a", 2.0), (None, 1.0)], WEIGHTS)
+    broadcast = SourceMixer(budget=0.5).mix(documents, weights)
+    joined = SourceMixer(budget=0.5, broadcast_bytes=0).mix(documents, weights)
+    assert (shuffles_of(broadcast, "text"), shuffles_of(joined, "text")) == (0, 1)
+    mixed = rows(broadcast, "doc_id", "size")
+    assert mixed == rows(joined, "doc_id", "size") and sum(size for _, size in mixed) == 45
+
+
+def test_a_quota_that_ends_among_repeats_is_met_exactly(spark):
+    doc_id = F.when(F.col("id") % 10 == 0, F.col("id"))
+    documents = spark.range(1000).select(doc_id.alias("doc_id"), F.lit("a").alias("source"), F.lit(7).alias("size"))
+    plan = SourceMixer(budget=0.5).plan(documents, table(spark, [("a", 1.0)], WEIGHTS))
+    assert rows(plan.groupBy("copies").count()) == [(0, 500), (1, 500)]
+    smallest = documents.orderBy(F.xxhash64(F.lit(0), "doc_id")).limit(500)
+    assert rows(plan.where("copies = 1"), "doc_id") == rows(smallest, "doc_id")
 
 
 def test_empty_tables(spark):
