@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import operator
 import string
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.columns import named
@@ -16,6 +17,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # Appending to an array copies it, so running totals are built in blocks of this many.
 TOTALS_PER_BLOCK = 256
+# The first rows of a group are picked from at most this many shortlists.
+SHORTLISTS = 256
 
 
 def set_aside(frame: DataFrame, working: Mapping[str, Column]) -> DataFrame:
@@ -38,6 +41,31 @@ def keyed_like(frame: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return frame.withColumn(key, F.col(key).cast(other.schema[key].dataType))
 
 
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], top: int) -> DataFrame:
+    """The first ``top`` rows of each group in a total ``order``, with their ``rank`` from 1.
+
+    Parts of a group make shortlists first, so no task sorts a whole group.
+    """
+    parts = rows.withColumn("_part", F.spark_partition_id() % SHORTLISTS)
+    for group in ([*keys, "_part"], keys):
+        parts = parts.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+        parts = parts.where(F.col("rank") <= top)
+    return parts.drop("_part")
+
+
+def floor_ratio(above: Sequence[Column], below: Sequence[Column]) -> Column:
+    """The product of some whole numbers over that of others, rounded down; exact for products of up to 38 digits.
+
+    None may be negative. Decimal arithmetic is slow, so only the rows whose products near 64 bits use it.
+    """
+
+    def products(kind: str) -> list[Column]:
+        return [math.prod(factor.cast(kind) for factor in factors) for factors in (above, below)]
+
+    narrow, wide = (F.call_function("div", *products(kind)) for kind in ("long", "decimal(19, 0)"))
+    return F.when(F.greatest(*products("double")) < 2.0**62, narrow).otherwise(wide)
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, however often and in whichever loop it is used."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
