@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.chat import PerspectiveRotation
+from shelfcast.llm.collocations import CollocationMiner
 from shelfcast.llm.decontamination import BenchmarkSearch
+from shelfcast.llm.divergence import SourceAudit
 from shelfcast.llm.embeddings import EmbeddingDeduplicator
 from shelfcast.llm.expressions import word_count
 from shelfcast.llm.language import LanguageIdentifier
 from shelfcast.llm.mixing import SourceMixer, repeating_weights
+from shelfcast.llm.pieces import PieceCodec
 from shelfcast.llm.secret_scan import PATTERNS, SecretScanner
 from shelfcast.llm.simhash import SimHash
 from shelfcast.llm.tables import read_corpus_table
 from shelfcast.llm.toxicity import ToxicityTrainer
 from shelfcast.llm.url_templates import TemplateFilter
 from shelfcast.llm.urls import Rule, host_of, longest_rule, path_of
-from shelfcast.operators.columns import named, with_columns_once
+from shelfcast.operators.columns import named, stack, with_columns_once
 from shelfcast.sources.folders import materialize
 
 URL_RULES = (
@@ -33,6 +39,7 @@ TOXIC_FROM = 0.3
 NEAR_COPIES = SimHash(shingle_words=3, max_distance=2)
 SOURCE_WEIGHTS = (5, 2, 1)
 MIXER = SourceMixer(budget=1.5, max_copies=2)
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,5 +120,32 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     return PerspectiveRotation().render(read_corpus_table(spark, data_dir, "conversations"))
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2,000 most tightly bound phrases of two to five words that occur at least 100 times."""
+    return CollocationMiner(min_count=100, max_words=5).mine(read_corpus_table(spark, data_dir, "documents"), top=2000)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how far each source lies from the others of its language (``pair``) and its 200 most telling ``term``s."""
+    profiles = SourceAudit(min_documents=3).profile(read_corpus_table(spark, data_dir, "documents"))
+    parts = {"pair": profiles.source_distances(), "term": profiles.telling_terms(top=200)}
+    report = stack(rows.withColumn("part", F.lit(part)) for part, rows in parts.items())
+    return report.select("lang", "source", "part", "item", "value", "rank")
+
+
+def piece_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with an end id and decode it again, giving its token count and digests of both results.
+
+    The model lies in ``tokenizer_dir``, by default the folder that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    codec = PieceCodec.load(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / PIECE_MODEL, add_end=True)
+    digests = {
+        "n_tokens": F.size("ids").cast("long"),
+        "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256),
+        "decoded_sha256": F.sha2("decoded", 256),
+    }
+    return codec.decode(codec.encode(read_corpus_table(spark, data_dir, "documents"))).select("doc_id", *named(digests))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import duckdb
+
 from tests.support import plan_of, table
 
 DOCUMENTS = "doc_id long, text string"
@@ -49,3 +51,13 @@ def shuffles_of(frame, column: str) -> int:
 
 def runs_no_python(frame) -> bool:
     return not re.search("Python|Pandas|InArrow", plan_of(frame))
+
+
+def lower_ascii(text: str | None) -> str:
+    return re.sub("[A-Z]+", lambda letters: letters[0].lower(), text or "")
+
+
+def run_on_documents(data_dir: str, sql: str):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        return connection.sql(sql).to_arrow_table()
