@@ -32,15 +32,14 @@ class BenchmarkSearch:
 
     Both sides are compared as lower-case words of letters and digits with single spaces. An item that allows k edits
     is cut into k + 1 pieces, of which one must then occur unchanged; around such a hit the distance is verified.
-    Items that are null or shorter than ``min_characters`` in that form would match by chance and are left out. A
-    repeated item counts once.
+    Every item with a letter or digit is searched, however short; the others, and null, are in no text. A repeated
+    item counts once.
 
     The items are broadcast in shards of about ``shard_characters``. With one shard, nothing is shuffled. Each further
     shard reads the texts again and writes only what it finds, and one salted join brings all of that to the documents.
     """
 
     error_rate: float = 0.1
-    min_characters: int = 20
     shard_characters: int = 2_000_000
     text: str = "text"
     item_id: str = "item_id"
@@ -51,11 +50,12 @@ class BenchmarkSearch:
             raise ValueError("error_rate must be at least 0 and below 1")
 
     def mark(self, documents: DataFrame, items: DataFrame) -> DataFrame:
-        """Add ``matches``: for each item found, its ``distance``, ``item_id``, ``start`` and ``end``, closest first.
+        """Add ``matches``: the ``distance``, ``item_id``, ``start``, ``end`` and ``length`` of each item found.
 
-        The span is that of the item's closest occurrence, the first if there are several, in code points of the
-        original text. A column named ``matches`` is replaced, and all rows and other columns stay. A text of any length
-        is searched in full; the array is empty if the text is null or empty, or if there are no items.
+        The closest comes first. The span is that of the item's closest occurrence, the first if there are several, in
+        code points of the original text. The length is the item's as compared, by which a caller can tell a leak from
+        a few words that match by chance. A column named ``matches`` is replaced, and all rows and other columns stay.
+        A text of any length is searched in full; the array is empty if it is null or empty, or if there are no items.
         """
         return bring_back(self._searched(documents, items), {"matches": F.array_sort("matches")})
 
@@ -65,7 +65,7 @@ class BenchmarkSearch:
 
     def _searched(self, documents: DataFrame, items: DataFrame) -> DataFrame:
         items = items.select(F.col(self.item_id).alias("id"), F.col(self.item_text).alias("text"))
-        items = items.where(F.length("text") >= self.min_characters).distinct()
+        items = items.where(F.length("text") > 0).distinct()
         (size,) = items.agg(F.sum(F.length("text"))).first()
         shards = math.ceil((size or 1) / self.shard_characters)
         shard = F.pmod(F.xxhash64("id", "text"), F.lit(shards))
@@ -95,9 +95,9 @@ class BenchmarkSearch:
     def _matches(self, text: Column, shard: DataFrame) -> Column:
         shared = shard.sparkSession.sparkContext.broadcast([tuple(item) for item in shard.collect()])
         id_type = shard.schema["id"].dataType.simpleString()
-        result = f"array<struct<distance: int, item_id: {id_type}, start: int, end: int>>"
-        rate, shortest = self.error_rate, max(self.min_characters, 1)
-        return map_texts(text, result, lambda: PieceIndex(shared.value, rate, shortest).search, CHARACTERS_PER_GROUP)
+        result = f"array<struct<distance: int, item_id: {id_type}, start: int, end: int, length: int>>"
+        rate = self.error_rate
+        return map_texts(text, result, lambda: PieceIndex(shared.value, rate).search, CHARACTERS_PER_GROUP)
 
 
 class PieceIndex:
@@ -108,11 +108,10 @@ class PieceIndex:
     only the others are verified against the whole item.
     """
 
-    def __init__(self, items: Sequence[tuple[object, str]], error_rate: float, min_characters: int) -> None:
+    def __init__(self, items: Sequence[tuple[object, str]], error_rate: float) -> None:
         self._fold, self._automaton = Folding(digits=True), ahocorasick.Automaton(ahocorasick.STORE_INTS)
         folded = ((name, self._fold([text]).codes[1:-1]) for name, text in items)
-        self._items = [(name, codes, int(error_rate * len(codes))) for name, codes in folded]
-        self._items = [item for item in self._items if len(item[1]) >= min_characters]
+        self._items = [(name, codes, int(error_rate * len(codes))) for name, codes in folded if len(codes)]
 
         uses, sections = defaultdict(list), []
         for item, (_, codes, budget) in enumerate(self._items):
@@ -133,7 +132,7 @@ class PieceIndex:
         self._first_use = np.cumsum([0, *map(len, uses.values())])
 
     def search(self, texts: Sequence[str]) -> list[list[tuple]]:
-        """For each text, the distance, id, start and end of every item in it."""
+        """For each text, the distance, id, start, end and length of every item in it."""
         folded, windows, found = self._fold(texts), defaultdict(set), [[] for _ in texts]
         for text, item, start in chain.from_iterable(self._candidates(folded) if self._items else ()):
             windows[text, item].add(start)
@@ -143,7 +142,7 @@ class PieceIndex:
             distance, end, start = min(_verified(codes, folded.codes, *stretch) for stretch in stretches)
             if distance <= budget:
                 span = max(folded.original_offset(text, start), 0), folded.original_offset(text, end - 1) + 1
-                found[text].append((distance, name, span[0], min(span[1], len(texts[text]))))
+                found[text].append((distance, name, span[0], min(span[1], len(texts[text])), len(codes)))
         return found
 
     def _candidates(self, texts: Folded) -> Iterator[list[list[int]]]:

@@ -46,7 +46,7 @@ def test_bit_parallel_distance_equals_the_table(pattern, text):
 @pytest.mark.parametrize("rate", [0.0, 0.01, 0.1, 0.25])
 def test_search_misses_nothing_within_the_budget_and_finds_nothing_beyond(rate):
     draw = random.Random(0)
-    items = [(number, prose(draw.randint(6, 45), number)) for number in range(12)]
+    items = [(number, prose(draw.randint(1, 45), number)) for number in range(12)]
     texts = [
         " ".join(f"{prose(n % 3 * 9, n)} {edited(item, max(int(rate * len(item)) + n % 4 - 1, 0), draw)}".split())
         for _, item in items
@@ -56,7 +56,7 @@ def test_search_misses_nothing_within_the_budget_and_finds_nothing_beyond(rate):
         [(d, name) for name, item in items if (d := plain_distance(item, f" {text} ")) <= int(rate * len(item))]
         for text in texts
     ]
-    found = PieceIndex(items, rate, 1).search(texts)
+    found = PieceIndex(items, rate).search(texts)
     assert [sorted(match[:2] for match in each) for each in found] == [sorted(each) for each in expected]
     assert 20 < sum(map(bool, expected)) < len(texts)
 
@@ -64,20 +64,30 @@ def test_search_misses_nothing_within_the_budget_and_finds_nothing_beyond(rate):
 @pytest.mark.parametrize("shard_characters", [60, 10_000])
 def test_spans_point_into_the_original_whatever_the_shards(spark, shard_characters):
     other, quoted = prose(20, "other"), "WHICH of the 12\n moons -- of Zork, is nearest to its sun"
-    items = table(spark, [(1, QUESTION), (1, QUESTION), (None, other), (3, None), (4, ""), (5, "of the")], ITEMS)
+    items = table(spark, [(1, QUESTION), (1, QUESTION), (None, other), (3, None), (4, ""), (5, "?!")], ITEMS)
     before = f"😀 {prose(40_000, 0)} "
     given = [(1, f"{before}{quoted}? {other}"), (2, None), (3, ""), (4, "of the")]
     given += [(None, f"{QUESTION} {QUESTION}")] * 2
     documents = table(spark, given, DOCUMENTS).withColumns({"matches": F.lit(1), "row": F.lit(2)})
     search, end = BenchmarkSearch(shard_characters=shard_characters), len(before + quoted)
     assert rows(search.mark(documents, items), "doc_id", "matches") == [
-        *[(None, [(0, 1, 0, len(QUESTION))])] * 2,
-        (1, [(0, None, end + 2, end + 2 + len(other)), (4, 1, len(before), end)]),
+        *[(None, [(0, 1, 0, len(QUESTION), len(QUESTION))])] * 2,
+        (1, [(0, None, end + 2, end + 2 + len(other), len(other)), (4, 1, len(before), end, len(QUESTION))]),
         *((doc, []) for doc in (2, 3, 4)),
     ]
     assert rows(search.clean(documents, items)) == [(2, None, 1, 2), (3, "", 1, 2), (4, "of the", 1, 2)]
 
 
+def test_short_items_are_found_too(spark):
+    # Benchmark questions made up for the test.
+    items = ["What is 17 * 23 + 5?", "十七乘以二十三是多少", "Z"]
+    documents = numbered(spark, [*(f"{prose(9, 0)} {item} {prose(9, 1)}" for item in items), "what is 17 * 28 + 5"])
+    found = rows(BenchmarkSearch().mark(documents, table(spark, list(enumerate(items)), ITEMS)), "doc_id", "matches")
+    assert [[(each.item_id, each.distance, each.length) for each in matches] for _, matches in found] == [
+        [(0, 0, 15)], [(1, 0, 10)], [(2, 0, 1)], [(0, 1, 15)]
+    ]
+
+
 def test_further_shards_write_their_finds_but_no_texts(spark, monkeypatch):
     written = []
 
@@ -96,7 +106,7 @@ def test_further_shards_write_their_finds_but_no_texts(spark, monkeypatch):
 
 
 def test_a_repetitive_text_is_verified_once():
-    assert PieceIndex([(1, "a" * 100)], 0.1, 1).search(["a" * 20_000]) == [[(0, 1, 0, 100)]]
+    assert PieceIndex([(1, "a" * 100)], 0.1).search(["a" * 20_000]) == [[(0, 1, 0, 100, 100)]]
 
 
 def test_empty_tables(spark):
