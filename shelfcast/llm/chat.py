@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.expressions import let, record, running
@@ -30,7 +30,7 @@ class PerspectiveRotation:
     ``system_speakers``, no participant. Null is a conversation id like any other.
 
     A conversation of more than about ``part_characters`` is cut between turns into parts, numbered from 0, so that no
-    task holds all of it. A part is rendered for those who speak in it. No turn is ever shortened.
+    task holds all of it. Every participant gets every part, and the parts join up to the whole rendering.
     """
 
     part_characters: int = 1_000_000
@@ -41,34 +41,47 @@ class PerspectiveRotation:
     text: str = "text"
 
     def render(self, turns: DataFrame) -> DataFrame:
-        """One row per conversation, ``part`` and ``participant``, with ``n_turns``, the ``text`` and its ``mask``.
+        """One row per conversation, ``part`` and ``participant``: ``n_turns``, ``offset``, ``text`` and ``mask``.
 
-        The mask lists the spans to learn from, by ``start`` and exclusive ``end`` in code points: what the participant
-        says, with the end marker. Other columns are ignored, and an empty table gives an empty one.
+        The offset is where the part's text begins in the participant's whole rendering. The mask lists the spans of
+        the text to learn from, by ``start`` and exclusive ``end``: what the participant says, with the end marker.
+        All three count code points. Other columns are ignored, and an empty table gives an empty one.
         """
         speaker = F.col(self.speaker).cast("string")
         turn = record(last=F.isnull(self.turn), number=F.col(self.turn), speaker=speaker, text=F.col(self.text))
         rows = turns.where(F.isnotnull(self.text)).select(F.col(self.conversation).alias("id"), turn.alias("turn"))
-        parts = self._in_parts(rows).groupBy("id", "part").agg(F.sort_array(F.collect_set("turn")).alias("turns"))
-
-        speakers = F.filter(F.array_distinct("turns.speaker"), lambda name: name.isNotNull() & ~self._is_system(name))
-        views = parts.withColumn("participant", F.explode(speakers))
-        messages = F.transform("turns", lambda each: self._message(each, F.col("participant")))
-        examples = views.select("*", F.inline(F.array(let(messages, _example))))
-        conversation, n_turns = F.col("id").alias(self.conversation), F.size("turns").alias("n_turns")
-        return examples.select(conversation, "part", "participant", n_turns, "text", "mask")
-
-    def _in_parts(self, rows: DataFrame) -> DataFrame:
-        """Add each turn's ``part``. Only the turns of long conversations need sorting, which spreads over tasks."""
         rows = rows.withColumn("size", F.length(F.concat_ws("", "turn.speaker", "turn.text")) + TURN_OVERHEAD)
         sizes = rows.groupBy("id").agg(F.sum("size").alias("size"))
         long = materialize(sizes.where(F.col("size") > self.part_characters).select("id"), "long-conversations")
-        whole = join_on(rows, long, ["id"], "anti").select("id", "turn", F.lit(0).cast("long").alias("part"))
-        if long.isEmpty():
-            return whole
-        placed = SortedValues(join_on(rows, long, ["id"], "semi").distinct(), ["id"], "turn", "size").positions()
-        cut = placed.select("id", "turn", F.floor(F.col("position") / self.part_characters).alias("part"))
-        return whole.union(cut)
+
+        zero = F.lit(0).cast("long")
+        views = _gathered(join_on(rows, long, ["id"], "anti"), zero)
+        views = views.withColumn("participant", self._each_speaker).withColumn("offset", zero)
+        if not long.isEmpty():
+            views = views.unionByName(self._views_in_parts(join_on(rows, long, ["id"], "semi")))
+        examples = views.select("*", F.inline(F.array(let(self._messages, _example))))
+        conversation, n_turns = F.col("id").alias(self.conversation), F.size("turns").alias("n_turns")
+        return examples.select(conversation, "part", "participant", n_turns, "offset", "text", "mask")
+
+    def _views_in_parts(self, rows: DataFrame) -> DataFrame:
+        """Each part of long conversations for each participant. Only numbers and names meet per conversation."""
+        placed = SortedValues(rows.distinct(), ["id"], "turn", "size").positions()
+        parts = materialize(_gathered(placed, F.floor(F.col("position") / self.part_characters)), "parts")
+        participants = parts.select("id", self._each_speaker.alias("participant")).distinct()
+        views = join_on(parts, join_on(parts.select("id", "part"), participants, ["id"]), ["id", "part"])
+        length = F.aggregate(self._messages, F.lit(0), lambda total, message: total + F.length(_line(message)))
+        offset = F.sum("length").over(Window.partitionBy("id", "participant").orderBy("part")) - F.col("length")
+        offsets = views.withColumn("length", length).select("id", "part", "participant", offset.alias("offset"))
+        return join_on(parts, offsets, ["id", "part"])
+
+    @property
+    def _each_speaker(self) -> Column:
+        names = F.array_distinct("turns.speaker")
+        return F.explode(F.filter(names, lambda name: name.isNotNull() & ~self._is_system(name)))
+
+    @property
+    def _messages(self) -> Column:
+        return F.transform("turns", lambda turn: self._message(turn, F.col("participant")))
 
     def _is_system(self, speaker: Column) -> Column:
         return speaker.isin(list(self.system_speakers))
@@ -81,9 +94,15 @@ class PerspectiveRotation:
         return record(head=head, body=body, own=speaker == participant)
 
 
-def _example(messages: Column) -> Column:
-    lines = F.transform(messages, lambda message: F.concat(message["head"], message["body"], F.lit("\n")))
+def _gathered(rows: DataFrame, part: Column) -> DataFrame:
+    return rows.groupBy("id", part.alias("part")).agg(F.sort_array(F.collect_set("turn")).alias("turns"))
+
+
+def _line(message: Column) -> Column:
+    return F.concat(message["head"], message["body"], F.lit("\n"))
 
+
+def _example(messages: Column) -> Column:
     def learned(message: Column, line_end: Column) -> Column:
         return F.when(message["own"], record(start=line_end - 1 - F.length(message["body"]), end=line_end - 1))
 
@@ -91,7 +110,7 @@ def _example(messages: Column) -> Column:
         spans = F.zip_with(messages, running(F.transform(lines, lambda line: F.length(line))), learned)
         return record(text=F.array_join(lines, ""), mask=F.array_compact(spans))
 
-    return let(lines, joined)
+    return let(F.transform(messages, _line), joined)
 
 
 def _escaped(text: Column) -> Column:

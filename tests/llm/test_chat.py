@@ -56,6 +56,21 @@ def test_a_long_conversation_is_cut_between_turns_and_loses_none(spark, settings
         assert learned(example) == [text for speaker, text in parts[example.part] if speaker == example.participant]
 
 
+def test_every_participant_gets_all_of_a_long_dialogue_as_a_plain_rendering_has_it(spark):
+    said = [("ann", "why? 😀 " * 150_000), ("bob", "so " * 400_000), ("cy", "no"), ("bob", "é" * 900_000), ("di", "ok")]
+    turns = table(spark, [(None, number, *turn) for number, turn in enumerate(said)], TURNS)
+    examples = PerspectiveRotation().render(turns).orderBy("part").collect()
+    for participant in ("ann", "bob", "cy", "di"):
+        whole, mask = "", []
+        for speaker, text in said:
+            whole += f"<|im_start|>{'assistant' if speaker == participant else f'user name={speaker}'}\n"
+            mask += [(len(whole), len(whole + text + END))] * (speaker == participant)
+            whole += f"{text}{END}\n"
+        parts = [example for example in examples if example.participant == participant]
+        assert len(parts) == 4 and "".join(part.text for part in parts) == whole
+        assert [(part.offset + start, part.offset + end) for part in parts for start, end in part.mask] == mask
+
+
 def test_empty_table(spark):
     assert PerspectiveRotation().render(table(spark, [], TURNS)).collect() == []
 
