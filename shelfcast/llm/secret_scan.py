@@ -44,25 +44,28 @@ CLASSES = (
     CharacterClass("base32_entropy", string.ascii_uppercase + string.digits, 20, 3.7),
     CharacterClass("base64_entropy", string.ascii_letters + string.digits + "+/_-", 24, 4.1),
 )
-# Varied strings that are no secrets: UUIDs, words and paths of words, placeholders, and spelled-out alphabets.
+# Varied strings that are no secrets: a UUID, a whole run of words or a path of them, and the letters and digits around
+# a placeholder or a spelled-out alphabet.
+TELLTALES = "example|placeholder|changeme|redacted|x{6}|0123456789|abcdefghij"
 ALLOWED = (
     r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}",
-    r"(?:(?:(?:[A-Z]?[a-z]++)++|[A-Z]++)?+[0-9]*+(?:[/_+-]|$))++",
-    r"(?i).*(?:example|placeholder|changeme|redacted|x{6}).*",
-    r"(?i).*(?:0123456789|abcdefghij).*",
+    r"\A(?:(?:(?:[A-Z]?[a-z]++)++|[A-Z]++)?+[0-9]*+(?:[/_+-]|$))++\z",
+    rf"(?<!\p{{Alnum}})(?=\p{{Alnum}}*?(?i:{TELLTALES}))\p{{Alnum}}++",
 )
+# A run is scanned in overlapping blocks of this many windows, which keeps the state of a scan small.
+WINDOWS_PER_BLOCK = 256
 
 
 @dataclass(frozen=True)
 class SecretScanner:
     """Finds the leftmost non-overlapping matches of each of the ``patterns``, and the random parts of other strings.
 
-    Every run of a class's characters is a candidate, unless all of it matches one of the ``allowed`` expressions.
-    A window slides over it, and those that reach the class's Shannon entropy merge into spans. Such a span is left out
-    if an earlier one covers it; the patterns' spans always stay.
+    Every run of a class's characters is a candidate, but for the parts of it that an ``allowed`` expression matches.
+    A window slides over the rest, and those that reach the class's Shannon entropy merge into spans. Such a span is
+    left out if an earlier one covers it; the patterns' spans always stay.
 
-    Each text is scanned in its own row, at any length and without a shuffle, so repeated rows and empty tables need
-    no care. A null or empty text has no spans.
+    Each text is scanned in its own row, in time proportional to its length and without a shuffle, so repeated rows
+    and empty tables need no care. A null or empty text has no spans.
     """
 
     patterns: Sequence[Pattern] = PATTERNS
@@ -102,49 +105,76 @@ class SecretScanner:
         return let(F.sort_array(F.concat(*found)), uncovered)
 
     def _random(self, text: Column, characters: CharacterClass, rank: int) -> Column:
-        harmless = "|".join(rf"\A(?:{each})\z" for each in self.allowed) or "(?!)"
-        candidates = _matches(text, f"[{re.escape(characters.alphabet)}]{{{characters.window},}}")
+        harmless = "|".join(f"(?:{each})" for each in self.allowed) or "(?!)"
+        runs = _matches(text, f"[{re.escape(characters.alphabet)}]{{{characters.window},}}")
+
+        def of_run(run: Column) -> Column:
+            return _unmatched(run["text"], harmless, run["start"])
 
         def of_candidate(match: Column) -> Column:
             stretches = random_stretches(match["text"], characters)
             return F.transform(stretches, lambda part: _span(match["start"] + part[0], rank, match["start"] + part[1]))
 
-        return F.flatten(F.transform(F.filter(candidates, lambda match: ~match["text"].rlike(harmless)), of_candidate))
+        return F.flatten(F.transform(F.flatten(F.transform(runs, of_run)), of_candidate))
 
 
 def random_stretches(candidate: Column, characters: CharacterClass) -> Column:
-    """The start and end of each stretch of touching windows that reach the class's entropy.
+    """The start and end of each stretch of touching windows that reach the class's entropy."""
+    size, stride = characters.window, WINDOWS_PER_BLOCK
+    blocks = F.regexp_extract_all(candidate, F.lit(f"(?=(.{{{size},{stride + size - 1}}})).{{1,{stride}}}"), 1)
+
+    def merged(ends: Column) -> Column:
+        def apart(end: Column, other: Column) -> Column:
+            return F.coalesce(F.abs(end - F.get(ends, other)) > size, F.lit(True))
+
+        firsts = F.filter(ends, lambda end, place: apart(end, place - 1))
+        lasts = F.filter(ends, lambda end, place: apart(end, place + 1))
+        return F.zip_with(firsts, lasts, lambda first, last: F.array(first - size, last))
+
+    return let(F.flatten(F.transform(blocks, lambda block, no: _random_ends(block, no * stride, characters))), merged)
+
+
+def _random_ends(block: Column, offset: Column, characters: CharacterClass) -> Column:
+    """Where the windows end that reach the class's entropy, in a block that begins at ``offset``.
 
     A window of w characters with counts c has the entropy log2(w) - sum(c log2 c) / w. As it slides, one count falls
-    and one rises, so the sum changes by two terms. It is kept in whole billionths, so that it cannot drift.
+    and one rises, so the sum changes by two terms. It is kept in whole billionths, so that it cannot drift. Each step
+    copies the counts, so they are packed into a few 64-bit words.
     """
-    size = characters.window
+    size, width = characters.window, characters.window.bit_length()
     terms = [round(1e9 * count * math.log2(max(count, 1))) for count in range(size + 1)]
     rises = F.lit([after - before for before, after in zip(terms, terms[1:])]).cast("array<long>")
     limit = round(1e9 * size * (math.log2(size) - characters.bits)) + size
+    per_word, zero = 63 // width, F.lit(0).cast("long")
+
+    def counter(symbol: Column) -> Column:
+        return record(word=(symbol / per_word).cast("int"), shift=symbol % per_word * width)
 
-    def slide(symbols: Column) -> Column:
+    def slide(counters: Column) -> Column:
         def step(state: Column, move: Column) -> Column:
-            counts, found = state["counts"], state["found"]
-            place, enters, leaves = move["place"], move["enters"], move["leaves"]
-            change = rises[counts[enters]] - F.when(leaves >= 0, rises[counts[leaves] - 1]).otherwise(0)
-            total = state["total"] + F.when(enters != leaves, change).otherwise(0)
+            counts, place, enters, leaves = state["counts"], move["place"], move["enters"], move["leaves"]
 
-            start, end, last = place + 1 - size, place + 1, F.try_element_at(found, F.lit(-1))
-            longer = F.array_append(F.slice(found, 1, F.size(found) - 1), F.array(last[0], end))
-            found = F.when((start < 0) | (total > limit), found).when(last[1] >= start, longer)
-            found = found.otherwise(F.array_append(state["found"], F.array(start, end)))
-            counts = F.transform(counts, lambda n, at: n + (at == enters).cast("int") - (at == leaves).cast("int"))
-            return record(counts=counts, total=total, found=found)
+            def count(of: Column) -> Column:
+                return F.call_function("shiftright", counts[of["word"]], of["shift"]).bitwiseAND((1 << width) - 1)
 
-        def move_to(symbol: Column, place: Column) -> Column:
-            return record(place=place, enters=symbol, leaves=F.coalesce(F.get(symbols, place - size), F.lit(-1)))
+            def one(of: Column, word: Column) -> Column:
+                return F.when(of["word"] == word, F.call_function("shiftleft", zero + 1, of["shift"])).otherwise(0)
 
-        zeros = F.array_repeat(F.lit(0), len(characters.alphabet))
-        empty = record(counts=zeros, total=F.lit(0).cast("long"), found=F.array().cast("array<array<int>>"))
-        return F.aggregate(F.transform(symbols, move_to), empty, step)["found"]
+            change = rises[count(enters)] - F.when(place >= size, rises[count(leaves) - 1]).otherwise(0)
+            total = state["total"] + F.when(enters.eqNullSafe(leaves), 0).otherwise(change)
+            ends = F.when((place + 1 >= size) & (total <= limit), F.array_append(state["ends"], offset + place + 1))
+            moved = F.transform(counts, lambda packed, word: packed - one(leaves, word) + one(enters, word))
+            return record(counts=moved, total=total, ends=ends.otherwise(state["ends"]))
 
-    return let(F.transform(F.split(candidate, ""), lambda each: F.instr(F.lit(characters.alphabet), each) - 1), slide)
+        def move_to(entering: Column, place: Column) -> Column:
+            return record(place=place, enters=entering, leaves=F.get(counters, place - size))
+
+        zeros = F.array_repeat(zero, math.ceil(len(characters.alphabet) / per_word))
+        empty = record(counts=zeros, total=zero, ends=F.array().cast("array<int>"))
+        return F.aggregate(F.transform(counters, move_to), empty, step)["ends"]
+
+    symbols = F.transform(F.split(block, ""), lambda each: F.instr(F.lit(characters.alphabet), each) - 1)
+    return let(F.transform(symbols, counter), slide)
 
 
 def _known(text: Column, pattern: Pattern, rank: int) -> Column:
@@ -167,6 +197,20 @@ def _matches(text: Column, regex: str) -> Column:
     return let(found, lambda each: F.when(F.size(each) > 0, located(each)).otherwise(F.array()))
 
 
+def _unmatched(text: Column, regex: str, offset: Column) -> Column:
+    """The ``text`` and ``start`` of each gap around the matches, in a text that begins at ``offset``."""
+
+    def located(gaps: Column) -> Column:
+        starts = F.array_prepend(running(gaps["stride"]), 0)
+        return F.zip_with(gaps, starts, lambda gap, start: record(text=gap["text"], start=offset + start))
+
+    def with_stride(gap: Column, match: Column) -> Column:
+        return record(text=gap, stride=F.length(gap) + F.coalesce(F.length(match), F.lit(0)))
+
+    gaps = F.zip_with(F.split(text, regex), F.regexp_extract_all(text, F.lit(regex), 0), with_stride)
+    return F.filter(let(gaps, located), lambda gap: gap["text"] != "")
+
+
 def _span(start: Column, rank: int, end: Column) -> Column:
     return record(start=start, rank=rank, end=end)
 
