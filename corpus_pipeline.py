@@ -24,8 +24,8 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own labels, and drop the texts that are in none of them for certain.
 
-    Texts that are null or have no letter go, and so do ties between languages. Nulls elsewhere and repeated rows
-    stay. Without any label there is nothing to judge by, and all texts with a letter stay.
+    Texts that are null, have no letter or resemble none of the languages go, and so do ties between two. Nulls
+    elsewhere and repeated rows stay. Without any label there is nothing to judge by, and all texts with a letter stay.
     """
     docs = docs.select(*COLUMNS)
     model = LanguageIdentifier().fit(docs)

@@ -45,10 +45,10 @@ class LanguageIdentifier(Stage, Estimator):
         if len(sizes) > most:
             raise ValueError(f"more than {most} languages; lower hash_bits or check the column {self.label}")
 
-        counts = self._counts(rows, list(sizes)) + self.smoothing
-        likelihoods = np.log(counts / counts.sum(axis=0)).astype(np.float32)
+        counts = self._counts(rows, list(sizes))
+        likelihoods = np.log((counts + self.smoothing) / (counts + self.smoothing).sum(axis=0)).astype(np.float32)
         priors = np.log(np.array(list(sizes.values()), float) / max(sum(sizes.values()), 1))
-        return LanguageModel(self, list(sizes), priors, likelihoods)
+        return LanguageModel(self, list(sizes), priors, likelihoods, (counts * likelihoods).sum(0) / counts.sum(0))
 
     def _counts(self, rows: DataFrame, languages: Sequence[str]) -> np.ndarray:
         """A matrix with a row per bucket and a column per language."""
@@ -83,39 +83,56 @@ class LanguageModel(Stage, Model):
     languages: Sequence[str]
     log_priors: np.ndarray
     log_likelihoods: np.ndarray
-
-    def keep(self, documents: DataFrame, min_score: float = 0.65, languages: Sequence[str] | None = None) -> DataFrame:
-        """The rows, unchanged, that are in one of ``languages``, by default any learned one, with that certainty."""
+    typical: np.ndarray
+
+    def keep(
+        self,
+        documents: DataFrame,
+        min_score: float = 0.65,
+        languages: Sequence[str] | None = None,
+        min_likeness: float = 0.5,
+    ) -> DataFrame:
+        """The rows, unchanged, that are in one of ``languages``, by default any learned one, with that certainty.
+
+        The score only compares the learned languages, so a text must also resemble its own by ``min_likeness``. That
+        is its log-likelihood per n-gram, on a scale from 0 for random n-grams to 1 for the language's training texts.
+        Unknown scripts and gibberish lie near 0.
+        """
         best = self._best(documents)
-        wanted = self.languages if languages is None else languages
-        return documents.where(best["lang_pred"].isin(list(wanted)) & (best["score"] >= min_score))
+        wanted = best["lang_pred"].isin(list(self.languages if languages is None else languages))
+        return documents.where(wanted & (best["score"] >= min_score) & (best["likeness"] >= min_likeness))
 
     def _transform(self, documents: DataFrame) -> DataFrame:
-        return documents.withColumns(self._best(documents))
+        best = self._best(documents)
+        return documents.withColumns({name: best[name] for name in ("lang_pred", "score")})
 
     def _best(self, documents: DataFrame) -> dict[str, Column]:
         if not self.languages:
-            return {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)}
+            return {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "likeness": F.lit(0.0)}
         shared = documents.sparkSession.sparkContext.broadcast(self.log_likelihoods)
         languages, priors, longest, bits = self.languages, self.log_priors, self.spec.longest, self.spec.hash_bits
+        by_chance, typical = self.log_likelihoods.mean(axis=0, dtype=float), self.typical
 
         def start() -> Kernel:
             fold, matrix = Folding(digits=False), shared.value
 
-            def identify(texts: list[str]) -> list[tuple[str, float]]:
+            def identify(texts: list[str]) -> list[tuple[str, float, float]]:
                 rows = sparse_rows(fold(texts), longest, bits)
-                joint = np.array([counts @ matrix.take(buckets, axis=0) for buckets, counts in rows]) + priors
+                evidence = np.array([counts @ matrix.take(buckets, axis=0) for buckets, counts in rows])
+                joint, sizes = evidence + priors, np.array([[counts.sum()] for _, counts in rows])
+                best, likeness = joint.argmax(axis=1), (evidence / sizes - by_chance) / (typical - by_chance)
                 # Every character is counted once per n-gram length, which would overstate the certainty.
                 odds = np.exp((joint - joint.max(axis=1, keepdims=True)) / longest)
-                return [(languages[best], 1 / total) for best, total in zip(joint.argmax(axis=1), odds.sum(axis=1))]
+                return [(languages[at], 1 / total, own[at]) for at, total, own in zip(best, odds.sum(axis=1), likeness)]
 
             return identify
 
         text = F.col(self.spec.text)
-        best = map_texts(text, "struct<language: string, score: double>", start)
+        best = map_texts(text, "struct<language: string, score: double, likeness: double>", start)
         return {
             "lang_pred": F.when(has_letter(text), best["language"]).otherwise(UNDETERMINED),
             "score": F.when(has_letter(text), best["score"]).otherwise(0.0),
+            "likeness": best["likeness"],
         }
 
 

@@ -54,6 +54,15 @@ def test_a_tie_goes_to_the_first_language_and_is_not_kept(spark):
     assert tied.keep(numbered(spark, ["same"])).count() == 0
 
 
+def test_texts_in_no_learned_language_go_and_nearly_all_others_stay(spark, medium_dir):
+    # Sentences and gibberish made up for the test.
+    foreign = ["Съешь же ещё этих мягких булок " * 9, "今天的天气很好我们去公园散步" * 9, "xq zzkj qqq wvx kjq " * 9]
+    documents = read_corpus_table(spark, medium_dir, "documents")
+    model = LanguageIdentifier().fit(documents)
+    assert model.keep(numbered(spark, foreign), min_score=0).count() == 0
+    assert model.keep(documents).count() >= 0.99 * documents.count()
+
+
 def test_a_saved_model_keeps_the_wanted_languages(spark, model, tmp_path):
     model.save(str(tmp_path / "model"))
     documents = numbered(spark, [*(prose(20, 50, language) for language in SYLLABLES), None])

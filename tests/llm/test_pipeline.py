@@ -51,6 +51,13 @@ def test_every_decision_reaches_the_mix(spark, data_dir):
     assert sum(row.size for row in mix) == pytest.approx(1.5 * (60 * 60 + 41), abs=60)
 
 
+@pytest.mark.parametrize("label, kept", [("en", [0, 1]), (None, [0, 1, 2])])
+def test_an_unknown_language_goes_unless_there_are_no_labels(spark, data_dir, label, kept):
+    texts = [(prose(900, 0), label), (prose(30, 1), None), (prose(30, 2, "el"), None), ("1234", None)]
+    documents = table(spark, [(doc, *pair, "a", 0) for doc, pair in enumerate(texts)], SCHEMAS["documents"])
+    assert [row[0] for row in rows(corpus_pipeline.keep_known_languages(spark, documents, data_dir))] == kept
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stage_copes_with_odd_rows_and_empty_tables(spark, data_dir, name, stage):
     clashing = dict.fromkeys(["score", "lang_pred", "identity", "matches", "before", "size", "copy_no"], F.lit("x"))
