@@ -10,7 +10,7 @@ from shelfcast.llm import jobs
 from shelfcast.llm.characters import Folding
 from shelfcast.llm.recurrent import forward, initial_weights
 from shelfcast.llm.tables import read_corpus_table
-from shelfcast.llm.toxicity import ToxicityModel, ToxicityTrainer, Words
+from shelfcast.llm.toxicity import ToxicityModel, ToxicityTrainer, Words, embed
 from tests.llm.support import numbered, prose
 from tests.support import rows, table, to_pandas
 
@@ -29,6 +29,31 @@ def model(spark):
     return ToxicityTrainer(steps=60).fit(numbered(spark, [*texts, None, "", "?"]), table(spark, labels, LABELS))
 
 
+def plain_logit(weights: dict, words: np.ndarray) -> float:
+    def states(direction: str, vectors: np.ndarray) -> list[np.ndarray]:
+        (uz, ur, uh), (wz, wr, wh) = (np.split(weights[f"{direction}_{part}"], 3) for part in ("input", "state"))
+        (bz, br, bh), found = np.split(weights[f"{direction}_bias"][:, 0], 3), [np.zeros(len(wz))]
+        for x in vectors:
+            h = found[-1]
+            update, reset = (1 / (1 + np.exp(-(u @ x + w @ h + b))) for u, w, b in ((uz, wz, bz), (ur, wr, br)))
+            found.append((1 - update) * h + update * np.tanh(uh @ x + bh + reset * (wh @ h)))
+        return found[1:]
+
+    both = np.hstack([states("ahead", words), states("back", words[::-1])[::-1]])
+    attention = np.exp([weights["query"] @ np.tanh(weights["attention"] @ state) for state in both])
+    return weights["output"] @ np.average(both, axis=0, weights=attention) + weights["bias"][0]
+
+
+def test_scores_equal_a_plain_network_run_on_one_window_at_a_time(spark, model):
+    texts, size = [rude(1000), prose(150, 1001), f"{prose(99, 1002)} zorgblatst"], model.spec.window
+    fold, expected = Folding(digits=True), []
+    for text in texts:
+        vectors = np.array([embed(Words(fold([word])), model.weights)[0][0] for word in text.split()], float)
+        starts = {*range(0, len(vectors) - size, model.spec.stride), len(vectors) - size}
+        expected.append(1 / (1 + np.exp(-max(plain_logit(model.weights, vectors[at : at + size]) for at in starts))))
+    assert [row[-1] for row in rows(model.transform(numbered(spark, texts)))] == pytest.approx(expected, rel=1e-3)
+
+
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     weights = {name: random.normal(values, 0.1) for name, values in initial_weights(3, 4, random).items()}
