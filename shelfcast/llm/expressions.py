@@ -86,8 +86,9 @@ def positions(start: Column | int, end: Column, step: int = 1) -> Column:
     return F.when(end > start, F.sequence(F.lit(start), end - 1, F.lit(step))).otherwise(F.array())
 
 
-def running(numbers: Column, combine: Callable[[Column, Column], Column] = operator.add) -> Column:
+def running(numbers: Column, combine: Callable[[Column, Column], Column] = operator.add, kind: str = "int") -> Column:
     """For each integer of an array, the sum up to and including it, or what another associative step makes from 0."""
+    zero = F.lit(0).cast(kind)
 
     def totals_from(start: Column, block: Column) -> Column:
         def extend(totals: Column, number: Column) -> Column:
@@ -100,8 +101,8 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column] = opera
         return F.transform(starts, lambda start: F.slice(values, start + 1, TOTALS_PER_BLOCK))
 
     def add_up(blocks: Column) -> Column:
-        wholes = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, n: combine(total, n)))
-        before = F.slice(totals_from(F.lit(0), wholes), 1, F.size(blocks))
+        wholes = F.transform(blocks, lambda block: F.aggregate(block, zero, lambda total, n: combine(total, n)))
+        before = F.slice(totals_from(zero, wholes), 1, F.size(blocks))
         return F.zip_with(before, blocks, lambda start, block: F.slice(totals_from(start, block), 2, TOTALS_PER_BLOCK))
 
     return F.flatten(let(let(numbers, in_blocks), add_up))

@@ -17,13 +17,14 @@ from shelfcast.llm.expressions import word_count
 from shelfcast.llm.language import LanguageIdentifier
 from shelfcast.llm.mixing import SourceMixer, repeating_weights
 from shelfcast.llm.pieces import PieceCodec
+from shelfcast.llm.revisits import resolve_revisits
 from shelfcast.llm.secret_scan import PATTERNS, SecretScanner
 from shelfcast.llm.simhash import SimHash
 from shelfcast.llm.tables import read_corpus_table
 from shelfcast.llm.toxicity import ToxicityTrainer
 from shelfcast.llm.url_templates import TemplateFilter
 from shelfcast.llm.urls import Rule, host_of, longest_rule, path_of
-from shelfcast.operators.columns import named, stack, with_columns_once
+from shelfcast.operators.columns import named, stack
 from shelfcast.sources.folders import materialize
 
 URL_RULES = (
@@ -32,7 +33,7 @@ URL_RULES = (
     Rule("example.com", "/de/", block=True),
     Rule("org", "/fr/", block=False),
 )
-# Words of gambling, drug and adult spam. One of them in a URL that no rule covers is a weak label, not a verdict.
+# Words of gambling, drug and adult spam. One of them in the text of a page is a weak label, not a verdict.
 SPAM_WORDS = ("bets", "betting", "casino", "escort", "jackpot", "pills", "poker", "porn", "viagra", "xxx")
 
 TOXIC_FROM = 0.3
@@ -43,16 +44,20 @@ PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page: by the longest rule that fits its URL, or else by the purity of its path template."""
-    url = F.col("url")
-    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", url)
-    pages = with_columns_once(pages, {"host": host_of(url), "path": path_of(url)})
+    """Allow or block every page: by the longest rule that fits its URL, or else by the purity of its path template.
+
+    The labels come from the pages, not from their URLs: ``spam`` says whether a page's text has a spam word. A fifth
+    of the ids are ``held_out`` from labelling, so that the templates' precision and recall can be measured on them.
+    """
+    url, held_out = F.col("url"), _in_fold(0, of=5, key="page_id")
+    spam = F.regexp_replace("html", "<[^<>]*+>", " ").rlike(rf"(?i)(?<![a-z])(?:{'|'.join(SPAM_WORDS)})(?![a-z])")
+    facts = {"host": host_of(url), "path": path_of(url), "held_out": held_out, "spam": spam}
+    pages = materialize(read_corpus_table(spark, data_dir, "pages").select("page_id", url, *named(facts)), "pages")
     rule = longest_rule(F.col("host"), F.col("path"), URL_RULES)
-    spam = F.concat("host", "path").rlike(rf"(?i)(?<![a-z])(?:{'|'.join(SPAM_WORDS)})(?![a-z])")
-    labels = {"rule": rule["name"], "ruled_out": rule["block"], "bad": F.coalesce(rule["block"], spam)}
-    judged = TemplateFilter().judge(pages.withColumns(labels))
-    verdict = F.when(F.coalesce("ruled_out", "rejected"), "block").otherwise("allow")
-    return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "template", "purity")
+    labels = {"rule": rule["name"], "ruled_out": rule["block"], "bad": F.when(~F.col("held_out"), F.col("spam"))}
+    judged = TemplateFilter(lean_on_host=True).judge(pages.withColumns(labels))
+    verdict = F.when(F.coalesce("ruled_out", "rejected"), "block").otherwise("allow").alias("verdict")
+    return judged.select("page_id", "host", "path", "rule", verdict, "template", "purity", "held_out", "spam")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +68,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", (count > 0).alias("contaminated"), count.alias("n_items"), "matches")
 
 
+def resolved_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every not-modified revisit of a web archive the content and headers of the response that it stands for."""
+    return resolve_revisits(read_corpus_table(spark, data_dir, "warc_records"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with a quarter of the ids held out from training to measure the accuracy."""
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(2, of=4)
@@ -147,5 +157,5 @@ def piece_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     return codec.decode(codec.encode(read_corpus_table(spark, data_dir, "documents"))).select("doc_id", *named(digests))
 
 
-def _in_fold(fold: int, of: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold
+def _in_fold(fold: int, of: int, key: str = "doc_id") -> Column:
+    return F.crc32(F.col(key).cast("string").cast("binary")) % of == fold

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.llm.revisits import RECORD_SCHEMA
 from shelfcast.sources.tables import table_path
 
 SCHEMAS = {
@@ -13,6 +14,7 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<double>, label int",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "warc_records": RECORD_SCHEMA,
 }
 
 

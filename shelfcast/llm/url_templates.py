@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.expressions import bring_back, set_aside
+from shelfcast.llm.expressions import bring_back, record, running, set_aside
 from shelfcast.llm.urls import host_of, path_of
-from shelfcast.operators.columns import named
+from shelfcast.operators.columns import named, stack
 from shelfcast.operators.joins import salted_join
 from shelfcast.sources.folders import materialize
 
@@ -19,19 +19,23 @@ VARIABLE_FORMS = {
     "#id": r"(?=[^.]*\d)(?:[\p{XDigit}-]{8,}|\p{Alnum}{16,})",
 }
 COUNTS = ("urls", "labelled", "bad")
+# A node of the tree is known by the hash of the segments above it, so a long path is not repeated on every level.
+NODE = ("host", "level", "above")
 
 
 @dataclass(frozen=True)
 class TemplateFilter:
     """Grows a tree of path segments per host, and rejects the leaves whose labelled URLs are mostly bad.
 
-    The tree grows a level at a time. Numbers and ids become wildcards, and so do the children of a node that have
+    Paths count to any depth. Numbers and ids become wildcards, and so do the children of a node that have
     fewer than ``min_support`` URLs each, if there are at least ``min_variants`` of them. Children with ``min_labels``
     labels are pooled with the siblings that lean the same way, and merge unless their share of bad labels lies more
-    than ``max_deviation`` standard errors from the pool's. Segments beyond ``depth`` are one last wildcard.
+    than ``max_deviation`` standard errors from the pool's. Merged branches share their children, which may merge
+    in turn.
 
     A template's purity is its share of bad labels, smoothed as if it had ``prior_labels`` more at ``prior_purity``.
-    It is rejected at ``max_purity`` or above, so a template without evidence is not.
+    It is rejected at ``max_purity`` or above, so a template without evidence is not. With ``lean_on_host``, it is
+    smoothed towards its host's purity instead, so that a thin template on a bad host is rejected too.
 
     URLs are counted per path before any shuffle, and the tree stays in tables, however large a host is.
     """
@@ -39,11 +43,11 @@ class TemplateFilter:
     max_purity: float = 0.8
     prior_purity: float = 0.5
     prior_labels: float = 2.0
+    lean_on_host: bool = False
     min_support: int = 3
     min_variants: int = 8
     min_labels: int = 5
     max_deviation: float = 2.0
-    depth: int = 6
     url: str = "url"
     label: str = "bad"
 
@@ -60,52 +64,75 @@ class TemplateFilter:
         counts = {"urls": F.count("*"), "labelled": F.count("bad"), "bad": F.count_if("bad")}
         shapes = self._grow(rows.groupBy("host", "shape").agg(*named(counts)))
 
-        purity = (F.sum("bad") + self.prior_labels * self.prior_purity) / (F.sum("labelled") + self.prior_labels)
-        leaves = shapes.groupBy("host", "template").agg(purity.alias("purity"), F.count("*").alias("shapes"))
-        verdicts = salted_join(shapes, leaves, ["host", "template"], "shapes")
+        verdicts = salted_join(shapes, self._purities(shapes), ["host", "template"], "shapes")
         verdicts = materialize(verdicts.select("host", "shape", "template", "purity", "urls"), "templates")
         results = {name: F.col(name) for name in ("host", "path", "template", "purity")}
         judged = salted_join(rows, verdicts, ["host", "shape"], "urls")
         return bring_back(judged, {**results, "rejected": F.col("purity") >= self.max_purity})
 
+    def _purities(self, shapes: DataFrame) -> DataFrame:
+        def smoothed(bad: Column, labelled: Column, towards: Column) -> Column:
+            return (bad + self.prior_labels * towards) / (labelled + self.prior_labels)
+
+        counts = {"shapes": F.count("*"), "bad": F.sum("bad"), "labelled": F.sum("labelled")}
+        leaves, prior = shapes.groupBy("host", "template").agg(*named(counts)), F.lit(self.prior_purity)
+        if self.lean_on_host:
+            of_host = {"leaves": F.count("*"), "prior": smoothed(F.sum("bad"), F.sum("labelled"), prior)}
+            hosts = leaves.groupBy("host").agg(*named(of_host))
+            leaves, prior = salted_join(leaves, hosts, ["host"], "leaves"), F.col("prior")
+        purity = smoothed(F.col("bad"), F.col("labelled"), prior).alias("purity")
+        return leaves.select("host", "template", "shapes", purity)
+
     def _shape(self, path: Column) -> Column:
         def generalised(segment: Column) -> Column:
             for wildcard, form in VARIABLE_FORMS.items():
                 segment = F.regexp_replace(segment, rf"\A{form}(?=(?:\.\p{{Alnum}}{{1,5}})?\z)", wildcard)
             return segment
 
-        segments = F.array_remove(F.split(path, "/"), "")
-        shape = F.transform(F.slice(segments, 1, self.depth), generalised)
-        return F.when(F.size(segments) > self.depth, F.array_append(shape, "#deeper")).otherwise(shape)
+        return F.transform(F.array_remove(F.split(path, "/"), ""), generalised)
 
     def _grow(self, shapes: DataFrame) -> DataFrame:
-        """Give each shape its ``template``. Branches that merge on one level share their children on the next."""
-        shapes = materialize(shapes.withColumn("template", F.lit("")), "shapes")
-        (levels,) = shapes.agg(F.max(F.size("shape"))).first()
-        for level in range(levels or 0):
-            at_level = shapes.withColumn("segment", F.get("shape", level))
-            renamed = salted_join(at_level, self._branches(at_level), ["host", "template", "segment"], "shapes")
-            longer = renamed.withColumn("template", F.concat_ws("/", "template", "name")).select(*shapes.columns)
-            shapes = materialize(longer, "shapes")
-        return shapes
-
-    def _branches(self, shapes: DataFrame) -> DataFrame:
-        """Each node's children with the ``name`` that they go by: their own, or that of the pool they merge into."""
+        """Give each shape its ``template``.
+
+        A round looks at all levels at once and makes the highest merge on each path, since that may change the counts
+        below it. Paths without one are done. So the rounds follow the merges on a path, and not its length.
+        """
+        start = {"leaf": F.monotonically_increasing_id(), "names": F.col("shape"), "settled": F.lit(0)}
+        growing, grown, level = materialize(shapes.withColumns(start), "shapes"), [], F.col("merge.level")
+        while True:
+            steps = _steps(growing)
+            merging = salted_join(steps, self._merges(steps), [*NODE, "segment"], "shapes").dropna(subset="pool")
+            highest = merging.groupBy("leaf").agg(F.min(F.struct("level", "pool")).alias("merge"))
+            names = F.transform("names", lambda name, at: F.when(at == level, F.col("merge.pool")).otherwise(name))
+            merged = {"names": names, "settled": F.coalesce(level + 1, F.size("names"))}
+            merged = materialize(growing.join(highest, "leaf", "left").withColumns(merged).drop("merge"), "shapes")
+            done = F.col("settled") == F.size("names")
+            growing, grown = merged.where(~done), [*grown, merged.where(done)]
+            if growing.isEmpty():
+                return stack(grown).select(*shapes.columns, F.concat_ws("/", F.lit(""), "names").alias("template"))
+
+    def _merges(self, steps: DataFrame) -> DataFrame:
+        """The children of any node that merge, each with the ``pool`` that it merges into."""
         sums = [F.sum(name).alias(name) for name in COUNTS]
         urls, labelled, bad = map(F.col, COUNTS)
-        pool = (
-            F.when(F.col("segment").isNull(), None)
-            .when(urls < self.min_support, "#any")
-            .when(labelled >= self.min_labels, F.when(2 * bad > labelled, "#bad").otherwise("#good"))
-        )
-        branches = shapes.groupBy("host", "template", "segment").agg(F.count("*").alias("shapes"), *sums)
-        branches = materialize(branches.withColumn("pool", pool), "branches")
+        leaning = F.when(2 * bad > labelled, "#bad").otherwise("#good")
+        pool = F.when(urls < self.min_support, "#any").when(labelled >= self.min_labels, leaning)
+        branches = steps.groupBy(*NODE, "segment").agg(F.count("*").alias("shapes"), *sums)
+        branches = materialize(branches.withColumn("pool", pool).dropna(subset="pool"), "branches")
 
         pooled = {"n": F.count("*"), "siblings": F.count("*"), "share": F.try_divide(F.sum(bad), F.sum(labelled))}
-        pools = branches.groupBy("host", "template", "pool").agg(*named(pooled))
+        pools = branches.groupBy(*NODE, "pool").agg(*named(pooled))
         share, siblings = F.col("share"), F.col("siblings")
         alike = F.abs(bad - labelled * share) <= self.max_deviation * F.sqrt(labelled * share * (1 - share))
         merges = F.when(F.col("pool") == "#any", siblings >= self.min_variants).otherwise((siblings > 1) & alike)
-        name = F.coalesce(F.when(merges, F.col("pool")), "segment").alias("name")
-        branches = salted_join(branches, pools, ["host", "template", "pool"], "n")
-        return branches.select("host", "template", "segment", "shapes", name)
+        branches = salted_join(branches, pools, [*NODE, "pool"], "n")
+        return branches.where(merges).select(*NODE, "segment", "shapes", "pool")
+
+
+def _steps(shapes: DataFrame) -> DataFrame:
+    """One row for each segment of a shape that may still merge, with the node that it hangs from."""
+    hashes = F.transform("names", lambda name, level: F.xxhash64(level, name))
+    above = F.array_prepend(running(hashes, lambda left, right: left.bitwiseXOR(right), "long"), 0)
+    steps = F.zip_with("names", above, lambda segment, node: record(segment=segment, above=node))
+    rows = shapes.select("leaf", "host", "settled", *COUNTS, F.posexplode(steps).alias("level", "step"))
+    return rows.select("*", "step.*").where(F.isnotnull("segment") & (F.col("level") >= F.col("settled"))).drop("step")

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from shelfcast.llm import jobs
 from shelfcast.llm.revisits import RECORD_SCHEMA, resolve_revisits
 from tests.support import plan_of, rows, table
 
@@ -26,7 +27,7 @@ def revisit(name, url, hour, headers=None, **more):
     return capture(name, "revisit", url, hour, None, headers, **{"profile": PROFILE, **more})
 
 
-def test_as_of_join_over_a_history_that_spans_many_slices(spark, settings, monkeypatch):
+def test_job_equals_a_plain_search_over_a_history_that_spans_many_slices(spark, settings, monkeypatch, tmp_path):
     monkeypatch.setattr("shelfcast.llm.revisits.REVISITS_PER_TASK", 20)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "9"})
     draw = random.Random(0)
@@ -39,7 +40,8 @@ def test_as_of_join_over_a_history_that_spans_many_slices(spark, settings, monke
         return max(earlier)[1] if earlier else None
 
     expected = [(each[0], original(each), original(each) and original(each).encode()) for each in revisits]
-    result = resolve_revisits(table(spark, revisits + responses, RECORD_SCHEMA))
+    table(spark, revisits + responses, RECORD_SCHEMA).write.parquet(str(tmp_path / "warc_records.parquet"))
+    result = jobs.resolved_revisits(spark, str(tmp_path))
     assert rows(result, "record_id", "original_id", "payload") == expected
 
 

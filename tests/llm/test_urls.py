@@ -1,9 +1,14 @@
 """URL rules and path templates. All sites are made up for the tests."""
 
+import math
+import random
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm import jobs
+from shelfcast.llm.tables import SCHEMAS
 from shelfcast.llm.url_templates import TemplateFilter
 from shelfcast.llm.urls import canonical_url
 from tests.llm.support import runs_no_python
@@ -25,6 +30,8 @@ def judged(spark):
         *(row for shop in ("x", "y", "z") for row in some(f"c.test/{shop}/buy/{{n}}", [True] * 20)),
         *((f"http://c.test/{shop}/cart", label) for shop, label in zip("xxyz", [True, True, True, None])),
         *some("c.test/mixed/buy/{n}", [True] * 11 + [False] * 9),
+        *some("f.test/a/b/c/d/e/f/g/spam/{n}", [True] * 6 + [None]),
+        *some("f.test/a/b/c/d/e/f/g/news/{n}", [False] * 6 + [None]),
         *some("d.test/few/{n}", [True, True, None]),
         ("http://d.test/3f2a9c1b-77aa/" + "deep/" * 20_000, None),
         *[("http://e.test/again", True)] * 3,
@@ -55,9 +62,51 @@ def test_thin_evidence_rejects_nothing(judged):
     assert judged["d.test/few/2"] == ("/few/#number", 0.75, False)
 
 
+def test_paths_that_differ_only_far_down_get_their_own_verdicts(judged):
+    assert [judged[f"f.test/a/b/c/d/e/f/g/{kind}/6"][2] for kind in ("spam", "news")] == [True, False]
+
+
+def plain_templates(pages: list[tuple[list[str], bool | None]], level: int = 0, template: str = "") -> dict:
+    """Each path's template and purity, from a tree that grows one node at a time."""
+
+    def labels(some) -> list[bool]:
+        return [label for _, label in some if label is not None]
+
+    ending, children, pools, merged = [], defaultdict(list), defaultdict(list), defaultdict(list)
+    for page in pages:
+        (children[page[0][level]] if level < len(page[0]) else ending).append(page)
+    for segment, own in children.items():
+        leaning = "#bad" if 2 * sum(labels(own)) > len(labels(own)) else "#good"
+        pools["#any" if len(own) < 3 else leaning if len(labels(own)) >= 5 else segment].append(segment)
+    for pool, segments in pools.items():
+        pooled = labels(page for segment in segments for page in children[segment])
+        share = sum(pooled) / max(len(pooled), 1)
+        for segment in segments:
+            own = labels(children[segment])
+            alike = abs(sum(own) - len(own) * share) <= 2 * math.sqrt(len(own) * share * (1 - share))
+            merges = len(segments) >= 8 if pool == "#any" else len(segments) > 1 and alike
+            merged[pool if merges else segment] += children[segment]
+    purity = (sum(labels(ending)) + 1) / (len(labels(ending)) + 2)
+    found = {"/".join(["", *path]): (template, purity) for path, _ in ending}
+    for name, own in merged.items():
+        found |= plain_templates(own, level + 1, f"{template}/{name}")
+    return found
+
+
+def test_templates_equal_a_tree_grown_node_by_node(spark):
+    draw, words = random.Random(0), [first + second for first in "ghijklmn" for second in "opqrstuv"]
+    paths = [draw.choices(words, [1 / rank**1.7 for rank in range(1, 65)], k=draw.randrange(5)) for _ in range(1500)]
+    paths += [["trap"] * depth + ["end"] for depth in range(60)]
+    pages = [(path, draw.random() < (0.9 if "gp" in path else 0.2) if draw.random() < 0.7 else None) for path in paths]
+    given = table(spark, [("/".join(["http://a.test", *path]), label) for path, label in pages], LABELLED)
+    found = rows(TemplateFilter().judge(given), "path", "template", "purity")
+    assert {path: (template, purity) for path, template, purity in found} == plain_templates(pages)
+    assert max(template.count("#") for _, template, _ in found) >= 3
+
+
 def test_odd_urls(judged):
     assert judged[None] == judged["no url"] == ("", pytest.approx(1 / 3), False)
-    assert judged["d.test/3f2a9c1b-77aa/" + "deep/" * 20_000][0] == "/#id" + "/deep" * 5 + "/#deeper"
+    assert judged["d.test/3f2a9c1b-77aa/" + "deep/" * 20_000][0] == "/#id" + "/deep" * 20_000
     assert judged["e.test/again"] == ("/again", 0.8, True)
 
 
@@ -73,11 +122,15 @@ def test_job_lets_the_longest_rule_decide_and_the_templates_otherwise(spark, tmp
         "http://example.net?next=http://a.org/fr/": ("example.net", "", None, "allow"),
         "http://example.com:80/de/1": ("example.com:80", "/de/1", None, "allow"),
         "://Ä.example.com/de/\n1": ("Ä.example.com", "/de/\n1", "example.com/de/", "block"),
-        "http://casino.org/fr/1": ("casino.org", "/fr/1", "org/fr/", "allow"),
-        **{f"http://casino.org/en/{n}": ("casino.org", f"/en/{n}", None, "block") for n in range(3)},
+        "http://lucky.org/fr/1": ("lucky.org", "/fr/1", "org/fr/", "allow"),
+        **{f"http://lucky.org/en/{n}": ("lucky.org", f"/en/{n}", None, "block") for n in range(9)},
+        "http://lucky.org/about": ("lucky.org", "/about", None, "block"),
+        "http://casino-history.org/en/1": ("casino-history.org", "/en/1", None, "allow"),
         **dict.fromkeys(["example.net/de/1", "", None], ("", "", None, "allow")),
     }
-    table(spark, list(enumerate(cases)), "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    on_lucky = {f"http://lucky.org/en/{n}": "Win at Poker!" for n in range(9)}
+    texts = [on_lucky.get(url) if "lucky" in (url or "") else "<a href='/casino'>News</a>" for url in cases]
+    table(spark, zip(range(len(cases)), cases, texts), SCHEMAS["pages"]).write.parquet(str(tmp_path / "pages.parquet"))
     result = jobs.url_verdicts(spark, str(tmp_path))
     assert [row[1:5] for row in rows(result)] == list(cases.values()) and runs_no_python(result)
 
