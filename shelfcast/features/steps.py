@@ -76,6 +76,11 @@ class CalendarIndicatorsModel(Stage, Model):
     months: Sequence[int]
     weekdays: Sequence[int]
 
+    @property
+    def knows_row(self) -> Column:
+        """Whether training had a row's month and its weekday."""
+        return F.month(self.time).isin(list(self.months)) & F.dayofweek(self.time).isin(list(self.weekdays))
+
     def _transform(self, frame: DataFrame) -> DataFrame:
         columns = {}
         for prefix, value, levels, seen in (

@@ -65,7 +65,7 @@ def _fit_arima(values: np.ndarray, max_order: int, max_differences: int, length:
         season, adjusted = np.zeros(length), values
 
     changes, d, noise = adjusted, 0, 1e-9 * np.abs(values).max()
-    while d < max_differences and changes.std() > noise and _kpss(changes) > KPSS_CRITICAL:
+    while d < max_differences and changes.std() > noise and kpss(changes) > KPSS_CRITICAL:
         changes, d = np.diff(changes), d + 1
     drifts = d == 1 and abs(changes.mean()) * np.sqrt(len(changes)) > DRIFT_ERRORS * changes.std()
     centre = changes.mean() if d == 0 or drifts else 0.0
@@ -90,7 +90,8 @@ def _fit_arima(values: np.ndarray, max_order: int, max_differences: int, length:
     }
 
 
-def _kpss(values: np.ndarray) -> float:
+def kpss(values: np.ndarray) -> float:
+    """The statistic of the KPSS test, which is large if the level wanders."""
     n, centred = len(values), values - values.mean()
     lags = int(3 * np.sqrt(n) / 13)
     echoes = sum((1 - lag / (lags + 1)) * (centred[lag:] @ centred[:-lag]) for lag in range(1, lags + 1))
@@ -115,7 +116,7 @@ def _best_arma(values: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray, np
     for best in np.argsort(n * np.log(squared_error) + 2 * size * n / (n - size - 1), kind="stable"):
         p, q = orders[best]
         ar, ma = coefficients[best, :p], coefficients[best, top : top + q]
-        if _dies_out(ar) and _dies_out(-ma):
+        if dies_out(ar) and dies_out(-ma):
             break
     return ar, ma, errors
 
@@ -130,5 +131,6 @@ def _steadied(gram: np.ndarray) -> np.ndarray:
     return gram + (1e-9 * gram.max(initial=0.0) or 1.0) * np.eye(len(gram))
 
 
-def _dies_out(weights: np.ndarray) -> bool:
+def dies_out(weights: np.ndarray) -> bool:
+    """Whether a recursion with these weights on its earlier values forgets a shock."""
     return np.abs(weights).sum() < 1 or np.abs(np.roots(np.r_[1.0, -weights])).max() < 1

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.features.stage import Stage
 from shelfcast.functions.periods import shift
-from shelfcast.models.per_series import SeriesModel, history, summarize
+from shelfcast.models.per_series import SeriesModel, days_ahead, summarize
 from shelfcast.operators.columns import named
+from shelfcast.operators.histories import history
 from shelfcast.operators.windows import DayWindows
 from shelfcast.series import Series
 from shelfcast.session import ship_code_with_tasks
@@ -36,23 +37,23 @@ class RecursiveModel(SeriesModel):
     starting with the next day, is added on top. A series without a state predicts its mean.
     """
 
-    def _fits_for(self, rows: DataFrame) -> DataFrame:
+    def fits_for(self, rows: DataFrame) -> DataFrame:
         wanted = rows.groupBy(*self.series.keys).agg(F.max(self.series.time).alias("_until"))
         return self._with_paths(self.series.join(self.fits, wanted, "inner"), F.col("_until"))
 
     def _fits_through(self, horizon: str) -> DataFrame:
         return self._with_paths(self.fits, shift(F.col("fit.last"), horizon))
 
-    def _prediction(self) -> Column:
-        place = self._days_ahead - 1
-        rolled = F.get("_path", place) + F.get("fit.state.season", place % F.size("fit.state.season"))
-        return F.when(F.col("fit.state").isNull(), F.col("fit.mean")).otherwise(rolled)
+    def prediction(self, fit: Column, time: Column) -> Column:
+        place, season = days_ahead(fit, time) - 1, fit["state"]["season"]
+        rolled = F.get(fit["path"], place) + F.get(season, place % F.size(season))
+        return F.when(fit["state"].isNull(), fit["mean"]).otherwise(rolled)
 
     def _with_paths(self, fits: DataFrame, until: Column) -> DataFrame:
         ship_code_with_tasks()
         state, days = F.col("fit.state"), F.greatest(F.datediff(until, "fit.last"), F.lit(1))
         path = F.arrow_udf(_roll_forward, "array<double>")(state, F.when(state.isNotNull(), days).otherwise(0))
-        return fits.select(*self.series.keys, "fit", path.alias("_path"))
+        return fits.select(*self.series.keys, F.struct("fit.*", path.alias("path")).alias("fit"))
 
 
 @dataclass(eq=False)
@@ -88,9 +89,9 @@ class AR1(Stage, Estimator):
 class AR1Model(SeriesModel):
     """Moves from each series' latest value towards the level at which it settles, by the factor ``phi`` a day."""
 
-    def _prediction(self) -> Column:
-        settled = F.zeroifnull(F.try_divide("fit.intercept", 1 - F.col("fit.phi")))
-        return settled + (F.col("fit.latest") - settled) * F.col("fit.phi") ** self._days_ahead
+    def prediction(self, fit: Column, time: Column) -> Column:
+        settled = F.coalesce(F.try_divide(fit["intercept"], 1 - fit["phi"]), F.lit(0.0))
+        return settled + (fit["latest"] - settled) * fit["phi"] ** days_ahead(fit, time)
 
 
 @dataclass(eq=False)

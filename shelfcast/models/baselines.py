@@ -55,14 +55,12 @@ class BaselineModel(SeriesModel):
     @property
     def weekday_mean(self) -> Column:
         """For rows with a ``fit``, the series' mean on the row's weekday; null if it never had that weekday."""
-        return F.element_at("fit.weekday_means", F.dayofweek(self.series.time))
+        return _weekday_mean(F.col("fit"), F.col(self.series.time))
 
     @property
     def by_method(self) -> dict[str, Column]:
         """For rows with a ``fit``, the prediction of every method."""
-        mean = F.col("fit.mean")
-        line = mean + F.col("fit.slope") * (self.series.day - F.col("fit.mean_day"))
-        return {MEAN: mean, SEASONAL_MEAN: F.coalesce(self.weekday_mean, mean), LINEAR_TREND: F.coalesce(line, mean)}
+        return _by_method(F.col("fit"), F.col(self.series.time))
 
     @property
     def each_method(self) -> Column:
@@ -77,13 +75,22 @@ class BaselineModel(SeriesModel):
         """Each row once per method, from a single join."""
         return self.series.join(rows, self.fits).select(*rows.columns, self.each_method)
 
-    def _prediction(self) -> Column:
-        by_method = self.by_method
+    def prediction(self, fit: Column, time: Column) -> Column:
+        by_method = _by_method(fit, time)
         if self.method is None:
-            return F.element_at(F.array(*(by_method[name] for name in METHODS.values())), F.col("fit.model_id"))
+            return F.element_at(F.array(*(by_method[name] for name in METHODS.values())), fit["model_id"])
         return by_method[self.method]
 
 
+def _weekday_mean(fit: Column, time: Column) -> Column:
+    return F.element_at(fit["weekday_means"], F.dayofweek(time))
+
+
+def _by_method(fit: Column, time: Column) -> dict[str, Column]:
+    mean, line = fit["mean"], fit["mean"] + fit["slope"] * (F.unix_date(time) - fit["mean_day"])
+    return {MEAN: mean, SEASONAL_MEAN: F.coalesce(_weekday_mean(fit, time), mean), LINEAR_TREND: F.coalesce(line, mean)}
+
+
 def best_baselines(training: DataFrame, testing: DataFrame, history: DataFrame, series: Series) -> BaselineModel:
     """Choose each series' baseline by its squared error on ``testing``, and refit it on ``history``.
 

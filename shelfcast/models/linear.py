@@ -35,7 +35,7 @@ class FixedEffects(Stage, Estimator):
         series, value = self.series, F.col(self.series.value)
         training = training.select(*series.point, value).where(value.isNotNull())
         seen = CalendarIndicators(series.time).fit(training)
-        predictors = _predictors(series, seen)
+        predictors = calendar_effects(series, seen)
 
         coefficients = [0.0] * len(predictors)
         if seen.months:
@@ -46,7 +46,7 @@ class FixedEffects(Stage, Estimator):
             regression = LinearRegression(fitIntercept=False, **EXACT_SOLVER)
             coefficients = fit_regressor(regression, centred, list(predictors)).coefficients.toArray().tolist()
 
-        intercept = F.avg(value - _weighted_sum(predictors, coefficients)).alias("_intercept")
+        intercept = F.avg(value - weighted_sum(predictors, coefficients)).alias("_intercept")
         return FixedEffectsModel(series, seen, coefficients, training.groupBy(*series.keys).agg(intercept))
 
 
@@ -60,11 +60,9 @@ class FixedEffectsModel(Stage, Model):
     intercepts: DataFrame
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        time = self.series.time
-        known = F.month(time).isin(list(self.seen.months)) & F.dayofweek(time).isin(list(self.seen.weekdays))
-        prediction = F.col("_intercept") + _weighted_sum(_predictors(self.series, self.seen), self.coefficients)
+        prediction = F.col("_intercept") + weighted_sum(calendar_effects(self.series, self.seen), self.coefficients)
         joined = self.series.join(rows, self.intercepts)
-        return joined.select(*rows.columns, F.when(known, prediction).alias("prediction"))
+        return joined.select(*rows.columns, F.when(self.seen.knows_row, prediction).alias("prediction"))
 
 
 def elastic_net(rows: DataFrame, target: str, predictors: Sequence[str], l1: float, l2: float) -> DataFrame:
@@ -98,7 +96,8 @@ def fit_regressor(regressor: Estimator, rows: DataFrame, predictors: Sequence[st
         matrix.unpersist()
 
 
-def _predictors(series: Series, seen: CalendarIndicatorsModel) -> dict[str, Column]:
+def calendar_effects(series: Series, seen: CalendarIndicatorsModel) -> dict[str, Column]:
+    """The day number, and indicators of the weekdays and months seen but for the first of each."""
     return {
         "day_number": series.day,
         **indicators("wday", F.dayofweek(series.time), seen.weekdays[1:]),
@@ -106,5 +105,6 @@ def _predictors(series: Series, seen: CalendarIndicatorsModel) -> dict[str, Colu
     }
 
 
-def _weighted_sum(columns: dict[str, Column], weights: Sequence[float]) -> Column:
+def weighted_sum(columns: dict[str, Column], weights: Sequence[float]) -> Column:
+    """The columns times their weights, added up."""
     return sum(column * weight for column, weight in zip(columns.values(), weights))

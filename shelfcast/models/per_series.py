@@ -22,6 +22,7 @@ from shelfcast.features.stage import Stage
 from shelfcast.functions.dates import step_number
 from shelfcast.operators.columns import named
 from shelfcast.operators.grids import extend
+from shelfcast.operators.histories import days_and_values, history
 from shelfcast.series import Series
 from shelfcast.session import ship_code_with_tasks
 from shelfcast.sources.folders import materialize
@@ -33,6 +34,7 @@ MIN_SEARCH_OBSERVATIONS = 30
 SERIES_PER_CALL = 256
 
 Kernel = Callable[[list[np.ndarray]], list[dict]]
+Fill = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(eq=False)
@@ -47,14 +49,20 @@ class SeriesModel(Stage, Model):
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``prediction`` and the ``fit`` behind it."""
-        joined = self.series.join(rows, self._fits_for(rows))
-        return joined.select(*rows.columns, self._prediction().alias("prediction"), "fit")
+        return self.series.join(rows, self.fits_for(rows)).select(*rows.columns, self._own_prediction, "fit")
 
     def forecast(self, horizon: str) -> DataFrame:
         """The ``prediction``, ``step_no`` and ``fit`` for each day after every series' last, through ``horizon``."""
         ends = self._fits_through(horizon).withColumn(self.series.time, F.col("fit.last"))
-        days = extend(ends, self.series, horizon)
-        return days.select(*self.series.point, "step_no", self._prediction().alias("prediction"), "fit")
+        return extend(ends, self.series, horizon).select(*self.series.point, "step_no", self._own_prediction, "fit")
+
+    def fits_for(self, rows: DataFrame) -> DataFrame:
+        """The fits with whatever must be worked out once per series to predict ``rows``."""
+        return self.fits
+
+    @abstractmethod
+    def prediction(self, fit: Column, time: Column) -> Column:
+        """What a ``fit`` from ``fits_for`` predicts for a day, as an expression."""
 
     def stored(self) -> Self:
         """The same model with its fits written out, for when it is used more than once."""
@@ -63,23 +71,13 @@ class SeriesModel(Stage, Model):
     def _transform(self, rows: DataFrame) -> DataFrame:
         return self.explain(rows).select(*rows.columns, "prediction")
 
-    def _fits_for(self, rows: DataFrame) -> DataFrame:
-        """The fits with whatever must be worked out once per series to predict ``rows``."""
-        return self.fits
-
     def _fits_through(self, horizon: str) -> DataFrame:
         """The fits with whatever must be worked out once per series to predict through ``horizon``."""
         return self.fits
 
     @property
-    def _days_ahead(self) -> Column:
-        """Days from the series' last fitted day to the row; null for rows that aren't later."""
-        days = F.datediff(self.series.time, "fit.last")
-        return F.when(days > 0, days)
-
-    @abstractmethod
-    def _prediction(self) -> Column:
-        """The prediction, from the row's time and ``fit``."""
+    def _own_prediction(self) -> Column:
+        return self.prediction(F.col("fit"), F.col(self.series.time)).alias("prediction")
 
 
 @dataclass(eq=False)
@@ -121,11 +119,15 @@ def summarize(training: DataFrame, series: Series, aggregates: Mapping[str, Colu
     return training.groupBy(*series.keys).agg(F.struct(*named({**basics, **aggregates})).alias("fit"))
 
 
-def history(series: Series) -> Column:
-    """An aggregate: the series' ``day`` numbers and values in time order, an array no longer than the calendar."""
-    value = F.col(series.value)
-    point = F.struct(series.day.alias("day"), value.cast("double").alias("value"))
-    return F.sort_array(F.collect_list(F.when(value.isNotNull(), point)))
+def days_ahead(fit: Column, time: Column) -> Column:
+    """Days from the last day of a ``fit`` to ``time``; null unless that is later."""
+    days = F.datediff(time, fit["last"])
+    return F.when(days > 0, days)
+
+
+def carried_forward(days: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The values on a daily grid, with each gap filled by the last one."""
+    return np.repeat(values, np.diff(days, append=days[-1] + 1))
 
 
 def worth_searching(series: Series, observations: int) -> Column:
@@ -134,14 +136,14 @@ def worth_searching(series: Series, observations: int) -> Column:
 
 
 def fit_recursions(
-    training: DataFrame, series: Series, kernel: Kernel, schema: str, fittable: Column, fill_gaps: bool = True
+    training: DataFrame, series: Series, kernel: Kernel, schema: str, fittable: Column, fill: Fill = carried_forward
 ) -> DataFrame:
     """Fit models that must walk through each series in order, which aggregates cannot do.
 
-    Spark gathers each series into one row. ``kernel`` gets a batch of them as arrays, longest first and by default
-    on a daily grid with gaps filled by the last value. It returns a dictionary with the fields of ``schema`` for
-    each. That becomes ``fit.state``, which is null where the aggregate ``fittable`` is false. The fits are written
-    out, so they are computed once however often the model is used.
+    Spark gathers each series into one row. ``kernel`` gets a batch of them as arrays, longest first, that ``fill``
+    has made of their days and values. It returns a dictionary with the fields of ``schema`` for each. That becomes
+    ``fit.state``, which is null where the aggregate ``fittable`` is false. The fits are written out, so they are
+    computed once however often the model is used.
     """
     ship_code_with_tasks()
     state_type = StructType.fromDDL(schema)
@@ -149,7 +151,7 @@ def fit_recursions(
 
     @F.arrow_udf(state_type)
     def fit_batch(histories: pa.Array) -> pa.Array:
-        values = {row: _values(points.values, fill_gaps) for row, points in enumerate(histories) if points.is_valid}
+        values = {row: fill(*days_and_values(points)) for row, points in enumerate(histories) if points.is_valid}
         rows, states = sorted(values, key=lambda row: -len(values[row])), {}
         for start in range(0, len(rows), SERIES_PER_CALL):
             block = rows[start : start + SERIES_PER_CALL]
@@ -173,8 +175,3 @@ def seasonal_pattern(values: np.ndarray, season: int) -> np.ndarray:
     deviations = values[inner] - np.convolve(values, weights / season, "valid")
     pattern = np.bincount(inner % season, deviations, season) / np.bincount(inner % season, minlength=season)
     return pattern - pattern.mean()
-
-
-def _values(points: pa.StructArray, fill_gaps: bool) -> np.ndarray:
-    days, values = points.field("day").to_numpy(), points.field("value").to_numpy()
-    return np.repeat(values, np.diff(days, append=days[-1] + 1)) if fill_gaps else values

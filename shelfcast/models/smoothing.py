@@ -17,6 +17,7 @@ from shelfcast.models.per_series import (
     MIN_SEARCH_OBSERVATIONS,
     WEEK,
     SeriesModel,
+    days_ahead,
     fit_recursions,
     seasonal_pattern,
     worth_searching,
@@ -40,13 +41,13 @@ SEASONS = (None, 0.0, 0.05)
 class SmoothingModel(SeriesModel):
     """Projects each series' final level, damped trend and season. A series without a state predicts its mean."""
 
-    def _prediction(self) -> Column:
-        state, days = F.col("fit.state"), self._days_ahead
+    def prediction(self, fit: Column, time: Column) -> Column:
+        state, days = fit["state"], days_ahead(fit, time)
         damping = state["damping"]
         trend_days = F.when(damping < 1, F.try_divide(damping * (1 - damping**days), 1 - damping)).otherwise(days)
         season = F.get(state["season"], (days - 1) % F.size(state["season"]))
         projected = state["level"] + trend_days * state["trend"] + season
-        return F.when(state.isNull(), F.col("fit.mean")).otherwise(projected)
+        return F.when(state.isNull(), fit["mean"]).otherwise(projected)
 
 
 @dataclass(eq=False)
@@ -93,7 +94,7 @@ def score_level_weights(panel: DataFrame, series: Series, alphas: Sequence[float
     """
     schema = "trials array<struct<alpha: double, mse: double, next_forecast: double>>"
     kernel = partial(_score_levels, alphas=tuple(alphas))
-    fits = fit_recursions(panel, series, kernel, schema, F.count(series.value) >= 2, fill_gaps=False)
+    fits = fit_recursions(panel, series, kernel, schema, F.count(series.value) >= 2, fill=lambda days, values: values)
     return flag_best(fits.select(*series.keys, F.inline("fit.state.trials")), series.keys, "mse", "alpha")
 
 

@@ -54,6 +54,12 @@ class Series:
         """
         return panel.repartition(*self.keys)
 
+    def spread(self, panel: DataFrame) -> DataFrame:
+        """Like ``gather``, for work that is heavy per row: Spark may not merge the tasks for being small."""
+        spark = panel.sparkSession
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        return panel.repartition(tasks, *self.keys)
+
     def by(self, *keys: str) -> Series:
         """The same roles with further keys, such as a fold or a backtest slice."""
         return replace(self, keys=(*self.keys, *keys))

@@ -9,11 +9,9 @@ import pytest
 
 from shelfcast.models.workflow import WorkflowModel
 from shelfcast.plans import exploration, filed_forecasts, model_search, other_steps, warehouse_models
-from shelfcast.plans.definitions import sql_definitions
+from tests.learning import POINT, assert_learned, day_numbers, defined, sides
 from tests.support import rmse, run_sql, to_pandas
 
-POINT = ["warehouse", "date"]
-DEFINITIONS = sql_definitions()
 any_data = pytest.mark.parametrize("data_dir", ["medium_dir", "odd_dir"], indirect=True)
 
 
@@ -22,29 +20,6 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def defined(data_dir, name):
-    return run_sql(data_dir, DEFINITIONS[name]).to_pandas()
-
-
-def sides(data_dir):
-    plan = defined(data_dir, "split_plan").sort_values(POINT)
-    return [plan[plan.key == side].reset_index(drop=True) for side in ("training", "testing")]
-
-
-def day_numbers(dates):
-    return pd.to_datetime(dates).to_numpy().astype("datetime64[D]").astype(int)
-
-
-def assert_learned(data_dir, result, column="prediction"):
-    """The result covers the test rows, beats the overall mean, and follows demand within warehouses."""
-    training, testing = sides(data_dir)
-    result = result.sort_values(POINT, ignore_index=True).assign(truth=testing.daily_demand)
-    assert result[POINT].equals(testing[POINT]) and np.isfinite(result[column]).all()
-    assert rmse(result.truth, result[column]) < 0.9 * rmse(result.truth, training.daily_demand.mean())
-    pair = result[["truth", column]]
-    assert (pair - pair.groupby(result.warehouse, dropna=False).transform("mean")).corr().iloc[0, 1] > 0.1
-
-
 def assert_near_quantile(values, estimate, p):
     positions = 1 + np.flatnonzero(np.isclose(np.sort(values), estimate, rtol=0, atol=1e-9))
     assert np.abs(positions - p * len(values)).min() <= 0.001 * len(values) + 1
