@@ -65,6 +65,14 @@ def coverage(residuals: DataFrame, widths: DataFrame) -> DataFrame:
     return with_half_widths(residuals, widths).where(inside.isNotNull()).groupBy("model_id").agg(*named(summary))
 
 
+def coverage_by(bounded: DataFrame, actual: Column, *groups: Column | str) -> DataFrame:
+    """The same figures per group, for rows that have an ``actual`` value next to their bounds."""
+    low, high = F.col("conf_lo"), F.col("conf_hi")
+    inside, half_width = actual.between(low - SLACK, high + SLACK), (high - low) / 2
+    summary = {"n": F.count("*"), "coverage": F.avg(inside.cast("int")), "mean_half_width": F.avg(half_width)}
+    return bounded.where(inside.isNotNull()).groupBy(*groups).agg(*named(summary))
+
+
 def with_empirical_bounds(scored: DataFrame, series: Series, cutoff: Column, level: float = LEVEL) -> DataFrame:
     """The forecasts after ``cutoff``, with bounds from the absolute errors of their own series through it.
 

@@ -13,7 +13,9 @@ from shelfcast.models.additive import HarmonicRegression
 from shelfcast.models.arima import AutoArima
 from shelfcast.models.autoregression import AR1, PooledAutoregression
 from shelfcast.models.baselines import SEASONAL_MEAN, Baseline
+from shelfcast.models.conformal import HorizonIntervals
 from shelfcast.models.custom import Forecaster, forecast_each_series, weekday_median
+from shelfcast.models.intermittent import CROSTON, TSB, ByDemandPattern, IntermittentDemand, compare_rates
 from shelfcast.models.lagged import LAGS, LaggedRegression
 from shelfcast.models.per_series import SeriesModel, fit_status
 from shelfcast.models.smoothing import AutoEts, HoltWinters, score_level_weights
@@ -22,7 +24,7 @@ from shelfcast.models.validation import backtest_per_series
 from shelfcast.operators.accuracy import rank_by_slice
 from shelfcast.operators.columns import named, stack
 from shelfcast.operators.grids import future_frame
-from shelfcast.operators.intervals import with_pooled_fallback
+from shelfcast.operators.intervals import LEVEL, coverage_by, with_pooled_fallback
 from shelfcast.plans.inputs import HOLDOUT, HORIZON, SKU_UNITS, load_observations, load_sku_sides, load_sku_splits
 from shelfcast.sources.folders import materialize
 from shelfcast.sources.outputs import Outputs
@@ -63,6 +65,48 @@ def auto_ets_forecast(spark: SparkSession, data_dir: str, holdout: str = HOLDOUT
     return _held_out(AutoEts(SKU_UNITS).fit(training), testing, "has_trend", "has_season", "alpha")
 
 
+def intermittent_demand_forecast(
+    spark: SparkSession, data_dir: str, holdout: str = HOLDOUT, methods: Sequence[str] = (CROSTON, TSB)
+) -> DataFrame:
+    """Give every SKU that is often zero a daily rate by each method, with that method's error on the held-out days."""
+    history, (split,) = load_observations(spark, data_dir), load_sku_splits(spark, data_dir, holdout)
+    training, testing = split.training(history), split.testing(history)
+    return compare_rates(IntermittentDemand(SKU_UNITS), training, testing, history, methods)
+
+
+def pattern_smoothing_forecast(spark: SparkSession, data_dir: str, holdout: str = HOLDOUT) -> DataFrame:
+    """Predict every SKU's held-out days by the smoothing that suits it: TSB if it is ``sparse``, else automatic ETS."""
+    training, testing = load_sku_sides(spark, data_dir, holdout)
+    estimator = ByDemandPattern(SKU_UNITS, IntermittentDemand(SKU_UNITS, TSB), AutoEts(SKU_UNITS))
+    return estimator.fit(materialize(training, "training")).explain(testing).withColumnRenamed("units", "actual")
+
+
+def horizon_interval_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    model: Estimator | None = None,
+    level: float = LEVEL,
+    spacing: int = 7,
+    horizon: str = HORIZON,
+    window: int = 28,
+) -> DataFrame:
+    """Forecast every SKU with bounds calibrated for each day ahead, on origins every ``spacing`` days of its history.
+
+    The ``model``, by default the weekday mean, learns from the ``window`` days through each origin.
+    """
+    intervals = HorizonIntervals(model or Baseline(SKU_UNITS, SEASONAL_MEAN), horizon, level, spacing, window)
+    return intervals.fit(load_observations(spark, data_dir)).forecast()
+
+
+def horizon_interval_coverage(
+    spark: SparkSession, data_dir: str, level: float = LEVEL, horizon: str = HORIZON
+) -> DataFrame:
+    """Calibrate such bounds without the latest ``horizon``, and measure per week ahead how much of it they cover."""
+    training, testing = load_sku_sides(spark, data_dir, horizon)
+    bounded = HorizonIntervals(Baseline(SKU_UNITS, SEASONAL_MEAN), horizon, level).fit(training).transform(testing)
+    return coverage_by(bounded, F.col("units"), F.ceil(F.col("step") / 7).cast("int").alias("weeks_ahead"))
+
+
 def tune_smoothing_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try smoothing weights from 10% to 90% on every SKU, and choose by the one-step-ahead error."""
     alphas = [pct / 100 for pct in range(10, 100, 10)]
