@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +18,7 @@ from pyspark.sql.types import StructField, StructType
 from shelfcast.features.stage import Stage
 from shelfcast.functions.dates import DAYS_PER_YEAR, WEEKDAYS, fourier_terms, indicators
 from shelfcast.models.baselines import typical_level
+from shelfcast.models.changepoints import PiecewiseTrend
 from shelfcast.models.regressors import boosted_trees
 from shelfcast.models.workflow import Workflow, WorkflowModel
 from shelfcast.operators.holidays import flag_holidays
@@ -31,7 +32,7 @@ PARTS = ("trend", "yearly", "holiday")
 # The trend may bend within this first share of a series' history; the rest fixes the slope that is carried forward.
 CHANGEPOINT_RANGE = 0.8
 # Ridge penalties of the additive model, in rows of evidence. Faster yearly waves need more evidence.
-SLOPE_PENALTY, BEND_PENALTY, WAVE_PENALTY, HOLIDAY_PENALTY = 20.0, 100.0, 10.0, 2.0
+SLOPE_PENALTY, BEND_PENALTY, JUMP_PENALTY, WAVE_PENALTY, HOLIDAY_PENALTY = 20.0, 100.0, 2.0, 10.0, 2.0
 # They suit a series whose noise has this share of its mean square, and shrink with a smaller share down to a floor.
 USUAL_NOISE, LEAST_PENALTY = 0.2, 1e-7
 
@@ -124,6 +125,9 @@ class BoostedAdditive(Stage, Estimator):
 
     The additive part follows Taylor and Letham (2018), with ridge penalties in place of priors. It carries a trend
     into the future, which trees cannot, while the trees pick up weekdays, month ends and their interplay.
+
+    The trend may bend at ``changepoints`` evenly spaced days. With a ``segmentation``, it may instead bend and jump
+    on the days where that finds a change in the series, once the yearly season and the holidays are taken out.
     """
 
     series: Series
@@ -131,16 +135,18 @@ class BoostedAdditive(Stage, Estimator):
     changepoints: int = 8
     pairs: int = 5
     booster: Estimator = field(default_factory=boosted_trees)
+    segmentation: PiecewiseTrend | None = None
 
     def terms(self, first: Column, last: Column) -> list[Term]:
         """The predictors of a series trained from day ``first`` to ``last``, for rows that have a ``_holiday_flag``."""
         time = F.col(self.series.time)
         years, span = F.datediff(time, first) / DAYS_PER_YEAR, F.datediff(last, first) / DAYS_PER_YEAR
         bends = (span * (CHANGEPOINT_RANGE * k / self.changepoints) for k in range(1, self.changepoints + 1))
+        changes = [Term("trend", F.greatest(years - bend, F.lit(0.0)), BEND_PENALTY) for bend in bends]
         waves = fourier_terms(time, pairs=self.pairs).values()
         return [
             Term("trend", years, SLOPE_PENALTY),
-            *(Term("trend", F.greatest(years - bend, F.lit(0.0)), BEND_PENALTY) for bend in bends),
+            *(self._learned_changes() if self.segmentation else changes),
             *(Term("yearly", wave, WAVE_PENALTY * (place // 2 + 1) ** 2) for place, wave in enumerate(waves)),
             Term("holiday", F.col("_holiday_flag"), HOLIDAY_PENALTY),
         ]
@@ -154,16 +160,35 @@ class BoostedAdditive(Stage, Estimator):
         return joined.select(*rows.columns, packed.alias("_parts"))
 
     def _fit(self, training: DataFrame) -> BoostedAdditiveModel:
+        series, level = self.series, typical_level(training, self.series)
+        spec = replace(self, segmentation=None)
+        fits = spec._fit_parts(_grouped(training, series))
+        if self.segmentation:
+            adjusted = spec._without(("yearly", "holiday"), training, fits, level)
+            changes = self.segmentation.fit(adjusted).changes("_changes")
+            # Every series gets as many terms as the one with most changes; those that it lacks are always zero.
+            spec = replace(self, changepoints=changes.agg(F.max(F.size("_changes"))).first()[0] or 0)
+            fits = series.join(spec._fit_parts(series.join(_grouped(training, series), changes)), changes)
+
+        residuals = materialize(spec._without(PARTS, training, fits, level), "residuals")
+        return BoostedAdditiveModel(spec, fits, level, Workflow(series, self.booster).fit(residuals))
+
+    def _fit_parts(self, grouped: DataFrame) -> DataFrame:
         series, whole = self.series, Window.partitionBy(*self.series.keys)
         span = {"_first": F.min(series.time).over(whole), "_last": F.max(series.time).over(whole)}
-        rows = _flagged(_grouped(training, series).withColumns(span), series, self.holidays)
-        fits = fit_ridges(rows, series, self.terms(F.col("_first"), F.col("_last")), by_noise=True)
-        level = typical_level(training, series)
-
-        residual = F.col(series.value) - sum(F.col("_parts")[name] for name in PARTS)
-        residuals = self.decompose(training, fits, level).withColumn(series.value, residual).drop("_parts")
-        booster = Workflow(series, self.booster).fit(materialize(residuals, "residuals"))
-        return BoostedAdditiveModel(self, fits, level, booster)
+        rows = _flagged(grouped.withColumns(span), series, self.holidays)
+        return fit_ridges(rows, series, self.terms(F.col("_first"), F.col("_last")), by_noise=True)
+
+    def _without(self, parts: Sequence[str], rows: DataFrame, fits: DataFrame, level: float) -> DataFrame:
+        left = F.col(self.series.value) - sum(F.col("_parts")[name] for name in parts)
+        return self.decompose(rows, fits, level).withColumn(self.series.value, left).drop("_parts")
+
+    def _learned_changes(self) -> Iterator[Term]:
+        """A bend and a jump on each of the day numbers in ``_changes``."""
+        for place in range(self.changepoints):
+            since = F.coalesce(self.series.day - F.get("_changes", place), F.lit(-1))
+            yield Term("trend", F.greatest(since, F.lit(0)) / DAYS_PER_YEAR, BEND_PENALTY)
+            yield Term("trend", (since >= 0).cast("int"), JUMP_PENALTY)
 
 
 @dataclass(eq=False)

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.features.cycles import DetectedCycles
 from shelfcast.functions.dates import CALENDAR_UNITS
 from shelfcast.functions.sketches import approx_distinct_rows
+from shelfcast.models.changepoints import PiecewiseTrend
+from shelfcast.models.intermittent import classify_demand
 from shelfcast.operators.columns import named
 from shelfcast.operators.grids import fill_gaps, resample, resample_to_units, unless_gap
+from shelfcast.operators.loess import loess
 from shelfcast.operators.outliers import fences, sketched_quantiles, with_group_fences
 from shelfcast.operators.profiles import chart_points, decompose, profile_seasons, profile_series
 from shelfcast.plans.inputs import (
@@ -69,6 +73,26 @@ def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     return decompose(load_observations(spark, data_dir), SKU_UNITS)
 
 
+def loess_trend(spark: SparkSession, data_dir: str, reach: int = 91, passes: int = 3) -> DataFrame:
+    """Give each warehouse's demand a local-regression trend that ignores spikes and doesn't flatten at the ends."""
+    return loess(load_panel(spark, data_dir), WAREHOUSE_DEMAND, reach, passes)
+
+
+def trend_changepoints(spark: SparkSession, data_dir: str, min_length: int = 28) -> DataFrame:
+    """Learn where each SKU's level or slope changes, and give the line of every stretch between the changes."""
+    return PiecewiseTrend(SKU_UNITS, min_length).fit(load_observations(spark, data_dir)).segments()
+
+
+def detect_periods(spark: SparkSession, data_dir: str, cycles: int = 3) -> DataFrame:
+    """Find the lengths of each SKU's strongest cycles, despite gaps, with the share of variation that each explains."""
+    return DetectedCycles(SKU_UNITS, cycles).fit(load_observations(spark, data_dir)).periods()
+
+
+def demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class each SKU as smooth, erratic, intermittent or lumpy, by how often it sells and how much its sales vary."""
+    return classify_demand(load_observations(spark, data_dir), SKU_UNITS)
+
+
 def trimmed_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each day's demand without the lines whose quantity is an outlier for their warehouse."""
     lines = load_kept_orders(spark, data_dir).select("warehouse", "date", "order_demand")
