@@ -1,10 +1,12 @@
-"""Keep the predictors that explain most of the target on their own."""
+"""Keep the predictors that explain most of the target, each on its own or on top of those already chosen."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
+import numpy as np
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +14,15 @@ from pyspark.sql import functions as F
 from shelfcast.features.stage import Stage
 from shelfcast.features.steps import DropFeatures
 from shelfcast.operators.columns import small_table
+from shelfcast.operators.histories import as_matrices, sum_over_series
+from shelfcast.series import Series
 
 # Scores that agree to this many places are tied.
 SCORE_PLACES = 13
+# Gains this close are tied.
+TIED_GAIN = 1e-9
+# A predictor of whose variation the chosen ones leave less than this share is determined by them.
+REDUNDANT = 1e-10
 
 
 @dataclass(eq=False)
@@ -49,3 +57,55 @@ class SelectFeatures(Stage, Estimator):
             (feature, scores.get(feature), rank, rank <= self.keep and scores.get(feature) is not None)
             for rank, feature in enumerate(sorted(self.candidates, key=order), start=1)
         ]
+
+
+@dataclass(eq=False)
+class ForwardSelection(Stage, Estimator):
+    """Choose up to ``keep`` of the ``candidates`` one at a time, by what each adds to the others, and drop the rest.
+
+    The model is a least-squares fit of the series' value, with one intercept per series. A candidate's gain is the
+    fall of the squared error if it joins, as a share of the error without any. The largest gain wins, the first name
+    on a tie, until none exceeds ``min_gain``. A copy or combination of chosen predictors gains nothing and stays out.
+
+    The rows are read once, for the cross-products of all candidates. Each step then sweeps that small matrix
+    (Goodnight, 1979), which equals refitting. A null predictor counts as 0. Gather the series before adding the
+    candidates, and only the narrow panel is shuffled.
+    """
+
+    series: Series
+    candidates: Sequence[str]
+    keep: int = 10
+    min_gain: float = 1e-6
+
+    def gains(self, training: DataFrame) -> dict[str, float]:
+        """The chosen features in order, each with its gain."""
+        names, value = sorted(self.candidates), F.col(self.series.value)
+        matrices = as_matrices(training.where(value.isNotNull()), self.series, [*map(F.col, names), value])
+        products = sum_over_series(matrices, self.series, _centred_products, (len(names) + 1,) * 2)
+        spreads, total, chosen = np.diag(products)[:-1], products[-1, -1], {}
+        while len(chosen) < self.keep and total > 0:
+            left = np.diag(products)[:-1]
+            gains = products[:-1, -1] ** 2 / np.where(left > REDUNDANT * spreads, left, np.inf) / total
+            if gains.max(initial=0) <= self.min_gain:
+                break
+            best = np.argmax((gains >= gains.max() - TIED_GAIN) & (gains > 0))
+            chosen[names[best]] = float(gains[best])
+            products = products - np.outer(products[best], products[best] / products[best, best])
+        return chosen
+
+    def steps(self, training: DataFrame) -> DataFrame:
+        """One row per ``step``, from 1, with its ``feature``, its ``gain`` and the share ``explained`` so far."""
+        gains = self.gains(training)
+        rows = list(zip(range(1, len(gains) + 1), gains, gains.values(), accumulate(gains.values())))
+        return small_table(training.sparkSession, rows, "step int, feature string, gain double, explained double")
+
+    def _fit(self, training: DataFrame) -> DropFeatures:
+        chosen = self.gains(training)
+        return DropFeatures(names=[name for name in self.candidates if name not in chosen])
+
+
+def _centred_products(matrix: np.ndarray) -> np.ndarray:
+    # Measuring from the first row makes a constant column exactly zero.
+    centred = matrix - matrix[0]
+    centred -= centred.mean(axis=0)
+    return centred.T @ centred

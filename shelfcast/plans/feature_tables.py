@@ -6,8 +6,9 @@ from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.features.cycles import DetectedCycles
 from shelfcast.features.encoders import DummyEncoder
-from shelfcast.features.selection import SelectFeatures
+from shelfcast.features.selection import ForwardSelection, SelectFeatures
 from shelfcast.features.steps import TimeSignature, column_roles, seasonal_steps
 from shelfcast.functions.dates import fourier_terms, is_weekend, signature
 from shelfcast.operators.columns import small_table, stack
@@ -25,6 +26,7 @@ from shelfcast.plans.inputs import (
     load_observations,
     load_panel,
     load_panel_sides,
+    load_sku_splits,
     load_split_panel,
 )
 from shelfcast.sources.folders import materialize
@@ -115,3 +117,17 @@ def select_features(spark: SparkSession, data_dir: str, keep: int = 5) -> DataFr
     }
     rows = flag_holidays(training, "date", read_table(spark, data_dir, "holidays")).withColumns(candidates)
     return SelectFeatures("daily_demand", [*candidates, "holiday"], keep).ranking(rows)
+
+
+def forward_feature_selection(spark: SparkSession, data_dir: str, keep: int = 10) -> DataFrame:
+    """Choose among the 45 seasonal predictors one at a time, by what each adds to those already chosen."""
+    series, (training, _) = WAREHOUSE_DEMAND, load_panel_sides(spark, data_dir)
+    featured = Pipeline(stages=seasonal_steps(series)).fit(training).transform(series.spread(training))
+    candidates = [name for name, role in column_roles(featured, series).items() if role == "predictor"]
+    return ForwardSelection(series, candidates, keep).steps(featured)
+
+
+def cycle_features(spark: SparkSession, data_dir: str, holdout: str = HOLDOUT) -> DataFrame:
+    """Add sine and cosine predictors at each SKU's own periods, which are detected on its training rows."""
+    history, (split,) = load_observations(spark, data_dir), load_sku_splits(spark, data_dir, holdout)
+    return DetectedCycles(SKU_UNITS).fit(split.training(history)).transform(history.withColumn("side", split.side))

@@ -1,4 +1,4 @@
-"""Regression models of daily warehouse demand, each trained on all warehouses and judged on the held-out year."""
+"""Models of daily warehouse demand, each covering all warehouses and judged on the held-out year."""
 
 from __future__ import annotations
 
@@ -18,23 +18,28 @@ from shelfcast.models.arima import AutoArima
 from shelfcast.models.automl import AutoML, stack_candidates
 from shelfcast.models.baselines import Baseline, ColdStart
 from shelfcast.models.blending import StackedEnsemble
+from shelfcast.models.changepoints import PiecewiseTrend
 from shelfcast.models.linear import FixedEffects, elastic_net
+from shelfcast.models.log_link import LogLinkRegression
+from shelfcast.models.per_series import WEEK, fit_status
 from shelfcast.models.regressors import boosted_trees, random_forest
+from shelfcast.models.seasonal_arima import ORDER_NAMES, SeasonalArima
 from shelfcast.models.table import ModelTable
 from shelfcast.models.validation import tune
 from shelfcast.models.workflow import Workflow, WorkflowModel
 from shelfcast.operators.accuracy import attach_observed
-from shelfcast.operators.columns import named, small_table
+from shelfcast.operators.columns import named, small_table, stack
 from shelfcast.operators.grids import extend
 from shelfcast.operators.holidays import flag_holidays
 from shelfcast.operators.orders import daily_panel
-from shelfcast.operators.splits import rolling_origins, time_split
+from shelfcast.operators.splits import TESTING, rolling_origins, time_split
 from shelfcast.plans.inputs import (
     HOLDOUT,
     HORIZON,
     WAREHOUSE_DEMAND,
     load_kept_orders,
     load_panel_sides,
+    load_split_panel,
     load_stored_panel,
 )
 from shelfcast.series import Series
@@ -52,6 +57,25 @@ def glm_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return FixedEffects(WAREHOUSE_DEMAND).fit(training).transform(testing).withColumnRenamed("daily_demand", "actual")
 
 
+def poisson_glm_forecast(spark: SparkSession, data_dir: str, power: float = 1.0) -> DataFrame:
+    """Fit one model whose trend, weekday, month and holiday effects multiply each warehouse's level, and predict."""
+    training, testing = load_panel_sides(spark, data_dir)
+    model = LogLinkRegression(WAREHOUSE_DEMAND, read_table(spark, data_dir, "holidays"), power=power).fit(training)
+    return model.transform(testing).withColumnRenamed("daily_demand", "actual")
+
+
+def seasonal_arima_forecast(
+    spark: SparkSession, data_dir: str, season: int = WEEK, holdout: str = HOLDOUT, horizon: str = HORIZON
+) -> DataFrame:
+    """Choose a seasonal ARIMA model for every warehouse, test it on the held-out year, refit it and forecast."""
+    series, (panel, split) = WAREHOUSE_DEMAND, load_split_panel(spark, data_dir, holdout)
+    tested, refitted = map_together(spark, SeasonalArima(series, season).fit, [split.training(panel), panel])
+    sides = {TESTING: tested.explain(split.testing(panel)), "future": refitted.forecast(horizon)}
+    rows = stack(predicted.withColumn("side", F.lit(side)) for side, predicted in sides.items())
+    details = {"status": fit_status(), **{name: F.col("fit.state")[name] for name in ORDER_NAMES}}
+    return rows.select(*series.point, "side", *named(details), F.col(series.value).alias("actual"), "prediction")
+
+
 def elastic_net_coefficients(spark: SparkSession, data_dir: str, l1: float = 0.005, l2: float = 0.0025) -> DataFrame:
     """Fit a penalized model of demand relative to each warehouse's mean, to see which calendar effects survive."""
     training, _ = load_panel_sides(spark, data_dir)
@@ -81,6 +105,13 @@ def boosted_additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.explain(testing).withColumnRenamed("daily_demand", "actual")
 
 
+def changepoint_additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``boosted_additive_forecast``, with each trend bending and jumping where its warehouse's demand changed."""
+    series, (training, testing) = WAREHOUSE_DEMAND, load_panel_sides(spark, data_dir)
+    estimator = BoostedAdditive(series, read_table(spark, data_dir, "holidays"), segmentation=PiecewiseTrend(series))
+    return estimator.fit(training).explain(testing).withColumnRenamed("daily_demand", "actual")
+
+
 def stacked_ensemble(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict the held-out year with four models and two stacks of them; writes their ``stack_weights``."""
     candidates = stack_candidates()
