@@ -7,10 +7,9 @@ import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import product
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -103,9 +102,8 @@ class Design:
             roles = column_roles(featured.drop(SAMPLE, BASELINE), series, predictors)
             names = [name for name, role in roles.items() if role == "predictor"]
             self._predictors |= dict.fromkeys(numbers, names)
-            columns = {"_order": F.xxhash64(*series.point), "_label": F.col(series.value) / F.col(BASELINE)}
-            weight = F.col(BASELINE).alias("_weight")
-            matrices.append(_assemble(featured, names).select(SAMPLE, "features", *named(columns), weight))
+            order = F.xxhash64(*series.point).alias("_order")
+            matrices.append(_assemble(featured, names).select(SAMPLE, "features", order, *self._targets))
         self._matrices = materialize(stack(matrices).sortWithinPartitions(SAMPLE), "matrices")
         self.training_rows = Counter(dict(self._matrices.groupBy(SAMPLE).count().collect()))
 
@@ -117,23 +115,40 @@ class Design:
         spread = self._matrices.where(F.col(SAMPLE) == sample).repartition(tasks, "_order")
         return spread.sortWithinPartitions("_order").select("features", "_label", "_weight")
 
-    def fit(self, regressors: Sequence[Estimator]) -> list[list[WorkflowModel]]:
-        """Train every regressor on every sample side by side. A training row weighs as much as its baseline."""
-        matrices = {sample: self.matrix(sample).persist() for sample in self.training_rows}
-        steps = [[self._encoder.only(sample), *self._steps[sample]] for sample in self._samples]
-
-        def train(regressor: Estimator, sample: int) -> WorkflowModel:
-            if sample not in matrices:
-                log.warning("no training rows; the model will predict zero")
-                return WorkflowModel(self.series, steps[sample], self._predictors[sample], None)
+    def matrix_of(self, rows: DataFrame, sample: int) -> DataFrame:
+        """Other rows, such as held-out ones, as a matrix with what was learned from a sample."""
+        featured = PipelineModel(self._fitted_steps(sample)).transform(rows.where(F.isnotnull(self.series.value)))
+        return _assemble(featured, self._predictors[sample]).select("features", *self._targets)
+
+    def predictors(self, sample: int) -> list[str]:
+        """The columns that make up a sample's features."""
+        return self._predictors[sample]
+
+    def narrowed(self, matrix: DataFrame, sample: int, predictors: Sequence[str]) -> DataFrame:
+        """A matrix with only some of a sample's predictors, each of which is a single number."""
+        places = [self._predictors[sample].index(name) for name in predictors]
+        slicer = VectorSlicer(inputCol="_all", outputCol="features", indices=places)
+        return slicer.transform(matrix.withColumnRenamed("features", "_all")).drop("_all")
+
+    def train(
+        self, regressor: Estimator, matrix: DataFrame, sample: int, predictors: Sequence[str] | None = None
+    ) -> WorkflowModel:
+        """Fit a regressor on a sample's matrix, whole or ``narrowed``. A row weighs as much as its baseline."""
+        fitted = None
+        if self.training_rows[sample]:
             params = {regressor.getParam(name): column for name, column in COLUMNS.items() if regressor.hasParam(name)}
-            fitted = regressor.fit(matrices[sample], params)
-            return WorkflowModel(self.series, steps[sample], self._predictors[sample], fitted)
+            fitted = regressor.fit(matrix, params)
+        else:
+            log.warning("no training rows; the model will predict zero")
+        return WorkflowModel(self.series, self._fitted_steps(sample), predictors or self._predictors[sample], fitted)
 
+    def fit(self, regressors: Sequence[Estimator]) -> list[list[WorkflowModel]]:
+        """Train every regressor on every sample side by side."""
+        matrices = {sample: self.matrix(sample).persist() for sample in self._samples}
         try:
-            pairs = product(regressors, self._samples)
-            models = iter(map_together(self._matrices.sparkSession, lambda pair: train(*pair), pairs))
-            return [[next(models) for _ in self._samples] for _ in regressors]
+            jobs = [(regressor, matrix, sample) for regressor in regressors for sample, matrix in matrices.items()]
+            models = iter(map_together(self._matrices.sparkSession, lambda job: self.train(*job), jobs))
+            return [[next(models) for _ in matrices] for _ in regressors]
         finally:
             for matrix in matrices.values():
                 matrix.unpersist()
@@ -149,6 +164,13 @@ class Design:
             scored.append(_predict(featured, self._predictors[numbers[0]], chosen))
         return stack(scored)
 
+    @property
+    def _targets(self) -> list[Column]:
+        return named({"_label": F.col(self.series.value) / F.col(BASELINE), "_weight": F.col(BASELINE)})
+
+    def _fitted_steps(self, sample: int) -> list[Transformer]:
+        return [self._encoder.only(sample), *self._steps[sample]]
+
     def _featured(self, rows: DataFrame) -> list[tuple[Sequence[int], DataFrame]]:
         """Groups of samples that share their steps, each with its rows after those steps."""
         encoded = self._encoder.transform(rows)
@@ -166,6 +188,12 @@ def default_steps(panel: DataFrame, series: Series) -> Steps:
     return [LevelEncoder(texts, series.value), *calendar] if texts else calendar
 
 
+def matrix_rmse(model: WorkflowModel, matrix: DataFrame) -> float | None:
+    """A model's error on a matrix of its own predictors, in the units of the series; None without rows."""
+    scored = model.regressor.transform(matrix) if model.regressor else matrix.withColumn("_multiple", F.lit(0.0))
+    return scored.agg(F.sqrt(F.avg(((F.col("_label") - F.col("_multiple")) * F.col("_weight")) ** 2))).first()[0]
+
+
 def predict_all(rows: DataFrame, models: Mapping[str, WorkflowModel]) -> DataFrame:
     """Add one column of predictions per named model. All come from one sample of a ``Design`` and share features."""
     shared = next(iter(models.values()))

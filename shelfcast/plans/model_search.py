@@ -11,16 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import run_together
+from shelfcast.functions.errors import error_metrics
 from shelfcast.functions.labels import recode
 from shelfcast.models.automl import AutoML, stack_candidates
 from shelfcast.models.blending import StackedEnsemble
+from shelfcast.models.racing import Entrant, SuccessiveHalving
 from shelfcast.models.regressors import SEED
 from shelfcast.models.table import ACTUAL, Entry, ModelTable, with_legend
 from shelfcast.operators.accuracy import verdict_report, with_error_trend, with_verdicts
 from shelfcast.operators.columns import named, small_table, stack
 from shelfcast.operators.grids import future_frame
 from shelfcast.operators.orders import ORDER_COLUMNS, YEARS, daily_panel, kept_orders, with_date_parts
-from shelfcast.operators.splits import time_split
+from shelfcast.operators.splits import rolling_origins, time_split
 from shelfcast.plans.inputs import HOLDOUT, HORIZON, WAREHOUSE_DEMAND, WAREHOUSE_LABELS, load_stored_panel
 from shelfcast.sources.csv_files import read_order_files
 from shelfcast.sources.folders import materialize
@@ -221,6 +223,47 @@ def stacked_search_run(
     return outputs.table("chart_lines", lines.select(*columns))
 
 
+def tuned_search_run(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    candidates: Sequence[Entrant] | None = None,
+    first_budget: int = 5,
+    holdout: str = HOLDOUT,
+    horizon: str = HORIZON,
+) -> DataFrame:
+    """Race features, settings and families on the half-year before the hold-out; test, refit and forecast the winner.
+
+    Writes the ``leaderboard`` with every candidate's settings and features, the winner's ``holdout_forecast``, the
+    ``model`` refitted on the whole panel and its ``forecast``. Returns the standings of every round, next to the
+    winner's ``test_rmse`` and the ``baseline_rmse`` of predicting the overall training mean.
+    """
+    outputs, series, panel = Outputs(spark, output), WAREHOUSE_DEMAND, load_stored_panel(spark, data_dir)
+    search, split = SuccessiveHalving(series, candidates, first_budget), time_split(panel, series.time, holdout)
+    (inner,) = rolling_origins(panel, series.time, search.validation, slices=1, reserve=holdout)
+    race = search.race(inner.training(panel), inner.testing(panel))
+    winner, training, testing = {race.best.entrant.family: race.winner}, split.training(panel), split.testing(panel)
+
+    tested, refitted, (mean,) = run_together(
+        spark,
+        lambda: ModelTable.fit(training, series, winner).calibrate(testing),
+        lambda: ModelTable.fit(panel, series, winner),
+        training.agg(F.avg(series.value)).first,
+    )
+    predictions = {"test_rmse": F.col("prediction"), "baseline_rmse": F.lit(mean).cast("double")}
+    errors = {name: error_metrics(F.col("actual"), column, "rmse")[0] for name, column in predictions.items()}
+    scores = (F.lit(score).cast("double") for score in tested.calibration.agg(*errors.values()).first())
+    future = future_frame(panel, series, horizon, "1 day").drop("step_no")
+    tables = {
+        "leaderboard": race.leaderboard(spark).withColumns(dict(zip(errors, scores))),
+        "holdout_forecast": tested.forecast(testing, panel),
+        "forecast": replace(refitted, calibration=tested.calibration).forecast(future, panel),
+    }
+    save_model = partial(outputs.model, "model", refitted.entries[0].model)
+    (leaderboard, *_), _ = run_together(spark, partial(outputs.tables, tables), save_model)
+    return leaderboard.drop("settings", "features")
+
+
 def _study(spark: SparkSession, data_dir: str, output: str | None, **settings: object) -> ForecastStudy:
     automl = AutoML(WAREHOUSE_DEMAND, **settings)
     return ForecastStudy(load_stored_panel(spark, data_dir), automl, Outputs(spark, output))
