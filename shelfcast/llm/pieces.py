@@ -26,10 +26,10 @@ from shelfcast.sources.folders import fresh_folder
 MARKER = "▁"
 # Appended to a model, this protobuf field overrides its normaliser: no character map, no dummy prefix, no trimming.
 NO_NORMALISER = bytes([0x1A, 6, 0x12, 0, 0x18, 0, 0x20, 0])
-REQUEST = "block long, shard long, chunks binary, lengths array<int>"
-REPLY = "block long, shard long, ids array<int>, lengths array<int>"
+PARCEL = "block long, shard long, content binary"
 IDS = pa.list_(pa.int32())
-CHUNKS_PER_CALL = 1 << 16
+CHUNKS_PER_CALL = 1 << 14
+TEXTS_PER_BATCH = 256
 BLOCKS_PER_SHARD = 4
 # Spark's default limit on the buckets of a table.
 MAX_BUCKETS = 100_000
@@ -52,7 +52,7 @@ class PieceCodec:
     model: bytes = field(repr=False)
     add_start: bool = False
     add_end: bool = False
-    block_bytes: int = 16 << 20
+    block_bytes: int = 8 << 20
     id: str = "doc_id"
     text: str = "text"
 
@@ -83,12 +83,13 @@ class PieceCodec:
         id_type, cores = rows.schema["id"].dataType.simpleString(), rows.sparkSession.sparkContext.defaultParallelism
         (size,) = rows.agg(F.sum(F.octet_length("text"))).first()
         shards = max(math.ceil((size or 0) / (BLOCKS_PER_SHARD * self.block_bytes)), 2 * cores)
-        table = ChunkTable(self.model + NO_NORMALISER, self.keeps_words_apart, shards)
+        narrowest = np.min_scalar_type(SentencePieceProcessor(model_proto=self.model).get_piece_size())
+        table = ChunkTable(self.model + NO_NORMALISER, self.keeps_words_apart, shards, narrowest)
 
         blocks = rows.mapInArrow(self._normalised, f"block long, id {id_type}, text binary")
         blocks = _in_buckets(blocks, "block", min(shards, MAX_BUCKETS)).groupBy("block")
-        requests = blocks.applyInArrow(lambda block: table.ask(block), REQUEST)
-        replies = requests.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(table.answer, REPLY)
+        requests = blocks.applyInArrow(lambda block: table.ask(block), PARCEL)
+        replies = requests.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(table.answer, PARCEL)
         encoded = blocks.cogroup(replies.groupBy("block"))
         encoded = encoded.applyInArrow(lambda block, own: table.join(block, own), f"id {id_type}, ids array<int>")
         start, end = (F.lit(ids).cast("array<int>") for ids in self._frame())
@@ -105,12 +106,14 @@ class PieceCodec:
         @F.arrow_udf("string")
         def spelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             processor = SentencePieceProcessor(model_proto=model)
+            size, unknown = processor.get_piece_size(), processor.unk_id()
+
+            def text_of(row: pa.ListScalar) -> str:
+                values = row.values.to_numpy(zero_copy_only=False)
+                return processor.decode(np.where((values >= 0) & (values < size), values, unknown).astype(int).tolist())
+
             for rows in batches:
-                values = rows.flatten().fill_null(-1).to_numpy()
-                values = np.where((values >= 0) & (values < processor.get_piece_size()), values, processor.unk_id())
-                bounds = bounds_of(rows.value_lengths().fill_null(0).to_numpy())
-                texts = [processor.decode(values[start:end].tolist()) for start, end in pairwise(bounds)]
-                yield pa.array(texts, pa.string(), mask=rows.is_null())
+                yield pa.array((text_of(row) if row.is_valid else None for row in rows), pa.string(), size=len(rows))
 
         return encoded.withColumn("decoded", spelled(ids))
 
@@ -141,12 +144,14 @@ class Chunks(NamedTuple):
 class ChunkTable:
     """The three steps between blocks of normalised texts and the ``shards`` of the table of their distinct chunks.
 
-    What a block and a shard exchange is one row, with the chunks or their ids end to end and the length of each.
+    What a block and a shard exchange is one row, a parcel, with the chunks or their ids end to end. The ids travel as
+    ``id_type``, an unsigned type whose largest value is no id.
     """
 
     model: bytes = field(repr=False)
     by_word: bool
     shards: int
+    id_type: np.dtype
 
     def chunks_of(self, texts: Texts) -> Chunks:
         """Cut texts before each run of markers. The distinct chunks are in order of their shards, then their bytes."""
@@ -165,12 +170,8 @@ class ChunkTable:
         """A block's request to each shard that holds one of its chunks."""
         chunks = self.chunks_of(block["text"])
         shards, firsts = np.unique(chunks.shards, return_index=True)
-        flat, bounds = Flat.of(chunks.distinct), np.append(firsts, len(chunks.distinct))
-        request = {
-            "chunks": Flat(flat.data, flat.offsets[bounds]).texts().cast(pa.binary()),
-            "lengths": _lists(bounds, np.diff(flat.offsets)),
-        }
-        return pa.table({"block": pa.repeat(block["block"][0], len(shards)), "shard": shards, **request})
+        content = _packed(*Flat.of(chunks.distinct), np.append(firsts, len(chunks.distinct)))
+        return pa.table({"block": pa.repeat(block["block"][0], len(shards)), "shard": shards, "content": content})
 
     def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Reply to requests in order of shard. They stream past; only a shard's distinct chunks and ids are held."""
@@ -180,22 +181,37 @@ class ChunkTable:
                 if shard != current:
                     current, known, segmented = shard, pa.array([], pa.large_binary()), pa.array([], IDS)
                 requests = batch.filter(pc.equal(batch["shard"], shard))
-                lengths = requests["lengths"]
-                asked = Flat(Flat.of(requests["chunks"]).data, bounds_of(lengths.flatten().to_numpy())).texts()
-                chunks = pa.concat_arrays([known, asked]).dictionary_encode()
+                data, offsets, bounds = _unpacked(requests["content"], np.dtype(np.uint8))
+                chunks = pa.concat_arrays([known, Flat(data, offsets).texts()]).dictionary_encode()
                 segmented = pa.concat_arrays([segmented, *_segment(processor, chunks.dictionary[len(known) :])])
                 known, ids = chunks.dictionary, segmented.take(chunks.indices[len(known) :])
-
-                bounds, offsets = bounds_of(lengths.value_lengths().to_numpy()), ids.offsets.to_numpy()
-                reply = {"ids": _lists(offsets[bounds], ids.values), "lengths": _lists(bounds, np.diff(offsets))}
-                yield pa.record_batch({"block": requests["block"], "shard": requests["shard"], **reply})
+                content = _packed(ids.values.to_numpy().astype(self.id_type), ids.offsets.to_numpy(), bounds)
+                yield requests.drop_columns("content").append_column("content", content)
 
     def join(self, block: pa.Table, replies: pa.Table) -> pa.Table:
         """Each text's ids: those of its chunks in turn, looked up by their position among the replies."""
-        chunks, replies = self.chunks_of(block["text"]), replies.sort_by("shard")
-        lengths, values = (pc.list_flatten(replies[name]).to_numpy() for name in ("lengths", "ids"))
-        ids = _lists(bounds_of(lengths), values).take(chunks.codes)
-        return pa.table({"id": block["id"], "ids": _lists(ids.offsets.to_numpy()[chunks.bounds], ids.values)})
+        values, offsets, _ = _unpacked(replies.sort_by("shard")["content"], self.id_type)
+        chunks, segmented, encoded = self.chunks_of(block["text"]), _lists(offsets, values), []
+        for first in range(0, len(block), TEXTS_PER_BATCH):
+            bounds = chunks.bounds[first : first + TEXTS_PER_BATCH + 1]
+            ids = segmented.take(chunks.codes[bounds[0] : bounds[-1]])
+            encoded.append(_lists(ids.offsets.to_numpy()[bounds - bounds[0]], ids.values))
+        return pa.table({"id": block["id"], "ids": pa.chunked_array(encoded)})
+
+
+def _packed(values: np.ndarray, offsets: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Close each list of ``values`` with their type's largest, which UTF-8 lacks too, and cut parcels at ``bounds``."""
+    closed = np.insert(values, offsets[1:], np.iinfo(values.dtype).max)
+    return Flat(closed.view(np.uint8), (offsets[bounds] + bounds) * values.itemsize).texts().cast(pa.binary())
+
+
+def _unpacked(parcels: Texts, kind: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What ``_packed`` was given."""
+    data, offsets = Flat.of(parcels)
+    closed = data.view(kind)
+    ends = np.flatnonzero(closed == np.iinfo(kind).max)
+    bounds = np.searchsorted(ends, offsets // kind.itemsize)
+    return np.delete(closed, ends), np.append(0, ends - np.arange(len(ends))), bounds
 
 
 def _segment(processor: SentencePieceProcessor, chunks: pa.Array) -> Iterator[pa.Array]:

@@ -7,6 +7,7 @@ import struct
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -69,7 +70,7 @@ def test_each_distinct_chunk_is_segmented_once(model, monkeypatch):
         return segment(processor, chunks)
 
     monkeypatch.setattr(pieces, "_segment", recording)
-    chunk_table, texts = ChunkTable(model, True, 3), [f" {prose(500, seed)}" for seed in range(8)]
+    chunk_table, texts = ChunkTable(model, True, 3, np.dtype(np.uint32)), [f" {prose(500, seed)}" for seed in range(8)]
     requests = pa.concat_tables(chunk_table.ask(pa.table({"block": [0], "text": [text]})) for text in texts)
     list(chunk_table.answer(requests.sort_by("shard").to_batches(5)))
     assert seen == {f" {word}".encode(): 1 for text in texts for word in text.split()}
@@ -78,7 +79,7 @@ def test_each_distinct_chunk_is_segmented_once(model, monkeypatch):
 def test_texts_are_never_shuffled(spark, model, settings):
     settings(AS_FOR_LARGE_TABLES)
     encoded = PieceCodec(model).encode(numbered(spark, MIXED))
-    assert shuffles_of(encoded, "text") == 0 and shuffles_of(encoded, "lengths") == 2
+    assert shuffles_of(encoded, "text") == 0 and shuffles_of(encoded, "content") == 2
 
 
 def test_odd_ids(spark, model):
