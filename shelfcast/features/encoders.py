@@ -153,7 +153,7 @@ class SeriesEncoder(Stage, Estimator):
 
     def _profiles(self, training: DataFrame) -> DataFrame:
         time, value = self.series.time, F.col(self.series.value)
-        rows = self.per_sample(self.series.gather(training.where(value.isNotNull())))
+        rows = self.per_sample(self.series.spread(training.where(value.isNotNull())))
         totals = {"_n": F.count(value), "_signed": F.sum(value), "_absolute": F.sum(F.abs(value))}
         cells = self._with_weekday_sizes(rows.groupBy(*self._keys, *named(self.calendar)).agg(*named(totals)))
 

@@ -11,6 +11,7 @@ from pyspark.ml.param import Params
 from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 
+from shelfcast.concurrency import map_together
 from shelfcast.series import Series
 from shelfcast.sources.folders import Folder
 
@@ -62,7 +63,10 @@ class _StageWriter(MLWriter):
         if isinstance(value, dict):
             return "mapping", {name: self._store(item, f"{path}/{name}") for name, item in value.items()}
         if isinstance(value, (list, tuple)):
-            return "sequence", [self._store(item, f"{path}/{place}") for place, item in enumerate(value)]
+            items = [(item, f"{path}/{place}") for place, item in enumerate(value)]
+            if any(isinstance(item, MLWritable) for item in value):
+                return "sequence", map_together(self.sparkSession, lambda each: self._store(*each), items)
+            return "sequence", [self._store(*each) for each in items]
         return "plain", value
 
 

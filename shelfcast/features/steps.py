@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
@@ -27,8 +28,12 @@ class TimeSignature(Stage, Transformer):
 
     time: str
 
+    @cached_property
+    def _columns(self) -> dict[str, Column]:
+        return signature(F.col(self.time))
+
     def _transform(self, frame: DataFrame) -> DataFrame:
-        return frame.withColumns(signature(F.col(self.time)))
+        return frame.withColumns(self._columns)
 
 
 @dataclass(eq=False)

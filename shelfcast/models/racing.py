@@ -17,11 +17,11 @@ from shelfcast.concurrency import map_together, run_together
 from shelfcast.features.selection import ForwardSelection
 from shelfcast.features.stage import Stage
 from shelfcast.features.steps import column_roles, seasonal_steps
-from shelfcast.functions.errors import missing_last
+from shelfcast.functions.errors import error_metrics, missing_last
 from shelfcast.models.regressors import SEED, boosted_trees, linear, random_forest
-from shelfcast.models.workflow import Design, Steps, Workflow, WorkflowModel, matrix_rmse
-from shelfcast.operators.columns import small_table, stack
-from shelfcast.operators.splits import time_split
+from shelfcast.models.workflow import HELD_OUT, Design, Steps, Workflow, WorkflowModel
+from shelfcast.operators.columns import small_table
+from shelfcast.operators.splits import TESTING, TRAINING, Split, time_split
 from shelfcast.series import Series
 
 # Boosting stops at the first tree that lowers the validation error by less than this share.
@@ -128,68 +128,54 @@ class SuccessiveHalving(Stage, Estimator):
     validation: str = "6 months"
     steps: Steps | None = None
 
-    def race(self, fitting: DataFrame, validation: DataFrame) -> Race:
-        """Run all rounds. A tie, or a race without validation rows, goes to the earlier entrant."""
+    def race(self, panel: DataFrame, split: Split) -> Race:
+        """Run all rounds on the sides of a split. A tie, as without validation rows, goes to the earlier entrant."""
         entrants = default_entrants() if self.entrants is None else self.entrants
         if not entrants or self.first_budget < 1:
             raise ValueError("a race needs at least one entrant and a first budget of at least one tree")
         steps = seasonal_steps(self.series) if self.steps is None else self.steps
-        track = Track(fitting, validation, self.series, steps, max(entrant.n_features for entrant in entrants))
+        track, rounds = Track(panel, split, self.series, steps, max(entrant.n_features for entrant in entrants)), []
         running = [Standing(no, each, track.features[: each.n_features]) for no, each in enumerate(entrants, start=1)]
-        rounds = []
-        with track:
+        with track.design.cached([0], [entrant.with_trees(self.first_budget) for entrant in entrants]):
             while not rounds or len(running) > 1:
                 running = [replace(each, budget=self.first_budget << len(rounds)) for each in running]
-                standings = map_together(fitting.sparkSession, track.run, running)
+                standings = map_together(panel.sparkSession, track.run, running)
                 rounds.append(sorted(standings, key=lambda each: (missing_last(each.rmse), each.number)))
                 running = _better_half(rounds[-1])
         (best,) = running
         winner = Workflow(self.series, best.entrant.with_trees(best.n_trees), steps, [*track.encoding, *best.features])
-        return Race(rounds, winner, track.n_fit, track.n_valid)
+        return Race(rounds, winner, track.design.training_rows[0], track.design.held_out_rows[0])
 
     def _fit(self, training: DataFrame) -> WorkflowModel:
-        split = time_split(training, self.series.time, self.validation)
-        return self.race(split.training(training), split.testing(training)).winner.fit(training)
+        return self.race(training, time_split(training, self.series.time, self.validation)).winner.fit(training)
 
 
 class Track:
-    """What all entrants share: the ``features``, most useful first, and two matrices that ``with`` keeps cached."""
+    """What all entrants share: one ``design``, the series' ``encoding``, and the ``features``, most useful first."""
 
-    def __init__(self, fitting: DataFrame, validation: DataFrame, series: Series, steps: Steps, most: int) -> None:
-        prepared = Pipeline(stages=list(steps)).fit(fitting)
-        featured = prepared.transform(series.gather(fitting))
+    def __init__(self, panel: DataFrame, split: Split, series: Series, steps: Steps, most: int) -> None:
+        prepared = Pipeline(stages=list(steps)).fit(split.training(panel))
+        featured = prepared.transform(series.spread(split.training(panel)))
         offered = [name for name, role in column_roles(featured, series).items() if role == "predictor"]
-        selected, self._design = run_together(
-            fitting.sparkSession,
+        selected, self.design = run_together(
+            panel.sparkSession,
             lambda: ForwardSelection(series, offered, most).gains(featured),
-            lambda: Design(fitting, series, prepared.stages),
+            lambda: Design(panel, series, steps, samples=[split.side == TRAINING], held_out=[split.side == TESTING]),
         )
         # Features that add nothing to a line may still serve a tree, so they follow the selected ones.
         self.features = list(dict.fromkeys([*selected, *offered]))
-        self.encoding = [name for name in self._design.predictors(0) if name not in offered]
-        self._fitting, self._validation = self._design.matrix(0), self._design.matrix_of(validation, 0)
-
-    def __enter__(self) -> None:
-        counts = (matrix.persist().count for matrix in (self._fitting, self._validation))
-        self.n_fit, self.n_valid = run_together(self._fitting.sparkSession, *counts)
-
-    def __exit__(self, *failure: object) -> None:
-        self._fitting.unpersist()
-        self._validation.unpersist()
+        self.encoding = [name for name in self.design.predictors[0] if name not in offered]
 
     def run(self, standing: Standing) -> Standing:
         """Train and score an entrant on its budget, unless it is settled."""
         if standing.settled:
             return standing
-        regressor, predictors = standing.entrant.with_trees(standing.budget), [*self.encoding, *standing.features]
-        rows, validation = (self._design.narrowed(each, 0, predictors) for each in (self._fitting, self._validation))
-        if isinstance(regressor, GBTRegressor) and self.n_valid:
-            regressor.setParams(validationIndicatorCol="_validates", validationTol=LEAST_GAIN)
-            sides = {False: rows, True: validation}
-            rows = stack(side.withColumn("_validates", F.lit(validates)) for validates, side in sides.items())
-        model = self._design.train(regressor, rows, 0, predictors)
+        regressor = standing.entrant.with_trees(standing.budget)
+        if isinstance(regressor, GBTRegressor) and self.design.held_out_rows[0]:
+            regressor.setParams(validationIndicatorCol=HELD_OUT, validationTol=LEAST_GAIN)
+        model = self.design.train(regressor, 0, [*self.encoding, *standing.features])
         n_trees = model.regressor.getNumTrees if standing.entrant.trees and model.regressor else 0
-        rmse = matrix_rmse(model, validation)
+        (rmse,) = self.design.score(model, 0).agg(*error_metrics(F.col("actual"), F.col("prediction"), "rmse")).first()
         return replace(standing, n_trees=n_trees, rmse=rmse, settled=n_trees < standing.budget)
 
 

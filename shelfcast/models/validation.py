@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
+from itertools import product
 from statistics import fmean
 
 from pyspark.ml import Estimator
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import map_together
 from shelfcast.functions.errors import error_metrics, missing_last
 from shelfcast.models.baselines import Baseline
-from shelfcast.models.workflow import Design
+from shelfcast.models.workflow import HELD_OUT, Design
 from shelfcast.operators.columns import small_table, stack
 from shelfcast.operators.splits import TESTING, TRAINING, Split, slice_rows
 from shelfcast.series import Series
@@ -66,23 +69,53 @@ def tune(panel: DataFrame, series: Series, regressors: Sequence[Estimator], spli
 
     The result has one row per ``setting``, the regressor's place from 0, and ``slice_id``. The lowest ``mean_rmse``
     wins, the earlier setting on a tie. ``baseline_rmse`` is the error of predicting the overall training mean.
+    Boosting that differs only in its number of trees is fitted once, and each number scored on the first trees.
     """
-    spark, actual, slice_id = panel.sparkSession, F.col(series.value), F.col("slice_id")
-    design = Design(panel, series, samples=[split.side == TRAINING for split in splits])
-    models = {f"_setting_{place}": fits for place, fits in enumerate(design.fit(regressors))}
+    spark, actual, slice_id, samples = panel.sparkSession, F.col(series.value), F.col("slice_id"), range(len(splits))
+    trains, validates = ([split.side == side for split in splits] for side in (TRAINING, TESTING))
+    design = Design(panel, series, samples=trains, held_out=validates)
+    longest = [_with_most_trees(regressor, regressors) for regressor in regressors]
+    fitted = list(dict.fromkeys(longest))
+    with design.cached(samples, fitted):
+        pairs = list(product(fitted, samples))
+        errors = dict(zip(pairs, map_together(spark, lambda pair: _errors_by_trees(design, *pair), pairs)))
 
     training, testing = _sides(panel, splits)
     means = training.groupBy(slice_id).agg(F.avg(actual).alias("_mean"))
-    sample = (F.array_position(F.lit([split.slice_id for split in splits]), slice_id) - 1).cast("int")
-    predicted = design.predict(testing, sample, models).join(means, "slice_id", "left")
-    errors = (error_metrics(actual, F.col(name), "rmse")[0] for name in ("_mean", *models))
-    found = {row[0]: row[1:] for row in predicted.groupBy(slice_id).agg(F.count(actual), *errors).collect()}
-
-    scores = []
-    for sample_no, split in enumerate(splits):
-        n_valid, baseline, *rmses = found.get(split.slice_id, (0, None, *(None for _ in models)))
-        scores.append([(split.slice_id, design.training_rows[sample_no], n_valid, baseline, rmse) for rmse in rmses])
-    return small_table(spark, _with_choice(list(zip(*scores))), TUNING_SCHEMA)
+    baselines = testing.join(means, "slice_id").groupBy(slice_id).agg(*error_metrics(actual, F.col("_mean"), "rmse"))
+    baselines = dict(baselines.collect())
+
+    def score(setting: int, sample: int) -> tuple:
+        regressor, number = regressors[setting], splits[sample].slice_id
+        rmse = errors[longest[setting], sample][: regressor.getMaxIter() if _boosts(regressor) else None][-1]
+        return number, design.training_rows[sample], design.held_out_rows[sample], baselines.get(number), rmse
+
+    scores = [[score(setting, sample) for sample in samples] for setting in range(len(regressors))]
+    return small_table(spark, _with_choice(scores), TUNING_SCHEMA)
+
+
+def _boosts(regressor: Estimator) -> bool:
+    return isinstance(regressor, GBTRegressor)
+
+
+def _with_most_trees(regressor: Estimator, offered: Sequence[Estimator]) -> Estimator:
+    def apart_from_trees(each: Estimator) -> dict:
+        return {param.name: value for param, value in each.extractParamMap().items() if param.name != "maxIter"}
+
+    alike = (each for each in filter(_boosts, offered) if apart_from_trees(each) == apart_from_trees(regressor))
+    return max(alike, key=GBTRegressor.getMaxIter, default=regressor)
+
+
+def _errors_by_trees(design: Design, regressor: Estimator, sample: int) -> list[float | None]:
+    """The RMSE on a sample's held-out rows after each boosted tree, or the only one of any other regressor."""
+    model = design.train(regressor, sample)
+    if not (_boosts(regressor) and model.regressor and design.held_out_rows[sample]):
+        scored = design.score(model, sample)
+        return list(scored.agg(*error_metrics(F.col("actual"), F.col("prediction"), "rmse")).first())
+    # The trees predict multiples of the weight, so squared weights give errors in the series' own units.
+    rows = design.matrix(sample).where(HELD_OUT).withColumn("_weight", F.col("_weight") ** 2)
+    (weight,) = rows.agg(F.avg("_weight")).first()
+    return [math.sqrt(loss * weight) for loss in model.regressor.evaluateEachIteration(rows, "squared")]
 
 
 def _keyed_by(estimator: Estimator, key: str) -> Estimator:

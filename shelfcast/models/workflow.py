@@ -5,8 +5,10 @@ from __future__ import annotations
 import logging
 import math
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import product, zip_longest
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler, VectorSlicer
@@ -17,6 +19,7 @@ from shelfcast.concurrency import map_together
 from shelfcast.features.encoders import BASELINE, LevelEncoder, SeriesEncoder
 from shelfcast.features.stage import Stage
 from shelfcast.features.steps import TimeSignature, calendar_steps, column_roles
+from shelfcast.models.forests import as_groves, fit_in_groves
 from shelfcast.operators.columns import named, stack
 from shelfcast.series import Series
 from shelfcast.sources.folders import materialize
@@ -25,11 +28,12 @@ log = logging.getLogger(__name__)
 
 Steps = Sequence[Estimator | Transformer]
 
-SAMPLE = "_sample"
+SAMPLE, HELD_OUT, ORDER = "_sample", "_held_out", "_order"
 COLUMNS = {"featuresCol": "features", "labelCol": "_label", "weightCol": "_weight", "predictionCol": "_multiple"}
 
-# A matrix is spread over the cluster's cores, and further if a task would hold more rows than this.
-ROWS_PER_TASK = 500_000
+# A task holds at most this many rows of a matrix. Trees take many short passes, so more tasks pay only as the rows
+# grow: below that bound, the fits that run side by side share a few tasks, or one per so much of the rows' square root.
+ROWS_PER_TASK, FEW_TASKS, ROOT_ROWS_PER_TASK = 250_000, 4, 40
 
 
 @dataclass(eq=False)
@@ -71,8 +75,9 @@ Fits = Mapping[str, Sequence[WorkflowModel]]
 class Design:
     """A panel as a training matrix, for any number of regressors and for each of several ``samples`` of its rows.
 
-    A sample is a condition on the rows, such as a fold, and its matrix has one row for each of them. The series'
-    encoding and any step that learns see only their own sample. All matrices are written in one pass.
+    A sample is a condition on the rows, such as a fold, and its matrix has one row for each of them. ``held_out`` may
+    name, sample by sample, further rows to score on. The series' encoding and any step that learns see only their own
+    sample. All samples are encoded and written in one pass, and the steps widen the rows only once they are laid out.
     """
 
     def __init__(
@@ -82,76 +87,96 @@ class Design:
         steps: Steps | None = None,
         predictors: Sequence[str] | None = None,
         samples: Sequence[Column] | None = None,
+        held_out: Sequence[Column] = (),
     ) -> None:
-        self.series, samples = series, samples or [F.lit(True)]
-        self._samples = range(len(samples))
+        self.series, self.spark, samples = series, panel.sparkSession, samples or [F.lit(True)]
+        self._samples, self._cached = range(len(samples)), {}
         panel = panel.where(F.col(series.value).isNotNull())
         steps = list(default_steps(panel, series) if steps is None else steps)
         self._learned = any(isinstance(step, Estimator) for step in steps)
         if self._learned:
-            pipelines = map_together(panel.sparkSession, Pipeline(stages=steps).fit, map(panel.where, samples))
+            pipelines = map_together(self.spark, Pipeline(stages=steps).fit, map(panel.where, samples))
             self._steps = [pipeline.stages for pipeline in pipelines]
         else:
             self._steps = [steps] * len(samples)
 
-        memberships = (F.when(sample, number).otherwise(-1) for number, sample in enumerate(samples))
-        rows = panel.withColumn(SAMPLE, F.array_remove(F.array(*memberships), -1))
-        self._encoder = SeriesEncoder(series, SAMPLE).fit(rows)
-        self._predictors, matrices = {}, []
-        for numbers, featured in self._featured(rows):
-            roles = column_roles(featured.drop(SAMPLE, BASELINE), series, predictors)
-            names = [name for name, role in roles.items() if role == "predictor"]
-            self._predictors |= dict.fromkeys(numbers, names)
-            order = F.xxhash64(*series.point).alias("_order")
-            matrices.append(_assemble(featured, names).select(SAMPLE, "features", order, *self._targets))
-        self._matrices = materialize(stack(matrices).sortWithinPartitions(SAMPLE), "matrices")
-        self.training_rows = Counter(dict(self._matrices.groupBy(SAMPLE).count().collect()))
-
-    def matrix(self, sample: int) -> DataFrame:
-        """A sample's rows in a layout that follows from them and the number of cores, so seeded fits repeat."""
-        # The samples train side by side and share the cores.
-        cores = self._matrices.sparkSession.sparkContext.defaultParallelism / len(self._samples)
-        tasks = math.ceil(max(cores, self.training_rows[sample] / ROWS_PER_TASK, 2))
-        spread = self._matrices.where(F.col(SAMPLE) == sample).repartition(tasks, "_order")
-        return spread.sortWithinPartitions("_order").select("features", "_label", "_weight")
-
-    def matrix_of(self, rows: DataFrame, sample: int) -> DataFrame:
-        """Other rows, such as held-out ones, as a matrix with what was learned from a sample."""
-        featured = PipelineModel(self._fitted_steps(sample)).transform(rows.where(F.isnotnull(self.series.value)))
-        return _assemble(featured, self._predictors[sample]).select("features", *self._targets)
-
-    def predictors(self, sample: int) -> list[str]:
-        """The columns that make up a sample's features."""
-        return self._predictors[sample]
-
-    def narrowed(self, matrix: DataFrame, sample: int, predictors: Sequence[str]) -> DataFrame:
-        """A matrix with only some of a sample's predictors, each of which is a single number."""
-        places = [self._predictors[sample].index(name) for name in predictors]
-        slicer = VectorSlicer(inputCol="_all", outputCol="features", indices=places)
-        return slicer.transform(matrix.withColumnRenamed("features", "_all")).drop("_all")
+        trains = _memberships(samples)
+        takes_part = _memberships([own | other for own, other in zip_longest(samples, held_out, fillvalue=False)])
+        self._encoder = SeriesEncoder(series, SAMPLE).fit(panel.withColumn(SAMPLE, trains))
+        encoded = self._encoder.transform(series.spread(panel).withColumn(SAMPLE, takes_part))
+        marks = {HELD_OUT: ~F.array_contains(trains, F.col(SAMPLE)), ORDER: F.xxhash64(*series.point)}
+        self._rows = materialize(encoded.withColumns(marks).sortWithinPartitions(SAMPLE), "samples")
+        counts = self._rows.groupBy(SAMPLE).agg(F.count_if(~F.col(HELD_OUT)), F.count_if(HELD_OUT)).collect()
+        self.training_rows, self.held_out_rows = (Counter({row[0]: row[side] for row in counts}) for side in (1, 2))
+
+        self.predictors = {}
+        for numbers, featured in self._featured(self._rows):
+            roles = column_roles(featured.drop(SAMPLE, HELD_OUT, ORDER, BASELINE), series, predictors)
+            self.predictors |= dict.fromkeys(numbers, [name for name, role in roles.items() if role == "predictor"])
+
+    def matrix(self, sample: int, fits: int = 1) -> DataFrame:
+        """A sample's rows, held-out ones too, for that many ``fits`` side by side.
+
+        The layout follows from the rows and not from the cluster, so a seeded fit repeats on any.
+        """
+        if sample in self._cached:
+            return self._cached[sample]
+        size, steps = self.training_rows[sample], PipelineModel(self._steps[sample])
+        tasks = math.ceil(max(size / ROWS_PER_TASK, max(math.sqrt(size) / ROOT_ROWS_PER_TASK, FEW_TASKS) / fits, 2))
+
+        def laid_out(rows: DataFrame) -> DataFrame:
+            return rows.repartition(tasks, ORDER).sortWithinPartitions(ORDER)
+
+        rows = self._rows.where(F.col(SAMPLE) == sample)
+        # A step that has learned something may join it in, which would undo the layout.
+        rows = laid_out(steps.transform(rows)) if self._learned else steps.transform(laid_out(rows))
+        targets = {"_label": F.col(self.series.value) / F.col(BASELINE), "_weight": F.col(BASELINE)}
+        return _assemble(rows, self.predictors[sample]).select("features", HELD_OUT, *named(targets))
+
+    @contextmanager
+    def cached(self, samples: Sequence[int], regressors: Sequence[Estimator]) -> Iterator[None]:
+        """Have the matrices of some samples ready, for as long as those regressors are trained and scored on them."""
+        fits = len(samples) * sum(len(as_groves(regressor)) for regressor in regressors)
+
+        def load(sample: int) -> None:
+            self._cached[sample] = self.matrix(sample, fits).persist()
+            self._cached[sample].count()
+
+        try:
+            map_together(self.spark, load, samples)
+            yield
+        finally:
+            for sample in self._cached.keys() & samples:
+                self._cached.pop(sample).unpersist()
 
-    def train(
-        self, regressor: Estimator, matrix: DataFrame, sample: int, predictors: Sequence[str] | None = None
-    ) -> WorkflowModel:
-        """Fit a regressor on a sample's matrix, whole or ``narrowed``. A row weighs as much as its baseline."""
-        fitted = None
+    def train(self, regressor: Estimator, sample: int, predictors: Sequence[str] | None = None) -> WorkflowModel:
+        """Fit a regressor on a sample, or on some of its numeric ``predictors``. A row weighs as much as its baseline.
+
+        Only a regressor that names ``HELD_OUT`` as its ``validationIndicatorCol`` sees the held-out rows.
+        """
+        matrix, fitted = self._narrowed(sample, predictors), None
+        if not (regressor.hasParam("validationIndicatorCol") and regressor.isSet("validationIndicatorCol")):
+            matrix = matrix.where(~F.col(HELD_OUT))
         if self.training_rows[sample]:
             params = {regressor.getParam(name): column for name, column in COLUMNS.items() if regressor.hasParam(name)}
-            fitted = regressor.fit(matrix, params)
+            fitted = fit_in_groves(regressor.copy(params), matrix)
         else:
             log.warning("no training rows; the model will predict zero")
-        return WorkflowModel(self.series, self._fitted_steps(sample), predictors or self._predictors[sample], fitted)
-
-    def fit(self, regressors: Sequence[Estimator]) -> list[list[WorkflowModel]]:
-        """Train every regressor on every sample side by side."""
-        matrices = {sample: self.matrix(sample).persist() for sample in self._samples}
-        try:
-            jobs = [(regressor, matrix, sample) for regressor in regressors for sample, matrix in matrices.items()]
-            models = iter(map_together(self._matrices.sparkSession, lambda job: self.train(*job), jobs))
-            return [[next(models) for _ in matrices] for _ in regressors]
-        finally:
-            for matrix in matrices.values():
-                matrix.unpersist()
+        steps = [self._encoder.only(sample), *self._steps[sample]]
+        return WorkflowModel(self.series, steps, predictors or self.predictors[sample], fitted)
+
+    def fit(self, regressors: Sequence[Estimator], samples: Sequence[int] | None = None) -> list[list[WorkflowModel]]:
+        """Train every regressor on every one of the ``samples``, by default all, side by side."""
+        samples = self._samples if samples is None else samples
+        with self.cached(samples, regressors):
+            models = iter(map_together(self.spark, lambda pair: self.train(*pair), product(regressors, samples)))
+        return [[next(models) for _ in samples] for _ in regressors]
+
+    def score(self, model: WorkflowModel, sample: int) -> DataFrame:
+        """The ``actual`` and the ``prediction`` of each held-out row of the sample that a model was trained on."""
+        rows = self._narrowed(sample, model.predictors).where(HELD_OUT)
+        rows = model.regressor.transform(rows) if model.regressor else rows.withColumn("_multiple", F.lit(0.0))
+        return rows.selectExpr("_label * _weight AS actual", "_multiple * _weight AS prediction")
 
     def predict(self, rows: DataFrame, sample: Column, models: Fits) -> DataFrame:
         """Add one column of predictions per name, in one pass.
@@ -159,21 +184,20 @@ class Design:
         ``models`` lists under each name the fits on sample 0, 1 and so on, and ``sample`` picks the one for a row.
         """
         scored = []
-        for numbers, featured in self._featured(_put_aside(rows, F.array(sample))):
+        for numbers, featured in self._featured(self._encoder.transform(_put_aside(rows, F.array(sample)))):
             chosen = {name: {no: fits[no] for no in numbers if no < len(fits)} for name, fits in models.items()}
-            scored.append(_predict(featured, self._predictors[numbers[0]], chosen))
+            scored.append(_predict(featured, self.predictors[numbers[0]], chosen))
         return stack(scored)
 
-    @property
-    def _targets(self) -> list[Column]:
-        return named({"_label": F.col(self.series.value) / F.col(BASELINE), "_weight": F.col(BASELINE)})
-
-    def _fitted_steps(self, sample: int) -> list[Transformer]:
-        return [self._encoder.only(sample), *self._steps[sample]]
+    def _narrowed(self, sample: int, predictors: Sequence[str] | None) -> DataFrame:
+        if predictors is None or predictors == self.predictors[sample]:
+            return self.matrix(sample)
+        places = [self.predictors[sample].index(name) for name in predictors]
+        slicer = VectorSlicer(inputCol="_all", outputCol="features", indices=places)
+        return slicer.transform(self.matrix(sample).withColumnRenamed("features", "_all"))
 
-    def _featured(self, rows: DataFrame) -> list[tuple[Sequence[int], DataFrame]]:
+    def _featured(self, encoded: DataFrame) -> list[tuple[Sequence[int], DataFrame]]:
         """Groups of samples that share their steps, each with its rows after those steps."""
-        encoded = self._encoder.transform(rows)
         if not self._learned:
             return [(self._samples, PipelineModel(self._steps[0]).transform(encoded))]
         own_rows = (encoded.where(F.col(SAMPLE) == number) for number in self._samples)
@@ -188,12 +212,6 @@ def default_steps(panel: DataFrame, series: Series) -> Steps:
     return [LevelEncoder(texts, series.value), *calendar] if texts else calendar
 
 
-def matrix_rmse(model: WorkflowModel, matrix: DataFrame) -> float | None:
-    """A model's error on a matrix of its own predictors, in the units of the series; None without rows."""
-    scored = model.regressor.transform(matrix) if model.regressor else matrix.withColumn("_multiple", F.lit(0.0))
-    return scored.agg(F.sqrt(F.avg(((F.col("_label") - F.col("_multiple")) * F.col("_weight")) ** 2))).first()[0]
-
-
 def predict_all(rows: DataFrame, models: Mapping[str, WorkflowModel]) -> DataFrame:
     """Add one column of predictions per named model. All come from one sample of a ``Design`` and share features."""
     shared = next(iter(models.values()))
@@ -201,6 +219,11 @@ def predict_all(rows: DataFrame, models: Mapping[str, WorkflowModel]) -> DataFra
     return _predict(featured, shared.predictors, {name: {0: model} for name, model in models.items()})
 
 
+def _memberships(samples: Sequence[Column]) -> Column:
+    """The numbers of the samples that a row belongs to."""
+    return F.array_remove(F.array(*(F.when(own, number).otherwise(-1) for number, own in enumerate(samples))), -1)
+
+
 def _put_aside(rows: DataFrame, sample: Column) -> DataFrame:
     """Keep the rows' own columns in a struct, because feature steps may replace or drop columns of the same name."""
     return rows.withColumns({"_row": F.struct(*rows.columns), SAMPLE: sample})

@@ -47,7 +47,12 @@ class ForecastStudy:
         self.search = automl.search(split.training(panel))
         winner = self.search.winner
         log.info("%s won with a cross-validated RMSE of %s", winner.candidate.name, winner.metrics.rmse)
-        self.models = ModelTable(self.series, [Entry(winner.candidate.name, winner.workflow, winner.model)])
+
+    @cached_property
+    def models(self) -> ModelTable:
+        """The winner as fitted on the training rows."""
+        winner = self.search.winner
+        return ModelTable(self.series, [Entry(winner.candidate.name, winner.workflow, winner.model)])
 
     def leaderboard(self) -> DataFrame:
         """``leaderboard``: the candidates, best first."""
@@ -88,17 +93,16 @@ class ForecastStudy:
         """
 
         def report() -> None:
-            self.leaderboard()
-            self.holdout_forecast()
             self.accuracy_report()
-            self.error_trend(labels)
+            run_together(self.outputs.spark, self.holdout_forecast, partial(self.error_trend, labels))
 
         def refit() -> ModelTable:
-            refitted = self.models.refit(self.panel)
+            winner = self.search.winner
+            refitted = ModelTable.fit(self.panel, self.series, {winner.candidate.name: winner.workflow})
             self.outputs.model("model", refitted.entries[0].model)
             return refitted
 
-        _, refitted = run_together(self.outputs.spark, report, refit)
+        *_, refitted = run_together(self.outputs.spark, self.leaderboard, report, refit)
         future = future_frame(self.panel, self.series, horizon, "1 day").drop("step_no")
         bounded = replace(refitted, calibration=self._calibrated.calibration)
         return self.outputs.table("forecast", bounded.forecast(future, self.panel))
@@ -190,12 +194,16 @@ def automl_time_budget(
     max_seconds: float = 5.0,
     max_seconds_per_model: float = 3.0,
 ) -> DataFrame:
-    """Search under time limits and save the winner; one row per candidate says how it ended, after how long."""
+    """Search under time limits and save the winner; one row per candidate says how it ended, after how long.
+
+    The limits start once the features are ready; ``preparation_seconds`` says how long that took.
+    """
     study = _study(spark, data_dir, output, max_seconds=max_seconds, max_seconds_per_model=max_seconds_per_model)
     study.save_winner()
     rows = [(name, status, study.search.seconds.get(name)) for name, status in study.search.outcomes.items()]
     outcomes = small_table(spark, rows, "model_desc string, status string, seconds double")
-    return outcomes.join(study.leaderboard(), "model_desc", "left").withColumn("chosen", F.col("rank").eqNullSafe(1))
+    summary = {"chosen": F.col("rank").eqNullSafe(1), "preparation_seconds": F.lit(study.search.preparation_seconds)}
+    return outcomes.join(study.leaderboard(), "model_desc", "left").withColumns(summary)
 
 
 def stacked_search_run(
@@ -241,7 +249,7 @@ def tuned_search_run(
     outputs, series, panel = Outputs(spark, output), WAREHOUSE_DEMAND, load_stored_panel(spark, data_dir)
     search, split = SuccessiveHalving(series, candidates, first_budget), time_split(panel, series.time, holdout)
     (inner,) = rolling_origins(panel, series.time, search.validation, slices=1, reserve=holdout)
-    race = search.race(inner.training(panel), inner.testing(panel))
+    race = search.race(panel, inner)
     winner, training, testing = {race.best.entrant.family: race.winner}, split.training(panel), split.testing(panel)
 
     tested, refitted, (mean,) = run_together(

@@ -18,7 +18,7 @@ from shelfcast.models.blending import BlendMoments, non_negative_solution
 from shelfcast.models.linear import FixedEffects
 from shelfcast.models.regressors import boosted_trees, linear, random_forest
 from shelfcast.models.table import ModelTable, predictions_of, with_legend
-from shelfcast.models.validation import backtest, backtest_baselines, backtest_per_series
+from shelfcast.models.validation import backtest, backtest_baselines, backtest_per_series, tune
 from shelfcast.models.workflow import Design, Workflow
 from shelfcast.operators.intervals import quantile_half_widths
 from shelfcast.operators.splits import hashed_fold, rolling_origins
@@ -59,10 +59,38 @@ def test_trees_tell_a_peaked_series_from_a_flat_one_and_beat_the_encoder_alone(s
     assert rmse(result.y, result.prediction) < 0.25 * rmse(result.y, result.series_baseline)
 
 
-def test_every_training_row_is_a_row_of_the_matrix_and_all_cores_share_them(spark, planted):
+def test_every_training_row_is_a_row_of_the_matrix_and_tasks_grow_with_them(planted, monkeypatch):
+    monkeypatch.setattr("shelfcast.models.workflow.ROWS_PER_TASK", 500)
     matrix = Design(planted[0], SERIES).matrix(0)
     sizes = [n for _, n in matrix.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 4 * 730 and len(sizes) == spark.sparkContext.defaultParallelism
+    assert sum(sizes) == 4 * 730 and len(sizes) == 6
+
+
+def test_a_large_forest_is_the_mean_of_bounded_groves_that_differ(planted, monkeypatch):
+    monkeypatch.setattr("shelfcast.models.forests.TREES_PER_GROVE", 3)
+    design = Design(planted[0], SERIES)
+    ((model,),) = design.fit([random_forest(trees=7)])
+    groves, row = model.regressor.groves, model.regressor.transform(design.matrix(0)).first()
+    votes = [tree.predict(row.features) for grove in groves for tree in grove.trees]
+    assert [grove.getNumTrees for grove in groves] == [2, 2, 3] and len(set(votes)) == 7
+    assert row["_multiple"] == pytest.approx(np.mean(votes))
+
+
+def test_a_search_scores_its_folds_as_predicted_and_fits_only_the_winner_on_all_rows(planted, monkeypatch):
+    train, samples = Design.train, []
+    monkeypatch.setattr(Design, "train", lambda *given: samples.append(given[2]) or train(*given))
+    search = AutoML(SERIES, max_models=2, folds=2).search(planted[0])
+    assert search.winner.model is search.winner.model and sorted(samples) == [0, 0, 1, 1, 2]
+    scored = to_pandas(search.out_of_fold)
+    for trial in search.trials:
+        assert trial.metrics.rmse == pytest.approx(rmse(scored.y, scored[trial.candidate.name]))
+
+
+def test_the_first_trees_of_a_longer_fit_score_as_a_fit_of_their_own(planted):
+    frame, splits = planted[0], rolling_origins(planted[0], "date", "2 months", slices=1)
+    found = dict(rows(tune(frame, SERIES, [boosted_trees(2), boosted_trees(4), linear()], splits), "setting", "rmse"))
+    alone = to_pandas(backtest(Workflow(SERIES, boosted_trees(2)), frame, splits))
+    assert found[0] == pytest.approx(rmse(alone.y, alone.prediction)) and len(set(found.values())) == 3
 
 
 @pytest.mark.parametrize("steps, regressor", [([DummyEncoder(["offer"])], lambda: linear(0.0)), (None, boosted_trees)])
@@ -132,6 +160,10 @@ def test_time_limits_stop_candidates_but_leave_a_winner(spark, planted):
     assert search.outcomes == {"quick": "finished", "slow": "stopped", "next": "stopped"}
     assert search.seconds.keys() == search.outcomes.keys() and search.seconds["slow"] >= 1
 
+    search = AutoML(SERIES, folds=2, candidates=candidates, max_seconds=0.2, side_by_side=2).search(planted[0])
+    assert search.outcomes == {"quick": "finished", "slow": "stopped", "next": "not_started"}
+    assert search.preparation_seconds > 0.2
+
     search = AutoML(SERIES, folds=2, candidates=candidates, max_seconds=0).search(planted[0])
     assert search.outcomes == {"quick": "finished", "slow": "not_started", "next": "not_started"}
     assert search.winner.model.transform(planted[1]).where("prediction is null").isEmpty()

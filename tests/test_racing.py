@@ -7,10 +7,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import map_together
 from shelfcast.features.steps import calendar_steps
+from shelfcast.models.forests import fit_in_groves
 from shelfcast.models.racing import Entrant, Standing, SuccessiveHalving, Track
 from shelfcast.models.regressors import boosted_trees, linear, random_forest
-from shelfcast.models.workflow import Design, WorkflowModel
+from shelfcast.models.workflow import WorkflowModel
+from shelfcast.operators.splits import Split
 from shelfcast.plans import model_search
 from tests.learning import assert_learned, sides
 from tests.support import SERIES, day, panel, rmse, rows, to_pandas
@@ -18,21 +21,21 @@ from tests.support import SERIES, day, panel, rmse, rows, to_pandas
 KNOWN = 500
 
 
-def fitting_and_validation(frame):
-    return frame.where(F.col("date") < day(KNOWN)), frame.where(F.col("date") >= day(KNOWN))
+def split() -> Split:
+    return Split("date", F.lit(day(KNOWN - 1)))
 
 
 @pytest.fixture
 def fits(monkeypatch):
     """Every fit's model and number of rows."""
-    train, made = Design.train, []
+    made = []
 
-    def recording(design, regressor, matrix, *rest):
-        model = train(design, regressor, matrix, *rest)
-        made.append((model.regressor, matrix.count()))
+    def recording(regressor, matrix):
+        model = fit_in_groves(regressor, matrix)
+        made.append((model, matrix.count()))
         return model
 
-    monkeypatch.setattr(Design, "train", recording)
+    monkeypatch.setattr("shelfcast.models.workflow.fit_in_groves", recording)
     return made
 
 
@@ -46,14 +49,15 @@ def test_picks_the_winner_of_the_full_grid_with_under_half_the_trees_and_all_row
     stumps = [Entrant("RF", random_forest(depth=depth, min_rows=999), n) for depth in (1, 2, 3) for n in (0, 1, 2)]
     entrants = [*forests, *stumps, Entrant("RF", random_forest(depth=8, min_rows=2), 2)]
 
-    race = SuccessiveHalving(SERIES, entrants, first_budget=2, steps=[]).race(*fitting_and_validation(frame))
+    race = SuccessiveHalving(SERIES, entrants, first_budget=2, steps=[]).race(frame, split())
     raced, full_budget = sum(model.getNumTrees for model, _ in fits), race.best.budget
     assert [len(standings) for standings in race.rounds] == [19, 10, 5, 3, 2] and full_budget == 32
     assert len(fits) == 39 and {n for _, n in fits} == {race.n_fit} == {5 * KNOWN} and race.n_valid == 5 * 200
 
-    track = Track(*fitting_and_validation(frame), SERIES, [], 2)
-    with track:
-        grid = [track.run(Standing(0, each, track.features[: each.n_features], full_budget)) for each in entrants]
+    track = Track(frame, split(), SERIES, [], 2)
+    with track.design.cached([0], [each.regressor for each in entrants]):
+        settings = [Standing(0, each, track.features[: each.n_features], full_budget) for each in entrants]
+        grid = map_together(spark, track.run, settings)
     assert race.best.entrant is min(grid, key=lambda standing: standing.rmse).entrant
     assert raced < 0.5 * sum(standing.n_trees for standing in grid)
 
@@ -62,7 +66,7 @@ def test_boosting_on_noise_stops_early_and_settled_entrants_are_not_trained_agai
     frame = panel(spark, {"a": np.random.default_rng(1).normal(100, 10, 700)})
     entrants = [Entrant("GBM", boosted_trees(depth=depth, step=0.5), 8) for depth in (3, 4)]
     entrants += [Entrant("GLM", linear(), 1)]
-    race = SuccessiveHalving(SERIES, entrants, 20, steps=calendar_steps(SERIES)).race(*fitting_and_validation(frame))
+    race = SuccessiveHalving(SERIES, entrants, 20, steps=calendar_steps(SERIES)).race(frame, split())
     assert len(race.rounds) == 2 and len(fits) == 3 and max(each.n_trees for each in race.rounds[0]) < 10
 
 
