@@ -14,15 +14,13 @@ from pyspark.sql import functions as F
 from shelfcast.llm.expressions import first_per_group, floor_ratio, record
 from shelfcast.llm.hash_filter import HashFilter
 from shelfcast.llm.language import UNDETERMINED
-from shelfcast.llm.words import Flat, Words, hashes_of, is_one_of, map_languages
+from shelfcast.llm.words import Flat, Words, is_one_of, map_languages, mixed
 from shelfcast.operators.columns import named, stack
 from shelfcast.operators.joins import salted_join
 from shelfcast.sources.folders import materialize
 
 PIECE_ENDS, BLANKS = b".,;:!?\n\v\f\r", b" \t"
 BLOCK_BYTES = 4 << 20
-# An odd multiplier that mixes the hashes of a window's words.
-WORD_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -84,12 +82,13 @@ class CollocationMiner:
         return ranked.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
 
     def dictionary(self, documents: DataFrame) -> DataFrame:
-        """The distinct chunks: ``lang``, ``text``, how many leading words it has ``owned``, and its ``frequency``."""
+        """The distinct chunks by ``lang`` and ``text``: ``frequency``, ``words`` and how many are ``owned``."""
         language = F.coalesce(F.col(self.language).cast("string"), F.lit(UNDETERMINED))
         rows = documents.select(*named({"lang": language, "text": F.col(self.text)}))
         kernel = partial(parse, window=self.max_words - 1, spacing=self.trigger_spacing)
         chunks = map_languages(rows, kernel, "text binary, owned long, frequency long", BLOCK_BYTES)
-        return chunks.groupBy("lang", "text", "owned").agg(F.sum("frequency").alias("frequency"))
+        chunks = chunks.groupBy("lang", "text", "owned").agg(F.sum("frequency").alias("frequency"))
+        return chunks.withColumn("words", F.regexp_count(F.col("text").cast("string"), F.lit(" ")) + 1)
 
     def frequent_phrases(self, dictionary: DataFrame) -> DataFrame:
         """Every ``phrase`` of a dictionary that reaches ``min_count``, single words too, with ``words`` and ``count``.
@@ -100,7 +99,8 @@ class CollocationMiner:
         found, shorter = [], None
         for words in range(1, self.max_words + 1):
             kernel = partial(count_phrases, size=words, shorter=shorter)
-            counts = map_languages(dictionary, kernel, "text binary, count long", BLOCK_BYTES)
+            chunks = dictionary.where(F.col("words") >= words).drop("words")
+            counts = map_languages(chunks, kernel, "text binary, count long", BLOCK_BYTES)
             counts = counts.groupBy("lang", "text").agg(F.sum("count").alias("count"))
             frequent = materialize(counts.where(F.col("count") >= self.min_count), "frequent-phrases")
             found.append(frequent.withColumn("words", F.lit(words)))
@@ -115,12 +115,12 @@ def parse(lang: str, documents: pa.Table, window: int, spacing: int) -> dict[str
     """The distinct chunks of some texts. A chunk runs from its cut through the window at the next one."""
     texts = Flat.of(documents["text"])
     words = Words.of(texts, PIECE_ENDS + BLANKS)
-    is_cut = np.zeros(len(words.codes) + 1, bool)
+    is_cut = np.zeros(len(words.starts) + 1, bool)
     is_cut[words.before(texts.offsets)] = is_cut[words.before(np.flatnonzero(is_one_of(texts.data, PIECE_ENDS)))] = True
     pieces = np.flatnonzero(is_cut)
     piece_ends = np.repeat(pieces[1:], np.diff(pieces))
 
-    triggers = np.flatnonzero((_window_hashes(words, lang, window) >> 32) % spacing == 0)
+    triggers = np.flatnonzero(_window_hashes(words, lang, window) % spacing == 0)
     is_cut[triggers[triggers + window < piece_ends[triggers]]] = True
     cuts = np.flatnonzero(is_cut)
     firsts, ends = cuts[:-1], np.minimum(cuts[1:] + window, piece_ends[cuts[:-1]])
@@ -140,10 +140,10 @@ def count_phrases(lang: str, chunks: pa.Table, size: int, shorter: HashFilter |
     if shorter:
         frequent = shorter.holds(_window_hashes(words, lang, size - 1))
         firsts = firsts[frequent[firsts] & frequent[firsts + 1]]
-    weights = chunks["frequency"].take(chunk[firsts])
-    phrases = pa.table({"text": words.joined(firsts, np.full(len(firsts), size)), "count": weights})
-    phrases = phrases.group_by("text", use_threads=False).aggregate([("count", "sum")])
-    return {"text": phrases["text"], "count": phrases["count_sum"]}
+    phrases = words.joined(firsts, np.full(len(firsts), size)).dictionary_encode()
+    counts = np.zeros(len(phrases.dictionary), np.int64)
+    np.add.at(counts, phrases.indices.to_numpy(), chunks["frequency"].to_numpy()[chunk[firsts]])
+    return {"text": phrases.dictionary, "count": counts}
 
 
 def _phrase_hashes(lang: str, phrases: pa.Table, size: int) -> dict[str, object]:
@@ -152,9 +152,9 @@ def _phrase_hashes(lang: str, phrases: pa.Table, size: int) -> dict[str, object]
 
 def _window_hashes(words: Words, lang: str, size: int) -> np.ndarray:
     """The hash of the ``size`` words from each word that has as many left."""
-    hashes = singles = hashes_of(words.distinct, zlib.crc32(lang.encode()))[words.codes]
+    hashes = singles = words.rough_hashes(zlib.crc32(lang.encode()))
     for skipped in range(1, size):
-        hashes = (hashes[:-1] ^ hashes[:-1] >> 32) * WORD_MIX + singles[skipped:]
+        hashes = mixed(hashes[:-1]) + singles[skipped:]
     return hashes
 
 

@@ -60,8 +60,9 @@ def frequent_terms(local: DataFrame, min_documents: int) -> DataFrame:
 def _terms_of(lang: str, documents: pa.Table) -> dict[str, object]:
     texts = Flat.of(documents["text"])
     words = Words.of(texts, SEPARATORS)
-    order = pc.array_sort_indices(words.distinct).to_numpy()
-    terms, term = words.distinct.take(order), np.argsort(order)[words.codes]
+    distinct = words.take(np.arange(len(words.starts))).dictionary_encode()
+    order = pc.array_sort_indices(distinct.dictionary).to_numpy()
+    terms, term = distinct.dictionary.take(order), np.argsort(order)[distinct.indices.to_numpy()]
     document = np.repeat(np.arange(len(documents)), np.diff(words.before(texts.offsets)))
 
     sources = documents["source"].combine_chunks().dictionary_encode()

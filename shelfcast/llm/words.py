@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 
 from shelfcast.session import ship_code_with_tasks
 
-LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+# An odd multiplier that carries a hash's low bits into its high ones.
+BIT_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 Texts = pa.Array | pa.ChunkedArray
 LanguageKernel = Callable[[str, pa.Table], Mapping[str, object]]
@@ -53,35 +54,54 @@ class Flat(NamedTuple):
 
 
 class Words(NamedTuple):
-    """The words of some texts in order: word ``i`` is ``distinct[codes[i]]`` and began at byte ``starts[i]``."""
+    """The words of some texts in order: word ``i`` is ``data[starts[i]:ends[i]]``."""
 
-    distinct: pa.Array
-    codes: np.ndarray
+    data: np.ndarray
     starts: np.ndarray
+    ends: np.ndarray
 
     @classmethod
     def of(cls, texts: Flat, separators: bytes) -> Words:
         """The runs between ``separators``, with A to Z in lower case."""
         inside = ~is_one_of(texts.data, separators)
-        begins, letters = texts.run_starts(inside), LOWER_CASE[texts.data[inside]]
-        words = Flat(letters, np.append(np.flatnonzero(begins[inside]), len(letters))).texts().dictionary_encode()
-        return cls(words.dictionary, words.indices.to_numpy(), np.flatnonzero(begins))
+        begins = texts.run_starts(inside)
+        closes = inside & np.roll(begins | ~inside, -1)
+        padded = np.frombuffer(texts.data.tobytes().lower() + bytes(8), np.uint8)
+        return cls(padded, np.flatnonzero(begins), np.flatnonzero(closes) + 1)
 
     def before(self, offsets: np.ndarray) -> np.ndarray:
         """How many words begin before each byte offset."""
         return np.searchsorted(self.starts, offsets)
 
+    def take(self, places: np.ndarray) -> pa.Array:
+        """The words at some places, as a binary array."""
+        with_gaps = Flat(self.data, np.append(np.column_stack([self.starts, self.ends]), len(self.data)))
+        return with_gaps.texts().take(2 * places)
+
     def joined(self, firsts: np.ndarray, lengths: np.ndarray) -> pa.Array:
         """For each of the ``firsts``, that many words from it with single spaces between them."""
         bounds = bounds_of(lengths)
         places = np.arange(bounds[-1]) + np.repeat(firsts - bounds[:-1], lengths)
-        phrases = pa.LargeListArray.from_arrays(bounds, self.distinct.take(self.codes[places]))
+        phrases = pa.LargeListArray.from_arrays(bounds, self.take(places))
         return pc.binary_join(phrases, pa.scalar(b" ", pa.large_binary()))
 
+    def rough_hashes(self, seed: int) -> np.ndarray:
+        """A hash of each word's length and its first and last eight bytes, for uses that a collision only slows."""
+        eights, lengths = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1), self.ends - self.starts
+        unused = (8 * np.maximum(8 - lengths, 0)).astype(np.uint64)
+        head, tail = eights[self.starts] << unused, eights[np.maximum(self.ends - 8, self.starts)] << unused
+        return mixed(mixed(head + np.uint64(seed)) + tail + lengths.astype(np.uint64))
+
+
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """Let all bits of each hash depend on all others."""
+    hashes = (hashes ^ hashes >> 32) * BIT_MIX
+    return hashes ^ hashes >> 32
+
 
 def is_one_of(data: np.ndarray, members: bytes) -> np.ndarray:
     """Whether each byte is among the ``members``."""
-    return np.isin(np.arange(256), list(members))[data]
+    return np.frombuffer(data.tobytes().translate(bytes(code in members for code in range(256))), bool)
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -89,23 +109,21 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def hashes_of(texts: pa.Array, seed: int = 0) -> np.ndarray:
+def hashes_of(texts: pa.Array) -> np.ndarray:
     """A 64-bit hash of each value of a binary array, the same in every task."""
-    values = texts.to_numpy(zero_copy_only=False)
-    return np.fromiter((xxhash.xxh3_64_intdigest(value, seed) for value in values), np.uint64, len(values))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, texts.to_numpy(zero_copy_only=False)), np.uint64, len(texts))
 
 
 def blocks_of(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:
     """Whole rows in order, regrouped so that the ``text`` of each group has about that many bytes."""
     held, size = [], 0
     for batch in batches:
-        start = 0
-        for end, length in enumerate(pc.binary_length(batch["text"]).to_pylist(), start=1):
-            size += (length or 0) + 1
-            if size >= block_bytes:
-                yield pa.Table.from_batches([*held, batch[start:end]])
-                held, size, start = [], 0, end
+        start, totals = 0, bounds_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 1)
+        while (end := np.searchsorted(totals, totals[start] + block_bytes - size)) <= len(batch):
+            yield pa.Table.from_batches([*held, batch[start:end]])
+            held, size, start = [], 0, end
         held.append(batch[start:])
+        size += totals[-1] - totals[start]
     if size:
         yield pa.Table.from_batches(held)
 
@@ -121,9 +139,9 @@ def map_languages(rows: DataFrame, kernel: LanguageKernel, result: str, block_by
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks_of(batches, block_bytes):
-            block = block.sort_by("lang")
-            languages = pc.run_end_encode(block["lang"].combine_chunks())
-            for lang, (start, end) in zip(languages.values, pairwise([0, *languages.run_ends.to_pylist()])):
+            languages = block["lang"].combine_chunks().dictionary_encode()
+            block = block.take(pc.array_sort_indices(languages.indices))
+            for lang, (start, end) in zip(languages.dictionary, pairwise(bounds_of(np.bincount(languages.indices)))):
                 found = pa.table(kernel(lang.as_py(), block[start:end]))
                 yield from found.add_column(0, "lang", pa.repeat(lang, len(found))).cast(arrow_schema).to_batches()
 

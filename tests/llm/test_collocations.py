@@ -37,7 +37,7 @@ def plain_report(documents, miner: CollocationMiner, top: int) -> list[tuple]:
     for lang in sorted(texts):
         f, scored = plain_counts(texts[lang], miner.max_words), []
         n = sum(count for words, count in f.items() if len(words) == 1)
-        candidates = {f" {' '.join(words)} ": words for words, a in f.items() if len(words) > 1 and a >= miner.min_count}
+        candidates = {f" {' '.join(words)} ": words for words, a in f.items() if words[1:] and a >= miner.min_count}
         for phrase, words in candidates.items():
             a, longer = f[words], (each for other, each in candidates.items() if phrase in other != phrase)
             if not any(100 * f[each] >= miner.contained_percent * a for each in longer):
