@@ -154,7 +154,7 @@ def piece_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
         "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return codec.decode(codec.encode(read_corpus_table(spark, data_dir, "documents"))).select("doc_id", *named(digests))
+    return codec.round_trip(read_corpus_table(spark, data_dir, "documents")).select("doc_id", *named(digests))
 
 
 def _in_fold(fold: int, of: int, key: str = "doc_id") -> Column:

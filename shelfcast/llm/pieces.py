@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import pairwise
 from pathlib import Path
@@ -78,6 +78,26 @@ class PieceCodec:
         A null text is empty and gets only the start and end ids that are asked for. Rows with a null or repeated id
         each get their own row. Other columns are ignored, and an empty table gives an empty one.
         """
+        return self._encoded(documents, and_decoded=False)
+
+    def round_trip(self, documents: DataFrame) -> DataFrame:
+        """The same as ``decode(encode(documents))``, with one Python worker per task instead of two."""
+        return self._encoded(documents, and_decoded=True)
+
+    def decode(self, encoded: DataFrame, ids: str = "ids") -> DataFrame:
+        """Add or replace ``decoded``, the text that the column ``ids`` spells. All rows and other columns stay.
+
+        A null array gives null. An id that is null or not in the model counts as the unknown piece.
+        """
+        ship_code_with_tasks()
+
+        @F.arrow_udf("string")
+        def spelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return self._spelled(batches)
+
+        return encoded.withColumn("decoded", spelled(ids))
+
+    def _encoded(self, documents: DataFrame, and_decoded: bool) -> DataFrame:
         ship_code_with_tasks()
         rows = documents.select(F.col(self.id).alias("id"), F.col(self.text).alias("text"))
         id_type, cores = rows.schema["id"].dataType.simpleString(), rows.sparkSession.sparkContext.defaultParallelism
@@ -90,32 +110,26 @@ class PieceCodec:
         blocks = _in_buckets(blocks, "block", min(shards, MAX_BUCKETS)).groupBy("block")
         requests = blocks.applyInArrow(lambda block: table.ask(block), PARCEL)
         replies = requests.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(table.answer, PARCEL)
-        encoded = blocks.cogroup(replies.groupBy("block"))
-        encoded = encoded.applyInArrow(lambda block, own: table.join(block, own), f"id {id_type}, ids array<int>")
-        start, end = (F.lit(ids).cast("array<int>") for ids in self._frame())
-        return encoded.select(F.col("id").alias(self.id), F.concat(start, "ids", end).alias("ids"))
-
-    def decode(self, encoded: DataFrame, ids: str = "ids") -> DataFrame:
-        """Add or replace ``decoded``, the text that the column ``ids`` spells. All rows and other columns stay.
 
-        A null array gives null. An id that is null or not in the model counts as the unknown piece.
-        """
-        ship_code_with_tasks()
-        model = self.model
+        def finish(block: pa.Table, own_replies: pa.Table) -> pa.Table:
+            columns = {self.id: block["id"], "ids": table.join(block["text"], own_replies, *self._frame())}
+            if and_decoded:
+                columns["decoded"] = pa.chunked_array(self._spelled(columns["ids"].chunks))
+            return pa.table(columns)
 
-        @F.arrow_udf("string")
-        def spelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            processor = SentencePieceProcessor(model_proto=model)
-            size, unknown = processor.get_piece_size(), processor.unk_id()
+        result = f"`{self.id}` {id_type}, ids array<int>" + ", decoded string" * and_decoded
+        return blocks.cogroup(replies.groupBy("block")).applyInArrow(finish, result)
 
-            def text_of(row: pa.ListScalar) -> str:
-                values = row.values.to_numpy(zero_copy_only=False)
-                return processor.decode(np.where((values >= 0) & (values < size), values, unknown).astype(int).tolist())
+    def _spelled(self, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+        processor = SentencePieceProcessor(model_proto=self.model)
+        size, unknown = processor.get_piece_size(), processor.unk_id()
 
-            for rows in batches:
-                yield pa.array((text_of(row) if row.is_valid else None for row in rows), pa.string(), size=len(rows))
+        def text_of(row: pa.ListScalar) -> str:
+            values = row.values.to_numpy(zero_copy_only=False)
+            return processor.decode(np.where((values >= 0) & (values < size), values, unknown).astype(int).tolist())
 
-        return encoded.withColumn("decoded", spelled(ids))
+        for rows in batches:
+            yield pa.array((text_of(row) if row.is_valid else None for row in rows), pa.string(), size=len(rows))
 
     def _frame(self) -> tuple[list[int], list[int]]:
         """The ids before and after those of a text."""
@@ -188,15 +202,18 @@ class ChunkTable:
                 content = _packed(ids.values.to_numpy().astype(self.id_type), ids.offsets.to_numpy(), bounds)
                 yield requests.drop_columns("content").append_column("content", content)
 
-    def join(self, block: pa.Table, replies: pa.Table) -> pa.Table:
-        """Each text's ids: those of its chunks in turn, looked up by their position among the replies."""
+    def join(self, texts: Texts, replies: pa.Table, start: list[int], end: list[int]) -> pa.ChunkedArray:
+        """Each text's ids between ``start`` and ``end``: those of its chunks, by their position among the replies."""
         values, offsets, _ = _unpacked(replies.sort_by("shard")["content"], self.id_type)
-        chunks, segmented, encoded = self.chunks_of(block["text"]), _lists(offsets, values), []
-        for first in range(0, len(block), TEXTS_PER_BATCH):
-            bounds = chunks.bounds[first : first + TEXTS_PER_BATCH + 1]
-            ids = segmented.take(chunks.codes[bounds[0] : bounds[-1]])
+        segmented = pa.concat_arrays([_lists(offsets, values), pa.array([start, end], IDS)])
+        chunks, frames = self.chunks_of(texts), np.resize([len(segmented) - 2, len(segmented) - 1], 2 * len(texts))
+        codes = np.insert(chunks.codes, np.repeat(chunks.bounds, 2)[1:-1], frames)
+        text_bounds, encoded = chunks.bounds + 2 * np.arange(len(texts) + 1), []
+        for first in range(0, len(texts), TEXTS_PER_BATCH):
+            bounds = text_bounds[first : first + TEXTS_PER_BATCH + 1]
+            ids = segmented.take(codes[bounds[0] : bounds[-1]])
             encoded.append(_lists(ids.offsets.to_numpy()[bounds - bounds[0]], ids.values))
-        return pa.table({"id": block["id"], "ids": pa.chunked_array(encoded)})
+        return pa.chunked_array(encoded)
 
 
 def _packed(values: np.ndarray, offsets: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -34,11 +34,10 @@ def test_ids_and_texts_equal_the_library(spark, model):
     documents = table(spark, given, DOCUMENTS).withColumns(dict.fromkeys(["ids", "id", "block"], F.lit("x")))
     codec, library = PieceCodec(model, True, True, block_bytes=2000), SentencePieceProcessor(model_proto=model)
     expected = [(doc, library.encode(text or "", add_bos=True, add_eos=True)) for doc, text in given]
-    found = codec.decode(codec.encode(documents)).collect()
+    expected = Counter((doc, tuple(ids), library.decode(ids)) for doc, ids in expected)
+    for found in (codec.decode(codec.encode(documents)), codec.round_trip(documents)):
+        assert Counter((doc, tuple(ids), text) for doc, ids, text in found.collect()) == expected
     assert codec.keeps_words_apart and spark.catalog.listTables() == []
-    assert Counter((doc, tuple(ids), text) for doc, ids, text in found) == Counter(
-        (doc, tuple(ids), library.decode(ids)) for doc, ids in expected
-    )
 
 
 def with_piece(model: bytes, piece: str) -> bytes:
