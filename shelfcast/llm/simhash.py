@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.characters import map_texts
 from shelfcast.llm.components import smallest_in_component
 from shelfcast.llm.expressions import bring_back, keyed_like, record, set_aside
+from shelfcast.llm.hash_filter import HashFilter
 from shelfcast.operators.columns import stack
 from shelfcast.operators.joins import salted_join
 from shelfcast.sources.folders import materialize
@@ -56,13 +57,20 @@ class SimHash:
         """Keep exactly one row of each group, with all its columns: the one with the smallest id, null last.
 
         A tie goes by a hash of the text. Of rows that are equal in id and text, any one stays. The search sees only
-        fingerprints; the rows themselves are shuffled once, which both merges repeats and meets the list of keepers.
+        fingerprints. A filter of bounded size then picks out the rows that may have to go, and only those are shuffled,
+        which both merges repeats and meets the list of keepers.
         """
-        firsts = self._firsts(self._fingerprinted(documents))
-        kept = materialize(firsts.where(F.col("identity") == F.col("smallest")).select("identity"), "kept")
+        prints = self._fingerprinted(documents)
+        kept = self._firsts(prints).where(F.col("identity") == F.col("smallest")).select("identity")
+        kept = materialize(kept, "kept")
+        counts = prints.groupBy("identity").count().join(kept.withColumn("stays", F.lit(1)), "identity", "left")
+        surplus = counts.where(F.col("count") > F.zeroifnull("stays")).select(F.xxhash64("identity").alias("hash"))
+        doubtful = HashFilter.of(materialize(surplus, "surplus")).passes(F.xxhash64("identity"))
+
         rows = keyed_like(set_aside(documents, {"identity": self._identity}), kept, "identity")
         # A semi join could be planned before the merge, and would then send all repeats of a row to one task.
-        return bring_back(rows.dropDuplicates(["identity"]).join(kept, "identity"), {})
+        checked = rows.where(doubtful).dropDuplicates(["identity"]).join(kept, "identity")
+        return bring_back(rows.where(~doubtful).unionByName(checked), {})
 
     @property
     def _identity(self) -> Column:
