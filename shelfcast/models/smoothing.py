@@ -1,4 +1,4 @@
-"""Additive exponential smoothing of level, trend and season, in error-correction form (Hyndman et al., 2008)."""
+"""Exponential smoothing of level, trend and season, in error-correction form (Hyndman et al., 2008)."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ from shelfcast.series import Series
 
 STATE_SCHEMA = (
     "has_trend boolean, has_season boolean, alpha double, beta double, gamma double, damping double, "
-    "level double, trend double, season array<double>"
+    "level double, trend double, season array<double>, multiplicative boolean"
 )
 
 # The search grid: level weights; trends as (weight relative to the level's, damping); season weights relative to
@@ -36,6 +36,8 @@ ALPHAS = (0.003, 0.01, 0.03, 0.07, 0.15, 0.3, 0.5, 0.75, 1.0)
 TRENDS = (None, (0.0, 1.0), (0.05, 0.9))
 SEASONS = (None, 0.0, 0.05)
 
+Corrections = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(eq=False)
 class SmoothingModel(SeriesModel):
@@ -46,8 +48,8 @@ class SmoothingModel(SeriesModel):
         damping = state["damping"]
         trend_days = F.when(damping < 1, F.try_divide(damping * (1 - damping**days), 1 - damping)).otherwise(days)
         season = F.get(state["season"], (days - 1) % F.size(state["season"]))
-        projected = state["level"] + trend_days * state["trend"] + season
-        return F.when(state.isNull(), fit["mean"]).otherwise(projected)
+        line = state["level"] + trend_days * state["trend"]
+        return F.when(state.isNull(), fit["mean"]).when(state["multiplicative"], line * season).otherwise(line + season)
 
 
 @dataclass(eq=False)
@@ -75,16 +77,20 @@ class AutoEts(Stage, Estimator):
 
     Gaps are filled with the last value. A series that is constant, or has fewer than ``min_observations`` or two
     seasons, predicts its mean. The choice is in ``fit.state``.
+
+    With ``multiplicative``, a series that is always positive may also get the form whose season and errors grow in
+    proportion to its level.
     """
 
     series: Series
     season: int = WEEK
     min_observations: int = MIN_SEARCH_OBSERVATIONS
+    multiplicative: bool = False
 
     def _fit(self, training: DataFrame) -> SmoothingModel:
         fittable = worth_searching(self.series, max(self.min_observations, 2 * self.season))
-        fits = fit_recursions(training, self.series, partial(_fit_best, length=self.season), STATE_SCHEMA, fittable)
-        return SmoothingModel(self.series, fits)
+        kernel = partial(_fit_either_form if self.multiplicative else _fit_best, length=self.season)
+        return SmoothingModel(self.series, fit_recursions(training, self.series, kernel, STATE_SCHEMA, fittable))
 
 
 def score_level_weights(panel: DataFrame, series: Series, alphas: Sequence[float]) -> DataFrame:
@@ -122,11 +128,18 @@ class Smoother:
             season = self.season[day % len(self.season), running]
             trend *= damping
             level += trend
-            error = values[starts[running] + day] - level - season
-            level += alpha * error
-            trend += beta * error
-            season += gamma * error
-            self.squared_error[running] += error * error
+            in_level, in_season = self._observe(running, values[starts[running] + day], level, season)
+            level += alpha * in_level
+            trend += beta * in_level
+            season += gamma * in_season
+
+    def first_season(self, values: np.ndarray, has_season: np.ndarray) -> np.ndarray:
+        """The season to start a series with, under each setting."""
+        return np.outer(seasonal_pattern(values, len(self.season)), has_season)
+
+    def misfit(self, series: int) -> np.ndarray:
+        """Minus twice the log-likelihood of each setting, up to a constant."""
+        return len(self.batch[series]) * np.log(self.squared_error[series] + 1e-12 * self.batch[series].var())
 
     def state(self, series: int, setting: int) -> dict:
         """A final state, with its season turned to start on the day after the series' last."""
@@ -135,8 +148,41 @@ class Smoother:
             "level": self.level[series, setting],
             "trend": self.trend[series, setting],
             "season": np.roll(self.season[:, series, setting], -len(self.batch[series])),
+            "multiplicative": isinstance(self, RatioSmoother),
         }
 
+    def _observe(self, running: slice, value: np.ndarray, level: np.ndarray, season: np.ndarray) -> Corrections:
+        """Record a day's error, and give what it amounts to if the level, or else the season, were all to blame."""
+        error = value - level - season
+        self.squared_error[running] += error * error
+        return error, error
+
+
+class RatioSmoother(Smoother):
+    """The same for positive series, with a season of factors and errors as shares of the forecast."""
+
+    def __init__(self, batch: list[np.ndarray], settings: Sequence[Sequence[float]], season: int = WEEK) -> None:
+        super().__init__(batch, settings, season)
+        self.log_forecasts = np.zeros_like(self.level)
+
+    def run(self) -> None:
+        # A setting whose trend takes the level below zero has no likelihood, and is never chosen.
+        with np.errstate(all="ignore"):
+            super().run()
+
+    def first_season(self, values: np.ndarray, has_season: np.ndarray) -> np.ndarray:
+        return np.exp(super().first_season(np.log(values), has_season))
+
+    def misfit(self, series: int) -> np.ndarray:
+        misfit = len(self.batch[series]) * np.log(self.squared_error[series] + 1e-12) + 2 * self.log_forecasts[series]
+        return np.where(np.isfinite(misfit), misfit, np.inf)
+
+    def _observe(self, running: slice, value: np.ndarray, level: np.ndarray, season: np.ndarray) -> Corrections:
+        share = value / (level * season) - 1
+        self.squared_error[running] += share * share
+        self.log_forecasts[running] += np.log(level * season)
+        return level * share, season * share
+
 
 def _fit_fixed(batch: list[np.ndarray], weights: tuple[float, ...]) -> list[dict]:
     smoother = Smoother([values[WEEK:] for values in batch], [weights])
@@ -147,24 +193,33 @@ def _fit_fixed(batch: list[np.ndarray], weights: tuple[float, ...]) -> list[dict
     return [{"has_trend": True, "has_season": True, **smoother.state(row, 0)} for row in range(len(batch))]
 
 
-def _fit_best(batch: list[np.ndarray], length: int) -> list[dict]:
+def _fit_either_form(batch: list[np.ndarray], length: int) -> list[dict]:
+    states, positive = _fit_best(batch, length), [row for row, values in enumerate(batch) if values.min() > 0]
+    if positive:
+        for row, state in zip(positive, _fit_best([batch[row] for row in positive], length, RatioSmoother)):
+            states[row] = min(states[row], state, key=lambda each: each["aicc"])
+    return states
+
+
+def _fit_best(batch: list[np.ndarray], length: int, form: type[Smoother] = Smoother) -> list[dict]:
     grid = list(product(ALPHAS, TRENDS, SEASONS))
     settings = [(a, a * t[0] if t else 0.0, (1 - a) * (s or 0.0), t[1] if t else 1.0) for a, t, s in grid]
     has_trend, has_season = np.array([(trend is not None, season is not None) for _, trend, season in grid]).T
 
-    smoother = Smoother(batch, settings, length)
+    smoother = form(batch, settings, length)
     for row, values in enumerate(batch):
         slope = has_trend * np.polyfit(np.arange(len(values)), values, 1)[0]
         smoother.trend[row] = slope
         smoother.level[row] = values[: 2 * length].mean() - slope * (length + 0.5)
-        smoother.season[:, row] = np.outer(seasonal_pattern(values, length), has_season)
+        smoother.season[:, row] = smoother.first_season(values, has_season)
     smoother.run()
 
     states, size = [], 3 + 2 * has_trend + (smoother.settings[:, 3] < 1) + length * has_season
     for row, values in enumerate(batch):
-        n, squared_error = len(values), smoother.squared_error[row] + 1e-12 * values.var()
-        best = np.argmin(n * np.log(squared_error) + 2 * size * n / (n - size - 1))
-        states.append({"has_trend": has_trend[best], "has_season": has_season[best], **smoother.state(row, best)})
+        scores = smoother.misfit(row) + 2 * size * len(values) / (len(values) - size - 1)
+        best = scores.argmin()
+        choice = {"has_trend": has_trend[best], "has_season": has_season[best], "aicc": scores[best]}
+        states.append(choice | smoother.state(row, best))
     return states
 
 

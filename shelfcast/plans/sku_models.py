@@ -65,6 +65,13 @@ def auto_ets_forecast(spark: SparkSession, data_dir: str, holdout: str = HOLDOUT
     return _held_out(AutoEts(SKU_UNITS).fit(training), testing, "has_trend", "has_season", "alpha")
 
 
+def multiplicative_ets_forecast(spark: SparkSession, data_dir: str, holdout: str = HOLDOUT) -> DataFrame:
+    """Like ``auto_ets_forecast``, but a SKU's season may also grow and shrink with its level."""
+    training, testing = load_sku_sides(spark, data_dir, holdout)
+    model = AutoEts(SKU_UNITS, multiplicative=True).fit(training)
+    return _held_out(model, testing, "has_trend", "has_season", "multiplicative", "alpha")
+
+
 def intermittent_demand_forecast(
     spark: SparkSession, data_dir: str, holdout: str = HOLDOUT, methods: Sequence[str] = (CROSTON, TSB)
 ) -> DataFrame:
