@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
 
 def data_folder(name: str) -> str:
     if not os.environ.get("TEST_DATA_DIR"):
-        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -37,6 +37,11 @@ def medium_dir() -> str:
     return data_folder("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return data_folder("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd"))

@@ -184,6 +184,9 @@ def test_text_columns_predict_category_demand(spark, medium_dir):
     known = result.warehouse.isin(training.warehouse) & result.product_category.isin(training.product_category)
     assert len(result) == len(testing) and result.unseen.any() and (result.unseen != known).all()
     assert rmse(result.actual, result.prediction) < 0.9 * rmse(result.actual, training.demand.mean())
+    pair = result[["actual", "prediction"]]
+    for column in (result.warehouse, result.product_category):
+        assert (pair - pair.groupby([column, result.date]).transform("mean")).corr().iloc[0, 1] > 0.1
 
 
 def test_archived_issues_know_only_their_past_and_stay_as_they_are(spark, small_dir, tmp_path):
@@ -222,6 +225,14 @@ def test_monthly_models_cover_every_month_and_say_what_they_learned_from(spark,
     assert (np.isfinite(result.prediction) == (learned_from > 0)).all()
 
 
+def test_monthly_models_follow_the_year(spark, large_dir):
+    result = other_steps.monthly_model_forecast(spark, large_dir).where("side = 'testing' AND status = 'fitted'")
+    for _, own in to_pandas(result).groupby("model_desc"):
+        pair = own[["actual", "prediction"]]
+        means = pair.groupby([own.warehouse, own.product_category], dropna=False).transform("mean")
+        assert (pair - means).corr().iloc[0, 1] > 0.2
+
+
 def test_tuning_never_sees_the_held_out_year(spark, small_dir):
     result = to_pandas(warehouse_models.tune_gbm(spark, small_dir), "max_depth", "n_trees", "slice_id")
     demand = defined(small_dir, "daily_demand")
