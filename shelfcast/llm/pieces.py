@@ -7,6 +7,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -90,10 +91,11 @@ class PieceCodec:
         A null array gives null. An id that is null or not in the model counts as the unknown piece.
         """
         ship_code_with_tasks()
+        model = self.model
 
         @F.arrow_udf("string")
         def spelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return self._spelled(batches)
+            return _spelled(batches, model)
 
         return encoded.withColumn("decoded", spelled(ids))
 
@@ -106,44 +108,27 @@ class PieceCodec:
         narrowest = np.min_scalar_type(SentencePieceProcessor(model_proto=self.model).get_piece_size())
         table = ChunkTable(self.model + NO_NORMALISER, self.keeps_words_apart, shards, narrowest)
 
-        blocks = rows.mapInArrow(self._normalised, f"block long, id {id_type}, text binary")
+        model, id_name, frame = self.model, self.id, self._frame()
+        normalise = partial(_normalised, model=model, block_bytes=self.block_bytes)
+        blocks = rows.mapInArrow(normalise, f"block long, id {id_type}, text binary")
         blocks = _in_buckets(blocks, "block", min(shards, MAX_BUCKETS)).groupBy("block")
         requests = blocks.applyInArrow(lambda block: table.ask(block), PARCEL)
         replies = requests.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(table.answer, PARCEL)
 
         def finish(block: pa.Table, own_replies: pa.Table) -> pa.Table:
-            columns = {self.id: block["id"], "ids": table.join(block["text"], own_replies, *self._frame())}
+            columns = {id_name: block["id"], "ids": table.join(block["text"], own_replies, *frame)}
             if and_decoded:
-                columns["decoded"] = pa.chunked_array(self._spelled(columns["ids"].chunks))
+                columns["decoded"] = pa.chunked_array(_spelled(columns["ids"].chunks, model))
             return pa.table(columns)
 
         result = f"`{self.id}` {id_type}, ids array<int>" + ", decoded string" * and_decoded
         return blocks.cogroup(replies.groupBy("block")).applyInArrow(finish, result)
 
-    def _spelled(self, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
-        processor = SentencePieceProcessor(model_proto=self.model)
-        size, unknown = processor.get_piece_size(), processor.unk_id()
-
-        def text_of(row: pa.ListScalar) -> str:
-            values = row.values.to_numpy(zero_copy_only=False)
-            return processor.decode(np.where((values >= 0) & (values < size), values, unknown).astype(int).tolist())
-
-        for rows in batches:
-            yield pa.array((text_of(row) if row.is_valid else None for row in rows), pa.string(), size=len(rows))
-
     def _frame(self) -> tuple[list[int], list[int]]:
         """The ids before and after those of a text."""
         processor = SentencePieceProcessor(model_proto=self.model)
         return [processor.bos_id()] * self.add_start, [processor.eos_id()] * self.add_end
 
-    def _normalised(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The rows in numbered blocks, with the model's normal form of each text and a space for each marker."""
-        processor = SentencePieceProcessor(model_proto=self.model)
-        for number, block in enumerate(blocks_of(batches, self.block_bytes), TaskContext.get().partitionId() << 32):
-            given = (text.as_py().decode(errors="replace") for text in Flat.of(block["text"]).texts())
-            texts = pa.array([processor.normalize(text).replace(MARKER, " ") for text in given], pa.binary())
-            yield from pa.table({"block": np.full(len(block), number), "id": block["id"], "text": texts}).to_batches()
-
 
 class Chunks(NamedTuple):
     """Text ``i`` is made of the ``distinct`` chunks that ``codes[bounds[i]:bounds[i + 1]]`` name."""
@@ -216,6 +201,27 @@ class ChunkTable:
         return pa.chunked_array(encoded)
 
 
+def _normalised(batches: Iterator[pa.RecordBatch], model: bytes, block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows in numbered blocks, with the model's normal form of each text and a space for each marker."""
+    processor = SentencePieceProcessor(model_proto=model)
+    for number, block in enumerate(blocks_of(batches, block_bytes), TaskContext.get().partitionId() << 32):
+        given = (text.as_py().decode(errors="replace") for text in Flat.of(block["text"]).texts())
+        texts = pa.array([processor.normalize(text).replace(MARKER, " ") for text in given], pa.binary())
+        yield from pa.table({"block": np.full(len(block), number), "id": block["id"], "text": texts}).to_batches()
+
+
+def _spelled(batches: Iterable[pa.Array], model: bytes) -> Iterator[pa.Array]:
+    processor = SentencePieceProcessor(model_proto=model)
+    size, unknown = processor.get_piece_size(), processor.unk_id()
+
+    def text_of(row: pa.ListScalar) -> str:
+        values = row.values.to_numpy(zero_copy_only=False)
+        return processor.decode(np.where((values >= 0) & (values < size), values, unknown).astype(int).tolist())
+
+    for rows in batches:
+        yield pa.array((text_of(row) if row.is_valid else None for row in rows), pa.string(), size=len(rows))
+
+
 def _packed(values: np.ndarray, offsets: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Close each list of ``values`` with their type's largest, which UTF-8 lacks too, and cut parcels at ``bounds``."""
     closed = np.insert(values, offsets[1:], np.iinfo(values.dtype).max)

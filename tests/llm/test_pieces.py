@@ -1,7 +1,9 @@
 """Encoding through the chunk table against the tokenizer's own library on whole texts, which are made up."""
 
 import hashlib
+import io
 import os
+import pickle
 import random
 import struct
 from collections import Counter
@@ -10,6 +12,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -81,6 +84,18 @@ def test_texts_are_never_shuffled(spark, model, settings):
     assert shuffles_of(encoded, "text") == 0 and shuffles_of(encoded, "content") == 2
 
 
+def test_executors_need_no_copy_of_the_library(spark, model, monkeypatch):
+    class WithoutLibrary(pickle.Unpickler):
+        def find_class(self, module, name):
+            assert not module.startswith("shelfcast"), name
+            return super().find_class(module, name)
+
+    dumps, sent, codec = CloudPickleSerializer.dumps, [], PieceCodec(model)
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", lambda *given: sent.append(dumps(*given)) or sent[-1])
+    codec.decode(codec.round_trip(numbered(spark, ["a"])))
+    assert len([WithoutLibrary(io.BytesIO(each)).load() for each in sent]) >= 5
+
+
 def test_odd_ids(spark, model):
     given = table(spark, list(enumerate([None, [], [2], [None], [-1], [32_000]])), "decoded int, ids array<int>")
     unknown = SentencePieceProcessor(model_proto=model).decode([0])
