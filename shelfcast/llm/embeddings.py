@@ -13,12 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.cells import sort_into_cells, unit_rows
 from shelfcast.llm.components import Links, smallest_in_component, stars
+from shelfcast.llm.words import bounds_of
 from shelfcast.operators.columns import named
 from shelfcast.operators.joins import salted_join
 from shelfcast.session import ship_code_with_tasks
 from shelfcast.sources.folders import materialize
 
+DIGEST = ("digest_high", "digest_low")
 LARGEST_CODE = 127
 # Products of tiles are taken in blocks of this many vectors a side.
 BLOCK = 512
@@ -32,13 +35,14 @@ DENSE = 1 / 16
 class EmbeddingDeduplicator:
     """Links all vectors with a cosine of at least ``threshold`` in double precision, and groups what is connected.
 
-    Equal vectors are merged first. The others are dealt into tiles of at most about ``tile_components`` numbers, and
-    each pair of tiles is multiplied in int8. Every vector carries the exact length of its rounding error, which bounds
-    how far a product can be off, so a pair is recomputed only if it may reach the threshold and no link is lost. Only
-    the int8 tiles travel to every task; a full vector goes just where it has such a partner. Tasks return counts and
-    spanning stars, never all pairs of a group.
+    Equal vectors are merged first. The others are dealt, nearby ones together, into tiles of at most about
+    ``tile_components`` numbers, and each pair of tiles that lie close enough is multiplied in int8. Every vector
+    carries the exact length of its rounding error, which bounds how far a product can be off, so a pair is recomputed
+    only if it may reach the threshold and no link is lost. Only the int8 tiles travel to every task; a full vector
+    goes just where it has such a partner. Tasks return counts and spanning stars, never all pairs of a group.
 
-    The work grows with the square of the number of distinct vectors, and spreads evenly over any number of tasks.
+    Unless the vectors form clusters well apart, the work grows with the square of their number. It spreads evenly
+    over any number of tasks.
     """
 
     threshold: float = 0.9
@@ -61,15 +65,18 @@ class EmbeddingDeduplicator:
         ship_code_with_tasks()
         vector = F.col(self.vector).cast("array<double>")
         rows = embeddings.select(F.col(self.id).alias("id"), F.when(_has_direction(vector), vector).alias("vector"))
-        distinct = rows.groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-        distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
-
-        links = materialize(self._links(distinct.where(F.col("vector").isNotNull())), "links")
+        # Two hashes with different seeds, 128 bits, stand for the vector wherever only its identity matters.
+        rows = rows.withColumns({name: F.xxhash64(F.lit(name), "vector") for name in DIGEST})
+        merged = {"vector": F.first("vector"), "first": F.min("id"), "copies": F.count("*")}
+        distinct = rows.groupBy(*DIGEST).agg(*named(merged))
+        marks = {"node": F.monotonically_increasing_id(), "usable": F.isnotnull("vector")}
+        distinct, usable = materialize(distinct.withColumns(marks), "distinct-vectors"), F.col("usable")
+
+        links = materialize(self._links(distinct.where(usable).select("node", "vector", "copies")), "links")
         partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))
-        groups = smallest_in_component(distinct.select("node", "first"), links, "first").join(partners, "node", "left")
-        groups = materialize(distinct.join(groups, "node").select("vector", "copies", "partners", "smallest"), "groups")
+        groups = smallest_in_component(distinct.drop("vector"), links, "first").join(partners, "node", "left")
+        groups = materialize(groups.withColumn("n", F.col("copies")), "groups")
 
-        usable = F.col("vector").isNotNull()
         component = F.when(usable, F.col("smallest")).otherwise(F.col("id"))
         columns = {
             self.id: F.col("id"),
@@ -77,24 +84,33 @@ class EmbeddingDeduplicator:
             "component_id": component,
             "kept": F.col("id").eqNullSafe(component),
         }
-        return salted_join(rows, groups.withColumn("n", F.col("copies")), ["vector"], "n").select(*named(columns))
+        return salted_join(rows.drop("vector"), groups, DIGEST, "n").select(*named(columns))
 
     def _links(self, vectors: DataFrame) -> DataFrame:
         """Per ``node`` and pair of tiles, the number of rows that it links with and ``neighbours`` that span them."""
         cores, threshold = vectors.sparkSession.sparkContext.defaultParallelism, self.threshold
         (size,) = vectors.agg(F.sum(F.size("vector"))).first()
-        tiles = max(math.ceil((size or 0) / self.tile_components), math.ceil(2 * math.sqrt(cores)))
-        tile, other = F.col("tile"), F.col("other")
+        wanted = max(math.ceil((size or 0) / self.tile_components), math.ceil(2 * math.sqrt(cores)))
+        cells = sort_into_cells(vectors, wanted, threshold)
+        per_cell, tile, other = -(-cells.components // self.tile_components), F.col("tile"), F.col("other")
+        pairs = math.ceil(per_cell @ cells.may_link @ per_cell / 2)
+        may_link = vectors.sparkSession.sparkContext.broadcast(cells.may_link)
+
+        def pack(rows: pa.Table) -> pa.Table:
+            others = np.flatnonzero(np.repeat(may_link.value[rows["cell"][0].as_py()], per_cell))
+            return _pack(rows).append_column("others", [[others]])
 
         def per_pair(sides: DataFrame, work: Callable[[pa.Table, float], pa.Table], schema: str) -> DataFrame:
             paired = sides.withColumns({"low": F.least(tile, other), "high": F.greatest(tile, other)})
-            paired = paired.repartition(min(tiles * (tiles + 1) // 2, 64 * cores), "length", "low", "high")
+            paired = paired.repartition(min(pairs + 1, 64 * cores), "length", "low", "high")
             return paired.groupBy("length", "low", "high").applyInArrow(lambda pair: work(pair, threshold), schema)
 
-        dealt = vectors.withColumns({"length": F.size("vector"), "tile": F.pmod(F.xxhash64("node"), F.lit(tiles))})
-        packed = dealt.select("length", "tile", "node", "vector").groupBy("length", "tile")
-        packed = packed.applyInArrow(_pack, "length int, tile long, content binary")
-        sides = packed.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1).cast("long"))))
+        first, count = (F.get(F.lit(each), F.col("cell").cast("int")) for each in (bounds_of(per_cell), per_cell))
+        places = {"length": F.size("vector"), "tile": first + F.pmod(F.xxhash64("node"), count)}
+        dealt = cells.vectors.withColumns(places)
+        packed = dealt.select("length", "tile", "cell", "node", "vector").groupBy("length", "tile")
+        packed = packed.applyInArrow(pack, "length int, tile long, content binary, others array<long>")
+        sides = packed.withColumn("other", F.explode("others")).drop("others")
         hopeful = per_pair(sides, _hopeful_nodes, "node long, other long")
         needed = hopeful.join(dealt.select("node", "vector", "copies", "length", "tile"), "node")
         return per_pair(needed, _verified_links, "node long, partners long, neighbours array<long>")
@@ -146,10 +162,7 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _units(rows: pa.Table) -> np.ndarray:
-    vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-    # Scaling by a power of two is exact, and keeps the squares of huge and tiny components in range.
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    return unit_rows(rows["vector"].combine_chunks())
 
 
 def _layout(length: int) -> np.dtype:

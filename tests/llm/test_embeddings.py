@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm import jobs
+from shelfcast.llm.cells import sort_into_cells
 from shelfcast.llm.embeddings import EmbeddingDeduplicator, possible_pairs, quantise
 from tests.llm.support import smallest_reachable
 from tests.support import rows, table
@@ -44,6 +45,17 @@ def test_job_equals_all_cosines(spark, tmp_path):
     assert rows(jobs.embedding_duplicates(spark, str(tmp_path))) == expected
 
 
+def test_clusters_far_apart_are_not_compared_and_no_link_is_lost(spark):
+    # A chain along an arc crosses the borders of several cells.
+    arc = np.pad(np.column_stack([np.cos(np.arange(300) / 100), np.sin(np.arange(300) / 100)]), ((0, 0), (0, 46)))
+    vectors = np.vstack([clustered([(30, 0.2)] * 20, 48), arc])
+    given, linked = table(spark, list(enumerate(vectors.tolist())), VECTORS), unit(vectors) @ unit(vectors).T >= 0.9
+    groups = smallest_reachable(range(len(vectors)), zip(*np.nonzero(linked)))
+    found = rows(EmbeddingDeduplicator(tile_components=48 * 20).groups(given))
+    assert found == [(row, linked[row].sum() - 1, first, row == first) for row, first in groups.items()]
+    assert sort_into_cells(given.toDF("node", "vector"), 45, 0.9).may_link.mean() < 0.15
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     usable = [(20, [1e300, 1e300]), *[(21, [1e-310, 1e-310])] * 2, (None, [2.0, 2.0]), (22, [1.0, 1.0, 0.0])]
