@@ -1,4 +1,4 @@
-"""Bounds that follow the horizon: conformal calibration for each day ahead, on each series' own rolling origins."""
+"""Bounds that follow the horizon: conformal calibration by distance ahead, on the errors of rolling origins."""
 
 from __future__ import annotations
 
@@ -6,16 +6,24 @@ from dataclasses import dataclass, replace
 from fractions import Fraction
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import map_together, run_together
 from shelfcast.features.stage import Stage
+from shelfcast.functions.dates import DAYS_PER_YEAR
 from shelfcast.functions.periods import SECONDS_PER_DAY, Period, shift
 from shelfcast.models.per_series import SeriesModel
-from shelfcast.operators.columns import named
+from shelfcast.operators.columns import named, stack
 from shelfcast.operators.histories import history
-from shelfcast.operators.intervals import LEVEL, bounds
+from shelfcast.operators.intervals import LEVEL, bounds, checked_level
+from shelfcast.operators.ranking import SortedValues
+from shelfcast.operators.splits import Split, time_span
 from shelfcast.series import Series
+from shelfcast.sources.folders import materialize
+
+# A horizon of months can be this much longer from one day than from another.
+MONTH_SLACK = Period(days=3)
 
 
 @dataclass(eq=False)
@@ -39,8 +47,6 @@ class HorizonIntervals(Stage, Estimator):
     window: int | None = 28
 
     def _fit(self, panel: DataFrame) -> HorizonModel:
-        if not 0 < self.level < 1:
-            raise ValueError(f"the level of an interval must lie between 0 and 1, not {self.level}")
         shortest = Period.of(self.horizon).shortest_seconds // SECONDS_PER_DAY
         if any(days is not None and days < 1 for days in (shortest, self.spacing, self.window)):
             raise ValueError("the horizon, the spacing and the window must be at least a day")
@@ -71,17 +77,15 @@ class HorizonIntervals(Stage, Estimator):
         return rows.select(*series.keys, "_steps", *named(columns))
 
     def _calibrated(self, model: SeriesModel, step: Column) -> Column:
-        level = Fraction(self.level).limit_denominator()
-
         def error(origin: Column) -> Column:
             day = F.date_add(origin["_origin"], step)
             return F.abs(F.get("_daily", F.unix_date(day) - F.col("_first")) - model.prediction(origin["fit"], day))
 
         def summary(errors: Column) -> Column:
             n = F.size(errors).cast("long")
-            rank = F.ceil((n + 1) * level.numerator / level.denominator).cast("int")
+            half_width = F.get(errors, _covering_place(n, self.level).cast("int"))
             prediction = model.prediction(F.col("_latest"), F.date_add("_last", step))
-            return F.struct(*named({"n_errors": n, "prediction": prediction, "half_width": F.get(errors, rank - 1)}))
+            return F.struct(*named({"n_errors": n, "prediction": prediction, "half_width": half_width}))
 
         # Passing the errors through a lambda has them sorted once, however often the summary uses them.
         return F.transform(F.array(F.sort_array(F.array_compact(F.transform("_fits", error)))), summary)[0]
@@ -110,6 +114,86 @@ class HorizonModel(Stage, Model):
         return self.series.join(rows, self.calibrated).select(*rows.columns, *_bounded(step, F.get("_ahead", step - 1)))
 
 
+@dataclass(eq=False)
+class PooledHorizonIntervals(Stage, Estimator):
+    """Bounds by distance ahead for any ``estimator``, also one that learns from all series and is costly to refit.
+
+    It is refitted at a few ``origins`` that all series share, ``spacing`` apart, the latest one ``horizon`` before the
+    panel's end. That gives a series too few errors of its own, so they are pooled and ranked per ``stretch`` of that
+    many days ahead. Each is measured in its series' usual change from one value to the next, half of which counts in
+    proportion to the prediction, since busy days miss by more. A series too young for any origin gets bounds too.
+    """
+
+    estimator: Estimator
+    horizon: str = "6 months"
+    level: float = LEVEL
+    origins: int = 4
+    spacing: str = "3 months"
+    stretch: int = 7
+
+    def placed(self, rows: DataFrame, scales: DataFrame) -> DataFrame:
+        """Give predictions their ``_step`` after the series' last day, their ``_stretch`` and an error's ``_scale``."""
+        step = F.datediff(self.estimator.series.time, "_last")
+        scale = F.col("_change") * (1 + F.zeroifnull(F.try_divide(F.abs("prediction"), "_size"))) / 2
+        places = {"_step": step, "_stretch": F.ceil(step / self.stretch), "_scale": scale}
+        return self.estimator.series.join(rows, scales).withColumns(places)
+
+    def _fit(self, panel: DataFrame) -> PooledHorizonModel:
+        if self.origins < 1 or self.stretch < 1:
+            raise ValueError("a calibration needs at least one origin and a stretch of at least a day")
+        spark, series = panel.sparkSession, self.estimator.series
+        _, last = time_span(panel, series.time)
+
+        def errors(origin: int) -> DataFrame:
+            cutoff = shift(last, Period.of(self.horizon) + Period.of(self.spacing) * origin, -1)
+            split = Split(series.time, cutoff, end=shift(cutoff, Period.of(self.horizon) + MONTH_SLACK))
+            predicted = self.estimator.fit(split.training(panel)).transform(split.testing(panel))
+            error = F.try_divide(F.abs(F.col(series.value) - F.col("prediction")), "_scale").alias("_error")
+            return self.placed(predicted, _scales(split.training(panel), series)).select("_stretch", error).dropna()
+
+        def calibrate() -> DataFrame:
+            counts = stack(map_together(spark, errors, range(self.origins))).groupBy("_stretch", "_error").count()
+            ranked = SortedValues(materialize(counts, "errors"), ["_stretch"], "_error", "count")
+            widths = ranked.pick({"_width": lambda n: _covering_place(n, self.level)})
+            return materialize(widths.withColumnRenamed("total", "_errors"), "widths")
+
+        model, widths = run_together(spark, lambda: self.estimator.fit(panel), calibrate)
+        return PooledHorizonModel(self, model, _scales(panel, series), widths)
+
+
+@dataclass(eq=False)
+class PooledHorizonModel(Stage, Model):
+    """Adds the columns of ``HorizonModel``. The bounds are null for a new series and a stretch with too few errors."""
+
+    spec: PooledHorizonIntervals
+    model: Model
+    scales: DataFrame
+    widths: DataFrame
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        placed = self.spec.placed(self.model.transform(rows), self.scales)
+        # The calendar bounds the number of stretches.
+        placed = placed.join(F.broadcast(self.widths), "_stretch", "left")
+        day = {"n_errors": F.col("_errors"), "half_width": F.col("_width") * F.col("_scale")}
+        return placed.select(*rows.columns, *_bounded(F.col("_step"), F.struct("prediction", *named(day))))
+
+
+def _scales(panel: DataFrame, series: Series) -> DataFrame:
+    """Each series' last day, and the mean size and mean absolute change of its values in the year through it."""
+    value, last = F.col(series.value), F.max(series.time).over(Window.partitionBy(*series.keys))
+    change = F.abs(value - F.lag(value).over(series.in_time_order()))
+    rows = panel.where(value.isNotNull()).withColumns({"_change": change, "_age": F.datediff(last, series.time)})
+    size = F.avg(F.abs(value))
+    summary = {"_last": F.max(series.time), "_size": size, "_change": F.coalesce(F.avg("_change"), size)}
+    return rows.where(F.col("_age") < DAYS_PER_YEAR).groupBy(*series.keys).agg(*named(summary))
+
+
+def _covering_place(n: Column, level: float) -> Column:
+    """Which of ``n`` sorted errors, counted from 0, a further one stays within with the chance ``level``."""
+    share = Fraction(checked_level(level)).limit_denominator()
+    return F.ceil((n + 1) * share.numerator / share.denominator) - 1
+
+
 def _bounded(step: Column, day: Column) -> list[Column]:
     columns = {"step": step, "n_errors": day["n_errors"], "prediction": day["prediction"]}
     return named(columns | bounds(day["prediction"], day["half_width"]))

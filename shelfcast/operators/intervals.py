@@ -24,14 +24,14 @@ def bounds(centre: Column, half_width: Column) -> dict[str, Column]:
 
 def normal_half_widths(calibration: DataFrame, keys: Sequence[str], level: float = LEVEL) -> DataFrame:
     """Per group, the ``half_width`` that covers ``level`` if each ``residual`` is normal: at 95%, 1.959964 RMSE."""
-    z = round(NormalDist().inv_cdf((1 + _checked(level)) / 2), 6)
+    z = round(NormalDist().inv_cdf((1 + checked_level(level)) / 2), 6)
     return calibration.groupBy(*keys).agg((z * F.sqrt(F.avg(F.col("residual") ** 2))).alias("half_width"))
 
 
 def quantile_half_widths(calibration: DataFrame, keys: Sequence[str], level: float = LEVEL) -> DataFrame:
     """Per group of any size, the ``half_width`` that covers ``level`` of the absolute values of ``residual``."""
     sizes = calibration.withColumn("residual", F.abs("residual"))
-    return exact_quantiles(sizes, keys, "residual", {"half_width": _checked(level)}).drop("n")
+    return exact_quantiles(sizes, keys, "residual", {"half_width": checked_level(level)}).drop("n")
 
 
 def with_half_widths(rows: DataFrame, widths: DataFrame) -> DataFrame:
@@ -81,14 +81,15 @@ def with_empirical_bounds(scored: DataFrame, series: Series, cutoff: Column, lev
     time, predicted, observed = F.col(series.time), F.col("predicted"), F.col("observed")
     whole = Window.partitionBy(*series.keys)
     rows = scored.withColumn("_error", F.when(time <= cutoff, F.abs(observed - predicted)))
-    half_width = F.percentile("_error", _checked(level)).over(whole)
+    half_width = F.percentile("_error", checked_level(level)).over(whole)
     rows = rows.withColumns({"n_calibration": F.count("_error").over(whole), "_half_width": half_width})
     rows = rows.where(time > cutoff).withColumns(bounds(predicted, F.col("_half_width")))
     covered = observed.between(F.col("conf_lo") - SLACK, F.col("conf_hi") + SLACK)
     return rows.withColumn("covered", covered).drop("_error", "_half_width")
 
 
-def _checked(level: float) -> float:
+def checked_level(level: float) -> float:
+    """The level of an interval, unless it is impossible."""
     if not 0 < level < 1:
         raise ValueError(f"the level of an interval must lie between 0 and 1, not {level}")
     return level

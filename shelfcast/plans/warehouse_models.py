@@ -19,6 +19,7 @@ from shelfcast.models.automl import AutoML, stack_candidates
 from shelfcast.models.baselines import Baseline, ColdStart
 from shelfcast.models.blending import StackedEnsemble
 from shelfcast.models.changepoints import PiecewiseTrend
+from shelfcast.models.conformal import PooledHorizonIntervals
 from shelfcast.models.linear import FixedEffects, elastic_net
 from shelfcast.models.log_link import LogLinkRegression
 from shelfcast.models.per_series import WEEK, fit_status
@@ -29,8 +30,9 @@ from shelfcast.models.validation import tune
 from shelfcast.models.workflow import Workflow, WorkflowModel
 from shelfcast.operators.accuracy import attach_observed
 from shelfcast.operators.columns import named, small_table, stack
-from shelfcast.operators.grids import extend
+from shelfcast.operators.grids import extend, future_frame
 from shelfcast.operators.holidays import flag_holidays
+from shelfcast.operators.intervals import LEVEL
 from shelfcast.operators.orders import daily_panel
 from shelfcast.operators.splits import TESTING, rolling_origins, time_split
 from shelfcast.plans.inputs import (
@@ -76,6 +78,19 @@ def seasonal_arima_forecast(
     return rows.select(*series.point, "side", *named(details), F.col(series.value).alias("actual"), "prediction")
 
 
+def warehouse_interval_forecast(
+    spark: SparkSession, data_dir: str, model: Estimator | None = None, level: float = LEVEL, horizon: str = HORIZON
+) -> DataFrame:
+    """Forecast every warehouse with bounds for each week ahead, from four quarterly backtests of all warehouses.
+
+    The ``model`` may be any estimator; by default it is the Poisson model.
+    """
+    series, panel = WAREHOUSE_DEMAND, load_stored_panel(spark, data_dir)
+    model = model or LogLinkRegression(series, read_table(spark, data_dir, "holidays"))
+    future = future_frame(panel, series, horizon, "1 day").drop("step_no")
+    return PooledHorizonIntervals(model, horizon, level).fit(panel).transform(future)
+
+
 def elastic_net_coefficients(spark: SparkSession, data_dir: str, l1: float = 0.005, l2: float = 0.0025) -> DataFrame:
     """Fit a penalized model of demand relative to each warehouse's mean, to see which calendar effects survive."""
     training, _ = load_panel_sides(spark, data_dir)

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.models.arima import AutoArima
 from shelfcast.models.baselines import LINEAR_TREND, Baseline
-from shelfcast.models.conformal import HorizonIntervals, HorizonModel
+from shelfcast.models.conformal import HorizonIntervals, HorizonModel, PooledHorizonIntervals
+from shelfcast.models.log_link import LogLinkRegression
 from shelfcast.operators.intervals import coverage_by
-from shelfcast.plans import sku_models
+from shelfcast.plans import sku_models, warehouse_models
+from shelfcast.plans.inputs import WAREHOUSE_DEMAND, load_split_panel
 from tests.support import SERIES, day, panel, rows, table, to_pandas
 
 
@@ -66,3 +68,34 @@ def test_the_bounds_hold_on_the_stock_system(spark, medium_dir):
     assert weeks.weeks_ahead.tolist() == list(range(1, 28)) and weeks.coverage.min() > 0.88
     assert np.average(weeks.coverage, weights=weeks.n) == pytest.approx(0.95, abs=0.03)
     assert weeks.mean_half_width[25] > 1.1 * weeks.mean_half_width[0]
+
+
+def test_pooled_bounds_are_the_scaled_errors_of_all_series_and_reach_a_young_one(spark):
+    walks = np.random.default_rng(3).normal(size=(6, 60)).cumsum(axis=1) * 10.0 ** np.arange(6)[:, None]
+    frame = panel(spark, {**{str(n): walk for n, walk in enumerate(walks)}, None: [np.nan] * 58 + [5, 8]})
+    asked = table(spark, [(None, day(59 + step)) for step in (1, 6, 40)], "series string, date date")
+    intervals = PooledHorizonIntervals(Baseline(SERIES), "10 days", 0.9, origins=2, spacing="20 days", stretch=5)
+    *found, beyond = rows(intervals.fit(frame).transform(asked), "step", "n_errors", "prediction", "conf_hi")
+
+    def errors(known: int, step: int) -> np.ndarray:
+        past = walks[:, :known]
+        mean, size, change = (each.mean(axis=1, keepdims=True) for each in (past, abs(past), abs(np.diff(past))))
+        return abs(walks[:, known + step - 1 : known + step + 4] - mean) / (change * (1 + abs(mean) / size) / 2)
+
+    widths = {step: np.sort([errors(50, step), errors(30, step)], axis=None)[55 - 1] for step in (1, 6)}
+    assert found == [(step, 60, 6.5, pytest.approx(6.5 + 3 * width)) for step, width in widths.items()]
+    assert beyond == (40, None, 6.5, None)
+
+
+def test_pooled_bounds_hold_on_the_warehouses_last_half_year(spark, medium_dir):
+    demand, split = load_split_panel(spark, medium_dir, "6 months")
+    model = PooledHorizonIntervals(LogLinkRegression(WAREHOUSE_DEMAND), origins=2).fit(split.training(demand))
+    halves = coverage_by(model.transform(split.testing(demand)), F.col("daily_demand"), F.col("step") > 91)
+    assert to_pandas(halves).coverage.tolist() == pytest.approx([0.95, 0.95], abs=0.03)
+
+
+def test_warehouse_job_bounds_every_day_of_a_warehouse_that_is_still_open(spark, small_dir):
+    result = to_pandas(warehouse_models.warehouse_interval_forecast(spark, small_dir), "date")
+    busiest = result[result.warehouse == "Whse_J"]
+    assert busiest.step.tolist() == list(range(1, len(busiest) + 1)) and len(busiest) > 180
+    assert (busiest.conf_lo < busiest.prediction).all() and (result.prediction >= 0).all()
