@@ -8,7 +8,6 @@ import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from shelfcast.llm.words import Flat, Texts, blocks_of, bounds_of, hashes_of
+from shelfcast.llm.words import Flat, Texts, blocks_of, hashes_of
 from shelfcast.session import ship_code_with_tasks
 from shelfcast.sources.folders import fresh_folder
 
