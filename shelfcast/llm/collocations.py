@@ -88,7 +88,8 @@ class CollocationMiner:
         kernel = partial(parse, window=self.max_words - 1, spacing=self.trigger_spacing)
         chunks = map_languages(rows, kernel, "text binary, owned long, frequency long", BLOCK_BYTES)
         chunks = chunks.groupBy("lang", "text", "owned").agg(F.sum("frequency").alias("frequency"))
-        return chunks.withColumn("words", F.regexp_count(F.col("text").cast("string"), F.lit(" ")) + 1)
+        spaces = F.octet_length("text") - F.octet_length(F.replace(F.col("text").cast("string"), F.lit(" ")))
+        return chunks.withColumn("words", spaces + 1)
 
     def frequent_phrases(self, dictionary: DataFrame) -> DataFrame:
         """Every ``phrase`` of a dictionary that reaches ``min_count``, single words too, with ``words`` and ``count``.
