@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.errors import TOLERANCE_PCT, percent_error
 from shelfcast.models.blending import BlendMoments
 from shelfcast.operators.accuracy import rank_sources, summarize_error_trend, with_verdicts
+from shelfcast.operators.adaptive_bounds import AdaptiveBounds
 from shelfcast.operators.columns import small_table
 from shelfcast.operators.ensembles import average_forecasts, side_by_side
 from shelfcast.operators.intervals import LEVEL, with_empirical_bounds
@@ -48,6 +49,14 @@ def empirical_intervals(
     return bounded.select(*SKU_PLANS.point, "n_calibration", "predicted", "conf_lo", "conf_hi", "covered")
 
 
+def adaptive_intervals(
+    spark: SparkSession, data_dir: str, level: float = LEVEL, rate: float = 0.5, memory: int = 20
+) -> DataFrame:
+    """Put bounds on every plan that learn from each earlier day, so that they still hold when a source drifts."""
+    bounded = AdaptiveBounds(level, rate, memory).apply(load_scored_plans(spark, data_dir), SKU_PLANS)
+    return bounded.select(*SKU_PLANS.point, "n_errors", "predicted", "conf_lo", "conf_hi", "covered")
+
+
 def average_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the sources' figures for each SKU and day into their mean, median and weighted mean."""
     plans = load_current_plans(spark, data_dir)
