@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass, replace
 from fractions import Fraction
 
@@ -14,7 +15,7 @@ from shelfcast.features.stage import Stage
 from shelfcast.functions.dates import DAYS_PER_YEAR
 from shelfcast.functions.periods import SECONDS_PER_DAY, Period, shift
 from shelfcast.models.per_series import SeriesModel
-from shelfcast.operators.columns import named, stack
+from shelfcast.operators.columns import named, stack, with_columns_once
 from shelfcast.operators.histories import history
 from shelfcast.operators.intervals import LEVEL, bounds, checked_level
 from shelfcast.operators.ranking import SortedValues
@@ -46,7 +47,41 @@ class HorizonIntervals(Stage, Estimator):
     spacing: int = 7
     window: int | None = 28
 
+    def totals(self, panel: DataFrame) -> DataFrame:
+        """Per series and its last day, the ``expected`` total of the horizon and a ``margin`` to add to it.
+
+        The total stays under their sum with the chance ``level``. Adding up daily bounds would not say that: errors
+        that are independent cancel, and those of a shifted level don't. So the margin is the k-th smallest of the
+        ``n_errors`` signed errors of earlier totals, and null if they are too few. An origin counts once its horizon
+        has passed, if at least half of those days were observed; the others are taken to miss by the same on average.
+        """
+        model, fits = self._rolling_fits(panel)
+        series, days, steps = self.estimator.series, F.col("_steps"), F.sequence(F.lit(1), "_steps")
+
+        def total(values: Column) -> Column:
+            return F.aggregate(values, F.lit(0.0), operator.add)
+
+        def daily_errors(origin: Column) -> Column:
+            return F.array_compact(F.transform(steps, lambda step: _error(model, origin, step)))
+
+        passed = F.filter("_fits", lambda origin: F.datediff("_last", origin["_origin"]) >= days)
+        observed = F.filter(F.transform(passed, daily_errors), lambda errors: 2 * F.size(errors) >= days)
+        sums = {
+            "_errors": F.sort_array(F.transform(observed, lambda errors: total(errors) * days / F.size(errors))),
+            "expected": total(F.transform(steps, lambda step: _forecast(model, step))),
+        }
+        n = F.size("_errors").cast("long")
+        margin = F.get("_errors", _covering_place(n, self.level).cast("int"))
+        columns = {series.time: F.col("_last"), "n_errors": n, "expected": F.col("expected"), "margin": margin}
+        return with_columns_once(fits, sums).select(*series.keys, *named(columns))
+
     def _fit(self, panel: DataFrame) -> HorizonModel:
+        series, (model, fits) = self.estimator.series, self._rolling_fits(panel)
+        ahead = F.transform(F.sequence(F.lit(1), "_steps"), lambda step: self._calibrated(model, step))
+        return HorizonModel(series, fits.select(*series.keys, "_last", ahead.alias("_ahead")))
+
+    def _rolling_fits(self, panel: DataFrame) -> tuple[SeriesModel, DataFrame]:
+        """The model of all origins, and one row per series with its ``_daily`` values and its ``_fits`` at each."""
         shortest = Period.of(self.horizon).shortest_seconds // SECONDS_PER_DAY
         if any(days is not None and days < 1 for days in (shortest, self.spacing, self.window)):
             raise ValueError("the horizon, the spacing and the window must be at least a day")
@@ -60,9 +95,7 @@ class HorizonIntervals(Stage, Estimator):
         gathered = {"_fits": F.collect_list(F.struct("_origin", "fit")), "_latest": F.max_by("fit", "_origin")}
         fits = model.fits_for(ends).groupBy(*series.keys).agg(*named(gathered))
         actuals = histories.select(*series.keys, "_last", "_steps", *named({"_first": first, "_daily": _daily(points)}))
-        ahead = F.transform(F.sequence(F.lit(1), "_steps"), lambda step: self._calibrated(model, step))
-        calibrated = series.join(actuals, fits, "inner").select(*series.keys, "_last", ahead.alias("_ahead"))
-        return HorizonModel(series, calibrated)
+        return model, series.join(actuals, fits, "inner")
 
     def _per_origin(self, histories: DataFrame) -> DataFrame:
         """Each observation once for every ``_origin`` whose window holds it."""
@@ -78,14 +111,12 @@ class HorizonIntervals(Stage, Estimator):
 
     def _calibrated(self, model: SeriesModel, step: Column) -> Column:
         def error(origin: Column) -> Column:
-            day = F.date_add(origin["_origin"], step)
-            return F.abs(F.get("_daily", F.unix_date(day) - F.col("_first")) - model.prediction(origin["fit"], day))
+            return F.abs(_error(model, origin, step))
 
         def summary(errors: Column) -> Column:
             n = F.size(errors).cast("long")
             half_width = F.get(errors, _covering_place(n, self.level).cast("int"))
-            prediction = model.prediction(F.col("_latest"), F.date_add("_last", step))
-            return F.struct(*named({"n_errors": n, "prediction": prediction, "half_width": half_width}))
+            return F.struct(*named({"n_errors": n, "prediction": _forecast(model, step), "half_width": half_width}))
 
         # Passing the errors through a lambda has them sorted once, however often the summary uses them.
         return F.transform(F.array(F.sort_array(F.array_compact(F.transform("_fits", error)))), summary)[0]
@@ -188,6 +219,16 @@ def _scales(panel: DataFrame, series: Series) -> DataFrame:
     return rows.where(F.col("_age") < DAYS_PER_YEAR).groupBy(*series.keys).agg(*named(summary))
 
 
+def _error(model: SeriesModel, origin: Column, step: Column) -> Column:
+    """In a row of rolling fits, how far the value ``step`` days after an origin lay above that origin's prediction."""
+    day = F.date_add(origin["_origin"], step)
+    return F.get("_daily", F.unix_date(day) - F.col("_first")) - model.prediction(origin["fit"], day)
+
+
+def _forecast(model: SeriesModel, step: Column) -> Column:
+    return model.prediction(F.col("_latest"), F.date_add("_last", step))
+
+
 def _covering_place(n: Column, level: float) -> Column:
     """Which of ``n`` sorted errors, counted from 0, a further one stays within with the chance ``level``."""
     share = Fraction(checked_level(level)).limit_denominator()
