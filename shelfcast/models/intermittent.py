@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast.features.stage import Stage
 from shelfcast.functions.errors import error_metrics
 from shelfcast.models.per_series import SeriesModel, summarize
-from shelfcast.operators.columns import named, rows_of, stack
+from shelfcast.operators.columns import named, rows_of, stack, with_columns_once
 from shelfcast.operators.histories import history
 from shelfcast.series import Series
 from shelfcast.sources.folders import materialize
@@ -69,21 +69,9 @@ class IntermittentDemand(Stage, Estimator):
     def _fit(self, training: DataFrame) -> IntermittentModel:
         if self.method not in METHODS or not (0 <= self.alpha <= 1 and 0 <= self.beta <= 1):
             raise ValueError(f"choose a method from {METHODS} and weights from 0 to 1")
-        unknown = F.lit(None).cast("double")
-        state = F.aggregate(history(self.series), _state(unknown, unknown, unknown, F.lit(0)), self._observe)
+        state = F.aggregate(history(self.series), _unsold(), lambda last, now: _after(last, now, self.alpha, self.beta))
         return IntermittentModel(self.series, summarize(training, self.series, {"state": state}), self)
 
-    def _observe(self, state: Column, point: Column) -> Column:
-        def moved(name: str, towards: Column | float, share: float) -> Column:
-            return state[name] + share * (towards - state[name])
-
-        units, waited = point["value"], state["waited"] + 1
-        size = F.coalesce(moved("size", units, self.alpha), units)
-        interval = F.coalesce(moved("interval", waited, self.alpha), waited)
-        after_demand = _state(size, interval, F.coalesce(moved("chance", 1.0, self.beta), 1 / waited), F.lit(0))
-        after_none = _state(state["size"], state["interval"], moved("chance", 0.0, self.beta), waited)
-        return F.when(units > 0, after_demand).otherwise(after_none)
-
 
 @dataclass(eq=False)
 class IntermittentModel(SeriesModel):
@@ -93,14 +81,46 @@ class IntermittentModel(SeriesModel):
 
     def rates(self, fit: Column) -> dict[str, Column]:
         """What every method predicts from a ``fit``; null without a demand."""
-        state = fit["state"]
-        plain = state["size"] / state["interval"]
-        return {CROSTON: plain, SBA: plain * (1 - self.spec.alpha / 2), TSB: state["size"] * state["chance"]}
+        return _rates(fit["state"], self.spec.alpha)
 
     def prediction(self, fit: Column, time: Column) -> Column:
         return F.when(fit["n"] > 0, F.coalesce(self.rates(fit)[self.spec.method], F.lit(0.0)))
 
 
+@dataclass(eq=False)
+class AutoIntermittent(Stage, Estimator):
+    """Choose per series the method and weights of ``IntermittentDemand`` that best predict each next observation.
+
+    Small weights suit a steady rate, and a large ``beta`` one that fades or picks up. The squared errors after the
+    first demand decide; a tie goes to the method first by name, then to the smaller weights. ``fit.state`` has the
+    ``method``, ``alpha``, ``beta`` (null unless TSB) and the final ``rate``, which is 0 without a demand.
+
+    The whole grid is tried inside the series' own row, so its size adds nothing to the one shuffle.
+    """
+
+    series: Series
+    alphas: Sequence[float] = (0.02, 0.05, 0.1, 0.2)
+    betas: Sequence[float] = (0.02, 0.05, 0.1, 0.2)
+
+    def _fit(self, training: DataFrame) -> AutoIntermittentModel:
+        if not self.alphas or not self.betas or not all(0 <= weight <= 1 for weight in (*self.alphas, *self.betas)):
+            raise ValueError("give at least one alpha and one beta, all from 0 to 1")
+        pairs = ({"alpha": float(alpha), "beta": float(beta)} for alpha in self.alphas for beta in self.betas)
+        grid = F.array(*(F.struct(*named(pair)) for pair in pairs))
+        best = F.array_min(F.transform(grid, lambda pair: _best_method(F.col("fit.state"), pair.alpha, pair.beta)))
+        fits = summarize(training, self.series, {"state": history(self.series)})
+        chosen = with_columns_once(fits, {"fit": F.col("fit").withField("state", best)})
+        return AutoIntermittentModel(self.series, chosen)
+
+
+@dataclass(eq=False)
+class AutoIntermittentModel(SeriesModel):
+    """The chosen method and final rate of every series."""
+
+    def prediction(self, fit: Column, time: Column) -> Column:
+        return F.when(fit["n"] > 0, fit["state"]["rate"])
+
+
 def compare_rates(
     estimator: IntermittentDemand, training: DataFrame, testing: DataFrame, whole: DataFrame, methods: Sequence[str]
 ) -> DataFrame:
@@ -154,3 +174,45 @@ class ByDemandPatternModel(Stage, Model):
 
 def _state(size: Column, interval: Column, chance: Column, waited: Column) -> Column:
     return F.struct(*named({"size": size, "interval": interval, "chance": chance, "waited": waited}))
+
+
+def _unsold() -> Column:
+    unknown = F.lit(None).cast("double")
+    return _state(unknown, unknown, unknown, F.lit(0))
+
+
+def _after(state: Column, point: Column, alpha: Column | float, beta: Column | float) -> Column:
+    """The state once a further point has been observed."""
+
+    def moved(name: str, towards: Column | float, share: Column | float) -> Column:
+        return state[name] + share * (towards - state[name])
+
+    units, waited = point["value"], state["waited"] + 1
+    size = F.coalesce(moved("size", units, alpha), units)
+    interval = F.coalesce(moved("interval", waited, alpha), waited)
+    after_demand = _state(size, interval, F.coalesce(moved("chance", 1.0, beta), 1 / waited), F.lit(0))
+    after_none = _state(state["size"], state["interval"], moved("chance", 0.0, beta), waited)
+    return F.when(units > 0, after_demand).otherwise(after_none)
+
+
+def _rates(state: Column, alpha: Column | float) -> dict[str, Column]:
+    plain = state["size"] / state["interval"]
+    return {CROSTON: plain, SBA: plain * (1 - alpha / 2), TSB: state["size"] * state["chance"]}
+
+
+def _best_method(points: Column, alpha: Column, beta: Column) -> Column:
+    """Score all methods in one walk through a history. The result sorts by its sum of ``squares``."""
+
+    def observe(walk: Column, point: Column) -> Column:
+        sold, rates = F.greatest(point["value"], F.lit(0.0)), _rates(walk["state"], alpha)
+        squares = {method: walk[method] + F.coalesce((sold - rates[method]) ** 2, F.lit(0.0)) for method in METHODS}
+        return F.struct(*named({"state": _after(walk["state"], point, alpha, beta), **squares}))
+
+    def best(walk: Column) -> Column:
+        results = []
+        for method, rate in _rates(walk["state"], alpha).items():
+            choice = {"method": method, "alpha": alpha, "beta": F.when(F.lit(method == TSB), beta)}
+            results.append(F.struct(*named({"squares": walk[method], **choice, "rate": F.coalesce(rate, F.lit(0.0))})))
+        return F.least(*results)
+
+    return F.aggregate(points, F.struct(*named({"state": _unsold(), **dict.fromkeys(METHODS, 0.0)})), observe, best)

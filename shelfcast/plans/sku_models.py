@@ -15,7 +15,15 @@ from shelfcast.models.autoregression import AR1, PooledAutoregression
 from shelfcast.models.baselines import SEASONAL_MEAN, Baseline
 from shelfcast.models.conformal import HorizonIntervals
 from shelfcast.models.custom import Forecaster, forecast_each_series, weekday_median
-from shelfcast.models.intermittent import CROSTON, TSB, ByDemandPattern, IntermittentDemand, compare_rates
+from shelfcast.models.intermittent import (
+    CROSTON,
+    TSB,
+    AutoIntermittent,
+    ByDemandPattern,
+    IntermittentDemand,
+    classify_demand,
+    compare_rates,
+)
 from shelfcast.models.lagged import LAGS, LaggedRegression
 from shelfcast.models.per_series import SeriesModel, fit_status
 from shelfcast.models.smoothing import AutoEts, HoltWinters, score_level_weights
@@ -81,6 +89,14 @@ def intermittent_demand_forecast(
     return compare_rates(IntermittentDemand(SKU_UNITS), training, testing, history, methods)
 
 
+def auto_intermittent_forecast(spark: SparkSession, data_dir: str, holdout: str = HOLDOUT) -> DataFrame:
+    """Choose method and weights for every SKU that is often zero in training, and predict its held-out days."""
+    sides = load_sku_sides(spark, data_dir, holdout)
+    sparse = materialize(classify_demand(sides[0], SKU_UNITS).where("sparse").select("sku_id"), "sparse-series")
+    training, testing = (SKU_UNITS.join(side, sparse, "semi") for side in sides)
+    return _held_out(AutoIntermittent(SKU_UNITS).fit(training), testing, "method", "alpha", "beta").drop("status")
+
+
 def pattern_smoothing_forecast(spark: SparkSession, data_dir: str, holdout: str = HOLDOUT) -> DataFrame:
     """Predict every SKU's held-out days by the smoothing that suits it: TSB if it is ``sparse``, else automatic ETS."""
     training, testing = load_sku_sides(spark, data_dir, holdout)
@@ -114,6 +130,25 @@ def horizon_interval_coverage(
     return coverage_by(bounded, F.col("units"), F.ceil(F.col("step") / 7).cast("int").alias("weeks_ahead"))
 
 
+def reorder_points(
+    spark: SparkSession,
+    data_dir: str,
+    lead_time: str = "14 days",
+    service_level: float = LEVEL,
+    model: Estimator | None = None,
+    window: int = 28,
+) -> DataFrame:
+    """Give every SKU the stock that lasts through the ``lead_time`` with the chance ``service_level``.
+
+    That is the demand that the ``model`` expects from the last ``window`` days, by default the weekday mean, plus a
+    safety stock from the SKU's own errors on earlier lead times. A SKU with too short or too gappy a history has none.
+    """
+    model = model or Baseline(SKU_UNITS, SEASONAL_MEAN)
+    totals = HorizonIntervals(model, lead_time, service_level, window=window).totals(load_observations(spark, data_dir))
+    totals = totals.withColumn("reorder_point", F.col("expected") + F.col("margin"))
+    return totals.withColumnRenamed("margin", "safety_stock")
+
+
 def tune_smoothing_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try smoothing weights from 10% to 90% on every SKU, and choose by the one-step-ahead error."""
     alphas = [pct / 100 for pct in range(10, 100, 10)]

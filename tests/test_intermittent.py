@@ -1,5 +1,7 @@
 """Models of series that are often zero, against a plain loop and on planted patterns."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -8,6 +10,8 @@ from shelfcast.models.intermittent import (
     CROSTON,
     METHODS,
     TSB,
+    AutoIntermittent,
+    AutoIntermittentModel,
     ByDemandPattern,
     ByDemandPatternModel,
     IntermittentDemand,
@@ -78,3 +82,45 @@ def test_sparse_skus_never_get_a_negative_rate_and_the_others_keep_their_smoothi
     assert len(routed) == len(smoothed) and sparse.any() and (routed.prediction[sparse] >= 0).all()
     np.testing.assert_allclose(routed.prediction[~sparse], smoothed.prediction[~sparse])
     assert rmse(routed.actual[sparse], routed.prediction[sparse]) < rmse(routed.actual[sparse], 0)
+
+
+def plain_choice(values, weights) -> tuple:
+    values, tried = values[~np.isnan(values)], []
+    for method, alpha, beta in product(METHODS, weights, weights):
+        later = range(np.argmax(values > 0) + 1, len(values))
+        squares = sum((max(values[t], 0) - plain_rates(values[:t], alpha, beta)[method]) ** 2 for t in later)
+        tried.append((squares, method, alpha, beta))
+    _, method, alpha, beta = min(tried)
+    return method, alpha, beta if method == TSB else None, pytest.approx(plain_rates(values, alpha, beta)[method])
+
+
+def test_a_saved_choice_equals_refitting_every_setting_before_every_day(spark, tmp_path):
+    chance, weights = np.random.default_rng(3), (0.05, 0.3)
+    values = {str(n): chance.choice([0, 0, 0, -2, np.nan, 1.5, 40], n) for n in range(30, 90, 6)}
+    values |= {None: np.append(np.tile([0, 8.0], 20), np.zeros(30)), "never": np.zeros(5), "once": np.array([0, 6.0])}
+    AutoIntermittent(SERIES, weights, weights).fit(panel(spark, values)).save(str(tmp_path / "m"))
+    forecast = AutoIntermittentModel.load(str(tmp_path / "m")).forecast("1 day")
+    found = rows(forecast, "series", "fit.state.method", "fit.state.alpha", "fit.state.beta", "prediction")
+    assert {row[0]: row[1:] for row in found} == {name: plain_choice(each, weights) for name, each in values.items()}
+    assert {row[1] for row in found} == set(METHODS)
+
+
+def test_chosen_weights_stay_calm_on_a_steady_rate_and_follow_one_that_switches(spark):
+    chance, days = np.random.default_rng(4), np.arange(900)
+    chances = {"steady": np.full(900, 0.3), "switching": np.where(days // 75 % 2, 0.02, 0.7)}
+    frame = panel(spark, {f"{kind}{n}": 10 * (chance.random(900) < p) for kind, p in chances.items() for n in range(20)})
+
+    def errors(estimator) -> dict[str, float]:
+        rates = next_day(estimator, frame)
+        return {kind: rmse([rates[f"{kind}{n}"] for n in range(20)], 10 * p[-1]) for kind, p in chances.items()}
+
+    chosen = errors(AutoIntermittent(SERIES))
+    assert chosen["steady"] < 0.7 * errors(IntermittentDemand(SERIES, TSB))["steady"]
+    assert chosen["switching"] < 0.3 * errors(IntermittentDemand(SERIES, CROSTON))["switching"]
+
+
+def test_the_job_covers_the_sparse_skus_and_is_no_worse_than_fixed_weights(spark, medium_dir):
+    chosen = to_pandas(sku_models.auto_intermittent_forecast(spark, medium_dir), "sku_id", "date")
+    fixed = to_pandas(sku_models.pattern_smoothing_forecast(spark, medium_dir).where("sparse"), "sku_id", "date")
+    assert chosen[["sku_id", "date"]].equals(fixed[["sku_id", "date"]]) and (chosen.prediction >= 0).all()
+    assert rmse(chosen.actual, chosen.prediction) <= rmse(fixed.actual, fixed.prediction)
