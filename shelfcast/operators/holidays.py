@@ -1,7 +1,7 @@
 """Predictors from a company calendar of ``holiday_date`` and ``holiday_name``.
 
-Only tables with at most one row of dates per calendar day are broadcast, so their size is bounded whatever the
-calendar table holds.
+The calendar bounds the tables of dates that are broadcast, whatever the holiday table holds. Names have no such
+bound, so their size is checked first.
 """
 
 from __future__ import annotations
@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import salted_join
 from shelfcast.operators.splits import time_span
 
+BROADCAST_NAME_BYTES = 16 << 20
+
 
 def flag_holidays(frame: DataFrame, date: str, holidays: DataFrame, name: str = "holiday") -> DataFrame:
     """Add a column that is 1 on listed days and 0 on others."""
@@ -25,9 +28,7 @@ def with_holiday_features(frame: DataFrame, date: str, holidays: DataFrame) -> D
     The nearest holidays are worked out once per calendar day, which turns a range join into a lookup by date.
     """
     first, last = time_span(holidays, "holiday_date")
-    names = F.array_join(F.sort_array(F.collect_set("holiday_name")), "; ").alias("holiday_names")
-    named_days = holidays.dropna(subset="holiday_name").groupBy(F.col("holiday_date").alias(date)).agg(names)
-    rows = frame.join(F.broadcast(_nearest_holidays(holidays, date)), date, "left").join(named_days, date, "left")
+    rows = _with_names(frame, date, holidays).join(F.broadcast(_nearest_holidays(holidays, date)), date, "left")
 
     day = F.col(date)
     before = F.coalesce("_before", F.when(day > last, last))
@@ -41,6 +42,18 @@ def with_holiday_features(frame: DataFrame, date: str, holidays: DataFrame) -> D
     )
 
 
+def _with_names(frame: DataFrame, date: str, holidays: DataFrame) -> DataFrame:
+    """Add ``holiday_names`` without moving the rows, or, if the names are too large, by a join that splits busy days."""
+    names = F.array_join(F.sort_array(F.collect_set("holiday_name")), "; ").alias("holiday_names")
+    listed = holidays.dropna(subset=["holiday_date", "holiday_name"])
+    named_days = listed.groupBy(F.col("holiday_date").alias(date)).agg(names)
+    (size,) = listed.agg(F.sum(F.octet_length("holiday_name") + len("; "))).first()
+    if (size or 0) <= BROADCAST_NAME_BYTES:
+        return frame.join(F.broadcast(named_days), date, "left")
+    days = frame.groupBy(date).agg(F.count("*").alias("_rows")).join(named_days, date, "left")
+    return salted_join(frame, days, [date], "_rows")
+
+
 def _nearest_holidays(holidays: DataFrame, date: str) -> DataFrame:
     """Every day from the first holiday to the last, with the holiday on or before it and the one on or after it."""
     listed = holidays.agg(F.sort_array(F.collect_set("holiday_date")).alias("days"))

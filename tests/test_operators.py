@@ -17,7 +17,7 @@ from shelfcast.operators.outliers import flag_inliers
 from shelfcast.operators.ranking import SortedValues, exact_quantiles, level_codes
 from shelfcast.operators.splits import count_split, rolling_origins, slice_rows, time_split
 from shelfcast.operators.windows import DayWindows
-from tests.support import SERIES, day, panel, rows, table, to_pandas
+from tests.support import SERIES, day, panel, plan_of, rows, table, to_pandas
 
 DATED = "series string, date date, y double"
 
@@ -137,6 +137,17 @@ def test_predictors_cannot_see_their_own_day(spark):
         DayWindows(SERIES).lags([0])
 
 
+@pytest.mark.parametrize("name_bytes", [0, 100])
+def test_holiday_names_are_broadcast_only_while_they_are_small(spark, settings, monkeypatch, name_bytes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("shelfcast.operators.holidays.BROADCAST_NAME_BYTES", name_bytes)
+    listed = [(day(1), "b"), (day(1), "a"), (day(1), "a"), (day(2), None), (None, "undated")]
+    frame = table(spark, [("s", date, 1.0) for date in (None, day(0), day(1), day(2))], DATED)
+    result = with_holiday_features(frame, "date", table(spark, listed, "holiday_date date, holiday_name string"))
+    assert ("SortMergeJoin" in plan_of(result)) == (name_bytes == 0)
+    assert rows(result, "date", "holiday_names") == [(None, None), (day(0), None), (day(1), "a; b"), (day(2), None)]
+
+
 def test_no_holidays_give_no_distances(spark):
     nothing = table(spark, [], "holiday_date date, holiday_name string")
     assert rows(with_holiday_features(panel(spark, {"a": [1]}), "date", nothing)) == [
