@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.operators.columns import stack
 from shelfcast.sources.folders import Folder
 
 INDEX_FILE = "_index.json"
@@ -32,12 +33,16 @@ class StoredTable:
 
     ``merge`` gives for a column the aggregate that combines a key's values, such as ``F.sum``; it must give the same
     result when applied in stages. In any other column the latest change wins.
+
+    ``partition_by`` may name a key with few values per batch, such as a day. Each run then has a folder per value, so
+    a filter on it opens no other file, and a retention job can clear old values.
     """
 
     folder: Folder
     schema: StructType | str
     keys: Sequence[str]
     merge: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
+    partition_by: str | None = None
 
     def read(self) -> DataFrame:
         """The current rows. A filter on the keys reaches the files, which are sorted by them."""
@@ -74,7 +79,9 @@ class StoredTable:
             rows = self._combined(self._read(merged).unionByName(rows)).withColumn("_commit", F.lit(commit))
 
         def write(staged: str) -> None:
-            rows.sortWithinPartitions(*self.keys).write.parquet(f"{staged}/rows")
+            order = sorted(self.keys, key=lambda key: key != self.partition_by)
+            grouped = rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+            grouped.sortWithinPartitions(*order).write.parquet(f"{staged}/rows", partitionBy=self.partition_by)
             index = {"runs": [*runs, [commit, size]], "batches": batches}
             Folder(self.folder.spark, staged).write_text(INDEX_FILE, json.dumps(index))
 
@@ -104,7 +111,11 @@ class StoredTable:
 
     def _read(self, runs: Sequence[Sequence[int]]) -> DataFrame:
         stored = StructType(list(self._fields)).add("_commit", "integer")
-        return self.folder.spark.read.schema(stored).parquet(*(self._rows(commit) for commit, _ in runs))
+        reader, paths = self.folder.spark.read.schema(stored), [self._rows(commit) for commit, _ in runs]
+        if self.partition_by and paths:
+            # Spark discovers partitions under one root at a time.
+            return stack(map(reader.parquet, paths)).select(*stored.names)
+        return reader.parquet(*paths)
 
     def _rows(self, commit: int) -> str:
         return (self.folder / _name(commit) / "rows").path

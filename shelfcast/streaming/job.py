@@ -55,19 +55,20 @@ class StreamJob:
 
 
 def once_each(
-    apply: Callable[[DataFrame, Column, int], None], day: str, keys: Sequence[str], folder: Folder
+    apply: Callable[[DataFrame, Column, int], None], day: str, keys: Sequence[str], folder: Folder, by_day: bool = False
 ) -> Callable[[DataFrame, int], None]:
     """Hand ``apply`` only the records of a micro-batch that no earlier one had, and a condition for the batch's days.
 
     Records with the same ``day`` and ``keys`` are copies. Those already taken lie in a table in ``folder`` rather than
     in the stream's state, and a batch reads only its own days of it. So nothing is ever too late to be told from a
-    copy, and a flood of copies is merged in the tasks that read it.
+    copy, and a flood of copies is merged in the tasks that read it. With ``by_day`` the table is partitioned by day,
+    which suits a feed whose batches hold many records of a few days.
     """
 
     def apply_to_new(batch: DataFrame, batch_id: int) -> None:
         identity = [day, *keys]
         schema = batch.select(*identity, F.lit(0).cast("long").alias("batch")).schema
-        taken = StoredTable(folder, schema, identity)
+        taken = StoredTable(folder, schema, identity, partition_by=day if by_day else None)
         days = batch.select(F.unix_date(day)).distinct().collect()
         on_these_days = F.col(day).isin([F.date_from_unix_date(F.lit(number)) for (number,) in days])
         earlier = taken.read().where(on_these_days & (F.col("batch") < batch_id))

@@ -35,4 +35,5 @@ def sliding_demand_job(
         set_aside(new.where(too_late).select(*events.columns), folder / "too_late", batch_id)
 
     dated = events.withColumn("received_on", F.col("received_at").cast("date"))
-    return StreamJob(dated, once_each(apply, "received_on", ["event_id"], folder / "taken"), windows.read, folder)
+    apply_to_new = once_each(apply, "received_on", ["event_id"], folder / "taken", by_day=True)
+    return StreamJob(dated, apply_to_new, windows.read, folder)

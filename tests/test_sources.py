@@ -23,7 +23,7 @@ from shelfcast.sources.folders import Folder, materialize, shared_folder
 from shelfcast.sources.outputs import Outputs
 from shelfcast.sources.tables import read_table
 from shelfcast.sources.upserts import StoredTable
-from tests.support import rows, table, write_tables
+from tests.support import plan_of, rows, table, write_tables
 
 # Made-up text of the characters that CSV readers and writers get wrong.
 AWKWARD_TEXT = st.none() | st.text(' ,"\\\r\n\t#NAé\U0001f4e6', max_size=6)
@@ -139,6 +139,17 @@ class TestStoredTable:
         self.add(spark, stock, [], 0)
         assert stock.read().columns == ["name", "shelf", "units"] and stock.read().isEmpty()
 
+    def test_partitions_are_pruned_and_merge_with_earlier_plain_runs(self, spark, stock, tmp_path, monkeypatch):
+        monkeypatch.setattr("shelfcast.sources.upserts.FREE_RUNS", 2)
+        self.add(spark, stock, [("a", 1, 1)], 0)
+        stock = replace(stock, partition_by="shelf")
+        self.add(spark, stock, [("a", 1, 2), ("b", None, 4)], 1)
+        assert rows(stock.read()) == [("a", 1, 3), ("b", None, 4)]
+        self.add(spark, stock, [("b", None, 8), ("c", 2, 16)], 2)
+        assert rows(stock.read()) == [("a", 1, 3), ("b", None, 12), ("c", 2, 16)] and len(stock.superseded()) == 2
+        assert len(list(tmp_path.glob("commit-*3/rows/shelf=*"))) == 3
+        assert "PartitionFilters: [isnotnull(shelf" in plan_of(stock.read().where("shelf = 2"))
+
     def test_replaces_rows_by_key_null_included(self, spark, stock):
         stock = replace(stock, merge={})
         stock.upsert(table(spark, [(None, 1, 5), ("a", 1, 6)], self.SCHEMA), 0)
