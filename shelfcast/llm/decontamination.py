@@ -3,25 +3,33 @@
 from __future__ import annotations
 
 import math
+import pickle
+import zlib
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, islice, pairwise
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from shelfcast.llm.characters import Folded, Folding, as_text, map_texts
+from shelfcast.llm.characters import Folded, Folding, as_text, text_groups
 from shelfcast.llm.edit_distance import WORD_BITS, best_match, distances
 from shelfcast.llm.expressions import ROW, bring_back, set_aside
 from shelfcast.operators.columns import stack
 from shelfcast.operators.joins import ROWS_PER_TASK, join_on, salted_join
+from shelfcast.session import ship_code_with_tasks
 from shelfcast.sources.folders import materialize
 
 HITS_PER_PASS = 1 << 13
 CHARACTERS_PER_GROUP = 1 << 19
+# Enough text for the search with an index to outweigh building it, and what a row's list of matches adds to that.
+BLOCK_BYTES, ROW_BYTES = 64 << 20, 64
 # Sections tell characters apart only by their remainder, which can make a distance smaller but never larger.
 CHARACTER_CLASSES = 61
 
@@ -35,12 +43,15 @@ class BenchmarkSearch:
     Every item with a letter or digit is searched, however short; the others, and null, are in no text. A repeated
     item counts once.
 
-    The items are broadcast in shards of about ``shard_characters``. With one shard, nothing is shuffled. Each further
-    shard reads the texts again and writes only what it finds, and one salted join brings all of that to the documents.
+    Up to ``shard_characters`` of items, counted in UTF-8 bytes, are broadcast compressed. The texts are then read once
+    and nothing is shuffled. A task holds a block of texts and indexes about ``index_characters`` of items at a time,
+    so its memory doesn't grow with the number of indexes. Beyond that bound each further shard reads the texts again
+    and writes only what it finds, and one salted join brings all of that to the documents.
     """
 
     error_rate: float = 0.1
-    shard_characters: int = 2_000_000
+    shard_characters: int = 256_000_000
+    index_characters: int = 2_000_000
     text: str = "text"
     item_id: str = "item_id"
     item_text: str = "text"
@@ -66,7 +77,7 @@ class BenchmarkSearch:
     def _searched(self, documents: DataFrame, items: DataFrame) -> DataFrame:
         items = items.select(F.col(self.item_id).alias("id"), F.col(self.item_text).alias("text"))
         items = items.where(F.length("text") > 0).distinct()
-        (size,) = items.agg(F.sum(F.length("text"))).first()
+        (size,) = items.agg(F.sum(F.octet_length("text"))).first()
         shards = math.ceil((size or 1) / self.shard_characters)
         shard = F.pmod(F.xxhash64("id", "text"), F.lit(shards))
 
@@ -93,11 +104,39 @@ class BenchmarkSearch:
         return materialize(finds.where(F.isnotnull("found") | (F.col("count") > ROWS_PER_TASK)), "finds")
 
     def _matches(self, text: Column, shard: DataFrame) -> Column:
-        shared = shard.sparkSession.sparkContext.broadcast([tuple(item) for item in shard.collect()])
-        id_type = shard.schema["id"].dataType.simpleString()
-        result = f"array<struct<distance: int, item_id: {id_type}, start: int, end: int, length: int>>"
-        rate = self.error_rate
-        return map_texts(text, result, lambda: PieceIndex(shared.value, rate).search, CHARACTERS_PER_GROUP)
+        ship_code_with_tasks()
+        parts = _runs(map(tuple, shard.toLocalIterator(True)), lambda item: len(item[1]), self.index_characters)
+        shared = shard.sparkSession.sparkContext.broadcast([zlib.compress(pickle.dumps(part)) for part in parts])
+        rate, id_type = self.error_rate, shard.schema["id"].dataType.simpleString()
+        result = DataType.fromDDL(f"array<struct<distance: int, item_id: {id_type}, start: int, end: int, length: int>>")
+        arrow_type = to_arrow_type(result)
+
+        @F.arrow_udf(result)
+        def matches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for found in search_parts(batches, shared.value, rate):
+                yield pa.array(found, arrow_type)
+
+        return matches(text)
+
+
+def search_parts(batches: Iterable[pa.Array], parts: Sequence[bytes], error_rate: float) -> Iterator[list[list[tuple]]]:
+    """Per batch, the matches of each text among the items of all compressed ``parts``.
+
+    One part is indexed at a time. Each block of batches meets them in the opposite order to the block before, so it
+    starts with the index at hand, and a single part is indexed only once.
+    """
+    order, indexed, index = list(parts), None, None
+    for block in _runs(batches, lambda texts: texts.nbytes + ROW_BYTES * len(texts), BLOCK_BYTES * (len(parts) > 1)):
+        found = [[[] for _ in range(len(texts))] for texts in block]
+        for part in order:
+            if part is not indexed:
+                del index
+                indexed, index = part, PieceIndex(pickle.loads(zlib.decompress(part)), error_rate)
+            groups = (group for texts in block for group in text_groups(texts, CHARACTERS_PER_GROUP))
+            for own, more in zip(chain(*found), chain.from_iterable(map(index.search, groups))):
+                own.extend(more)
+        order.reverse()
+        yield from found
 
 
 class PieceIndex:
@@ -166,6 +205,19 @@ class PieceIndex:
                 yield np.column_stack([owners, items[close], (ends - in_item)[close]]).tolist()
 
 
+def _runs(values: Iterable, size_of: Callable[..., int], least: int) -> Iterator[list]:
+    """The values in order, in lists that end as soon as their sizes add up to ``least``."""
+    run, size = [], 0
+    for value in values:
+        run.append(value)
+        size += size_of(value)
+        if size >= least:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
+
+
 def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 

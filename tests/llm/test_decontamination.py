@@ -14,7 +14,7 @@ from shelfcast.llm.edit_distance import best_match
 from shelfcast.llm.tables import read_corpus_table
 from shelfcast.sources.folders import materialize
 from tests.llm.support import DOCUMENTS, numbered, prose
-from tests.support import rows, table
+from tests.support import plan_of, rows, table
 
 ITEMS = "item_id long, text string"
 # A benchmark question made up for the test.
@@ -105,6 +105,24 @@ def test_further_shards_write_their_finds_but_no_texts(spark, monkeypatch):
     assert 0 < max(each.count() for each in written) <= len(items)
 
 
+@pytest.mark.parametrize("block_bytes", [1, 2000, decontamination.BLOCK_BYTES])
+def test_many_indexes_share_one_scan_and_equal_the_plain_table(spark, settings, monkeypatch, block_bytes):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
+    draw, items = random.Random(1), [(number, prose(9, f"item {number}")) for number in range(12)]
+    quotes = (f"{edited(items[n % 12][1], n % 9, draw)} {prose(5, n)} {items[n % 5][1] * (n % 2)}" for n in range(40))
+    texts = [*(" ".join(quote.split()) for quote in quotes), None, ""]
+    documents = materialize(numbered(spark, texts).coalesce(1), "documents")
+    marked = BenchmarkSearch(index_characters=100).mark(documents, table(spark, items, ITEMS))
+    assert plan_of(marked).count("FileScan") == 1 and "Exchange" not in plan_of(marked)
+    expected = [
+        sorted((d, name) for name, item in items if (d := plain_distance(item, f" {text or ''} ")) <= len(item) // 10)
+        for text in texts
+    ]
+    assert [[match[:2] for match in matches] for _, matches in rows(marked, "doc_id", "matches")] == expected
+    assert {0, 1, 2} <= set(map(len, expected))
+
+
 def test_a_repetitive_text_is_verified_once():
     assert PieceIndex([(1, "a" * 100)], 0.1).search(["a" * 20_000]) == [[(0, 1, 0, 100, 100)]]
 
