@@ -31,7 +31,7 @@ IDS = pa.list_(pa.int32())
 CHUNKS_PER_CALL = 1 << 14
 TEXTS_PER_BATCH = 256
 BLOCKS_PER_SHARD = 4
-# Spark's default limit on the buckets of a table.
+# Spark's default limit on the buckets of a table. With more shards than this, a task answers several in turn.
 MAX_BUCKETS = 100_000
 
 
@@ -110,9 +110,10 @@ class PieceCodec:
         model, id_name, frame = self.model, self.id, self._frame()
         normalise = partial(_normalised, model=model, block_bytes=self.block_bytes)
         blocks = rows.mapInArrow(normalise, f"block long, id {id_type}, text binary")
-        blocks = _in_buckets(blocks, "block", min(shards, MAX_BUCKETS)).groupBy("block")
+        tasks = min(shards, MAX_BUCKETS)
+        blocks = _in_buckets(blocks, "block", tasks).groupBy("block")
         requests = blocks.applyInArrow(lambda block: table.ask(block), PARCEL)
-        replies = requests.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(table.answer, PARCEL)
+        replies = requests.repartition(tasks, "shard").sortWithinPartitions("shard").mapInArrow(table.answer, PARCEL)
 
         def finish(block: pa.Table, own_replies: pa.Table) -> pa.Table:
             columns = {id_name: block["id"], "ids": table.join(block["text"], own_replies, *frame)}

@@ -5,6 +5,7 @@ import io
 import os
 import pickle
 import random
+import re
 import struct
 from collections import Counter
 from pathlib import Path
@@ -20,7 +21,7 @@ from shelfcast.llm import jobs, pieces
 from shelfcast.llm.pieces import ChunkTable, PieceCodec
 from shelfcast.llm.tables import read_corpus_table
 from tests.llm.support import AS_FOR_LARGE_TABLES, DOCUMENTS, numbered, prose, shuffles_of
-from tests.support import rows, table
+from tests.support import plan_of, rows, table
 
 PARTS = [" ", " ", "   ", " " * 19, "▁", "\n", "\t", "\0", "of", "the", "The", "1234", "<s>", "語", "😀", "ﬁ", "�"]
 ODD = [None, "", " ", "▁", "a", " a", "a ", "a▁ b", "x" * 30_000, prose(20_000, 0, "el")]
@@ -43,6 +44,13 @@ def test_ids_and_texts_equal_the_library(spark, model):
     assert codec.keeps_words_apart and spark.catalog.listTables() == []
 
 
+def test_a_task_answers_several_shards_once_they_outnumber_the_buckets(spark, model, monkeypatch):
+    monkeypatch.setattr(pieces, "MAX_BUCKETS", 3)
+    encoded = PieceCodec(model, block_bytes=200).encode(numbered(spark, MIXED))
+    assert re.search(r"hashpartitioning\(shard#\d+L, 3\)", plan_of(encoded))
+    assert rows(encoded) == [*enumerate(SentencePieceProcessor(model_proto=model).encode(MIXED))]
+
+
 def with_piece(model: bytes, piece: str) -> bytes:
     """The serialized model with one more piece, which is merged before all others."""
     fields = bytes([0x0A, len(piece.encode())]) + piece.encode() + b"\x15" + struct.pack("<f", 1.0)
