@@ -108,8 +108,8 @@ class BenchmarkSearch:
         parts = _runs(map(tuple, shard.toLocalIterator(True)), lambda item: len(item[1]), self.index_characters)
         shared = shard.sparkSession.sparkContext.broadcast([zlib.compress(pickle.dumps(part)) for part in parts])
         rate, id_type = self.error_rate, shard.schema["id"].dataType.simpleString()
-        result = DataType.fromDDL(f"array<struct<distance: int, item_id: {id_type}, start: int, end: int, length: int>>")
-        arrow_type = to_arrow_type(result)
+        result = f"array<struct<distance: int, item_id: {id_type}, start: int, end: int, length: int>>"
+        arrow_type = to_arrow_type(DataType.fromDDL(result))
 
         @F.arrow_udf(result)
         def matches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
