@@ -90,11 +90,12 @@ def _as_stars(adjacency: DataFrame) -> DataFrame:
 def _connect_and_shortcut(edges: DataFrame) -> DataFrame:
     """Point each node at its grandparent, and hand its other edges on to its smallest parent.
 
-    A root with very many children is a skewed key of the last join only, which adaptive execution splits.
+    Children are counted before they are shuffled, and those of a parent with very many are dealt out over tasks.
     """
     least = edges.groupBy("node").agg(F.min("parent").alias("least"))
     above = least.select(F.col("node").alias("parent"), F.col("least").alias("grandparent"))
-    joined = edges.select("node", "parent").distinct().join(least, "node").join(above, "parent", "left")
+    parents = edges.groupBy("parent").agg(F.count("*").alias("children")).join(above, "parent", "left")
+    joined = salted_join(edges.select("node", "parent").distinct().join(least, "node"), parents, ["parent"], "children")
     spare = F.col("parent") != F.col("least")
     ends = F.when(spare, F.col("least")).otherwise(F.col("node")), F.coalesce("grandparent", "parent")
     moved = spare | F.col("grandparent").isNotNull()

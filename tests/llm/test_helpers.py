@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from functools import partial
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -48,6 +49,15 @@ def test_components_of_chains_and_stars_spread_over_tasks(spark, settings):
     assert rows(components.connected_components(adjacency)) == expected
 
 
+def test_the_children_of_a_giant_root_are_split_over_tasks(spark, settings, monkeypatch):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(components, "salted_join", partial(components.salted_join, rows_per_task=50))
+    star = spark.range(1, 2001).selectExpr("id AS node", "if(id = 1, 0L, 1L) AS parent")
+    edges = components._connect_and_shortcut(star)
+    assert rows(edges, "node", "parent") == [(node, 0) for node in range(1, 2001)]
+    assert max(size for _, size in edges.groupBy(F.spark_partition_id()).count().collect()) < 1000
+
+
 def test_stars_keep_connections_when_memory_forces_several_merges(monkeypatch):
     monkeypatch.setattr(components, "LINKS_PER_MERGE", 16)
     links = np.random.default_rng(0).integers(200, size=(15, 2, 10))
