@@ -43,7 +43,7 @@ def with_holiday_features(frame: DataFrame, date: str, holidays: DataFrame) -> D
 
 
 def _with_names(frame: DataFrame, date: str, holidays: DataFrame) -> DataFrame:
-    """Add ``holiday_names`` without moving the rows, or, if the names are too large, by a join that splits busy days."""
+    """Add ``holiday_names`` without moving the rows, or, if they are too large, by a join that splits busy days."""
     names = F.array_join(F.sort_array(F.collect_set("holiday_name")), "; ").alias("holiday_names")
     listed = holidays.dropna(subset=["holiday_date", "holiday_name"])
     named_days = listed.groupBy(F.col("holiday_date").alias(date)).agg(names)

@@ -108,10 +108,10 @@ def test_a_saved_choice_equals_refitting_every_setting_before_every_day(spark, t
 def test_chosen_weights_stay_calm_on_a_steady_rate_and_follow_one_that_switches(spark):
     chance, days = np.random.default_rng(4), np.arange(900)
     chances = {"steady": np.full(900, 0.3), "switching": np.where(days // 75 % 2, 0.02, 0.7)}
-    frame = panel(spark, {f"{kind}{n}": 10 * (chance.random(900) < p) for kind, p in chances.items() for n in range(20)})
+    values = {f"{kind}{n}": 10 * (chance.random(900) < p) for kind, p in chances.items() for n in range(20)}
 
     def errors(estimator) -> dict[str, float]:
-        rates = next_day(estimator, frame)
+        rates = next_day(estimator, panel(spark, values))
         return {kind: rmse([rates[f"{kind}{n}"] for n in range(20)], 10 * p[-1]) for kind, p in chances.items()}
 
     chosen = errors(AutoIntermittent(SERIES))
