@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from fractions import Fraction
 
@@ -75,6 +76,27 @@ class HorizonIntervals(Stage, Estimator):
         columns = {series.time: F.col("_last"), "n_errors": n, "expected": F.col("expected"), "margin": margin}
         return with_columns_once(fits, sums).select(*series.keys, *named(columns))
 
+    def quantiles(self, panel: DataFrame, levels: Mapping[str, float]) -> DataFrame:
+        """Per series and day of the horizon, its ``step``, ``n_errors``, ``prediction`` and a quantile per named level.
+
+        Demand has rare peaks and no troughs to match them, which one half-width cannot show. A quantile is the
+        prediction plus one of the step's signed errors instead, and so takes out the model's bias too. Its rank is
+        rounded away from the median, and with too few errors for that rank it is null. Quantiles never cross.
+        """
+        series, (model, fits) = self.estimator.series, self._rolling_fits(panel)
+
+        def of_step(step: Column) -> Column:
+            def summary(errors: Column) -> Column:
+                n, prediction = F.size(errors).cast("long"), _forecast(model, step)
+                picked = {name: prediction + F.get(errors, _outward_place(n, level)) for name, level in levels.items()}
+                return F.struct(*named({"step": step, "n_errors": n, "prediction": prediction, **picked}))
+
+            return _over_origins(lambda origin: _error(model, origin, step), summary)
+
+        days = fits.select(*series.keys, "_last", F.inline_outer(F.transform(F.sequence(F.lit(1), "_steps"), of_step)))
+        time = F.date_add("_last", "step").alias(series.time)
+        return days.select(*series.keys, time, "step", "n_errors", "prediction", *levels)
+
     def _fit(self, panel: DataFrame) -> HorizonModel:
         series, (model, fits) = self.estimator.series, self._rolling_fits(panel)
         ahead = F.transform(F.sequence(F.lit(1), "_steps"), lambda step: self._calibrated(model, step))
@@ -118,8 +140,7 @@ class HorizonIntervals(Stage, Estimator):
             half_width = F.get(errors, _covering_place(n, self.level).cast("int"))
             return F.struct(*named({"n_errors": n, "prediction": _forecast(model, step), "half_width": half_width}))
 
-        # Passing the errors through a lambda has them sorted once, however often the summary uses them.
-        return F.transform(F.array(F.sort_array(F.array_compact(F.transform("_fits", error)))), summary)[0]
+        return _over_origins(error, summary)
 
 
 @dataclass(eq=False)
@@ -225,6 +246,12 @@ def _error(model: SeriesModel, origin: Column, step: Column) -> Column:
     return F.get("_daily", F.unix_date(day) - F.col("_first")) - model.prediction(origin["fit"], day)
 
 
+def _over_origins(error: Callable[[Column], Column], summary: Callable[[Column], Column]) -> Column:
+    """In a row of rolling fits, the ``summary`` of the sorted errors of all origins that have one."""
+    # Passing the errors through a lambda has them sorted once, however often the summary uses them.
+    return F.transform(F.array(F.sort_array(F.array_compact(F.transform("_fits", error)))), summary)[0]
+
+
 def _forecast(model: SeriesModel, step: Column) -> Column:
     return model.prediction(F.col("_latest"), F.date_add("_last", step))
 
@@ -235,6 +262,12 @@ def _covering_place(n: Column, level: float) -> Column:
     return F.ceil((n + 1) * share.numerator / share.denominator) - 1
 
 
+def _outward_place(n: Column, level: float) -> Column:
+    """Like ``_covering_place``, but counted down from the largest error for a level below the median."""
+    place = _covering_place(n, level) if checked_level(level) >= 0.5 else n - 1 - _covering_place(n, 1 - level)
+    return place.cast("int")
+
+
 def _bounded(step: Column, day: Column) -> list[Column]:
     columns = {"step": step, "n_errors": day["n_errors"], "prediction": day["prediction"]}
     return named(columns | bounds(day["prediction"], day["half_width"]))

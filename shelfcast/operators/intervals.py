@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.accuracy import SLACK
-from shelfcast.operators.columns import named
+from shelfcast.operators.columns import named, rows_of
 from shelfcast.operators.joins import join_on
 from shelfcast.operators.ranking import exact_quantiles
 from shelfcast.series import Series
@@ -73,6 +73,23 @@ def coverage_by(bounded: DataFrame, actual: Column, *groups: Column | str) -> Da
     return bounded.where(inside.isNotNull()).groupBy(*groups).agg(*named(summary))
 
 
+def quantile_scores(rows: DataFrame, actual: Column, levels: Mapping[str, float], *groups: Column | str) -> DataFrame:
+    """Per group and ``level``, judge the ``n`` quantiles in the column of that name that have an ``actual`` value.
+
+    The shares of values ``below`` and ``at_or_below`` their quantile should enclose the level; they differ where values
+    tie, as zeros do. The mean ``pinball`` loss is lowest for the true quantile, so it also ranks forecasts.
+    """
+    errors = rows_of({"level": level, "_error": actual - F.col(name)} for name, level in levels.items())
+    error, level = F.col("_error"), F.col("level")
+    summary = {
+        "n": F.count("*"),
+        "below": F.avg((error < -SLACK).cast("int")),
+        "at_or_below": F.avg((error <= SLACK).cast("int")),
+        "pinball": F.avg(F.greatest(level * error, (level - 1) * error)),
+    }
+    return rows.select("*", errors).where(error.isNotNull()).groupBy(*groups, "level").agg(*named(summary))
+
+
 def with_empirical_bounds(scored: DataFrame, series: Series, cutoff: Column, level: float = LEVEL) -> DataFrame:
     """The forecasts after ``cutoff``, with bounds from the absolute errors of their own series through it.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,7 @@ from shelfcast.models.intermittent import (
     compare_rates,
 )
 from shelfcast.models.lagged import LAGS, LaggedRegression
+from shelfcast.models.lead_time import LeadTimeDemand
 from shelfcast.models.per_series import SeriesModel, fit_status
 from shelfcast.models.smoothing import AutoEts, HoltWinters, score_level_weights
 from shelfcast.models.table import ModelTable
@@ -32,13 +33,14 @@ from shelfcast.models.validation import backtest_per_series
 from shelfcast.operators.accuracy import rank_by_slice
 from shelfcast.operators.columns import named, stack
 from shelfcast.operators.grids import future_frame
-from shelfcast.operators.intervals import LEVEL, coverage_by, with_pooled_fallback
+from shelfcast.operators.intervals import LEVEL, coverage_by, quantile_scores, with_pooled_fallback
 from shelfcast.plans.inputs import HOLDOUT, HORIZON, SKU_UNITS, load_observations, load_sku_sides, load_sku_splits
 from shelfcast.sources.folders import materialize
 from shelfcast.sources.outputs import Outputs
 from shelfcast.sources.tables import read_table
 
 FOUR_WEEKS = "28 days"
+QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 
 def ar1_forecast(spark: SparkSession, data_dir: str, horizon: str = FOUR_WEEKS) -> DataFrame:
@@ -130,6 +132,34 @@ def horizon_interval_coverage(
     return coverage_by(bounded, F.col("units"), F.ceil(F.col("step") / 7).cast("int").alias("weeks_ahead"))
 
 
+def horizon_quantile_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    levels: Mapping[str, float] = QUANTILES,
+    horizon: str = HORIZON,
+    model: Estimator | None = None,
+    window: int = 28,
+) -> DataFrame:
+    """Forecast quantiles of every SKU's demand for each day ahead, which lean the way that its own errors have."""
+    intervals = HorizonIntervals(model or Baseline(SKU_UNITS, SEASONAL_MEAN), horizon, window=window)
+    return intervals.quantiles(load_observations(spark, data_dir), levels)
+
+
+def horizon_quantile_scores(
+    spark: SparkSession,
+    data_dir: str,
+    levels: Mapping[str, float] = QUANTILES,
+    horizon: str = HORIZON,
+    model: Estimator | None = None,
+    window: int = 28,
+) -> DataFrame:
+    """Forecast such quantiles without the latest ``horizon``, and score them on it per week ahead and level."""
+    training, testing = load_sku_sides(spark, data_dir, horizon)
+    intervals = HorizonIntervals(model or Baseline(SKU_UNITS, SEASONAL_MEAN), horizon, window=window)
+    scored = intervals.quantiles(training, levels).join(testing, list(SKU_UNITS.point))
+    return quantile_scores(scored, F.col("units"), levels, F.ceil(F.col("step") / 7).cast("int").alias("weeks_ahead"))
+
+
 def reorder_points(
     spark: SparkSession,
     data_dir: str,
@@ -149,6 +179,19 @@ def reorder_points(
     return totals.withColumnRenamed("margin", "safety_stock")
 
 
+def sparse_stock_levels(
+    spark: SparkSession, data_dir: str, lead_days: int = 14, service_level: float = LEVEL, unit: float = 0.25
+) -> DataFrame:
+    """Give every SKU that is often zero the stock that lasts ``lead_days``, from how its demands cluster and vary.
+
+    Unlike ``reorder_points`` it needs no earlier lead times to calibrate on, so young SKUs get a stock too.
+    """
+    history = load_observations(spark, data_dir)
+    sparse = classify_demand(history, SKU_UNITS).where("sparse").select("sku_id")
+    demand = LeadTimeDemand(SKU_UNITS, lead_days, service_level, unit=unit)
+    return demand.stock_levels(SKU_UNITS.join(history, sparse, "semi"))
+
+
 def tune_smoothing_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try smoothing weights from 10% to 90% on every SKU, and choose by the one-step-ahead error."""
     alphas = [pct / 100 for pct in range(10, 100, 10)]

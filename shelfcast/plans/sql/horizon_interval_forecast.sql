@@ -1,29 +1,10 @@
-WITH
-spans AS (
-    SELECT sku_id, min(t) AS first, max(t) AS last, (max(date) + INTERVAL 6 MONTH)::DATE - max(date) AS steps
-    FROM observations
-    GROUP BY sku_id
-),
-origins AS (SELECT sku_id, steps, last, unnest(generate_series(last, first, -7)) AS origin FROM spans),
-weekday_forecasts AS (
-    SELECT
-        sku_id, steps, last, origin, weekday,
-        coalesce(avg(units) FILTER (t % 7 = weekday), avg(units)) AS prediction
-    FROM (SELECT *, unnest(generate_series(origin - 27, origin)) AS t FROM origins)
-    JOIN observations USING (sku_id, t), range(7) AS weekdays(weekday)
-    GROUP BY sku_id, steps, last, origin, weekday
-),
-forecasts AS (
-    SELECT *, origin + step AS t
-    FROM (SELECT *, unnest(generate_series(7 - (origin - weekday) % 7, steps, 7)) AS step FROM weekday_forecasts)
-),
-errors AS (
+WITH errors AS (
     SELECT
         sku_id,
         step,
         count(*) AS n_errors,
         list_sort(list(abs(units - prediction)))[(19 * (count(*) + 1) + 19) // 20] AS half_width
-    FROM forecasts JOIN observations USING (sku_id, t)
+    FROM rolling_forecasts JOIN observations USING (sku_id, t)
     GROUP BY sku_id, step
 )
 SELECT
@@ -34,5 +15,5 @@ SELECT
     prediction,
     prediction - half_width AS conf_lo,
     prediction + half_width AS conf_hi
-FROM forecasts LEFT JOIN errors USING (sku_id, step)
+FROM rolling_forecasts LEFT JOIN errors USING (sku_id, step)
 WHERE origin = last

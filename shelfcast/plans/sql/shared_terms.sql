@@ -68,6 +68,25 @@ baseline_calibration AS (
     )
     WHERE held_out
 ),
+rolling_forecasts AS (
+    WITH
+    spans AS (
+        SELECT sku_id, min(t) AS first, max(t) AS last, (max(date) + INTERVAL 6 MONTH)::DATE - max(date) AS steps
+        FROM observations
+        GROUP BY sku_id
+    ),
+    origins AS (SELECT sku_id, steps, last, unnest(generate_series(last, first, -7)) AS origin FROM spans),
+    weekday_forecasts AS (
+        SELECT
+            sku_id, steps, last, origin, weekday,
+            coalesce(avg(units) FILTER (t % 7 = weekday), avg(units)) AS prediction
+        FROM (SELECT *, unnest(generate_series(origin - 27, origin)) AS t FROM origins)
+        JOIN observations USING (sku_id, t), range(7) AS weekdays(weekday)
+        GROUP BY sku_id, steps, last, origin, weekday
+    )
+    SELECT *, origin + step AS t
+    FROM (SELECT *, unnest(generate_series(7 - (origin - weekday) % 7, steps, 7)) AS step FROM weekday_forecasts)
+),
 current_plans AS (
     SELECT sku_id, plan_source, plan_date AS date, planned_units AS predicted
     FROM demand_plans
