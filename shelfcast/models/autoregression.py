@@ -52,7 +52,7 @@ class RecursiveModel(SeriesModel):
     def _with_paths(self, fits: DataFrame, until: Column) -> DataFrame:
         ship_code_with_tasks()
         state, days = F.col("fit.state"), F.greatest(F.datediff(until, "fit.last"), F.lit(1))
-        path = F.arrow_udf(_roll_forward, "array<double>")(state, F.when(state.isNotNull(), days).otherwise(0))
+        path = F.arrow_udf(roll_forward, "array<double>")(state, F.when(state.isNotNull(), days).otherwise(0))
         return fits.select(*self.series.keys, F.struct("fit.*", path.alias("path")).alias("fit"))
 
 
@@ -142,7 +142,7 @@ class PooledAutoregression(Stage, Estimator):
         return weights.tolist()
 
 
-def _roll_forward(states: pa.Array, lengths: pa.Array) -> pa.Array:
+def roll_forward(states: pa.Array, lengths: pa.Array) -> pa.Array:
     """The next ``lengths`` values of a batch of series, advanced together; a series without a state asks for none."""
     days = lengths.to_numpy()
     offsets = np.r_[0, days.cumsum()]

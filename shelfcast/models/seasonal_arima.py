@@ -9,19 +9,26 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial, reduce
+from statistics import NormalDist
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.features.stage import Stage
 from shelfcast.models.arima import DRIFT_ERRORS, KPSS_CRITICAL, STATE_SCHEMA, dies_out, kpss
-from shelfcast.models.autoregression import RecursiveModel
-from shelfcast.models.per_series import MIN_SEARCH_OBSERVATIONS, WEEK, fit_recursions, worth_searching
+from shelfcast.models.autoregression import RecursiveModel, roll_forward
+from shelfcast.models.per_series import MIN_SEARCH_OBSERVATIONS, WEEK, days_ahead, fit_recursions, worth_searching
+from shelfcast.operators.columns import named
+from shelfcast.operators.intervals import LEVEL, bounds, checked_level
 from shelfcast.series import Series
 
 ORDER_NAMES = ("p", "d", "q", "seasonal_p", "seasonal_d", "seasonal_q")
+# How an error enters its own and the next values, the errors' sum of squares, and how many values the fit used up.
+ERROR_SCHEMA = "echoes array<double>, squares double, spent int"
 
 # A season is differenced if the pattern of this many seasons on either side explains this share of the variation.
 NEARBY_SEASONS, STRONG_SEASON = 5, 0.64
@@ -52,15 +59,42 @@ class SeasonalArima(Stage, Estimator):
     max_seasonal_order: int = 2
     min_observations: int = MIN_SEARCH_OBSERVATIONS
 
-    def _fit(self, training: DataFrame) -> RecursiveModel:
+    def _fit(self, training: DataFrame) -> SeasonalArimaModel:
         if self.season < 2:
             raise ValueError("a season must have at least two steps")
         series, limits = self.series, (self.max_order,) * 2 + (self.max_seasonal_order,) * 2
         kernel = partial(fit_seasonal_arimas, season=self.season, limits=limits)
-        schema = f"{STATE_SCHEMA}, seasonal_p int, seasonal_d int, seasonal_q int"
+        schema = f"{STATE_SCHEMA}, seasonal_p int, seasonal_d int, seasonal_q int, {ERROR_SCHEMA}"
         fittable = worth_searching(series, max(self.min_observations, 3 * self.season))
         fill = partial(filled_by_season, season=self.season)
-        return RecursiveModel(series, fit_recursions(series.spread(training), series, kernel, schema, fittable, fill))
+        fits = fit_recursions(series.spread(training), series, kernel, schema, fittable, fill)
+        return SeasonalArimaModel(series, fits)
+
+
+@dataclass(eq=False)
+class SeasonalArimaModel(RecursiveModel):
+    """A recursive model that also knows how its errors add up."""
+
+    def bounded(self, rows: DataFrame, level: float = LEVEL) -> DataFrame:
+        """Add each row's ``step`` ahead, ``prediction``, ``standard_error``, ``conf_lo`` and ``conf_hi``.
+
+        Every day brings a new error, which the coefficients carry into the later days (Box and Jenkins, 1970). So the
+        bounds level off for a series that returns to its mean, and keep widening for one that wanders. They take no
+        backtest, but assume normal errors and known coefficients. Filled gaps don't count as observed errors. Bounds
+        are null for a series that predicts its mean, and for days that are not ahead.
+        """
+        fits, fit, state = self.fits_for(rows), F.col("fit"), F.col("fit.state")
+        at_rest = F.array_repeat(F.lit(0.0), F.size(state["weights"]))
+        one_error = {"constant": 0.0, "weights": state["weights"], "recent": at_rest, "shocks": state["echoes"]}
+        growth = F.arrow_udf(_variance_growth, "array<double>")(F.struct(*named(one_error)), F.size(fit["path"]))
+        joined = self.series.join(rows, fits.withColumn("_growth", growth))
+
+        step = days_ahead(fit, F.col(self.series.time))
+        variance = state["squares"] / F.greatest(fit["n"] - state["spent"], F.lit(1))
+        error = F.sqrt(variance * F.get("_growth", step - 1)).alias("standard_error")
+        half_width = NormalDist().inv_cdf((1 + checked_level(level)) / 2) * F.col("standard_error")
+        predicted = joined.select(*rows.columns, step.alias("step"), self._own_prediction, error)
+        return predicted.withColumns(bounds(F.col("prediction"), half_width))
 
 
 class Arma(NamedTuple):
@@ -171,7 +205,7 @@ def _fit(values: np.ndarray, season: int, limits: Orders) -> dict:
         changes, strides = np.diff(changes), [*strides, 1]
     drifts = len(strides) == 1 and abs(changes.mean()) * np.sqrt(len(changes)) > DRIFT_ERRORS * changes.std()
     centre = changes.mean() if drifts or not strides else 0.0
-    model = Arma([np.zeros(0)] * 4, changes)
+    model = Arma([np.zeros(0)] * 4, changes - centre)
     if changes.std() > noise:
         model = ArmaSearch(changes - centre, season).best(limits)
 
@@ -189,9 +223,18 @@ def _fit(values: np.ndarray, season: int, limits: Orders) -> dict:
         "recent": np.pad(values, (width, 0))[-width:],
         "shocks": np.pad(shocks, (0, width - len(shocks))),
         "season": [0.0],
+        "echoes": np.pad(echoes, (0, width - len(echoes))),
+        "squares": model.errors @ model.errors,
+        "spent": sum(strides) + sum(model.orders),
     }
 
 
+def _variance_growth(states: pa.Array, lengths: pa.Array) -> pa.Array:
+    """For each day ahead, the variance as a multiple of one day's, from states at rest that get a single error."""
+    responses = roll_forward(states, lengths)
+    return pa.array([np.cumsum(each.values.to_numpy() ** 2) for each in responses], pa.list_(pa.float64()))
+
+
 def _has_strong_season(values: np.ndarray, season: int) -> bool:
     deviations = values - _mean_around(values, season // 2)
     by_place = (deviations[place::season] for place in range(season))

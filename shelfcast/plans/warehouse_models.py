@@ -78,6 +78,15 @@ def seasonal_arima_forecast(
     return rows.select(*series.point, "side", *named(details), F.col(series.value).alias("actual"), "prediction")
 
 
+def seasonal_arima_intervals(
+    spark: SparkSession, data_dir: str, season: int = WEEK, level: float = LEVEL, horizon: str = HORIZON
+) -> DataFrame:
+    """Forecast every warehouse by seasonal ARIMA, with bounds that widen as its own coefficients imply."""
+    series, panel = WAREHOUSE_DEMAND, load_stored_panel(spark, data_dir)
+    future = future_frame(panel, series, horizon, "1 day").drop("step_no")
+    return SeasonalArima(series, season).fit(panel).bounded(future, level)
+
+
 def warehouse_interval_forecast(
     spark: SparkSession, data_dir: str, model: Estimator | None = None, level: float = LEVEL, horizon: str = HORIZON
 ) -> DataFrame:

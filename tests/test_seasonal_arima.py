@@ -5,12 +5,15 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.models.arima import AutoArima
-from shelfcast.models.seasonal_arima import ORDER_NAMES, ArmaSearch, SeasonalArima, filled_by_season
+from shelfcast.models.seasonal_arima import ORDER_NAMES, ArmaSearch, SeasonalArima, SeasonalArimaModel, filled_by_season
+from shelfcast.operators.intervals import coverage_by
 from shelfcast.plans import warehouse_models
+from shelfcast.plans.inputs import WAREHOUSE_DEMAND, load_split_panel
 from tests.learning import POINT, sides
-from tests.support import SERIES, panel, rmse, to_pandas
+from tests.support import SERIES, day, panel, rmse, rows, table, to_pandas
 
 
 def recursion(shocks: np.ndarray, ar: float, ma: float, seasonal_ar: float, seasonal_ma: float) -> np.ndarray:
@@ -81,3 +84,48 @@ def test_job_tests_and_forecasts_every_warehouse(spark, request, folder):
         pair = soon[["actual", "prediction"]]
         assert (pair - pair.groupby(soon.warehouse, dropna=False).transform("mean")).corr().iloc[0, 1] > 0.2
         assert soon[["seasonal_p", "seasonal_d", "seasonal_q"]].any(axis=None)
+
+
+def test_standard_errors_are_those_of_the_planted_recursion(spark):
+    planted, steps = (0.6, 0.3, 0.7, -0.3), 40
+    frame = panel(spark, {"a": recursion(3 * np.random.default_rng(2).normal(size=6000 + steps), *planted)})
+    known = F.col("date") < day(6000)
+    result = to_pandas(SeasonalArima(SERIES).fit(frame.where(known)).bounded(frame.where(~known), 0.9), "step")
+    response = recursion(np.eye(steps)[0], *planted)
+    np.testing.assert_allclose(result.standard_error, 3 * np.sqrt(np.cumsum(response**2)), rtol=0.06)
+    np.testing.assert_allclose(result.conf_hi - result.prediction, 1.644854 * result.standard_error, rtol=1e-6)
+
+
+@pytest.mark.parametrize("wanders, missing", [(True, 0.0), (False, 0.3)])
+def test_bounds_hold_near_and_far_and_despite_gaps(spark, wanders, missing):
+    chance = np.random.default_rng(3)
+    noise = chance.normal(size=(200, 528))
+    values = 50 + (noise.cumsum(axis=1) if wanders else noise)
+    values[chance.random(values.shape) < missing] = np.nan
+    frame, known = panel(spark, {str(n): each for n, each in enumerate(values)}), F.col("date") < day(500)
+    bounded = SeasonalArima(SERIES).fit(frame.where(known)).bounded(frame.where(~known)).where("step <= 28")
+    weeks = to_pandas(coverage_by(bounded, F.col("y"), F.ceil(F.col("step") / 7).alias("week")), "week")
+    assert weeks.coverage.tolist() == pytest.approx([0.95] * 4, abs=0.03)
+    assert weeks.mean_half_width[3] / weeks.mean_half_width[0] == pytest.approx(2.6 if wanders else 1.0, rel=0.1)
+
+
+def test_a_saved_model_bounds_only_fitted_series_and_later_days(spark, tmp_path):
+    SeasonalArima(SERIES).fit(panel(spark, {None: 2.0 * np.arange(60), "short": [1.0, 2.0]})).save(str(tmp_path / "m"))
+    asked = [(None, day(59)), (None, day(70)), ("new", day(1)), ("short", day(5))]
+    bounded = SeasonalArimaModel.load(str(tmp_path / "m")).bounded(table(spark, asked, "series string, date date"))
+    past, line, new, short = rows(bounded, "series", "date", "prediction", "conf_lo", "conf_hi")
+    assert line[2:] == pytest.approx((140, 140, 140))
+    assert past[2:] == new[2:] == (None, None, None) and short[2:] == (1.5, None, None)
+
+
+def test_bounds_cover_the_warehouses_held_out_demand(spark, medium_dir):
+    history, split = load_split_panel(spark, medium_dir, "6 months")
+    bounded = SeasonalArima(WAREHOUSE_DEMAND).fit(split.training(history)).bounded(split.testing(history))
+    assert coverage_by(bounded, F.col("daily_demand")).first().coverage == pytest.approx(0.95, abs=0.03)
+
+
+def test_interval_job_never_narrows_its_bounds(spark, odd_dir):
+    result = to_pandas(warehouse_models.seasonal_arima_intervals(spark, odd_dir, horizon="10 days"), *POINT)
+    assert len(result) == 10 * pd.concat(sides(odd_dir)).warehouse.nunique(dropna=False)
+    assert result.prediction.notna().all() and result.standard_error.notna().any()
+    assert not (result.groupby("warehouse", dropna=False).standard_error.diff() < 0).any()
