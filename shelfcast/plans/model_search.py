@@ -196,7 +196,8 @@ def automl_time_budget(
 ) -> DataFrame:
     """Search under time limits and save the winner; one row per candidate says how it ended, after how long.
 
-    The limits start once the features are ready; ``preparation_seconds`` says how long that took.
+    The limits start once the features are ready; ``preparation_seconds`` says how long that took. The errors of a
+    candidate with the status ``pilot_only`` are those of its pilot, a much smaller model of the same family.
     """
     study = _study(spark, data_dir, output, max_seconds=max_seconds, max_seconds_per_model=max_seconds_per_model)
     study.save_winner()

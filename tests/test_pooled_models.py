@@ -169,6 +169,20 @@ def test_time_limits_stop_candidates_but_leave_a_winner(spark, planted):
     assert search.winner.model.transform(planted[1]).where("prediction is null").isEmpty()
 
 
+def test_a_pilot_competes_only_for_a_candidate_that_overruns(planted):
+    endless, pilot = boosted_trees(trees=100_000), boosted_trees(trees=1)
+    candidates = [
+        Candidate("flat", "GLM", linear(1e9)),
+        Candidate("slow", "GBM", endless, pilot),
+        Candidate("quick", "GLM", linear(1e8), pilot),
+    ]
+    search = AutoML(SERIES, folds=2, candidates=candidates, max_seconds_per_model=20).search(planted[0])
+    assert search.outcomes == {"flat": "finished", "slow": "pilot_only", "quick": "finished"}
+    assert search.leaderboard.count() == 3 and search.winner.candidate.name == "slow"
+    assert search.winner.workflow.regressor is pilot and search.winner.model.regressor.getNumTrees == 1
+    assert [trial.workflow.regressor is pilot for trial in search.trials[1:]] == [False, False]
+
+
 @pytest.mark.parametrize("settings", [{"folds": 1}, {"max_models": 0}, {"exclude": ["GBT"]}])
 def test_impossible_searches_are_rejected(planted, settings):
     with pytest.raises(ValueError):
