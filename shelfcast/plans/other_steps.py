@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,8 @@ from shelfcast.models.regressors import boosted_trees
 from shelfcast.models.smoothing import AutoEts
 from shelfcast.models.workflow import Workflow
 from shelfcast.operators.columns import stack
-from shelfcast.operators.grids import complete_totals, future_frame
+from shelfcast.operators.grids import complete_totals, future_frame, resample
+from shelfcast.operators.hierarchy import Hierarchy, change_variances
 from shelfcast.operators.splits import TESTING, time_split
 from shelfcast.plans.inputs import HOLDOUT, HORIZON, load_events, load_kept_orders
 from shelfcast.series import Series
@@ -62,6 +63,30 @@ def monthly_model_forecast(
     return predicted.select("model_desc", *series.point, "side", "status", "actual", "prediction")
 
 
+def reconciled_monthly_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    keys: Sequence[str] = ("warehouse", "product_category"),
+    holdout: str = HOLDOUT,
+    horizon: str = HORIZON,
+) -> DataFrame:
+    """Forecast monthly demand for the company, its warehouses and their categories, so that the three levels add up.
+
+    Every total gets its own smoothing model, whose ``prediction`` stands next to the ``reconciled`` one.
+    """
+    series, step = Series(tuple(keys), "month_start", "actual"), "1 month"
+    hierarchy = Hierarchy(series)
+    orders = load_kept_orders(spark, data_dir).withColumnsRenamed({"date": series.time, "order_demand": series.value})
+    nodes, totals = hierarchy.nodes, hierarchy.totals(resample(orders, series, "month"))
+
+    def predict(history: DataFrame, rows: DataFrame) -> DataFrame:
+        model = AtStep(AutoEts(nodes, season=12, min_observations=MIN_STEPS), step).fit(history)
+        return hierarchy.reconcile(nodes.join(model.transform(rows), change_variances(history, nodes)))
+
+    predicted = _test_and_forecast(totals, nodes, step, holdout, horizon, predict)
+    return predicted.select(*nodes.point, "side", "actual", "prediction", "reconciled")
+
+
 def _test_and_forecast(
     records: DataFrame,
     series: Series,
