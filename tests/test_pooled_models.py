@@ -259,6 +259,13 @@ def test_a_blend_ignores_a_forecast_that_would_need_a_negative_weight(spark):
     assert (*blend.weights, blend.intercept, blend.rmse) == pytest.approx((2, 0, 3, 0), abs=1e-6)
 
 
+def test_a_blend_has_each_forecast_computed_once_per_row(spark):
+    calls = spark.sparkContext.accumulator(0)
+    forecast = F.udf(lambda y: calls.add(1) or (y if y % 2 else None), "double")
+    moments = BlendMoments(panel(spark, {"a": range(20)}).withColumn("odd", forecast("y")), ["odd"], "y")
+    assert (moments.n, moments.rmse("odd"), calls.value) == (10, 0, 20)
+
+
 def test_the_one_pass_backtest_equals_a_fit_per_slice(planted):
     frame = planted[0]
     splits = rolling_origins(frame, "date", "2 months", slices=3, initial="1 year")
