@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DateType, StructType
 
 from shelfcast.features.stage import Stage
 from shelfcast.features.steps import NO_PREDICTOR
@@ -17,6 +20,7 @@ from shelfcast.operators.columns import named
 from shelfcast.operators.joins import salted_join
 from shelfcast.operators.ranking import level_codes
 from shelfcast.series import Series
+from shelfcast.session import ship_code_with_tasks
 from shelfcast.sources.folders import materialize
 
 BASELINE = "series_baseline"
@@ -27,6 +31,11 @@ NOTHING = (0.0, 0.0)
 SMALLEST_SCALE = 1e-9
 # Days of the month are pooled in runs of this many; a single one has too few rows to tell a peak from noise.
 DAYS_PER_PART = 4
+PROFILE_SCHEMA = (
+    "scale double, sign double, weekdays map<int, struct<size: double, sign: double>>, hours map<int, double>, "
+    "months map<int, double>, years map<int, double>, parts map<int, struct<factor: double, shift: double>>, "
+    "last_year int"
+)
 
 
 @dataclass(eq=False)
@@ -152,53 +161,21 @@ class SeriesEncoder(Stage, Estimator):
         return SeriesEncoderModel(self, profiles, [found.get(no, NOTHING) for no in range(max(found, default=0) + 1)])
 
     def _profiles(self, training: DataFrame) -> DataFrame:
-        time, value = self.series.time, F.col(self.series.value)
-        rows = self.per_sample(self.series.spread(training.where(value.isNotNull())))
-        totals = {"_n": F.count(value), "_signed": F.sum(value), "_absolute": F.sum(F.abs(value))}
-        cells = self._with_weekday_sizes(rows.groupBy(*self._keys, *named(self.calendar)).agg(*named(totals)))
-
-        expected, daily = F.col("_n") * F.col("_on_weekday.size"), training.schema[time].dataType == DateType()
-        for period in ("_hour", "_month", "_year"):
-            factor = 1 + self._excess(F.col("_absolute") - expected, expected, period)
-            cells = cells.withColumn(f"_in{period}", F.lit(1.0) if daily and period == "_hour" else factor)
-            expected *= F.col(f"_in{period}")
-        in_part = {
-            "factor": 1 + self._excess(F.col("_absolute") - expected, expected, "_part"),
-            "shift": self._excess(F.col("_signed") - expected * F.col("_on_weekday.sign"), expected, "_part"),
-        }
-        cells = cells.withColumn("_in_part", F.struct(*named(in_part)))
-        profile = {
-            "scale": F.first("_scale"),
-            "sign": F.first(F.col("_mean") / F.col("_scale")),
-            "weekdays": F.map_from_entries(F.collect_set(F.struct("_weekday", "_on_weekday"))),
-            "hours": F.map_from_entries(F.collect_set(F.struct("_hour", "_in_hour"))),
-            "months": F.map_from_entries(F.collect_set(F.struct("_month", "_in_month"))),
-            "years": F.map_from_entries(F.collect_set(F.struct("_year", "_in_year"))),
-            "parts": F.map_from_entries(F.collect_set(F.struct("_part", "_in_part"))),
-            "last_year": F.max("_year"),
-        }
-        return cells.groupBy(*self._keys).agg(F.struct(*named(profile)).alias("_profile"))
-
-    def _with_weekday_sizes(self, cells: DataFrame) -> DataFrame:
-        whole, weekday = Window.partitionBy(*self._keys), Window.partitionBy(*self._keys, "_weekday")
-        n, signed, absolute = F.sum("_n"), F.sum("_signed"), F.sum("_absolute")
-        overall = {
-            "_scale": F.greatest(absolute.over(whole) / n.over(whole), F.lit(SMALLEST_SCALE)),
-            "_mean": signed.over(whole) / n.over(whole),
-        }
-        total = absolute.over(weekday) + self.weekday_prior_rows * F.col("_scale")
-        on_weekday = {
-            "size": total / (n.over(weekday) + self.weekday_prior_rows),
-            "sign": (signed.over(weekday) + self.weekday_prior_rows * F.col("_mean")) / total,
-        }
-        return cells.withColumns(overall).withColumn("_on_weekday", F.struct(*named(on_weekday)))
+        """Spark totals each series by cells of the calendar, and a task works out all factors from those at once."""
+        ship_code_with_tasks()
+        value, profile_type = F.col(self.series.value).cast("double"), StructType.fromDDL(PROFILE_SCHEMA)
+        arrow_type, daily = to_arrow_type(profile_type), training.schema[self.series.time].dataType == DateType()
+        periods, priors = list(self.calendar), (self.weekday_prior_rows, self.factor_prior_rows)
 
-    def _excess(self, left: Column, expected: Column, period: str) -> Column:
-        """What is ``left`` in a period as a share of what its days lead one to expect, whatever its mix of days."""
-        # A fixed order of summing makes the result repeatable to the last digit.
-        ordered = Window.partitionBy(*self._keys, period).orderBy(*(name for name in self.calendar if name != period))
-        cells = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return F.sum(left).over(cells) / (F.sum(expected).over(cells) + self.factor_prior_rows * F.col("_scale"))
+        @F.arrow_udf(profile_type)
+        def profile(gathered: pa.Array) -> pa.Array:
+            return pa.array([_profile(cells.values, periods, daily, *priors) for cells in gathered], arrow_type)
+
+        rows = self.per_sample(self.series.spread(training.where(F.isnotnull(self.series.value))))
+        totals = {"_n": F.count(value), "_signed": F.sum(value), "_absolute": F.sum(F.abs(value))}
+        cells = rows.groupBy(*self._keys, *named(self.calendar)).agg(*named(totals))
+        gathered = cells.groupBy(*self._keys).agg(F.collect_list(F.struct(*periods, *totals)).alias("_cells"))
+        return gathered.select(*self._keys, profile("_cells").alias("_profile"))
 
     @property
     def _keys(self) -> tuple[str, ...]:
@@ -249,3 +226,37 @@ class SeriesEncoderModel(Stage, Model):
         columns |= {name: feature.cast("float") for name, feature in features.items()}
         own = (sample.alias(name) if name == spec.samples else name for name in frame.columns)
         return spec.per_sample(spec.series.join(frame, self.profiles)).select(*own, *named(columns))
+
+
+def _profile(
+    cells: pa.StructArray, periods: Sequence[str], daily: bool, weekday_prior: float, factor_prior: float
+) -> dict[str, object]:
+    """Inside a task, the fields of ``PROFILE_SCHEMA`` from one series' totals per combination of the ``periods``."""
+    # A fixed order of summing makes the result repeatable to the last digit.
+    order = np.lexsort([cells.field(period).to_numpy() for period in reversed(periods)])
+    n, signed, absolute = (cells.field(name).to_numpy()[order] for name in ("_n", "_signed", "_absolute"))
+    levels, places = {}, {}
+    for period in periods:
+        levels[period], places[period] = np.unique(cells.field(period).to_numpy()[order], return_inverse=True)
+    scale, mean = max(absolute.sum() / n.sum(), SMALLEST_SCALE), signed.sum() / n.sum()
+
+    def excess(left: np.ndarray, expected: np.ndarray, period: str) -> np.ndarray:
+        """What is ``left`` in a period as a share of what its days lead one to expect, whatever its mix of days."""
+        return np.bincount(places[period], left) / (np.bincount(places[period], expected) + factor_prior * scale)
+
+    def by_level(period: str, values: Iterable[object]) -> list[tuple]:
+        return list(zip(levels[period].tolist(), values))
+
+    weekday = places["_weekday"]
+    total = np.bincount(weekday, absolute) + weekday_prior * scale
+    sizes = total / (np.bincount(weekday, n) + weekday_prior)
+    signs = (np.bincount(weekday, signed) + weekday_prior * mean) / total
+    profile = {"scale": scale, "sign": mean / scale, "weekdays": by_level("_weekday", zip(sizes, signs))}
+
+    expected = n * sizes[weekday]
+    for name, period in {"hours": "_hour", "months": "_month", "years": "_year"}.items():
+        factors = np.ones(1) if daily and period == "_hour" else 1 + excess(absolute - expected, expected, period)
+        profile[name], expected = by_level(period, factors), expected * factors[places[period]]
+    factors = 1 + excess(absolute - expected, expected, "_part")
+    shifts = excess(signed - expected * signs[weekday], expected, "_part")
+    return profile | {"parts": by_level("_part", zip(factors, shifts)), "last_year": levels["_year"][-1]}
