@@ -46,7 +46,7 @@ class Term(NamedTuple):
 
 
 def fit_ridges(grouped: DataFrame, series: Series, terms: Sequence[Term], by_noise: bool = False) -> DataFrame:
-    """One ridge regression with a free intercept per series, as a ``fit`` struct next to its keys.
+    """One ridge regression with a free intercept per series of ``_grouped`` rows, as a ``fit`` struct next to its keys.
 
     Spark computes the predictors; a task only solves each series' small normal equations. With ``by_noise``, the
     penalties act as priors: the clearer a series' signal, the less they shrink it.
@@ -57,7 +57,7 @@ def fit_ridges(grouped: DataFrame, series: Series, terms: Sequence[Term], by_noi
 
     def solve(rows: pa.Table) -> pa.Table:
         x, y = pc.list_flatten(rows["_x"]).to_numpy().reshape(len(rows), -1), rows["_y"].to_numpy()
-        means, span = x.mean(axis=0), pc.min_max(rows["_time"]).as_py()
+        means, span = x.mean(axis=0), (rows["_first"][0].as_py(), rows["_last"][0].as_py())
         centred = x - means
         gram, moments, strength = centred.T @ centred, centred.T @ (y - y.mean()), 1.0
         # A series with few rows per term would fit its own noise, so it keeps the full penalties.
@@ -66,12 +66,12 @@ def fit_ridges(grouped: DataFrame, series: Series, terms: Sequence[Term], by_noi
             noise = errors @ errors / (len(y) - len(gram))
             strength = max(noise / np.mean(y * y) / USUAL_NOISE, LEAST_PENALTY)
         coefficients = np.linalg.solve(gram + strength * penalties, moments)
-        fit = (len(y), span["min"], span["max"], y.mean() - means @ coefficients, coefficients)
+        fit = (len(y), *span, y.mean() - means @ coefficients, coefficients)
         return rows.select(keys).slice(0, 1).append_column("fit", pa.array([fit], arrow_type))
 
     predictors = F.array(*(term.column.cast("double") for term in terms)).alias("_x")
     target = F.col(series.value).cast("double").alias("_y")
-    rows = grouped.select(*keys, F.col(series.time).alias("_time"), target, predictors)
+    rows = grouped.select(*keys, "_first", "_last", target, predictors)
     schema = StructType([*(rows.schema[key] for key in keys), StructField("fit", fit_type)])
     return materialize(rows.groupBy(*keys).applyInArrow(solve, schema), "ridge-fits")
 
@@ -97,7 +97,7 @@ class HarmonicRegression(Stage, Estimator):
         return [Term(part, column, self.penalty) for part, group in columns.items() for column in group]
 
     def _fit(self, training: DataFrame) -> HarmonicModel:
-        rows = _flagged(_grouped(training, self.series), self.series, self.holidays)
+        rows = _flagged(_grouped(_observed(training, self.series), self.series), self.series, self.holidays)
         return HarmonicModel(self, fit_ridges(rows, self.series, self.terms()))
 
 
@@ -162,22 +162,20 @@ class BoostedAdditive(Stage, Estimator):
     def _fit(self, training: DataFrame) -> BoostedAdditiveModel:
         series, level = self.series, typical_level(training, self.series)
         spec = replace(self, segmentation=None)
-        fits = spec._fit_parts(_grouped(training, series))
+        fits = spec._fit_parts(_observed(training, series))
         if self.segmentation:
             adjusted = spec._without(("yearly", "holiday"), training, fits, level)
             changes = self.segmentation.fit(adjusted).changes("_changes")
             # Every series gets as many terms as the one with most changes; those that it lacks are always zero.
             spec = replace(self, changepoints=changes.agg(F.max(F.size("_changes"))).first()[0] or 0)
-            fits = series.join(spec._fit_parts(series.join(_grouped(training, series), changes)), changes)
+            fits = series.join(spec._fit_parts(series.join(_observed(training, series), changes)), changes)
 
         residuals = materialize(spec._without(PARTS, training, fits, level), "residuals")
         return BoostedAdditiveModel(spec, fits, level, Workflow(series, self.booster).fit(residuals))
 
-    def _fit_parts(self, grouped: DataFrame) -> DataFrame:
-        series, whole = self.series, Window.partitionBy(*self.series.keys)
-        span = {"_first": F.min(series.time).over(whole), "_last": F.max(series.time).over(whole)}
-        rows = _flagged(grouped.withColumns(span), series, self.holidays)
-        return fit_ridges(rows, series, self.terms(F.col("_first"), F.col("_last")), by_noise=True)
+    def _fit_parts(self, observed: DataFrame) -> DataFrame:
+        rows = _flagged(_grouped(observed, self.series), self.series, self.holidays)
+        return fit_ridges(rows, self.series, self.terms(F.col("_first"), F.col("_last")), by_noise=True)
 
     def _without(self, parts: Sequence[str], rows: DataFrame, fits: DataFrame, level: float) -> DataFrame:
         left = F.col(self.series.value) - sum(F.col("_parts")[name] for name in parts)
@@ -213,10 +211,17 @@ class BoostedAdditiveModel(Stage, Model):
         return self.spec.decompose(boosted, self.fits, self.level).withColumn("prediction", prediction)
 
 
-def _grouped(training: DataFrame, series: Series) -> DataFrame:
-    """Gather and sort the series while their rows are still narrow, before the predictors are added."""
-    rows = training.select(*series.point, series.value).where(F.col(series.value).isNotNull())
-    return series.gather(rows).sortWithinPartitions(*series.point)
+def _observed(training: DataFrame, series: Series) -> DataFrame:
+    return training.select(*series.point, series.value).where(F.col(series.value).isNotNull())
+
+
+def _grouped(rows: DataFrame, series: Series) -> DataFrame:
+    """Add each series' ``_first`` and ``_last`` day, which gathers and sorts the rows while they are still narrow.
+
+    Rows that lie together by some of the keys, such as all backtest slices of a series, stay where they are.
+    """
+    whole = series.in_time_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns({"_first": F.min(series.time).over(whole), "_last": F.max(series.time).over(whole)})
 
 
 def _flagged(rows: DataFrame, series: Series, holidays: DataFrame | None) -> DataFrame:

@@ -49,8 +49,11 @@ def backtest(estimator: Estimator, panel: DataFrame, splits: Sequence[Split]) ->
 
 
 def backtest_per_series(estimator: Estimator, panel: DataFrame, splits: Sequence[Split]) -> DataFrame:
-    """Like ``backtest`` for a per-series estimator; the slice becomes a further key, so one fit covers all slices."""
-    training, testing = _sides(estimator.series.gather(panel), splits)
+    """Like ``backtest`` for a per-series estimator; the slice becomes a further key, so one fit covers all slices.
+
+    A panel that is partitioned by series, as ``Series.gather`` leaves it, is fitted in the tasks that it has.
+    """
+    training, testing = _sides(panel, splits)
     return _keyed_by(estimator, "slice_id").fit(training).transform(testing)
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
@@ -224,13 +225,14 @@ def custom_series_model(
 
 def sku_model_backtest(spark: SparkSession, data_dir: str, slices: int = 2, assess: str = "3 months") -> DataFrame:
     """Refit and rank the weekday mean, smoothing, ARIMA and harmonic regression on rolling origins."""
-    history = load_observations(spark, data_dir)
     splits, families = load_sku_splits(spark, data_dir, assess, slices), _families(spark, data_dir)
 
     def predict(name: str) -> DataFrame:
         return backtest_per_series(families[name], history, splits).withColumn("model_desc", F.lit(name))
 
-    return rank_by_slice(stack(map_together(spark, predict, families)), SKU_UNITS, "model_desc")
+    with _cached_observations(spark, data_dir) as history:
+        predicted = stack(map_together(spark, predict, families))
+        return materialize(rank_by_slice(predicted, SKU_UNITS, "model_desc"), "ranks")
 
 
 def sku_forecast_run(
@@ -252,6 +254,17 @@ def sku_forecast_run(
     return outputs.table("forecast", with_pooled_fallback(forecast, models.calibration, history, SKU_UNITS))
 
 
+@contextmanager
+def _cached_observations(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+    """The observations for a job with many fits. Unlike a stored table, a cache keeps every series in its task."""
+    history = load_observations(spark, data_dir).persist()
+    try:
+        history.count()
+        yield history
+    finally:
+        history.unpersist()
+
+
 def _families(spark: SparkSession, data_dir: str) -> dict[str, Estimator]:
     return {
         SEASONAL_MEAN: Baseline(SKU_UNITS, SEASONAL_MEAN),
