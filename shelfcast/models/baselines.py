@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.features.stage import Stage
 from shelfcast.functions.dates import MONTHS, WEEKDAYS, epoch_seconds
 from shelfcast.functions.periods import Period, shift
-from shelfcast.models.per_series import SeriesModel, summarize
+from shelfcast.models.per_series import WEEK, SeriesModel, summarize
 from shelfcast.operators.accuracy import flag_best
 from shelfcast.operators.columns import named, rows_of
 from shelfcast.operators.grids import extend, resample
@@ -52,6 +52,10 @@ class BaselineModel(SeriesModel):
 
     method: str | None
 
+    @property
+    def cycle(self) -> int | None:
+        return {MEAN: 1, SEASONAL_MEAN: WEEK}.get(self.method)
+
     @property
     def weekday_mean(self) -> Column:
         """For rows with a ``fit``, the series' mean on the row's weekday; null if it never had that weekday."""

@@ -85,21 +85,24 @@ class HorizonIntervals(Stage, Estimator):
         """
         series, (model, fits) = self.estimator.series, self._rolling_fits(panel)
 
-        def of_step(step: Column) -> Column:
-            def summary(errors: Column) -> Column:
-                n, prediction = F.size(errors).cast("long"), _forecast(model, step)
-                picked = {name: prediction + F.get(errors, _outward_place(n, level)) for name, level in levels.items()}
-                return F.struct(*named({"step": step, "n_errors": n, "prediction": prediction, **picked}))
+        def summary(step: Column, errors: Column) -> Column:
+            n, prediction = F.size(errors).cast("long"), _forecast(model, step)
+            picked = {name: prediction + F.get(errors, _outward_place(n, level)) for name, level in levels.items()}
+            return F.struct(*named({"step": step, "n_errors": n, "prediction": prediction, **picked}))
 
-            return _over_origins(lambda origin: _error(model, origin, step), summary)
-
-        days = fits.select(*series.keys, "_last", F.inline_outer(F.transform(F.sequence(F.lit(1), "_steps"), of_step)))
+        days = fits.select(*series.keys, "_last", F.inline_outer(_per_step(model, summary, signed=True)))
         time = F.date_add("_last", "step").alias(series.time)
         return days.select(*series.keys, time, "step", "n_errors", "prediction", *levels)
 
     def _fit(self, panel: DataFrame) -> HorizonModel:
         series, (model, fits) = self.estimator.series, self._rolling_fits(panel)
-        ahead = F.transform(F.sequence(F.lit(1), "_steps"), lambda step: self._calibrated(model, step))
+
+        def summary(step: Column, errors: Column) -> Column:
+            n = F.size(errors).cast("long")
+            half_width = F.get(errors, _covering_place(n, self.level).cast("int"))
+            return F.struct(*named({"n_errors": n, "prediction": _forecast(model, step), "half_width": half_width}))
+
+        ahead = _per_step(model, summary, signed=False)
         return HorizonModel(series, fits.select(*series.keys, "_last", ahead.alias("_ahead")))
 
     def _rolling_fits(self, panel: DataFrame) -> tuple[SeriesModel, DataFrame]:
@@ -131,17 +134,6 @@ class HorizonIntervals(Stage, Estimator):
         columns = {"_origin": origin, series.time: time, series.value: F.col("_point.value")}
         return rows.select(*series.keys, "_steps", *named(columns))
 
-    def _calibrated(self, model: SeriesModel, step: Column) -> Column:
-        def error(origin: Column) -> Column:
-            return F.abs(_error(model, origin, step))
-
-        def summary(errors: Column) -> Column:
-            n = F.size(errors).cast("long")
-            half_width = F.get(errors, _covering_place(n, self.level).cast("int"))
-            return F.struct(*named({"n_errors": n, "prediction": _forecast(model, step), "half_width": half_width}))
-
-        return _over_origins(error, summary)
-
 
 @dataclass(eq=False)
 class HorizonModel(Stage, Model):
@@ -246,10 +238,36 @@ def _error(model: SeriesModel, origin: Column, step: Column) -> Column:
     return F.get("_daily", F.unix_date(day) - F.col("_first")) - model.prediction(origin["fit"], day)
 
 
-def _over_origins(error: Callable[[Column], Column], summary: Callable[[Column], Column]) -> Column:
-    """In a row of rolling fits, the ``summary`` of the sorted errors of all origins that have one."""
-    # Passing the errors through a lambda has them sorted once, however often the summary uses them.
-    return F.transform(F.array(F.sort_array(F.array_compact(F.transform("_fits", error)))), summary)[0]
+def _per_step(model: SeriesModel, summary: Callable[[Column, Column], Column], signed: bool) -> Column:
+    """In a row of rolling fits, the ``summary`` of each step and the sorted errors of all origins that have one there.
+
+    Only a lookup and a subtraction are left to do per origin and step. An origin's place in the history is found once,
+    and its predictions are made for one cycle of the model.
+    """
+    cycle = F.lit(model.cycle) if model.cycle else F.col("_steps")
+
+    def predictions(step: Column) -> Column:
+        return F.transform("_fits", lambda origin: model.prediction(origin["fit"], F.date_add(origin["_origin"], step)))
+
+    def of_step(origins: Column, step: Column) -> Column:
+        def error(place: Column, prediction: Column) -> Column:
+            above = F.get("_daily", place + step) - prediction
+            return above if signed else F.abs(above)
+
+        errors = F.zip_with(origins["places"], origins["predictions"][(step - 1) % cycle], error)
+        return _once(F.sort_array(F.array_compact(errors)), lambda ranked: summary(step, ranked))
+
+    shared = {
+        "places": F.transform("_fits", lambda origin: F.unix_date(origin["_origin"]) - F.col("_first")),
+        "predictions": F.transform(F.sequence(F.lit(1), cycle), predictions),
+    }
+    steps = F.sequence(F.lit(1), "_steps")
+    return _once(F.struct(*named(shared)), lambda origins: F.transform(steps, lambda step: of_step(origins, step)))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Passing a ``value`` through a lambda has it computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _forecast(model: SeriesModel, step: Column) -> Column:

@@ -64,6 +64,11 @@ class SeriesModel(Stage, Model):
     def prediction(self, fit: Column, time: Column) -> Column:
         """What a ``fit`` from ``fits_for`` predicts for a day, as an expression."""
 
+    @property
+    def cycle(self) -> int | None:
+        """The number of days after which the predictions of every fit repeat, if they do."""
+        return None
+
     def stored(self) -> Self:
         """The same model with its fits written out, for when it is used more than once."""
         return replace(self, fits=materialize(self.fits, "fits"))
