@@ -2,28 +2,41 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.parsing import is_finite
 from shelfcast.series import Series
 
+OBSERVATIONS_PER_TASK = 500_000
+
 
 def finite_reports(reports: DataFrame, series: Series) -> DataFrame:
     """The reports with a usable value, copies included."""
     return reports.where(is_finite(F.col(series.value)))
 
 
-def observations(reports: DataFrame, series: Series, keep_empty: bool = False) -> DataFrame:
+def observations(reports: DataFrame, series: Series, keep_empty: bool = False, size: int = 0) -> DataFrame:
     """Make a panel of reports in which rows of the same series and time are copies: each finite one, once.
 
     Copies merge before the shuffle, so no series brings more than one value per day from any task. The result is
     partitioned by series, and the windows, fits and joins that follow need no shuffle of their own. With
     ``keep_empty``, a series without any finite value keeps one row whose time and value are null.
+
+    Spark sizes tasks by shuffled bytes, and packed series are so small that one task would unpack and sort many
+    millions of rows. Given the rough number of reports as ``size``, the series of a large table are dealt out while
+    they are still packed, so that a task has about ``OBSERVATIONS_PER_TASK`` rows however many there are.
     """
     point = F.when(is_finite(F.col(series.value)), F.struct(series.time, series.value))
     usable = reports if keep_empty else finite_reports(reports, series)
     points = usable.groupBy(*series.keys).agg(F.collect_set(point).alias("_points"))
+    spark, tasks = reports.sparkSession, math.ceil(size / OBSERVATIONS_PER_TASK)
+    if tasks > spark.sparkContext.defaultParallelism:
+        # The planner drops a shuffle into as many tasks as the one before it, and then merges those after all.
+        tasks += tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
+        points = points.repartition(tasks, *series.keys)
     return points.select(*series.keys, F.inline_outer("_points"))
 
 

@@ -76,7 +76,7 @@ def load_sku_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_observations(spark: SparkSession, data_dir: str, keep_empty: bool = False) -> DataFrame:
     """Daily units per SKU: each finite report once."""
-    return observations(load_sku_reports(spark, data_dir), SKU_UNITS, keep_empty)
+    return observations(load_sku_reports(spark, data_dir), SKU_UNITS, keep_empty, _sku_rows(spark, data_dir))
 
 
 def load_sku_splits(spark: SparkSession, data_dir: str, assess: str = HOLDOUT, slices: int = 1) -> list[Split]:
@@ -108,3 +108,8 @@ def attach_sku_demand(forecasts: DataFrame, data_dir: str, how: str) -> DataFram
 def load_scored_plans(spark: SparkSession, data_dir: str, how: str = "left") -> DataFrame:
     """The current plans with their ``observed`` units; with ``how="inner"``, only those that have some."""
     return attach_sku_demand(load_current_plans(spark, data_dir), data_dir, how)
+
+
+def _sku_rows(spark: SparkSession, data_dir: str) -> int:
+    """The number of the stock system's rows, which Parquet knows without reading a column."""
+    return read_table(spark, data_dir, "sku_demand").count()

@@ -2,10 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.models.additive import HarmonicRegression
 from shelfcast.models.validation import backtest_per_series
-from shelfcast.plans import sku_models
+from shelfcast.plans import exploration, sku_models
 from shelfcast.plans.inputs import SKU_UNITS, load_observations, load_sku_splits
 from shelfcast.sources.folders import materialize
 from shelfcast.sources.tables import SCHEMAS, read_table, table_path
@@ -50,3 +51,14 @@ def test_a_backtest_gathers_the_series_once_for_all_families(spark, stock_dir, r
     (plan,) = ridge_plans
     assert "Exchange" not in plan and rows(ranks, "n_series", "n") == [(SKUS, 7 * SKUS)] * 8
     assert not load_observations(spark, stock_dir).storageLevel.useMemory
+
+
+def test_a_large_table_is_decomposed_in_small_tasks_with_the_same_result(spark, stock_dir, monkeypatch):
+    together = rows(exploration.seasonal_decomposition(spark, stock_dir))
+    monkeypatch.setattr("shelfcast.operators.records.OBSERVATIONS_PER_TASK", 4 * DAYS)
+    dealt = exploration.seasonal_decomposition(spark, stock_dir)
+    assert rows(dealt) == together and len(together) == SKUS * DAYS and largest_task(dealt) <= 10 * DAYS
+
+
+def largest_task(frame):
+    return np.bincount([row.task for row in frame.withColumn("task", F.spark_partition_id()).collect()]).max()
