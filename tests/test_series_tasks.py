@@ -60,5 +60,11 @@ def test_a_large_table_is_decomposed_in_small_tasks_with_the_same_result(spark,
     assert rows(dealt) == together and len(together) == SKUS * DAYS and largest_task(dealt) <= 10 * DAYS
 
 
+def test_a_forecast_run_fits_and_refits_without_gathering_the_series_again(spark, stock_dir, ridge_plans):
+    forecast = sku_models.sku_forecast_run(spark, stock_dir, holdout="7 days", horizon="3 days")
+    assert forecast.count() == 3 * SKUS and len(ridge_plans) == 2
+    assert not any("Exchange" in plan for plan in ridge_plans)
+
+
 def largest_task(frame):
     return np.bincount([row.task for row in frame.withColumn("task", F.spark_partition_id()).collect()]).max()
