@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,7 +89,8 @@ def load_sku_splits(spark: SparkSession, data_dir: str, assess: str = HOLDOUT, s
 def load_sku_sides(spark: SparkSession, data_dir: str, holdout: str = HOLDOUT) -> tuple[DataFrame, DataFrame]:
     """The training and the held-out observations. They are split in the scan, so each row is shuffled once."""
     reports, (split,) = load_sku_reports(spark, data_dir), load_sku_splits(spark, data_dir, holdout)
-    return observations(split.training(reports), SKU_UNITS), observations(split.testing(reports), SKU_UNITS)
+    observed = partial(observations, series=SKU_UNITS, size=_sku_rows(spark, data_dir))
+    return observed(split.training(reports)), observed(split.testing(reports))
 
 
 def load_current_plans(spark: SparkSession, data_dir: str) -> DataFrame:

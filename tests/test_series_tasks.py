@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from shelfcast.models.additive import HarmonicRegression
 from shelfcast.models.validation import backtest_per_series
 from shelfcast.plans import exploration, sku_models
-from shelfcast.plans.inputs import SKU_UNITS, load_observations, load_sku_splits
+from shelfcast.plans.inputs import SKU_UNITS, load_observations, load_sku_sides, load_sku_splits
 from shelfcast.sources.folders import materialize
 from shelfcast.sources.tables import SCHEMAS, read_table, table_path
 from tests.support import day, plan_of, rows, table
@@ -66,5 +66,12 @@ def test_a_forecast_run_fits_and_refits_without_gathering_the_series_again(spark
     assert not any("Exchange" in plan for plan in ridge_plans)
 
 
+def test_both_sides_of_a_large_table_come_in_small_tasks(spark, stock_dir, monkeypatch):
+    together = [rows(side) for side in load_sku_sides(spark, stock_dir, "25 days")]
+    monkeypatch.setattr("shelfcast.operators.records.OBSERVATIONS_PER_TASK", 4 * DAYS)
+    dealt = load_sku_sides(spark, stock_dir, "25 days")
+    assert [rows(side) for side in dealt] == together and max(map(largest_task, dealt)) <= 10 * 25
+
+
 def largest_task(frame):
     return np.bincount([row.task for row in frame.withColumn("task", F.spark_partition_id()).collect()]).max()
