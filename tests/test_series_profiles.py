@@ -3,9 +3,10 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.features.encoders import SeriesEncoder
-from tests.support import SERIES, panel, plan_of, to_pandas
+from tests.support import SERIES, panel, plan_of, rows, to_pandas
 
 
 @pytest.fixture(scope="module")
@@ -30,3 +31,16 @@ def test_each_factor_takes_up_what_the_earlier_ones_leave(frame):
 def test_the_days_of_a_series_are_not_sorted_once_per_factor(frame):
     plan = plan_of(SeriesEncoder(SERIES)._profiles(frame))
     assert " Sort [" not in plan and "Window" not in plan
+
+
+def test_all_training_sets_are_learned_from_one_copy_of_the_days_as_each_is_alone(frame, monkeypatch):
+    monkeypatch.setattr("shelfcast.features.encoders.SERIES_AT_ONCE", 2)
+    conditions = [F.dayofmonth("date") > 3, F.col("y") > 10, F.col("series").isNull()]
+    sets = F.array_compact(F.array(*(F.when(own, number) for number, own in enumerate(conditions))))
+    encoder, listed = SeriesEncoder(SERIES, "sets"), frame.withColumn("sets", sets)
+    plan = plan_of(encoder._profiles(listed))
+    assert "Generate" not in plan and " HashAggregate" not in plan
+    together = encoder.fit(listed)
+    for number, own in enumerate(conditions):
+        alone = SeriesEncoder(SERIES).fit(frame.where(own))
+        assert rows(together.only(number).transform(frame.where(own))) == rows(alone.transform(frame.where(own)))
