@@ -17,6 +17,8 @@ from shelfcast.concurrency import Allowance
 FITS_PART = 0.5
 # A cached row has a number for each feature and each tree of a forest, next to its objects and boosting's residuals.
 BYTES_PER_NUMBER, BYTES_PER_ROW = 4, 200
+# Boosting in blocks has up to three versions of a row, each with a target, a weight and about a byte per feature.
+BLOCK_VERSIONS, BYTES_PER_BLOCK_ROW = 3, 16
 
 running_fits = Allowance()
 
@@ -30,6 +32,11 @@ def fit_share(regressor: Estimator, matrix: DataFrame, rows: int) -> float:
     return _share(matrix.sparkSession, rows * (BYTES_PER_ROW + BYTES_PER_NUMBER * (features + trees)))
 
 
+def block_share(spark: SparkSession, rows: int, features: int) -> float:
+    """The share of that memory that boosting on so many ``rows`` in blocks takes."""
+    return _share(spark, rows * BLOCK_VERSIONS * (BYTES_PER_BLOCK_ROW + features))
+
+
 def matrix_share(spark: SparkSession, rows: int, features: int) -> float:
     """The share of that memory that the feature vectors of so many ``rows`` would take."""
     return _share(spark, rows * (BYTES_PER_ROW + 2 * BYTES_PER_NUMBER * features))

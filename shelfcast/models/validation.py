@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast.concurrency import map_together
 from shelfcast.functions.errors import error_metrics, missing_last
 from shelfcast.models.baselines import Baseline
+from shelfcast.models.boosting import BoostedTrees
 from shelfcast.models.workflow import HELD_OUT, Design
 from shelfcast.operators.columns import small_table, stack
 from shelfcast.operators.splits import TESTING, TRAINING, Split, slice_rows
@@ -118,7 +119,11 @@ def _errors_by_trees(design: Design, regressor: Estimator, sample: int) -> list[
     # The trees predict multiples of the weight, so squared weights give errors in the series' own units.
     rows = design.matrix(sample).where(HELD_OUT).withColumn("_weight", F.col("_weight") ** 2)
     (weight,) = rows.agg(F.avg("_weight")).first()
-    return [math.sqrt(loss * weight) for loss in model.regressor.evaluateEachIteration(rows, "squared")]
+    if isinstance(model.regressor, BoostedTrees):
+        losses = model.regressor.squared_errors(rows)
+    else:
+        losses = model.regressor.evaluateEachIteration(rows, "squared")
+    return [math.sqrt(loss * weight) for loss in losses]
 
 
 def _keyed_by(estimator: Estimator, key: str) -> Estimator:

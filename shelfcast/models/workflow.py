@@ -8,11 +8,14 @@ from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from itertools import product, zip_longest
 
 from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler, VectorSlicer
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +23,10 @@ from shelfcast.concurrency import map_together
 from shelfcast.features.encoders import BASELINE, LevelEncoder, SeriesEncoder
 from shelfcast.features.stage import Stage
 from shelfcast.features.steps import TimeSignature, calendar_steps, column_roles
+from shelfcast.models.bins import bin_edges, binned, edge_fraction, edge_sample
+from shelfcast.models.boosting import boost, boosts_in_blocks
 from shelfcast.models.forests import as_groves, fit_in_groves
-from shelfcast.models.memory import fit_share, matrix_share, running_fits
+from shelfcast.models.memory import block_share, fit_share, matrix_share, running_fits
 from shelfcast.operators.columns import named, stack
 from shelfcast.series import Series
 from shelfcast.sources.folders import materialize
@@ -94,7 +99,7 @@ class Design:
         held_out: Sequence[Column] = (),
     ) -> None:
         self.series, self.spark, samples = series, panel.sparkSession, samples or [F.lit(True)]
-        self._samples, self._cached = range(len(samples)), {}
+        self._samples, self._cached, self._fits = range(len(samples)), {}, {}
         panel = panel.where(F.col(series.value).isNotNull())
         steps = list(default_steps(panel, series) if steps is None else steps)
         self._learned = any(isinstance(step, Estimator) for step in steps)
@@ -113,10 +118,12 @@ class Design:
         counts = self._rows.groupBy(SAMPLE).agg(F.count_if(~F.col(HELD_OUT)), F.count_if(HELD_OUT)).collect()
         self.training_rows, self.held_out_rows = (Counter({row[0]: row[side] for row in counts}) for side in (1, 2))
 
-        self.predictors = {}
+        self.predictors, self._not_numbers = {}, set()
         for numbers, featured in self._featured(self._rows):
             roles = column_roles(featured.drop(SAMPLE, HELD_OUT, ORDER, BASELINE), series, predictors)
             self.predictors |= dict.fromkeys(numbers, [name for name, role in roles.items() if role == "predictor"])
+            others = (each for each in featured.schema if each.dataType == VectorUDT() or "ml_attr" in each.metadata)
+            self._not_numbers |= {field.name for field in others}
 
     def matrix(self, sample: int, fits: int = 1) -> DataFrame:
         """A sample's rows, held-out ones too, for that many ``fits`` side by side.
@@ -125,23 +132,18 @@ class Design:
         """
         if sample in self._cached:
             return self._cached[sample]
-        size, steps = self.training_rows[sample], PipelineModel(self._steps[sample])
-        tasks = math.ceil(max(size / ROWS_PER_TASK, max(math.sqrt(size) / ROOT_ROWS_PER_TASK, FEW_TASKS) / fits, 2))
-
-        def laid_out(rows: DataFrame) -> DataFrame:
-            return rows.repartition(tasks, ORDER).sortWithinPartitions(ORDER)
-
-        rows = self._rows.where(F.col(SAMPLE) == sample)
+        rows, steps = self._rows.where(F.col(SAMPLE) == sample), PipelineModel(self._steps[sample])
+        laid_out = partial(_laid_out, size=self.training_rows[sample], fits=fits)
         # A step that has learned something may join it in, which would undo the layout.
         rows = laid_out(steps.transform(rows)) if self._learned else steps.transform(laid_out(rows))
-        targets = {"_label": F.col(self.series.value) / F.col(BASELINE), "_weight": F.col(BASELINE)}
-        return _assemble(rows, self.predictors[sample]).select("features", HELD_OUT, *named(targets))
+        return _assemble(rows, self.predictors[sample]).select("features", HELD_OUT, *self._targets)
 
     @contextmanager
     def cached(self, samples: Sequence[int], regressors: Sequence[Estimator]) -> Iterator[None]:
         """Have the matrices of some samples ready, for as long as those regressors are trained and scored on them.
 
         A fit reads its matrix a few times and its own copy in every pass, so large matrices leave it the memory.
+        Boosting in blocks needs no matrix, so none is stored for it alone.
         """
         fits = len(samples) * sum(len(as_groves(regressor)) for regressor in regressors)
         rows = self.training_rows + self.held_out_rows
@@ -149,13 +151,17 @@ class Design:
         level = StorageLevel.DISK_ONLY if share > MATRIX_SHARE else StorageLevel.MEMORY_AND_DISK_DESER
 
         def load(sample: int) -> None:
-            self._cached[sample] = self.matrix(sample, fits).persist(level)
-            self._cached[sample].count()
+            self._fits[sample] = fits
+            if not all(self._in_blocks(regressor, sample) for regressor in regressors):
+                self._cached[sample] = self.matrix(sample, fits).persist(level)
+                self._cached[sample].count()
 
         try:
             map_together(self.spark, load, samples)
             yield
         finally:
+            for sample in self._fits.keys() & samples:
+                del self._fits[sample]
             for sample in self._cached.keys() & samples:
                 self._cached.pop(sample).unpersist()
 
@@ -165,18 +171,15 @@ class Design:
         Only a regressor that names ``HELD_OUT`` as its ``validationIndicatorCol`` sees the held-out rows. The fit waits
         until the others that are running, of any design, leave it enough memory.
         """
-        matrix, fitted = self._narrowed(sample, predictors), None
-        if not (regressor.hasParam("validationIndicatorCol") and regressor.isSet("validationIndicatorCol")):
-            matrix = matrix.where(~F.col(HELD_OUT))
+        fitted, predictors = None, predictors or self.predictors[sample]
         if self.training_rows[sample]:
             params = {regressor.getParam(name): column for name, column in COLUMNS.items() if regressor.hasParam(name)}
-            regressor, rows = regressor.copy(params), self.training_rows[sample]
-            with running_fits.take(sum(fit_share(grove, matrix, rows) for grove in as_groves(regressor))):
-                fitted = fit_in_groves(regressor, matrix)
+            fit = self._fit_on_blocks if self._in_blocks(regressor, sample) else self._fit_on_matrix
+            fitted = fit(regressor.copy(params), sample, predictors)
         else:
             log.warning("no training rows; the model will predict zero")
         steps = [self._encoder.only(sample), *self._steps[sample]]
-        return WorkflowModel(self.series, steps, predictors or self.predictors[sample], fitted)
+        return WorkflowModel(self.series, steps, predictors, fitted)
 
     def fit(self, regressors: Sequence[Estimator], samples: Sequence[int] | None = None) -> list[list[WorkflowModel]]:
         """Train every regressor on every one of the ``samples``, by default all, side by side."""
@@ -202,6 +205,40 @@ class Design:
             scored.append(_predict(featured, self.predictors[numbers[0]], chosen))
         return stack(scored)
 
+    @property
+    def _targets(self) -> list[Column]:
+        return named({"_label": F.col(self.series.value) / F.col(BASELINE), "_weight": F.col(BASELINE)})
+
+    def _in_blocks(self, regressor: Estimator, sample: int) -> bool:
+        plain = self._not_numbers.isdisjoint(self.predictors[sample])
+        return plain and boosts_in_blocks(regressor, self.training_rows[sample])
+
+    def _fit_on_matrix(self, regressor: Estimator, sample: int, predictors: Sequence[str]) -> Model:
+        matrix, rows = self._narrowed(sample, predictors), self.training_rows[sample]
+        if not _validates(regressor):
+            matrix = matrix.where(~F.col(HELD_OUT))
+        with running_fits.take(sum(fit_share(grove, matrix, rows) for grove in as_groves(regressor))):
+            return fit_in_groves(regressor, matrix)
+
+    def _fit_on_blocks(self, regressor: GBTRegressor, sample: int, predictors: Sequence[str]) -> Model:
+        """Bin the rows where they lie. Only their hashes are laid out, to draw the same edges as from the matrix."""
+
+        def numbers(rows: DataFrame) -> DataFrame:
+            filled = _filled(PipelineModel(self._steps[sample]).transform(rows), predictors)
+            return filled.select(*self._targets, *(F.col(name).cast("double") for name in predictors))
+
+        own, size, bins = self._rows.where(F.col(SAMPLE) == sample), self.training_rows[sample], regressor.getMaxBins()
+        training, fraction = own.where(~F.col(HELD_OUT)), edge_fraction(size, bins)
+        hashes = _laid_out(training.select(ORDER), size, self._fits.get(sample, 1))
+        drawn = training.join(F.broadcast(edge_sample(hashes, fraction, regressor.getSeed())), ORDER, "left_semi")
+        edges = bin_edges(numbers(drawn), fraction * training.agg(F.sum(BASELINE)).first()[0], bins)
+
+        sides = [(training, size)]
+        if _validates(regressor) and self.held_out_rows[sample]:
+            sides.append((own.where(HELD_OUT), self.held_out_rows[sample]))
+        with running_fits.take(block_share(self.spark, sum(count for _, count in sides), len(predictors))):
+            return boost(regressor, edges, *(binned(numbers(rows), count, edges) for rows, count in sides))
+
     def _narrowed(self, sample: int, predictors: Sequence[str] | None) -> DataFrame:
         if predictors is None or predictors == self.predictors[sample]:
             return self.matrix(sample)
@@ -232,6 +269,16 @@ def predict_all(rows: DataFrame, models: Mapping[str, WorkflowModel]) -> DataFra
     return _predict(featured, shared.predictors, {name: {0: model} for name, model in models.items()})
 
 
+def _validates(regressor: Estimator) -> bool:
+    return regressor.hasParam("validationIndicatorCol") and regressor.isSet("validationIndicatorCol")
+
+
+def _laid_out(rows: DataFrame, size: int, fits: int) -> DataFrame:
+    """Rows in the tasks and the order that suit so many ``fits`` side by side, each on ``size`` training rows."""
+    tasks = math.ceil(max(size / ROWS_PER_TASK, max(math.sqrt(size) / ROOT_ROWS_PER_TASK, FEW_TASKS) / fits, 2))
+    return rows.repartition(tasks, ORDER).sortWithinPartitions(ORDER)
+
+
 def _memberships(samples: Sequence[Column]) -> Column:
     """The numbers of the samples that a row belongs to."""
     return F.array_remove(F.array(*(F.when(own, number).otherwise(-1) for number, own in enumerate(samples))), -1)
@@ -257,6 +304,9 @@ def _predict(
     return scored.select("_row.*", *named(predictions))
 
 
+def _filled(rows: DataFrame, predictors: Sequence[str]) -> DataFrame:
+    return rows.fillna(0, list(predictors)).fillna(False, list(predictors))
+
+
 def _assemble(rows: DataFrame, predictors: Sequence[str]) -> DataFrame:
-    filled = rows.fillna(0, list(predictors)).fillna(False, list(predictors))
-    return VectorAssembler(inputCols=list(predictors), outputCol="features").transform(filled)
+    return VectorAssembler(inputCols=list(predictors), outputCol="features").transform(_filled(rows, predictors))
