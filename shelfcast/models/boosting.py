@@ -77,8 +77,7 @@ def boost(
             training.subtract(tree)
             trees.append(tree)
     nodes = (np.array(part) for part in zip(*(_as_arrays(tree, edges) for tree in trees)))
-    columns = regressor.getFeaturesCol(), regressor.getLabelCol(), regressor.getWeightCol()
-    return BoostedTrees(*columns, regressor.getPredictionCol(), *nodes)
+    return BoostedTrees(regressor.getFeaturesCol(), regressor.getPredictionCol(), *nodes)
 
 
 @dataclass(eq=False)
@@ -86,8 +85,6 @@ class BoostedTrees(Stage, Model):
     """Predicts the sum of its trees. The arrays have a row per tree and a column per node; a leaf's feature is -1."""
 
     features_col: str
-    label_col: str
-    weight_col: str
     prediction_col: str
     features: np.ndarray
     thresholds: np.ndarray
@@ -98,19 +95,18 @@ class BoostedTrees(Stage, Model):
         """The number of trees, under the name that MLlib's models give it."""
         return len(self.values)
 
-    def squared_errors(self, rows: DataFrame) -> list[float]:
-        """The weighted mean squared error on ``rows`` after each tree."""
+    def squared_errors(self, numbers: DataFrame) -> list[float]:
+        """The weighted mean squared error after each tree, on rows of a label, a weight and then the features."""
         ship_code_with_tasks()
         nodes = self.features, self.thresholds, self.values
 
         def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                labels, weights = batch[1].to_numpy(), batch[2].to_numpy()
-                losses = ((_running_sums(batch[0], *nodes) - labels) ** 2 * weights).sum(axis=1)
+                labels, weights, *features = (column.to_numpy() for column in batch.columns)
+                losses = ((_running_sums(np.array(features).T, *nodes) - labels) ** 2 * weights).sum(axis=1)
                 weight = np.full(len(losses), weights.sum())
                 yield pa.record_batch({"tree": np.arange(len(losses)), "loss": losses, "weight": weight})
 
-        numbers = rows.select(vector_to_array(self.features_col), self.label_col, self.weight_col)
         by_tree = numbers.mapInArrow(totals, "tree long, loss double, weight double").groupBy("tree")
         return [error for _, error in sorted(by_tree.agg(F.sum("loss") / F.sum("weight")).collect())]
 
@@ -120,7 +116,7 @@ class BoostedTrees(Stage, Model):
 
         @F.arrow_udf("double")
         def predict(vectors: pa.Array) -> pa.Array:
-            return pa.array(_running_sums(vectors, *nodes)[-1])
+            return pa.array(_running_sums(vectors.flatten().to_numpy().reshape(len(vectors), -1), *nodes)[-1])
 
         return rows.withColumn(self.prediction_col, predict(vector_to_array(self.features_col)))
 
@@ -220,9 +216,9 @@ def _as_arrays(tree: Tree, edges: Sequence[np.ndarray]) -> tuple[np.ndarray, np.
     return features, thresholds, values
 
 
-def _running_sums(vectors: pa.Array, features: np.ndarray, thresholds: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Inside a task, the predictions for feature ``vectors`` after each tree."""
-    matrix, rows, added = vectors.flatten().to_numpy().reshape(len(vectors), -1), np.arange(len(vectors)), []
+def _running_sums(matrix: np.ndarray, features: np.ndarray, thresholds: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Inside a task, the predictions for the rows of a ``matrix`` of features after each tree."""
+    rows, added = np.arange(len(matrix)), []
     for feature, threshold, value in zip(features, thresholds, values):
         node = np.ones(len(rows), np.intp)
         while ((own := feature[node]) >= 0).any():

@@ -117,12 +117,11 @@ def _errors_by_trees(design: Design, regressor: Estimator, sample: int) -> list[
         scored = design.score(model, sample)
         return list(scored.agg(*error_metrics(F.col("actual"), F.col("prediction"), "rmse")).first())
     # The trees predict multiples of the weight, so squared weights give errors in the series' own units.
-    rows = design.matrix(sample).where(HELD_OUT).withColumn("_weight", F.col("_weight") ** 2)
+    trees, in_blocks = model.regressor, isinstance(model.regressor, BoostedTrees)
+    rows = design.held_out_numbers(sample) if in_blocks else design.matrix(sample).where(HELD_OUT)
+    rows = rows.withColumn("_weight", F.col("_weight") ** 2)
     (weight,) = rows.agg(F.avg("_weight")).first()
-    if isinstance(model.regressor, BoostedTrees):
-        losses = model.regressor.squared_errors(rows)
-    else:
-        losses = model.regressor.evaluateEachIteration(rows, "squared")
+    losses = trees.squared_errors(rows) if in_blocks else trees.evaluateEachIteration(rows, "squared")
     return [math.sqrt(loss * weight) for loss in losses]
 
 

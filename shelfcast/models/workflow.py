@@ -194,6 +194,10 @@ class Design:
         rows = model.regressor.transform(rows) if model.regressor else rows.withColumn("_multiple", F.lit(0.0))
         return rows.selectExpr("_label * _weight AS actual", "_multiple * _weight AS prediction")
 
+    def held_out_numbers(self, sample: int) -> DataFrame:
+        """The ``_label``, the ``_weight`` and the numeric predictors of a sample's held-out rows."""
+        return self._numbers(sample, self.predictors[sample], self._rows.where(F.col(SAMPLE) == sample).where(HELD_OUT))
+
     def predict(self, rows: DataFrame, sample: Column, models: Fits) -> DataFrame:
         """Add one column of predictions per name, in one pass.
 
@@ -209,6 +213,10 @@ class Design:
     def _targets(self) -> list[Column]:
         return named({"_label": F.col(self.series.value) / F.col(BASELINE), "_weight": F.col(BASELINE)})
 
+    def _numbers(self, sample: int, predictors: Sequence[str], rows: DataFrame) -> DataFrame:
+        filled = _filled(PipelineModel(self._steps[sample]).transform(rows), predictors)
+        return filled.select(*self._targets, *(F.col(name).cast("double") for name in predictors))
+
     def _in_blocks(self, regressor: Estimator, sample: int) -> bool:
         plain = self._not_numbers.isdisjoint(self.predictors[sample])
         return plain and boosts_in_blocks(regressor, self.training_rows[sample])
@@ -222,11 +230,7 @@ class Design:
 
     def _fit_on_blocks(self, regressor: GBTRegressor, sample: int, predictors: Sequence[str]) -> Model:
         """Bin the rows where they lie. Only their hashes are laid out, to draw the same edges as from the matrix."""
-
-        def numbers(rows: DataFrame) -> DataFrame:
-            filled = _filled(PipelineModel(self._steps[sample]).transform(rows), predictors)
-            return filled.select(*self._targets, *(F.col(name).cast("double") for name in predictors))
-
+        numbers = partial(self._numbers, sample, predictors)
         own, size, bins = self._rows.where(F.col(SAMPLE) == sample), self.training_rows[sample], regressor.getMaxBins()
         training, fraction = own.where(~F.col(HELD_OUT)), edge_fraction(size, bins)
         hashes = _laid_out(training.select(ORDER), size, self._fits.get(sample, 1))

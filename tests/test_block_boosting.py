@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from shelfcast.features.encoders import DummyEncoder
 from shelfcast.models.boosting import BoostedTrees
 from shelfcast.models.regressors import boosted_trees
+from shelfcast.models.validation import tune
 from shelfcast.models.workflow import Design, Workflow, WorkflowModel
+from shelfcast.operators.splits import rolling_origins
 from tests.support import SERIES, day, panel, to_pandas
 
 DAYS = np.arange(900)
@@ -66,3 +68,11 @@ def test_vectors_and_other_settings_are_left_to_mllib(spark, use_blocks, steps,
     use_blocks()
     workflow = Workflow(SERIES, boosted_trees(1, depth=1).setParams(**settings), steps)
     assert isinstance(workflow.fit(panel(spark, {"a": range(50), "b": range(50)})).regressor, GBTRegressionModel)
+
+
+def test_a_grid_gets_the_same_scores_without_a_matrix(frame, use_blocks, monkeypatch):
+    grid, splits = [boosted_trees(1), boosted_trees(3)], rolling_origins(frame, "date", "2 months", slices=1)
+    expected = to_pandas(tune(frame, SERIES, grid, splits), "setting").rmse
+    use_blocks()
+    monkeypatch.delattr(Design, "matrix")
+    np.testing.assert_allclose(to_pandas(tune(frame, SERIES, grid, splits), "setting").rmse, expected, rtol=1e-10)
