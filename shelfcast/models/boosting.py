@@ -95,6 +95,17 @@ class BoostedTrees(Stage, Model):
         """The number of trees, under the name that MLlib's models give it."""
         return len(self.values)
 
+    def prediction(self, numbers: Column) -> Column:
+        """What the trees predict from a struct of the features, which costs much less than a vector of them."""
+        ship_code_with_tasks()
+        nodes = self.features, self.thresholds, self.values
+
+        @F.arrow_udf("double")
+        def predict(structs: pa.Array) -> pa.Array:
+            return pa.array(_running_sums(np.array([field.to_numpy() for field in structs.flatten()]).T, *nodes)[-1])
+
+        return predict(numbers)
+
     def squared_errors(self, numbers: DataFrame) -> list[float]:
         """The weighted mean squared error after each tree, on rows of a label, a weight and then the features."""
         ship_code_with_tasks()

@@ -24,7 +24,7 @@ from shelfcast.features.encoders import BASELINE, LevelEncoder, SeriesEncoder
 from shelfcast.features.stage import Stage
 from shelfcast.features.steps import TimeSignature, calendar_steps, column_roles
 from shelfcast.models.bins import bin_edges, binned, edge_fraction, edge_sample
-from shelfcast.models.boosting import boost, boosts_in_blocks
+from shelfcast.models.boosting import BoostedTrees, boost, boosts_in_blocks
 from shelfcast.models.forests import as_groves, fit_in_groves
 from shelfcast.models.memory import block_share, fit_share, matrix_share, running_fits
 from shelfcast.operators.columns import named, stack
@@ -296,13 +296,19 @@ def _put_aside(rows: DataFrame, sample: Column) -> DataFrame:
 def _predict(
     featured: DataFrame, predictors: Sequence[str], models: Mapping[str, Mapping[int, WorkflowModel]]
 ) -> DataFrame:
-    scored, predictions = _assemble(featured, predictors).select("_row", SAMPLE, "features", BASELINE), {}
+    inputs = ["features"]
+    if any(isinstance(model.regressor, BoostedTrees) for fits in models.values() for model in fits.values()):
+        inputs.append(F.struct(*(F.col(name).cast("double").alias(name) for name in predictors)).alias("_numbers"))
+    scored, predictions = _assemble(featured, predictors).select("_row", SAMPLE, *inputs, BASELINE), {}
     for name, fits in models.items():
         multiples = []
         for number, model in fits.items():
             if model.regressor:
                 column = f"_multiple_{len(predictions)}_{number}"
-                scored = model.regressor.transform(scored).withColumnRenamed("_multiple", column)
+                if isinstance(model.regressor, BoostedTrees):
+                    scored = scored.withColumn(column, model.regressor.prediction(F.col("_numbers")))
+                else:
+                    scored = model.regressor.transform(scored).withColumnRenamed("_multiple", column)
                 multiples.append(F.when(F.col(SAMPLE) == number, F.col(column)))
         predictions[name] = F.coalesce(*multiples, F.lit(0.0)) * F.col(BASELINE)
     return scored.select("_row.*", *named(predictions))

@@ -11,7 +11,7 @@ from shelfcast.models.regressors import boosted_trees
 from shelfcast.models.validation import tune
 from shelfcast.models.workflow import Design, Workflow, WorkflowModel
 from shelfcast.operators.splits import rolling_origins
-from tests.support import SERIES, day, panel, to_pandas
+from tests.support import SERIES, day, panel, plan_of, to_pandas
 
 DAYS = np.arange(900)
 
@@ -76,3 +76,12 @@ def test_a_grid_gets_the_same_scores_without_a_matrix(frame, use_blocks, monkeyp
     use_blocks()
     monkeypatch.delattr(Design, "matrix")
     np.testing.assert_allclose(to_pandas(tune(frame, SERIES, grid, splits), "setting").rmse, expected, rtol=1e-10)
+
+
+def test_encoded_text_is_learned_and_predicted_the_same_without_vectors(frame, use_blocks):
+    workflow, named = Workflow(SERIES, boosted_trees(2)), frame.withColumn("kind", F.substring("series", 2, 1))
+    expected = predictions(workflow.fit(named), named)
+    use_blocks()
+    model = workflow.fit(named)
+    assert "VectorAssembler" not in plan_of(model.transform(named))
+    np.testing.assert_allclose(predictions(model, named), expected, rtol=1e-10)
