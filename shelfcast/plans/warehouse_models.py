@@ -212,9 +212,9 @@ def forecast_archive_run(
 
     def archive(issue: str) -> str:
         day = F.lit(issue).cast("date")
-        known = daily_panel(totals.where(F.col("known_on") <= day))
 
         def write(path: str) -> None:
+            known = materialize(daily_panel(totals.where(F.col("known_on") <= day)), "known-panel")
             workflow = Workflow(series, boosted_trees())
             stored = (folder / "models").publish_once(issue, lambda staged: workflow.fit(known).save(staged))
             n_train, mean = known.agg(F.count("*"), F.avg(series.value)).first()
