@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import partial
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame, Window
@@ -241,33 +242,39 @@ def _error(model: SeriesModel, origin: Column, step: Column) -> Column:
 def _per_step(model: SeriesModel, summary: Callable[[Column, Column], Column], signed: bool) -> Column:
     """In a row of rolling fits, the ``summary`` of each step and the sorted errors of all origins that have one there.
 
-    Only a lookup and a subtraction are left to do per origin and step. An origin's place in the history is found once,
-    and its predictions are made for one cycle of the model.
+    Only a lookup and a subtraction are left to do per origin and step. The history is unpacked from its row once, an
+    origin's place in it is found once, and its predictions are made for one cycle of the model.
     """
     cycle = F.lit(model.cycle) if model.cycle else F.col("_steps")
 
-    def predictions(step: Column) -> Column:
-        return F.transform("_fits", lambda origin: model.prediction(origin["fit"], F.date_add(origin["_origin"], step)))
+    def predictions(fits: Column) -> Column:
+        def at(step: Column) -> Column:
+            return F.transform(fits, lambda each: model.prediction(each["fit"], F.date_add(each["_origin"], step)))
 
-    def of_step(origins: Column, step: Column) -> Column:
-        def error(place: Column, prediction: Column) -> Column:
-            above = F.get("_daily", place + step) - prediction
-            return above if signed else F.abs(above)
+        return F.transform(F.sequence(F.lit(1), cycle), at)
 
-        errors = F.zip_with(origins["places"], origins["predictions"][(step - 1) % cycle], error)
-        return _once(F.sort_array(F.array_compact(errors)), lambda ranked: summary(step, ranked))
+    def of_steps(daily: Column, places: Column, predicted: Column) -> Column:
+        def of_step(step: Column) -> Column:
+            def error(place: Column, prediction: Column) -> Column:
+                above = F.get(daily, place + step) - prediction
+                return above if signed else F.abs(above)
 
-    shared = {
-        "places": F.transform("_fits", lambda origin: F.unix_date(origin["_origin"]) - F.col("_first")),
-        "predictions": F.transform(F.sequence(F.lit(1), cycle), predictions),
-    }
-    steps = F.sequence(F.lit(1), "_steps")
-    return _once(F.struct(*named(shared)), lambda origins: F.transform(steps, lambda step: of_step(origins, step)))
+            errors = F.zip_with(places, predicted[(step - 1) % cycle], error)
+            return _once([F.sort_array(F.array_compact(errors))], partial(summary, step))
 
+        return F.transform(F.sequence(F.lit(1), "_steps"), of_step)
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Passing a ``value`` through a lambda has it computed once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
+    # An array in a stored row is decoded at every lookup, and one that a transform has made is not.
+    daily, fits = (F.transform(name, lambda element: element) for name in ("_daily", "_fits"))
+    places = F.transform("_fits", lambda origin: F.unix_date(origin["_origin"]) - F.col("_first"))
+    return _once([daily, places, _once([fits], predictions)], of_steps)
+
+
+def _once(values: Sequence[Column], use: Callable[..., Column]) -> Column:
+    """Passing ``values`` through lambdas has each computed once, however often ``use`` refers to it."""
+    if not values:
+        return use()
+    return F.transform(F.array(values[0]), lambda first: _once(values[1:], partial(use, first)))[0]
 
 
 def _forecast(model: SeriesModel, step: Column) -> Column:

@@ -1,12 +1,14 @@
 """Bounds and quantiles per day ahead reuse the predictions of a model that repeats itself."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.models.baselines import MEAN, SEASONAL_MEAN, Baseline, BaselineModel
 from shelfcast.models.conformal import HorizonIntervals
-from tests.support import SERIES, day, panel, rows
+from tests.support import SERIES, day, panel, plan_of, rows
 
 RESULTS = {
     "bounds": lambda intervals, frame: intervals.fit(frame).forecast(),
@@ -36,3 +38,10 @@ def test_a_cycle_gives_what_predicting_every_step_does(spark, monkeypatch, resul
     reused = rows(RESULTS[result](intervals, frame))
     monkeypatch.setattr(BaselineModel, "cycle", None)
     assert len(reused) == 40 and reused == rows(RESULTS[result](intervals, frame))
+
+
+@pytest.mark.parametrize("result", RESULTS)
+def test_no_error_looks_its_day_up_in_the_stored_row(spark, result):
+    intervals = HorizonIntervals(Baseline(SERIES, SEASONAL_MEAN), "20 days")
+    plan = plan_of(RESULTS[result](intervals, panel(spark, {"a": np.arange(50.0)})))
+    assert "transform(_daily#" in plan and not re.search(r"_daily#\d+\[", plan)
