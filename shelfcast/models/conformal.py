@@ -302,7 +302,8 @@ def _daily(points: Column) -> Column:
     """The values of a history with a null for each missing day, so that a day's value is found by its position."""
 
     def after_gap(point: Column, place: Column) -> Column:
-        missing = F.coalesce(point["day"] - F.get(points, place - 1)["day"] - 1, F.lit(0))
-        return F.concat(F.array_repeat(F.lit(None).cast("double"), missing), F.array(point["value"]))
+        missing, value = point["day"] - F.get(points, place - 1)["day"] - 1, F.array(point["value"])
+        gap = F.array_repeat(F.lit(None).cast("double"), missing)
+        return F.when(missing > 0, F.concat(gap, value)).otherwise(value)
 
     return F.flatten(F.transform(points, after_gap))

@@ -45,3 +45,10 @@ def test_no_error_looks_its_day_up_in_the_stored_row(spark, result):
     intervals = HorizonIntervals(Baseline(SERIES, SEASONAL_MEAN), "20 days")
     plan = plan_of(RESULTS[result](intervals, panel(spark, {"a": np.arange(50.0)})))
     assert "transform(_daily#" in plan and not re.search(r"_daily#\d+\[", plan)
+
+
+def test_only_gaps_are_padded_and_errors_keep_their_days(spark):
+    frame = panel(spark, {"a": [1.0, 3.0, np.nan, np.nan, 10.0, 14.0]})
+    bounds = HorizonIntervals(Baseline(SERIES, MEAN), "3 days", level=0.5, spacing=1, window=1).fit(frame).forecast()
+    assert "THEN concat(array_repeat" in plan_of(bounds)
+    assert rows(bounds, "step", "n_errors", "conf_hi") == [(1, 2, 18.0), (2, 0, None), (3, 1, 21.0)]
