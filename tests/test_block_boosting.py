@@ -6,12 +6,13 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
 from shelfcast.features.encoders import DummyEncoder
+from shelfcast.models.automl import AutoML, Candidate
 from shelfcast.models.boosting import BoostedTrees
 from shelfcast.models.regressors import boosted_trees
 from shelfcast.models.validation import tune
 from shelfcast.models.workflow import Design, Workflow, WorkflowModel
 from shelfcast.operators.splits import rolling_origins
-from tests.support import SERIES, day, panel, plan_of, to_pandas
+from tests.support import SERIES, day, panel, plan_of, rmse, to_pandas
 
 DAYS = np.arange(900)
 
@@ -85,3 +86,12 @@ def test_encoded_text_is_learned_and_predicted_the_same_without_vectors(frame, u
     model = workflow.fit(named)
     assert "VectorAssembler" not in plan_of(model.transform(named))
     np.testing.assert_allclose(predictions(model, named), expected, rtol=1e-10)
+
+
+def test_a_search_scores_the_folds_of_blocks_as_they_are_predicted(frame, use_blocks):
+    use_blocks()
+    search = AutoML(SERIES, folds=2, candidates=[Candidate("GBM", "GBM", boosted_trees(2, depth=2))]).search(frame)
+    scored = to_pandas(search.out_of_fold)
+    assert all(isinstance(fit.regressor, BoostedTrees) for fit in search.winner.fits)
+    assert search.winner.metrics.n == len(scored) == frame.count()
+    assert search.winner.metrics.rmse == pytest.approx(rmse(scored.y, scored.GBM), rel=1e-10)
