@@ -10,7 +10,7 @@ from shelfcast.models.automl import AutoML, Candidate
 from shelfcast.models.boosting import BoostedTrees
 from shelfcast.models.regressors import boosted_trees
 from shelfcast.models.validation import tune
-from shelfcast.models.workflow import Design, Workflow, WorkflowModel
+from shelfcast.models.workflow import HELD_OUT, Design, Workflow, WorkflowModel
 from shelfcast.operators.splits import rolling_origins
 from tests.support import SERIES, day, panel, plan_of, rmse, to_pandas
 
@@ -95,3 +95,20 @@ def test_a_search_scores_the_folds_of_blocks_as_they_are_predicted(frame, use_bl
     assert all(isinstance(fit.regressor, BoostedTrees) for fit in search.winner.fits)
     assert search.winner.metrics.n == len(scored) == frame.count()
     assert search.winner.metrics.rmse == pytest.approx(rmse(scored.y, scored.GBM), rel=1e-10)
+
+
+def test_validation_stops_at_the_same_tree_on_chosen_predictors(frame, use_blocks):
+    early = F.col("date") < day(750)
+    design = Design(frame, SERIES, samples=[early], held_out=[~early])
+    regressor = boosted_trees(12, depth=2).setParams(validationIndicatorCol=HELD_OUT, validationTol=1e-3)
+
+    def outcome():
+        with design.cached([0], [regressor]):
+            model = design.train(regressor, 0, ["series_in_part", "day", "wday"])
+            return model.regressor.getNumTrees, to_pandas(design.score(model, 0), "actual").prediction
+
+    trees, expected = outcome()
+    use_blocks()
+    in_blocks, predicted = outcome()
+    assert in_blocks == trees < 12
+    np.testing.assert_allclose(predicted, expected, rtol=1e-10)
