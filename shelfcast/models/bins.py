@@ -49,28 +49,13 @@ def bin_edges(sample: DataFrame, expected: float, bins: int) -> list[np.ndarray]
 
 def binned(rows: DataFrame, size: int, edges: Sequence[np.ndarray]) -> RDD[Block]:
     """All ``size`` rows in blocks. Their columns are doubles: the label, the weight and then the features."""
-    ship_code_with_tasks()
-    kind, most = np.min_scalar_type(max(map(len, edges))), ROWS_PER_BLOCK
+    return _binned(rows.coalesce(math.ceil(size / ROWS_PER_BLOCK)), edges, ROWS_PER_BLOCK)
 
-    def packed(parts: Sequence[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        bins, labels, weights = (np.concatenate(part, axis=-1) for part in zip(*parts))
-        return pa.record_batch({"block": [pickle.dumps((_bundles(bins), labels, weights))]})
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held = [], 0
-        for batch in batches:
-            labels, weights, *features = (column.to_numpy() for column in batch.columns)
-            if not all(np.isfinite(numbers).all() for numbers in (labels, weights, *features)):
-                raise ValueError("features, labels and weights must be neither NaN nor infinite")
-            parts.append((np.array(list(map(np.searchsorted, edges, features)), kind), labels.copy(), weights.copy()))
-            if (held := held + len(labels)) >= most:
-                yield packed(parts)
-                parts, held = [], 0
-        if parts:
-            yield packed(parts)
-
-    stored = rows.coalesce(math.ceil(size / most)).mapInArrow(blocks, "block binary")
-    return stored.rdd.map(lambda row: pickle.loads(row.block))
+def binned_partitions(rows: DataFrame, edges: Sequence[np.ndarray]) -> RDD[Block]:
+    """Like ``binned`` for partitions of bounded size: each is one block, even an empty one, and keeps its order."""
+    nothing = _bundles(np.zeros((len(edges), 0), np.uint8)), np.zeros(0), np.zeros(0)
+    return _binned(rows, edges, math.inf).mapPartitions(lambda blocks: list(blocks) or [nothing])
 
 
 def above(block: Block, rows: np.ndarray, feature: int, edge: int) -> np.ndarray:
@@ -93,6 +78,30 @@ def histogram(block: Block, rows: np.ndarray, shape: tuple[int, int]) -> np.ndar
     return totals
 
 
+def _binned(rows: DataFrame, edges: Sequence[np.ndarray], most: float) -> RDD[Block]:
+    ship_code_with_tasks()
+    kind = np.min_scalar_type(max(map(len, edges)))
+
+    def packed(parts: Sequence[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        bins, labels, weights = (np.concatenate(part, axis=-1) for part in zip(*parts))
+        return pa.record_batch({"block": [pickle.dumps((_bundles(bins), labels, weights))]})
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
+        for batch in batches:
+            labels, weights, *features = (column.to_numpy() for column in batch.columns)
+            if not all(np.isfinite(numbers).all() for numbers in (labels, weights, *features)):
+                raise ValueError("features, labels and weights must be neither NaN nor infinite")
+            parts.append((np.array(list(map(np.searchsorted, edges, features)), kind), labels.copy(), weights.copy()))
+            if (held := held + len(labels)) >= most:
+                yield packed(parts)
+                parts, held = [], 0
+        if parts:
+            yield packed(parts)
+
+    return rows.mapInArrow(blocks, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+
+
 def _edges(values: np.ndarray, weights: np.ndarray, expected: float, bins: int) -> np.ndarray:
     """Midpoints between sampled values that part the ``expected`` weight evenly. Weight that is missing counts at 0."""
     present = values != 0
@@ -113,7 +122,7 @@ def _edges(values: np.ndarray, weights: np.ndarray, expected: float, bins: int)
 
 def _bundles(bins: np.ndarray) -> list[Bundle]:
     """Each feature joins the bundle before it, unless that would need too many codes."""
-    bundles, width = [], int(bins.max()) + 1
+    bundles, width = [], int(bins.max(initial=0)) + 1
     for feature, own in enumerate(bins):
         if bundles:
             codes, members = bundles[-1]
@@ -125,5 +134,5 @@ def _bundles(bins: np.ndarray) -> list[Bundle]:
                 codes = (occurs.cumsum() - 1).astype(np.uint16).take(pairs)
                 bundles[-1] = codes, members | {feature: added.astype(bins.dtype)}
                 continue
-        bundles.append((own.astype(np.uint16), {feature: np.arange(width).astype(bins.dtype)}))
+        bundles.append((own.astype(np.uint16), {feature: np.arange(int(own.max(initial=0)) + 1).astype(bins.dtype)}))
     return bundles

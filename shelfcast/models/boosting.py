@@ -17,27 +17,19 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import Estimator
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.features.stage import Stage
 from shelfcast.models.bins import Block, above, histogram
+from shelfcast.models.trees import Splits, Tree, TreeSum, best_splits, node_arrays, running_sums
 from shelfcast.session import ship_code_with_tasks
 
-# By node, the feature and the number of the edge that split it. Node 1 is the root; n has the children 2n and 2n + 1.
-Splits = dict[int, tuple[int, int]]
-# A tree's splits, and by node what it adds to a prediction.
-Tree = tuple[Splits, np.ndarray]
-
 # With fewer rows, starting Python's tasks takes longer than MLlib's passes.
 LEAST_ROWS = 250_000
 # These bound the totals that a task sends in a pass.
 MOST_LEVELS, MOST_BINS = 8, 128
-# Gains that differ by less than this share are tied.
-TIED_GAIN = 1e-10
 # No task, and not the application either, adds up the totals of more blocks than this.
 TOTALS_AT_ONCE = 512
 # After so many trees the residuals are worked out from the labels again, which bounds their lineage.
@@ -76,35 +68,12 @@ def boost(
                 lowest = error
             training.subtract(tree)
             trees.append(tree)
-    nodes = (np.array(part) for part in zip(*(_as_arrays(tree, edges) for tree in trees)))
-    return BoostedTrees(regressor.getFeaturesCol(), regressor.getPredictionCol(), *nodes)
+    return BoostedTrees(regressor.getFeaturesCol(), regressor.getPredictionCol(), *node_arrays(trees, edges))
 
 
 @dataclass(eq=False)
-class BoostedTrees(Stage, Model):
-    """Predicts the sum of its trees. The arrays have a row per tree and a column per node; a leaf's feature is -1."""
-
-    features_col: str
-    prediction_col: str
-    features: np.ndarray
-    thresholds: np.ndarray
-    values: np.ndarray
-
-    @property
-    def getNumTrees(self) -> int:
-        """The number of trees, under the name that MLlib's models give it."""
-        return len(self.values)
-
-    def prediction(self, numbers: Column) -> Column:
-        """What the trees predict from a struct of the features, which costs much less than a vector of them."""
-        ship_code_with_tasks()
-        nodes = self.features, self.thresholds, self.values
-
-        @F.arrow_udf("double")
-        def predict(structs: pa.Array) -> pa.Array:
-            return pa.array(_running_sums(np.array([field.to_numpy() for field in structs.flatten()]).T, *nodes)[-1])
-
-        return predict(numbers)
+class BoostedTrees(TreeSum):
+    """Trees of which each fits what those before it leave."""
 
     def squared_errors(self, numbers: DataFrame) -> list[float]:
         """The weighted mean squared error after each tree, on rows of a label, a weight and then the features."""
@@ -114,23 +83,13 @@ class BoostedTrees(Stage, Model):
         def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 labels, weights, *features = (column.to_numpy() for column in batch.columns)
-                losses = ((_running_sums(np.array(features).T, *nodes) - labels) ** 2 * weights).sum(axis=1)
+                losses = ((running_sums(np.array(features).T, *nodes) - labels) ** 2 * weights).sum(axis=1)
                 weight = np.full(len(losses), weights.sum())
                 yield pa.record_batch({"tree": np.arange(len(losses)), "loss": losses, "weight": weight})
 
         by_tree = numbers.mapInArrow(totals, "tree long, loss double, weight double").groupBy("tree")
         return [error for _, error in sorted(by_tree.agg(F.sum("loss") / F.sum("weight")).collect())]
 
-    def _transform(self, rows: DataFrame) -> DataFrame:
-        ship_code_with_tasks()
-        nodes = self.features, self.thresholds, self.values
-
-        @F.arrow_udf("double")
-        def predict(vectors: pa.Array) -> pa.Array:
-            return pa.array(_running_sums(vectors.flatten().to_numpy().reshape(len(vectors), -1), *nodes)[-1])
-
-        return rows.withColumn(self.prediction_col, predict(vector_to_array(self.features_col)))
-
 
 class Residuals:
     """Cached blocks whose targets are what the trees so far leave of the labels."""
@@ -169,29 +128,14 @@ def _grow(residuals: Residuals, regressor: GBTRegressor, edges: Sequence[np.ndar
         level, smaller = found | {node ^ 1: level[node // 2] - found[node] for node in found if node > 1}, []
         for node, totals in level.items():
             values[node] = totals[2, 0].sum() / totals[1, 0].sum()
-            if depth and (best := _best_split(totals, regressor.getMinInstancesPerNode(), regressor.getMinInfoGain())):
-                splits[node], left, right = best
+            if depth and (best := best_splits(totals, regressor.getMinInstancesPerNode(), regressor.getMinInfoGain())):
+                splits[node], (left, right) = next(iter(best.items()))
                 values[2 * node], values[2 * node + 1] = left[2] / left[1], right[2] / right[1]
                 if node.bit_length() < depth:
                     smaller.append(2 * node + int(right[0] < left[0]))
     return splits, step * values
 
 
-def _best_split(
-    totals: np.ndarray, least_rows: int, least_gain: float
-) -> tuple[tuple[int, int], np.ndarray, np.ndarray] | None:
-    """The feature and edge that lower a node's variance most, with the totals on either side; None if none does."""
-    running = totals.cumsum(axis=2)
-    left, right = running[..., :-1], running[..., -1:] - running[..., :-1]
-    with np.errstate(all="ignore"):
-        gains = left[1] * right[1] * ((left[2] / left[1] - right[2] / right[1]) / running[1, :, -1:]) ** 2
-    gains = np.where((np.minimum(left[0], right[0]) >= least_rows) & (gains >= least_gain), gains, 0.0)
-    if not gains.any():
-        return None
-    feature, edge = np.argwhere(gains >= gains.max() * (1 - TIED_GAIN))[0].tolist()
-    return (feature, edge), left[:, feature, edge], right[:, feature, edge]
-
-
 def _leaves(block: Block, splits: Splits) -> dict[int, np.ndarray]:
     """The rows of a block in each node that is not split."""
     leaves = {1: np.arange(len(block[1]))}
@@ -217,22 +161,3 @@ def _less(block: Block, tree: Tree) -> Block:
 def _squared_error(block: Block) -> np.ndarray:
     _, residuals, weights = block
     return np.array([(weights * residuals**2).sum(), weights.sum()])
-
-
-def _as_arrays(tree: Tree, edges: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    splits, values = tree
-    features, thresholds = np.full(len(values), -1), np.zeros(len(values))
-    for node, (feature, edge) in splits.items():
-        features[node], thresholds[node] = feature, edges[feature][edge]
-    return features, thresholds, values
-
-
-def _running_sums(matrix: np.ndarray, features: np.ndarray, thresholds: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Inside a task, the predictions for the rows of a ``matrix`` of features after each tree."""
-    rows, added = np.arange(len(matrix)), []
-    for feature, threshold, value in zip(features, thresholds, values):
-        node = np.ones(len(rows), np.intp)
-        while ((own := feature[node]) >= 0).any():
-            node = np.where(own >= 0, 2 * node + (matrix[rows, own] > threshold[node]), node)
-        added.append(value[node])
-    return np.cumsum(added, axis=0)

@@ -37,6 +37,11 @@ def block_share(spark: SparkSession, rows: int, features: int) -> float:
     return _share(spark, rows * BLOCK_VERSIONS * (BYTES_PER_BLOCK_ROW + features))
 
 
+def grove_share(spark: SparkSession, rows: int, features: int, trees: int) -> float:
+    """The share of that memory that a grove takes in blocks: two versions of each row, and a byte per row and tree."""
+    return _share(spark, rows * (2 * BYTES_PER_BLOCK_ROW + features + trees))
+
+
 def matrix_share(spark: SparkSession, rows: int, features: int) -> float:
     """The share of that memory that the feature vectors of so many ``rows`` would take."""
     return _share(spark, rows * (BYTES_PER_ROW + 2 * BYTES_PER_NUMBER * features))

@@ -5,17 +5,18 @@ from __future__ import annotations
 import logging
 import math
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import product, zip_longest
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +24,12 @@ from shelfcast.concurrency import map_together
 from shelfcast.features.encoders import BASELINE, LevelEncoder, SeriesEncoder
 from shelfcast.features.stage import Stage
 from shelfcast.features.steps import TimeSignature, calendar_steps, column_roles
+from shelfcast.models.bagging import bag, bags_in_blocks
 from shelfcast.models.bins import bin_edges, binned, edge_fraction, edge_sample
-from shelfcast.models.boosting import BoostedTrees, boost, boosts_in_blocks
+from shelfcast.models.boosting import boost, boosts_in_blocks
 from shelfcast.models.forests import as_groves, fit_in_groves
 from shelfcast.models.memory import block_share, fit_share, matrix_share, running_fits
+from shelfcast.models.numeric import NumericModel
 from shelfcast.operators.columns import named, stack
 from shelfcast.series import Series
 from shelfcast.sources.folders import materialize
@@ -125,17 +128,14 @@ class Design:
             others = (each for each in featured.schema if each.dataType == VectorUDT() or "ml_attr" in each.metadata)
             self._not_numbers |= {field.name for field in others}
 
-    def matrix(self, sample: int, fits: int = 1) -> DataFrame:
-        """A sample's rows, held-out ones too, for that many ``fits`` side by side.
+    def matrix(self, sample: int, fits: int | None = None) -> DataFrame:
+        """A sample's rows, held-out ones too, for that many ``fits`` side by side; by default those of ``cached``.
 
         The layout follows from the rows and not from the cluster, so a seeded fit repeats on any.
         """
         if sample in self._cached:
             return self._cached[sample]
-        rows, steps = self._rows.where(F.col(SAMPLE) == sample), PipelineModel(self._steps[sample])
-        laid_out = partial(_laid_out, size=self.training_rows[sample], fits=fits)
-        # A step that has learned something may join it in, which would undo the layout.
-        rows = laid_out(steps.transform(rows)) if self._learned else steps.transform(laid_out(rows))
+        rows = self._in_layout(sample, self._rows.where(F.col(SAMPLE) == sample), fits)
         return _assemble(rows, self.predictors[sample]).select("features", HELD_OUT, *self._targets)
 
     @contextmanager
@@ -143,7 +143,7 @@ class Design:
         """Have the matrices of some samples ready, for as long as those regressors are trained and scored on them.
 
         A fit reads its matrix a few times and its own copy in every pass, so large matrices leave it the memory.
-        Boosting in blocks needs no matrix, so none is stored for it alone.
+        Fits in blocks need no matrix, so none is stored for them alone.
         """
         fits = len(samples) * sum(len(as_groves(regressor)) for regressor in regressors)
         rows = self.training_rows + self.held_out_rows
@@ -152,7 +152,7 @@ class Design:
 
         def load(sample: int) -> None:
             self._fits[sample] = fits
-            if not all(self._in_blocks(regressor, sample) for regressor in regressors):
+            if not all(self._block_fit(regressor, sample) for regressor in regressors):
                 self._cached[sample] = self.matrix(sample, fits).persist(level)
                 self._cached[sample].count()
 
@@ -174,7 +174,7 @@ class Design:
         fitted, predictors = None, predictors or self.predictors[sample]
         if self.training_rows[sample]:
             params = {regressor.getParam(name): column for name, column in COLUMNS.items() if regressor.hasParam(name)}
-            fit = self._fit_on_blocks if self._in_blocks(regressor, sample) else self._fit_on_matrix
+            fit = self._block_fit(regressor, sample) or self._fit_on_matrix
             fitted = fit(regressor.copy(params), sample, predictors)
         else:
             log.warning("no training rows; the model will predict zero")
@@ -196,7 +196,7 @@ class Design:
 
     def held_out_numbers(self, sample: int) -> DataFrame:
         """The ``_label``, the ``_weight`` and the numeric predictors of a sample's held-out rows."""
-        return self._numbers(sample, self.predictors[sample], self._rows.where(F.col(SAMPLE) == sample).where(HELD_OUT))
+        return self._numbers(sample, self.predictors[sample], self._held_out(sample))
 
     def predict(self, rows: DataFrame, sample: Column, models: Fits) -> DataFrame:
         """Add one column of predictions per name, in one pass.
@@ -213,13 +213,34 @@ class Design:
     def _targets(self) -> list[Column]:
         return named({"_label": F.col(self.series.value) / F.col(BASELINE), "_weight": F.col(BASELINE)})
 
+    def _training(self, sample: int) -> DataFrame:
+        return self._rows.where(F.col(SAMPLE) == sample).where(~F.col(HELD_OUT))
+
+    def _held_out(self, sample: int) -> DataFrame:
+        return self._rows.where(F.col(SAMPLE) == sample).where(HELD_OUT)
+
+    def _in_layout(self, sample: int, rows: DataFrame, fits: int | None = None) -> DataFrame:
+        """Some of a sample's rows with their features, in the tasks and the order of its matrix."""
+        steps = PipelineModel(self._steps[sample])
+        laid_out = partial(_laid_out, size=self.training_rows[sample], fits=fits or self._fits.get(sample, 1))
+        # A step that has learned something may join it in, which would undo the layout.
+        return laid_out(steps.transform(rows)) if self._learned else steps.transform(laid_out(rows))
+
     def _numbers(self, sample: int, predictors: Sequence[str], rows: DataFrame) -> DataFrame:
-        filled = _filled(PipelineModel(self._steps[sample]).transform(rows), predictors)
+        return self._as_numbers(PipelineModel(self._steps[sample]).transform(rows), predictors)
+
+    def _as_numbers(self, featured: DataFrame, predictors: Sequence[str]) -> DataFrame:
+        filled = _filled(featured, predictors)
         return filled.select(*self._targets, *(F.col(name).cast("double") for name in predictors))
 
-    def _in_blocks(self, regressor: Estimator, sample: int) -> bool:
-        plain = self._not_numbers.isdisjoint(self.predictors[sample])
-        return plain and boosts_in_blocks(regressor, self.training_rows[sample])
+    def _block_fit(self, regressor: Estimator, sample: int) -> Callable[..., Model] | None:
+        """The method that fits a regressor on a sample without its matrix, if there is one."""
+        rows, predictors = self.training_rows[sample], self.predictors[sample]
+        if not self._not_numbers.isdisjoint(predictors):
+            return None
+        if boosts_in_blocks(regressor, rows):
+            return self._boost
+        return self._bag if bags_in_blocks(regressor, rows, len(predictors)) else None
 
     def _fit_on_matrix(self, regressor: Estimator, sample: int, predictors: Sequence[str]) -> Model:
         matrix, rows = self._narrowed(sample, predictors), self.training_rows[sample]
@@ -228,21 +249,31 @@ class Design:
         with running_fits.take(sum(fit_share(grove, matrix, rows) for grove in as_groves(regressor))):
             return fit_in_groves(regressor, matrix)
 
-    def _fit_on_blocks(self, regressor: GBTRegressor, sample: int, predictors: Sequence[str]) -> Model:
-        """Bin the rows where they lie. Only their hashes are laid out, to draw the same edges as from the matrix."""
-        numbers = partial(self._numbers, sample, predictors)
-        own, size, bins = self._rows.where(F.col(SAMPLE) == sample), self.training_rows[sample], regressor.getMaxBins()
-        training, fraction = own.where(~F.col(HELD_OUT)), edge_fraction(size, bins)
-        hashes = _laid_out(training.select(ORDER), size, self._fits.get(sample, 1))
-        drawn = training.join(F.broadcast(edge_sample(hashes, fraction, regressor.getSeed())), ORDER, "left_semi")
-        edges = bin_edges(numbers(drawn), fraction * training.agg(F.sum(BASELINE)).first()[0], bins)
-
-        sides = [(training, size)]
+    def _boost(self, regressor: GBTRegressor, sample: int, predictors: Sequence[str]) -> Model:
+        """Boosting draws no rows, so they are binned where they lie."""
+        numbers, (edges,) = partial(self._numbers, sample, predictors), self._edges(regressor, sample, predictors)
+        sides = [(self._training(sample), self.training_rows[sample])]
         if _validates(regressor) and self.held_out_rows[sample]:
-            sides.append((own.where(HELD_OUT), self.held_out_rows[sample]))
+            sides.append((self._held_out(sample), self.held_out_rows[sample]))
         with running_fits.take(block_share(self.spark, sum(count for _, count in sides), len(predictors))):
             return boost(regressor, edges, *(binned(numbers(rows), count, edges) for rows, count in sides))
 
+    def _bag(self, regressor: RandomForestRegressor, sample: int, predictors: Sequence[str]) -> Model:
+        rows = self._as_numbers(self._in_layout(sample, self._training(sample)), predictors)
+        return bag(regressor, *self._edges(regressor, sample, predictors), rows, self.training_rows[sample])
+
+    def _edges(self, regressor: Estimator, sample: int, predictors: Sequence[str]) -> list[list[np.ndarray]]:
+        """The edges of each grove's bins. Only hashes are laid out, to draw the same rows as from the matrix."""
+        training, size, bins = self._training(sample), self.training_rows[sample], regressor.getMaxBins()
+        hashes, fraction = _laid_out(training.select(ORDER), size, self._fits.get(sample, 1)), edge_fraction(size, bins)
+        expected = fraction * training.agg(F.sum(BASELINE)).first()[0]
+
+        def edges(grove: Estimator) -> list[np.ndarray]:
+            drawn = training.join(F.broadcast(edge_sample(hashes, fraction, grove.getSeed())), ORDER, "left_semi")
+            return bin_edges(self._numbers(sample, predictors, drawn), expected, bins)
+
+        return map_together(self.spark, edges, as_groves(regressor))
+
     def _narrowed(self, sample: int, predictors: Sequence[str] | None) -> DataFrame:
         if predictors is None or predictors == self.predictors[sample]:
             return self.matrix(sample)
@@ -297,7 +328,7 @@ def _predict(
     featured: DataFrame, predictors: Sequence[str], models: Mapping[str, Mapping[int, WorkflowModel]]
 ) -> DataFrame:
     inputs = ["features"]
-    if any(isinstance(model.regressor, BoostedTrees) for fits in models.values() for model in fits.values()):
+    if any(isinstance(model.regressor, NumericModel) for fits in models.values() for model in fits.values()):
         inputs.append(F.struct(*(F.col(name).cast("double").alias(name) for name in predictors)).alias("_numbers"))
     scored, predictions = _assemble(featured, predictors).select("_row", SAMPLE, *inputs, BASELINE), {}
     for name, fits in models.items():
@@ -305,7 +336,7 @@ def _predict(
         for number, model in fits.items():
             if model.regressor:
                 column = f"_multiple_{len(predictions)}_{number}"
-                if isinstance(model.regressor, BoostedTrees):
+                if isinstance(model.regressor, NumericModel):
                     scored = scored.withColumn(column, model.regressor.prediction(F.col("_numbers")))
                 else:
                     scored = model.regressor.transform(scored).withColumnRenamed("_multiple", column)
