@@ -97,6 +97,11 @@ class CalendarIndicatorsModel(Stage, Model):
         return frame.drop("month_lbl", "wday_lbl").withColumns(columns)
 
 
+def keeps_layout(step: Transformer) -> bool:
+    """Whether a fitted step is known to work row by row, and so to leave the rows in their tasks and their order."""
+    return isinstance(step, (TimeSignature, DropFeatures, FourierTerms, CalendarIndicatorsModel))
+
+
 def column_roles(frame: DataFrame, series: Series, predictors: Sequence[str] | None = None) -> dict[str, str]:
     """The role of every column: ``key``, ``time``, ``target``, ``predictor`` or ``unused``.
 

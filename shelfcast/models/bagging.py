@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, partial, reduce
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -21,7 +21,8 @@ from pyspark.ml import Estimator
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.models.bins import Block, binned_partitions
+from shelfcast.concurrency import map_together
+from shelfcast.models.bins import Block, binned_partitions, rebinned
 from shelfcast.models.draws import bootstrap_counts, feature_subsets, in_turn
 from shelfcast.models.forests import as_groves
 from shelfcast.models.memory import grove_share, running_fits
@@ -44,13 +45,15 @@ BLOCKS_PER_TASK, BYTES_PER_PASS = 20, 12 << 20
 TOTALS_AT_ONCE = 16
 # Enough nodes for a fast product of matrices, and few enough for their totals by code to take little memory.
 NODES_AT_ONCE = 32
+# The tasks work for one grove while the application splits the nodes of another.
+GROVES_AT_ONCE = 3
 # A node whose variance is below this share of its mean square has only one label.
 PURE = 1e-14
 
 
 def bags_in_blocks(regressor: Estimator, rows: int, features: int) -> bool:
     """Whether ``bag`` serves a fit of that size. It knows full bootstraps, with a third of the features for a node."""
-    if not isinstance(regressor, RandomForestRegressor) or len(as_groves(regressor)) > 1:
+    if not isinstance(regressor, RandomForestRegressor):
         return False
     widest_level = as_groves(regressor)[-1].getNumTrees() * 2 ** (regressor.getMaxDepth() - 1)
     bytes_per_node = 32 * math.ceil(features / 3) * regressor.getMaxBins()
@@ -65,16 +68,28 @@ def bags_in_blocks(regressor: Estimator, rows: int, features: int) -> bool:
     )
 
 
-def bag(regressor: RandomForestRegressor, edges: Sequence[np.ndarray], rows: DataFrame, size: int) -> Forest:
-    """Like ``regressor.fit``, on ``size`` rows of a label, a weight and the features. The draws go by their layout."""
-    spark = rows.sparkSession
-    with running_fits.take(grove_share(spark, size, len(edges), regressor.getNumTrees())):
-        blocks = binned_partitions(rows, edges).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+def bag(regressor: RandomForestRegressor, edges: Sequence[Sequence[np.ndarray]], rows: DataFrame, size: int) -> Forest:
+    """Like ``fit_in_groves``, on ``size`` rows of a label, a weight and the features. The draws go by their layout.
+
+    Each grove has its own ``edges``. The rows are binned once by all of them, and each grove merges those bins.
+    """
+    spark, groves = rows.sparkSession, as_groves(regressor)
+    shared = [reduce(np.union1d, own) for own in zip(*edges)]
+    share = grove_share(spark, size, len(shared), groves[-1].getNumTrees())
+    at_once = max(min(int(1 / share), len(groves), GROVES_AT_ONCE), 1)
+
+    def grow(number: int) -> list[np.ndarray]:
+        own = blocks.map(partial(rebinned, shared, edges[number])) if len(groves) > 1 else blocks
+        return node_arrays(_grove(spark, groves[number], edges[number], own, largest), edges[number])
+
+    with running_fits.take(share * at_once):
+        blocks = binned_partitions(rows, shared).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:
-            trees = _grove(spark, regressor, edges, blocks, blocks.map(lambda block: len(block[1])).max())
+            largest = blocks.map(lambda block: len(block[1])).max()
+            grown = map_together(spark, grow, range(len(groves)), at_once=at_once)
         finally:
             blocks.unpersist()
-    features, thresholds, means = node_arrays(trees, edges)
+    features, thresholds, means = map(np.concatenate, zip(*grown))
     return Forest(regressor.getFeaturesCol(), regressor.getPredictionCol(), features, thresholds, means / len(means))
 
 
@@ -132,9 +147,9 @@ def _grow(spark: SparkSession, grove: RandomForestRegressor, edges: Sequence[np.
 def _offers(totals: np.ndarray, subset: list[int], limits: tuple[int, float]) -> dict[Cut, tuple[np.ndarray, ...]]:
     """The ``best_splits`` on a ``subset`` of the features. Of those that bin the rows alike, the first one counts."""
     distinct = {}
-    for (place, edge), sides in best_splits(totals[:, subset], *limits).items():
-        counts = totals[0, subset[place]]
-        distinct.setdefault(counts[counts > 0].tobytes(), ((subset[place], edge), sides))
+    for (place, edge), (left, right) in best_splits(totals[:, subset], *limits).items():
+        counts, rises = totals[0, subset[place]], left[2] / left[1] < right[2] / right[1]
+        distinct.setdefault((counts[counts > 0].tobytes(), rises), ((subset[place], edge), (left, right)))
     return dict(distinct.values())
 
 
@@ -153,19 +168,23 @@ def _settle(bags: RDD[Bag], splits: list[Splits], tied: dict[Node, list[Cut]], w
         return {}
 
     def best(entry: tuple[Node, Iterable[tuple[int, np.ndarray]]]) -> tuple[Node, Cut]:
-        node, by_partition = entry
-        running = sum(moments for _, moments in sorted(by_partition)).cumsum(axis=2)
-        variance, gains = _variance(*running[0, :, -1]), []
-        for own, (_, edge) in zip(running, tied[node]):
-            left, right = own[:, edge], own[:, -1] - own[:, edge]
+        (tree, node), by_partition = entry
+        parent, *running = sum(moments for _, moments in sorted(by_partition)).cumsum(axis=2)
+        whole = _sides(parent, splits[tree][node // 2])[node % 2] if node > 1 else parent[:, -1]
+        variance, gains = _variance(*whole), []
+        for left, right in map(_sides, running, tied[tree, node]):
             weight = left[0] + right[0]
             gains.append(variance - left[0] / weight * _variance(*left) - right[0] / weight * _variance(*right))
-        return node, tied[node][np.argmax(gains)]
+        return (tree, node), tied[tree, node][np.argmax(gains)]
 
     moments = bags.flatMap(partial(_moments, splits, tied, widths))
     return moments.groupByKey(bags.getNumPartitions(), sum).map(best).collectAsMap()
 
 
+def _sides(running: np.ndarray, cut: Cut) -> tuple[np.ndarray, np.ndarray]:
+    return running[:, cut[1]], running[:, -1] - running[:, cut[1]]
+
+
 def _variance(weight: float, total: float, squares: float) -> float:
     return (squares - total * total / weight) / weight
 
@@ -211,9 +230,16 @@ def _totals(splits: list[Splits], nodes: Sequence[Node], widths: np.ndarray, bag
 def _moments(
     splits: list[Splits], tied: Mapping[Node, Sequence[Cut]], widths: np.ndarray, bagged: Bag
 ) -> Iterator[tuple[Node, tuple[int, np.ndarray]]]:
-    """Inside a task, one block's weights, weighted labels and their squares, by node, ``tied`` feature and bin."""
+    """Inside a task, one block's weights, weighted labels and their squares by bin, for each node's ``tied`` features.
+
+    Those of the parent's split come first, since a node's own variance follows from them. A root stands for its parent.
+    """
     column, partition = _columns(bagged[0]), bagged[1][0]
-    for (node, cuts), (rows, _, weights, labels) in zip(tied.items(), _drawn_rows(splits, tied, bagged)):
-        amounts, features = (weights, weights * labels, weights * labels * labels), [feature for feature, _ in cuts]
-        bins, width = (column(feature).take(rows).astype(np.intp) for feature in features), widths[features].max()
-        yield node, (partition, np.array([[np.bincount(own, amount, width) for amount in amounts] for own in bins]))
+    drawn = _drawn_rows(splits, [(tree, each) for tree, node in tied for each in (node // 2 or 1, node)], bagged)
+    for ((tree, node), cuts), of_parent, own in zip(tied.items(), drawn, drawn):
+        wanted = [(splits[tree].get(node // 2, cuts[0])[0], of_parent), *((feature, own) for feature, _ in cuts)]
+        width, moments = max(widths[feature] for feature, _ in wanted), []
+        for feature, (rows, _, weights, labels) in wanted:
+            bins, amounts = column(feature).take(rows), (weights, weights * labels, weights * labels * labels)
+            moments.append([np.bincount(bins, amount, width) for amount in amounts])
+        yield (tree, node), (partition, np.array(moments))

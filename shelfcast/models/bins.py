@@ -58,6 +58,14 @@ def binned_partitions(rows: DataFrame, edges: Sequence[np.ndarray]) -> RDD[Block
     return _binned(rows, edges, math.inf).mapPartitions(lambda blocks: list(blocks) or [nothing])
 
 
+def rebinned(edges: Sequence[np.ndarray], fewer: Sequence[np.ndarray], block: Block) -> Block:
+    """A block that was binned by ``edges``, as it would be by ``fewer`` of them."""
+    merged = [np.searchsorted(kept, np.append(own, np.inf)) for own, kept in zip(edges, fewer)]
+    kind = np.min_scalar_type(max(map(len, fewer)))
+    bins = [merged[feature][own].astype(kind).take(codes) for codes, each in block[0] for feature, own in each.items()]
+    return _bundles(np.array(bins)), *block[1:]
+
+
 def above(block: Block, rows: np.ndarray, feature: int, edge: int) -> np.ndarray:
     """Which of some ``rows`` of a block lie above the edge of that number."""
     codes, bins = next(bundle for bundle in block[0] if feature in bundle[1])

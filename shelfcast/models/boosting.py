@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.models.bins import Block, above, histogram
-from shelfcast.models.trees import Splits, Tree, TreeSum, best_splits, node_arrays, running_sums
+from shelfcast.models.trees import Splits, Tree, TreeSum, best_splits, by_tree, node_arrays
 from shelfcast.session import ship_code_with_tasks
 
 # With fewer rows, starting Python's tasks takes longer than MLlib's passes.
@@ -83,12 +83,13 @@ class BoostedTrees(TreeSum):
         def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 labels, weights, *features = (column.to_numpy() for column in batch.columns)
-                losses = ((running_sums(np.array(features).T, *nodes) - labels) ** 2 * weights).sum(axis=1)
+                running = np.cumsum(list(by_tree(np.array(features).T, *nodes)), axis=0)
+                losses = ((running - labels) ** 2 * weights).sum(axis=1)
                 weight = np.full(len(losses), weights.sum())
                 yield pa.record_batch({"tree": np.arange(len(losses)), "loss": losses, "weight": weight})
 
-        by_tree = numbers.mapInArrow(totals, "tree long, loss double, weight double").groupBy("tree")
-        return [error for _, error in sorted(by_tree.agg(F.sum("loss") / F.sum("weight")).collect())]
+        grouped = numbers.mapInArrow(totals, "tree long, loss double, weight double").groupBy("tree")
+        return [error for _, error in sorted(grouped.agg(F.sum("loss") / F.sum("weight")).collect())]
 
 
 class Residuals:

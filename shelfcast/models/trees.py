@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,9 +34,9 @@ class TreeSum(NumericModel):
         return len(self.values)
 
     def kernel(self) -> Callable[[np.ndarray], np.ndarray]:
-        """The sum after the last tree."""
+        """Adds up the trees one after another."""
         nodes = self.features, self.thresholds, self.values
-        return lambda matrix: running_sums(matrix, *nodes)[-1]
+        return lambda matrix: sum(by_tree(matrix, *nodes))
 
 
 def best_splits(totals: np.ndarray, least_rows: int, least_gain: float) -> dict[Cut, tuple[np.ndarray, np.ndarray]]:
@@ -55,15 +55,17 @@ def node_arrays(trees: Sequence[Tree], edges: Sequence[np.ndarray]) -> list[np.n
     return [np.array(part) for part in zip(*(_as_arrays(tree, edges) for tree in trees))]
 
 
-def running_sums(matrix: np.ndarray, features: np.ndarray, thresholds: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Inside a task, the predictions for the rows of a ``matrix`` of features after each tree."""
-    rows, added = np.arange(len(matrix)), []
-    for feature, threshold, value in zip(features, thresholds, values):
-        node = np.ones(len(rows), np.intp)
-        while ((own := feature[node]) >= 0).any():
-            node = np.where(own >= 0, 2 * node + (matrix[rows, own] > threshold[node]), node)
-        added.append(value[node])
-    return np.cumsum(added, axis=0)
+def by_tree(matrix: np.ndarray, *nodes: np.ndarray) -> Iterator[np.ndarray]:
+    """Inside a task, what each tree adds for the rows of a ``matrix`` of features, given a ``TreeSum``'s arrays."""
+    rows, by_column = np.arange(len(matrix)), matrix.T.ravel()
+    for features, thresholds, values in zip(*nodes):
+        # A row stays in a leaf, because no value exceeds its limit.
+        split, node = features >= 0, np.ones(len(rows), np.intp)
+        lefts, limits = np.arange(len(split)) * (1 + split), np.where(split, thresholds, np.inf)
+        starts = features * split * len(rows)
+        for _ in range(int(np.flatnonzero(split).max(initial=0)).bit_length()):
+            node = lefts.take(node) + (by_column.take(starts.take(node) + rows) > limits.take(node))
+        yield values.take(node)
 
 
 def _as_arrays(tree: Tree, edges: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shelfcast.concurrency import map_together
 from shelfcast.features.encoders import BASELINE, LevelEncoder, SeriesEncoder
 from shelfcast.features.stage import Stage
-from shelfcast.features.steps import TimeSignature, calendar_steps, column_roles
+from shelfcast.features.steps import TimeSignature, calendar_steps, column_roles, keeps_layout
 from shelfcast.models.bagging import bag, bags_in_blocks
 from shelfcast.models.bins import bin_edges, binned, edge_fraction, edge_sample
 from shelfcast.models.boosting import boost, boosts_in_blocks
@@ -224,7 +224,8 @@ class Design:
         steps = PipelineModel(self._steps[sample])
         laid_out = partial(_laid_out, size=self.training_rows[sample], fits=fits or self._fits.get(sample, 1))
         # A step that has learned something may join it in, which would undo the layout.
-        return laid_out(steps.transform(rows)) if self._learned else steps.transform(laid_out(rows))
+        may_join = self._learned and not all(map(keeps_layout, steps.stages))
+        return laid_out(steps.transform(rows)) if may_join else steps.transform(laid_out(rows))
 
     def _numbers(self, sample: int, predictors: Sequence[str], rows: DataFrame) -> DataFrame:
         return self._as_numbers(PipelineModel(self._steps[sample]).transform(rows), predictors)
@@ -260,7 +261,7 @@ class Design:
 
     def _bag(self, regressor: RandomForestRegressor, sample: int, predictors: Sequence[str]) -> Model:
         rows = self._as_numbers(self._in_layout(sample, self._training(sample)), predictors)
-        return bag(regressor, *self._edges(regressor, sample, predictors), rows, self.training_rows[sample])
+        return bag(regressor, self._edges(regressor, sample, predictors), rows, self.training_rows[sample])
 
     def _edges(self, regressor: Estimator, sample: int, predictors: Sequence[str]) -> list[list[np.ndarray]]:
         """The edges of each grove's bins. Only hashes are laid out, to draw the same rows as from the matrix."""

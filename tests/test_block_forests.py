@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import RandomForestRegressionModel
 
+from shelfcast.features.steps import seasonal_steps
 from shelfcast.models.bagging import Forest
 from shelfcast.models.regressors import random_forest
 from shelfcast.models.workflow import Design, Workflow, WorkflowModel
@@ -65,3 +66,13 @@ def test_other_kinds_of_forest_are_left_to_mllib(spark, monkeypatch):
     monkeypatch.setattr("shelfcast.models.bagging.LEAST_ROWS", 1)
     workflow = Workflow(SERIES, random_forest(trees=2, depth=1).setParams(subsamplingRate=0.5))
     assert isinstance(workflow.fit(panel(spark, {"a": range(50)})).regressor, RandomForestRegressionModel)
+
+
+def test_groves_share_their_blocks_and_keep_their_own_edges_and_draws(frame, use_blocks, monkeypatch):
+    monkeypatch.setattr("shelfcast.models.forests.TREES_PER_GROVE", 2)
+    design, forest = Design(frame.where(frame.date < day(800)), SERIES, seasonal_steps(SERIES)), random_forest(5, 3)
+    expected = predictions(design.fit([forest])[0][0], frame)
+    use_blocks()
+    ((model,),) = design.fit([forest])
+    assert model.regressor.getNumTrees == 5
+    np.testing.assert_allclose(predictions(model, frame), expected, rtol=1e-10, atol=1e-10)
