@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+import threading
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -16,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ from shelfcast.models.boosting import boost, boosts_in_blocks
 from shelfcast.models.forests import as_groves, fit_in_groves
 from shelfcast.models.memory import block_share, fit_share, matrix_share, running_fits
 from shelfcast.models.numeric import NumericModel
+from shelfcast.models.ridge import ridge, solves_in_blocks
 from shelfcast.operators.columns import named, stack
 from shelfcast.series import Series
 from shelfcast.sources.folders import materialize
@@ -103,6 +105,7 @@ class Design:
     ) -> None:
         self.series, self.spark, samples = series, panel.sparkSession, samples or [F.lit(True)]
         self._samples, self._cached, self._fits = range(len(samples)), {}, {}
+        self._known_edges, self._placing_edges = {}, [threading.Lock() for _ in samples]
         panel = panel.where(F.col(series.value).isNotNull())
         steps = list(default_steps(panel, series) if steps is None else steps)
         self._learned = any(isinstance(step, Estimator) for step in steps)
@@ -190,8 +193,12 @@ class Design:
 
     def score(self, model: WorkflowModel, sample: int) -> DataFrame:
         """The ``actual`` and the ``prediction`` of each held-out row of the sample that a model was trained on."""
-        rows = self._narrowed(sample, model.predictors).where(HELD_OUT)
-        rows = model.regressor.transform(rows) if model.regressor else rows.withColumn("_multiple", F.lit(0.0))
+        if isinstance(model.regressor, NumericModel):
+            rows = self._numbers(sample, model.predictors, self._held_out(sample))
+            rows = rows.withColumn("_multiple", model.regressor.prediction(F.struct(*rows.columns[2:])))
+        else:
+            rows = self._narrowed(sample, model.predictors).where(HELD_OUT)
+            rows = model.regressor.transform(rows) if model.regressor else rows.withColumn("_multiple", F.lit(0.0))
         return rows.selectExpr("_label * _weight AS actual", "_multiple * _weight AS prediction")
 
     def held_out_numbers(self, sample: int) -> DataFrame:
@@ -241,6 +248,8 @@ class Design:
             return None
         if boosts_in_blocks(regressor, rows):
             return self._boost
+        if solves_in_blocks(regressor, rows, len(predictors)):
+            return self._solve
         return self._bag if bags_in_blocks(regressor, rows, len(predictors)) else None
 
     def _fit_on_matrix(self, regressor: Estimator, sample: int, predictors: Sequence[str]) -> Model:
@@ -263,17 +272,29 @@ class Design:
         rows = self._as_numbers(self._in_layout(sample, self._training(sample)), predictors)
         return bag(regressor, self._edges(regressor, sample, predictors), rows, self.training_rows[sample])
 
+    def _solve(self, regressor: LinearRegression, sample: int, predictors: Sequence[str]) -> Model:
+        return ridge(regressor, self._numbers(sample, predictors, self._training(sample)))
+
     def _edges(self, regressor: Estimator, sample: int, predictors: Sequence[str]) -> list[list[np.ndarray]]:
-        """The edges of each grove's bins. Only hashes are laid out, to draw the same rows as from the matrix."""
-        training, size, bins = self._training(sample), self.training_rows[sample], regressor.getMaxBins()
-        hashes, fraction = _laid_out(training.select(ORDER), size, self._fits.get(sample, 1)), edge_fraction(size, bins)
+        """The edges of each grove's bins. Fits that would draw the same rows for them share one draw."""
+        seeds = tuple(grove.getSeed() for grove in as_groves(regressor))
+        draw = sample, self._fits.get(sample, 1), regressor.getMaxBins(), seeds
+        with self._placing_edges[sample]:
+            if draw not in self._known_edges:
+                self._known_edges[draw] = self._place_edges(*draw)
+        return [[by_name[name] for name in predictors] for by_name in self._known_edges[draw]]
+
+    def _place_edges(self, sample: int, fits: int, bins: int, seeds: Sequence[int]) -> list[dict[str, np.ndarray]]:
+        """Every predictor's edges for each seed. Only hashes are laid out, to draw the same rows as from the matrix."""
+        training, size, names = self._training(sample), self.training_rows[sample], self.predictors[sample]
+        hashes, fraction = _laid_out(training.select(ORDER), size, fits), edge_fraction(size, bins)
         expected = fraction * training.agg(F.sum(BASELINE)).first()[0]
 
-        def edges(grove: Estimator) -> list[np.ndarray]:
-            drawn = training.join(F.broadcast(edge_sample(hashes, fraction, grove.getSeed())), ORDER, "left_semi")
-            return bin_edges(self._numbers(sample, predictors, drawn), expected, bins)
+        def edges(drawn: DataFrame) -> dict[str, np.ndarray]:
+            rows = self._numbers(sample, names, training.join(F.broadcast(drawn), ORDER, "left_semi"))
+            return dict(zip(names, bin_edges(rows, expected, bins)))
 
-        return map_together(self.spark, edges, as_groves(regressor))
+        return map_together(self.spark, edges, [edge_sample(hashes, fraction, seed) for seed in seeds])
 
     def _narrowed(self, sample: int, predictors: Sequence[str] | None) -> DataFrame:
         if predictors is None or predictors == self.predictors[sample]:
