@@ -1,8 +1,10 @@
 """On many rows a search builds no feature vectors, and ranks and predicts as it does with MLlib's fits."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from shelfcast.models.automl import AutoML, Candidate
 from shelfcast.models.bins import edge_sample
 from shelfcast.models.racing import Entrant, SuccessiveHalving
 from shelfcast.models.regressors import boosted_trees, linear, random_forest
@@ -51,3 +53,11 @@ def test_a_saved_ridge_copes_with_nothing_to_explain(spark, use_blocks, tmp_path
     flat, path = panel(spark, {"a": values}), str(tmp_path / "model")
     Workflow(SERIES, linear()).fit(flat).save(path)
     np.testing.assert_allclose(to_pandas(WorkflowModel.load(path).transform(flat)).prediction, values, atol=1e-9)
+
+
+def test_a_leaderboard_has_the_same_ranks_and_errors_without_a_matrix(frame, use_blocks):
+    candidates = [Candidate("GLM", "GLM", linear()), Candidate("RF", "RF", random_forest(trees=2, depth=2))]
+    automl = AutoML(SERIES, folds=2, candidates=candidates)
+    expected = to_pandas(automl.search(frame).leaderboard, "rank")
+    use_blocks()
+    pd.testing.assert_frame_equal(to_pandas(automl.search(frame).leaderboard, "rank"), expected, rtol=1e-8)
