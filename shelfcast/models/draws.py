@@ -35,7 +35,8 @@ def bootstrap_counts(
         parts = (np.frombuffer(point, ">i4", size, point.index(header) + len(header)) for (point,) in points)
         yield number, np.concatenate([part.astype(np.uint8).reshape(-1, trees).T.copy() for part in parts], axis=1)
 
-    return DataFrame(spark._jsparkSession.createDataset(drawn, encoder).toDF(), spark).rdd.mapPartitionsWithIndex(counts)
+    serialized = DataFrame(spark._jsparkSession.createDataset(drawn, encoder).toDF(), spark)
+    return serialized.rdd.mapPartitionsWithIndex(counts)
 
 
 def feature_subsets(spark: SparkSession, features: int, size: int, seed: int) -> Iterator[list[int]]:

@@ -10,6 +10,8 @@ from shelfcast.models.racing import Entrant, SuccessiveHalving
 from shelfcast.models.regressors import boosted_trees, linear, random_forest
 from shelfcast.models.workflow import Design, Workflow, WorkflowModel
 from shelfcast.operators.splits import time_split
+from shelfcast.plans.model_search import ForecastStudy
+from shelfcast.sources.outputs import Outputs
 from tests.support import SERIES, day, panel, to_pandas
 
 
@@ -61,3 +63,14 @@ def test_a_leaderboard_has_the_same_ranks_and_errors_without_a_matrix(frame, use
     expected = to_pandas(automl.search(frame).leaderboard, "rank")
     use_blocks()
     pd.testing.assert_frame_equal(to_pandas(automl.search(frame).leaderboard, "rank"), expected, rtol=1e-8)
+
+
+def test_a_winning_forest_has_the_same_error_trend_without_a_matrix(spark, frame, use_blocks):
+    automl = AutoML(SERIES, folds=2, candidates=[Candidate("RF", "RF", random_forest(trees=2, depth=2))])
+
+    def trend():
+        return to_pandas(ForecastStudy(frame, automl, Outputs(spark)).error_trend({"a": "A"}), "series", "date")
+
+    expected = trend()
+    use_blocks()
+    pd.testing.assert_frame_equal(trend(), expected, rtol=1e-10)
