@@ -214,7 +214,11 @@ class SeriesEncoderModel(Stage, Model):
         return SeriesEncoderModel(replace(self.spec, samples=None), profiles, self.typical[sample:][:1] or [NOTHING])
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        spec, sample, calendar = self.spec, F.col("_sample_no"), self.spec.calendar
+        spec, sample = self.spec, F.col("_sample_no")
+        # A row's periods are worked out before it is repeated for its training sets.
+        periods = {f"_period{name}": period for name, period in spec.calendar.items()}
+        rows = spec.per_sample(spec.series.join(frame, self.profiles).withColumns(periods))
+        calendar = {name.removeprefix("_period"): F.col(name) for name in periods}
         profile = F.col("_profiles")[sample]
         typical = F.get(F.lit([list(numbers) for numbers in self.typical]), sample)
         scale = F.greatest(F.coalesce(profile["scale"], typical[0]), F.lit(SMALLEST_SCALE))
@@ -237,7 +241,7 @@ class SeriesEncoderModel(Stage, Model):
         columns = {BASELINE: size * in_hour * in_month * in_year * F.coalesce(in_part["factor"], F.lit(1.0))}
         columns |= {name: feature.cast("float") for name, feature in features.items()}
         own = (sample.alias(name) if name == spec.samples else name for name in frame.columns)
-        return spec.per_sample(spec.series.join(frame, self.profiles)).select(*own, *named(columns))
+        return rows.select(*own, *named(columns))
 
 
 def _packed(calendar: Mapping[str, Column]) -> Column:

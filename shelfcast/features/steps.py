@@ -102,6 +102,11 @@ def keeps_layout(step: Transformer) -> bool:
     return isinstance(step, (TimeSignature, DropFeatures, FourierTerms, CalendarIndicatorsModel))
 
 
+def follows_time(step: Transformer, time: str) -> bool:
+    """Whether all that a fitted step adds is known to follow from the column ``time`` alone."""
+    return keeps_layout(step) and (isinstance(step, DropFeatures) or step.time == time)
+
+
 def column_roles(frame: DataFrame, series: Series, predictors: Sequence[str] | None = None) -> dict[str, str]:
     """The role of every column: ``key``, ``time``, ``target``, ``predictor`` or ``unused``.
 

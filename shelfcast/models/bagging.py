@@ -19,13 +19,14 @@ import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.ml import Estimator
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from shelfcast.concurrency import map_together
 from shelfcast.models.bins import Block, binned_partitions, rebinned
-from shelfcast.models.draws import bootstrap_counts, feature_subsets, in_turn
+from shelfcast.models.draws import Bootstraps, bootstrap_counts, feature_subsets, in_turn
 from shelfcast.models.forests import as_groves
 from shelfcast.models.memory import grove_share, running_fits
+from shelfcast.models.sheets import Sheets
 from shelfcast.models.trees import Cut, Splits, Tree, TreeSum, best_splits, node_arrays
 
 # A block, with the number of its partition and by tree and row how often the row was drawn.
@@ -68,22 +69,31 @@ def bags_in_blocks(regressor: Estimator, rows: int, features: int) -> bool:
     )
 
 
-def bag(regressor: RandomForestRegressor, edges: Sequence[Sequence[np.ndarray]], rows: DataFrame, size: int) -> Forest:
-    """Like ``fit_in_groves``, on ``size`` rows of a label, a weight and the features. The draws go by their layout.
+def bag(
+    regressor: RandomForestRegressor,
+    edges: Sequence[Sequence[np.ndarray]],
+    sheets: Sheets,
+    partitions: int,
+    bootstraps: Bootstraps | None = None,
+) -> Forest:
+    """Like ``fit_in_groves``, on rows that are laid out in so many ``partitions``. The draws go by that layout.
 
-    Each grove has its own ``edges``. The rows are binned once by all of them, and each grove merges those bins.
+    Each grove has its own ``edges``. The rows are binned once by all of them, and each grove merges those bins. Forests
+    of one grove that are given the same ``bootstraps`` share their draws where those would be equal.
     """
-    spark, groves = rows.sparkSession, as_groves(regressor)
+    spark, groves = sheets.table.sparkSession, as_groves(regressor)
+    draw = bootstraps.counts if bootstraps and len(groves) == 1 else bootstrap_counts
     shared = [reduce(np.union1d, own) for own in zip(*edges)]
-    share = grove_share(spark, size, len(shared), groves[-1].getNumTrees())
+    share = grove_share(spark, sheets.size, len(shared), groves[-1].getNumTrees())
     at_once = max(min(int(1 / share), len(groves), GROVES_AT_ONCE), 1)
 
     def grow(number: int) -> list[np.ndarray]:
         own = blocks.map(partial(rebinned, shared, edges[number])) if len(groves) > 1 else blocks
-        return node_arrays(_grove(spark, groves[number], edges[number], own, largest), edges[number])
+        counts = draw(spark, partitions, largest, groves[number].getNumTrees(), groves[number].getSeed())
+        return node_arrays(_grove(spark, groves[number], edges[number], own, counts), edges[number])
 
     with running_fits.take(share * at_once):
-        blocks = binned_partitions(rows, shared).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        blocks = binned_partitions(sheets, shared, partitions).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:
             largest = blocks.map(lambda block: len(block[1])).max()
             grown = map_together(spark, grow, range(len(groves)), at_once=at_once)
@@ -99,11 +109,10 @@ class Forest(TreeSum):
 
 
 def _grove(
-    spark: SparkSession, grove: RandomForestRegressor, edges: Sequence[np.ndarray], blocks: RDD[Block], largest: int
+    spark: SparkSession, grove: RandomForestRegressor, edges: Sequence[np.ndarray], blocks: RDD[Block], counts: RDD
 ) -> list[Tree]:
-    """The trees of a grove, from one block of at most ``largest`` rows in each partition."""
+    """The trees of a grove, from one block in each partition and the bootstrap ``counts`` of its rows."""
     partitions, cores = blocks.getNumPartitions(), spark.sparkContext.defaultParallelism
-    counts = bootstrap_counts(spark, partitions, largest, grove.getNumTrees(), grove.getSeed())
     bags = blocks.zip(counts).coalesce(cores * math.ceil(partitions / (cores * BLOCKS_PER_TASK)))
     try:
         return _grow(spark, grove, edges, bags.persist(StorageLevel.MEMORY_AND_DISK_DESER))

@@ -6,16 +6,14 @@ bundle one code per row, totals the rows by code, and only then spreads the tota
 
 from __future__ import annotations
 
-import math
-import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark import RDD
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.session import ship_code_with_tasks
+from shelfcast.models.sheets import TIME, Arrays, Sheet, Sheets, column, in_pieces, laid_out, targets
 
 # A code for each row, and by feature the bin that each code stands for.
 Bundle = tuple[np.ndarray, dict[int, np.ndarray]]
@@ -32,30 +30,32 @@ def edge_fraction(rows: int, bins: int) -> float:
     return min(max(bins**2, ROWS_FOR_EDGES) / rows, 1.0)
 
 
-def edge_sample(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """The rows that MLlib's trees draw for their edges. It goes by the layout alone, so any columns will do."""
-    spark = rows.sparkSession
+def edge_sample(spark: SparkSession, partitions: int, rows: int, fraction: float, seed: int) -> Arrays:
+    """The partition and place of each row that MLlib's trees draw for their edges, from so many ``rows`` in each."""
+    places = spark.range(partitions * rows, numPartitions=partitions)
     # ``DataFrame.sample`` would draw other rows.
     seed = spark._jvm.org.apache.spark.util.random.XORShiftRandom(seed).nextInt()
-    drawn = rows._jdf.javaRDD().sample(False, fraction, seed)
-    return DataFrame(spark._jsparkSession.createDataFrame(drawn, rows._jdf.schema()), spark)
+    drawn = places._jdf.javaRDD().sample(False, fraction, seed)
+    found = DataFrame(spark._jsparkSession.createDataset(drawn.rdd(), places._jdf.encoder()).toDF(), spark)
+    return np.divmod(found.toArrow()[0].to_numpy(), rows)
 
 
-def bin_edges(sample: DataFrame, expected: float, bins: int) -> list[np.ndarray]:
-    """The thresholds of each feature, from a sample with an ``expected`` weight and the columns of ``binned``."""
-    _, weights, *features = (column.to_numpy() for column in sample.toArrow().columns)
+def bin_edges(sample: Arrays, expected: float, bins: int) -> list[np.ndarray]:
+    """The thresholds of each feature, from the labels, weights and features of a sample with an ``expected`` weight."""
+    _, weights, features = sample
     return [_edges(values, weights, expected, bins) for values in features]
 
 
-def binned(rows: DataFrame, size: int, edges: Sequence[np.ndarray]) -> RDD[Block]:
-    """All ``size`` rows in blocks. Their columns are doubles: the label, the weight and then the features."""
-    return _binned(rows.coalesce(math.ceil(size / ROWS_PER_BLOCK)), edges, ROWS_PER_BLOCK)
+def binned(sheets: Sheets, edges: Sequence[np.ndarray]) -> RDD[Block]:
+    """All rows in blocks, where they lie."""
+    return _pieces(sheets, edges).map(partial(_block, _calendar_bins(sheets, edges)))
 
 
-def binned_partitions(rows: DataFrame, edges: Sequence[np.ndarray]) -> RDD[Block]:
-    """Like ``binned`` for partitions of bounded size: each is one block, even an empty one, and keeps its order."""
+def binned_partitions(sheets: Sheets, edges: Sequence[np.ndarray], partitions: int) -> RDD[Block]:
+    """All rows, ``laid_out`` in ``partitions`` of bounded size. Each is one block, even an empty one."""
     nothing = _bundles(np.zeros((len(edges), 0), np.uint8)), np.zeros(0), np.zeros(0)
-    return _binned(rows, edges, math.inf).mapPartitions(lambda blocks: list(blocks) or [nothing])
+    calendar, pieces = _calendar_bins(sheets, edges), laid_out(_pieces(sheets, edges, "hashes", "order"), partitions)
+    return pieces.mapPartitions(lambda own: [_block(calendar, piece[1:]) for _, piece in own] or [nothing])
 
 
 def rebinned(edges: Sequence[np.ndarray], fewer: Sequence[np.ndarray], block: Block) -> Block:
@@ -86,28 +86,39 @@ def histogram(block: Block, rows: np.ndarray, shape: tuple[int, int]) -> np.ndar
     return totals
 
 
-def _binned(rows: DataFrame, edges: Sequence[np.ndarray], most: float) -> RDD[Block]:
-    ship_code_with_tasks()
+def _pieces(sheets: Sheets, edges: Sequence[np.ndarray], *leading: str) -> RDD[Arrays]:
+    """For a block's worth of rows: any ``leading`` fields, their own features' bins, times, labels and weights."""
     kind = np.min_scalar_type(max(map(len, edges)))
+    own = [(name, each) for name, each in zip(sheets.predictors, edges) if name not in sheets.calendar]
 
-    def packed(parts: Sequence[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        bins, labels, weights = (np.concatenate(part, axis=-1) for part in zip(*parts))
-        return pa.record_batch({"block": [pickle.dumps((_bundles(bins), labels, weights))]})
+    def piece(sheet: Sheet, *fields: np.ndarray) -> Arrays:
+        times = column(sheet, TIME)
+        bins = [np.searchsorted(each, _finite(sheet[name][1])).astype(kind).take(sheet[name][0]) for name, each in own]
+        bins = np.array(bins, kind).reshape(len(own), len(times))
+        return *fields, bins, times.astype(np.min_scalar_type(times.max())), *map(_finite, targets(sheet))
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held = [], 0
-        for batch in batches:
-            labels, weights, *features = (column.to_numpy() for column in batch.columns)
-            if not all(np.isfinite(numbers).all() for numbers in (labels, weights, *features)):
-                raise ValueError("features, labels and weights must be neither NaN nor infinite")
-            parts.append((np.array(list(map(np.searchsorted, edges, features)), kind), labels.copy(), weights.copy()))
-            if (held := held + len(labels)) >= most:
-                yield packed(parts)
-                parts, held = [], 0
-        if parts:
-            yield packed(parts)
+    pieces = sheets.read("sheet", *leading).map(lambda fields: piece(*fields))
+    return pieces.mapPartitions(partial(in_pieces, rows=ROWS_PER_BLOCK))
 
-    return rows.mapInArrow(blocks, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+
+def _calendar_bins(sheets: Sheets, edges: Sequence[np.ndarray]) -> list[Bundle]:
+    """The bundles of the calendar's features, with a code for each time."""
+    values = {number: sheets.calendar[name] for number, name in enumerate(sheets.predictors) if name in sheets.calendar}
+    bins = [np.searchsorted(edges[number], _finite(own)) for number, own in values.items()]
+    return _bundles(np.array(bins, np.min_scalar_type(max(map(len, edges)))), list(values))
+
+
+def _block(calendar: Sequence[Bundle], piece: Arrays) -> Block:
+    bins, times, labels, weights = piece
+    dated = {feature for _, members in calendar for feature in members}
+    own = _bundles(bins, [feature for feature in range(len(bins) + len(dated)) if feature not in dated])
+    return own + [(codes.take(times), members) for codes, members in calendar], labels, weights
+
+
+def _finite(numbers: np.ndarray) -> np.ndarray:
+    if not np.isfinite(numbers).all():
+        raise ValueError("features, labels and weights must be neither NaN nor infinite")
+    return numbers
 
 
 def _edges(values: np.ndarray, weights: np.ndarray, expected: float, bins: int) -> np.ndarray:
@@ -128,10 +139,10 @@ def _edges(values: np.ndarray, weights: np.ndarray, expected: float, bins: int)
     return np.array(edges)
 
 
-def _bundles(bins: np.ndarray) -> list[Bundle]:
-    """Each feature joins the bundle before it, unless that would need too many codes."""
+def _bundles(bins: np.ndarray, features: Sequence[int] | None = None) -> list[Bundle]:
+    """Each of the ``features``, by default all, joins the bundle before it, unless that would need too many codes."""
     bundles, width = [], int(bins.max(initial=0)) + 1
-    for feature, own in enumerate(bins):
+    for feature, own in zip(features or range(len(bins)), bins):
         if bundles:
             codes, members = bundles[-1]
             pairs = codes.astype(np.intp) * width + own

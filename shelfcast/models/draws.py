@@ -7,13 +7,16 @@ from __future__ import annotations
 
 import json
 import math
+import threading
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-from pyspark import RDD
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 
 ROWS_PER_DRAW = 1000
+# Counts that are kept cover this many times the rows asked for, since the partitions of other folds differ a little.
+SPARE_ROWS = 1.02
 # In Java's serialization, this ends the description of an array's class. The length and the elements follow.
 ARRAY_MARK = b"xp"
 
@@ -39,6 +42,30 @@ def bootstrap_counts(
     return serialized.rdd.mapPartitionsWithIndex(counts)
 
 
+class Bootstraps:
+    """Keeps ``bootstrap_counts`` on disk. They go by the seed and the layout alone, so folds can share them."""
+
+    def __init__(self) -> None:
+        self._kept, self._drawing = [], threading.Lock()
+
+    def counts(self, spark: SparkSession, partitions: int, rows: int, trees: int, seed: int) -> RDD:
+        """Like ``bootstrap_counts``, perhaps for more ``rows``."""
+        with self._drawing:
+            for draw, covered, counts in self._kept:
+                if draw == (partitions, trees, seed) and covered >= rows:
+                    return counts
+            covered = math.ceil(rows * SPARE_ROWS / ROWS_PER_DRAW) * ROWS_PER_DRAW
+            counts = bootstrap_counts(spark, partitions, covered, trees, seed).persist(StorageLevel.DISK_ONLY)
+            self._kept.append(((partitions, trees, seed), covered, counts))
+            counts.count()
+            return counts
+
+    def close(self) -> None:
+        """Free the disk."""
+        while self._kept:
+            self._kept.pop()[-1].unpersist()
+
+
 def feature_subsets(spark: SparkSession, features: int, size: int, seed: int) -> Iterator[list[int]]:
     """For one node after another, the ``size`` features that may split it."""
     jvm = spark._jvm

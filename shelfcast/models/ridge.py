@@ -6,17 +6,16 @@ plain columns, and Spark adds up one small matrix. The scaling and the penalty a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
+from pyspark import RDD
 from pyspark.ml import Estimator
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
 
 from shelfcast.models.numeric import NumericModel
-from shelfcast.session import ship_code_with_tasks
+from shelfcast.models.sheets import Arrays, Sheets
 
 # With fewer rows, trees have a matrix built anyway.
 LEAST_ROWS = 250_000
@@ -36,17 +35,14 @@ def solves_in_blocks(regressor: Estimator, rows: int, features: int) -> bool:
     )
 
 
-def ridge(regressor: LinearRegression, rows: DataFrame) -> Ridge:
-    """Like ``regressor.fit``, on one or more rows of doubles: the label, the weight and then the features."""
-    label, _, *features = rows.first()
-    # Measuring from one of the rows makes a constant column exactly zero.
-    origin = np.array([label, *features])
-    moments = _cross_products(rows, origin)
+def ridge(regressor: LinearRegression, sheets: Sheets) -> Ridge:
+    """Like ``regressor.fit``, on one or more rows."""
+    origin, moments = _cross_products(sheets.matrices())
     moments /= moments[0, 0]
     covariances = moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:])
     means, spreads = origin + moments[0, 1:], np.sqrt(np.diag(covariances).clip(0))
 
-    coefficients, varying = np.zeros(len(features)), np.flatnonzero(spreads[1:]) + 1
+    coefficients, varying = np.zeros(len(sheets.predictors)), np.flatnonzero(spreads[1:]) + 1
     if spreads[0]:
         scales, penalty = spreads[varying], regressor.getRegParam() / spreads[0] * np.eye(len(varying))
         correlations = covariances[np.ix_(varying, varying)] / np.outer(scales, scales)
@@ -68,22 +64,25 @@ class Ridge(NumericModel):
         return lambda matrix: sum(map(np.multiply, matrix.T, coefficients)) + intercept
 
 
-def _cross_products(rows: DataFrame, origin: np.ndarray) -> np.ndarray:
-    """The weighted sums of all products of 1, the label and the features, the last two less their ``origin``."""
-    ship_code_with_tasks()
-    width = len(origin) + 1
-
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width, width))
-        for batch in batches:
-            labels, weights, *features = (column.to_numpy() for column in batch.columns)
-            columns = np.array([np.ones(len(labels)), labels, *features])
-            columns[1:] -= origin[:, None]
-            total += (columns * weights) @ columns.T
-        yield pa.record_batch({"place": np.arange(total.size), "total": total.ravel()})
-
-    found = rows.mapInArrow(totals, "place long, total double").groupBy("place").sum("total").collect()
-    products = np.array([total for _, total in sorted(found)]).reshape(width, width)
+def _cross_products(matrices: RDD[Arrays]) -> Arrays:
+    """An origin, and the weighted sums of all products of 1, the label and the features, the last two less that."""
+    origin, products = matrices.map(_products).treeReduce(_added)
     if not np.isfinite(products).all():
         raise ValueError("features, labels and weights must be neither NaN nor infinite")
-    return products
+    return origin, products
+
+
+def _products(rows: Arrays) -> Arrays:
+    labels, weights, features = rows
+    columns = np.vstack([np.ones(len(labels)), labels, features])
+    # Measuring from one of the rows makes a constant column exactly zero.
+    origin = columns[1:, 0].copy()
+    columns[1:] -= origin[:, None]
+    return origin, (columns * weights) @ columns.T
+
+
+def _added(first: Arrays, second: Arrays) -> Arrays:
+    """The cross-products of two sets of rows together, measured from the origin of the first."""
+    shift = np.eye(len(first[1]))
+    shift[1:, 0] = second[0] - first[0]
+    return first[0], first[1] + shift @ second[1] @ shift.T

@@ -10,9 +10,10 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import product, zip_longest
+from itertools import dropwhile, product, zip_longest
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler, VectorSlicer
@@ -22,16 +23,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import map_together
-from shelfcast.features.encoders import BASELINE, LevelEncoder, SeriesEncoder
+from shelfcast.features.encoders import BASELINE, LevelEncoder, LevelModel, SeriesEncoder
 from shelfcast.features.stage import Stage
-from shelfcast.features.steps import TimeSignature, calendar_steps, column_roles, keeps_layout
+from shelfcast.features.steps import TimeSignature, calendar_steps, column_roles, follows_time, keeps_layout
 from shelfcast.models.bagging import bag, bags_in_blocks
 from shelfcast.models.bins import bin_edges, binned, edge_fraction, edge_sample
 from shelfcast.models.boosting import boost, boosts_in_blocks
+from shelfcast.models.draws import Bootstraps
 from shelfcast.models.forests import as_groves, fit_in_groves
 from shelfcast.models.memory import block_share, fit_share, matrix_share, running_fits
 from shelfcast.models.numeric import NumericModel
 from shelfcast.models.ridge import ridge, solves_in_blocks
+from shelfcast.models.sheets import ORDER, PART, TIME, VALUE, WEIGHT, Sheets, pack
 from shelfcast.operators.columns import named, stack
 from shelfcast.series import Series
 from shelfcast.sources.folders import materialize
@@ -40,7 +43,7 @@ log = logging.getLogger(__name__)
 
 Steps = Sequence[Estimator | Transformer]
 
-SAMPLE, HELD_OUT, ORDER = "_sample", "_held_out", "_order"
+SAMPLE, HELD_OUT = "_sample", "_held_out"
 COLUMNS = {"featuresCol": "features", "labelCol": "_label", "weightCol": "_weight", "predictionCol": "_multiple"}
 
 # A task holds at most this many rows of a matrix. Trees take many short passes, so more tasks pay only as the rows
@@ -48,6 +51,8 @@ COLUMNS = {"featuresCol": "features", "labelCol": "_label", "weightCol": "_weigh
 ROWS_PER_TASK, FEW_TASKS, ROOT_ROWS_PER_TASK = 250_000, 4, 40
 # Matrices are kept on disk once they would take more than this share of the memory that fits may use.
 MATRIX_SHARE = 0.5
+# Every task gets the calendar, so with more distinct times than this each row carries its own calendar features.
+MOST_TIMES = 20_000
 
 
 @dataclass(eq=False)
@@ -91,7 +96,8 @@ class Design:
 
     A sample is a condition on the rows, such as a fold, and its matrix has one row for each of them. ``held_out`` may
     name, sample by sample, further rows to score on. The series' encoding and any step that learns see only their own
-    sample. All samples are encoded and written in one pass, and the steps widen the rows only once they are laid out.
+    sample. All samples are encoded and written in one pass: as sheets for the fits in blocks, and as plain rows for
+    the matrices, which the steps widen only once they are laid out. Each form is written when it is first needed.
     """
 
     def __init__(
@@ -106,7 +112,8 @@ class Design:
         self.series, self.spark, samples = series, panel.sparkSession, samples or [F.lit(True)]
         self._samples, self._cached, self._fits = range(len(samples)), {}, {}
         self._known_edges, self._placing_edges = {}, [threading.Lock() for _ in samples]
-        panel = panel.where(F.col(series.value).isNotNull())
+        self._stored, self._packed, self._storing, self._bootstraps = None, {}, threading.Lock(), {}
+        self._panel = panel = panel.where(F.col(series.value).isNotNull())
         steps = list(default_steps(panel, series) if steps is None else steps)
         self._learned = any(isinstance(step, Estimator) for step in steps)
         if self._learned:
@@ -119,13 +126,14 @@ class Design:
         takes_part = _memberships([own | other for own, other in zip_longest(samples, held_out, fillvalue=False)])
         self._encoder = SeriesEncoder(series, SAMPLE).fit(panel.withColumn(SAMPLE, trains))
         encoded = self._encoder.transform(series.spread(panel).withColumn(SAMPLE, takes_part))
-        marks = {HELD_OUT: ~F.array_contains(trains, F.col(SAMPLE)), ORDER: F.xxhash64(*series.point)}
-        self._rows = materialize(encoded.withColumns(marks).sortWithinPartitions(SAMPLE), "samples")
-        counts = self._rows.groupBy(SAMPLE).agg(F.count_if(~F.col(HELD_OUT)), F.count_if(HELD_OUT)).collect()
+        in_sample = F.coalesce(*(F.when(F.col(SAMPLE) == no, own) for no, own in enumerate(samples)), F.lit(False))
+        marks = {HELD_OUT: ~in_sample, ORDER: F.xxhash64(*series.point)}
+        self._encoded, members = encoded.withColumns(marks), panel.withColumn(SAMPLE, F.explode(takes_part))
+        counts = members.groupBy(SAMPLE).agg(F.count_if(~marks[HELD_OUT]), F.count_if(marks[HELD_OUT])).collect()
         self.training_rows, self.held_out_rows = (Counter({row[0]: row[side] for row in counts}) for side in (1, 2))
 
         self.predictors, self._not_numbers = {}, set()
-        for numbers, featured in self._featured(self._rows):
+        for numbers, featured in self._featured(self._encoded):
             roles = column_roles(featured.drop(SAMPLE, HELD_OUT, ORDER, BASELINE), series, predictors)
             self.predictors |= dict.fromkeys(numbers, [name for name, role in roles.items() if role == "predictor"])
             others = (each for each in featured.schema if each.dataType == VectorUDT() or "ml_attr" in each.metadata)
@@ -138,7 +146,7 @@ class Design:
         """
         if sample in self._cached:
             return self._cached[sample]
-        rows = self._in_layout(sample, self._rows.where(F.col(SAMPLE) == sample), fits)
+        rows = self._in_layout(sample, self._rows().where(F.col(SAMPLE) == sample), fits)
         return _assemble(rows, self.predictors[sample]).select("features", HELD_OUT, *self._targets)
 
     @contextmanager
@@ -152,9 +160,12 @@ class Design:
         rows = self.training_rows + self.held_out_rows
         share = sum(matrix_share(self.spark, rows[sample], len(self.predictors[sample])) for sample in samples)
         level = StorageLevel.DISK_ONLY if share > MATRIX_SHARE else StorageLevel.MEMORY_AND_DISK_DESER
+        bootstraps = Bootstraps()
 
         def load(sample: int) -> None:
-            self._fits[sample] = fits
+            self._fits[sample], self._bootstraps[sample] = fits, bootstraps if len(samples) > 1 else None
+            if any(self._block_fit(regressor, sample) for regressor in regressors):
+                self._sheets(sample)
             if not all(self._block_fit(regressor, sample) for regressor in regressors):
                 self._cached[sample] = self.matrix(sample, fits).persist(level)
                 self._cached[sample].count()
@@ -163,8 +174,9 @@ class Design:
             map_together(self.spark, load, samples)
             yield
         finally:
+            bootstraps.close()
             for sample in self._fits.keys() & samples:
-                del self._fits[sample]
+                del self._fits[sample], self._bootstraps[sample]
             for sample in self._cached.keys() & samples:
                 self._cached.pop(sample).unpersist()
 
@@ -194,8 +206,8 @@ class Design:
     def score(self, model: WorkflowModel, sample: int) -> DataFrame:
         """The ``actual`` and the ``prediction`` of each held-out row of the sample that a model was trained on."""
         if isinstance(model.regressor, NumericModel):
-            rows = self._numbers(sample, model.predictors, self._held_out(sample))
-            rows = rows.withColumn("_multiple", model.regressor.prediction(F.struct(*rows.columns[2:])))
+            kernel, sheets = model.regressor.kernel(), self._sheets(sample, model.predictors, held_out=True)
+            rows = sheets.rows(["_multiple"], lambda features: [kernel(features.T)])
         else:
             rows = self._narrowed(sample, model.predictors).where(HELD_OUT)
             rows = model.regressor.transform(rows) if model.regressor else rows.withColumn("_multiple", F.lit(0.0))
@@ -203,7 +215,7 @@ class Design:
 
     def held_out_numbers(self, sample: int) -> DataFrame:
         """The ``_label``, the ``_weight`` and the numeric predictors of a sample's held-out rows."""
-        return self._numbers(sample, self.predictors[sample], self._held_out(sample))
+        return self._sheets(sample, held_out=True).rows(self.predictors[sample], list)
 
     def predict(self, rows: DataFrame, sample: Column, models: Fits) -> DataFrame:
         """Add one column of predictions per name, in one pass.
@@ -220,11 +232,50 @@ class Design:
     def _targets(self) -> list[Column]:
         return named({"_label": F.col(self.series.value) / F.col(BASELINE), "_weight": F.col(BASELINE)})
 
-    def _training(self, sample: int) -> DataFrame:
-        return self._rows.where(F.col(SAMPLE) == sample).where(~F.col(HELD_OUT))
-
-    def _held_out(self, sample: int) -> DataFrame:
-        return self._rows.where(F.col(SAMPLE) == sample).where(HELD_OUT)
+    def _rows(self) -> DataFrame:
+        with self._storing:
+            if self._stored is None:
+                self._stored = materialize(self._encoded.sortWithinPartitions(SAMPLE), "samples")
+        return self._stored
+
+    def _sheets(self, sample: int, predictors: Sequence[str] | None = None, held_out: bool = False) -> Sheets:
+        """A sample's training rows or its ``held_out`` ones, with all or some of its ``predictors``."""
+        with self._storing:
+            if (sample, held_out) not in self._packed:
+                self._pack(*next(group for group in self._featured(self._encoded) if sample in group[0]))
+        table, calendar = self._packed[sample, held_out]
+        size = (self.held_out_rows if held_out else self.training_rows)[sample]
+        # The samples that are ``cached`` together are fitted side by side.
+        cores = math.ceil(self.spark.sparkContext.defaultParallelism / max(len(self._fits), 1))
+        return Sheets(table, size, predictors or self.predictors[sample], calendar, cores)
+
+    def _pack(self, samples: Sequence[int], featured: DataFrame) -> None:
+        """Write the sheets of some samples that share their steps. Spark skips the features that the calendar has."""
+        names, (times, calendar) = self.predictors[samples[0]], self._calendar(samples[0], featured.columns)
+        roles = {
+            PART: 2 * F.col(SAMPLE) + F.col(HELD_OUT).cast("int"),
+            TIME: F.col(self.series.time) if calendar else F.lit(0),
+            VALUE: F.col(self.series.value).cast("double"),
+            WEIGHT: F.col(BASELINE),
+        }
+        rows = _as_numbers(featured, [name for name in names if name not in calendar], ORDER, *named(roles))
+        sides = list(product(samples, (False, True)))
+        tables = pack(rows, [2 * sample + held_out for sample, held_out in sides], times)
+        self._packed |= {side: (table, calendar) for side, table in zip(sides, tables)}
+
+    def _calendar(self, sample: int, columns: Sequence[str]) -> tuple[pa.Array, dict[str, np.ndarray]]:
+        """The panel's distinct times with the predictors that follow from them alone, or the one time 0 with none."""
+        time, steps = self.series.time, list(dropwhile(lambda step: isinstance(step, LevelModel), self._steps[sample]))
+        if time in columns and all(follows_time(step, time) for step in steps):
+            times = self._panel.select(time).distinct().limit(MOST_TIMES + 1)
+            featured = PipelineModel(steps).transform(times)
+            names = [name for name in self.predictors[sample] if name in featured.columns]
+            # A feature may have taken the name of the time column, as "day" or "hour" would.
+            if names and featured.schema[time].dataType == times.schema[time].dataType:
+                found = _as_numbers(featured, names, time).toArrow()
+                if len(found) <= MOST_TIMES:
+                    return found[time].combine_chunks(), {name: found[name].to_numpy() for name in names}
+        return pa.array([0]), {}
 
     def _in_layout(self, sample: int, rows: DataFrame, fits: int | None = None) -> DataFrame:
         """Some of a sample's rows with their features, in the tasks and the order of its matrix."""
@@ -234,13 +285,6 @@ class Design:
         may_join = self._learned and not all(map(keeps_layout, steps.stages))
         return laid_out(steps.transform(rows)) if may_join else steps.transform(laid_out(rows))
 
-    def _numbers(self, sample: int, predictors: Sequence[str], rows: DataFrame) -> DataFrame:
-        return self._as_numbers(PipelineModel(self._steps[sample]).transform(rows), predictors)
-
-    def _as_numbers(self, featured: DataFrame, predictors: Sequence[str]) -> DataFrame:
-        filled = _filled(featured, predictors)
-        return filled.select(*self._targets, *(F.col(name).cast("double") for name in predictors))
-
     def _block_fit(self, regressor: Estimator, sample: int) -> Callable[..., Model] | None:
         """The method that fits a regressor on a sample without its matrix, if there is one."""
         rows, predictors = self.training_rows[sample], self.predictors[sample]
@@ -261,19 +305,19 @@ class Design:
 
     def _boost(self, regressor: GBTRegressor, sample: int, predictors: Sequence[str]) -> Model:
         """Boosting draws no rows, so they are binned where they lie."""
-        numbers, (edges,) = partial(self._numbers, sample, predictors), self._edges(regressor, sample, predictors)
-        sides = [(self._training(sample), self.training_rows[sample])]
+        sides, (edges,) = [self._sheets(sample, predictors)], self._edges(regressor, sample, predictors)
         if _validates(regressor) and self.held_out_rows[sample]:
-            sides.append((self._held_out(sample), self.held_out_rows[sample]))
-        with running_fits.take(block_share(self.spark, sum(count for _, count in sides), len(predictors))):
-            return boost(regressor, edges, *(binned(numbers(rows), count, edges) for rows, count in sides))
+            sides.append(self._sheets(sample, predictors, held_out=True))
+        with running_fits.take(block_share(self.spark, sum(side.size for side in sides), len(predictors))):
+            return boost(regressor, edges, *(binned(side, edges) for side in sides))
 
     def _bag(self, regressor: RandomForestRegressor, sample: int, predictors: Sequence[str]) -> Model:
-        rows = self._as_numbers(self._in_layout(sample, self._training(sample)), predictors)
-        return bag(regressor, self._edges(regressor, sample, predictors), rows, self.training_rows[sample])
+        sheets, edges = self._sheets(sample, predictors), self._edges(regressor, sample, predictors)
+        tasks = _tasks(sheets.size, self._fits.get(sample, 1))
+        return bag(regressor, edges, sheets, tasks, self._bootstraps.get(sample))
 
     def _solve(self, regressor: LinearRegression, sample: int, predictors: Sequence[str]) -> Model:
-        return ridge(regressor, self._numbers(sample, predictors, self._training(sample)))
+        return ridge(regressor, self._sheets(sample, predictors))
 
     def _edges(self, regressor: Estimator, sample: int, predictors: Sequence[str]) -> list[list[np.ndarray]]:
         """The edges of each grove's bins. Fits that would draw the same rows for them share one draw."""
@@ -285,16 +329,12 @@ class Design:
         return [[by_name[name] for name in predictors] for by_name in self._known_edges[draw]]
 
     def _place_edges(self, sample: int, fits: int, bins: int, seeds: Sequence[int]) -> list[dict[str, np.ndarray]]:
-        """Every predictor's edges for each seed. Only hashes are laid out, to draw the same rows as from the matrix."""
-        training, size, names = self._training(sample), self.training_rows[sample], self.predictors[sample]
-        hashes, fraction = _laid_out(training.select(ORDER), size, fits), edge_fraction(size, bins)
-        expected = fraction * training.agg(F.sum(BASELINE)).first()[0]
-
-        def edges(drawn: DataFrame) -> dict[str, np.ndarray]:
-            rows = self._numbers(sample, names, training.join(F.broadcast(drawn), ORDER, "left_semi"))
-            return dict(zip(names, bin_edges(rows, expected, bins)))
-
-        return map_together(self.spark, edges, [edge_sample(hashes, fraction, seed) for seed in seeds])
+        """Every predictor's edges for each seed, from the same rows as would be drawn from the matrix."""
+        sheets = self._sheets(sample)
+        tasks, fraction = _tasks(sheets.size, fits), edge_fraction(sheets.size, bins)
+        draw = partial(edge_sample, self.spark, tasks, sheets.largest_partition(tasks), fraction)
+        drawn, weight = sheets.at(tasks, map_together(self.spark, draw, seeds))
+        return [dict(zip(sheets.predictors, bin_edges(rows, fraction * weight, bins))) for rows in drawn]
 
     def _narrowed(self, sample: int, predictors: Sequence[str] | None) -> DataFrame:
         if predictors is None or predictors == self.predictors[sample]:
@@ -330,10 +370,13 @@ def _validates(regressor: Estimator) -> bool:
     return regressor.hasParam("validationIndicatorCol") and regressor.isSet("validationIndicatorCol")
 
 
+def _tasks(size: int, fits: int) -> int:
+    """The number of tasks that suits so many ``fits`` side by side, each on ``size`` training rows."""
+    return math.ceil(max(size / ROWS_PER_TASK, max(math.sqrt(size) / ROOT_ROWS_PER_TASK, FEW_TASKS) / fits, 2))
+
+
 def _laid_out(rows: DataFrame, size: int, fits: int) -> DataFrame:
-    """Rows in the tasks and the order that suit so many ``fits`` side by side, each on ``size`` training rows."""
-    tasks = math.ceil(max(size / ROWS_PER_TASK, max(math.sqrt(size) / ROOT_ROWS_PER_TASK, FEW_TASKS) / fits, 2))
-    return rows.repartition(tasks, ORDER).sortWithinPartitions(ORDER)
+    return rows.repartition(_tasks(size, fits), ORDER).sortWithinPartitions(ORDER)
 
 
 def _memberships(samples: Sequence[Column]) -> Column:
@@ -371,5 +414,9 @@ def _filled(rows: DataFrame, predictors: Sequence[str]) -> DataFrame:
     return rows.fillna(0, list(predictors)).fillna(False, list(predictors))
 
 
+def _as_numbers(rows: DataFrame, predictors: Sequence[str], *others: Column | str) -> DataFrame:
+    return _filled(rows, predictors).select(*others, *(F.col(name).cast("double") for name in predictors))
+
+
 def _assemble(rows: DataFrame, predictors: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(predictors), outputCol="features").transform(_filled(rows, predictors))

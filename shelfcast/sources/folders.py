@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -134,14 +134,14 @@ def fresh_folder(spark: SparkSession, label: str) -> Folder:
     return shared_folder(spark) / f"{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
+def materialize(frame: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``frame`` once into a Parquet table in the shared folder and read it back.
 
     The table outlives lost executors, cuts the lineage, and tells the planner its true size. It lasts as long as the
-    application.
+    application. Any ``options`` go to the writer.
     """
     spark = frame.sparkSession
-    path = fresh_folder(spark, label).write_temporary(frame.write.parquet)
+    path = fresh_folder(spark, label).write_temporary(frame.write.options(**(options or {})).parquet)
     return spark.read.schema(frame.schema).parquet(path)
 
 
